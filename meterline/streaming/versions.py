@@ -1,0 +1,41 @@
+"""The current version of each request in a stream where any request may be logged again, at any time.
+
+A new version can fall on another date than the one it replaces. The stream's state therefore keeps, beside
+the winner, the dates a request was seen on. A batch then knows which dates it changes without searching the
+stored history.
+"""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterline.functions.times import utc_date
+from meterline.operators.dedupe import keep_first
+from meterline.sinks.parquet import PartitionedTable
+
+
+def winning_versions(entries: DataFrame, version_columns: Sequence[str]) -> DataFrame:
+    """A stream of the winner of each request in a batch, once for every `date` the request was seen on.
+
+    The winner is the entry that is greatest in `version_columns`. Copies collapse before the shuffle.
+    """
+    others = [name for name in entries.columns if name not in ("request_id", *version_columns)]
+    return (
+        entries.groupBy("request_id")
+        .agg(
+            F.max(F.struct(*version_columns, *others)).alias("winner"),
+            F.collect_set(utc_date(F.col("start_time"))).alias("dates"),
+        )
+        .select("request_id", "winner.*", F.explode("dates").alias("date"))
+    )
+
+
+def current_versions(journal: PartitionedTable, dates: Collection[str], version_columns: Sequence[str]) -> DataFrame:
+    """The requests that now start on `dates`, from a table that all `winning_versions` were appended to.
+
+    A winner filed under a date other than its own says that the request has left that date. Rows that were
+    appended twice make no difference.
+    """
+    latest = keep_first(journal.read(dates), ["date", "request_id"], [F.desc(name) for name in version_columns])
+    return latest.where(F.col("date") == utc_date(F.col("start_time")))
