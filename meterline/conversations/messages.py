@@ -8,8 +8,9 @@ copies, so the results for separate batches of lines can be reduced again into t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.json_text import member_text, unless_empty, unmark
+from meterline.functions.json_text import is_empty, member_text, unmark
 from meterline.functions.labels import UNKNOWN
+from meterline.functions.reuse import built_once
 from meterline.operators.dedupe import keep_first
 from meterline.operators.numbering import number_rows
 from meterline.sources.call_lines import CALL_ORDER, SESSION_KEY
@@ -26,7 +27,7 @@ MESSAGE_ORDER = (*CALL_ORDER, "position")
 
 def content_text(content: Column, chars: int = STORED_CHARS) -> Column:
     """The start of a message's `content` as text: content blocks as compact JSON, nothing as `''`."""
-    return F.substring(F.coalesce(member_text(unless_empty(content)), F.lit("")), 1, chars)
+    return F.when(is_empty(content), "").otherwise(F.substring(member_text(content), 1, chars))
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -38,9 +39,7 @@ def message_key(message: Column) -> Column:
 
     Without the tool members, all assistant turns that only call tools would count as one message.
     """
-    role = F.coalesce(unmark(message["role"]), F.lit(UNKNOWN))
-    tool_members = [F.coalesce(unmark(unless_empty(message[name])), F.lit("")) for name in ("tool_call_id", "tool_calls")]
-    parts = [role, *tool_members]
+    parts = [_role(message), _text_or_nothing(message["tool_call_id"]), _text_or_nothing(message["tool_calls"])]
     lengths = [F.octet_length(part) for part in parts]
     return F.sha2(F.concat_ws(":", *lengths, *parts, content_text(message["content"], COMPARED_CHARS)), 256)
 
@@ -60,18 +59,9 @@ def sent_messages(calls: DataFrame) -> DataFrame:
 
 def first_occurrences(calls: DataFrame) -> DataFrame:
     """Each distinct message of a session, with the call and position at which it was first sent."""
-    message = F.col("message")
-    occurrences = sent_messages(calls).select(
-        *SESSION_KEY,
-        *MESSAGE_ORDER,
-        "request_id",
-        message_key(message).alias("message_key"),
-        F.coalesce(unmark(message["role"]), F.lit(UNKNOWN)).alias("role"),
-        content_text(message["content"]).alias("content"),
-        unmark(unless_empty(message["tool_call_id"])).alias("tool_call_id"),
-        message["tool_calls"].alias("tool_calls"),
-    )
-    return merge_occurrences(occurrences)
+    # Verbatim repeats go first, so that texts are formed and hashed once per message, not once per copy.
+    spellings = keep_first(sent_messages(calls), [*SESSION_KEY, "message"], MESSAGE_ORDER)
+    return merge_occurrences(spellings.select(*SESSION_KEY, *MESSAGE_ORDER, "request_id", *_message_columns()))
 
 
 def merge_occurrences(occurrences: DataFrame) -> DataFrame:
@@ -103,5 +93,25 @@ def messages_table(turns: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _message_columns() -> list[Column]:
+    message = F.col("message")
+    return [
+        message_key(message).alias("message_key"),
+        _role(message).alias("role"),
+        content_text(message["content"]).alias("content"),
+        _text_or_nothing(message["tool_call_id"]).alias("tool_call_id"),
+        message["tool_calls"].alias("tool_calls"),
+    ]
+
+
+def _role(message: Column) -> Column:
+    return F.coalesce(unmark(message["role"]), F.lit(UNKNOWN))
+
+
+def _text_or_nothing(member: Column) -> Column:
+    return F.when(is_empty(member), "").otherwise(unmark(member))
+
+
 def _short_hash(hex_digits: int, *parts: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, hex_digits)

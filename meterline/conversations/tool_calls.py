@@ -47,7 +47,7 @@ def tool_calls_table(turns: DataFrame) -> DataFrame:
     calls = invocations(turns)
     place = ["turn_index", "position"]
     last_calls = keep_first(calls.select(*_CALL_KEY, *place), _CALL_KEY, [F.desc(name) for name in place])
-    results = turns.where((F.col("role") == "tool") & F.col("tool_call_id").isNotNull())
+    results = turns.where((F.col("role") == "tool") & (F.col("tool_call_id") != ""))
     last_results = keep_first(results, _CALL_KEY, [F.desc("turn_index")])
     outputs = last_calls.join(last_results.select(*_CALL_KEY, F.col("content").alias("tool_output")), _CALL_KEY)
     return calls.join(outputs, [*_CALL_KEY, *place], "left").select(

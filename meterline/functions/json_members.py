@@ -1,65 +1,78 @@
-"""Typed values from JSON members that clients log in whatever type they like.
+"""Typed values from JSON members that clients log in whatever type, and under whatever name, they like."""
 
-Numbers are declared as STRING, because a quoted number counts as a number. Ids and names are declared as
-VARIANT, because there `0` means "not set" while `"0"` is a name.
-"""
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions import json_text
 from meterline.functions.arithmetic import finite, first_nonzero
-from meterline.functions.json_text import unmark
 
 DECIMAL_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
-# How the non-string values that mean "not set" are printed.
+# How the values other than strings that mean "not set" are printed.
 _UNSET_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
+# How any value other than a string is printed.
+_NON_STRING_VALUE = r"\A([\[{]|(true|false|-?\d+(\.\d+(E-?\d+)?)?)\z)"
 
 
-def is_string(member: Column) -> Column:
-    return F.schema_of_variant(member) == "STRING"
+def as_number(text: Column) -> Column:
+    """The finite number in a text, or null. A cast alone would also take `5d`, `0x1p3` and `NaN`."""
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
-def as_text(member: Column) -> Column:
-    """A VARIANT member's string, or its JSON text if it has another type; null if missing or null."""
-    return unmark(member.cast("string"))
+@dataclass(frozen=True, eq=False)
+class Members:
+    """The members, by dotted path, of a document `parsed` from `source` with STRING leaves.
 
+    A leaf does not show whether `0` was logged with quotes, as a name, or without, as "not set". The few
+    leaves that could be either are looked up in the source again.
+    """
 
-def is_set(member: Column) -> Column:
-    """Whether a VARIANT member holds something other than null, zero, false or an empty value."""
-    text = member.cast("string")
-    return F.when(text.isin(*_UNSET_VALUES), is_string(member)).otherwise(text != "")
+    parsed: Column
+    source: Column
 
+    def __getitem__(self, path: str) -> Column:
+        """A string as it is, another value as its JSON text; null if missing or null."""
+        return _descend(self.parsed, path)
 
-def first_set(*members: Column) -> Column:
-    """The first VARIANT member that `is_set`, or null."""
-    return F.coalesce(*[F.when(is_set(member), member) for member in members])
+    def was_quoted(self, path: str) -> Column:
+        schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(path.split(".")), "variant")
+        return F.schema_of_variant(_descend(json_text.parse(self.source, schema), path)) == "STRING"
 
+    def string(self, path: str) -> Column:
+        """The member if it is a string, else null."""
+        text = self[path]
+        quoted = F.when(text.rlike(_NON_STRING_VALUE), self.was_quoted(path)).otherwise(True)
+        return F.when(quoted, json_text.unmark(text))
 
-def first_text(*members: Column, default: str | None = None) -> Column:
-    """The text of the first VARIANT member that `is_set`, or `default`."""
-    return F.coalesce(as_text(first_set(*members)), F.lit(default))
+    def if_set(self, path: str) -> Column:
+        """The member's text, or null if it is null, zero, false or empty."""
+        text = self[path]
+        is_set = F.when(text.isin(*_UNSET_VALUES), self.was_quoted(path)).otherwise(text != "")
+        return F.when(is_set, json_text.unmark(text))
 
+    def text(self, *paths: str, default: str | None = None) -> Column:
+        """The text of the first member that is set, else `default`."""
+        return F.coalesce(*map(self.if_set, paths), F.lit(default))
 
-def as_number(member: Column) -> Column:
-    """A STRING member's finite number, or null. A cast alone would also take `5d`, `0x1p3` and `NaN`."""
-    return F.when(member.rlike(DECIMAL_NUMBER), finite(member.try_cast("double")))
+    def amount(self, *paths: str) -> Column:
+        """The first readable non-zero number, quoted or not, else 0."""
+        return first_nonzero(*[as_number(self[path]) for path in paths])
 
+    def count(self, *paths: str) -> Column:
+        """The whole part of the first readable non-zero number, quoted or not, else 0."""
+        texts = [self[path] for path in paths]
+        counts = [F.when(as_number(text) != 0, text.try_cast("decimal(38,19)").try_cast("bigint")) for text in texts]
+        return F.coalesce(*counts, F.lit(0))
 
-def is_unreadable_number(member: Column) -> Column:
-    """Whether a STRING member holds something, but no number."""
-    return member.isNotNull() & (member != "") & as_number(member).isNull()
+    def skips_unreadable(self, *paths: str) -> Column:
+        """Whether `amount` or `count` passes over a member that holds something, but no number."""
+        texts = [self[path] for path in paths]
+        verdicts = [F.when((text != "") & ~as_number(text).eqNullSafe(0), as_number(text).isNull()) for text in texts]
+        return F.coalesce(*verdicts, F.lit(False))
 
 
-def first_amount(*members: Column) -> Column:
-    """The first readable non-zero number among STRING members, else 0."""
-    return first_nonzero(*map(as_number, members))
-
-
-def first_count(*members: Column) -> Column:
-    """The whole part of the first readable non-zero number among STRING members, else 0."""
-    counts = [
-        F.when(as_number(member) != 0, member.try_cast("decimal(38,19)").try_cast("bigint"))
-        for member in members
-    ]
-    return F.coalesce(*counts, F.lit(0))
+def _descend(struct: Column, path: str) -> Column:
+    return reduce(lambda parent, name: parent[name], path.split("."), struct)

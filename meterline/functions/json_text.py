@@ -9,24 +9,23 @@ undoes it afterwards. VARIANT would keep the type too, but it sorts keys.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # Two Unicode noncharacters, which are set aside for use inside programs.
 STRING_MARK = "\ufdd0\ufdef"
 
-_END_OF_TEXT = '{"meterline_end_of_text":true}'
-_END_OF_TEXT_SCHEMA = "array<struct<meterline_end_of_text: boolean>>"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "meterline_end_of_text"
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# In compact JSON: a \u escape, a character outside printable ASCII, or a run of anything else.
-_ESCAPE_PIECE = r"\\u\p{XDigit}{4}|[^ -~]|(?:[ -\[\]-~]++|\\[^u])++"
-# In compact JSON: all up to the next `.0` that ends a number, skipping strings.
-_UP_TO_WHOLE_FLOAT = rf'\G((?:{_JSON_STRING}|[^".]++|\.(?!0[,\]}}]))*+)\.0'
+# Patterns over compact JSON as Spark prints it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLOAT_WITH_EXPONENT = r"-?\d\.\d++E-?\d++"
+_TOKEN = rf'{_STRING}|{_FLOAT_WITH_EXPONENT}|[^"]'
+_STRING_PIECE = r"\\u\p{XDigit}{4}|[^ -~]|(?:[ -\[\]-~]++|\\[^u])++"
+_UP_TO_WHOLE_FLOAT = rf'\G((?:{_STRING}|[^".]++|\.(?!0[,\]}}]))*+)\.0'
 
 
-def parse(text: Column, schema: str) -> Column:
+def parse(text: Column, schema: str, **options: str) -> Column:
     """`from_json` without the syntax extensions that it accepts by default."""
-    return F.from_json(text, schema, STRICT_SYNTAX)
+    return F.from_json(text, schema, {**_STRICT_SYNTAX, **options})
 
 
 def is_json_object(text: Column) -> Column:
@@ -35,11 +34,30 @@ def is_json_object(text: Column) -> Column:
     `from_json` ignores whatever follows the first value. So the text is parsed as the first of two array
     elements, and the second has to arrive intact. Members are skipped without being decoded.
     """
+    return parse_enclosed(text).eqNullSafe(parse_enclosed(F.lit("{}")))
+
+
+def parse_enclosed(text: Column, *members: str) -> Column:
+    """Parse and check a document in one pass. Read the result with `enclosed_object` and `is_whole`.
+
+    A declared member of the wrong type is null, and its siblings are not affected.
+    """
+    fields = ", ".join([*members, f"{_END} boolean"])
+    enclosed = F.concat(F.lit('{"objects":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    return parse(enclosed, f"objects array<struct<{fields}>>, flawed string", columnNameOfCorruptRecord="flawed")
+
 
-    def with_end(value: Column) -> Column:
-        return parse(F.concat(F.lit("["), value, F.lit(f",{_END_OF_TEXT}]")), _END_OF_TEXT_SCHEMA)
+def enclosed_object(parsed: Column) -> Column:
+    return F.get(parsed["objects"], 0)
 
-    return with_end(text).eqNullSafe(with_end(F.lit("{}")))
+
+def is_whole(parsed: Column, text: Column) -> Column:
+    """`is_json_object(text)` from its `parse_enclosed` result, without a second pass for a flawless text."""
+    ends = parsed["objects"][_END].eqNullSafe(F.array(F.lit(None), F.lit(True)))
+    # A flaw may be a member of the wrong type as well as an error of syntax.
+    return F.when(parsed["flawed"].isNull(), ends & enclosed_object(parsed).isNotNull()).otherwise(
+        is_json_object(text)
+    )
 
 
 def computed_once(value: Column) -> Column:
@@ -54,17 +72,19 @@ def computed_once(value: Column) -> Column:
 def mark_strings(document: Column) -> Column:
     """Put `STRING_MARK` at the start of each string in a JSON text that starts with a bracket or brace.
 
-    In valid JSON neither can directly follow a closing quote, so every mark lands inside a string.
+    In valid JSON neither can directly follow a closing quote, so every mark lands inside a string. The last
+    two branches give the same as the first, only faster.
     """
-    marked = document
-    for opening in "[{":
-        marked = F.replace(marked, F.lit(f'"{opening}'), F.lit(f'"{STRING_MARK}{opening}'))
-    with_escapes = F.regexp_replace(document, r'"(?=[\[{]|\\u00[57][bB])', f'"{STRING_MARK}')
-    return F.when(document.contains('"\\u00'), with_escapes).otherwise(marked)
+    marked = F.regexp_replace(document, r'"(?=[\[{]|\\u00[57][bB])', f'"{STRING_MARK}')
+    return (
+        F.when(document.contains('"[') | document.contains('"\\u00'), marked)
+        .when(document.contains('"{'), F.replace(document, F.lit('"{'), F.lit(f'"{STRING_MARK}{{')))
+        .otherwise(document)
+    )
 
 
 def unmark(text: Column) -> Column:
-    return F.replace(text, F.lit(STRING_MARK))
+    return F.when(text.contains(STRING_MARK), F.replace(text, F.lit(STRING_MARK))).otherwise(text)
 
 
 def is_object(member: Column) -> Column:
@@ -77,15 +97,21 @@ def is_array(member: Column) -> Column:
     return member.startswith("[")
 
 
+def is_empty(member: Column) -> Column:
+    """Whether a STRING member of a marked document is missing, null, or an empty string, array or object."""
+    return member.isNull() | member.isin("", "[]", "{}")
+
+
 def unless_empty(member: Column) -> Column:
-    """A STRING member of a marked document, or null if it is an empty string, array or object."""
-    return F.when(~member.isin("", "[]", "{}"), member)
+    return F.when(~is_empty(member), member)
 
 
 def member_text(member: Column) -> Column:
-    """A STRING member of a marked document: a string as it is, anything else as compact ASCII JSON."""
+    """A STRING member of a marked document: a string as it is, an array or object as `normal_json`."""
     text = unmark(member)
-    return F.when(is_array(member) | is_object(member), ascii_json(text)).otherwise(text)
+    has_exponent = member.contains("E") & member.rlike(r"\dE")
+    is_normal = member.rlike(r"\A[ -~]*+\z") & ~member.contains("\\u") & ~has_exponent
+    return F.when((is_array(member) | is_object(member)) & ~is_normal, normal_json(text)).otherwise(text)
 
 
 def objects_in(elements: Column, schema: str) -> Column:
@@ -93,9 +119,30 @@ def objects_in(elements: Column, schema: str) -> Column:
     return F.transform(elements, lambda element: F.when(is_object(element), parse(element, schema)))
 
 
-def ascii_json(compact: Column) -> Column:
-    """Compact JSON with each character outside printable ASCII as a lower-case UTF-16 escape."""
+def normal_json(compact: Column) -> Column:
+    """Compact JSON respelled the way Python prints it, so that hashes agree with tools written in Python.
+
+    Characters outside printable ASCII become lower-case UTF-16 escapes, and `1.0E-5` becomes `1e-05`.
+    """
+
+    def respell(token: Column) -> Column:
+        return (
+            F.when(token.startswith('"'), _ascii_string(token))
+            .when(token.contains("E"), _python_float(token))
+            .otherwise(token)
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(compact, F.lit(_TOKEN), 0), respell), "")
+
 
+def canonical_json(compact: Column) -> Column:
+    """`normal_json` with the keys sorted at every level. An object that repeats a key stays as it is."""
+    # VARIANT does the sorting. It would print 1.0 as 1, but prints 1e0 as 1.0.
+    sorted_keys = F.to_json(F.try_parse_json(F.regexp_replace(compact, _UP_TO_WHOLE_FLOAT, "$1e0")))
+    return normal_json(F.coalesce(sorted_keys, compact))
+
+
+def _ascii_string(string: Column) -> Column:
     def respell(piece: Column) -> Column:
         code_units = F.regexp_replace(F.hex(F.encode(piece, "UTF-16BE")), "....", r"\\u$0")
         return (
@@ -104,12 +151,11 @@ def ascii_json(compact: Column) -> Column:
             .otherwise(piece)
         )
 
-    pieces = F.regexp_extract_all(compact, F.lit(_ESCAPE_PIECE), 0)
-    is_plain = compact.rlike(r"\A[ -~]*+\z") & ~compact.contains("\\u")
-    return F.when(is_plain, compact).otherwise(F.array_join(F.transform(pieces, respell), ""))
+    return F.array_join(F.transform(F.regexp_extract_all(string, F.lit(_STRING_PIECE), 0), respell), "")
 
 
-def canonical_json(compact: Column) -> Column:
-    """Compact ASCII JSON with the keys sorted at every level, so that equal values give equal texts."""
-    # VARIANT does the sorting. It would print 1.0 as 1, but prints 1e0 as 1.0.
-    return ascii_json(F.to_json(F.try_parse_json(F.regexp_replace(compact, _UP_TO_WHOLE_FLOAT, "$1e0"))))
+def _python_float(number: Column) -> Column:
+    exponent = F.substring_index(number, "E", -1).cast("int")
+    plain = F.regexp_replace(number.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*\z", "$1")
+    scientific = F.format_string("%se%+03d", F.regexp_replace(number, r"(\.0)?E.*", ""), exponent)
+    return F.when(exponent.between(-4, 15), plain).otherwise(scientific)

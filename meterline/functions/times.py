@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions.json_members import DECIMAL_NUMBER
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -21,7 +23,7 @@ SATURDAY = DAY_NAMES.index("Saturday")
 
 
 def from_epoch_seconds(text: Column) -> Column:
-    """The instant, to the nearest microsecond, of a decimal text of epoch seconds; null if it is none."""
+    """The instant, to the nearest microsecond, of a decimal text of epoch seconds; null if out of range."""
     seconds = text.try_cast("decimal(28,15)")
     micros = F.bround(seconds * F.lit(MICROS_PER_SECOND).cast("decimal(7,0)")).try_cast("bigint")
     return F.when(seconds.between(*EPOCH_RANGE), F.timestamp_micros(micros))
@@ -35,7 +37,13 @@ def from_iso_8601(text: Column) -> Column:
     """
     day, time, offset = (F.regexp_extract(text, ISO_8601, group) for group in (1, 2, 3))
     clock = F.overlay(F.lit("00:00:00"), F.translate(time, ",", "."), 1)
-    return F.concat(day, F.lit("T"), clock, F.when(offset == "", "Z").otherwise(offset)).try_cast("timestamp")
+    complete = F.concat(day, F.lit("T"), clock, F.when(offset == "", "Z").otherwise(offset))
+    return F.when(text.rlike(ISO_8601), complete.try_cast("timestamp"))
+
+
+def parse_instant(text: Column) -> Column:
+    """The instant of a text that is either epoch seconds or ISO 8601; null if it is neither."""
+    return F.when(text.rlike(DECIMAL_NUMBER), from_epoch_seconds(text)).otherwise(from_iso_8601(text))
 
 
 def interval_start(instant: Column, seconds: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterline.conversations.tool_definitions import definition_name, distinct_definitions
 from meterline.functions import json_text
 from meterline.functions.arithmetic import percent, total, totals
-from meterline.functions.json_members import first_text, is_string
+from meterline.functions.json_members import Members
 from meterline.functions.labels import UNKNOWN
 from meterline.operators.numbering import number_rows
 from meterline.scratch import materialize
@@ -52,8 +52,8 @@ def mcp_server_usage(tool_calls: DataFrame, sessions: DataFrame) -> DataFrame:
 def skill_usage(tool_calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """Invocations per skill; `unknown` where the input of the skill tool names none."""
     tool_input = F.col("tool_input")
-    member = json_text.parse(tool_input, "skill variant")["skill"]
-    skill = first_text(F.when(json_text.is_json_object(tool_input) & is_string(member), member), default=UNKNOWN)
+    name = Members(json_text.parse(tool_input, "skill string"), tool_input).string("skill")
+    skill = F.when(json_text.is_json_object(tool_input) & (name != ""), name).otherwise(UNKNOWN)
     invocations = tool_calls.where(F.col("tool_name") == SKILL_TOOL).withColumn("skill", skill)
     return (
         _with_session(invocations, sessions)
@@ -118,7 +118,8 @@ def tools_offered_vs_called(calls: DataFrame, tool_calls: DataFrame) -> DataFram
             percent(F.count_if(offered & called), F.count_if(offered)).alias("use_pct"),
         )
     )
-    definitions = distinct_definitions(calls).groupBy(F.col("name").alias("tool_name")).count()
+    named = distinct_definitions(calls).where(F.col("name") != "")
+    definitions = named.groupBy(F.col("name").alias("tool_name")).count()
     return usage.join(definitions, "tool_name", "left").select(
         "tool_name", F.zeroifnull("count").alias("definitions"), *usage.columns[1:]
     )

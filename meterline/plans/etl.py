@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import total
+from meterline.functions.json_text import is_json_object
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
 from meterline.scratch import materialize
 from meterline.sinks.parquet import dates_in
@@ -88,8 +89,9 @@ def ingest_status(listing: DataFrame, watermark: Watermark) -> DataFrame:
 def audit_lines(source: LineSource, output_dir: str, run_time: datetime) -> DataFrame:
     """Check the syntax of all lines without loading them: counts per file, bad lines to `quarantine`."""
     date = file_date(F.col("blob_path"), run_time).alias("date")
-    kind = line_kind(F.col("line_text"))
-    bad_text = F.when(kind == "bad", F.col("line_text")).alias("line_text")
+    text = F.col("line_text")
+    kind = line_kind(text, is_json_object(text))
+    bad_text = F.when(kind == "bad", text).alias("line_text")
     checked = materialize(source.lines().select("blob_path", "line_no", date, kind.alias("kind"), bad_text))
     Lake(checked.sparkSession, output_dir).table("quarantine").replace(bad_lines(checked))
     listed = source.listing().select("blob_path", date)

@@ -33,7 +33,7 @@ def export_conversations(
     has_id = F.col("session_id") != UNKNOWN
     calls, turns, users = run_together(
         spark,
-        lambda: materialize(parse_calls(lines, run_time).where(has_id).drop("identities")),
+        lambda: materialize(parse_calls(lines, run_time, ["reply"]).where(has_id).drop("identities")),
         lambda: number_turns(first_occurrences(parse_calls(lines, run_time, ["messages"]).where(has_id))),
         lambda: user_map_in(spark, output_dir, known_users),
     )

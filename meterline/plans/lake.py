@@ -140,7 +140,7 @@ class Lake:
 
     def _parse(self, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, list[str]]:
         """Parse all but the histories. Scanning the lines again for those is cheaper than staging them."""
-        parsed = materialize(parse_lines(lines, run_time, ["tools"]).drop("identities", "reply"), self.spark)
+        parsed = materialize(parse_lines(lines, run_time, ["tools"]).drop("identities"), self.spark)
         return parsed, dates_in(parsed)
 
     def _publish(self, parsed: DataFrame, turns: DataFrame, dates: list[str]) -> None:

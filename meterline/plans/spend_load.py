@@ -29,6 +29,11 @@ def load_spend_logs(logs: DataFrame, output_dir: str, prices: PriceList = LIST_P
     return requests.read()
 
 
+def shared_requests_in(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The pseudonymised request table of an output folder."""
+    return PartitionedTable(spark, f"{output_dir}/requests", LABELLED_REQUEST_SCHEMA)
+
+
 @scratch_scope()
 def share_requests(requests: DataFrame, output_dir: str, known_users: DataFrame | None = None) -> DataFrame:
     """Write a request table under pseudonyms to `requests`, by date, and return it as stored.
@@ -37,7 +42,7 @@ def share_requests(requests: DataFrame, output_dir: str, known_users: DataFrame
     in the table can be reversed.
     """
     spark = requests.sparkSession
-    table = PartitionedTable(spark, f"{output_dir}/requests", LABELLED_REQUEST_SCHEMA)
+    table = shared_requests_in(spark, output_dir)
     table.replace(pseudonymise(requests, user_map_in(spark, output_dir, known_users)))
     return table.read()
 

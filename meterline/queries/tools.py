@@ -45,7 +45,7 @@ def agent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily adoption and cost of each coding agent."""
     calls, turns = run_together(
         spark,
-        lambda: materialize(calls_in(spark, data_dir).drop("identities", "reply")),
+        lambda: materialize(calls_in(spark, data_dir).drop("identities")),
         lambda: turns_in(spark, data_dir),
     )
     return tools.agent_usage(sessions_table(calls, turns), responses_table(calls), invocations(turns))

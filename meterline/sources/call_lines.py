@@ -10,16 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_text
-from meterline.functions.json_members import (
-    as_text,
-    first_amount,
-    first_count,
-    first_set,
-    first_text,
-    is_string,
-)
+from meterline.functions.json_members import DECIMAL_NUMBER, Members
 from meterline.functions.labels import UNKNOWN, agent_label
-from meterline.functions.times import date_in_path, from_epoch_seconds, from_iso_8601, utc_date
+from meterline.functions.reuse import built_once
+from meterline.functions.times import date_in_path, parse_instant, utc_date
 from meterline.operators.spread import spread_over_cores
 
 # A conversation that is filed under two dates counts as two sessions.
@@ -31,26 +25,26 @@ IDENTITY_MEMBERS = ("user_api_key_alias", "user", "user_api_key_user_id", "user_
 # A key hash or team id stands in for a missing name by this many characters.
 SHORT_ID_LENGTH = 12
 
-CALL_SCHEMA = """
-    id variant, litellm_call_id variant, session_id variant, user_agent variant,
-    model variant, kwargs struct<model: variant>,
-    startTime variant, start_time variant, endTime variant, end_time variant,
+MESSAGE_SCHEMA = "struct<role: string, content: string, tool_call_id: string, tool_calls: string>"
+CHOICE_SCHEMA = "struct<finish_reason: string, message: struct<content: string>>"
+CALL_SCHEMA = f"""
+    id string, litellm_call_id string, session_id string, user_agent string,
+    model string, kwargs struct<model: string>,
+    startTime string, start_time string, endTime string, end_time string,
     response_cost string, response_ms string,
-    proxy_server_request struct<headers: struct<`user-agent`: variant>>,
+    proxy_server_request struct<headers: struct<`user-agent`: string>>,
     metadata struct<
-        session_id: variant, user_api_key_alias: variant, user: variant, user_api_key_user_id: variant,
-        user_api_key_hash: variant, team_alias: variant, team_id: variant, user_agent: variant,
+        session_id: string, user_api_key_alias: string, user: string, user_api_key_user_id: string,
+        user_api_key_hash: string, team_alias: string, team_id: string, user_agent: string,
         spend: string, response_time: string,
-        tags: struct<session_id: variant, team: variant, agent: variant>>,
+        tags: struct<session_id: string, team: string, agent: string>>,
     usage struct<
         prompt_tokens: string, input_tokens: string, completion_tokens: string, output_tokens: string,
         cache_read_input_tokens: string, prompt_tokens_details: struct<cached_tokens: string>>,
-    choices array<string>"""
-MESSAGE_SCHEMA = "struct<role: string, content: string, tool_call_id: string, tool_calls: string>"
-CHOICE_SCHEMA = "finish_reason string, message struct<content: string>"
+    choices array<{CHOICE_SCHEMA}>"""
 
-# The two members that make up most of a line. They are skipped undecoded unless asked for.
-PAYLOAD_SCHEMAS = {"messages": f"array<{MESSAGE_SCHEMA}>", "tools": "array<string>"}
+# What was said and offered makes up most of a line, so it is skipped undecoded unless asked for.
+PAYLOAD_MEMBERS = {"messages": [f"messages array<{MESSAGE_SCHEMA}>"], "tools": ["tools array<string>"], "reply": []}
 
 
 def file_date(path: Column, run_time: datetime) -> Column:
@@ -58,42 +52,28 @@ def file_date(path: Column, run_time: datetime) -> Column:
     return F.coalesce(date_in_path(path), utc_date(F.lit(run_time)))
 
 
-def line_kind(text: Column) -> Column:
+def line_kind(text: Column, is_object: Column) -> Column:
     """`record` for exactly one JSON object, `blank` for white space, `bad` for anything else."""
-    return (
-        F.when(json_text.is_json_object(text), "record")
-        .when(text.rlike(r"\A[ \t\r\n]*+\z"), "blank")
-        .otherwise("bad")
-    )
+    return F.when(is_object, "record").when(text.rlike(r"\A[ \t\r\n]*+\z"), "blank").otherwise("bad")
 
 
 def parse_lines(lines: DataFrame, run_time: datetime, payloads: Collection[str] = ()) -> DataFrame:
     """One row per line of (`blob_path`, `line_no`, `line_text`), with its `date`, its `kind` and its call.
 
     `line_text` is kept for bad lines only. The zone-aware `run_time` stands in for unreadable times, so a
-    repeated run gives the same rows. `payloads` names which of `messages` and `tools` to add; their strings
-    are still marked (see `json_text`).
+    repeated run gives the same rows. `payloads` names which of `messages`, `tools` and `reply` to add; their
+    strings are still marked (see `json_text`).
     """
     text = F.col("line_text")
-    marked = json_text.mark_strings(text)
-    schema = ", ".join([CALL_SCHEMA, *[f"{name} {PAYLOAD_SCHEMAS[name]}" for name in payloads]])
-    parsed = F.struct(line_kind(text).alias("kind"), json_text.parse(marked, schema).alias("call"))
-    call, kind = F.col("parsed.call"), F.col("parsed.kind")
-    payload_columns = {"messages": _messages(call, marked), "tools": call["tools"]}
+    members = [member for name in payloads for member in PAYLOAD_MEMBERS[name]]
+    parsed = json_text.parse_enclosed(json_text.mark_strings(text) if payloads else text, CALL_SCHEMA, *members)
     return (
         spread_over_cores(lines, "blob_path", "line_no")
-        .select("*", json_text.computed_once(parsed).alias("parsed"))
-        .select(
-            "blob_path",
-            "line_no",
-            file_date(F.col("blob_path"), run_time).alias("date"),
-            kind,
-            F.when(kind == "bad", text).alias("line_text"),
-            *_placement(call, run_time),
-            *_attribution(call),
-            *_response(call),
-            *[payload_columns[name].alias(name) for name in payloads],
-        )
+        .withColumn("parsed", json_text.computed_once(parsed))
+        .withColumn("kind", json_text.computed_once(line_kind(text, json_text.is_whole(F.col("parsed"), text))))
+        .withColumn("call", json_text.enclosed_object(F.col("parsed")))
+        .select("blob_path", "line_no", "kind", *_call_columns(), *[_payload_columns()[name] for name in payloads])
+        .withColumns(_run_columns(run_time))
     )
 
 
@@ -124,66 +104,77 @@ def parse_calls(lines: DataFrame, run_time: datetime, payloads: Collection[str]
     return records(parse_lines(lines, run_time, payloads))
 
 
-def _placement(call: Column, run_time: datetime) -> list[Column]:
-    def instant(*names: str) -> Column:
-        member = first_set(*[call[name] for name in names])
-        text = member.cast("string")
-        logged = (
-            F.when(member.isNull(), F.timestamp_seconds(F.lit(0)))
-            .when(is_string(member), from_iso_8601(text))
-            .otherwise(from_epoch_seconds(text))
-        )
-        return F.coalesce(logged, F.lit(run_time))
-
-    metadata = call["metadata"]
-    session_ids = (metadata["session_id"], metadata["tags"]["session_id"], call["session_id"])
-    return [
-        first_text(*session_ids, default=UNKNOWN).alias("session_id"),
-        first_text(call["id"], call["litellm_call_id"], default=UNKNOWN).alias("request_id"),
-        instant("startTime", "start_time").alias("start_time"),
-        instant("endTime", "end_time", "startTime").alias("end_time"),
-    ]
-
-
-def _attribution(call: Column) -> list[Column]:
-    def shortened(member: Column) -> Column:
-        return F.substring(first_text(member), 1, SHORT_ID_LENGTH)
-
-    metadata = call["metadata"]
-    tags = metadata["tags"]
-    *names, key_hash = (metadata[name] for name in IDENTITY_MEMBERS)
-    header = call["proxy_server_request"]["headers"]["user-agent"]
-    identities = [F.when(is_string(metadata[name]), as_text(metadata[name])).alias(name) for name in IDENTITY_MEMBERS]
-    return [
-        F.coalesce(first_text(*names), shortened(key_hash), F.lit(UNKNOWN)).alias("user_id"),
-        F.coalesce(
-            first_text(metadata["team_alias"]),
-            shortened(metadata["team_id"]),
-            first_text(tags["team"], default=UNKNOWN),
-        ).alias("team"),
-        agent_label(first_text(metadata["user_agent"], tags["agent"], call["user_agent"], header)).alias("agent"),
-        first_text(call["model"], call["kwargs"]["model"], default=UNKNOWN).alias("model"),
-        F.struct(*identities).alias("identities"),
-    ]
-
-
-def _response(call: Column) -> list[Column]:
-    metadata, usage = call["metadata"], call["usage"]
-    cached = (usage["cache_read_input_tokens"], usage["prompt_tokens_details"]["cached_tokens"])
-    choice = json_text.parse(F.get(call["choices"], 0), CHOICE_SCHEMA)
-    return [
-        first_text(call["model"], default=UNKNOWN).alias("response_model"),
-        first_count(usage["prompt_tokens"], usage["input_tokens"]).alias("input_tokens"),
-        first_count(usage["completion_tokens"], usage["output_tokens"]).alias("output_tokens"),
-        first_count(*cached).alias("cache_read_tokens"),
-        first_amount(metadata["spend"], call["response_cost"]).alias("cost_usd"),
-        first_count(metadata["response_time"], call["response_ms"]).alias("latency_ms"),
-        F.coalesce(json_text.unmark(choice["finish_reason"]), F.lit("")).alias("stop_reason"),
-        choice["message"].alias("reply"),
-    ]
-
-
-def _messages(call: Column, marked: Column) -> Column:
-    """One non-object element voids a typed array; only such lines are parsed again, element by element."""
-    elements = json_text.parse(marked, "messages array<string>")["messages"]
-    return F.coalesce(call["messages"], json_text.objects_in(elements, MESSAGE_SCHEMA))
+@built_once
+def _call_columns() -> list[Column]:
+    call = Members(F.col("call"), F.col("line_text"))
+
+    def shortened(path: str) -> Column:
+        return F.substring(call.if_set(path), 1, SHORT_ID_LENGTH)
+
+    *names, key_hash = (f"metadata.{name}" for name in IDENTITY_MEMBERS)
+    teams = (call.if_set("metadata.team_alias"), shortened("metadata.team_id"), call.if_set("metadata.tags.team"))
+    clients = ("metadata.user_agent", "metadata.tags.agent", "user_agent", "proxy_server_request.headers.user-agent")
+    columns = {
+        "line_text": F.when(F.col("kind") == "bad", F.col("line_text")),
+        "session_id": call.text("metadata.session_id", "metadata.tags.session_id", "session_id", default=UNKNOWN),
+        "request_id": call.text("id", "litellm_call_id", default=UNKNOWN),
+        "start_time": _logged_time(call, "startTime", "start_time"),
+        "end_time": _logged_time(call, "endTime", "end_time", "startTime"),
+        "user_id": F.coalesce(call.text(*names), shortened(key_hash), F.lit(UNKNOWN)),
+        "team": F.coalesce(*teams, F.lit(UNKNOWN)),
+        "agent": call.text(*clients),
+        "model": call.text("model", "kwargs.model", default=UNKNOWN),
+        "identities": F.struct(*[call.string(f"metadata.{name}").alias(name) for name in IDENTITY_MEMBERS]),
+        "response_model": call.text("model", default=UNKNOWN),
+        "input_tokens": call.count("usage.prompt_tokens", "usage.input_tokens"),
+        "output_tokens": call.count("usage.completion_tokens", "usage.output_tokens"),
+        "cache_read_tokens": call.count("usage.cache_read_input_tokens", "usage.prompt_tokens_details.cached_tokens"),
+        "cost_usd": call.amount("metadata.spend", "response_cost"),
+        "latency_ms": call.count("metadata.response_time", "response_ms"),
+        "stop_reason": F.get(_objects("choices", CHOICE_SCHEMA), 0)["finish_reason"],
+    }
+    return [column.alias(name) for name, column in columns.items()]
+
+
+@built_once
+def _run_columns(run_time: datetime) -> dict[str, Column]:
+    """The second step for the columns whose chosen member is looked at several times."""
+
+    def instant(name: str) -> Column:
+        text = F.col(name)
+        logged = F.coalesce(parse_instant(text), F.lit(run_time))
+        return F.when(text.isNull(), F.timestamp_seconds(F.lit(0))).otherwise(logged)
+
+    return {
+        "date": file_date(F.col("blob_path"), run_time),
+        "start_time": instant("start_time"),
+        "end_time": instant("end_time"),
+        "agent": agent_label(F.col("agent")),
+        "stop_reason": F.coalesce(json_text.unmark(F.col("stop_reason")), F.lit("")),
+    }
+
+
+@built_once
+def _payload_columns() -> dict[str, Column]:
+    return {
+        "messages": _objects("messages", MESSAGE_SCHEMA).alias("messages"),
+        "tools": F.col("call.tools").alias("tools"),
+        "reply": F.get(_objects("choices", CHOICE_SCHEMA), 0)["message"].alias("reply"),
+    }
+
+
+def _logged_time(call: Members, *names: str) -> Column:
+    """The text of the first time that is set. Only a bare number is epoch seconds, so quotes are put back."""
+    texts = []
+    for name in names:
+        in_quotes = F.concat(F.lit('"'), call[name], F.lit('"'))
+        suspect = call[name].rlike(DECIMAL_NUMBER) & call.source.contains(in_quotes)
+        texts += [F.when(suspect, F.when(call.was_quoted(name), in_quotes)), call.if_set(name)]
+    return F.coalesce(*texts)
+
+
+def _objects(name: str, schema: str) -> Column:
+    """An array member of objects. One other element voids it; such lines are read again, element by element."""
+    elements = json_text.parse(json_text.mark_strings(F.col("line_text")), f"{name} array<string>")[name]
+    again = F.when(F.col("parsed.flawed").isNotNull(), json_text.objects_in(elements, schema))
+    return F.coalesce(F.col("call")[name], again)

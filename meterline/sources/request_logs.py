@@ -8,41 +8,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_text
-from meterline.functions.json_members import (
-    as_number,
-    as_text,
-    first_amount,
-    first_count,
-    first_text,
-    is_set,
-    is_unreadable_number,
-)
+from meterline.functions.json_members import Members, as_number
 from meterline.functions.labels import NO_TEAM, UNKNOWN
 from meterline.functions.pricing import LIST_PRICES, PriceList
-from meterline.functions.times import from_epoch_seconds, from_iso_8601
+from meterline.functions.reuse import built_once
+from meterline.functions.times import parse_instant
 from meterline.operators.dedupe import keep_first
 from meterline.operators.spread import spread_over_cores
-from meterline.sources.request_table import TOKEN_COLUMNS, with_derived_columns
+from meterline.sources.request_table import with_derived_columns
 
 LOG_FOLDER = "logs/"
 LOG_SUFFIX = ".json"
 
 DOCUMENT_SCHEMA = """
-    id variant,
+    id string,
     cost string,
     kwargs struct<
-        model: variant, start_time: variant, end_time: variant, litellm_session_id: variant,
+        model: string, start_time: string, end_time: string, litellm_session_id: string,
         standard_logging_object: struct<
-            id: variant, trace_id: variant, status: variant, model: variant, response_cost: string,
-            startTime: variant, endTime: variant,
+            id: string, trace_id: string, status: string, model: string, response_cost: string,
+            startTime: string, endTime: string,
             total_tokens: string, prompt_tokens: string, completion_tokens: string,
             metadata: struct<
-                user_api_key_alias: variant, user_api_key_team_alias: variant,
+                user_api_key_alias: string, user_api_key_team_alias: string,
                 usage_object: struct<
                     cache_read_input_tokens: string, cache_creation_input_tokens: string,
                     prompt_tokens_details: struct<cached_tokens: string, cache_creation_tokens: string>,
                     completion_tokens_details: struct<reasoning_tokens: string>>>>>"""
 
+_INNER = "kwargs.standard_logging_object"
+_USAGE = f"{_INNER}.metadata.usage_object"
+
+# The members that each number is read from, in order of preference.
+SPEND_MEMBERS = (f"{_INNER}.response_cost", "cost")
+TOKEN_MEMBERS = {
+    "total_tokens": (f"{_INNER}.total_tokens",),
+    "prompt_tokens": (f"{_INNER}.prompt_tokens",),
+    "completion_tokens": (f"{_INNER}.completion_tokens",),
+    "cache_read": (f"{_USAGE}.cache_read_input_tokens", f"{_USAGE}.prompt_tokens_details.cached_tokens"),
+    "cache_create": (
+        f"{_USAGE}.cache_creation_input_tokens",
+        f"{_USAGE}.prompt_tokens_details.cache_creation_tokens",
+    ),
+    "reasoning_tokens": (f"{_USAGE}.completion_tokens_details.reasoning_tokens",),
+}
+
 PARSED_COLUMNS = (
     "blob_path",
     "request_id",
@@ -51,11 +61,15 @@ PARSED_COLUMNS = (
     "status",
     "start_time",
     "end_time",
-    *TOKEN_COLUMNS[:3],
+    "total_tokens",
+    "prompt_tokens",
+    "completion_tokens",
     "session_id",
     "user_alias",
     "team",
-    *TOKEN_COLUMNS[3:],
+    "cache_read",
+    "cache_create",
+    "reasoning_tokens",
 )
 
 # Of two files for one request, the one that is greater in these columns wins; a missing end loses.
@@ -69,27 +83,22 @@ def parse_documents(files: DataFrame) -> DataFrame:
     `no_start` that applies; only then is `body` kept. `unreadable` names the columns for which something
     other than a number was logged and passed over.
     """
-    path, body = F.col("blob_path"), F.col("body")
-    defect = (
+    path, body, parsed = F.col("blob_path"), F.col("body"), F.col("parsed")
+    reason = (
         F.when(~(path.startswith(LOG_FOLDER) & path.endswith(LOG_SUFFIX)), "path")
         .when(body.isNull() | (body == ""), "empty")
-        .when(~json_text.is_json_object(body), "malformed")
-    )
-    documents = spread_over_cores(files, "blob_path").select(
-        "blob_path",
-        "body",
-        defect.alias("defect"),
-        json_text.computed_once(json_text.parse(body, DOCUMENT_SCHEMA)).alias("document"),
+        .when(~F.col("is_whole"), "malformed")
+        .when(F.col("request_id").isNull(), "no_id")
+        .when(F.col("start_time").isNull(), "no_start")
     )
-    flat = documents.select(
-        "blob_path", "body", F.inline(F.array(F.struct("defect", *_fields(F.col("document")))))
-    )
-    reason = F.coalesce(
-        "defect",
-        F.when(F.col("request_id").isNull(), "no_id").when(F.col("start_time").isNull(), "no_start"),
-    )
-    return flat.select(
-        *PARSED_COLUMNS, "unreadable", reason.alias("reason"), F.when(reason.isNotNull(), body).alias("body")
+    return (
+        spread_over_cores(files, "blob_path")
+        .select(path, body, json_text.computed_once(json_text.parse_enclosed(body, DOCUMENT_SCHEMA)).alias("parsed"))
+        .withColumn("document", json_text.enclosed_object(parsed))
+        .select(path, body, json_text.is_whole(parsed, body).alias("is_whole"), *_document_columns())
+        .withColumns({name: parse_instant(F.col(name)) for name in ("start_time", "end_time")})
+        .withColumn("reason", json_text.computed_once(reason))
+        .select(*PARSED_COLUMNS, "unreadable", "reason", F.when(F.col("reason").isNotNull(), body).alias("body"))
     )
 
 
@@ -110,46 +119,26 @@ def requests_from_documents(parsed: DataFrame, prices: PriceList = LIST_PRICES)
     return with_derived_columns(latest.drop("blob_path", "unreadable"), prices)
 
 
-def _fields(document: Column) -> list[Column]:
-    outer = document["kwargs"]
-    inner = outer["standard_logging_object"]
-    key = inner["metadata"]
-    usage = key["usage_object"]
-    details = usage["prompt_tokens_details"]
-    costs = (inner["response_cost"], document["cost"])
-    counts = {
-        "total_tokens": (inner["total_tokens"],),
-        "prompt_tokens": (inner["prompt_tokens"],),
-        "completion_tokens": (inner["completion_tokens"],),
-        "cache_read": (usage["cache_read_input_tokens"], details["cached_tokens"]),
-        "cache_create": (usage["cache_creation_input_tokens"], details["cache_creation_tokens"]),
-        "reasoning_tokens": (usage["completion_tokens_details"]["reasoning_tokens"],),
-    }
-    unreadable = [F.when(_passes_over(*members), name) for name, members in {"spend": costs, **counts}.items()]
-    return [
-        first_text(inner["id"], document["id"]).alias("request_id"),
-        first_amount(*costs).alias("spend"),
-        first_text(inner["model"], outer["model"], default="").alias("model_raw"),
-        F.coalesce(as_text(inner["status"]), F.lit(UNKNOWN)).alias("status"),
-        _first_time(inner["startTime"], outer["start_time"]).alias("start_time"),
-        _first_time(inner["endTime"], outer["end_time"]).alias("end_time"),
-        first_text(outer["litellm_session_id"], inner["trace_id"], default="").alias("session_id"),
-        first_text(key["user_api_key_alias"], default=UNKNOWN).alias("user_alias"),
-        first_text(key["user_api_key_team_alias"], default=NO_TEAM).alias("team"),
-        *[first_count(*members).alias(name) for name, members in counts.items()],
-        F.array_except(F.array(*unreadable), F.array(F.lit(None))).alias("unreadable"),
-    ]
-
-
-def _first_time(*members: Column) -> Column:
-    """The first time that is set, as epoch seconds, quoted or not, or as ISO 8601; null if unreadable."""
-    texts = [F.when(is_set(member), member.cast("string")) for member in members]
-    chosen = F.coalesce(*[F.when(~text.rlike(r"\A\s*[+-]?0+\.?0*\s*\z"), text) for text in texts])
-    return F.coalesce(from_epoch_seconds(chosen), from_iso_8601(chosen))
+@built_once
+def _document_columns() -> list[Column]:
+    document = Members(F.col("document"), F.col("body"))
 
+    def time_text(*paths: str) -> Column:
+        is_zero = [as_number(document[path]).eqNullSafe(0) for path in paths]
+        return F.coalesce(*[F.when(~zero, document.if_set(path)) for zero, path in zip(is_zero, paths)])
 
-def _passes_over(member: Column, *fallbacks: Column) -> Column:
-    """Whether the search for the first non-zero number meets an unreadable member."""
-    if not fallbacks:
-        return is_unreadable_number(member)
-    return is_unreadable_number(member) | (_passes_over(*fallbacks) & (F.zeroifnull(as_number(member)) == 0))
+    numbers = {"spend": SPEND_MEMBERS, **TOKEN_MEMBERS}
+    unreadable = [F.when(document.skips_unreadable(*paths), name) for name, paths in numbers.items()]
+    return [
+        document.text(f"{_INNER}.id", "id").alias("request_id"),
+        document.amount(*SPEND_MEMBERS).alias("spend"),
+        document.text(f"{_INNER}.model", "kwargs.model", default="").alias("model_raw"),
+        F.coalesce(document[f"{_INNER}.status"], F.lit(UNKNOWN)).alias("status"),
+        time_text(f"{_INNER}.startTime", "kwargs.start_time").alias("start_time"),
+        time_text(f"{_INNER}.endTime", "kwargs.end_time").alias("end_time"),
+        document.text("kwargs.litellm_session_id", f"{_INNER}.trace_id", default="").alias("session_id"),
+        document.text(f"{_INNER}.metadata.user_api_key_alias", default=UNKNOWN).alias("user_alias"),
+        document.text(f"{_INNER}.metadata.user_api_key_team_alias", default=NO_TEAM).alias("team"),
+        *[document.count(*paths).alias(name) for name, paths in TOKEN_MEMBERS.items()],
+        F.array_compact(F.array(*unreadable)).alias("unreadable"),
+    ]

@@ -4,12 +4,13 @@ Logged columns: `request_id`, `session_id` (empty if none), `user_alias`, `team`
 `spend`, `start_time`, `end_time` and the `TOKEN_COLUMNS`. `with_derived_columns` adds the others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import clip
 from meterline.functions.labels import model_label
 from meterline.functions.pricing import LIST_PRICES, PriceList
+from meterline.functions.reuse import built_once
 from meterline.functions.times import day_name, month_name, seconds_between, utc_date, utc_hour
 
 MAX_LATENCY_SECONDS = 300.0
@@ -35,18 +36,21 @@ LABELLED_REQUEST_SCHEMA = f"request_label string, session_label string, user_lab
 
 def with_derived_columns(requests: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
     """Add the UTC calendar parts of the start, the clipped latency, the model label and two list prices."""
+    return requests.withColumns(_derived_columns(prices))
+
+
+@built_once
+def _derived_columns(prices: PriceList) -> dict[str, Column]:
     start = F.col("start_time")
     date = utc_date(start)
     model = model_label(F.col("model_raw"))
-    return requests.withColumns(
-        {
-            "date": date,
-            "hour": utc_hour(start),
-            "dow": day_name(F.weekday(date)),
-            "month": month_name(date),
-            "latency": clip(seconds_between(start, F.col("end_time")), 0.0, MAX_LATENCY_SECONDS),
-            "model": model,
-            "cache_savings": prices.cache_savings(model, F.col("cache_read")),
-            "spend_haiku": prices.haiku_spend(F.col("prompt_tokens"), F.col("completion_tokens")),
-        }
-    )
+    return {
+        "date": date,
+        "hour": utc_hour(start),
+        "dow": day_name(F.weekday(date)),
+        "month": month_name(date),
+        "latency": clip(seconds_between(start, F.col("end_time")), 0.0, MAX_LATENCY_SECONDS),
+        "model": model,
+        "cache_savings": prices.cache_savings(model, F.col("cache_read")),
+        "spend_haiku": prices.haiku_spend(F.col("prompt_tokens"), F.col("completion_tokens")),
+    }

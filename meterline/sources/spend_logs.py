@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline.functions.arithmetic import finite, first_nonzero
 from meterline.functions.labels import NO_TEAM, UNKNOWN, is_anonymous
 from meterline.functions.pricing import LIST_PRICES, PriceList
+from meterline.functions.reuse import built_once
 from meterline.functions.times import utc_date
 from meterline.operators.dedupe import keep_first
 from meterline.sources.request_table import with_derived_columns
@@ -37,28 +38,7 @@ def latest_entries(logs: DataFrame) -> DataFrame:
 
 def entries_as_requests(entries: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
     """Turn each entry into a row of the request table plus its `log_id`, with defaults for what is missing."""
-    usage = F.col("usage_object")
-    details = usage["prompt_tokens_details"]
-    alias, team = F.col("user_alias"), F.col("team")
-    requests = entries.select(
-        "log_id",
-        "request_id",
-        F.coalesce("session_id", F.lit("")).alias("session_id"),
-        F.when(is_anonymous(alias), UNKNOWN).otherwise(alias).alias("user_alias"),
-        F.when(team != "", team).otherwise(NO_TEAM).alias("team"),
-        F.coalesce("model_raw", F.lit("")).alias("model_raw"),
-        F.coalesce("status", F.lit(UNKNOWN)).alias("status"),
-        _spend().alias("spend"),
-        "start_time",
-        "end_time",
-        *[F.zeroifnull(name).alias(name) for name in ("total_tokens", "prompt_tokens", "completion_tokens")],
-        first_nonzero(usage["cache_read_input_tokens"], details["cached_tokens"]).alias("cache_read"),
-        first_nonzero(usage["cache_creation_input_tokens"], details["cache_creation_tokens"]).alias(
-            "cache_create"
-        ),
-        F.zeroifnull(usage["completion_tokens_details"]["reasoning_tokens"]).alias("reasoning_tokens"),
-    )
-    return with_derived_columns(requests, prices)
+    return with_derived_columns(entries.select("log_id", "request_id", "start_time", "end_time", *_cleaned_columns()), prices)
 
 
 def requests_from_spend_logs(logs: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
@@ -90,5 +70,26 @@ def duplicate_requests(logs: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _cleaned_columns() -> list[Column]:
+    usage = F.col("usage_object")
+    details = usage["prompt_tokens_details"]
+    alias, team = F.col("user_alias"), F.col("team")
+    return [
+        F.coalesce("session_id", F.lit("")).alias("session_id"),
+        F.when(is_anonymous(alias), UNKNOWN).otherwise(alias).alias("user_alias"),
+        F.when(team != "", team).otherwise(NO_TEAM).alias("team"),
+        F.coalesce("model_raw", F.lit("")).alias("model_raw"),
+        F.coalesce("status", F.lit(UNKNOWN)).alias("status"),
+        _spend().alias("spend"),
+        *[F.zeroifnull(name).alias(name) for name in ("total_tokens", "prompt_tokens", "completion_tokens")],
+        first_nonzero(usage["cache_read_input_tokens"], details["cached_tokens"]).alias("cache_read"),
+        first_nonzero(usage["cache_creation_input_tokens"], details["cache_creation_tokens"]).alias(
+            "cache_create"
+        ),
+        F.zeroifnull(usage["completion_tokens_details"]["reasoning_tokens"]).alias("reasoning_tokens"),
+    ]
+
+
 def _spend() -> Column:
     return F.zeroifnull(finite(F.col("spend")))

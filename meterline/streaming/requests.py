@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.concurrency import run_together
 from meterline.functions.pricing import LIST_PRICES, PriceList
 from meterline.functions.times import utc_date
+from meterline.plans.spend_load import shared_requests_in
 from meterline.privacy.pseudonyms import REQUEST, SESSION, USER, LabelMap, label_in_order, user_map_in, with_labels
 from meterline.scratch import materialize
 from meterline.sinks.parquet import PartitionedTable, Table, dates_in
 from meterline.sources.request_logs import VERSION_COLUMNS, accepted_documents, parse_documents, rejected_documents
-from meterline.sources.request_table import LABELLED_REQUEST_SCHEMA, with_derived_columns
+from meterline.sources.request_table import with_derived_columns
 from meterline.streaming.runner import for_each_batch, writer_for
 from meterline.streaming.versions import current_versions, winning_versions
 
@@ -38,7 +39,7 @@ class LiveRequests:
         restricted = f"{output_dir}/restricted"
         self.spark = spark
         self.prices = prices
-        self.table = PartitionedTable(spark, f"{output_dir}/requests", LABELLED_REQUEST_SCHEMA)
+        self.table = shared_requests_in(spark, output_dir)
         self.users = user_map_in(spark, output_dir, known_users)
         self.sessions = LabelMap(spark, f"{restricted}/session_map", SESSION)
         # Filed under a date that the request was seen on, so a batch looks only in the dates it touches.
