@@ -9,7 +9,7 @@ from meterline.functions.arithmetic import percent, percent_or_zero, settled, to
 from meterline.functions.labels import HAIKU, is_failure
 from meterline.functions.times import month_name
 from meterline.metrics.overview import spend_by
-from meterline.operators.quantiles import quantile, rank_values
+from meterline.operators.quantiles import exact_quantiles
 from meterline.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -49,42 +49,33 @@ def cost_treemap(requests: DataFrame) -> DataFrame:
 
 def spend_box_by_model(requests: DataFrame) -> DataFrame:
     """Exact box-plot statistics of the cost of paid requests, per model."""
-    costs = _ranked_costs(requests)
-    inside = F.col("spend").between(F.col("lower_limit"), F.col("upper_limit"))
+    spend, inside = F.col("spend"), F.col("inside")
     return (
-        costs.join(_boxes(costs), "model")
-        .groupBy("model", F.col("group_total").alias("requests"), *QUARTILES)
+        _boxed(requests.select("model", "spend"))
+        .groupBy("model", F.col("count").alias("requests"), *QUARTILES)
         .agg(
-            F.min(F.when(inside, F.col("spend"))).alias("lower_fence"),
-            F.max(F.when(inside, F.col("spend"))).alias("upper_fence"),
-            total(F.when(~inside, F.col("occurrences"))).alias("outliers"),
-            F.max("spend").alias("max_spend"),
+            F.min(F.when(inside, spend)).alias("lower_fence"),
+            F.max(F.when(inside, spend)).alias("upper_fence"),
+            F.count_if(~inside).alias("outliers"),
+            F.max(spend).alias("max_spend"),
         )
     )
 
 
 def spend_outliers(requests: DataFrame) -> DataFrame:
     """The paid requests beyond the whiskers of their model's box plot, with the limits they passed."""
-    spend = F.col("spend")
-    return (
-        requests.join(_boxes(_ranked_costs(requests)), "model")
-        .where((spend > 0) & ~spend.between(F.col("lower_limit"), F.col("upper_limit")))
-        .select("request_id", "date", "user_alias", "model", "spend", "lower_limit", "upper_limit")
-    )
+    details = ("request_id", "date", "user_alias", "model", "spend")
+    return _boxed(requests.select(*details)).where(~F.col("inside")).select(*details, "lower_limit", "upper_limit")
 
 
-def _ranked_costs(requests: DataFrame) -> DataFrame:
-    return rank_values(requests.where(F.col("spend") > 0), "spend", by=["model"])
-
-
-def _boxes(ranked_costs: DataFrame) -> DataFrame:
-    """Quartiles and whisker limits; broadcast, since there is one row per model label."""
+def _boxed(requests: DataFrame) -> DataFrame:
+    """The paid requests with their model's quartiles and whisker limits, and whether they lie `inside`."""
+    paid = materialize(requests.where(F.col("spend") > 0))
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
-    return F.broadcast(
-        ranked_costs.groupBy("model")
-        .agg(*[quantile("spend", probability).alias(name) for name, probability in QUARTILES.items()])
-        .withColumns({"lower_limit": F.col("q1") - reach, "upper_limit": F.col("q3") + reach})
-    )
+    limits = {"lower_limit": F.col("q1") - reach, "upper_limit": F.col("q3") + reach}
+    # There is one box per model label.
+    boxes = F.broadcast(exact_quantiles(paid, "spend", QUARTILES, by=["model"]))
+    return paid.join(boxes, "model").withColumns({**limits, "inside": F.col("spend").between(*limits.values())})
 
 
 def monthly_burn(requests: DataFrame, months: Sequence[int] = (1, 2, 3)) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.arithmetic import total, totals
-from meterline.operators.quantiles import quantile, rank_values
+from meterline.functions.arithmetic import totals
+from meterline.operators.quantiles import exact_quantiles
+from meterline.scratch import materialize
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -15,10 +16,8 @@ def timed(requests: DataFrame) -> DataFrame:
 
 def latency_percentiles(requests: DataFrame) -> DataFrame:
     """One row: the exact median, 95th and 99th percentile."""
-    return rank_values(timed(requests), "latency").agg(
-        total("occurrences").alias("requests"),
-        *[quantile("latency", probability).alias(name) for name, probability in PERCENTILES.items()],
-    )
+    latencies = materialize(timed(requests).select("latency"))
+    return exact_quantiles(latencies, "latency", PERCENTILES).withColumnRenamed("count", "requests")
 
 
 def latency_histogram(requests: DataFrame, bins: int = 50) -> DataFrame:

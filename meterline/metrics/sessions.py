@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.arithmetic import total, totals
+from meterline.functions.arithmetic import totals
 from meterline.functions.times import seconds_between
-from meterline.operators.quantiles import quantile, rank_values
+from meterline.operators.quantiles import exact_quantiles
+from meterline.scratch import materialize
 
 
 def session_fragments(requests: DataFrame, *within: str) -> DataFrame:
@@ -44,18 +45,15 @@ def session_stats(requests: DataFrame) -> DataFrame:
 
 def session_kpis(sessions: DataFrame) -> DataFrame:
     """One row over `session_stats` rows: their number, turns, cost (with its exact median) and duration."""
-    measures = ("turns", "duration_min")
-    partials = [F.sum(name).alias(f"sum_{name}") for name in measures]
-    partials += [F.max(name).alias(f"max_{name}") for name in measures]
-    count = F.sum("occurrences")
-    return rank_values(sessions, "spend", aggregates=partials).agg(
-        total("occurrences").alias("sessions"),
-        (F.sum("sum_turns") / count).alias("avg_turns"),
-        F.max("max_turns").alias("max_turns"),
-        (F.sum(F.col("spend") * F.col("occurrences")) / count).alias("avg_cost"),
-        quantile("spend", 0.5).alias("median_cost"),
-        (F.sum("sum_duration_min") / count).alias("avg_duration_min"),
-        F.max("max_duration_min").alias("max_duration_min"),
+    measures = materialize(sessions.select("turns", "spend", "duration_min"))
+    return measures.agg(
+        F.count("*").alias("sessions"),
+        F.avg("turns").alias("avg_turns"),
+        F.max("turns").alias("max_turns"),
+        F.avg("spend").alias("avg_cost"),
+        exact_quantiles(measures, "spend", {"median": 0.5}).select("median").scalar().alias("median_cost"),
+        F.avg("duration_min").alias("avg_duration_min"),
+        F.max("duration_min").alias("max_duration_min"),
     )
 
 

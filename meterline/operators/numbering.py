@@ -39,7 +39,7 @@ def number_rows(
 def running_total(
     frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Add `running_total` (up to and including the row) and `group_total` of `weight`, by default 1."""
+    """Add the `running_total` of `weight`, by default 1, over each group up to and including the row."""
     frame = materialize(frame)
     rows = frame.count()
     task_rows = max(rows_per_task(frame.sparkSession), math.ceil(rows / MAX_RANGES))
@@ -61,10 +61,9 @@ def running_total(
 def _by_window(
     frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str], weight: str | None
 ) -> DataFrame:
-    group = Window.partitionBy(*within)
-    so_far = group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    amount = F.sum(weight or F.lit(1))
-    return frame.withColumns({"running_total": amount.over(so_far), "group_total": amount.over(group)})
+    order = Window.partitionBy(*within).orderBy(*order_by)
+    amount = F.sum(weight) if weight else F.row_number()
+    return frame.withColumn("running_total", amount.over(order).cast("bigint"))
 
 
 def _by_ranges(
@@ -83,12 +82,11 @@ def _by_ranges(
         cut.groupBy("_piece")
         .agg(F.sum(weight or F.lit(1)).alias("_amount"), F.min("_place").alias("_first_place"))
         .withColumn("_before", F.sum("_amount").over(group.orderBy("_piece._range")) - F.col("_amount"))
-        .withColumn("group_total", F.sum("_amount").over(group))
     )
     if weight:
         in_piece = F.sum(weight).over(Window.partitionBy("_piece").orderBy("_place"))
     else:
         in_piece = F.col("_place") - F.col("_first_place") + 1
     return cut.join(F.broadcast(pieces), "_piece", "left").select(
-        *frame.columns, (F.col("_before") + in_piece).alias("running_total"), "group_total"
+        *frame.columns, (F.col("_before") + in_piece).alias("running_total")
     )

@@ -1,35 +1,70 @@
-"""Exact quantiles without gathering a group's values in one task, as the built-in `percentile` does.
+"""Exact quantiles without gathering a large group in one task, as the built-in `percentile` does.
 
-    ranked = rank_values(requests, "latency", by=["model"])
-    ranked.groupBy("model").agg(quantile("latency", 0.95))
+A histogram shows which few buckets hold the wanted ranks, and only the values in those are put in order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.numbering import running_total
+from meterline.operators.numbering import rows_per_task, running_total
+from meterline.scratch import materialize
 
+# A bucket spans 0.7% of its values' size. The range of doubles bounds their number; a thousand is typical.
+BUCKETS_PER_DOUBLING = 100
+_BELOW_SMALLEST_EXPONENT = -1_075
 
-def rank_values(
-    frame: DataFrame, value: str, by: Sequence[str] = (), aggregates: Sequence[Column] = ()
+
+def exact_quantiles(
+    frame: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and distinct non-null value, with its `occurrences` and further `aggregates`.
+    """Per `by` group: the `count` of non-null values, and a column for each named probability p.
 
-    `running_total` counts the group's rows that are at most this value, `group_total` all of them.
+    A quantile lies at position p * (count - 1) of the sorted values and is interpolated linearly. Values must
+    be finite and `by` not null. `frame` is read several times, so pass a stored or materialized table.
     """
-    distinct = (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("occurrences"), *aggregates)
+    values = frame.select(*by, F.col(value).alias("value")).where(F.col("value").isNotNull())
+    if frame.count() <= rows_per_task(frame.sparkSession):
+        found = F.percentile("value", list(probabilities.values()))
+        quantiles = [found[index].alias(name) for index, name in enumerate(probabilities)]
+        return values.groupBy(*by).agg(F.count("*").alias("count"), *quantiles)
+
+    bucketed = values.withColumn("bucket", _bucket(F.col("value")))
+    bucket = [*by, "bucket"]
+    candidates = bucketed.join(_buckets_holding(bucketed, probabilities, by), bucket)
+    distinct = candidates.groupBy(*bucket, "count", "before", "value").agg(F.count("*").alias("copies"))
+    ranked = running_total(distinct, ["value"], within=bucket, weight="copies")
+    quantiles = [_interpolate(probability).alias(name) for name, probability in probabilities.items()]
+    return ranked.groupBy(*by).agg(F.zeroifnull(F.max("count")).alias("count"), *quantiles)
+
+
+def _bucket(value: Column) -> Column:
+    """A number that grows with the value, on a logarithmic scale to either side of zero."""
+    doublings = F.log2(F.abs(value)) - _BELOW_SMALLEST_EXPONENT
+    return F.zeroifnull(F.floor(F.sign(value) * doublings * BUCKETS_PER_DOUBLING))
+
+
+def _buckets_holding(bucketed: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """The buckets next to each quantile's position, with the values `before` them and the group's `count`."""
+    group = Window.partitionBy(*by)
+    size, before = F.col("size"), F.col("before")
+    positions = F.array(*map(_position, probabilities.values()))
+    return materialize(
+        bucketed.groupBy(*by, "bucket")
+        .agg(F.count("*").alias("size"))
+        .withColumn("before", F.sum(size).over(group.orderBy("bucket")) - size)
+        .withColumn("count", F.sum(size).over(group))
+        .where(F.exists(positions, lambda position: (position > before - 1) & (position < before + size)))
     )
-    return running_total(distinct, order_by=[value], within=by, weight="occurrences")
 
 
-def quantile(value: str, probability: float) -> Column:
-    """Aggregate over `rank_values` rows: the value at position p * (n - 1), interpolated linearly."""
-    position = (F.col("group_total") - 1) * probability
-    below = F.min(F.when(F.col("running_total") > F.floor(position), F.col(value)))
-    above = F.min(F.when(F.col("running_total") > F.ceil(position), F.col(value)))
+def _position(probability: float) -> Column:
+    return (F.col("count") - 1) * probability
+
+
+def _interpolate(probability: float) -> Column:
+    position, through = _position(probability), F.col("before") + F.col("running_total")
+    below = F.min(F.when(through > F.floor(position), F.col("value")))
+    above = F.min(F.when(through > F.ceil(position), F.col("value")))
     return below + (above - below) * F.max(position - F.floor(position))

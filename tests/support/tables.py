@@ -24,7 +24,9 @@ def land(data_dir: Path, name: str, rows: list[dict]) -> None:
     """Add one more file of rows to a table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_arrow(name, rows), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    # A running stream must never see a half-written file, and Spark skips names that start with a dot.
+    pq.write_table(_as_arrow(name, rows), folder / ".landing")
+    (folder / ".landing").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:
@@ -34,6 +36,13 @@ def write_tables(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def write_files(root: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
 def frame_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_as_arrow(name, rows))
 
