@@ -73,8 +73,9 @@ def most_resent_messages(calls: DataFrame, min_share: float = 0.003) -> DataFram
             F.expr(f"approx_top_k_accumulate(fingerprint, {TRACKED_MESSAGES})").alias("sketch"),
             F.count("*").alias("total_sent"),
         )
+        # A constant key, because combining fails when there is no sketch at all.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_MESSAGES})").alias("sketch"), *totals("total_sent"))
-        .where(F.col("total_sent") > 0)
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "total_sent")
         .toDF("fingerprint", "times_sent", "total_sent")
         .where(F.col("times_sent") >= F.col("total_sent") * min_share)

@@ -107,7 +107,10 @@ def unless_empty(member: Column) -> Column:
 
 
 def member_text(member: Column) -> Column:
-    """A STRING member of a marked document: a string as it is, an array or object as `normal_json`."""
+    """A STRING member of a marked document: a string as it is, an array or object as `normal_json`.
+
+    A bare number keeps the spelling that Spark gives it.
+    """
     text = unmark(member)
     has_exponent = member.contains("E") & member.rlike(r"\dE")
     is_normal = member.rlike(r"\A[ -~]*+\z") & ~member.contains("\\u") & ~has_exponent

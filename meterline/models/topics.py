@@ -1,7 +1,9 @@
 """What people use the models for: sessions clustered by the words their users wrote."""
 
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ WORD = r"\p{L}[\p{L}\p{M}\p{N}]+"
 FEATURES = 1 << 14
 # A word that more than this share of the sessions use says nothing about their topic.
 COMMON_WORD_SHARE = 0.4
+# With as many centres as topics, k-means tends to split one topic and join two others. So it gets this many
+# per topic, and the closest are merged afterwards.
+CENTRES_PER_TOPIC = 4
 
 
 def session_words(calls: DataFrame) -> DataFrame:
@@ -40,15 +45,20 @@ def session_words(calls: DataFrame) -> DataFrame:
 
 def assign_topics(words: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     """The `topic` of each session in `session_words`, by k-means on TF-IDF vectors of unit length."""
-    feature = F.pmod(F.xxhash64("word"), FEATURES * 16)
+    feature = F.pmod(F.xxhash64("word"), FEATURES).cast("string")
     documents = materialize(words.groupBy(*SESSION_KEY).agg(F.collect_set(feature).alias("words")))
     if documents.isEmpty():
         return documents.select(*SESSION_KEY, F.lit(NO_TOPIC).alias("topic"))
-    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES, binary=True).transform(documents)
-    weights = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-    model = KMeans(k=topics, seed=seed, predictionCol="topic").fit(vectors)
-    return materialize(model.transform(vectors).select(*SESSION_KEY, "topic"))
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=FEATURES),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        KMeans(k=topics * CENTRES_PER_TOPIC, seed=seed, solver="row", predictionCol="centre"),
+    ]
+    model = Pipeline(stages=stages).fit(documents)
+    centres = np.array(model.stages[-1].clusterCenters())
+    topic_of = _merge_centres(centres, model.stages[-1].summary.clusterSizes[: len(centres)], topics)
+    return materialize(model.transform(documents).select(*SESSION_KEY, F.get(F.lit(topic_of), "centre").alias("topic")))
 
 
 def session_topics(calls: DataFrame, sessions: DataFrame, topics: int = 10, keywords: int = 8) -> DataFrame:
@@ -76,6 +86,24 @@ def session_topics(calls: DataFrame, sessions: DataFrame, topics: int = 10, keyw
     )
 
 
+def _merge_centres(centres: np.ndarray, sizes: list[int], topics: int) -> list[int]:
+    """Each centre's topic, largest topic first. Every step merges the two that cost least cosine similarity."""
+    sums = centres * np.array(sizes)[:, None]
+    groups = [[index] for index in range(len(centres))]
+    while len(groups) > topics:
+        products = sums @ sums.T
+        squares = np.diag(products)
+        loss = np.add.outer(squares**0.5, squares**0.5) - np.sqrt(np.add.outer(squares, squares) + 2 * products)
+        np.fill_diagonal(loss, np.inf)
+        kept, merged = sorted(np.unravel_index(loss.argmin(), loss.shape))
+        sums[kept] += sums[merged]
+        sums = np.delete(sums, merged, axis=0)
+        groups[kept] += groups.pop(merged)
+    groups.sort(key=lambda group: -sum(sizes[index] for index in group))
+    topic_of = {index: topic for topic, group in enumerate(groups) for index in group}
+    return [topic_of[index] for index in range(len(centres))]
+
+
 def _words(content: Column) -> Column:
     """The words of a message's whole content, be it a string or a list of text blocks."""
     blocks = json_text.objects_in(json_text.parse(content, "array<string>"), "text string")

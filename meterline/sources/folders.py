@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.filesystem import StoragePath
 from meterline.operators.numbering import number_rows
 from meterline.sources.request_logs import LOG_FOLDER
-from meterline.sources.tables import escape_glob
+from meterline.sources.tables import ANY_FILE_AGE, escape_glob
 
 RAW_FOLDER = "raw/"
 
@@ -64,7 +64,7 @@ class Container:
         return [escape_glob(f"{self.root}/{folder}") for folder in folders]
 
     def _files(self, folders: Sequence[str], stream: bool) -> DataFrame:
-        reader = self.spark.readStream if stream else self.spark.read
+        reader = self.spark.readStream.options(**ANY_FILE_AGE) if stream else self.spark.read
         reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_LISTING_OPTIONS)
         files = reader.load(*self._paths(folders)) if stream else reader.load(self._paths(folders))
         return files.withColumns({"blob_path": self._relative(F.col("path")), "landed_at": F.col("modificationTime")})

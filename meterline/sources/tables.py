@@ -35,6 +35,9 @@ SCHEMAS = {
     "ingest_checkpoint": "checkpoint_path string, last_processed_blob string, processed_at timestamp",
 }
 
+# By default a file stream ignores files that look over a week older than the newest, as restored ones do.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`, which may be one Parquet file or a folder of them."""
@@ -43,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The input table `name` as a stream that picks up each new Parquet file once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"

@@ -53,6 +53,11 @@ def failure_when_writing(table: str):
         yield
 
 
+def assert_table_is_current(live: spend.LiveTable, data_dir) -> None:
+    expected = run_sql(SPEND_JOBS[type(live)], str(data_dir))
+    assert_same_rows(live.table.read().select(expected.column_names), expected)
+
+
 def assert_lake_holds(lake: Lake, lines: list[dict]) -> None:
     expected = ExpectedConversations(lines)
     for name in (*ANALYTIC_TABLES, "tool_definitions"):
@@ -76,7 +81,7 @@ def test_spend_stream_survives_disorder_and_a_failure(spark, tmp_path, job):
         run()
     land(tmp_path, "spend_logs", third + first[:20])
     run()
-    assert_same_rows(job(spark, output).table.read().drop("date"), run_sql(SPEND_JOBS[job], str(tmp_path)))
+    assert_table_is_current(job(spark, output), tmp_path)
 
 
 @pytest.mark.parametrize("job", SPEND_JOBS)
@@ -93,7 +98,7 @@ def test_a_correction_leaves_its_old_date_and_no_other_date_is_rewritten(spark,
 
     land(tmp_path, "spend_logs", [entry(9, "moves", "new", 4)])
     await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
-    assert_same_rows(live.table.read().drop("date"), run_sql(SPEND_JOBS[job], str(tmp_path)))
+    assert_table_is_current(live, tmp_path)
     assert untouched and files_under(tmp_path / job.name / "date=2026-03-03") == untouched
 
 
