@@ -14,7 +14,7 @@ from meterline.plans.dashboard import publish_dashboard
 from meterline.plans.finetune_export import export_conversations
 from meterline.plans.lake import Lake
 from meterline.plans.request_load import load_requests
-from meterline.privacy.pseudonyms import reveal_user_spend, user_map_in
+from meterline.privacy.pseudonyms import LabelMap, reveal_user_spend, user_map_in
 from meterline.queries.catalogue import QUERIES
 from meterline.scratch import scratch_scope
 from meterline.session import build_session
@@ -28,6 +28,9 @@ from meterline.streaming.etl import follow_files, follow_lines, follow_notificat
 from meterline.streaming.requests import REFRESH_INTERVAL, LiveRequests
 from meterline.streaming.runner import await_all
 
+Parser = argparse.ArgumentParser
+
+TABLES_HELP = "folder of input tables, each as <name>.parquet"
 API_KEY_VARIABLE = "METERLINE_API_KEY"
 ROWS_SHOWN = 50
 LIVE_TABLES = {job.name: job for job in (spend.CurrentEntries, spend.DailySpend, spend.SessionStats, spend.FailureRate)}
@@ -66,9 +69,11 @@ class Run:
         options = self.options
         return View(options.date_from, options.date_to, options.users, options.models, options.statuses)
 
+    def user_map(self) -> LabelMap:
+        return user_map_in(self.spark, self.options.output, self.known_users())
+
     def summary(self) -> DataFrame:
-        users = user_map_in(self.spark, self.options.output, self.known_users())
-        return questions.summarise(requests_from_spend_logs(self.spend_logs()), users, self.view())
+        return questions.summarise(requests_from_spend_logs(self.spend_logs()), self.user_map(), self.view())
 
     def time(self) -> datetime:
         return self.options.run_time or datetime.now(UTC)
@@ -120,7 +125,7 @@ def _follow_spend(run: Run) -> None:
 
 def _summary(run: Run) -> None:
     """Write the pseudonymised usage summary of a view as JSON."""
-    questions.write_summary(run.summary(), run.options.output)
+    questions.write_summary(run.summary(), run.options.save)
 
 
 def _ask(run: Run) -> DataFrame:
@@ -166,7 +171,7 @@ def _status(run: Run) -> DataFrame:
 
 def _export(run: Run) -> None:
     """Export conversations under pseudonyms as chat JSONL."""
-    export_conversations(run.line_source().lines(), run.options.output, run.time(), run.known_users())
+    export_conversations(run.line_source().lines(), run.options.save, run.user_map(), run.time())
 
 
 def _query(run: Run) -> DataFrame | None:
@@ -183,55 +188,90 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    inputs, tables, output, labels, view, timed, stream = (argparse.ArgumentParser(add_help=False) for _ in range(7))
-    tables_help = "folder of input tables, each as <name>.parquet"
-    tables.add_argument("--tables", required=True, help=tables_help)
-    either = inputs.add_mutually_exclusive_group(required=True)
-    either.add_argument("--tables", help=tables_help)
+def _tables_option(parser: Parser) -> None:
+    parser.add_argument("--tables", required=True, help=TABLES_HELP)
+
+
+def _input_options(parser: Parser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--tables", help=TABLES_HELP)
     either.add_argument("--container", help="root of the log files, with logs/ or raw/ below it")
-    output.add_argument("--output", required=True, help="folder of the job's tables and state")
-    labels.add_argument("--user-map", help="Parquet table of user labels given earlier")
-    view.add_argument("--from", dest="date_from", type=date.fromisoformat, help="first date; needs --to")
-    view.add_argument("--to", dest="date_to", type=date.fromisoformat, help="last date; needs --from")
+
+
+def _output_option(parser: Parser) -> None:
+    parser.add_argument("--output", required=True, help="folder of the job's tables and state")
+
+
+def _labelling_options(parser: Parser) -> None:
+    _input_options(parser)
+    _output_option(parser)
+    parser.add_argument("--user-map", help="Parquet table of user labels that were given elsewhere")
+
+
+def _lake_options(parser: Parser) -> None:
+    _input_options(parser)
+    _output_option(parser)
+    _run_time_option(parser)
+
+
+def _run_time_option(parser: Parser) -> None:
+    parser.add_argument("--run-time", type=_instant, help="time of the run, in ISO 8601 (default: now)")
+
+
+def _save_option(parser: Parser) -> None:
+    parser.add_argument("--save", required=True, help="new folder for the result, which holds no raw ids")
+
+
+def _view_options(parser: Parser) -> None:
+    parser.add_argument("--from", dest="date_from", type=date.fromisoformat, help="first date; needs --to")
+    parser.add_argument("--to", dest="date_to", type=date.fromisoformat, help="last date; needs --from")
     for name, values in (("users", "user labels"), ("models", "model labels"), ("statuses", "statuses")):
-        view.add_argument(f"--{name}", nargs="+", default=(), help=f"keep only these {values}")
-    timed.add_argument("--run-time", type=_instant, help="time of the run, in ISO 8601 (default: now)")
-    stream.add_argument("--every", default=REFRESH_INTERVAL, help="trigger interval (default: %(default)s)")
-    stream.add_argument("--once", dest="every", action="store_const", const=None, help="stop when caught up")
+        parser.add_argument(f"--{name}", nargs="+", default=(), help=f"keep only these {values}")
+
 
-    parser = argparse.ArgumentParser(prog="meterline", description="Analytics for the logs of an LLM API proxy.")
+def _stream_options(parser: Parser) -> None:
+    parser.add_argument("--every", default=REFRESH_INTERVAL, help="trigger interval (default: %(default)s)")
+    parser.add_argument("--once", dest="every", action="store_const", const=None, help="stop when caught up")
+
+
+def build_parser() -> Parser:
+    parser = Parser(prog="meterline", description="Analytics for the logs of an LLM API proxy.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    command("load-requests", _load_requests, inputs, output, labels)
-    command("refresh-requests", _refresh_requests, inputs, output, labels, stream)
-    dashboard = command("dashboard", _dashboard, inputs, output, labels, view)
+    command("load-requests", _load_requests, _labelling_options)
+    command("refresh-requests", _refresh_requests, _labelling_options, _stream_options)
+    dashboard = command("dashboard", _dashboard, _labelling_options, _view_options)
     dashboard.add_argument("--reports", required=True, help="folder for reports, which hold no raw ids")
-    command("reveal", _reveal, output)
-    command("load-spend", _load_spend, inputs, output)
-    command("anonymize-spend", _anonymize_spend, inputs, output, labels)
-    follow_spend = command("follow-spend", _follow_spend, tables, output, stream)
+    command("reveal", _reveal, _output_option)
+
+    command("load-spend", _load_spend, _input_options, _output_option)
+    command("anonymize-spend", _anonymize_spend, _labelling_options)
+    follow_spend = command("follow-spend", _follow_spend, _tables_option, _output_option, _stream_options)
     follow_spend.add_argument("--keep", nargs="+", choices=LIVE_TABLES, default=list(LIVE_TABLES))
-    command("summary", _summary, inputs, output, labels, view)
-    ask = command("ask", _ask, inputs, output, labels, view)
+    command("summary", _summary, _labelling_options, _view_options, _save_option)
+    ask = command("ask", _ask, _labelling_options, _view_options)
     ask.add_argument("--question", action="append", help="may be repeated (default: the stock questions)")
     ask.add_argument(
         "--endpoint", nargs=2, metavar=("URL", "MODEL"), help=f"chat completions; key from ${API_KEY_VARIABLE}"
     )
-    command("etl", _etl, inputs, output, timed)
-    command("catch-up", _catch_up, inputs, output, timed)
-    follow = command("follow", _follow, inputs, output, timed, stream)
+
+    command("etl", _etl, _lake_options)
+    command("catch-up", _catch_up, _lake_options)
+    follow = command("follow", _follow, _lake_options, _stream_options)
     follow.add_argument(
         "--notifications", nargs=2, metavar=("DIR", "NAME"), help="folder of blob_events.parquet, and container name"
     )
-    command("status", _status, inputs, output)
-    command("export", _export, inputs, output, labels, timed)
-    query = command("query", _query, tables)
+    command("status", _status, _input_options, _output_option)
+    command("export", _export, _labelling_options, _run_time_option, _save_option)
+
+    query = command("query", _query, _tables_option)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--save", help="new folder for the result as Parquet")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

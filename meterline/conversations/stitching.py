@@ -12,6 +12,7 @@ from meterline.conversations.messages import message_key
 from meterline.functions.json_text import computed_once
 from meterline.functions.labels import UNKNOWN
 from meterline.operators.dedupe import keep_first
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.call_lines import CALL_ORDER
 
@@ -34,9 +35,9 @@ def stitch_conversations(calls: DataFrame) -> DataFrame:
     )
     proper_prefixes = F.slice("prefixes", 1, F.greatest(F.col("history_length") - 1, F.lit(0)))
     oldest = F.min("ancestor")
+    prefixes = chains.select(*_CALL, "history_length", F.explode_outer(proper_prefixes).alias("prefix"))
     rooted = materialize(
-        chains.select(*_CALL, "history_length", F.explode_outer(proper_prefixes).alias("prefix"))
-        .join(ancestors, "prefix", "left")
+        look_up(prefixes, ancestors, ["prefix"])
         .groupBy(*_CALL, "history_length")
         .agg(
             *[F.coalesce(oldest[own], F.col(own)).alias(root) for own, root in zip(_CALL, _ROOT)],
@@ -44,7 +45,7 @@ def stitch_conversations(calls: DataFrame) -> DataFrame:
         )
     )
     sizes = rooted.groupBy(*_ROOT).agg(F.count("*").alias("conversation_size"))
-    return rooted.join(sizes, _ROOT).select(*rooted.columns, "conversation_size")
+    return look_up(rooted, sizes, _ROOT).select(*rooted.columns, "conversation_size")
 
 
 def _prefix_hashes() -> Column:

@@ -1,5 +1,7 @@
 """Paths on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +23,14 @@ class StoragePath:
         """The absolute path with its scheme."""
         return self._filesystem.makeQualified(self._path).toString()
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """Names in this folder that Spark would read; none if the folder is missing."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._filesystem.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        statuses = self._filesystem.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return (name for name in names if not name.startswith(("_", ".")))
+
+    def is_empty(self) -> bool:
+        return next(self.children(), None) is None
 
     def remove(self) -> None:
         """Delete the folder with its content. Only for scratch folders that this run made."""

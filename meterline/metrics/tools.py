@@ -9,6 +9,7 @@ from meterline.functions.arithmetic import percent, total, totals
 from meterline.functions.json_members import Members
 from meterline.functions.labels import UNKNOWN
 from meterline.operators.numbering import number_rows
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.call_lines import SESSION_KEY
 
@@ -20,7 +21,7 @@ SKILL_TOOL = "skill"
 def tool_usage(tool_calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """Calls per tool, agent and model, and how often and how long a result came back."""
     return (
-        _with_session(tool_calls, sessions)
+        _with_session(tool_calls, sessions, "tool_name")
         .groupBy("tool_name", "agent", "model")
         .agg(
             F.count("*").alias("calls"),
@@ -36,7 +37,7 @@ def mcp_server_usage(tool_calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """MCP servers ranked by their calls."""
     server, tool = (F.regexp_extract("tool_name", MCP_TOOL_NAME, group) for group in (1, 2))
     servers = (
-        _with_session(tool_calls.where((server != "") & (tool != "")), sessions)
+        _with_session(tool_calls.where((server != "") & (tool != "")), sessions, "tool_name")
         .groupBy(server.alias("server"))
         .agg(
             F.count("*").alias("calls"),
@@ -54,9 +55,9 @@ def skill_usage(tool_calls: DataFrame, sessions: DataFrame) -> DataFrame:
     tool_input = F.col("tool_input")
     name = Members(json_text.parse(tool_input, "skill string"), tool_input).string("skill")
     skill = F.when(json_text.is_json_object(tool_input) & (name != ""), name).otherwise(UNKNOWN)
-    invocations = tool_calls.where(F.col("tool_name") == SKILL_TOOL).withColumn("skill", skill)
+    invocations = tool_calls.where(F.col("tool_name") == SKILL_TOOL)
     return (
-        _with_session(invocations, sessions)
+        _with_session(invocations, sessions, skill.alias("skill"), "timestamp")
         .groupBy("skill")
         .agg(
             F.count("*").alias("calls"),
@@ -87,7 +88,7 @@ def tool_transitions(tool_calls: DataFrame) -> DataFrame:
     )
     departures = pairs.groupBy("from_tool").agg(F.sum("transitions").alias("departures"))
     share = percent(F.col("transitions"), F.col("departures")).alias("share_pct")
-    return pairs.join(departures, "from_tool").select(*pairs.columns, share)
+    return look_up(pairs, departures, ["from_tool"]).select(*pairs.columns, share)
 
 
 def tools_offered_vs_called(calls: DataFrame, tool_calls: DataFrame) -> DataFrame:
@@ -146,10 +147,10 @@ def agent_usage(sessions: DataFrame, responses: DataFrame, tool_calls: DataFrame
     )
 
 
-def _with_session(tool_calls: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Tool calls with their session's attributes, and the length of the output in place of the texts."""
-    slim = tool_calls.withColumn("output_chars", F.length("tool_output")).drop("tool_input", "tool_output")
-    return slim.join(sessions.select(*SESSION_KEY, "user_id", "team", "agent", "model"), list(SESSION_KEY), "left")
+def _with_session(tool_calls: DataFrame, sessions: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some `columns` of each tool call, the length of its output, and its session's attributes."""
+    slim = tool_calls.select(*SESSION_KEY, *columns, F.length("tool_output").alias("output_chars"))
+    return look_up(materialize(slim), sessions.select(*SESSION_KEY, "user_id", "team", "agent", "model"), SESSION_KEY)
 
 
 def _reach() -> list[Column]:

@@ -6,31 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import clip
+from meterline.operators.least_squares import fit_least_squares, predict
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.request_table import MAX_LATENCY_SECONDS
 
 # A route with fewer training requests borrows the line of its model label.
-MIN_ROUTE_REQUESTS = 20
+MIN_ROUTE_REQUESTS = 10
+# Latency is taken to vary in proportion to the length of the reply plus this many tokens.
+VARIANCE_FLOOR_TOKENS = 100
 
 
 def predict_latency(requests: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the requests before `cutoff`, and give each later one its `predicted_latency`.
 
     Only successful requests with an unclipped latency take part. One label covers providers of very different
-    speed, so the least-squares line of the exact route is preferred, then the label's, then the overall mean.
+    speed, so the line of the exact route is preferred, then that of the label, then the overall mean.
     """
     latency, tokens = F.col("latency"), F.col("completion_tokens")
     usable = requests.where((F.col("status") == "success") & (latency > 0) & (latency < MAX_LATENCY_SECONDS))
     rows = materialize(usable.select("request_id", "date", "model", "model_raw", tokens, latency))
     training = rows.where(F.col("date") < cutoff)
-    line = F.struct(F.regr_intercept(latency, tokens).alias("delay"), F.regr_slope(latency, tokens).alias("pace"))
-    routes = training.groupBy("model_raw").agg(F.when(F.count("*") >= MIN_ROUTE_REQUESTS, line).alias("route"))
-    labels = training.groupBy("model").agg(line.alias("label"))
-    estimates = [F.col(f"{fit}.delay") + F.col(f"{fit}.pace") * tokens for fit in ("route", "label")]
+    routes = _lines(training, "model_raw", MIN_ROUTE_REQUESTS).withColumnRenamed("coefficients", "route_line")
+    labels = _lines(training, "model", 2).withColumnRenamed("coefficients", "label_line")
+    estimates = [predict(F.col(line), [F.lit(1), tokens]) for line in ("route_line", "label_line")]
     estimate = F.coalesce(*estimates, training.agg(F.avg(latency)).scalar(), F.lit(0.0))
     return (
-        rows.where(F.col("date") >= cutoff)
-        .join(routes, "model_raw", "left")
+        look_up(rows.where(F.col("date") >= cutoff), routes, ["model_raw"])
+        # There is one line per model label.
         .join(F.broadcast(labels), "model", "left")
         .select("request_id", "model", latency, clip(estimate, 0.0, MAX_LATENCY_SECONDS).alias("predicted_latency"))
     )
+
+
+def _lines(training: DataFrame, by: str, min_requests: int) -> DataFrame:
+    """Delay and pace per group in which they can be told apart. Long replies vary more, so they weigh less."""
+    tokens = F.col("completion_tokens")
+    scale = 1 / F.sqrt(F.greatest(tokens, F.lit(0)) + VARIANCE_FLOOR_TOKENS)
+    fits = fit_least_squares(training, [by], [scale, tokens * scale], F.col("latency") * scale)
+    return fits.where((F.col("observations") >= min_requests) & (F.col("coefficients")[1] != 0)).drop("observations")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.pricing import TOKENS_PER_PRICE
 from meterline.operators.least_squares import fit_least_squares, predict
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def fit_token_prices(requests: DataFrame, min_requests: int = 30) -> DataFrame:
     prices = F.col("coefficients")
     error = predict(prices, millions) - F.col("spend")
     return (
-        bills.join(fits.where(F.col("observations") >= min_requests), "model_raw")
+        look_up(bills, fits.where(F.col("observations") >= min_requests), ["model_raw"], "inner")
         .groupBy(
             "model_raw",
             F.col("observations").alias("requests"),

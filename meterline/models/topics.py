@@ -11,6 +11,7 @@ from meterline.conversations.messages import sent_messages
 from meterline.functions import json_text
 from meterline.functions.arithmetic import percent
 from meterline.functions.labels import UNKNOWN
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.call_lines import SESSION_KEY
 
@@ -40,7 +41,7 @@ def session_words(calls: DataFrame) -> DataFrame:
     sessions = words.agg(F.countDistinct(*SESSION_KEY)).scalar()
     frequencies = words.groupBy("word").agg(F.count("*").alias("word_sessions"))
     telling = F.col("word_sessions").between(2, F.greatest(sessions * COMMON_WORD_SHARE, F.lit(2)))
-    return words.join(frequencies.where(telling), "word")
+    return look_up(words, frequencies.where(telling), ["word"], "inner")
 
 
 def assign_topics(words: DataFrame, topics: int, seed: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ sets of linked nodes instead of pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = replacements.pop().toDF("node", "component")
     for leaders in reversed(replacements):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
+        components = look_up(leaders, components.toDF("leader", "component"), ["leader"]).select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
@@ -43,9 +44,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    members = links.select(F.col("nodes").alias("link"), F.explode("nodes").alias("node"))
     return (
-        links.select(F.col("nodes").alias("link"), F.explode("nodes").alias("node"))
-        .join(leaders, "node")
+        look_up(members, leaders, ["node"])
         .groupBy("link")
         .agg(F.sort_array(F.collect_set("leader")).alias("nodes"))
         .where(F.size("nodes") > 1)

@@ -8,21 +8,14 @@ summed by itself, and what precedes it is added from a table with about one row
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators.skew import large_groups, rows_per_task
 from meterline.scratch import materialize
 
-ROWS_PER_TASK = "spark.meterline.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
-
-# Bounds the number of large groups and of ranges, and so all that is collected or broadcast here.
-MAX_RANGES = 20_000
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows up to which a group is left to a single task."""
-    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+# With the number of large groups, this bounds the table of pieces that is broadcast.
+MAX_RANGES = 50_000
 
 
 def number_rows(
@@ -42,19 +35,17 @@ def running_total(
     """Add the `running_total` of `weight`, by default 1, over each group up to and including the row."""
     frame = materialize(frame)
     rows = frame.count()
-    task_rows = max(rows_per_task(frame.sparkSession), math.ceil(rows / MAX_RANGES))
-    if rows <= task_rows:
+    if rows <= rows_per_task(frame.sparkSession):
         return _by_window(frame, order_by, within, weight)
     if not within:
-        return _by_ranges(frame, order_by, within, weight, rows / task_rows)
+        return _by_ranges(frame, order_by, within, weight, rows)
 
-    group = F.xxhash64(*within)
-    large = dict(frame.groupBy(group).count().where(F.col("count") > task_rows).collect())
+    large = large_groups(frame, within)
     if not large:
         return _by_window(frame, order_by, within, weight)
-    is_large = group.isin(*large)
+    is_large = F.xxhash64(*within).isin(*large)
     return _by_window(frame.where(~is_large), order_by, within, weight).unionByName(
-        _by_ranges(frame.where(is_large), order_by, within, weight, sum(large.values()) / task_rows)
+        _by_ranges(frame.where(is_large), order_by, within, weight, sum(large.values()))
     )
 
 
@@ -67,9 +58,10 @@ def _by_window(
 
 
 def _by_ranges(
-    frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str], weight: str | None, tasks: float
+    frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str], weight: str | None, rows: int
 ) -> DataFrame:
-    ranges = min(MAX_RANGES, max(math.ceil(tasks), frame.sparkSession.sparkContext.defaultParallelism))
+    spark = frame.sparkSession
+    ranges = min(MAX_RANGES, max(math.ceil(rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism))
     # Range bounds differ from run to run, so the cut is stored before it is read twice.
     cut = materialize(
         frame.repartitionByRange(ranges, *within, *order_by)

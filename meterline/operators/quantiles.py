@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.numbering import rows_per_task, running_total
+from meterline.operators.numbering import running_total
+from meterline.operators.skew import rows_per_task
 from meterline.scratch import materialize
 
 # A bucket spans 0.7% of its values' size. The range of doubles bounds their number; a thousand is typical.
@@ -22,7 +23,8 @@ def exact_quantiles(
     """Per `by` group: the `count` of non-null values, and a column for each named probability p.
 
     A quantile lies at position p * (count - 1) of the sorted values and is interpolated linearly. Values must
-    be finite and `by` not null. `frame` is read several times, so pass a stored or materialized table.
+    be finite and `by` not null. Meant for few, large groups: `frame` is read several times, so pass a
+    stored or materialized table.
     """
     values = frame.select(*by, F.col(value).alias("value")).where(F.col("value").isNotNull())
     if frame.count() <= rows_per_task(frame.sparkSession):

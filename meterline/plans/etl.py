@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import total
 from meterline.functions.json_text import is_json_object
+from meterline.operators.spread import spread_over_cores
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
 from meterline.scratch import materialize
 from meterline.sinks.parquet import dates_in
@@ -92,7 +93,8 @@ def audit_lines(source: LineSource, output_dir: str, run_time: datetime) -> Data
     text = F.col("line_text")
     kind = line_kind(text, is_json_object(text))
     bad_text = F.when(kind == "bad", text).alias("line_text")
-    checked = materialize(source.lines().select("blob_path", "line_no", date, kind.alias("kind"), bad_text))
+    lines = spread_over_cores(source.lines(), "blob_path", "line_no")
+    checked = materialize(lines.select("blob_path", "line_no", date, kind.alias("kind"), bad_text))
     Lake(checked.sparkSession, output_dir).table("quarantine").replace(bad_lines(checked))
     listed = source.listing().select("blob_path", date)
     return line_counts(checked.unionByName(listed, allowMissingColumns=True))

@@ -13,7 +13,8 @@ from meterline.conversations.messages import content_text, first_occurrences, nu
 from meterline.conversations.sessions import sessions_table
 from meterline.functions.labels import UNKNOWN
 from meterline.operators.dedupe import keep_first
-from meterline.privacy.pseudonyms import SESSION, USER, new_labels, user_map_in, with_labels
+from meterline.operators.skew import look_up
+from meterline.privacy.pseudonyms import SESSION, USER, LabelMap, new_labels, with_labels
 from meterline.scratch import materialize
 from meterline.sources.call_lines import CALL_ORDER, SESSION_KEY, parse_calls
 
@@ -21,21 +22,18 @@ from meterline.sources.call_lines import CALL_ORDER, SESSION_KEY, parse_calls
 TURNS_PER_LINE = 5_000
 
 
-def export_conversations(
-    lines: DataFrame, output_dir: str, run_time: datetime, known_users: DataFrame | None = None
-) -> DataFrame:
-    """Write each session with an id and messages as JSONL to `conversations`; return one row per turn.
+def export_conversations(lines: DataFrame, export_dir: str, users: LabelMap, run_time: datetime) -> DataFrame:
+    """Write each session with an id and messages as JSONL to a new folder; return one row per exported turn.
 
-    The reply to a session's last call is in no history, so it is added as the final turn. The user map, which
-    starts from `known_users`, is extended in `restricted/user_map`.
+    The reply to a session's last call is in no history, so it is added as the final turn. Users who have no
+    label yet are added to `users`, which must be stored apart from the export.
     """
     spark = lines.sparkSession
     has_id = F.col("session_id") != UNKNOWN
-    calls, turns, users = run_together(
+    calls, turns = run_together(
         spark,
         lambda: materialize(parse_calls(lines, run_time, ["reply"]).where(has_id).drop("identities")),
         lambda: number_turns(first_occurrences(parse_calls(lines, run_time, ["messages"]).where(has_id))),
-        lambda: user_map_in(spark, output_dir, known_users),
     )
     sessions = materialize(
         sessions_table(calls, turns).where(F.col("total_messages") > 0).withColumnRenamed("user_id", USER.raw)
@@ -44,22 +42,23 @@ def export_conversations(
         spark, lambda: users.extend(sessions), lambda: new_labels(sessions, SESSION)
     )
     labelled = with_labels(with_labels(sessions, USER, user_labels), SESSION, session_labels)
+    history = turns.select(*SESSION_KEY, "turn_index", "role", "content")
+    whole = history.unionByName(_final_replies(calls), allowMissingColumns=True)
     exported = materialize(
-        turns.select(*SESSION_KEY, "turn_index", "role", "content")
-        .unionByName(_final_replies(calls), allowMissingColumns=True)
-        .join(labelled, list(SESSION_KEY))
+        look_up(whole, labelled, SESSION_KEY, "inner")
         .withColumn("turn_index", F.coalesce("turn_index", F.col("total_messages").cast("int")))
         .select(SESSION.label, "date", "turn_index", USER.label, "model", "role", "content")
     )
-    chat_lines(exported).write.mode("overwrite").json(f"{output_dir}/conversations")
+    chat_lines(exported).write.json(export_dir)
     return exported
 
 
 def chat_lines(exported: DataFrame, turns_per_line: int = TURNS_PER_LINE) -> DataFrame:
     """One row per conversation with its `messages` in order; `part` counts the rows of an overlong one."""
-    in_order = F.sort_array(F.collect_list(F.struct("turn_index", F.struct("role", "content").alias("message"))))
+    turn = F.struct("turn_index", F.struct("role", "content").alias("message"))
+    messages = F.sort_array(F.collect_list(turn))["message"].alias("messages")
     part = F.floor(F.col("turn_index") / turns_per_line).alias("part")
-    return exported.groupBy(SESSION.label, "date", USER.label, "model", part).agg(in_order["message"].alias("messages"))
+    return exported.groupBy(SESSION.label, "date", USER.label, "model", part).agg(messages)
 
 
 def _final_replies(calls: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterline.functions.arithmetic import round_half_even, total
 from meterline.metrics.filters import View
 from meterline.metrics.summary import PER_USER_METRICS, SUMMARY_COLUMNS, SUMMARY_SHAPES, usage_summary
+from meterline.operators.literals import literal_rows
 from meterline.privacy.pseudonyms import USER, LabelMap, with_labels
 from meterline.scratch import materialize
 from meterline.sinks.json_document import Shape, write_json_document
@@ -39,9 +40,9 @@ def summarise(requests: DataFrame, users: LabelMap, view: View = View()) -> Data
     return materialize(usage_summary(view.of(labelled)))
 
 
-def write_summary(summary: DataFrame, output_dir: str) -> None:
-    """Write summary rows as one JSON document to the folder `usage_summary`."""
-    write_json_document(summary, SUMMARY_SHAPES, f"{output_dir}/usage_summary")
+def write_summary(summary: DataFrame, document_dir: str) -> None:
+    """Write summary rows as one JSON document to a new folder."""
+    write_json_document(summary, SUMMARY_SHAPES, document_dir)
 
 
 def digest_of(summary: DataFrame, max_users: int = USERS_IN_PROMPT) -> Digest:
@@ -108,7 +109,7 @@ def ask(summary: DataFrame, questions: Sequence[str], model: LanguageModel | Non
         elif question in STOCK_ANSWERS:
             answer, source = STOCK_ANSWERS[question](digest), "summary"
         rows.append((question, answer, source, prompt))
-    return summary.sparkSession.createDataFrame(rows, "question string, answer string, answered_by string, prompt string")
+    return literal_rows(summary.sparkSession, rows, "question string, answer string, answered_by string, prompt string")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterline.functions.arithmetic import total
 from meterline.functions.labels import is_anonymous
 from meterline.operators.components import connected_components
+from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.call_lines import IDENTITY_MEMBERS
 
@@ -29,7 +30,7 @@ def link_identities(calls: DataFrame) -> DataFrame:
     people = identifiers.groupBy("component").agg(
         F.min("node").alias("person"), F.count("*").alias("identifiers"), F.sum("count").alias("records")
     )
-    return identifiers.join(people, "component").select(
+    return look_up(identifiers, people, ["component"]).select(
         F.substring_index("node", ":", 1).alias("kind"),
         F.substr("node", F.instr("node", ":") + 1).alias("value"),
         "person",

@@ -1,8 +1,4 @@
-"""Sequential pseudonyms such as `user_007`, given in order of first appearance.
-
-Labels are joined to the rows without a broadcast hint: Spark broadcasts a map that it measures as small, and
-otherwise splits the hot keys of the shuffled join.
-"""
+"""Sequential pseudonyms such as `user_007`, given in order of first appearance."""
 
 from dataclasses import dataclass
 
@@ -12,6 +8,7 @@ from pyspark.sql import functions as F
 from meterline.concurrency import run_together
 from meterline.functions.labels import is_anonymous
 from meterline.operators.numbering import number_rows
+from meterline.operators.skew import look_up
 from meterline.sinks.parquet import Table
 
 
@@ -62,7 +59,7 @@ def with_labels(rows: DataFrame, kind: Identifier, labels: DataFrame) -> DataFra
     """Add each row's label from a map, the smallest if it has several. Unnamed rows get `unnamed_label`."""
     smallest = labels.where(kind.is_named()).groupBy(kind.raw).agg(F.min(kind.label).alias(kind.label))
     label = F.coalesce(kind.label, F.when(~kind.is_named(), kind.unnamed_label))
-    return rows.join(smallest, kind.raw, "left").withColumn(kind.label, label)
+    return look_up(rows, smallest, [kind.raw]).withColumn(kind.label, label)
 
 
 class LabelMap:

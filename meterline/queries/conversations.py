@@ -9,6 +9,7 @@ from meterline.conversations.tool_calls import tool_calls_table
 from meterline.conversations.tool_definitions import distinct_definitions
 from meterline.plans.finetune_export import export_conversations
 from meterline.privacy.identities import link_identities
+from meterline.privacy.pseudonyms import user_map_in
 from meterline.queries.inputs import RUN_TIME, calls_in, turns_in
 from meterline.scratch import new_folder
 from meterline.sources.tables import read_table
@@ -71,5 +72,6 @@ def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finetune_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export conversations under pseudonyms as chat JSONL, and list the exported turns."""
-    lines, known_users = (read_table(spark, data_dir, name) for name in ("call_lines", "user_map"))
-    return export_conversations(lines, new_folder(spark, "finetune"), RUN_TIME, known_users)
+    users = user_map_in(spark, new_folder(spark, "users"), read_table(spark, data_dir, "user_map"))
+    lines = read_table(spark, data_dir, "call_lines")
+    return export_conversations(lines, new_folder(spark, "conversations"), users, RUN_TIME)

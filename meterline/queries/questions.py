@@ -13,9 +13,8 @@ from meterline.sources.tables import read_table
 
 def usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nineteen pseudonymised metrics, written as one JSON document and returned as rows."""
-    output_dir = new_folder(spark, "summary")
-    summary = _summary(spark, data_dir, output_dir, View())
-    questions.write_summary(summary, output_dir)
+    summary = _summary(spark, data_dir, View())
+    questions.write_summary(summary, new_folder(spark, "summary"))
     return summary
 
 
@@ -51,10 +50,10 @@ UNION ALL (
 
 def ask_the_data(spark: SparkSession, data_dir: str, model: questions.LanguageModel | None = None) -> DataFrame:
     """Answers to the stock questions about the first quarter of 2026, from `model` if one is given."""
-    summary = _summary(spark, data_dir, new_folder(spark, "questions"), View(*QUARTER))
+    summary = _summary(spark, data_dir, View(*QUARTER))
     return questions.ask(summary, list(questions.STOCK_ANSWERS), model)
 
 
-def _summary(spark: SparkSession, data_dir: str, output_dir: str, view: View) -> DataFrame:
-    users = user_map_in(spark, output_dir, read_table(spark, data_dir, "user_map"))
+def _summary(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+    users = user_map_in(spark, new_folder(spark, "users"), read_table(spark, data_dir, "user_map"))
     return questions.summarise(requests_in(spark, data_dir), users, view)

@@ -12,8 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of a job generates more classes than the default of 100, and the next batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression is slow for wide JSON projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,59 +7,54 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.numbering import rows_per_task
+from meterline.operators.literals import literal_rows
+from meterline.operators.skew import rows_per_task
 
 
 class Shape(Enum):
-    """How a metric's rows appear in the document."""
+    """How a metric's rows appear in the document. The value formats one row from its item and its value."""
 
-    NUMBER = "its value"
-    TEXT = "its item"
-    LIST = "an array of its items"
-    MAP = "an object from item to value"
+    NUMBER = "  %2$s"
+    TEXT = "  %1$s"
+    LIST = "  %s"
+    MAP = "  %s: %s"
 
 
 _BRACKETS = {Shape.LIST: ("[", "]"), Shape.MAP: ("{", "}")}
-_OPENING, _ITEMS, _CLOSING = range(3)
 
 
 def write_json_document(rows: DataFrame, shapes: Mapping[str, Shape], path: str) -> None:
-    """Write an object with a member per metric in `shapes` to the folder `path`.
+    """Write an object with a member per metric in `shapes` to the new folder `path`.
 
     Each item is a line of text, so no task holds a whole map. The folder has a single part file unless the
     document is too long for one task; then the parts, joined in name order, are the document.
     """
-    per_metric = rows.where(F.col("metric").isin(*shapes)).groupBy("metric").agg(F.max("item"), F.count("*"))
-    extents = {metric: (last_item, count) for metric, last_item, count in per_metric.collect()}
+    spark = rows.sparkSession
+    per_metric = rows.where(F.col("metric").isin(*shapes)).groupBy("metric").agg(F.max("item"), F.count("*")).collect()
+    last_items = {metric: last_item for metric, last_item, _ in per_metric}
 
-    fixed_lines, item_lines = [], []
+    # Even sections are the fixed text between the members, odd ones are a member's items.
+    separators, members, closing = [], [], "{"
     for place, (metric, shape) in enumerate(shapes.items()):
-        opening, closing = _BRACKETS.get(shape, ("", "" if metric in extents else "null"))
-        fixed_lines.append(_line(place, _OPENING, F.lit(f'{"," if place else "{"}"{metric}": {opening}')))
-        if closing:
-            fixed_lines.append(_line(place, _CLOSING, F.lit(closing)))
-        if metric in extents:
-            comma = F.when(F.col("item") != extents[metric][0], ",")
-            text = F.concat_ws("", F.lit("  "), _item_json(shape), comma)
-            item_lines.append(F.when(F.col("metric") == metric, _line(place, _ITEMS, text, F.col("item"))))
-    fixed_lines.append(_line(len(shapes), _CLOSING, F.lit("}")))
-
-    frame = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*fixed_lines)))
-    lines = frame.union(rows.select(F.inline(F.array_compact(F.array(*item_lines))))) if item_lines else frame
-    parts = max(1, math.ceil(sum(count for _, count in extents.values()) / rows_per_task(rows.sparkSession)))
-    order = ("place", "section", "item")
-    lines.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("text").write.mode("overwrite").text(path)
-
-
-def _line(place: int, section: int, text: Column, item: Column | str = "") -> Column:
-    members = {"place": place, "section": section, "item": item, "text": text}
-    return F.struct(*[F.lit(value).alias(name) for name, value in members.items()])
-
-
-def _item_json(shape: Shape) -> Column:
-    def as_json(name: str) -> Column:
-        return F.regexp_replace(F.to_json(F.array(name)), r"\A\[|(\.0)?\]\z", "")
-
-    if shape is Shape.MAP:
-        return F.concat(as_json("item"), F.lit(": "), as_json("value"))
-    return as_json("value" if shape is Shape.NUMBER else "item")
+        opening, end = _BRACKETS.get(shape, ("", "" if metric in last_items else "null"))
+        separators.append((2 * place, "", f'{closing}"{metric}": {opening}'))
+        members.append((2 * place + 1, metric, shape.value, last_items.get(metric)))
+        closing = f"{end}, "
+    separators.append((2 * len(shapes), "", f"{closing.removesuffix(', ')}}}"))
+
+    layout = F.broadcast(literal_rows(spark, members, "section int, metric string, form string, last_item string"))
+    comma = F.when(F.col("item") != F.col("last_item"), ",")
+    text = F.concat_ws("", F.printf(F.col("form"), _as_json("item"), _as_json("value")), comma)
+    parts = max(1, math.ceil(sum(count for *_, count in per_metric) / rows_per_task(spark)))
+    (
+        literal_rows(spark, separators, "section int, item string, text string")
+        .union(rows.join(layout, "metric").select("section", "item", text))
+        .repartitionByRange(parts, "section", "item")
+        .sortWithinPartitions("section", "item")
+        .select("text")
+        .write.text(path)
+    )
+
+
+def _as_json(column: str) -> Column:
+    return F.regexp_replace(F.to_json(F.array(column)), r"\A\[|(\.0)?\]\z", "")

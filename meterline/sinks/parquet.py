@@ -17,8 +17,8 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def exists(self) -> bool:
-        return StoragePath(self.spark, self.path).exists()
+    def has_files(self) -> bool:
+        return not StoragePath(self.spark, self.path).is_empty()
 
     def empty(self) -> DataFrame:
         """No rows, in a form that the optimizer removes from joins and unions."""
@@ -26,25 +26,29 @@ class Table:
         return self.spark.range(0).select(nothing).select("row.*").limit(0)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self.empty()
+        return self.spark.read.schema(self.schema).parquet(self.path) if self.has_files() else self.empty()
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).hint("rebalance").write.mode("append").parquet(self.path)
 
 
 class PartitionedTable(Table):
-    """A table with a folder per value of one column. Partitions are named by that value as text."""
+    """A table with a folder per value of one column. Partitions are named by that value as text.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, by: str = "date"):
+    `small` promises that a partition's size does not grow with the data.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, by: str = "date", small: bool = False):
         super().__init__(spark, path, schema)
         self.by = by
+        self.small = small
 
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The stored partitions, or those of `among` that are stored."""
         prefix = f"{self.by}="
         folders = StoragePath(self.spark, self.path).children()
-        stored = [name.removeprefix(prefix) for name in folders if name.startswith(prefix)]
-        return stored if among is None else sorted(set(stored) & set(among))
+        stored = {name.removeprefix(prefix) for name in folders if name.startswith(prefix)}
+        return sorted(stored if among is None else stored.intersection(among))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case the others are not even listed."""
@@ -67,19 +71,25 @@ class PartitionedTable(Table):
         if not stored:
             self.append(rows)
             return
-        old_files = {partition: StoragePath(self.spark, self._folder(partition)).children() for partition in stored}
+        folders = [self._folder(partition) for partition in stored]
+        witnesses = {folder: next(StoragePath(self.spark, folder).children(), None) for folder in folders}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over partitions for which it has no rows; these must end up empty.
-        for partition, files in old_files.items():
-            if files and StoragePath(self.spark, f"{self._folder(partition)}/{files[0]}").exists():
-                self.empty().drop(self.by).write.mode("overwrite").parquet(self._folder(partition))
+        # A dynamic overwrite passes over partitions for which it has no rows. An old file that is still there
+        # shows such a partition, which must end up empty.
+        for folder, old_file in witnesses.items():
+            if old_file and StoragePath(self.spark, f"{folder}/{old_file}").exists():
+                self.empty().drop(self.by).write.mode("overwrite").parquet(folder)
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.by}={partition}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if self.small:
+            # Writing is then all waiting on storage, which rebalancing would leave to a single task.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.by).write.partitionBy(self.by)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", self.by).write.partitionBy(self.by)
+        return rows.hint("rebalance", self.by).write.partitionBy(self.by)
 
 
 def dates_in(frame: DataFrame) -> list[str]:

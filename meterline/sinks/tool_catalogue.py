@@ -17,6 +17,7 @@ class ToolCatalogue:
 
     def __init__(self, spark: SparkSession, path: str, log_path: str):
         self.path = path
+        self._table = Table(spark, path, CATALOGUE_SCHEMA)
         self._log = Table(spark, log_path, CATALOGUE_SCHEMA)
 
     def read(self) -> DataFrame:
@@ -24,6 +25,9 @@ class ToolCatalogue:
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Add new definitions and earlier sightings; return the whole catalogue with each row's `change`."""
+        if not self._log.has_files() and self._table.has_files():
+            # The table was brought in from elsewhere.
+            self._log.append(self._table.read())
         merged = materialize(merge_catalogues(self._log.read(), incoming))
         self._log.append(merged.where(F.col("change") != "kept"))
         merged.drop("change").write.mode("overwrite").parquet(self.path)

@@ -11,9 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterline.scratch import scratch_scope
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# No row is ever too late here, so state only grows and belongs on disk rather than on the heap.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# No row is ever too late here, so state only grows: keep it on disk and checkpoint only what changed.
+# A session's own choices take precedence.
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def writer_for(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
@@ -30,15 +35,16 @@ def for_each_batch(
         with scratch_scope():
             update(batch)
 
+    # A query copies the session's settings when it starts, so the session can be put back right after.
     settings = stream.sparkSession.conf
-    writer = writer_for(stream, checkpoint_dir, every).outputMode("update").foreachBatch(run)
-    if settings.get(STATE_STORE, None):
-        return writer.start()
-    settings.set(STATE_STORE, ROCKSDB)
+    defaults = {key: value for key, value in STATE_SETTINGS.items() if settings.get(key, None) is None}
     try:
-        return writer.start()
+        for key, value in defaults.items():
+            settings.set(key, value)
+        return writer_for(stream, checkpoint_dir, every).outputMode("update").foreachBatch(run).start()
     finally:
-        settings.unset(STATE_STORE)
+        for key in defaults:
+            settings.unset(key)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -27,11 +27,13 @@ class LiveTable(ABC):
 
     name: str
     schema: str
+    # Whether a date has a bounded number of rows.
+    small = False
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.state_dir = f"{output_dir}/state/{self.name}"
-        self.table = PartitionedTable(spark, f"{output_dir}/{self.name}", self.schema)
+        self.table = PartitionedTable(spark, f"{output_dir}/{self.name}", self.schema, small=self.small)
 
     def start(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
         changes = self.changes(logs)
@@ -75,6 +77,7 @@ class DailySpend(LiveTable):
 
     name = "daily_spend"
     schema = "date date, model string, spend double, requests bigint, total_tokens bigint"
+    small = True
 
     def changes(self, logs: DataFrame) -> DataFrame:
         return _winning_requests(logs, "model", "spend", "total_tokens")
@@ -123,6 +126,7 @@ class FailureRate(LiveTable):
     name = "failure_rate"
     schema = """
         window_start timestamp, model string, attempts bigint, failures bigint, failure_pct double, date date"""
+    small = True
     interval_seconds = 300
 
     def changes(self, logs: DataFrame) -> DataFrame:

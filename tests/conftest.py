@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from meterline.operators.numbering import ROWS_PER_TASK
+from meterline.operators.skew import ROWS_PER_TASK
 from meterline.session import build_session
 from tests.support.odd_logs import OddLogs
 from tests.support.tables import write_tables

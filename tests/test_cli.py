@@ -73,8 +73,8 @@ def test_a_stream_takes_over_from_a_batch_run_however_old_a_file_looks(run, stor
 
 def test_export(run, store, tmp_path):
     store("raw/2026-04-01/100.jsonl", {**call(10, "question"), "choices": [{"message": {"content": "answer"}}]})
-    run("export")
-    text = "".join(part.read_text() for part in (tmp_path / "out/conversations").glob("part-*"))
+    run("export", "--save", str(tmp_path / "export"))
+    text = "".join(part.read_text() for part in (tmp_path / "export").glob("part-*"))
     assert [turn["content"] for turn in json.loads(text)["messages"]] == ["question", "answer"]
 
 
@@ -99,8 +99,8 @@ def test_flat_lines_are_loaded_summarised_and_asked_about(run, store, table, tmp
     assert loaded.collect() == [("Claude Opus", 2.5, 2.0, 7, "ann")]
     assert table("quarantine").count() == table("usage_cube").count() == 1
 
-    run("summary", "--users", "user_001")
-    (part,) = (tmp_path / "out/usage_summary").glob("part-*")
+    run("summary", "--users", "user_001", "--save", str(tmp_path / "summary"))
+    (part,) = (tmp_path / "summary").glob("part-*")
     assert json.loads(part.read_text())["spend_by_user"] == {"user_001": 2.5}
     run("ask")
     assert "user_001 spent $2.50" in capsys.readouterr().out

@@ -117,8 +117,9 @@ def test_etl_replaces_only_the_dates_in_its_input_and_moves_the_watermark_last(s
 
 
 def test_export_has_one_conversation_per_line(spark, odd_data_dir, tmp_path):
-    turns = export_conversations(read_table(spark, odd_data_dir, "call_lines"), str(tmp_path), RUN_TIME)
-    lines = [line for part in (tmp_path / "conversations").glob("part-*") for line in part.read_bytes().splitlines()]
+    users, export_dir = user_map_in(spark, str(tmp_path)), tmp_path / "conversations"
+    turns = export_conversations(read_table(spark, odd_data_dir, "call_lines"), str(export_dir), users, RUN_TIME)
+    lines = [line for part in export_dir.glob("part-*") for line in part.read_bytes().splitlines()]
     conversations = [json.loads(line) for line in lines]
     expected = grouped(rows_of(turns.orderBy("turn_index")), "session_label", "date")
     assert len(conversations) == len(expected) > 0
@@ -126,7 +127,7 @@ def test_export_has_one_conversation_per_line(spark, odd_data_dir, tmp_path):
         assert set(conversation) == {"session_label", "date", "user_label", "model", "part", "messages"}
         wanted = expected[conversation["session_label"], date.fromisoformat(conversation["date"])]
         assert conversation["messages"] == [{"role": turn["role"], "content": turn["content"]} for turn in wanted]
-    labels = {row.user_label for row in user_map_in(spark, str(tmp_path)).read().collect()}
+    labels = {row.user_label for row in users.read().collect()}
     assert labels == {conversation["user_label"] for conversation in conversations} - {"user_000"}
 
     parts = [len(row.messages) for row in chat_lines(turns, turns_per_line=4).collect()]
@@ -140,7 +141,7 @@ def summary(spark, small_data_dir, tmp_path_factory):
 
 
 def test_summary_document_holds_all_metrics_and_no_alias(summary, tmp_path):
-    questions.write_summary(summary, str(tmp_path))
+    questions.write_summary(summary, str(tmp_path / "usage_summary"))
     (part,) = (tmp_path / "usage_summary").glob("part-*")
     document, digest = json.loads(part.read_text()), questions.digest_of(summary)
     assert digest.pop("other_users")["users"] == 0

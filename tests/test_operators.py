@@ -9,8 +9,9 @@ from meterline.operators.components import connected_components
 from meterline.operators.dedupe import keep_first
 from meterline.operators.kmeans import refine_clusters
 from meterline.operators.least_squares import fit_least_squares
-from meterline.operators.numbering import ROWS_PER_TASK, number_rows, running_total
+from meterline.operators.numbering import number_rows, running_total
 from meterline.operators.quantiles import exact_quantiles
+from meterline.operators.skew import ROWS_PER_TASK, look_up
 from meterline.operators.spread import spread_over_cores
 from tests.support.compare import plan_of
 
@@ -49,6 +50,20 @@ def test_no_task_numbers_a_large_group_alone(spark, setting, within):
     assert max(task.rows for task in per_task) < 24_000 * 2 / spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_look_up_spreads_a_hot_key_even_without_broadcast_or_adaptive_help(spark, setting, how):
+    setting(ROWS_PER_TASK, 500)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", "false")
+    key = F.when(F.col("id") % 10 < 8, -1).when(F.col("id") % 10 == 8, F.col("id"))
+    rows = spark.range(24_000, numPartitions=32).select(key.alias("key"))
+    table = rows.where("key < 12000").groupBy("key").count()
+    joined = look_up(rows, table, ["key"], how)
+    assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
+    per_task = Counter(task for task, _ in joined.select(F.spark_partition_id(), "count").collect())
+    assert max(per_task.values()) < 24_000 / 3
+
+
 @pytest.mark.parametrize("task_rows", [5, 10_000])
 def test_quantiles_are_exact(spark, setting, task_rows):
     setting(ROWS_PER_TASK, task_rows)

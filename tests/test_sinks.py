@@ -82,6 +82,13 @@ def test_a_catalogue_merge_that_stops_early_loses_nothing(spark, tmp_path, monke
     assert sorted(spark.read.parquet(catalogue.path).collect()) == sightings(a=1, b=5, c=5, d=5, e=5).collect()
 
 
+def test_a_catalogue_from_elsewhere_keeps_its_entries(spark, tmp_path):
+    old, new = (spark.createDataFrame([(name, "", "", "{}", at("2026-04-01"))], CATALOGUE_SCHEMA) for name in "ab")
+    old.write.parquet(str(tmp_path / "tools"))
+    ToolCatalogue(spark, str(tmp_path / "tools"), str(tmp_path / "log")).merge(new)
+    assert spark.read.parquet(str(tmp_path / "tools")).count() == 2
+
+
 @pytest.mark.parametrize("users", [0, 2, 40])
 def test_json_document_reads_back_from_one_part_or_many(spark, tmp_path, tiny_tasks, users):
     spend = {f'us"er]\n{number}.0': number / 2 or None for number in range(users)}
