@@ -74,7 +74,9 @@ class Container:
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         return (
             text.where(has_size)
-            .select(self._relative(path).alias("blob_path"), F.col("_metadata.file_block_start").alias("split"), "value")
+            .select(
+                self._relative(path).alias("blob_path"), F.col("_metadata.file_block_start").alias("split"), "value"
+            )
             .where(wanted)
         )
 

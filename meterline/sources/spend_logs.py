@@ -38,7 +38,8 @@ def latest_entries(logs: DataFrame) -> DataFrame:
 
 def entries_as_requests(entries: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
     """Turn each entry into a row of the request table plus its `log_id`, with defaults for what is missing."""
-    return with_derived_columns(entries.select("log_id", "request_id", "start_time", "end_time", *_cleaned_columns()), prices)
+    cleaned = entries.select("log_id", "request_id", "start_time", "end_time", *_cleaned_columns())
+    return with_derived_columns(cleaned, prices)
 
 
 def requests_from_spend_logs(logs: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:

@@ -84,7 +84,9 @@ class ExpectedConversations:
         ]
 
     def etl_tool_definitions(self) -> list[dict]:
-        return [{**same[0], "first_seen": same[0]["start_time"]} for same in grouped(self._offers, "tool_hash").values()]
+        return [
+            {**same[0], "first_seen": same[0]["start_time"]} for same in grouped(self._offers, "tool_hash").values()
+        ]
 
     def message_fingerprints(self) -> list[dict]:
         copies = grouped(self.sent, *SESSION, "fingerprint").values()
@@ -128,7 +130,9 @@ class ExpectedConversations:
         people: list[tuple[set, int]] = []
         for call in self.calls:
             values = {kind: member(call["document"], f"metadata.{kind}") for kind in KINDS}
-            found = {item for item in values.items() if isinstance(item[1], str) and item[1].lower() not in ("", "unknown")}
+            found = {
+                item for item in values.items() if isinstance(item[1], str) and item[1].lower() not in ("", "unknown")
+            }
             met = [person for person in people if person[0] & found]
             people = [person for person in people if not person[0] & found]
             people.append((found.union(*[ids for ids, _ in met]), 1 + sum(count for _, count in met)))
@@ -262,10 +266,14 @@ class ExpectedConversations:
 
     @cached_property
     def _offers(self) -> list[dict]:
-        return [call | _definition(tool) for call in self.calls for tool in rules.objects(call["document"].get("tools"))]
+        return [
+            call | _definition(tool) for call in self.calls for tool in rules.objects(call["document"].get("tools"))
+        ]
 
     def _attributed_tool_calls(self) -> list[dict]:
-        sessions = grouped(rules.project(self.etl_sessions(), [*SESSION, "user_id", "team", "agent", "model"]), *SESSION)
+        sessions = grouped(
+            rules.project(self.etl_sessions(), [*SESSION, "user_id", "team", "agent", "model"]), *SESSION
+        )
         return [call | sessions[call["date"], call["session_id"]][0] for call in self.etl_tool_calls()]
 
     @staticmethod
@@ -308,7 +316,9 @@ def _call(line: dict, document: dict) -> dict:
         "blob_path": line["blob_path"],
         "line_no": line["line_no"],
         "date": date_of(line["blob_path"]),
-        "session_id": pick_text(document, "metadata.session_id", "metadata.tags.session_id", "session_id", default="unknown"),
+        "session_id": pick_text(
+            document, "metadata.session_id", "metadata.tags.session_id", "session_id", default="unknown"
+        ),
         "request_id": pick_text(document, "id", "litellm_call_id", default="unknown"),
         "start_time": start,
         "timestamp": start,

@@ -32,7 +32,10 @@ class ExpectedRequests:
         self.files = [_read(file) for file in load_rows(data_dir, "request_logs")]
         self.stored_users = load_rows(data_dir, "user_map")
         winners = [
-            max(versions, key=lambda row: (row["start_time"], [row["end_time"]] if row["end_time"] else [], row["blob_path"]))
+            max(
+                versions,
+                key=lambda row: (row["start_time"], [row["end_time"]] if row["end_time"] else [], row["blob_path"]),
+            )
             for versions in rules.grouped(self.parse_request_logs(), "request_id").values()
         ]
         self.kept = sorted(winners, key=lambda row: (row["start_time"], row["request_id"]))

@@ -57,22 +57,53 @@ CONTENTS = [
     '{"result": "größe", "nested": "{\\"a\\": [1]}"}',
     [{"type": "text", "text": "é"}],
     [{"text": "é", "type": "text"}],
-    [{"type": "text", "text": 'rocket 🚀   \x1f \x7f \\u00E9 / "[" \t', "[key": [1, 2.5, None, True]}],
+    [{"type": "text", "text": 'rocket 🚀 \u2028 \x1f \x7f \\u00E9 / "[" \t', "[key": [1, 2.5, None, True]}],
     {"scores": [1.0, 1e-05, 0.00025, 12345678.5, 1e16, -1.5e-7, 1e100], "note": "1.0E-5"},
-    "line break 🚀",
+    "line\u2028break 🚀",
     "x" * 511 + "🚀 first",
     "x" * 511 + "🚀 second",
     "x" * 511 + "y",
     "é" * 10_050,
     [{"type": "text", "text": "é" * 2_000}],
 ]
-TOOL_NAMES = ["read", "write", "skill", "skill", "mcp__git__log", "mcp__git__a__b", "mcp___x__y", "mcp____z", "mcp__db__", "MCP__a__b", ""]
-ARGUMENTS = ['{"skill": "plot"}', '{"skill": "Plot "}', '{"skill": 5}', '{"skill": "plot"', '{"skill": "a"} x', "", {"skill": "größe"}, {}, [], None, MISSING]
+TOOL_NAMES = [
+    "read",
+    "write",
+    "skill",
+    "skill",
+    "mcp__git__log",
+    "mcp__git__a__b",
+    "mcp___x__y",
+    "mcp____z",
+    "mcp__db__",
+    "MCP__a__b",
+    "",
+]
+ARGUMENTS = [
+    '{"skill": "plot"}',
+    '{"skill": "Plot "}',
+    '{"skill": 5}',
+    '{"skill": "plot"',
+    '{"skill": "a"} x',
+    "",
+    {"skill": "größe"},
+    {},
+    [],
+    None,
+    MISSING,
+]
 TOOLS = [
-    {"type": "function", "function": {"name": "read", "description": "é 🚀", "parameters": {"b": 1, "a": {"d": [], "c": "{"}}}},
+    {
+        "type": "function",
+        "function": {"name": "read", "description": "é 🚀", "parameters": {"b": 1, "a": {"d": [], "c": "{"}}},
+    },
     {"function": {"parameters": {"a": {"c": "{", "d": []}, "b": 1}, "description": "é 🚀", "name": "read"}},
     {"name": "read", "description": "é 🚀", "parameters": {"b": 1, "a": {"d": [], "c": "{"}}},
-    {"name": "read", "description": "[other] 1.0]", "input_schema": {"default": 1.0, "step": 0.25, "Z": [10.0], "tolerance": 1e-06}},
+    {
+        "name": "read",
+        "description": "[other] 1.0]",
+        "input_schema": {"default": 1.0, "step": 0.25, "Z": [10.0], "tolerance": 1e-06},
+    },
     {"function": {"name": "write", "description": None, "parameters": {}, "input_schema": {"type": "object"}}},
     {"function": {}, "name": "unused"},
     {"function": '{"name": "quoted"}', "name": "skill"},
@@ -92,7 +123,7 @@ PATHS = [
 NOT_OBJECTS = [
     "",
     " \t",
-    " ",
+    "\u00a0",
     "WARN buffer full",
     "null",
     "123",
@@ -132,7 +163,16 @@ class OddLogs:
         }
 
     def spend_logs(self, rows: int) -> list[dict]:
-        days = ["1969-12-31", "2025-02-24", "2025-12-29", "2026-01-01", "2026-02-24", "2026-02-28", "2026-03-01", "2026-04-02"]
+        days = [
+            "1969-12-31",
+            "2025-02-24",
+            "2025-12-29",
+            "2026-01-01",
+            "2026-02-24",
+            "2026-02-28",
+            "2026-03-01",
+            "2026-04-02",
+        ]
         logs = []
         for log_id in range(rows):
             start = at(self.any(days)) + timedelta(seconds=self.any([0, 299.999999, 300, 40_000, 86_399.5]))
@@ -140,7 +180,9 @@ class OddLogs:
             usage = {
                 "cache_read_input_tokens": tokens[3],
                 "cache_creation_input_tokens": tokens[4],
-                "prompt_tokens_details": self.mostly({"cached_tokens": tokens[5], "cache_creation_tokens": tokens[6]}, [None]),
+                "prompt_tokens_details": self.mostly(
+                    {"cached_tokens": tokens[5], "cache_creation_tokens": tokens[6]}, [None]
+                ),
                 "completion_tokens_details": self.mostly({"reasoning_tokens": tokens[7]}, [None]),
             }
             entry = {
@@ -148,7 +190,9 @@ class OddLogs:
                 "request_id": self.mostly(f"r{self.random.randrange(rows)}", ["hot", "", None]),
                 "model_raw": self.any(MODELS),
                 "status": self.any(STATUSES),
-                "spend": self.mostly(self.random.randrange(64) / 64, [None, 0.0, -0.5, 32.0, float("nan"), float("inf")]),
+                "spend": self.mostly(
+                    self.random.randrange(64) / 64, [None, 0.0, -0.5, 32.0, float("nan"), float("inf")]
+                ),
                 "start_time": self.mostly(start, [None]),
                 "end_time": self.mostly(start + timedelta(seconds=self.any([-2, 0, 0.25, 6, 12, 61.5, 900])), [None]),
                 **dict(zip(("total_tokens", "prompt_tokens", "completion_tokens"), tokens)),
@@ -165,7 +209,11 @@ class OddLogs:
         bodies = [None, "{}", *NOT_OBJECTS] + [self.as_json(self._document(rows)) for _ in range(rows)]
         patterns = ["logs/{}.JSON", "archive/logs/{}.json", "logs/{}.json.tmp", "logs/{}.json"]
         return [
-            {"blob_path": self.mostly("logs/2026/{}.json", patterns).format(number), "landed_at": at("2026-04-01"), "body": body}
+            {
+                "blob_path": self.mostly("logs/2026/{}.json", patterns).format(number),
+                "landed_at": at("2026-04-01"),
+                "body": body,
+            }
             for number, body in enumerate(bodies)
         ]
 
@@ -214,7 +262,9 @@ class OddLogs:
         return self.mostly(self.members(**members), WRONG_TYPES)
 
     def as_json(self, value: dict) -> str:
-        text = json.dumps(value, ensure_ascii=self.any([True, False]), separators=self.any([(",", ":"), (" , ", " : ")]))
+        text = json.dumps(
+            value, ensure_ascii=self.any([True, False]), separators=self.any([(",", ":"), (" , ", " : ")])
+        )
         return self.mostly(text, [f" \t{text} "])
 
     def _document(self, rows: int) -> dict:
@@ -222,7 +272,9 @@ class OddLogs:
         usage = self.nested(
             cache_read_input_tokens=self.maybe(NUMBERS),
             cache_creation_input_tokens=self.maybe(NUMBERS),
-            prompt_tokens_details=self.nested(cached_tokens=self.maybe(NUMBERS), cache_creation_tokens=self.maybe(NUMBERS)),
+            prompt_tokens_details=self.nested(
+                cached_tokens=self.maybe(NUMBERS), cache_creation_tokens=self.maybe(NUMBERS)
+            ),
             completion_tokens_details=self.nested(reasoning_tokens=self.maybe(NUMBERS)),
         )
         inner = self.nested(
@@ -235,7 +287,9 @@ class OddLogs:
             endTime=self.maybe(TIMES),
             **{name: self.maybe(NUMBERS) for name in ("total_tokens", "prompt_tokens", "completion_tokens")},
             metadata=self.nested(
-                user_api_key_alias=self.any([*ALIASES, 12]), user_api_key_team_alias=self.maybe(["red"]), usage_object=usage
+                user_api_key_alias=self.any(
+                    [*ALIASES, 12]
+                ), user_api_key_team_alias=self.maybe(["red"]), usage_object=usage
             ),
         )
         kwargs = self.nested(
@@ -249,18 +303,25 @@ class OddLogs:
 
     def _message(self):
         ids = ["c1", "c2", "c3", "[c4]", "", None, MISSING]
-        role = self.mostly(self.any(["user", "assistant", "assistant", "tool"]), ["Assistant", "unknown", "", None, MISSING])
+        role = self.mostly(
+            self.any(["user", "assistant", "assistant", "tool"]), ["Assistant", "unknown", "", None, MISSING]
+        )
         calls = [
-            self.nested(id=self.any(ids), function=self.nested(name=self.mostly(self.any(TOOL_NAMES), [None]), arguments=self.any(ARGUMENTS)))
+            self.nested(
+                id=self.any(ids),
+                function=self.nested(name=self.mostly(self.any(TOOL_NAMES), [None]), arguments=self.any(ARGUMENTS)),
+            )
             for _ in range(self.random.randrange(4))
         ]
+        not_arrays = ['[{"id": "c1"}]', {"id": "c1"}]
         message = self.members(
             role=role,
             content=self.any(CONTENTS),
             tool_call_id=self.any(ids) if role == "tool" else self.any(["", None, MISSING]),
-            tool_calls=self.mostly(calls, ['[{"id": "c1"}]', {"id": "c1"}]) if role != "user" else self.any([[], None, MISSING]),
+            tool_calls=self.mostly(calls, not_arrays) if role != "user" else self.any([[], None, MISSING]),
         )
-        return message if self.random.random() < 0.93 else self.any([None, 3, "text", '{"role": "user"}', [{"role": "user"}]])
+        not_objects = [None, 3, "text", '{"role": "user"}', [{"role": "user"}]]
+        return message if self.random.random() < 0.93 else self.any(not_objects)
 
     def _call(self, conversations: list[list]) -> dict:
         number = self.random.randrange(len(conversations))
@@ -301,5 +362,7 @@ class OddLogs:
             ),
             messages=self.mostly(history, [None, "withheld", "[{}]", {"role": "user"}, MISSING]),
             tools=self.mostly(self.random.choices(TOOLS, k=self.random.randrange(3)), [None, "none", TOOLS[0]]),
-            choices=self.mostly([choice, {"finish_reason": "second"}], [[], None, ['{"finish_reason": "quoted"}'], [[choice]]]),
+            choices=self.mostly(
+                [choice, {"finish_reason": "second"}], [[], None, ['{"finish_reason": "quoted"}'], [[choice]]]
+            ),
         )

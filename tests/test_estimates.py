@@ -52,7 +52,9 @@ def test_active_counts(spark, any_data_dir):
     assert {(row["date"],): row["requests"] for row in rows} == {day: len(members) for day, members in days.items()}
     for row in rows:
         for suffix, span in (("", 1), ("_7d", 7)):
-            active = [member for (day,), members in days.items() if 0 <= (row["date"] - day).days < span for member in members]
+            active = [
+                member for (day,), members in days.items() if 0 <= (row["date"] - day).days < span for member in members
+            ]
             for name, column in (("users", "user_alias"), ("sessions", "session_id")):
                 exact = len({member[column] for member in active} - {""})
                 assert abs(row[name + suffix] - exact) <= max(2, 0.03 * exact)
@@ -68,9 +70,13 @@ def test_sketches_hold_far_beyond_their_size(spark):
 
 
 def test_resent_messages(spark, any_data_dir):
-    exact = Counter(message["fingerprint"] for message in ExpectedConversations(load_rows(any_data_dir, "call_lines")).sent)
+    exact = Counter(
+        message["fingerprint"] for message in ExpectedConversations(load_rows(any_data_dir, "call_lines")).sent
+    )
     rows = rows_of(estimates.approx_resent_messages(spark, any_data_dir))
-    assert {name for name, count in exact.items() if count >= 0.004 * exact.total()} <= {row["fingerprint"] for row in rows}
+    assert {name for name, count in exact.items() if count >= 0.004 * exact.total()} <= {
+        row["fingerprint"] for row in rows
+    }
     for row in rows:
         assert row["total_sent"] == exact.total()
         assert exact[row["fingerprint"]] >= 0.002 * exact.total()

@@ -9,14 +9,14 @@ from meterline.sources.line_sources import FileLines
 from tests.support.tables import write_files
 
 FILES = {
-    "raw/2026-04-01/a b+c%20.jsonl": "﻿one\r\n\r\nthree still three\nfour\n",
+    "raw/2026-04-01/a b+c%20.jsonl": "\ufeffone\r\n\r\nthree\u2028still three\nfour\n",
     "raw/2026-04-01/deep [1]/é.jsonl": "\n\nthird, without a line end",
     "raw/2026-04-02/long.log": "".join(f"line {number}\n" for number in range(1, 301)),
     "raw/2026-04-02/empty.jsonl": "",
     "private/keys.jsonl": "not a log",
 }
 LINES = {
-    "raw/2026-04-01/a b+c%20.jsonl": ["one", "", "three still three", "four"],
+    "raw/2026-04-01/a b+c%20.jsonl": ["one", "", "three\u2028still three", "four"],
     "raw/2026-04-01/deep [1]/é.jsonl": ["", "", "third, without a line end"],
     "raw/2026-04-02/long.log": [f"line {number}" for number in range(1, 301)],
 }

@@ -64,7 +64,10 @@ def test_dashboard_headlines_equal_the_metrics_of_the_view(spark, data_dir, tmp_
             **row,
             "log_id": log_id,
             "user_alias": row["user_label"],
-            "usage_object": {"cache_read_input_tokens": row["cache_read"], "cache_creation_input_tokens": row["cache_create"]},
+            "usage_object": {
+                "cache_read_input_tokens": row["cache_read"],
+                "cache_creation_input_tokens": row["cache_create"],
+            },
         }
         for log_id, row in enumerate(ExpectedRequests(data_dir).load_requests())
         if view.date_from <= row["date"] <= view.date_to and row["model"] in view.models
@@ -84,7 +87,8 @@ def test_dashboard_writes_every_tab_without_raw_ids(spark, small_data_dir, tmp_p
     report = publish_dashboard(requests, str(tmp_path / "reports"), view)
     headlines = {(panel, metric): value for panel, metric, value in report.headlines.collect()}
     assert len(headlines) == 27
-    assert (headlines["overview_kpis", "requests"] == 0) == (headlines["latency_percentiles", "p50"] is None) == is_empty
+    assert (headlines["overview_kpis", "requests"] == 0) == is_empty
+    assert (headlines["latency_percentiles", "p50"] is None) == is_empty
 
     tabs = {folder.name for folder in Path(report.folder).iterdir()}
     assert tabs == {"overview", "cost", "time", "users", "sessions", "cache", "filters", "headlines"}
@@ -155,7 +159,9 @@ def test_a_short_digest_adds_up_the_users_it_leaves_out(summary):
     assert sorted(short["spend_by_user"].values()) == sorted(full["spend_by_user"].values())[-3:]
     assert others["users"] == len(full["users"]) - 3
     assert others["requests"] + sum(short["requests_by_user"].values()) == full["total_requests"]
-    assert others["spend_usd"] + sum(short["spend_by_user"].values()) == pytest.approx(full["total_spend_usd"], abs=1e-4)
+    assert others["spend_usd"] + sum(short["spend_by_user"].values()) == pytest.approx(
+        full["total_spend_usd"], abs=1e-4
+    )
 
 
 def test_stock_questions_are_answered_without_a_model(spark, small_data_dir, summary):

@@ -2,7 +2,6 @@
 
 import json
 import random
-from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -34,7 +33,9 @@ def test_token_prices_fit_as_well_as_possible(spark, any_data_dir):
         tokens[:, 0] -= tokens[:, 2] + tokens[:, 3]
         spend = matrix(rows, "spend")[:, 0]
         prices = [fit[f"{kind}_price"] for kind in ("input", "output", "cache_read", "cache_create")]
-        errors = [np.sqrt(np.mean((tokens @ guess - spend) ** 2)) for guess in (prices, np.linalg.lstsq(tokens, spend)[0])]
+        errors = [
+            np.sqrt(np.mean((tokens @ guess - spend) ** 2)) for guess in (prices, np.linalg.lstsq(tokens, spend)[0])
+        ]
         assert errors == pytest.approx([fit["rmse"]] * 2, rel=1e-6)
 
 
@@ -44,7 +45,9 @@ def test_latency_predictions_beat_one_line_per_label_on_later_requests(spark, da
     earlier = grouped([row for row in usable if row["date"] < models.LATENCY_CUTOFF], "model")
     lines = {key[0]: np.polyfit(*matrix(rows, "completion_tokens", "latency").T, 1) for key, rows in earlier.items()}
     later = [row for row in usable if row["date"] >= models.LATENCY_CUTOFF]
-    simple = [np.clip(np.polyval(lines[row["model"]], row["completion_tokens"]), 0, 300) - row["latency"] for row in later]
+    simple = [
+        np.clip(np.polyval(lines[row["model"]], row["completion_tokens"]), 0, 300) - row["latency"] for row in later
+    ]
 
     predictions = rows_of(models.predict_latency(spark, data_dir))
     assert sorted(row["request_id"] for row in predictions) == sorted(row["request_id"] for row in later)
@@ -114,7 +117,11 @@ def test_planted_topics_are_found(spark, tmp_path):
         words = [f"subject{subject}word{index}" for index in generator.sample(range(30), 10)]
         text = " ".join(["please", *words, *[f"filler{generator.randrange(200)}" for _ in range(10)]])
         content = text if number % 3 else [{"type": "text", "text": text}]
-        call = {"session_id": f"s{number}", "response_cost": subject, "messages": [{"role": "user", "content": content}]}
+        call = {
+            "session_id": f"s{number}",
+            "response_cost": subject,
+            "messages": [{"role": "user", "content": content}],
+        }
         lines.append({"blob_path": "raw/2026-04-01/a", "line_no": number, "line_text": json.dumps(call)})
 
     topics = rows_of(models.session_topics(spark, write_tables(tmp_path, call_lines=lines)))

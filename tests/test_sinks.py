@@ -115,7 +115,9 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings: str):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
