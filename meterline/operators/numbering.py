@@ -70,7 +70,7 @@ def _by_ranges(
         .withColumn("_place", F.monotonically_increasing_id())
     )
     group = Window.partitionBy(*[F.col("_piece")[name] for name in within])
-    pieces = (
+    pieces = materialize(
         cut.groupBy("_piece")
         .agg(F.sum(weight or F.lit(1)).alias("_amount"), F.min("_place").alias("_first_place"))
         .withColumn("_before", F.sum("_amount").over(group.orderBy("_piece._range")) - F.col("_amount"))

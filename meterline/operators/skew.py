@@ -30,14 +30,16 @@ def large_groups(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
     return dict(sizes.orderBy(F.desc("count")).take(MAX_SPLIT_GROUPS))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """A left or inner join to a `table` with one row per key, which spreads hot keys over many tasks.
 
     The rows of a hot key are salted, and its entry in `table` is repeated once per salt. Adaptive execution
     cannot be left to do this: it does not split a join whose other side was just aggregated by the same key.
-    The key of `rows` is read once more to find the hot ones, so `rows` should be cheap to scan.
+    Finding the hot keys takes one more scan of `rows`, or of `keys_from` if that has the same keys for less.
     """
-    sizes = large_groups(rows, key)
+    sizes = large_groups(rows if keys_from is None else keys_from, key)
     if not sizes:
         return rows.join(table, list(key), how)
 

@@ -41,7 +41,7 @@ def export_conversations(lines: DataFrame, export_dir: str, users: LabelMap, run
     user_labels, session_labels = run_together(
         spark, lambda: users.extend(sessions), lambda: new_labels(sessions, SESSION)
     )
-    labelled = with_labels(with_labels(sessions, USER, user_labels), SESSION, session_labels)
+    labelled = with_labels(sessions, {USER: user_labels, SESSION: session_labels})
     history = turns.select(*SESSION_KEY, "turn_index", "role", "content")
     whole = history.unionByName(_final_replies(calls), allowMissingColumns=True)
     exported = materialize(

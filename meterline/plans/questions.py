@@ -36,7 +36,7 @@ USERS_IN_PROMPT = 200
 def summarise(requests: DataFrame, users: LabelMap, view: View = View()) -> DataFrame:
     """The `usage_summary` of a view. Users go by their labels, in the view as in the result."""
     requests = materialize(requests.select("start_time", *SUMMARY_COLUMNS))
-    labelled = with_labels(requests, USER, users.extend(requests)).withColumn(USER.raw, F.col(USER.label))
+    labelled = with_labels(requests, {USER: users.extend(requests)}).withColumn(USER.raw, F.col(USER.label))
     return materialize(usage_summary(view.of(labelled)))
 
 

@@ -28,7 +28,7 @@ def load_requests(
     parsed = materialize(parse_documents(files))
     requests, _ = run_together(
         files.sparkSession,
-        lambda: share_requests(requests_from_documents(parsed, prices), output_dir, known_users),
+        lambda: share_requests(requests_from_documents(parsed), output_dir, known_users, prices),
         lambda: quarantine_documents(parsed, output_dir),
     )
     return requests

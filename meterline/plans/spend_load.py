@@ -8,7 +8,12 @@ from meterline.metrics.cube import usage_cube
 from meterline.privacy.pseudonyms import pseudonymise, user_map_in
 from meterline.scratch import scratch_scope
 from meterline.sinks.parquet import PartitionedTable
-from meterline.sources.request_table import LABELLED_REQUEST_SCHEMA, REQUEST_SCHEMA
+from meterline.sources.request_table import (
+    LABELLED_REQUEST_SCHEMA,
+    REQUEST_SCHEMA,
+    with_derived_columns,
+    without_derived_columns,
+)
 from meterline.sources.spend_logs import rejected_entries, requests_from_spend_logs
 
 
@@ -35,7 +40,9 @@ def shared_requests_in(spark: SparkSession, output_dir: str) -> PartitionedTable
 
 
 @scratch_scope()
-def share_requests(requests: DataFrame, output_dir: str, known_users: DataFrame | None = None) -> DataFrame:
+def share_requests(
+    requests: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
+) -> DataFrame:
     """Write a request table under pseudonyms to `requests`, by date, and return it as stored.
 
     The user map, which starts from `known_users`, is extended in `restricted/user_map` first, so every label
@@ -43,7 +50,8 @@ def share_requests(requests: DataFrame, output_dir: str, known_users: DataFrame
     """
     spark = requests.sparkSession
     table = shared_requests_in(spark, output_dir)
-    table.replace(pseudonymise(requests, user_map_in(spark, output_dir, known_users)))
+    labelled = pseudonymise(without_derived_columns(requests), user_map_in(spark, output_dir, known_users))
+    table.replace(with_derived_columns(labelled, prices))
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """Sequential pseudonyms such as `user_007`, given in order of first appearance."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,11 +56,14 @@ def new_labels(rows: DataFrame, kind: Identifier, known: DataFrame | None = None
     return label_in_order(seen, kind, after).select(kind.label, kind.raw)
 
 
-def with_labels(rows: DataFrame, kind: Identifier, labels: DataFrame) -> DataFrame:
-    """Add each row's label from a map, the smallest if it has several. Unnamed rows get `unnamed_label`."""
-    smallest = labels.where(kind.is_named()).groupBy(kind.raw).agg(F.min(kind.label).alias(kind.label))
-    label = F.coalesce(kind.label, F.when(~kind.is_named(), kind.unnamed_label))
-    return look_up(rows, smallest, [kind.raw]).withColumn(kind.label, label)
+def with_labels(rows: DataFrame, maps: Mapping[Identifier, DataFrame]) -> DataFrame:
+    """Add each row's label from each map, the smallest if it has several. Unnamed rows get `unnamed_label`."""
+    labelled = rows
+    for kind, labels in maps.items():
+        smallest = labels.where(kind.is_named()).groupBy(kind.raw).agg(F.min(kind.label).alias(kind.label))
+        label = F.coalesce(kind.label, F.when(~kind.is_named(), kind.unnamed_label))
+        labelled = look_up(labelled, smallest, [kind.raw], keys_from=rows).withColumn(kind.label, label)
+    return labelled
 
 
 class LabelMap:
@@ -105,7 +109,7 @@ def pseudonymise(requests: DataFrame, users: LabelMap) -> DataFrame:
     user_labels, session_labels = run_together(
         requests.sparkSession, lambda: users.extend(numbered), lambda: new_labels(numbered, SESSION)
     )
-    labelled = with_labels(with_labels(numbered, USER, user_labels), SESSION, session_labels)
+    labelled = with_labels(numbered, {USER: user_labels, SESSION: session_labels})
     return labelled.drop(USER.raw, SESSION.raw, REQUEST.raw)
 
 

@@ -52,7 +52,7 @@ def reveal_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an administrator: the real identity and the spend behind each user label."""
     requests = requests_from_documents(_documents(spark, data_dir)).select("user_alias", "start_time", "spend")
     requests, users = materialize(requests), _user_map(spark, data_dir)
-    labelled = pseudonyms.with_labels(requests, pseudonyms.USER, users.extend(requests)).drop("user_alias")
+    labelled = pseudonyms.with_labels(requests, {pseudonyms.USER: users.extend(requests)}).drop("user_alias")
     return pseudonyms.reveal_user_spend(labelled, users.read())
 
 

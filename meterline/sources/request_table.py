@@ -39,6 +39,11 @@ def with_derived_columns(requests: DataFrame, prices: PriceList = LIST_PRICES) -
     return requests.withColumns(_derived_columns(prices))
 
 
+def without_derived_columns(requests: DataFrame) -> DataFrame:
+    """Only what was logged, which is cheaper to shuffle and store."""
+    return requests.drop(*_derived_columns(LIST_PRICES))
+
+
 @built_once
 def _derived_columns(prices: PriceList) -> dict[str, Column]:
     start = F.col("start_time")

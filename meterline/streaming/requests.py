@@ -76,10 +76,9 @@ class LiveRequests:
             lambda: self.sessions.extend(requests),
             lambda: self._label_requests(requests, dates),
         )
-        for kind, labels in zip((USER, SESSION, REQUEST), maps):
-            winners = with_labels(winners, kind, labels)
-        journal = PartitionedTable(self.spark, f"{self._state_dir}/journal", winners.schema)
-        journal.append(winners)
+        labelled = with_labels(winners, dict(zip((USER, SESSION, REQUEST), maps)))
+        journal = PartitionedTable(self.spark, f"{self._state_dir}/journal", labelled.schema)
+        journal.append(labelled)
         current = current_versions(journal, dates, VERSION_COLUMNS)
         self.table.replace(with_derived_columns(current, self.prices), dates)
 

@@ -62,7 +62,11 @@ def test_active_counts(spark, any_data_dir):
 
 def test_sketches_hold_far_beyond_their_size(spark):
     requests = spark.range(300_000).selectExpr(
-        "DATE '2026-01-01' AS date", "'m' AS model", "id + 1D AS spend", "string(id) AS session_id", "string(id % 50000) AS user_alias"
+        "DATE '2026-01-01' AS date",
+        "'m' AS model",
+        "id + 1D AS spend",
+        "string(id) AS session_id",
+        "string(id % 50000) AS user_alias",
     )
     counts = only_row(sketches.approx_active_counts(requests))
     assert abs(counts["sessions_7d"] / 300_000 - 1) < 0.03 and abs(counts["users"] / 50_000 - 1) < 0.03

@@ -94,7 +94,8 @@ def test_dashboard_writes_every_tab_without_raw_ids(spark, small_data_dir, tmp_p
     assert tabs == {"overview", "cost", "time", "users", "sessions", "cache", "filters", "headlines"}
     files = [*Path(report.folder).rglob("part-*"), *(tmp_path / "store/requests").rglob("part-*")]
     published = {value for file in files for row in pq.read_table(file).to_pylist() for value in row.values()}
-    raw = {row[name] for row in ExpectedRequests(small_data_dir).kept for name in ("user_alias", "session_id", "request_id")}
+    kept = ExpectedRequests(small_data_dir).kept
+    raw = {row[name] for row in kept for name in ("user_alias", "session_id", "request_id")}
     assert published & raw <= {"", "unknown"}
 
 

@@ -76,7 +76,10 @@ def test_conversation_query(spark, any_data_dir, name):
     check(spark, any_data_dir, name, getattr(conversations_in(any_data_dir), name)())
 
 
-@pytest.mark.parametrize("name", ["parse_call_records", "etl_tool_calls", "message_fingerprints", "tool_transitions"])
+@pytest.mark.parametrize(
+    "name",
+    ["parse_call_records", "etl_tool_calls", "finetune_export", "stitch_conversations", "link_user_identities"],
+)
 def test_result_is_the_same_when_sessions_are_split(spark, odd_data_dir, tiny_tasks, name):
     check(spark, odd_data_dir, name, getattr(conversations_in(odd_data_dir), name)())
 
