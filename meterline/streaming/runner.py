@@ -4,9 +4,11 @@ Every job takes `every`: an interval such as `"5 minutes"` to run continuously,
 that has landed and stop. Either way it resumes from its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterline.scratch import scratch_scope
@@ -20,6 +22,8 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def writer_for(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -35,16 +39,8 @@ def for_each_batch(
         with scratch_scope():
             update(batch)
 
-    # A query copies the session's settings when it starts, so the session can be put back right after.
-    settings = stream.sparkSession.conf
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if settings.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            settings.set(key, value)
+    with _state_settings(stream.sparkSession):
         return writer_for(stream, checkpoint_dir, every).outputMode("update").foreachBatch(run).start()
-    finally:
-        for key in defaults:
-            settings.unset(key)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -55,3 +51,17 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session is put back right after."""
+    with _starting:
+        defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        try:
+            for key, value in defaults.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)

@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from meterline.operators.skew import ROWS_PER_TASK
+from meterline.queries.catalogue import QUERIES
+from meterline.scratch import scratch_scope
 from meterline.session import build_session
 from tests.support.odd_logs import OddLogs
 from tests.support.tables import write_tables
@@ -70,3 +74,22 @@ def empty_data_dir(spark, tmp_path_factory) -> str:
 def any_data_dir(request) -> str:
     """In turn: the sample logs, made-up logs with every oddity, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def outcomes(spark, any_data_dir, request) -> dict[str, Future]:
+    """Run the queries that the selected tests name. Small queries mostly wait, so they run side by side."""
+
+    @scratch_scope()
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, any_data_dir).toArrow()
+
+    names = {test.callspec.params["name"] for test in request.session.items if "result" in test.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture
+def result(outcomes, name) -> pa.Table:
+    """The rows of the query that the test's `name` parameter names."""
+    return outcomes[name].result()

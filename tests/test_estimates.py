@@ -3,13 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.conversations.history import most_resent_messages
 from meterline.metrics import sketches
 from meterline.metrics.cost import QUARTILES
 from meterline.metrics.latency import PERCENTILES
-from meterline.queries import estimates
 from meterline.queries.inputs import RUN_TIME, requests_in
 from meterline.sources.call_lines import parse_calls
 from tests.support.compare import only_row, rows_of
@@ -27,18 +27,20 @@ def assert_ranks_are_close(row: dict, values: list[float], probabilities: dict[s
         assert np.searchsorted(ordered, row[name], "right") >= (probability - 0.001) * len(ordered) - 1
 
 
-def test_latency_percentiles(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["approx_latency_percentiles"])
+def test_latency_percentiles(spark, result, any_data_dir):
     timed = [row for row in rows_of(requests_in(spark, any_data_dir)) if row["latency"]]
     groups = grouped(timed + [{**row, "model": "(all)"} for row in timed], "date", "model")
-    rows = rows_of(estimates.approx_latency_percentiles(spark, any_data_dir))
+    rows = rows_of(result)
     assert len(rows) == len(groups)
     for row in rows:
         assert_ranks_are_close(row, [member["latency"] for member in groups[row["date"], row["model"]]], PERCENTILES)
 
 
-def test_spend_quartiles(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["approx_spend_quartiles"])
+def test_spend_quartiles(spark, result, any_data_dir):
     groups = grouped([row for row in rows_of(requests_in(spark, any_data_dir)) if row["spend"] > 0], "model")
-    rows = rows_of(estimates.approx_spend_quartiles(spark, any_data_dir))
+    rows = rows_of(result)
     assert len(rows) == len(groups)
     for row in rows:
         costs = [member["spend"] for member in groups[row["model"],]]
@@ -46,9 +48,10 @@ def test_spend_quartiles(spark, any_data_dir):
         assert_ranks_are_close(row, costs, QUARTILES)
 
 
-def test_active_counts(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["approx_active_counts"])
+def test_active_counts(spark, result, any_data_dir):
     days = grouped(rows_of(requests_in(spark, any_data_dir)), "date")
-    rows = rows_of(estimates.approx_active_counts(spark, any_data_dir))
+    rows = rows_of(result)
     assert {(row["date"],): row["requests"] for row in rows} == {day: len(members) for day, members in days.items()}
     for row in rows:
         for suffix, span in (("", 1), ("_7d", 7)):
@@ -73,11 +76,12 @@ def test_sketches_hold_far_beyond_their_size(spark):
     assert_ranks_are_close(only_row(sketches.approx_spend_quartiles(requests)), list(range(1, 300_001)), QUARTILES)
 
 
-def test_resent_messages(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["approx_resent_messages"])
+def test_resent_messages(result, any_data_dir):
     exact = Counter(
         message["fingerprint"] for message in ExpectedConversations(load_rows(any_data_dir, "call_lines")).sent
     )
-    rows = rows_of(estimates.approx_resent_messages(spark, any_data_dir))
+    rows = rows_of(result)
     assert {name for name, count in exact.items() if count >= 0.004 * exact.total()} <= {
         row["fingerprint"] for row in rows
     }

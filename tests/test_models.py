@@ -21,9 +21,10 @@ def matrix(rows: list[dict], *columns: str) -> np.ndarray:
     return np.array([[row[name] for name in columns] for row in rows], dtype=float).reshape(-1, len(columns))
 
 
-def test_token_prices_fit_as_well_as_possible(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["fit_token_prices"])
+def test_token_prices_fit_as_well_as_possible(spark, result, any_data_dir):
     paid = grouped([row for row in rows_of(requests_in(spark, any_data_dir)) if row["spend"] > 0], "model_raw")
-    fits = rows_of(models.fit_token_prices(spark, any_data_dir))
+    fits = rows_of(result)
     assert {(fit["model_raw"],): fit["requests"] for fit in fits} == {
         model: len(rows) for model, rows in paid.items() if len(rows) >= 30
     }
@@ -80,10 +81,11 @@ def test_forecast_equals_a_regression_on_weekdays_and_day_number(spark):
     assert [row.forecast_spend for row in forecast] == pytest.approx(expected)
 
 
-def test_segments_are_settled_and_beat_equal_slices(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["user_segments"])
+def test_segments_are_settled_and_beat_equal_slices(spark, result, any_data_dir):
     requests = grouped(rows_of(requests_in(spark, any_data_dir)), "user_alias")
     regulars = {alias: rows for (alias,), rows in sorted(requests.items()) if alias != "unknown" and len(rows) >= 10}
-    users = sorted(rows_of(models.user_segments(spark, any_data_dir)), key=lambda user: user["user_alias"])
+    users = sorted(rows_of(result), key=lambda user: user["user_alias"])
     assert [user["user_alias"] for user in users] == list(regulars)
     if not users:
         return
@@ -101,9 +103,10 @@ def test_segments_are_settled_and_beat_equal_slices(spark, any_data_dir):
     assert np.sum(own**2) <= sum(np.sum((part - part.mean(axis=0)) ** 2) for part in slices) + 1e-12
 
 
-def test_topics_account_for_all_sessions_and_cost(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["session_topics"])
+def test_topics_account_for_all_sessions_and_cost(result, any_data_dir):
     sessions = ExpectedConversations(load_rows(any_data_dir, "call_lines")).etl_sessions()
-    topics = rows_of(models.session_topics(spark, any_data_dir))
+    topics = rows_of(result)
     assert sum(topic["sessions"] for topic in topics) == len(sessions)
     assert sum(topic["cost_usd"] for topic in topics) == pytest.approx(sum(row["total_cost_usd"] for row in sessions))
 

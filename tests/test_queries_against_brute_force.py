@@ -3,6 +3,7 @@
 import json
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from meterline.queries.catalogue import QUERIES
@@ -20,9 +21,8 @@ def conversations_in(data_dir: str) -> ExpectedConversations:
     return ExpectedConversations(load_rows(data_dir, "call_lines"), load_rows(data_dir, "user_map"))
 
 
-def check(spark, data_dir: str, name: str, expected: list[dict]) -> None:
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, project(expected, result.columns))
+def check(result: pa.Table, expected: list[dict]) -> None:
+    assert_same_rows(result, project(expected, result.column_names))
 
 
 def stored_watermark(data_dir: str) -> dict:
@@ -45,8 +45,8 @@ def conversations_of_files(data_dir: str, is_wanted) -> ExpectedConversations:
         "reveal_user_spend",
     ],
 )
-def test_document_query(spark, any_data_dir, name):
-    check(spark, any_data_dir, name, getattr(ExpectedRequests(any_data_dir), name)())
+def test_document_query(result, any_data_dir, name):
+    check(result, getattr(ExpectedRequests(any_data_dir), name)())
 
 
 @pytest.mark.parametrize(
@@ -72,8 +72,8 @@ def test_document_query(spark, any_data_dir, name):
         "etl_stream",
     ],
 )
-def test_conversation_query(spark, any_data_dir, name):
-    check(spark, any_data_dir, name, getattr(conversations_in(any_data_dir), name)())
+def test_conversation_query(result, any_data_dir, name):
+    check(result, getattr(conversations_in(any_data_dir), name)())
 
 
 @pytest.mark.parametrize(
@@ -81,16 +81,17 @@ def test_conversation_query(spark, any_data_dir, name):
     ["parse_call_records", "etl_tool_calls", "finetune_export", "stitch_conversations", "link_user_identities"],
 )
 def test_result_is_the_same_when_sessions_are_split(spark, odd_data_dir, tiny_tasks, name):
-    check(spark, odd_data_dir, name, getattr(conversations_in(odd_data_dir), name)())
+    check(QUERIES[name](spark, odd_data_dir).toArrow(), getattr(conversations_in(odd_data_dir), name)())
 
 
-def test_tool_definitions(spark, any_data_dir):
-    result = QUERIES["etl_tool_definitions"](spark, any_data_dir)
+@pytest.mark.parametrize("name", ["etl_tool_definitions"])
+def test_tool_definitions(result, any_data_dir):
     rows = [{**row, "input_schema": compact(json.loads(row["input_schema"]), True)} for row in rows_of(result)]
-    assert_same_rows(rows, project(conversations_in(any_data_dir).etl_tool_definitions(), result.columns))
+    assert_same_rows(rows, project(conversations_in(any_data_dir).etl_tool_definitions(), result.column_names))
 
 
-def test_upsert_tool_definitions(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["upsert_tool_definitions"])
+def test_upsert_tool_definitions(result, any_data_dir):
     last_blob = stored_watermark(any_data_dir)["last_processed_blob"]
     earlier = conversations_of_files(any_data_dir, lambda path: path <= last_blob)
     stored = {row["tool_hash"]: row["first_seen"] for row in earlier.etl_tool_definitions()}
@@ -98,10 +99,11 @@ def test_upsert_tool_definitions(spark, any_data_dir):
         {**row, "change": {None: "inserted", row["first_seen"]: "kept"}.get(stored.get(row["tool_hash"]), "updated")}
         for row in conversations_in(any_data_dir).etl_tool_definitions()
     ]
-    check(spark, any_data_dir, "upsert_tool_definitions", expected)
+    check(result, expected)
 
 
-def test_call_line_audit(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["call_line_audit"])
+def test_call_line_audit(result, any_data_dir):
     listed = {(blob["blob_path"],): [] for blob in load_rows(any_data_dir, "raw_blobs")}
     expected = []
     for (path,), lines in (listed | grouped(load_rows(any_data_dir, "call_lines"), "blob_path")).items():
@@ -110,23 +112,26 @@ def test_call_line_audit(spark, any_data_dir):
         counts = {"lines": len(lines), "records": len(filled) - len(bad), "blank_lines": len(lines) - len(filled)}
         problems = {"bad_lines": len(bad), "first_bad_line": min(bad, default=None)}
         expected.append({"blob_path": path, "date": date_of(path), **counts, **problems})
-    check(spark, any_data_dir, "call_line_audit", expected)
+    check(result, expected)
 
 
-def test_batch_report(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["etl_batch"])
+def test_batch_report(result, any_data_dir):
     last_blob = max((line["blob_path"] for line in load_rows(any_data_dir, "call_lines")), default=None)
     expected = [{**row, "watermark": last_blob} for row in conversations_in(any_data_dir).rows_per_date().values()]
-    check(spark, any_data_dir, "etl_batch", expected)
+    check(result, expected)
 
 
-def test_notifications_report(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["etl_on_notifications"])
+def test_notifications_report(result, any_data_dir):
     urls = [(event["payload"] or {}).get("url") or "" for event in load_rows(any_data_dir, "blob_events")]
     announced = {url.partition("/usage-lake/")[2] for url in urls if url.endswith(".jsonl")}
     expected = conversations_of_files(any_data_dir, lambda path: path in announced).rows_per_date()
-    check(spark, any_data_dir, "etl_on_notifications", list(expected.values()))
+    check(result, list(expected.values()))
 
 
-def test_catch_up_report(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["etl_catch_up"])
+def test_catch_up_report(result, any_data_dir):
     last_blob = stored_watermark(any_data_dir)["last_processed_blob"]
     new = {blob["blob_path"] for blob in load_rows(any_data_dir, "raw_blobs") if blob["blob_path"] > last_blob}
     everything = conversations_in(any_data_dir)
@@ -141,10 +146,11 @@ def test_catch_up_report(spark, any_data_dir):
         }
         for day in set(map(date_of, new))
     ]
-    check(spark, any_data_dir, "etl_catch_up", expected)
+    check(result, expected)
 
 
-def test_late_files_report(spark, any_data_dir):
+@pytest.mark.parametrize("name", ["etl_late_files"])
+def test_late_files_report(result, any_data_dir):
     watermark = stored_watermark(any_data_dir)
     last_blob = watermark["last_processed_blob"]
     passed = [blob for blob in load_rows(any_data_dir, "raw_blobs") if blob["blob_path"] <= last_blob]
@@ -162,4 +168,4 @@ def test_late_files_report(spark, any_data_dir):
         }
         for day in set(map(date_of, late))
     ]
-    check(spark, any_data_dir, "etl_late_files", expected)
+    check(result, expected)

@@ -7,8 +7,8 @@ from tests.support.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
-def test_query_matches_its_sql(spark, any_data_dir, name):
-    assert_same_rows(QUERIES[name](spark, any_data_dir), run_sql(equivalent_sql(name), any_data_dir))
+def test_query_matches_its_sql(result, any_data_dir, name):
+    assert_same_rows(result, run_sql(equivalent_sql(name), any_data_dir))
 
 
 @pytest.mark.parametrize(
