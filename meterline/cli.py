@@ -5,6 +5,7 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from meterline.plans.dashboard import publish_dashboard
 from meterline.plans.finetune_export import export_conversations
 from meterline.plans.lake import Lake
 from meterline.plans.request_load import load_requests
+from meterline.plans.tool_report import publish_tool_report
 from meterline.privacy.pseudonyms import LabelMap, reveal_user_spend, user_map_in
 from meterline.queries.catalogue import QUERIES
 from meterline.scratch import scratch_scope
@@ -91,8 +93,10 @@ def _refresh_requests(run: Run) -> None:
 
 
 def _dashboard(run: Run) -> DataFrame:
-    """Load the documents, then publish every dashboard panel for a view."""
-    requests = load_requests(run.documents(), run.options.output, run.known_users())
+    """Publish every dashboard panel for a view of the request table, loading it first if an input is given."""
+    if run.options.tables or run.options.container:
+        _load_requests(run)
+    requests = spend_load.shared_requests_in(run.spark, run.options.output).read()
     report = publish_dashboard(requests, run.options.reports, run.view())
     print(report.folder)
     return report.headlines
@@ -169,6 +173,11 @@ def _status(run: Run) -> DataFrame:
     return etl.ingest_status(run.line_source().listing(), run.lake().watermark.read())
 
 
+def _tool_report(run: Run) -> None:
+    """Publish the use of tools, MCP servers, skills and agents from the stored conversation tables."""
+    print(publish_tool_report(run.lake(), run.options.reports, run.options.date_from, run.options.date_to))
+
+
 def _export(run: Run) -> None:
     """Export conversations under pseudonyms as chat JSONL."""
     export_conversations(run.line_source().lines(), run.options.save, run.user_map(), run.time())
@@ -192,8 +201,8 @@ def _tables_option(parser: Parser) -> None:
     parser.add_argument("--tables", required=True, help=TABLES_HELP)
 
 
-def _input_options(parser: Parser) -> None:
-    either = parser.add_mutually_exclusive_group(required=True)
+def _input_options(parser: Parser, required: bool = True) -> None:
+    either = parser.add_mutually_exclusive_group(required=required)
     either.add_argument("--tables", help=TABLES_HELP)
     either.add_argument("--container", help="root of the log files, with logs/ or raw/ below it")
 
@@ -202,8 +211,8 @@ def _output_option(parser: Parser) -> None:
     parser.add_argument("--output", required=True, help="folder of the job's tables and state")
 
 
-def _labelling_options(parser: Parser) -> None:
-    _input_options(parser)
+def _labelling_options(parser: Parser, needs_input: bool = True) -> None:
+    _input_options(parser, needs_input)
     _output_option(parser)
     parser.add_argument("--user-map", help="Parquet table of user labels that were given elsewhere")
 
@@ -222,9 +231,17 @@ def _save_option(parser: Parser) -> None:
     parser.add_argument("--save", required=True, help="new folder for the result, which holds no raw ids")
 
 
+def _reports_option(parser: Parser) -> None:
+    parser.add_argument("--reports", required=True, help="folder that gets a subfolder per report")
+
+
+def _date_options(parser: Parser, note: str = "") -> None:
+    parser.add_argument("--from", dest="date_from", type=date.fromisoformat, help=f"first date{note}")
+    parser.add_argument("--to", dest="date_to", type=date.fromisoformat, help=f"last date{note}")
+
+
 def _view_options(parser: Parser) -> None:
-    parser.add_argument("--from", dest="date_from", type=date.fromisoformat, help="first date; needs --to")
-    parser.add_argument("--to", dest="date_to", type=date.fromisoformat, help="last date; needs --from")
+    _date_options(parser, "; the range applies only if both ends are given")
     for name, values in (("users", "user labels"), ("models", "model labels"), ("statuses", "statuses")):
         parser.add_argument(f"--{name}", nargs="+", default=(), help=f"keep only these {values}")
 
@@ -247,8 +264,7 @@ def build_parser() -> Parser:
 
     command("load-requests", _load_requests, _labelling_options)
     command("refresh-requests", _refresh_requests, _labelling_options, _stream_options)
-    dashboard = command("dashboard", _dashboard, _labelling_options, _view_options)
-    dashboard.add_argument("--reports", required=True, help="folder for reports, which hold no raw ids")
+    command("dashboard", _dashboard, partial(_labelling_options, needs_input=False), _view_options, _reports_option)
     command("reveal", _reveal, _output_option)
 
     command("load-spend", _load_spend, _input_options, _output_option)
@@ -269,6 +285,7 @@ def build_parser() -> Parser:
         "--notifications", nargs=2, metavar=("DIR", "NAME"), help="folder of blob_events.parquet, and container name"
     )
     command("status", _status, _input_options, _output_option)
+    command("tool-report", _tool_report, _output_option, _date_options, _reports_option)
     command("export", _export, _labelling_options, _run_time_option, _save_option)
 
     query = command("query", _query, _tables_option)

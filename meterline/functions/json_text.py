@@ -9,10 +9,12 @@ undoes it afterwards. VARIANT would keep the type too, but it sorts keys.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two Unicode noncharacters, which are set aside for use inside programs.
+# Pairs of Unicode noncharacters, which are set aside for use inside programs.
 STRING_MARK = "\ufdd0\ufdef"
+_SORTS_LAST = "\uffff\uffff"
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No syntax extensions, and no limit on strings, which may hold whole attachments.
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _END = "meterline_end_of_text"
 
 # Patterns over compact JSON as Spark prints it.
@@ -21,11 +23,12 @@ _FLOAT_WITH_EXPONENT = r"-?\d\.\d++E-?\d++"
 _TOKEN = rf'{_STRING}|{_FLOAT_WITH_EXPONENT}|[^"]'
 _STRING_PIECE = r"\\u\p{XDigit}{4}|[^ -~]|(?:[ -\[\]-~]++|\\[^u])++"
 _UP_TO_WHOLE_FLOAT = rf'\G((?:{_STRING}|[^".]++|\.(?!0[,\]}}]))*+)\.0'
+_BEFORE_SURROGATE_PAIR = r"(?<!\\)(?:\\\\)*+(?=\\uD[89AB]|[^\x00-\uFFFF])"
 
 
 def parse(text: Column, schema: str, **options: str) -> Column:
-    """`from_json` without the syntax extensions that it accepts by default."""
-    return F.from_json(text, schema, {**_STRICT_SYNTAX, **options})
+    """`from_json` for standard JSON."""
+    return F.from_json(text, schema, {**_OPTIONS, **options})
 
 
 def is_json_object(text: Column) -> Column:
@@ -72,13 +75,18 @@ def computed_once(value: Column) -> Column:
 def mark_strings(document: Column) -> Column:
     """Put `STRING_MARK` at the start of each string in a JSON text that starts with a bracket or brace.
 
-    In valid JSON neither can directly follow a closing quote, so every mark lands inside a string. The last
-    two branches give the same as the first, only faster.
+    In valid JSON neither can directly follow a closing quote, so every mark lands inside a string. The later
+    branches give the same as the first, only faster.
     """
-    marked = F.regexp_replace(document, r'"(?=[\[{]|\\u00[57][bB])', f'"{STRING_MARK}')
+
+    def mark(text: Column, opening: str) -> Column:
+        return F.replace(text, F.lit(f'"{opening}'), F.lit(f'"{STRING_MARK}{opening}'))
+
+    by_pattern = F.regexp_replace(document, r'"(?=[\[{]|\\u00[57][bB])', f'"{STRING_MARK}')
     return (
-        F.when(document.contains('"[') | document.contains('"\\u00'), marked)
-        .when(document.contains('"{'), F.replace(document, F.lit('"{'), F.lit(f'"{STRING_MARK}{{')))
+        F.when(document.contains('"\\u00'), by_pattern)
+        .when(document.contains('"['), mark(mark(document, "["), "{"))
+        .when(document.contains('"{'), mark(document, "{"))
         .otherwise(document)
     )
 
@@ -139,9 +147,12 @@ def normal_json(compact: Column) -> Column:
 
 
 def canonical_json(compact: Column) -> Column:
-    """`normal_json` with the keys sorted at every level. An object that repeats a key stays as it is."""
-    # VARIANT does the sorting. It would print 1.0 as 1, but prints 1e0 as 1.0.
-    sorted_keys = F.to_json(F.try_parse_json(F.regexp_replace(compact, _UP_TO_WHOLE_FLOAT, "$1e0")))
+    """`normal_json` with the keys in code point order at every level; unsorted if an object repeats a key."""
+    # VARIANT does the sorting. It would print 1.0 as 1, but prints 1e0 as 1.0. And it compares UTF-16 code
+    # units, in which a surrogate pair comes too early unless something greater leads it.
+    prepared = F.regexp_replace(compact, _UP_TO_WHOLE_FLOAT, "$1e0")
+    prepared = F.regexp_replace(prepared, _BEFORE_SURROGATE_PAIR, f"$0{_SORTS_LAST}")
+    sorted_keys = F.replace(F.to_json(F.try_parse_json(prepared)), F.lit(_SORTS_LAST))
     return normal_json(F.coalesce(sorted_keys, compact))
 
 

@@ -1,9 +1,9 @@
-"""A handful of Python values as a DataFrame."""
+"""Bounded lists of Python values inside a plan."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,3 +13,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     names = StructType.fromDDL(schema).names
     objects = F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in rows]))
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(objects, f"array<struct<{schema}>>")))
+
+
+def is_among(column: str, texts: Sequence[str]) -> Column:
+    """Like `isin`, but built in one step instead of one per text. Hex literals need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{column}` IN ({literals})") if texts else F.lit(False)

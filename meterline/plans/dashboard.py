@@ -1,6 +1,5 @@
 """The data behind every tab of the usage dashboard, for one filtered view."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
@@ -15,6 +14,7 @@ from meterline.metrics.cube import usage_cube
 from meterline.metrics.filters import View, filter_domains, view_info
 from meterline.privacy.pseudonyms import REQUEST, SESSION, USER, labels_as_identifiers
 from meterline.scratch import materialize, scratch_scope
+from meterline.sinks.reports import new_report_folder, write_tables
 
 # The panels that consist of a single row of numbers.
 HEADLINE_PANELS = ("overview_kpis", "what_if_cheapest", "session_kpis", "latency_percentiles", "cache_banner")
@@ -33,21 +33,26 @@ class Report:
 def publish_dashboard(labelled_requests: DataFrame, reports_dir: str, view: View = View()) -> Report:
     """Write each panel for `view` of a pseudonymised request table to `<tab>/<panel>` in a new folder.
 
-    Every run has a folder of its own, so panels of two loads never mix; a report is complete once its
-    `headlines` table exists. The users of `view` are labels.
+    A report is complete once its `headlines` table exists. The users of `view` are labels.
     """
-    spark = labelled_requests.sparkSession
-    folder = f"{reports_dir}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    everything = labels_as_identifiers(labelled_requests)
+    spark, folder = labelled_requests.sparkSession, new_report_folder(reports_dir)
+    panels = _panels(labels_as_identifiers(labelled_requests), view)
+    written = write_tables(spark, folder, {name: partial(_with_label_columns, panel) for name, panel in panels.items()})
+    stored = {name.split("/")[1]: table for name, table in written.items()}
+    headlines = reduce(DataFrame.union, [_as_headlines(name, stored[name]) for name in HEADLINE_PANELS])
+    return Report(folder, write_tables(spark, folder, {"headlines": lambda: headlines})["headlines"])
+
+
+def _panels(everything: DataFrame, view: View) -> dict[str, Callable[[], DataFrame]]:
     requests = view.of(everything)
     cube, conversations, (first_day, last_day) = run_together(
-        spark,
+        everything.sparkSession,
         lambda: materialize(usage_cube(requests)),
         lambda: materialize(sessions.session_stats(requests)),
         lambda: _calendar_range(requests, view),
     )
     # Panels that only add up spend or tokens read the cube instead of the requests.
-    panels = {
+    return {
         "filters/filter_domains": partial(filter_domains, everything),
         "filters/view_info": partial(view_info, everything, {"selected": view}),
         "sessions/session_kpis": partial(sessions.session_kpis, conversations),
@@ -82,10 +87,6 @@ def publish_dashboard(labelled_requests: DataFrame, reports_dir: str, view: View
         "time/weekend_share": partial(time_patterns.weekend_share, cube),
         "time/weekly_spend_volume": partial(time_patterns.weekly_spend_volume, requests),
     }
-    written = run_together(spark, *[partial(_publish, panel, f"{folder}/{name}") for name, panel in panels.items()])
-    stored = {name.split("/")[1]: frame for name, frame in zip(panels, written)}
-    headlines = reduce(DataFrame.union, [_as_headlines(name, stored[name]) for name in HEADLINE_PANELS])
-    return Report(folder, _publish(lambda: headlines, f"{folder}/headlines"))
 
 
 def _calendar_range(requests: DataFrame, view: View) -> tuple[date, date]:
@@ -94,10 +95,8 @@ def _calendar_range(requests: DataFrame, view: View) -> tuple[date, date]:
     return last_day - timedelta(days=CALENDAR_DAYS - 1), last_day
 
 
-def _publish(panel: Callable[[], DataFrame], path: str) -> DataFrame:
-    frame = panel().withColumnsRenamed({kind.raw: kind.label for kind in (USER, SESSION, REQUEST)})
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _with_label_columns(panel: Callable[[], DataFrame]) -> DataFrame:
+    return panel().withColumnsRenamed({kind.raw: kind.label for kind in (USER, SESSION, REQUEST)})
 
 
 def _as_headlines(name: str, panel: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.filesystem import StoragePath
+from meterline.operators.literals import is_among
 from meterline.sources.folders import RAW_FOLDER, Container
 from meterline.sources.tables import read_table
 
@@ -37,7 +38,7 @@ class LineSource(ABC):
         return self._lines_named(paths)
 
     def _lines_named(self, paths: list[str]) -> DataFrame:
-        return self.lines_where(F.col("blob_path").isin(paths))
+        return self.lines_where(is_among("blob_path", paths))
 
 
 class TableLines(LineSource):
@@ -73,4 +74,4 @@ class FileLines(LineSource):
         parents = {f"{posixpath.dirname(path)}/" for path in paths}
         outermost = [folder for folder in parents if not any(map(folder.startswith, parents - {folder}))]
         folders = [name for name in outermost if StoragePath(container.spark, f"{container.root}/{name}").exists()]
-        return container.lines(F.col("blob_path").isin(paths), folders or [RAW_FOLDER])
+        return container.lines(is_among("blob_path", paths), folders or [RAW_FOLDER])

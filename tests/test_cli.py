@@ -90,6 +90,15 @@ def test_documents_are_loaded_and_can_be_revealed(run, store, table, tmp_path, c
     assert "|user_001  |bob " in capsys.readouterr().out
 
 
+def test_a_dashboard_can_be_published_from_the_refreshed_table(spark, run, store, tmp_path):
+    store("logs/a.json", document("a", "ann", "2026-04-01T10:00:00"))
+    store("logs/b.json", document("b", "bob", "2026-04-02T10:00:00"))
+    run("refresh-requests", "--once")
+    main(["dashboard", "--output", f"{tmp_path}/out", "--reports", f"{tmp_path}/reports", "--users", "user_002"])
+    (report,) = (tmp_path / "reports").iterdir()
+    assert spark.read.parquet(f"{report}/overview/spend_by_user").collect() == [("user_002", 0.5, 1)]
+
+
 def test_flat_lines_are_loaded_summarised_and_asked_about(run, store, table, tmp_path, capsys):
     metadata = {"user_api_key_alias": "ann", "usage_object": {"prompt_tokens_details": {"cached_tokens": 7}}}
     entry = {"request_id": "a", "model": "opus", "startTime": "2026-04-01T10:00:00Z", "metadata": metadata}

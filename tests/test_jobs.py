@@ -17,6 +17,7 @@ from meterline.plans.etl import run_etl
 from meterline.plans.finetune_export import chat_lines, export_conversations
 from meterline.plans.lake import Lake
 from meterline.plans.request_load import load_requests
+from meterline.plans.tool_report import publish_tool_report
 from meterline.privacy.pseudonyms import user_map_in
 from meterline.queries.catalogue import QUERIES, equivalent_sql
 from meterline.queries.inputs import RUN_TIME, requests_in
@@ -24,8 +25,9 @@ from meterline.queries.request_logs import FORTNIGHT_OF_MAIN_MODELS
 from meterline.sinks.parquet import PartitionedTable
 from meterline.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.expected_conversations import ExpectedConversations, date_of
 from tests.support.expected_requests import ExpectedRequests
-from tests.support.expected_values import grouped
+from tests.support.expected_values import grouped, project
 from tests.support.tables import files_under, frame_of, load_rows, write_tables
 
 
@@ -121,6 +123,17 @@ def test_etl_replaces_only_the_dates_in_its_input_and_moves_the_watermark_last(s
     assert lake.watermark.read().last_processed_blob == "raw/2026-04-02/a"
 
 
+def test_the_tool_report_of_stored_tables_covers_just_its_dates(spark, odd_data_dir, tmp_path):
+    lake, last_day = Lake(spark, str(tmp_path / "lake")), date(2026, 3, 28)
+    lake.rebuild(read_table(spark, odd_data_dir, "call_lines"), RUN_TIME)
+    tables = list(Path(publish_tool_report(lake, str(tmp_path / "reports"), date_to=last_day)).iterdir())
+    lines = [line for line in load_rows(odd_data_dir, "call_lines") if date_of(line["blob_path"]) <= last_day]
+    assert len(tables) == 5
+    for table in tables:
+        stored = spark.read.parquet(str(table))
+        assert_same_rows(stored, project(getattr(ExpectedConversations(lines), table.name)(), stored.columns))
+
+
 def test_export_has_one_conversation_per_line(spark, odd_data_dir, tmp_path):
     users, export_dir = user_map_in(spark, str(tmp_path)), tmp_path / "conversations"
     turns = export_conversations(read_table(spark, odd_data_dir, "call_lines"), str(export_dir), users, RUN_TIME)
