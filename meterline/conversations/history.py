@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.conversations.messages import (
@@ -26,9 +26,9 @@ MERGE_GROUPS = 256
 def message_fingerprints(calls: DataFrame) -> DataFrame:
     """Each session's messages de-duplicated by role and text alone, with how often each was sent."""
     distinct = (
-        sent_messages(calls)
+        _verbatim(sent_messages(calls))
         .groupBy(fingerprint(F.col("message")).alias("fingerprint"), *SESSION_KEY)
-        .agg(F.min(F.struct(*MESSAGE_ORDER, "request_id")).alias("first"), F.count("*").alias("times_sent"))
+        .agg(F.min("first").alias("first"), F.sum("copies").alias("times_sent"))
     )
     return number_rows(distinct, "turn_index", ["first"], within=SESSION_KEY, first=0).select(
         *SESSION_KEY, "fingerprint", F.col("turn_index").cast("int"), "first.request_id", "times_sent"
@@ -37,19 +37,23 @@ def message_fingerprints(calls: DataFrame) -> DataFrame:
 
 def history_redundancy(calls: DataFrame) -> DataFrame:
     """Per session: the tokens sent against those that were new, next to what the prompt cache served."""
-    message = F.col("message")
     # A call's own figures ride on its first row, so that one pass serves calls and messages.
     opens_call = F.zeroifnull("position") == 0
+    spellings = _verbatim(
+        calls.select("*", F.posexplode_outer("messages").alias("position", "message")),
+        F.count_if(opens_call).alias("requests"),
+        F.sum(F.when(opens_call, F.col("cache_read_tokens"))).alias("cache_read_tokens"),
+    )
+    message, copies = F.col("message"), F.col("copies")
+    is_message = message.isNotNull()
     per_message = (
-        calls.select("*", F.posexplode_outer("messages").alias("position", "message"))
-        .withColumn("tokens", F.when(message.isNotNull(), estimated_tokens(content_text(message["content"]))))
-        .groupBy(F.when(message.isNotNull(), message_key(message)).alias("message_key"), *SESSION_KEY)
+        spellings.withColumn("tokens", F.when(is_message, estimated_tokens(content_text(message["content"]))))
+        .groupBy(F.when(is_message, message_key(message)).alias("message_key"), *SESSION_KEY)
         .agg(
-            F.count_if(opens_call).alias("requests"),
-            F.sum(F.when(opens_call, F.col("cache_read_tokens"))).alias("cache_read_tokens"),
-            F.count("tokens").alias("messages_sent"),
-            F.sum("tokens").alias("tokens_sent"),
-            F.min_by("tokens", F.struct(*MESSAGE_ORDER)).alias("tokens_kept"),
+            *totals("requests", "cache_read_tokens"),
+            F.sum(F.when(is_message, copies)).alias("messages_sent"),
+            F.sum(F.col("tokens") * copies).alias("tokens_sent"),
+            F.min_by("tokens", "first").alias("tokens_kept"),
         )
     )
     sent, kept = total("tokens_sent"), total("tokens_kept")
@@ -80,3 +84,12 @@ def most_resent_messages(calls: DataFrame, min_share: float = 0.003) -> DataFram
         .toDF("fingerprint", "times_sent", "total_sent")
         .where(F.col("times_sent") >= F.col("total_sent") * min_share)
     )
+
+
+def _verbatim(sent: DataFrame, *aggregates: Column) -> DataFrame:
+    """A session's identical messages as one row, so that texts are formed and hashed once, not once per copy."""
+    first = F.min(F.struct(*MESSAGE_ORDER, "request_id")).alias("first")
+    # The hash leads the key because this aggregation sorts, and sorts fastest by a number.
+    return sent.groupBy(F.xxhash64(*SESSION_KEY, "message"), *SESSION_KEY, "message").agg(
+        first, F.count("*").alias("copies"), *aggregates
+    )
