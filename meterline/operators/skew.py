@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.literals import literal_rows
+from meterline.session import SHUFFLE_PARTITIONS
 
 ROWS_PER_TASK = "spark.meterline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -44,14 +45,15 @@ def look_up(
         return rows.join(table, list(key), how)
 
     spark = rows.sparkSession
-    task_rows, tasks = rows_per_task(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_rows, tasks = rows_per_task(spark), int(spark.conf.get(SHUFFLE_PARTITIONS))
     plan = [(group, min(math.ceil(size / task_rows), 4 * tasks)) for group, size in sizes.items()]
     hot_keys = F.broadcast(literal_rows(spark, plan, "_group bigint, _salts int"))
 
     def with_salts(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_group", F.xxhash64(*key)).join(hot_keys, "_group", "left").fillna({"_salts": 1})
 
-    # Salting by input partition also parts identical rows, and gives the same salts when a task is retried.
-    salted = with_salts(rows).select(*rows.columns, (F.spark_partition_id() % F.col("_salts")).alias("_salt"))
+    # Unlike a random salt, this is the same when a task is retried. The partition number parts identical rows.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts")).alias("_salt")
+    salted = with_salts(rows).select(*rows.columns, salt)
     each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
     return salted.join(with_salts(table).select(*table.columns, each_salt), [*key, "_salt"], how).drop("_salt")

@@ -4,7 +4,6 @@ A result that several steps read is written there as Parquet. Unlike a cache, it
 executor, lets each reader prune columns, and gives the planner its true size.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.filesystem import StoragePath
+from meterline.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     return f"file://{_local_folder().name}"
 
