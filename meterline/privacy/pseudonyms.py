@@ -22,9 +22,11 @@ class Identifier:
     prefix: str
     digits: int
     unnamed_label: str | None = None
+    # Whether `unknown`, in any case, means "none" just as an empty value does.
+    may_be_unknown: bool = False
 
     def is_named(self) -> Column:
-        return ~is_anonymous(F.col(self.raw)) if self == USER else F.col(self.raw) != ""
+        return ~is_anonymous(F.col(self.raw)) if self.may_be_unknown else F.col(self.raw) != ""
 
     def label_of(self, number: Column) -> Column:
         digits = number.cast("string")
@@ -35,7 +37,7 @@ class Identifier:
         return F.regexp_extract(self.label, rf"\A{self.prefix}(\d+)\z", 1).try_cast("bigint")
 
 
-USER = Identifier("user_alias", "user_label", "user_", 3, unnamed_label="user_000")
+USER = Identifier("user_alias", "user_label", "user_", 3, unnamed_label="user_000", may_be_unknown=True)
 SESSION = Identifier("session_id", "session_label", "sess_", 4, unnamed_label="")
 REQUEST = Identifier("request_id", "request_label", "req_", 5)
 

@@ -1,5 +1,6 @@
 """Plain Parquet tables that any reader can open. A table that was never written reads as empty."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,7 +30,13 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path) if self.has_files() else self.empty()
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).hint("rebalance").write.mode("append").parquet(self.path)
+        # Hadoop commits whatever waits in the folder of its job attempt, which by default is the same for all
+        # jobs. An attempt number of its own keeps this write from publishing the remains of a killed one.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.names).hint("rebalance").write
 
 
 class PartitionedTable(Table):
@@ -58,9 +65,6 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*([self.path] if partitions is None else folders)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of `partitions`, by default of the table, leaving others alone.
 

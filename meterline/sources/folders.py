@@ -6,6 +6,7 @@ list files of zero bytes, and a file that disappears before it is read is skippe
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ RAW_FOLDER = "raw/"
 
 # A JSONL file up to this size is read by one task, which numbers its lines without a shuffle.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A compressed file of that size which cannot be read gives this as its line 0, which ends up in the quarantine.
+UNREADABLE_FILE = "(unreadable file)"
 
+_ARCHIVE_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
@@ -44,21 +48,18 @@ class Container:
 
     def lines(self, wanted: Column, folders: Sequence[str] = (RAW_FOLDER,)) -> DataFrame:
         """`blob_path`, `line_no` and `line_text` of the files under `folders` whose `blob_path` is `wanted`."""
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
-        trimmed = F.regexp_replace("value", r"\A\x{FEFF}|(\r\n?|\n)\z", "")
-        lines = (
-            self._text(folders, wanted, is_small, whole=True)
-            .select("blob_path", F.posexplode(F.split(trimmed, r"\r\n?|\n")).alias("index", "line_text"))
-            .select("blob_path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
-        )
-        if self.listing(folders).where(wanted & (F.col("size_bytes") > self.whole_file_bytes)).isEmpty():
-            return lines
-        # A large file is read by many tasks. The start of a split and the order within it place each line.
-        splits = self._text(folders, wanted, ~is_small, whole=False).select(
-            "blob_path", F.col("value").alias("line_text"), "split", F.monotonically_increasing_id().alias("row")
-        )
-        numbered = number_rows(splits, "line_no", ["split", "row"], within=["blob_path"])
-        return lines.unionByName(numbered.drop("split", "row"))
+        is_archive, is_large = F.col("blob_path").rlike(_ARCHIVE_NAME), F.col("size_bytes") > self.whole_file_bytes
+        files = self.listing(folders).where(wanted)
+        has_archives, has_large = files.agg(F.bool_or(is_archive & ~is_large), F.bool_or(is_large)).first()
+
+        parts = [_lines_of_texts(self._text(folders, wholetext=True).where(wanted & ~is_large & ~is_archive))]
+        if has_archives:
+            texts = self._text(folders, wholetext=True, ignoreCorruptFiles=True).where(wanted & ~is_large & is_archive)
+            damaged = files.where(~is_large & is_archive).join(texts.where(F.length("value") >= 0), "blob_path", "anti")
+            parts += [_lines_of_texts(texts), damaged.select("blob_path", F.lit(0), F.lit(UNREADABLE_FILE))]
+        if has_large:
+            parts.append(_lines_of_splits(self._text(folders).where(wanted & is_large)))
+        return reduce(DataFrame.union, parts)
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [escape_glob(f"{self.root}/{folder}") for folder in folders]
@@ -69,17 +70,31 @@ class Container:
         files = reader.load(*self._paths(folders)) if stream else reader.load(self._paths(folders))
         return files.withColumns({"blob_path": self._relative(F.col("path")), "landed_at": F.col("modificationTime")})
 
-    def _text(self, folders: Sequence[str], wanted: Column, has_size: Column, whole: bool) -> DataFrame:
-        text = self.spark.read.options(**_LISTING_OPTIONS).text(self._paths(folders), wholetext=whole)
+    def _text(self, folders: Sequence[str], wholetext: bool = False, **options: bool) -> DataFrame:
+        """Text `value`s with their file's metadata, on which filters prune files before any is opened."""
+        text = self.spark.read.options(**_LISTING_OPTIONS, **options).text(self._paths(folders), wholetext)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return (
-            text.where(has_size)
-            .select(
-                self._relative(path).alias("blob_path"), F.col("_metadata.file_block_start").alias("split"), "value"
-            )
-            .where(wanted)
+        return text.select(
+            self._relative(path).alias("blob_path"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_block_start").alias("split"),
+            "value",
         )
 
     def _relative(self, path: Column) -> Column:
         root = re.sub(_SCHEME_AND_HOST, "", self.root)
         return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
+
+
+def _lines_of_texts(texts: DataFrame) -> DataFrame:
+    """Split whole files where Spark's line reader would, and like it drop a byte order mark."""
+    lines = F.split(F.regexp_replace("value", r"\A\x{FEFF}|(\r\n?|\n)\z", ""), r"\r\n?|\n")
+    indexed = texts.select("blob_path", F.posexplode(lines).alias("index", "line_text"))
+    return indexed.select("blob_path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
+
+
+def _lines_of_splits(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that many tasks read, by the start of each split and the order within it."""
+    placed = lines.select("blob_path", "split", F.monotonically_increasing_id().alias("row"), "value")
+    numbered = number_rows(placed, "line_no", ["split", "row"], within=["blob_path"])
+    return numbered.select("blob_path", "line_no", F.col("value").alias("line_text"))

@@ -1,10 +1,12 @@
 """Reading log files where they lie. All file contents are made up."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.sources import line_sources
-from meterline.sources.folders import Container
+from meterline.sources.folders import UNREADABLE_FILE, Container
 from meterline.sources.line_sources import FileLines
 from tests.support.tables import write_files
 
@@ -49,6 +51,19 @@ def test_named_files_are_read_and_missing_or_outside_ones_skipped(spark, monkeyp
     assert source.lines_of(files.limit(0)).count() == 0
 
 
+def test_a_damaged_archive_is_reported_and_does_not_stop_the_others(spark, tmp_path):
+    root = write_files(tmp_path, {"raw/plain.jsonl": "plain"})
+    archive = gzip.compress(b"one\ntwo\n")
+    (tmp_path / "raw/whole.jsonl.gz").write_bytes(archive)
+    (tmp_path / "raw/cut.jsonl.gz").write_bytes(archive[:-12])
+    assert sorted(FileLines(Container(spark, root)).lines().collect()) == [
+        ("raw/cut.jsonl.gz", 0, UNREADABLE_FILE),
+        ("raw/plain.jsonl", 1, "plain"),
+        ("raw/whole.jsonl.gz", 1, "one"),
+        ("raw/whole.jsonl.gz", 2, "two"),
+    ]
+
+
 def test_listing(spark, root):
     sizes = dict(Container(spark, root).listing().select("blob_path", "size_bytes").collect())
     assert sizes == {path: len(FILES[path].encode()) for path in LINES}

@@ -52,6 +52,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize("kind", [Table, PartitionedTable])
+def test_what_a_killed_run_left_behind_is_never_published(spark, tmp_path, kind):
+    # This is where a finished task's output waits for its job to commit.
+    leftover = kind(spark, str(tmp_path / "_temporary/0/task_202604010000_0001_m_000000"), SCHEMA)
+    leftover.append(spark.createDataFrame([(DAYS[0], 1)], SCHEMA))
+    table = kind(spark, str(tmp_path), SCHEMA)
+    table.append(spark.createDataFrame([(DAYS[0], 2)], SCHEMA))
+    assert table.read().collect() == [(DAYS[0], 2)]
+
+
 def test_the_watermark_never_moves_backwards(spark, tmp_path):
     log = WatermarkLog(spark, str(tmp_path / "watermark"))
     assert log.read() == Watermark()
