@@ -115,6 +115,7 @@ def model_value(requests: DataFrame) -> DataFrame:
         F.avg("latency").alias("avg_latency"),
         percent(F.count_if(is_failure()), count).alias("failure_rate"),
     )
+    # The window sees one row per model label.
     rank = F.row_number().over(Window.orderBy(F.desc("output_per_dollar"), "model"))
     return models.select("model", rank.alias("rank"), *models.columns[1:])
 

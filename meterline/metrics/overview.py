@@ -1,4 +1,4 @@
-"""Headline figures and trends of the request table."""
+"""Headline figures and trends of the request table. Windows here see one row per date or model label."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

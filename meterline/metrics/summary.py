@@ -88,11 +88,9 @@ def usage_summary(requests: DataFrame) -> DataFrame:
             requests_by_user=F.count("*"),
             cache_pct_by_user=round_half_even(percent(total("cache_read"), total("prompt_tokens")), 1),
         ),
-        _metrics(hours, F.col("model"), spend_by_model=dollars),
-        _metrics(hours, month_name(F.col("date")), spend_by_month=dollars),
         _metrics(top_spend_days(hours, 20), F.col("date"), daily_spend_top20=dollars),
-        _metrics(hours, day_name(F.weekday("date")), requests_by_dow=count),
-        _metrics(hours, F.col("hour"), requests_by_hour=count),
+        _breakdowns(hours, dollars, spend_by_model=F.col("model"), spend_by_month=month_name(F.col("date"))),
+        _breakdowns(hours, count, requests_by_dow=day_name(F.weekday("date")), requests_by_hour=F.col("hour")),
     ]
     period = F.concat(F.min("date").cast("string"), F.lit(" to "), F.max("date").cast("string"))
     summary = hours.agg(F.lit("period").alias("metric"), period.alias("item")).dropna()
@@ -109,3 +107,10 @@ def _metrics(frame: DataFrame, item: Column | None = None, **aggregates: Column)
     else:
         wide = frame.groupBy(item.cast("string").alias("item")).agg(*values)
     return wide.unpivot("item", list(aggregates), "metric", "value")
+
+
+def _breakdowns(frame: DataFrame, aggregate: Column, **items: Column) -> DataFrame:
+    """One aggregate under several groupings, each of which is a metric."""
+    pairs = [part for name, item in items.items() for part in (F.lit(name), item.cast("string"))]
+    keyed = frame.select("*", F.explode(F.create_map(*pairs)).alias("metric", "item"))
+    return keyed.groupBy("metric", "item").agg(aggregate.cast("double").alias("value"))

@@ -89,6 +89,7 @@ def spend_spikes(requests: DataFrame, factor: float = 3, days: int = 7, min_days
     spend, baseline = F.col("spend"), F.col("baseline")
     return (
         spend_by(requests, "user_alias", "date", "model")
+        # One shuffle serves the grouping and the window; by now a user has one row per date and model label.
         .repartition("user_alias")
         .groupBy("user_alias", "date")
         .agg(*totals("spend"), top_model())

@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+# Spark gives a scan task at least this much, so a smaller input per core leaves cores idle.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def spread_over_cores(frame: DataFrame, *key: str) -> DataFrame:
     """Repartition by a unique `key` if the scan would leave most cores idle.
 
     Logs compress tenfold and more, so Spark packs a day of them into very few tasks. A large input has
-    enough splits and is returned as it is: raw text is never shuffled at scale.
+    enough splits and is returned as it is: raw text is not shuffled at scale.
     """
+    if frame.isStreaming:
+        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() * 2 >= cores:
+    # The estimate comes first, because asking for the partitions already runs any shuffle in the plan.
+    is_large = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= cores * MIN_SPLIT_BYTES
+    if is_large or frame.rdd.getNumPartitions() * 2 >= cores:
         return frame
     return frame.repartition(cores, *key)

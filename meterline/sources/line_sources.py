@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.filesystem import StoragePath
 from meterline.operators.literals import is_among
+from meterline.scratch import materialize
 from meterline.sources.folders import RAW_FOLDER, Container
 from meterline.sources.tables import read_table
 
@@ -33,9 +34,12 @@ class LineSource(ABC):
         """The lines of the files in the `blob_path` column of `files`; a missing file has none."""
         distinct = files.select("blob_path").distinct()
         paths = [row.blob_path for row in distinct.take(MAX_NAMED_FILES + 1)]
-        if len(paths) > MAX_NAMED_FILES:
-            return self.lines().join(distinct, "blob_path", "left_semi")
-        return self._lines_named(paths)
+        if len(paths) <= MAX_NAMED_FILES:
+            return self._lines_named(paths)
+        # Names start with the date, so their range still prunes the scan.
+        wanted = materialize(distinct)
+        first, last = wanted.agg(F.min("blob_path"), F.max("blob_path")).first()
+        return self.lines_where(F.col("blob_path").between(first, last)).join(wanted, "blob_path", "left_semi")
 
     def _lines_named(self, paths: list[str]) -> DataFrame:
         return self.lines_where(is_among("blob_path", paths))

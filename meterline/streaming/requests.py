@@ -79,7 +79,7 @@ class LiveRequests:
         labelled = with_labels(winners, dict(zip((USER, SESSION, REQUEST), maps)))
         journal = PartitionedTable(self.spark, f"{self._state_dir}/journal", labelled.schema)
         journal.append(labelled)
-        current = current_versions(journal, dates, VERSION_COLUMNS)
+        current = current_versions(journal.read(dates), VERSION_COLUMNS)
         self.table.replace(with_derived_columns(current, self.prices), dates)
 
     def _label_requests(self, requests: DataFrame, dates: list[str]) -> DataFrame:

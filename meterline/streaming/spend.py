@@ -43,7 +43,7 @@ class LiveTable(ABC):
             batch = materialize(batch, self.spark)
             if dates := dates_in(batch):
                 journal.append(batch)
-                self.refresh(journal, dates)
+                self.refresh(journal.read(dates), dates)
 
         return for_each_batch(changes, update, f"{self.state_dir}/checkpoint", every)
 
@@ -52,8 +52,8 @@ class LiveTable(ABC):
         """The stream of journal rows, each with the `date` it is filed under."""
 
     @abstractmethod
-    def refresh(self, journal: PartitionedTable, dates: list[str]) -> None:
-        """Bring the table in line with the journal, which has changed on `dates`."""
+    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
+        """Bring the table in line with all journal rows of the `dates` that have changed."""
 
 
 class CurrentEntries(LiveTable):
@@ -68,8 +68,8 @@ class CurrentEntries(LiveTable):
         entries = usable_entries(logs).select(*self.table.schema.names[:-1])
         return winning_versions(entries, VERSION_COLUMNS)
 
-    def refresh(self, journal: PartitionedTable, dates: list[str]) -> None:
-        self.table.replace(current_versions(journal, dates, VERSION_COLUMNS), dates)
+    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
+        self.table.replace(current_versions(journalled, VERSION_COLUMNS), dates)
 
 
 class DailySpend(LiveTable):
@@ -82,8 +82,8 @@ class DailySpend(LiveTable):
     def changes(self, logs: DataFrame) -> DataFrame:
         return _winning_requests(logs, "model", "spend", "total_tokens")
 
-    def refresh(self, journal: PartitionedTable, dates: list[str]) -> None:
-        days = current_versions(journal, dates, VERSION_COLUMNS).groupBy("date", "model")
+    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
+        days = current_versions(journalled, VERSION_COLUMNS).groupBy("date", "model")
         self.table.replace(days.agg(*totals("spend", "total_tokens"), F.count("*").alias("requests")), dates)
 
 
@@ -102,17 +102,18 @@ class SessionStats(LiveTable):
     def changes(self, logs: DataFrame) -> DataFrame:
         return _winning_requests(logs, "session_id", "user_alias", "model", "spend", "total_tokens", "end_time")
 
-    def refresh(self, journal: PartitionedTable, dates: list[str]) -> None:
-        changed = session_fragments(current_versions(journal, dates, VERSION_COLUMNS), "date")
+    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
+        changed = session_fragments(current_versions(journalled, VERSION_COLUMNS), "date")
         fragments = PartitionedTable(self.spark, f"{self.state_dir}/fragments", changed.schema)
         fragments.replace(changed, dates)
 
         def of_sessions_in(rows: DataFrame, partitions: set[str]) -> DataFrame:
+            """The fragments in `partitions` that belong to a session of `rows`."""
             return fragments.read(partitions).join(rows.select("session_id").distinct(), "session_id", "left_semi")
 
         # A changed session starts, and used to start, on a touched date or on the first of its other dates.
         stored = set(fragments.partitions())
-        elsewhere = of_sessions_in(journal.read(dates), stored - set(dates))
+        elsewhere = of_sessions_in(journalled, stored - set(dates))
         starts = {*dates, *dates_in(elsewhere.groupBy("session_id").agg(F.min("date").alias("date")))}
         candidates = fragments.read(starts)
         sessions = merge_fragments(candidates.unionByName(of_sessions_in(candidates, stored - starts)))
@@ -139,9 +140,9 @@ class FailureRate(LiveTable):
             utc_date(start).alias("date"),
         )
 
-    def refresh(self, journal: PartitionedTable, dates: list[str]) -> None:
+    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
         attempts, failures = F.count("*"), F.count_if("failed")
-        intervals = journal.read(dates).distinct().groupBy("date", "window_start", "model")
+        intervals = journalled.distinct().groupBy("date", "window_start", "model")
         rates = intervals.agg(
             attempts.alias("attempts"), failures.alias("failures"), percent(failures, attempts).alias("failure_pct")
         )

@@ -5,14 +5,13 @@ the winner, the dates a request was seen on. A batch then knows which dates it c
 stored history.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.times import utc_date
 from meterline.operators.dedupe import keep_first
-from meterline.sinks.parquet import PartitionedTable
 
 
 def winning_versions(entries: DataFrame, version_columns: Sequence[str]) -> DataFrame:
@@ -31,11 +30,11 @@ def winning_versions(entries: DataFrame, version_columns: Sequence[str]) -> Data
     )
 
 
-def current_versions(journal: PartitionedTable, dates: Collection[str], version_columns: Sequence[str]) -> DataFrame:
-    """The requests that now start on `dates`, from a table that all `winning_versions` were appended to.
+def current_versions(journalled: DataFrame, version_columns: Sequence[str]) -> DataFrame:
+    """The requests that now start on some dates, from all the `winning_versions` ever filed under those dates.
 
     A winner filed under a date other than its own says that the request has left that date. Rows that were
-    appended twice make no difference.
+    filed twice make no difference.
     """
-    latest = keep_first(journal.read(dates), ["date", "request_id"], [F.desc(name) for name in version_columns])
+    latest = keep_first(journalled, ["date", "request_id"], [F.desc(name) for name in version_columns])
     return latest.where(F.col("date") == utc_date(F.col("start_time")))
