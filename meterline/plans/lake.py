@@ -139,7 +139,7 @@ class Lake:
         return counts.withColumn("tool_definitions", self.tool_definitions.read().agg(F.count("*")).scalar())
 
     def _parse(self, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, list[str]]:
-        """Parse all but the histories. Scanning the lines again for those is cheaper than staging them."""
+        """Parse all but the histories. Those are read by a scan of their own, so that they are never staged."""
         parsed = materialize(parse_lines(lines, run_time, ["tools"]).drop("identities"), self.spark)
         return parsed, dates_in(parsed)
 

@@ -23,7 +23,7 @@ SAVED_VIEWS = {
 
 def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests to three models that failed or had no outcome between 1 February and 15 March 2026."""
-    return TROUBLED_REQUESTS.of(requests_in(spark, data_dir)).select(
+    return TROUBLED_REQUESTS.of(requests_in(spark, data_dir, since=TROUBLED_REQUESTS.date_from)).select(
         "request_id", "date", "user_alias", "model", "status", "spend", "total_tokens", "latency"
     )
 

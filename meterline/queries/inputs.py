@@ -1,12 +1,12 @@
 """The inputs that most queries start from."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.conversations.messages import first_occurrences, number_turns
 from meterline.sources.call_lines import parse_calls
-from meterline.sources.spend_logs import requests_from_spend_logs
+from meterline.sources.spend_logs import entries_since, requests_from_spend_logs
 from meterline.sources.tables import read_table
 
 # The time as of which the standard reports are run. It is fixed so that they can be repeated.
@@ -79,9 +79,10 @@ WITH_LABELLED_REQUESTS = f"""{WITH_REQUESTS}, new_users AS (
 )"""
 
 
-def requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request table of the folder's `spend_logs`."""
-    return requests_from_spend_logs(read_table(spark, data_dir, "spend_logs"))
+def requests_in(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The request table of the folder's `spend_logs`, or its rows from the date `since` on."""
+    logs = read_table(spark, data_dir, "spend_logs")
+    return requests_from_spend_logs(entries_since(logs, since) if since else logs)
 
 
 def calls_in(spark: SparkSession, data_dir: str, *payloads: str) -> DataFrame:

@@ -34,7 +34,7 @@ def session_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per model for the two weeks after the first quarter of 2026, forecast and actual."""
-    return forecast.spend_forecast(requests_in(spark, data_dir), *QUARTER)
+    return forecast.spend_forecast(requests_in(spark, data_dir, since=QUARTER[0]), *QUARTER)
 
 
 SPEND_FORECAST_SQL = f"""{WITH_REQUESTS}, series AS (

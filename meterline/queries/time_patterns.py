@@ -12,7 +12,7 @@ QUARTER = (date(2026, 1, 1), date(2026, 3, 31))
 
 def spend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of spend in the first quarter of 2026: weekdays by ISO weeks."""
-    return time_patterns.spend_calendar(requests_in(spark, data_dir), *QUARTER)
+    return time_patterns.spend_calendar(requests_in(spark, data_dir, since=QUARTER[0]), *QUARTER)
 
 
 _WEEK_CELLS = ", ".join(

@@ -4,6 +4,8 @@ A request may be logged several times: as exact copies, retries or corrections.
 start counts, and among equal starts the one that arrived last.
 """
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def rejected_entries(logs: DataFrame) -> DataFrame:
     return logs.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def entries_since(logs: DataFrame, first_day: date) -> DataFrame:
+    """All entries that matter for the requests from `first_day` on, as a filter that reaches the scan.
+
+    An earlier entry can never replace a later one. The reverse is not true, so there is no such upper bound.
+    """
+    return logs.where(F.col("start_time") >= datetime.combine(first_day, time(tzinfo=UTC)))
+
+
 def latest_entries(logs: DataFrame) -> DataFrame:
     """The winning entry of each request, unchanged."""
     return keep_first(usable_entries(logs), ["request_id"], [F.desc(name) for name in VERSION_COLUMNS])

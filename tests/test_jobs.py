@@ -59,7 +59,8 @@ def test_request_load_can_be_rerun_from_its_own_user_map(spark, odd_data_dir, tm
     assert sorted(stored_map.collect()) == sorted((row["user_label"], row["user_alias"]) for row in expected)
 
 
-def test_dashboard_headlines_equal_the_metrics_of_the_view(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("name", ["dashboard_report"])
+def test_dashboard_headlines_equal_the_metrics_of_the_view(result, any_data_dir, tmp_path):
     view = FORTNIGHT_OF_MAIN_MODELS
     entries = [
         {
@@ -71,16 +72,16 @@ def test_dashboard_headlines_equal_the_metrics_of_the_view(spark, data_dir, tmp_
                 "cache_creation_input_tokens": row["cache_create"],
             },
         }
-        for log_id, row in enumerate(ExpectedRequests(data_dir).load_requests())
+        for log_id, row in enumerate(ExpectedRequests(any_data_dir).load_requests())
         if view.date_from <= row["date"] <= view.date_to and row["model"] in view.models
     ]
     write_tables(tmp_path, spend_logs=entries)
     expected = [
-        {"panel": panel, "metric": metric, "value": float(value)}
+        {"panel": panel, "metric": metric, "value": None if value is None else float(value)}
         for panel in HEADLINE_PANELS
         for metric, value in run_sql(equivalent_sql(panel), str(tmp_path)).to_pylist()[0].items()
     ]
-    assert_same_rows(QUERIES["dashboard_report"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(("view", "is_empty"), [(View(), False), (View(users=["nobody"]), True)])

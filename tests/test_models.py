@@ -55,6 +55,14 @@ def test_latency_predictions_beat_one_line_per_label_on_later_requests(spark, da
     assert np.mean([abs(row["predicted_latency"] - row["latency"]) for row in predictions]) < np.mean(np.abs(simple))
 
 
+@pytest.mark.parametrize("name", ["predict_latency"])
+def test_every_later_timed_success_gets_a_latency_in_range(spark, result, any_data_dir):
+    later = [row for row in rows_of(requests_in(spark, any_data_dir)) if row["date"] >= models.LATENCY_CUTOFF]
+    wanted = [row["request_id"] for row in later if row["status"] == "success" and 0 < (row["latency"] or 0) < 300]
+    assert sorted(result["request_id"].to_pylist()) == sorted(wanted)
+    assert all(0 <= latency <= 300 for latency in result["predicted_latency"].to_pylist())
+
+
 def test_latency_falls_back_to_the_training_mean_and_then_to_zero(spark):
     def predictions(*rows: tuple) -> dict:
         schema = "request_id string, date date, model string, completion_tokens bigint, latency double"

@@ -29,6 +29,11 @@ def test_a_metric_reads_only_its_columns_and_pushes_its_filters(spark, data_dir)
     assert "IsNotNull(start_time)" in re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
 
 
+def test_the_first_date_of_a_view_reaches_the_scan_of_the_raw_logs(spark, data_dir):
+    plan = plan_of(QUERIES["filter_requests"](spark, data_dir))
+    assert "GreaterThanOrEqual(start_time" in re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+
+
 def test_a_view_of_the_stored_table_prunes_dates(spark, odd_data_dir, tmp_path):
     requests = load_spend_logs(read_table(spark, odd_data_dir, "spend_logs"), str(tmp_path))
     plan = plan_of(View(date(2026, 2, 1), date(2026, 2, 28)).of(requests))
