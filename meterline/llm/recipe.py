@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from meterline.llm.quality import fit_quality_model
 from meterline.llm.subword_classifier import SubwordClassifier, fit_classifier
 from meterline.llm.tables import read_corpus_table
+from meterline.llm.url_filter import ALLOW, BLOCK, Rule
 
 TOKENIZER = "word_bpe_49k.json"
 
 # The domains of the mixture are languages. These shares of the tokens favour the smaller ones.
 LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.12}
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary file in `folder`, by default the one that the environment names in TOKENIZER_DIR."""
