@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.arithmetic import round_half_even, totals
+from meterline.functions.arithmetic import round_half_even, total, totals
 from meterline.operators.numbering import number_rows
 from meterline.sources.call_lines import CALL_ORDER, SESSION_KEY
 
@@ -51,7 +51,7 @@ def session_profiles(calls: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("requests"), "first_call", "model"))["model"].alias("model"),
         F.max("last_call")["end_time"].alias("end_time"),
         *[F.sum(name).alias(f"total_{name}") for name in ("requests", "input_tokens", "output_tokens")],
-        round_half_even(F.sum("cost_usd"), COST_DECIMALS).alias("total_cost_usd"),
+        round_half_even(total("cost_usd"), COST_DECIMALS).alias("total_cost_usd"),
     )
 
 

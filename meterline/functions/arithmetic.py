@@ -3,13 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits of a summed dollar amount beyond this decimal place are noise from the order of summation.
+# Digits of a ratio or mean beyond this decimal place are floating-point noise.
 MONEY_DECIMALS = 12
 
+# The columns that hold dollars, and the type in which they are added up: to 18 decimals, below 1e20.
+MONEY_COLUMNS = ("spend", "spend_haiku", "cache_savings", "cost_usd", "total_cost_usd")
+_EXACT_MONEY, _EXACT_MONEY_LIMIT = "decimal(38,18)", 1e20
+
 
 def total(column: Column | str) -> Column:
-    """The sum of a column, 0 where there is nothing to add."""
-    return F.coalesce(F.sum(column), F.lit(0))
+    """The sum of a column, 0 where there is nothing to add. One of the `MONEY_COLUMNS` is added exactly."""
+    is_money = isinstance(column, str) and column in MONEY_COLUMNS
+    return money_total(F.col(column)) if is_money else F.coalesce(F.sum(column), F.lit(0))
+
+
+def money_total(amount: Column) -> Column:
+    """A sum of dollars as DOUBLE, added in decimal so that equal totals tie in whatever order the rows come.
+
+    Amounts too large for that are added as they are, instead of failing the job.
+    """
+    exact = F.when(F.max(F.abs(amount)) < _EXACT_MONEY_LIMIT, F.try_sum(amount.try_cast(_EXACT_MONEY)).cast("double"))
+    return F.coalesce(exact, F.sum(amount), F.lit(0.0))
 
 
 def totals(*names: str) -> list[Column]:
@@ -43,7 +57,7 @@ def first_nonzero(*values: Column) -> Column:
 
 
 def settled(amount: Column) -> Column:
-    """A floating-point sum without its noise, so that equal amounts tie however the rows were split."""
+    """A floating-point result without its noise, so that equal amounts and shares tie."""
     return F.round(amount, MONEY_DECIMALS)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.arithmetic import percent, percent_or_zero, settled, total, totals
+from meterline.functions.arithmetic import money_total, percent, percent_or_zero, settled, total, totals
 from meterline.functions.labels import HAIKU, is_failure
 from meterline.functions.times import month_name
 from meterline.metrics.overview import spend_by
@@ -40,7 +40,7 @@ def cost_treemap(requests: DataFrame) -> DataFrame:
         .groupingSets([("user_alias", "model"), ("user_alias",)], "user_alias", "model")
         .agg(
             F.when(F.grouping("model") == 1, "user").otherwise("model").alias("level"),
-            F.sum(spend).alias("spend"),
+            *totals("spend"),
             (F.sum(spend * spend) / F.sum(spend)).alias("colour_value"),
         )
         .fillna({"model": "(all)"})
@@ -83,7 +83,7 @@ def monthly_burn(requests: DataFrame, months: Sequence[int] = (1, 2, 3)) -> Data
     bars = [
         F.struct(
             F.lit(month).alias("month_no"),
-            total(F.when(F.month("date") == month, F.col("spend"))).alias("spend"),
+            money_total(F.when(F.month("date") == month, F.col("spend"))).alias("spend"),
         )
         for month in months
     ]
@@ -106,7 +106,7 @@ def what_if_cheapest(requests: DataFrame) -> DataFrame:
 
 def model_value(requests: DataFrame) -> DataFrame:
     """Models ranked by output tokens per dollar, with their cost, speed and failure rate."""
-    count, spend = F.count("*"), F.sum("spend")
+    count, spend = F.count("*"), total("spend")
     models = requests.groupBy("model").agg(
         count.alias("requests"),
         spend.alias("spend"),

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.arithmetic import percent, settled, total, totals
+from meterline.functions.arithmetic import money_total, percent, settled, totals
 from meterline.functions.times import SATURDAY, day_name
 from meterline.metrics.overview import spend_by
+from meterline.scratch import materialize
 
 # A weekend share of spend above this percentage points to scheduled jobs rather than people.
 AUTOMATED_WEEKEND_PCT = 20
@@ -36,6 +37,23 @@ def spend_calendar(requests: DataFrame, first_day: date, last_day: date) -> Data
     )
 
 
+def calendar_days(requests: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """The heat map in long form, for a range of any length: each date's ISO year, week, weekday and spend.
+
+    The range is by default that of the requests. Idle days are 0.
+    """
+    first, last = F.coalesce(F.lit(first_day), F.min("date")), F.coalesce(F.lit(last_day), F.max("date"))
+    spent = materialize(spend_by(requests, "date"))
+    span = spent.agg(F.when(first <= last, F.sequence(first, last)).alias("days"))
+    return span.select(F.explode("days").alias("date")).join(spent, "date", "left").select(
+        "date",
+        F.extract(F.lit("yearofweek"), "date").alias("iso_year"),
+        F.weekofyear("date").alias("week"),
+        F.weekday("date").alias("weekday"),
+        F.zeroifnull("spend").alias("spend"),
+    )
+
+
 def hourly_by_model(requests: DataFrame) -> DataFrame:
     """Spend per hour of the day and model."""
     return spend_by(requests, "hour", "model")
@@ -56,7 +74,7 @@ def dow_pattern(requests: DataFrame) -> DataFrame:
 def weekend_share(requests: DataFrame) -> DataFrame:
     """One row: the busiest day of the week, the weekend's share of spend and what that suggests."""
     spend = F.col("spend")
-    share = percent(total(F.when(F.col("weekday") >= SATURDAY, spend)), total(spend))
+    share = percent(money_total(F.when(F.col("weekday") >= SATURDAY, spend)), money_total(spend))
     return dow_pattern(requests).agg(
         F.min(F.struct(-settled(spend), "weekday", "dow"))["dow"].alias("busiest_day"),
         share.alias("weekend_pct"),

@@ -94,6 +94,6 @@ def spend_spikes(requests: DataFrame, factor: float = 3, days: int = 7, min_days
         .groupBy("user_alias", "date")
         .agg(*totals("spend"), top_model())
         .withColumns({"baseline": F.avg(spend).over(before), "history": F.count("*").over(before)})
-        .where((F.col("history") >= min_days) & (baseline > 0) & (settled(spend - baseline * factor) > 0))
+        .where((F.col("history") >= min_days) & (baseline > 0) & (settled(F.try_divide(spend, baseline)) > factor))
         .select("user_alias", "date", spend, baseline, (spend / baseline).alias("ratio"), "top_model")
     )
