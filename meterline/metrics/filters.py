@@ -25,10 +25,12 @@ class View:
     models: Sequence[str] = ()
     statuses: Sequence[str] = ()
 
+    def date_range(self) -> tuple[date, ...]:
+        """The first and the last date, or nothing if the range does not apply."""
+        return (self.date_from, self.date_to) if self.date_from and self.date_to else ()
+
     def condition(self) -> Column:
-        condition = F.lit(True)
-        if self.date_from and self.date_to:
-            condition &= F.col("date").between(self.date_from, self.date_to)
+        condition = F.col("date").between(*self.date_range()) if self.date_range() else F.lit(True)
         for column, values in (("user_alias", self.users), ("model", self.models), ("status", self.statuses)):
             if values:
                 condition &= F.col(column).isin(*values)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,6 @@ from meterline.sinks.reports import new_report_folder, write_tables
 
 # The panels that consist of a single row of numbers.
 HEADLINE_PANELS = ("overview_kpis", "what_if_cheapest", "session_kpis", "latency_percentiles", "cache_banner")
-CALENDAR_DAYS = 91
 
 
 @dataclass(frozen=True)
@@ -45,11 +43,10 @@ def publish_dashboard(labelled_requests: DataFrame, reports_dir: str, view: View
 
 def _panels(everything: DataFrame, view: View) -> dict[str, Callable[[], DataFrame]]:
     requests = view.of(everything)
-    cube, conversations, (first_day, last_day) = run_together(
+    cube, conversations = run_together(
         everything.sparkSession,
         lambda: materialize(usage_cube(requests)),
         lambda: materialize(sessions.session_stats(requests)),
-        lambda: _calendar_range(requests, view),
     )
     # Panels that only add up spend or tokens read the cube instead of the requests.
     return {
@@ -66,6 +63,7 @@ def _panels(everything: DataFrame, view: View) -> dict[str, Callable[[], DataFra
         "users/user_model_mix": partial(users.user_model_mix, cube),
         "users/user_token_mix": partial(users.user_token_mix, cube),
         "cost/spend_box_by_model": partial(cost.spend_box_by_model, requests),
+        "cost/spend_outliers": partial(cost.spend_outliers, requests),
         "cost/cost_treemap": partial(cost.cost_treemap, cube),
         "cost/monthly_burn": partial(cost.monthly_burn, cube),
         "cost/what_if_cheapest": partial(cost.what_if_cheapest, cube),
@@ -80,7 +78,7 @@ def _panels(everything: DataFrame, view: View) -> dict[str, Callable[[], DataFra
         "cache/cache_daily": partial(cache.cache_daily, cube),
         "cache/cache_best_worst": partial(cache.cache_best_worst, cube),
         "cache/reasoning_daily": partial(cache.reasoning_daily, requests),
-        "time/spend_calendar": partial(time_patterns.spend_calendar, cube, first_day, last_day),
+        "time/spend_calendar": partial(time_patterns.calendar_days, cube, *view.date_range()),
         "time/hourly_by_model": partial(time_patterns.hourly_by_model, cube),
         "time/peak_hour": partial(time_patterns.peak_hour, cube),
         "time/dow_pattern": partial(time_patterns.dow_pattern, cube),
@@ -89,12 +87,6 @@ def _panels(everything: DataFrame, view: View) -> dict[str, Callable[[], DataFra
     }
 
 
-def _calendar_range(requests: DataFrame, view: View) -> tuple[date, date]:
-    """The quarter of a year that ends with the view's last request."""
-    last_day = requests.agg(F.max("date")).first()[0] or view.date_to or datetime.now(UTC).date()
-    return last_day - timedelta(days=CALENDAR_DAYS - 1), last_day
-
-
 def _with_label_columns(panel: Callable[[], DataFrame]) -> DataFrame:
     return panel().withColumnsRenamed({kind.raw: kind.label for kind in (USER, SESSION, REQUEST)})
 
