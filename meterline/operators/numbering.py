@@ -18,22 +18,36 @@ from meterline.scratch import materialize
 MAX_RANGES = 50_000
 
 
+def row_in_task() -> Column:
+    """A row's place in its task, from 0: the lower 33 bits of `monotonically_increasing_id`."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def number_rows(
-    frame: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = (), first: int = 1
+    frame: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    within: Sequence[str] = (),
+    first: int = 1,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add the BIGINT column `name`, which numbers the rows of each `within` group without gaps.
 
-    `order_by` must be unique within a group. `frame` is computed once, when this is called.
+    `order_by` must be unique within a group. Unless `frame` already `is_stored`, it is stored when this is called.
     """
-    counted = running_total(frame, order_by, within)
+    counted = running_total(frame, order_by, within, is_stored=is_stored)
     return counted.select(*frame.columns, (F.col("running_total") + (first - 1)).alias(name))
 
 
 def running_total(
-    frame: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = (), weight: str | None = None
+    frame: DataFrame,
+    order_by: Sequence[Column | str],
+    within: Sequence[str] = (),
+    weight: str | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add the `running_total` of `weight`, by default 1, over each group up to and including the row."""
-    frame = materialize(frame)
+    frame = frame if is_stored else materialize(frame)
     rows = frame.count()
     if rows <= rows_per_task(frame.sparkSession):
         return _by_window(frame, order_by, within, weight)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.literals import literal_rows
+from meterline.operators.spread import estimated_bytes
 from meterline.session import SHUFFLE_PARTITIONS
 
 ROWS_PER_TASK = "spark.meterline.rowsPerTask"
@@ -38,9 +39,10 @@ def look_up(
 
     The rows of a hot key are salted, and its entry in `table` is repeated once per salt. Adaptive execution
     cannot be left to do this: it does not split a join whose other side was just aggregated by the same key.
-    Finding the hot keys takes one more scan of `rows`, or of `keys_from` if that has the same keys for less.
+    Finding the hot keys takes one more scan of `rows`, or of `keys_from` if that has the same keys for less. It
+    is skipped if the table's files are so small that Spark will broadcast it.
     """
-    sizes = large_groups(rows if keys_from is None else keys_from, key)
+    sizes = {} if _will_be_broadcast(table) else large_groups(rows if keys_from is None else keys_from, key)
     if not sizes:
         return rows.join(table, list(key), how)
 
@@ -57,3 +59,8 @@ def look_up(
     salted = with_salts(rows).select(*rows.columns, salt)
     each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
     return salted.join(with_salts(table).select(*table.columns, each_salt), [*key, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit

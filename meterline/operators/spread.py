@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that the planner assumes, which it derives from that of the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread_over_cores(frame: DataFrame, *key: str) -> DataFrame:
     """Repartition by a unique `key` if the scan would leave most cores idle.
 
@@ -16,7 +21,6 @@ def spread_over_cores(frame: DataFrame, *key: str) -> DataFrame:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     # The estimate comes first, because asking for the partitions already runs any shuffle in the plan.
-    is_large = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= cores * MIN_SPLIT_BYTES
-    if is_large or frame.rdd.getNumPartitions() * 2 >= cores:
+    if estimated_bytes(frame) >= cores * MIN_SPLIT_BYTES or frame.rdd.getNumPartitions() * 2 >= cores:
         return frame
     return frame.repartition(cores, *key)

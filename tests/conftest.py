@@ -14,9 +14,10 @@ from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not on the hour, to show that no result depends on the session's zone.
@@ -56,8 +57,9 @@ def setting(spark):
 
 @pytest.fixture
 def tiny_tasks(setting):
-    """Treat any group of more than five rows as too large for one task."""
+    """Treat any group of more than five rows as too large for one task, and no table as small."""
     setting(ROWS_PER_TASK, 5)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(scope="session")
