@@ -13,13 +13,13 @@ from meterline.conversations.messages import content_text, first_occurrences, nu
 from meterline.conversations.sessions import sessions_table
 from meterline.functions.labels import UNKNOWN
 from meterline.operators.dedupe import keep_first
+from meterline.operators.numbering import row_in_task
 from meterline.operators.skew import look_up
 from meterline.privacy.pseudonyms import SESSION, USER, LabelMap, new_labels, with_labels
 from meterline.scratch import materialize
 from meterline.sources.call_lines import CALL_ORDER, SESSION_KEY, parse_calls
 
-# A line is built in one task's memory, so a longer conversation continues on further lines.
-TURNS_PER_LINE = 5_000
+_CONVERSATION = (SESSION.label, "date")
 
 
 def export_conversations(lines: DataFrame, export_dir: str, users: LabelMap, run_time: datetime) -> DataFrame:
@@ -49,16 +49,31 @@ def export_conversations(lines: DataFrame, export_dir: str, users: LabelMap, run
         .withColumn("turn_index", F.coalesce("turn_index", F.col("total_messages").cast("int")))
         .select(SESSION.label, "date", "turn_index", USER.label, "model", "role", "content")
     )
-    chat_lines(exported).write.json(export_dir)
+    write_chat_lines(exported, export_dir)
     return exported
 
 
-def chat_lines(exported: DataFrame, turns_per_line: int = TURNS_PER_LINE) -> DataFrame:
-    """One row per conversation with its `messages` in order; `part` counts the rows of an overlong one."""
-    turn = F.struct("turn_index", F.struct("role", "content").alias("message"))
-    messages = F.sort_array(F.collect_list(turn))["message"].alias("messages")
-    part = F.floor(F.col("turn_index") / turns_per_line).alias("part")
-    return exported.groupBy(SESSION.label, "date", USER.label, "model", part).agg(messages)
+def write_chat_lines(turns: DataFrame, export_dir: str) -> None:
+    """Write one JSON line per conversation, of any length, with its `messages` in order.
+
+    A line is never held in memory. Each turn becomes a fragment of it, a spilling sort orders the fragments, and
+    they are written one after the other with a blank, not a line break, in between.
+    """
+    turn_index = F.col("turn_index")
+    no_messages = F.array().cast("array<string>").alias("messages")
+    opening = F.regexp_replace(F.to_json(F.struct(*_CONVERSATION, USER.label, "model", no_messages)), r"\]\}\z", "")
+    message = F.concat(F.when(turn_index == 0, opening).otherwise(","), F.to_json(F.struct("role", "content")))
+    messages = turns.select(*_CONVERSATION, turn_index, message.alias("fragment"))
+    closings = turns.where(turn_index == 0).select(*_CONVERSATION, F.lit(None), F.lit("]}"))
+    line_break = F.when((row_in_task() > 0) & (turn_index == 0), "\n").otherwise("")
+    (
+        messages.union(closings)
+        .repartition(*_CONVERSATION)
+        .sortWithinPartitions(*_CONVERSATION, turn_index.asc_nulls_last())
+        .select(F.concat(line_break, "fragment"))
+        .write.option("maxRecordsPerFile", 0)
+        .text(export_dir, lineSep=" ")
+    )
 
 
 def _final_replies(calls: DataFrame) -> DataFrame:

@@ -36,6 +36,27 @@ def write_tables(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def write_requests(data_dir: Path, labelled: list[dict]) -> str:
+    """Write labelled requests as spend logs with the labels for ids, so that the metrics' SQL can run on them."""
+    entries = [
+        {
+            **row,
+            "log_id": log_id,
+            "model_raw": row["model"],
+            "user_alias": row["user_label"],
+            "session_id": row.get("session_label", row["session_id"]),
+            "request_id": row.get("request_label", row["request_id"]),
+            "usage_object": {
+                "cache_read_input_tokens": row["cache_read"],
+                "cache_creation_input_tokens": row["cache_create"],
+                "completion_tokens_details": {"reasoning_tokens": row["reasoning_tokens"]},
+            },
+        }
+        for log_id, row in enumerate(labelled)
+    ]
+    return write_tables(data_dir, spend_logs=entries)
+
+
 def write_files(root: Path, texts: dict[str, str]) -> str:
     for name, text in texts.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

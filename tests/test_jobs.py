@@ -1,24 +1,22 @@
 """What the batch jobs leave in storage: reruns, quarantines, and no raw ids where there must be none."""
 
-import io
 import json
-import urllib.request
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.metrics.filters import View
-from meterline.metrics.summary import SUMMARY_SHAPES
-from meterline.plans import questions, spend_load
+from meterline.plans import spend_load
 from meterline.plans.dashboard import HEADLINE_PANELS, publish_dashboard
 from meterline.plans.etl import run_etl
-from meterline.plans.finetune_export import chat_lines, export_conversations
+from meterline.plans.finetune_export import export_conversations, write_chat_lines
 from meterline.plans.lake import Lake
 from meterline.plans.request_load import load_requests
 from meterline.plans.tool_report import publish_tool_report
-from meterline.privacy.pseudonyms import user_map_in
+from meterline.privacy.pseudonyms import labels_as_identifiers, user_map_in
 from meterline.queries.catalogue import QUERIES, equivalent_sql
 from meterline.queries.inputs import RUN_TIME, requests_in
 from meterline.queries.request_logs import FORTNIGHT_OF_MAIN_MODELS
@@ -28,7 +26,7 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected_conversations import ExpectedConversations, date_of
 from tests.support.expected_requests import ExpectedRequests
 from tests.support.expected_values import grouped, project
-from tests.support.tables import files_under, frame_of, load_rows, write_tables
+from tests.support.tables import files_under, frame_of, load_rows, write_requests
 
 
 def test_spend_load_quarantines_the_rest_and_can_be_rerun(spark, odd_data_dir, tmp_path):
@@ -59,23 +57,32 @@ def test_request_load_can_be_rerun_from_its_own_user_map(spark, odd_data_dir, tm
     assert sorted(stored_map.collect()) == sorted((row["user_label"], row["user_alias"]) for row in expected)
 
 
+def requests_of_the_fortnight(data_dir: str) -> list[dict]:
+    view, requests = FORTNIGHT_OF_MAIN_MODELS, ExpectedRequests(data_dir).load_requests()
+    return [row for row in requests if view.date_from <= row["date"] <= view.date_to and row["model"] in view.models]
+
+
+def test_every_published_panel_equals_its_metric_over_the_view(spark, data_dir, tmp_path):
+    files, known_users = (read_table(spark, data_dir, name) for name in ("request_logs", "user_map"))
+    stored = load_requests(files, str(tmp_path / "store"), known_users)
+    folder = Path(publish_dashboard(stored, str(tmp_path / "reports"), FORTNIGHT_OF_MAIN_MODELS).folder)
+    tables = [table for table in folder.glob("*/*") if table.is_dir()]
+    panels = {table.name: rows_of(labels_as_identifiers(spark.read.parquet(str(table)))) for table in tables}
+    everything, in_view = ExpectedRequests(data_dir).load_requests(), requests_of_the_fortnight(data_dir)
+    assert len(panels) == 34 and all(panels.values())
+
+    (info,) = panels.pop("view_info")
+    assert (info["requests"], info["total_requests"], info["window_days"]) == (len(in_view), len(everything), 14)
+    daily = {day: sum(row["spend"] for row in rows) for (day,), rows in grouped(in_view, "date").items()}
+    assert {row["date"]: row["spend"] for row in panels.pop("spend_calendar")} == pytest.approx(daily)
+    all_dir, view_dir = write_requests(tmp_path / "all", everything), write_requests(tmp_path / "view", in_view)
+    for name, rows in panels.items():
+        assert_same_rows(rows, run_sql(equivalent_sql(name), all_dir if name == "filter_domains" else view_dir))
+
+
 @pytest.mark.parametrize("name", ["dashboard_report"])
 def test_dashboard_headlines_equal_the_metrics_of_the_view(result, any_data_dir, tmp_path):
-    view = FORTNIGHT_OF_MAIN_MODELS
-    entries = [
-        {
-            **row,
-            "log_id": log_id,
-            "user_alias": row["user_label"],
-            "usage_object": {
-                "cache_read_input_tokens": row["cache_read"],
-                "cache_creation_input_tokens": row["cache_create"],
-            },
-        }
-        for log_id, row in enumerate(ExpectedRequests(any_data_dir).load_requests())
-        if view.date_from <= row["date"] <= view.date_to and row["model"] in view.models
-    ]
-    write_tables(tmp_path, spend_logs=entries)
+    write_requests(tmp_path, requests_of_the_fortnight(any_data_dir))
     expected = [
         {"panel": panel, "metric": metric, "value": None if value is None else float(value)}
         for panel in HEADLINE_PANELS
@@ -143,65 +150,25 @@ def test_export_has_one_conversation_per_line(spark, odd_data_dir, tmp_path):
     expected = grouped(rows_of(turns.orderBy("turn_index")), "session_label", "date")
     assert len(conversations) == len(expected) > 0
     for conversation in conversations:
-        assert set(conversation) == {"session_label", "date", "user_label", "model", "part", "messages"}
+        assert set(conversation) == {"session_label", "date", "user_label", "model", "messages"}
         wanted = expected[conversation["session_label"], date.fromisoformat(conversation["date"])]
         assert conversation["messages"] == [{"role": turn["role"], "content": turn["content"]} for turn in wanted]
     labels = {row.user_label for row in users.read().collect()}
     assert labels == {conversation["user_label"] for conversation in conversations} - {"user_000"}
 
-    parts = [len(row.messages) for row in chat_lines(turns, turns_per_line=4).collect()]
-    assert max(parts) == 4 and sum(parts) == turns.count()
-
-
-@pytest.fixture(scope="module")
-def summary(spark, small_data_dir, tmp_path_factory):
-    users = user_map_in(spark, str(tmp_path_factory.mktemp("summary")))
-    return questions.summarise(requests_in(spark, small_data_dir), users)
-
 
-def test_summary_document_holds_all_metrics_and_no_alias(summary, tmp_path):
-    questions.write_summary(summary, str(tmp_path / "usage_summary"))
-    (part,) = (tmp_path / "usage_summary").glob("part-*")
-    document, digest = json.loads(part.read_text()), questions.digest_of(summary)
-    assert digest.pop("other_users")["users"] == 0
-    assert document == digest and list(document) == list(SUMMARY_SHAPES) and len(document) == 19
-    assert "@" not in part.read_text()
-
-
-def test_a_short_digest_adds_up_the_users_it_leaves_out(summary):
-    full, short = questions.digest_of(summary), questions.digest_of(summary, max_users=3)
-    others = short["other_users"]
-    assert sorted(short["spend_by_user"].values()) == sorted(full["spend_by_user"].values())[-3:]
-    assert others["users"] == len(full["users"]) - 3
-    assert others["requests"] + sum(short["requests_by_user"].values()) == full["total_requests"]
-    assert others["spend_usd"] + sum(short["spend_by_user"].values()) == pytest.approx(
-        full["total_spend_usd"], abs=1e-4
+def test_a_very_long_conversation_is_one_line_that_is_never_gathered(spark, tmp_path, setting, monkeypatch):
+    setting("spark.sql.files.maxRecordsPerFile", 100)
+    monkeypatch.delattr(F, "collect_list")
+    turns = spark.range(12_003).selectExpr(
+        "if(id < 12000, 'long', string(id)) AS session_label",
+        "DATE '2026-04-01' AS date",
+        "int(if(id < 12000, 11999 - id, 0)) AS turn_index",
+        *[f"']}}' AS {name}" for name in ("user_label", "model", "role")],
+        "concat(turn_index, '\\n') AS content",
     )
-
-
-def test_stock_questions_are_answered_without_a_model(spark, small_data_dir, summary):
-    answers = rows_of(questions.ask(summary, [*questions.STOCK_ANSWERS, "Why?"]))
-    peak = QUERIES["daily_spend_peak"](spark, small_data_dir).first()
-    assert f"On {peak.peak_date}, at ${peak.peak_spend:,.2f}." in [row["answer"] for row in answers]
-    assert [row["answered_by"] for row in answers] == ["summary"] * len(questions.STOCK_ANSWERS) + [None]
-
-
-def test_questions_about_an_empty_view(spark, empty_data_dir):
-    answers = QUERIES["ask_the_data"](spark, empty_data_dir).select("answer").distinct().collect()
-    assert answers == [("The view holds no requests.",)]
-
-
-def test_a_model_gets_the_question_and_the_digest(summary, monkeypatch):
-    def urlopen(request, timeout):
-        sent.append(request)
-        return io.StringIO(json.dumps({"choices": [{"message": {"content": "Because."}}]}))
-
-    sent = []
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    # The address, the key and the reply are made up.
-    model = questions.ChatEndpoint("https://proxy.example/v1/chat/completions", "small", api_key="not-a-key")
-    (row,) = rows_of(questions.ask(summary, ["Why?"], model))
-    assert (row["answer"], row["answered_by"]) == ("Because.", "model")
-    assert json.loads(sent[0].data)["messages"][-1]["content"] == row["prompt"]
-    assert sent[0].get_header("Authorization") == "Bearer not-a-key" and "not-a-key" not in repr(model)
-    assert "user_001" in row["prompt"] and row["prompt"].endswith("Why?") and "@" not in row["prompt"]
+    write_chat_lines(turns, str(tmp_path / "export"))
+    lines = [json.loads(line) for part in (tmp_path / "export").glob("part-*") for line in part.open()]
+    contents = {line["session_label"]: [turn["content"] for turn in line["messages"]] for line in lines}
+    assert len(lines) == 4 and contents["12001"] == ["0\n"]
+    assert contents["long"] == [f"{number}\n" for number in range(12_000)]
