@@ -1,16 +1,20 @@
 """Paths on any storage that Spark can reach: local disk, HDFS or an object store."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 1 << 20
+
 
 class StoragePath:
     """A path resolved through the Hadoop file system that serves its scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._filesystem = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -32,6 +36,23 @@ class StoragePath:
     def is_empty(self) -> bool:
         return next(self.children(), None) is None
 
+    def modified_millis(self) -> int:
+        return self._filesystem.getFileStatus(self._path).getModificationTime()
+
+    def create(self, parts: Iterable["StoragePath"] = ()) -> None:
+        """Write this new file from the bytes of others, through a small buffer."""
+        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._filesystem.create(self._path, False)) as target:
+            for part in parts:
+                with closing(part._filesystem.open(part._path)) as source:
+                    copy(source, target, COPY_BUFFER_BYTES)
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Give this file or folder a name that is not in use."""
+        self._filesystem.mkdirs(target._path.getParent())
+        if target.exists() or not self._filesystem.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.qualified()} to {target.qualified()}.")
+
     def remove(self) -> None:
         """Delete the folder with its content. Only for scratch folders that this run made."""
         self._filesystem.delete(self._path, True)

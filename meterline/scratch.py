@@ -41,12 +41,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/meterline-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` now and return it as a scan of a scratch table, in its own session or in `spark`."""
-    spark = spark or frame.sparkSession
+def scoped_folder(spark: SparkSession) -> str:
+    """A `new_folder` that the enclosing `scratch_scope`, if there is one, removes."""
     path = new_folder(spark, "table")
     if (tables := _tables_in_scope.get()) is not None:
         tables.append(StoragePath(spark, path))
+    return path
+
+
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` now and return it as a scan of a scratch table, in its own session or in `spark`."""
+    spark = spark or frame.sparkSession
+    path = scoped_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -1,14 +1,17 @@
 """One JSON document from rows of (`metric`, `item`, `value`), however many items there are."""
 
 import math
+import uuid
 from collections.abc import Mapping
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.filesystem import StoragePath
 from meterline.operators.literals import literal_rows
 from meterline.operators.skew import rows_per_task
+from meterline.scratch import scoped_folder
 
 
 class Shape(Enum):
@@ -24,12 +27,14 @@ _BRACKETS = {Shape.LIST: ("[", "]"), Shape.MAP: ("{", "}")}
 
 
 def write_json_document(rows: DataFrame, shapes: Mapping[str, Shape], path: str) -> None:
-    """Write an object with a member per metric in `shapes` to the new folder `path`.
+    """Write an object with a member per metric in `shapes` to the new file `path`.
 
-    Each item is a line of text, so no task holds a whole map. The folder has a single part file unless the
-    document is too long for one task; then the parts, joined in name order, are the document.
+    Each item is a line of text, so no task holds a whole map. Tasks write the lines in order as parts, which are
+    then streamed into the one file. It gets its name only when it is complete.
     """
     spark = rows.sparkSession
+    if StoragePath(spark, path).exists():
+        raise FileExistsError(path)
     per_metric = rows.where(F.col("metric").isin(*shapes)).groupBy("metric").agg(F.max("item"), F.count("*")).collect()
     last_items = {metric: last_item for metric, last_item, _ in per_metric}
 
@@ -46,14 +51,18 @@ def write_json_document(rows: DataFrame, shapes: Mapping[str, Shape], path: str)
     comma = F.when(F.col("item") != F.col("last_item"), ",")
     text = F.concat_ws("", F.printf(F.col("form"), _as_json("item"), _as_json("value")), comma)
     parts = max(1, math.ceil(sum(count for *_, count in per_metric) / rows_per_task(spark)))
+    folder = scoped_folder(spark)
     (
         literal_rows(spark, separators, "section int, item string, text string")
         .union(rows.join(layout, "metric").select("section", "item", text))
         .repartitionByRange(parts, "section", "item")
         .sortWithinPartitions("section", "item")
         .select("text")
-        .write.text(path)
+        .write.text(folder, compression="none")
     )
+    unfinished = StoragePath(spark, f"{path}.{uuid.uuid4().hex}.unfinished")
+    unfinished.create(StoragePath(spark, f"{folder}/{name}") for name in sorted(StoragePath(spark, folder).children()))
+    unfinished.move_to(StoragePath(spark, path))
 
 
 def _as_json(column: str) -> Column:
