@@ -36,3 +36,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def cloned_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without affecting other jobs."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

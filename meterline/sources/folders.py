@@ -1,26 +1,31 @@
 """Log files as the proxy leaves them in a container: documents under `logs/`, JSONL under `raw/`.
 
-Rows have the layout of the matching input table, with `blob_path` relative to the container. Spark does not
-list files of zero bytes, and a file that disappears before it is read is skipped.
+Rows have the layout of the matching input table, with `blob_path` relative to the container. A file that
+disappears before it is read is skipped, and streams do not see files of zero bytes.
 """
 
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.filesystem import StoragePath
-from meterline.operators.numbering import number_rows
+from meterline.operators.literals import is_among, literal_rows
+from meterline.operators.numbering import row_in_task
+from meterline.scratch import materialize
+from meterline.session import cloned_session
 from meterline.sources.request_logs import LOG_FOLDER
 from meterline.sources.tables import ANY_FILE_AGE, escape_glob
 
 RAW_FOLDER = "raw/"
 
-# A JSONL file up to this size is read by one task, which numbers its lines without a shuffle.
+# A JSONL file up to this size is read in one piece, with many others to a task. A larger one is read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-# A compressed file of that size which cannot be read gives this as its line 0, which ends up in the quarantine.
+# A compressed file that cannot be read gives this as its line 0, which ends up in the quarantine.
 UNREADABLE_FILE = "(unreadable file)"
 
 _ARCHIVE_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
@@ -39,43 +44,78 @@ class Container:
 
     def documents(self, stream: bool = False) -> DataFrame:
         """`blob_path`, `landed_at` and `body` of every file under `logs/`."""
-        files = self._files([LOG_FOLDER], stream)
+        files = self._with_empty_files(self._files([LOG_FOLDER], stream))
         return files.select("blob_path", "landed_at", F.col("content").cast("string").alias("body"))
 
     def listing(self, folders: Sequence[str] = (RAW_FOLDER,), stream: bool = False) -> DataFrame:
         """`blob_path`, `size_bytes` and `landed_at` of every file under `folders`, without opening any."""
-        return self._files(folders, stream).select("blob_path", F.col("length").alias("size_bytes"), "landed_at")
+        return self._with_empty_files(self._files(folders, stream)).drop("content")
 
     def lines(self, wanted: Column, folders: Sequence[str] = (RAW_FOLDER,)) -> DataFrame:
-        """`blob_path`, `line_no` and `line_text` of the files under `folders` whose `blob_path` is `wanted`."""
+        """`blob_path`, `line_no` and `line_text` of the files under `folders` whose `blob_path` is `wanted`.
+
+        The texts are neither shuffled nor stored, whatever the size of a file.
+        """
         is_archive, is_large = F.col("blob_path").rlike(_ARCHIVE_NAME), F.col("size_bytes") > self.whole_file_bytes
-        files = self.listing(folders).where(wanted)
-        has_archives, has_large = files.agg(F.bool_or(is_archive & ~is_large), F.bool_or(is_large)).first()
+        files = self._files(folders).where(wanted)
+        kinds = [is_archive & ~is_large, is_archive & is_large, is_large]
+        has_small_archives, has_large_archives, has_large = files.agg(*map(F.bool_or, kinds)).first()
 
         parts = [_lines_of_texts(self._text(folders, wholetext=True).where(wanted & ~is_large & ~is_archive))]
-        if has_archives:
+        if has_small_archives:
             texts = self._text(folders, wholetext=True, ignoreCorruptFiles=True).where(wanted & ~is_large & is_archive)
             damaged = files.where(~is_large & is_archive).join(texts.where(F.length("value") >= 0), "blob_path", "anti")
-            parts += [_lines_of_texts(texts), damaged.select("blob_path", F.lit(0), F.lit(UNREADABLE_FILE))]
+            parts += [_lines_of_texts(texts), _unreadable(damaged)]
         if has_large:
-            parts.append(_lines_of_splits(self._text(folders).where(wanted & is_large)))
+            splits = self._text(folders, _session_with_a_task_per_split(self.spark)).where(wanted & is_large)
+            if has_large_archives:
+                is_damaged = is_among("blob_path", _damaged_archives(files.where(is_large & is_archive), splits))
+                splits = splits.where(~is_damaged)
+                parts.append(_unreadable(files.where(is_damaged)))
+            parts.append(_lines_of_splits(splits))
         return reduce(DataFrame.union, parts)
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [escape_glob(f"{self.root}/{folder}") for folder in folders]
 
-    def _files(self, folders: Sequence[str], stream: bool) -> DataFrame:
+    def _files(self, folders: Sequence[str], stream: bool = False) -> DataFrame:
         reader = self.spark.readStream.options(**ANY_FILE_AGE) if stream else self.spark.read
         reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_LISTING_OPTIONS)
         files = reader.load(*self._paths(folders)) if stream else reader.load(self._paths(folders))
-        return files.withColumns({"blob_path": self._relative(F.col("path")), "landed_at": F.col("modificationTime")})
+        return files.select(
+            self._relative(F.col("path")).alias("blob_path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("landed_at"),
+            "content",
+        )
 
-    def _text(self, folders: Sequence[str], wholetext: bool = False, **options: bool) -> DataFrame:
+    def _with_empty_files(self, files: DataFrame) -> DataFrame:
+        """Add the files of zero bytes, which Spark lists but does not scan."""
+        if files.isStreaming:
+            return files
+        # The names go from Spark's file index to the join without passing through Python.
+        jvm = self.spark._jvm
+        uris = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(self.spark._jsparkSession.createDataset(uris, strings).toDF(), self.spark)
+        unscanned = listed.select(self._relative(_decoded("value")).alias("blob_path")).join(files, "blob_path", "anti")
+        rows = [
+            (name, file.modified_millis())
+            for (name,) in unscanned.toLocalIterator()
+            if (file := StoragePath(self.spark, f"{self.root}/{name}")).exists()
+        ]
+        if not rows:
+            return files
+        empty = literal_rows(self.spark, rows, "blob_path string, millis bigint")
+        return files.union(empty.select("blob_path", F.lit(0), F.timestamp_millis("millis"), F.lit(b"")))
+
+    def _text(
+        self, folders: Sequence[str], spark: SparkSession | None = None, wholetext: bool = False, **options: bool
+    ) -> DataFrame:
         """Text `value`s with their file's metadata, on which filters prune files before any is opened."""
-        text = self.spark.read.options(**_LISTING_OPTIONS, **options).text(self._paths(folders), wholetext)
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        text = (spark or self.spark).read.options(**_LISTING_OPTIONS, **options).text(self._paths(folders), wholetext)
         return text.select(
-            self._relative(path).alias("blob_path"),
+            self._relative(_decoded("_metadata.file_path")).alias("blob_path"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_block_start").alias("split"),
             "value",
@@ -94,7 +134,45 @@ def _lines_of_texts(texts: DataFrame) -> DataFrame:
 
 
 def _lines_of_splits(lines: DataFrame) -> DataFrame:
-    """Number the lines of files that many tasks read, by the start of each split and the order within it."""
-    placed = lines.select("blob_path", "split", F.monotonically_increasing_id().alias("row"), "value")
-    numbered = number_rows(placed, "line_no", ["split", "row"], within=["blob_path"])
-    return numbered.select("blob_path", "line_no", F.col("value").alias("line_text"))
+    """Number lines at the scan: a first pass counts each split, and its task counts on from those before it."""
+    earlier = Window.partitionBy("blob_path").orderBy("split")
+    counts = lines.groupBy("blob_path", "split").count()
+    offsets = counts.select("blob_path", "split", (F.sum("count").over(earlier) - F.col("count")).alias("before"))
+    # There is one offset per task of the scan, so this is smaller than the list of tasks that Spark keeps.
+    placed = lines.withColumn("row", row_in_task()).join(F.broadcast(materialize(offsets)), ["blob_path", "split"])
+    line_no = F.col("before") + F.col("row") + 1
+    return placed.select("blob_path", line_no.alias("line_no"), F.col("value").alias("line_text"))
+
+
+def _session_with_a_task_per_split(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never pack splits together, and cut alike however many cores there are."""
+    session = cloned_session(spark)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def _damaged_archives(archives: DataFrame, lines: DataFrame) -> list[str]:
+    """Read the archives through, as many at a time as there are cores, and halve a group that fails."""
+
+    def damaged_among(paths: list[str]) -> list[str]:
+        try:
+            lines.where(is_among("blob_path", paths)).count()
+        except Py4JJavaError as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            half = len(paths) // 2
+            return damaged_among(paths[:half]) + damaged_among(paths[half:]) if half else paths
+        return []
+
+    names = (name for (name,) in archives.select("blob_path").toLocalIterator())
+    groups = iter(lambda: list(islice(names, archives.sparkSession.sparkContext.defaultParallelism)), [])
+    return [path for group in groups for path in damaged_among(group)]
+
+
+def _unreadable(files: DataFrame) -> DataFrame:
+    return files.select("blob_path", F.lit(0), F.lit(UNREADABLE_FILE))
+
+
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

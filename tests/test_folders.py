@@ -1,6 +1,7 @@
 """Reading log files where they lie. All file contents are made up."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from meterline.sources import line_sources
 from meterline.sources.folders import UNREADABLE_FILE, Container
 from meterline.sources.line_sources import FileLines
+from tests.support.compare import plan_of
 from tests.support.tables import write_files
 
 FILES = {
@@ -51,12 +53,24 @@ def test_named_files_are_read_and_missing_or_outside_ones_skipped(spark, monkeyp
     assert source.lines_of(files.limit(0)).count() == 0
 
 
-def test_a_damaged_archive_is_reported_and_does_not_stop_the_others(spark, tmp_path):
+def test_a_large_file_is_numbered_by_all_its_tasks_without_moving_its_text(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 100_000)
+    root = write_files(tmp_path, {"raw/day.jsonl": "".join(f"{number:<999}\n" for number in range(1, 2_001))})
+    lines = FileLines(Container(spark, root, whole_file_bytes=100_000)).lines()
+    placed = lines.select("line_no", F.col("line_text").cast("int"), F.spark_partition_id())
+    rows = sorted(placed.collect())
+    assert [row[:2] for row in rows] == [(number, number) for number in range(1, 2_001)]
+    assert len({row[2] for row in rows}) == 20
+    assert not re.search(r"\bExchange|parquet \[[^]]*value", plan_of(placed))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
+def test_a_damaged_archive_is_reported_and_does_not_stop_the_others(spark, tmp_path, whole_file_bytes):
     root = write_files(tmp_path, {"raw/plain.jsonl": "plain"})
     archive = gzip.compress(b"one\ntwo\n")
     (tmp_path / "raw/whole.jsonl.gz").write_bytes(archive)
     (tmp_path / "raw/cut.jsonl.gz").write_bytes(archive[:-12])
-    assert sorted(FileLines(Container(spark, root)).lines().collect()) == [
+    assert sorted(FileLines(Container(spark, root, whole_file_bytes)).lines().collect()) == [
         ("raw/cut.jsonl.gz", 0, UNREADABLE_FILE),
         ("raw/plain.jsonl", 1, "plain"),
         ("raw/whole.jsonl.gz", 1, "one"),
@@ -66,10 +80,10 @@ def test_a_damaged_archive_is_reported_and_does_not_stop_the_others(spark, tmp_p
 
 def test_listing(spark, root):
     sizes = dict(Container(spark, root).listing().select("blob_path", "size_bytes").collect())
-    assert sizes == {path: len(FILES[path].encode()) for path in LINES}
+    assert sizes == {path: len(FILES[path].encode()) for path in FILES if path.startswith("raw/")}
 
 
 def test_documents_are_read_whole(spark, tmp_path):
-    bodies = {"logs/2026/04/01/a b.json": '{\n  "id": "é"\n}\n', "logs/notes.txt": "text"}
+    bodies = {"logs/2026/04/01/a b.json": '{\n  "id": "é"\n}\n', "logs/notes.txt": "text", "logs/no é+%20.json": ""}
     documents = Container(spark, write_files(tmp_path, bodies)).documents()
     assert dict(documents.select("blob_path", "body").collect()) == bodies
