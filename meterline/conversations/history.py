@@ -12,6 +12,7 @@ from meterline.conversations.messages import (
     fingerprint,
     message_key,
     sent_messages,
+    stored_part,
 )
 from meterline.functions.arithmetic import percent_or_zero, total, totals
 from meterline.operators.numbering import number_rows
@@ -39,8 +40,9 @@ def history_redundancy(calls: DataFrame) -> DataFrame:
     """Per session: the tokens sent against those that were new, next to what the prompt cache served."""
     # A call's own figures ride on its first row, so that one pass serves calls and messages.
     opens_call = F.zeroifnull("position") == 0
+    sent = calls.select("*", F.posexplode_outer("messages").alias("position", "message"))
     spellings = _verbatim(
-        calls.select("*", F.posexplode_outer("messages").alias("position", "message")),
+        sent.withColumn("message", stored_part(F.col("message"))),
         F.count_if(opens_call).alias("requests"),
         F.sum(F.when(opens_call, F.col("cache_read_tokens"))).alias("cache_read_tokens"),
     )

@@ -8,7 +8,7 @@ copies, so the results for separate batches of lines can be reduced again into t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.json_text import is_empty, member_text, unmark
+from meterline.functions.json_text import STRING_MARK, is_empty, member_text, unmark
 from meterline.functions.labels import UNKNOWN
 from meterline.functions.reuse import built_once
 from meterline.operators.dedupe import keep_first
@@ -50,11 +50,19 @@ def fingerprint(message: Column) -> Column:
     return _short_hash(16, role, content_text(message["content"], COMPARED_CHARS))
 
 
-def sent_messages(calls: DataFrame) -> DataFrame:
-    """One row per `message` object of each call, with its `position` in the call's history."""
-    return calls.select(
+def stored_part(message: Column) -> Column:
+    """`message` with a long content cut to the text that is stored of it, which gives the same keys and texts."""
+    content = message["content"]
+    as_string = F.concat(F.lit(STRING_MARK), content_text(content))
+    return F.when(F.octet_length(content) > STORED_CHARS, message.withField("content", as_string)).otherwise(message)
+
+
+def sent_messages(calls: DataFrame, whole: bool = False) -> DataFrame:
+    """One row per `message` object of each call, whole or its `stored_part`, with its `position` in the history."""
+    sent = calls.select(
         *SESSION_KEY, *CALL_ORDER, "request_id", F.posexplode_outer("messages").alias("position", "message")
     ).where(F.col("message").isNotNull())
+    return sent if whole else sent.withColumn("message", _stored_message())
 
 
 def first_occurrences(calls: DataFrame) -> DataFrame:
@@ -69,11 +77,11 @@ def merge_occurrences(occurrences: DataFrame) -> DataFrame:
     return keep_first(occurrences, [*SESSION_KEY, "message_key"], MESSAGE_ORDER)
 
 
-def number_turns(occurrences: DataFrame) -> DataFrame:
+def number_turns(occurrences: DataFrame, is_stored: bool = False) -> DataFrame:
     """Turns: `first_occurrences` rows with their `turn_index` in the session, from 0, and a `message_id`."""
     turn = F.col("turn_index").cast("int")
     identity = (F.col("session_id"), turn, F.col("role"), F.substring("content", 1, ID_CHARS))
-    return number_rows(occurrences, "turn_index", MESSAGE_ORDER, within=SESSION_KEY, first=0).withColumns(
+    return number_rows(occurrences, "turn_index", MESSAGE_ORDER, SESSION_KEY, first=0, is_stored=is_stored).withColumns(
         {"turn_index": turn, "message_id": _short_hash(32, *identity)}
     )
 
@@ -93,6 +101,11 @@ def messages_table(turns: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _stored_message() -> Column:
+    return stored_part(F.col("message"))
+
+
 @built_once
 def _message_columns() -> list[Column]:
     message = F.col("message")

@@ -2,7 +2,7 @@
 
 A call continues the call of the same user whose history is the longest proper prefix of its own. Following
 that link to its end visits exactly the logged histories that are prefixes of the call's. So the root is the
-shortest of them and the depth is their number, which one join on chained hashes finds for any depth.
+shortest of them and the depth is their number, which one join on prefix hashes finds for any depth.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +25,17 @@ def stitch_conversations(calls: DataFrame) -> DataFrame:
 
     Of several calls with the same history, the earliest is the one that others continue.
     """
+    keys = F.transform(F.array_compact("messages"), message_key)
     chains = materialize(
         calls.where(F.col("session_id") == UNKNOWN)
-        .select(*CALL_ORDER, computed_once(_prefix_hashes()).alias("prefixes"))
+        .select(*CALL_ORDER, "user_id", computed_once(F.coalesce(keys, F.array())).alias("keys"))
+        .select(*CALL_ORDER, computed_once(F.arrays_zip(_prefix_hashes(0), _prefix_hashes(1))).alias("prefixes"))
         .withColumns({"history": F.try_element_at("prefixes", F.lit(-1)), "history_length": F.size("prefixes")})
     )
-    ancestors = keep_first(chains.where(F.col("history_length") > 0), ["history"], CALL_ORDER).select(
-        F.col("history").alias("prefix"), F.struct("history_length", *_CALL).alias("ancestor")
+    ancestors = materialize(
+        keep_first(chains.where(F.col("history_length") > 0), ["history"], CALL_ORDER).select(
+            F.col("history").alias("prefix"), F.struct("history_length", *_CALL).alias("ancestor")
+        )
     )
     proper_prefixes = F.slice("prefixes", 1, F.greatest(F.col("history_length") - 1, F.lit(0)))
     oldest = F.min("ancestor")
@@ -48,12 +52,15 @@ def stitch_conversations(calls: DataFrame) -> DataFrame:
     return look_up(rooted, sizes, _ROOT).select(*rooted.columns, "conversation_size")
 
 
-def _prefix_hashes() -> Column:
-    """For each message of a call, a hash of the user and of the history up to that message."""
+def _prefix_hashes(seed: int) -> Column:
+    """For each of a call's message `keys`, 64 bits of a hash of the user and of the history up to that message.
+
+    That is the XOR of one hash per message and place. Each pass over the array doubles how many are combined.
+    """
 
-    def extend(hashes: Column, message: Column) -> Column:
-        previous = F.coalesce(F.try_element_at(hashes, F.lit(-1)), F.sha2("user_id", 224))
-        return F.concat(hashes, F.array(F.sha2(F.concat(previous, message_key(message)), 256)))
+    def widen(hashes: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(hashes, lambda own, at: own.bitwiseXOR(F.coalesce(F.get(hashes, at - reach), F.lit(0))))
 
-    no_hashes = F.array().cast("array<string>")
-    return F.coalesce(F.aggregate(F.array_compact("messages"), no_hashes, extend), no_hashes)
+    placed = F.transform("keys", lambda key, place: F.xxhash64(F.lit(seed), "user_id", place, key))
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size("keys") + 1).cast("int")), placed, widen)

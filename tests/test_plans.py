@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide how the queries behave on large inputs."""
 
+import json
 import re
 from datetime import date
 
 import pytest
 
-from meterline.conversations.messages import first_occurrences
+from meterline.conversations.messages import STORED_CHARS, first_occurrences, sent_messages
 from meterline.metrics.filters import View
 from meterline.plans.spend_load import load_spend_logs
 from meterline.queries.catalogue import QUERIES
-from meterline.queries.inputs import calls_in
+from meterline.queries.inputs import RUN_TIME, calls_in
+from meterline.sources.call_lines import parse_calls
 from meterline.sources.tables import read_table
 from tests.support.compare import plan_of
+from tests.support.expected_values import text_of
+from tests.support.tables import frame_of
 
 
 @pytest.fixture(autouse=True)
@@ -49,3 +53,12 @@ def test_lines_and_histories_of_a_large_input_are_not_shuffled(spark, data_dir,
     setting("spark.sql.files.maxPartitionBytes", 2_048)
     first_stage = plan_of(first_occurrences(calls_in(spark, data_dir, "messages"))).split("Exchange")[-1]
     assert "WindowGroupLimit" in first_stage and "FileScan" in first_stage
+
+
+def test_long_contents_are_cut_before_anything_is_sorted_or_shuffled(spark):
+    contents = ["[" + "x" * 50_000, [{"type": "text", "text": "é" * 50_000}]]
+    call = json.dumps({"messages": [{"role": "user", "content": content} for content in contents]})
+    calls = parse_calls(frame_of(spark, "call_lines", [{"blob_path": "a", "line_text": call}]), RUN_TIME, ["messages"])
+    assert max(len(row.message.content) for row in sent_messages(calls).collect()) < STORED_CHARS + 10
+    stored = [row.content for row in first_occurrences(calls).orderBy("position").collect()]
+    assert stored == [text_of(content)[:STORED_CHARS] for content in contents]
