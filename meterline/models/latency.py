@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import clip
@@ -11,8 +11,11 @@ from meterline.operators.skew import look_up
 from meterline.scratch import materialize
 from meterline.sources.request_table import MAX_LATENCY_SECONDS
 
-# A route with fewer training requests borrows the line of its model label.
-MIN_ROUTE_REQUESTS = 10
+# Two coefficients explain twice the noise variance by chance. A route's own line counts for what it explains
+# beyond this many times that variance.
+CHANCE_GAIN = 6
+# In a route's noise variance, that of its label weighs as much as this many of its own requests.
+LABEL_VARIANCE_REQUESTS = 10
 # Latency is taken to vary in proportion to the length of the reply plus this many tokens.
 VARIANCE_FLOOR_TOKENS = 100
 
@@ -21,27 +24,56 @@ def predict_latency(requests: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the requests before `cutoff`, and give each later one its `predicted_latency`.
 
     Only successful requests with an unclipped latency take part. One label covers providers of very different
-    speed, so the line of the exact route is preferred, then that of the label, then the overall mean.
+    speed, so each route corrects its label's line, by as much as its own requests bear out: hardly at all if they
+    are few or like the others. A label without a line gets the overall mean.
     """
     latency, tokens = F.col("latency"), F.col("completion_tokens")
     usable = requests.where((F.col("status") == "success") & (latency > 0) & (latency < MAX_LATENCY_SECONDS))
     rows = materialize(usable.select("request_id", "date", "model", "model_raw", tokens, latency))
     training = rows.where(F.col("date") < cutoff)
-    routes = _lines(training, "model_raw", MIN_ROUTE_REQUESTS).withColumnRenamed("coefficients", "route_line")
-    labels = _lines(training, "model", 2).withColumnRenamed("coefficients", "label_line")
-    estimates = [predict(F.col(line), [F.lit(1), tokens]) for line in ("route_line", "label_line")]
-    estimate = F.coalesce(*estimates, training.agg(F.avg(latency)).scalar(), F.lit(0.0))
+    # There is one line per model label.
+    labels = F.broadcast(materialize(_label_lines(training)))
+    routes = _route_corrections(training.join(labels, "model"))
+    correction = F.zeroifnull(F.col("trust") * _on_line("correction"))
+    estimate = F.coalesce(_on_line("label_line") + correction, training.agg(F.avg(latency)).scalar(), F.lit(0.0))
     return (
-        look_up(rows.where(F.col("date") >= cutoff), routes, ["model_raw"])
-        # There is one line per model label.
-        .join(F.broadcast(labels), "model", "left")
+        look_up(rows.where(F.col("date") >= cutoff), materialize(routes), ["model_raw"])
+        .join(labels, "model", "left")
         .select("request_id", "model", latency, clip(estimate, 0.0, MAX_LATENCY_SECONDS).alias("predicted_latency"))
     )
 
 
-def _lines(training: DataFrame, by: str, min_requests: int) -> DataFrame:
-    """Delay and pace per group in which they can be told apart. Long replies vary more, so they weigh less."""
+def _on_line(line: str) -> Column:
+    return predict(F.col(line), [F.lit(1), F.col("completion_tokens")])
+
+
+def _label_lines(training: DataFrame) -> DataFrame:
+    """Delay and pace of each label in which they can be told apart, and the variance that they leave."""
+    fits = _fit(training, ["model"], F.col("latency")).where(F.col("lengths_vary"))
+    variance = F.col("unexplained") / F.greatest(F.col("observations") - 2, F.lit(1))
+    return fits.select("model", F.col("coefficients").alias("label_line"), variance.alias("label_variance"))
+
+
+def _route_corrections(training: DataFrame) -> DataFrame:
+    """A line through each route's residuals, and the `trust` in it from 0 to 1 (positive-part shrinkage)."""
+    fits = _fit(training, ["model_raw", "label_variance"], F.col("latency") - _on_line("label_line"))
+    squares = F.col("unexplained") + F.col("label_variance") * LABEL_VARIANCE_REQUESTS
+    variance = squares / (F.greatest(F.col("observations") - 2, F.lit(0)) + LABEL_VARIANCE_REQUESTS)
+    trust = F.when(F.col("explained") > variance * CHANCE_GAIN, 1 - variance * CHANCE_GAIN / F.col("explained"))
+    return fits.select("model_raw", F.col("coefficients").alias("correction"), F.zeroifnull(trust).alias("trust"))
+
+
+def _fit(training: DataFrame, by: list[str], seconds: Column) -> DataFrame:
+    """A line per group, with the sums of squares that it explains and leaves. Long replies vary more and weigh less."""
     tokens = F.col("completion_tokens")
     scale = 1 / F.sqrt(F.greatest(tokens, F.lit(0)) + VARIANCE_FLOOR_TOKENS)
-    fits = fit_least_squares(training, [by], [scale, tokens * scale], F.col("latency") * scale)
-    return fits.where((F.col("observations") >= min_requests) & (F.col("coefficients")[1] != 0)).drop("observations")
+    features, target = [scale, tokens * scale], seconds * scale
+    sums = [
+        F.array(*[F.sum(feature * target) for feature in features]).alias("products"),
+        F.sum(target * target).alias("squares"),
+        (F.min(tokens) < F.max(tokens)).alias("lengths_vary"),
+    ]
+    explained = predict(F.col("coefficients"), [F.col("products")[0], F.col("products")[1]])
+    return fit_least_squares(training, by, features, target, *sums).withColumns(
+        {"explained": explained, "unexplained": F.greatest(F.col("squares") - explained, F.lit(0.0))}
+    )

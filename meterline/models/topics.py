@@ -1,5 +1,7 @@
 """What people use the models for: sessions clustered by the words their users wrote."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -8,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.conversations.messages import sent_messages
+from meterline.conversations.stitching import stitch_conversations
 from meterline.functions import json_text
-from meterline.functions.arithmetic import percent
+from meterline.functions.arithmetic import percent, totals
 from meterline.functions.labels import UNKNOWN
 from meterline.operators.skew import look_up
 from meterline.scratch import materialize
@@ -18,40 +21,84 @@ from meterline.sources.call_lines import SESSION_KEY
 NO_TOPIC = -1
 
 WORD = r"\p{L}[\p{L}\p{M}\p{N}]+"
-# Words are hashed to this many features, which bounds a session's vector and the model at any data size.
-FEATURES = 1 << 14
-# A word that more than this share of the sessions use says nothing about their topic.
-COMMON_WORD_SHARE = 0.4
 # With as many centres as topics, k-means tends to split one topic and join two others. So it gets this many
 # per topic, and the closest are merged afterwards.
 CENTRES_PER_TOPIC = 4
 
 
-def session_words(calls: DataFrame) -> DataFrame:
-    """The distinct telling words of each session's user messages, with the `word_sessions` that use each."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """Which words tell topics apart, and how they become vectors.
+
+    A word of fewer than `min_sessions` sessions connects none, and one that more than `max_share` of them use
+    says nothing about their topic; 1 and 1.0 keep every word. Words are hashed to `features` columns, which is the
+    size of each centre of the model. Widen it for a large vocabulary.
+    """
+
+    features: int = 1 << 14
+    min_sessions: int = 2
+    max_share: float = 0.4
+
+
+def session_topics(
+    histories: DataFrame, calls: DataFrame, topics: int = 10, keywords: int = 8, vocabulary: Vocabulary = Vocabulary()
+) -> DataFrame:
+    """One row per topic: its most characteristic `keywords`, its sessions and users, and what it costs.
+
+    `histories` are the `calls` with their `messages`. Calls without a session id count by the conversations that
+    their histories show. Sessions without a telling word form the topic -1, so the rows add up to all calls.
+    """
+    stitched = materialize(
+        stitch_conversations(histories).select(
+            _key("call", "blob_path", "line_no").alias("session"),
+            _key("call", "root_blob_path", "root_line_no").alias("conversation"),
+        )
+    )
+    words = materialize(session_words(histories, stitched, vocabulary))
+    assigned = assign_topics(words, topics, vocabulary.features)
+    usage = calls.groupBy(_own_session(), "user_id").agg(F.count("*").alias("requests"), *totals("cost_usd"))
+    share = percent(F.col("cost_usd"), F.sum("cost_usd").over(Window.partitionBy()))
+    return (
+        look_up(materialize(_by_conversation(usage, stitched)), assigned, ["session"])
+        .fillna({"topic": NO_TOPIC})
+        .groupBy("topic")
+        .agg(
+            F.countDistinct("session").alias("sessions"),
+            F.countDistinct("user_id").alias("users"),
+            *totals("requests", "cost_usd"),
+        )
+        .join(_keywords(look_up(words, assigned, ["session"], "inner"), keywords), "topic", "left")
+        .fillna({"keywords": ""})
+        .select("topic", "keywords", "sessions", "users", "requests", "cost_usd", share.alias("cost_share_pct"))
+    )
+
+
+def session_words(histories: DataFrame, stitched: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The distinct telling words of each `session`'s user messages, with the `word_sessions` that use each."""
     message = F.col("message")
-    words = materialize(
-        sent_messages(calls)
-        .where((F.col("session_id") != UNKNOWN) & (message["role"] == "user"))
-        .select(*SESSION_KEY, message["content"].alias("content"))
-        .distinct()
-        .select(*SESSION_KEY, F.explode(_words(F.col("content"))).alias("word"))
+    written = (
+        sent_messages(histories, whole=True)
+        .where(message["role"] == "user")
+        .select(_own_session(), message["content"].alias("content"))
         .distinct()
     )
-    sessions = words.agg(F.countDistinct(*SESSION_KEY)).scalar()
+    texts = _by_conversation(written, stitched).distinct()
+    words = materialize(texts.select("session", F.explode(_words(F.col("content"))).alias("word")).distinct())
+    sessions = words.agg(F.countDistinct("session")).scalar()
     frequencies = words.groupBy("word").agg(F.count("*").alias("word_sessions"))
-    telling = F.col("word_sessions").between(2, F.greatest(sessions * COMMON_WORD_SHARE, F.lit(2)))
-    return look_up(words, frequencies.where(telling), ["word"], "inner")
+    most = F.greatest(sessions * vocabulary.max_share, F.lit(vocabulary.min_sessions))
+    telling = frequencies.where(F.col("word_sessions").between(vocabulary.min_sessions, most))
+    return look_up(words, telling, ["word"], "inner")
 
 
-def assign_topics(words: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+def assign_topics(words: DataFrame, topics: int, features: int, seed: int = 0) -> DataFrame:
     """The `topic` of each session in `session_words`, by k-means on TF-IDF vectors of unit length."""
-    feature = F.pmod(F.xxhash64("word"), FEATURES).cast("string")
-    documents = materialize(words.groupBy(*SESSION_KEY).agg(F.collect_set(feature).alias("words")))
+    feature = F.pmod(F.xxhash64("word"), features).cast("string")
+    documents = materialize(words.groupBy("session").agg(F.collect_set(feature).alias("words")))
     if documents.isEmpty():
-        return documents.select(*SESSION_KEY, F.lit(NO_TOPIC).alias("topic"))
+        return documents.select("session", F.lit(NO_TOPIC).alias("topic"))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=FEATURES),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=features),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics * CENTRES_PER_TOPIC, seed=seed, solver="row", predictionCol="centre"),
@@ -59,32 +106,23 @@ def assign_topics(words: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     model = Pipeline(stages=stages).fit(documents)
     centres = np.array(model.stages[-1].clusterCenters())
     topic_of = _merge_centres(centres, model.stages[-1].summary.clusterSizes[: len(centres)], topics)
-    return materialize(model.transform(documents).select(*SESSION_KEY, F.get(F.lit(topic_of), "centre").alias("topic")))
+    return materialize(model.transform(documents).select("session", F.get(F.lit(topic_of), "centre").alias("topic")))
 
 
-def session_topics(calls: DataFrame, sessions: DataFrame, topics: int = 10, keywords: int = 8) -> DataFrame:
-    """One row per topic: its most characteristic `keywords`, its sessions and users, and what it costs.
+def _key(kind: str, *columns: str) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.lit(kind), *columns)))
 
-    `calls` carry their `messages`. Sessions without an id or a telling word form the topic -1, so the rows
-    add up to all of `sessions`.
-    """
-    words = materialize(session_words(calls))
-    assigned = assign_topics(words, topics)
-    share = percent(F.col("cost_usd"), F.sum("cost_usd").over(Window.partitionBy()))
-    return (
-        sessions.join(assigned, list(SESSION_KEY), "left")
-        .fillna({"topic": NO_TOPIC})
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.countDistinct("user_id").alias("users"),
-            F.sum("total_requests").alias("requests"),
-            F.sum("total_cost_usd").alias("cost_usd"),
-        )
-        .join(_keywords(words.join(assigned, list(SESSION_KEY)), keywords), "topic", "left")
-        .fillna({"keywords": ""})
-        .select("topic", "keywords", "sessions", "users", "requests", "cost_usd", share.alias("cost_share_pct"))
-    )
+
+def _own_session() -> Column:
+    """A key for a call's session, or for the call itself if it has none."""
+    has_id = F.col("session_id") != UNKNOWN
+    return F.when(has_id, _key("id", *SESSION_KEY)).otherwise(_key("call", "blob_path", "line_no")).alias("session")
+
+
+def _by_conversation(rows: DataFrame, stitched: DataFrame) -> DataFrame:
+    """Replace the key of each call without a session by that of its conversation."""
+    joined = look_up(rows, stitched, ["session"])
+    return joined.withColumn("session", F.coalesce("conversation", "session")).drop("conversation")
 
 
 def _merge_centres(centres: np.ndarray, sizes: list[int], topics: int) -> list[int]:

@@ -10,9 +10,9 @@ COLLINEARITY = 1e-12
 
 
 def fit_least_squares(
-    frame: DataFrame, by: Sequence[str], features: Sequence[Column], target: Column
+    frame: DataFrame, by: Sequence[str], features: Sequence[Column], target: Column, *aggregates: Column
 ) -> DataFrame:
-    """Per `by` group: its `observations` and the `coefficients` that minimise the squared error.
+    """Per `by` group: its `observations`, the `coefficients` of least squared error, and any `aggregates`.
 
     Only the sums of products of the normal equations are shuffled, so group sizes do not matter. Features
     that are zero or redundant in a group get the coefficient 0. Add a constant feature for an intercept.
@@ -21,8 +21,9 @@ def fit_least_squares(
     equations = F.array(*[F.array(*[F.sum(row * column) for column in columns]) for row in columns[:-1]])
     return (
         frame.groupBy(*by)
-        .agg(F.count("*").alias("observations"), equations.alias("equations"))
-        .select(*by, "observations", _solve(F.col("equations"), len(features)).alias("coefficients"))
+        .agg(F.count("*").alias("observations"), equations.alias("equations"), *aggregates)
+        .withColumn("coefficients", _solve(F.col("equations"), len(features)))
+        .drop("equations")
     )
 
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.conversations.sessions import session_profiles
 from meterline.models import forecast, latency, prices, segments, topics
 from meterline.queries.inputs import WITH_REQUESTS, calls_in, requests_in
 from meterline.queries.time_patterns import QUARTER
@@ -29,7 +28,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics found in what users write, with their keywords and cost."""
-    return topics.session_topics(calls_in(spark, data_dir, "messages"), session_profiles(calls_in(spark, data_dir)))
+    return topics.session_topics(calls_in(spark, data_dir, "messages"), calls_in(spark, data_dir))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,21 @@ def test_latency_falls_back_to_the_training_mean_and_then_to_zero(spark):
     assert predictions(*asked) == {"a": 0.0, "b": 0.0, "c": 0.0}
 
 
+def test_many_small_like_routes_do_no_worse_than_their_label(spark):
+    generator, earlier, later = np.random.default_rng(0), date(2026, 1, 1), date(2026, 2, 1)
+    tokens = generator.exponential(400, 4_200).astype(int)
+    seconds = np.maximum(6 + tokens / 50 + generator.normal(0, 1.5, len(tokens)), 0.1)
+    rows = [
+        (str(number), earlier if number < 1_200 else later, "label", f"route {number % 100}", "success", *measured)
+        for number, measured in enumerate(zip(tokens.tolist(), seconds.tolist()))
+    ]
+    columns = ["request_id", "date", "model", "model_raw", "status", "completion_tokens", "latency"]
+    predictions = rows_of(models.latency.predict_latency(spark.createDataFrame(rows, columns), later))
+    simple = np.polyval(np.polyfit(tokens[:1_200], seconds[:1_200], 1), tokens[1_200:]) - seconds[1_200:]
+    error = np.mean([abs(row["predicted_latency"] - row["latency"]) for row in predictions])
+    assert error <= 1.03 * np.mean(np.abs(simple))
+
+
 def test_forecast_equals_a_regression_on_weekdays_and_day_number(spark):
     days = np.arange(30)
     spend = np.random.default_rng(0).random(30) + (days % 7 == 5) * 4 + days * 0.1
@@ -113,14 +128,18 @@ def test_segments_are_settled_and_beat_equal_slices(spark, result, any_data_dir)
 
 @pytest.mark.parametrize("name", ["session_topics"])
 def test_topics_account_for_all_sessions_and_cost(result, any_data_dir):
-    sessions = ExpectedConversations(load_rows(any_data_dir, "call_lines")).etl_sessions()
+    expected = ExpectedConversations(load_rows(any_data_dir, "call_lines"))
+    named = [session for session in expected.etl_sessions() if session["session_id"] != "unknown"]
+    stitched = grouped(expected.stitch_conversations(), "root_blob_path", "root_line_no")
     topics = rows_of(result)
-    assert sum(topic["sessions"] for topic in topics) == len(sessions)
-    assert sum(topic["cost_usd"] for topic in topics) == pytest.approx(sum(row["total_cost_usd"] for row in sessions))
+    assert sum(topic["sessions"] for topic in topics) == len(named) + len(stitched)
+    assert sum(topic["requests"] for topic in topics) == len(expected.calls)
+    assert sum(topic["cost_usd"] for topic in topics) == pytest.approx(sum(call["cost_usd"] for call in expected.calls))
 
 
 def test_planted_topics_are_found(spark, tmp_path):
     # Made-up chats: filler words plus words of one of ten subjects, each of which has a cost of its own.
+    # Half of them have no session id.
     generator = random.Random(0)
     lines = []
     for number in range(400):
@@ -129,7 +148,7 @@ def test_planted_topics_are_found(spark, tmp_path):
         text = " ".join(["please", *words, *[f"filler{generator.randrange(200)}" for _ in range(10)]])
         content = text if number % 3 else [{"type": "text", "text": text}]
         call = {
-            "session_id": f"s{number}",
+            "session_id": f"s{number}" if number < 200 else None,
             "response_cost": subject,
             "messages": [{"role": "user", "content": content}],
         }
