@@ -1,9 +1,12 @@
 """The stored catalogue of tool definitions."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.conversations.tool_definitions import CATALOGUE_SCHEMA, earliest_sightings, merge_catalogues
+from meterline.filesystem import StoragePath
 from meterline.scratch import materialize
 from meterline.sinks.parquet import Table
 
@@ -11,11 +14,13 @@ from meterline.sinks.parquet import Table
 class ToolCatalogue:
     """A table with one row per definition, backed by an append-only log of its changes.
 
-    A merge appends to the log before it rewrites the table. So wherever it stops, no stored definition is
-    lost, `read` stays right, and the next merge completes the table.
+    A merge appends to the log first, so `read` is right wherever it stops. New definitions are then appended to
+    the table. Only an earlier sighting of a stored one needs a new table, which is written in full before it takes
+    the place of the old one; that is kept below `_retired` in the log's folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, log_path: str):
+        self.spark = spark
         self.path = path
         self._table = Table(spark, path, CATALOGUE_SCHEMA)
         self._log = Table(spark, log_path, CATALOGUE_SCHEMA)
@@ -29,6 +34,28 @@ class ToolCatalogue:
             # The table was brought in from elsewhere.
             self._log.append(self._table.read())
         merged = materialize(merge_catalogues(self._log.read(), incoming))
-        self._log.append(merged.where(F.col("change") != "kept"))
-        merged.drop("change").write.mode("overwrite").parquet(self.path)
+        changes = merged.where(F.col("change") != "kept")
+        if not self._log.has_files() or not changes.isEmpty():
+            self._log.append(changes)
+        self._publish(merged)
         return merged
+
+    def _publish(self, catalogue: DataFrame) -> None:
+        """Compare with the table itself, which an earlier merge that was stopped may have left behind the log."""
+        if not self._table.has_files():
+            self._table.append(catalogue)
+            return
+        published = self._table.read().select("tool_hash", F.col("first_seen").alias("published"))
+        compared = catalogue.join(published, "tool_hash", "left")
+        differences = materialize(compared.where(~F.col("first_seen").eqNullSafe(F.col("published"))))
+        differing, outdated = differences.agg(F.count("*"), F.count("published")).first()
+        if outdated:
+            self._swap_in(catalogue)
+        elif differing:
+            self._table.append(differences)
+
+    def _swap_in(self, catalogue: DataFrame) -> None:
+        staged, retired = (f"{self._log.path}/{kind}/{uuid.uuid4().hex}" for kind in ("_staged", "_retired"))
+        Table(self.spark, staged, CATALOGUE_SCHEMA).append(catalogue)
+        StoragePath(self.spark, self.path).move_to(StoragePath(self.spark, retired))
+        StoragePath(self.spark, staged).move_to(StoragePath(self.spark, self.path))

@@ -5,11 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
 from meterline.conversations.tool_definitions import CATALOGUE_SCHEMA
+from meterline.filesystem import StoragePath
 from meterline.scratch import materialize, scratch_scope, shared_folder
+from meterline.sinks import journal
 from meterline.sinks.json_document import Shape, write_json_document
 from meterline.sinks.parquet import PartitionedTable, Table
 from meterline.sinks.tool_catalogue import ToolCatalogue
@@ -92,6 +95,44 @@ def test_a_catalogue_merge_that_stops_early_loses_nothing(spark, tmp_path, monke
     assert sorted(spark.read.parquet(catalogue.path).collect()) == sightings(a=1, b=5, c=5, d=5, e=5).collect()
 
 
+def test_a_stop_while_the_catalogue_is_rewritten_leaves_the_published_one(spark, tmp_path, monkeypatch):
+    def sightings(day: int):
+        return spark.createDataFrame([("a", "a", "", "{}", at(f"2026-04-0{day}"))], CATALOGUE_SCHEMA)
+
+    def write_log_only(self, rows):
+        failing = rows.withColumn("name", F.raise_error("lost").cast("string"))
+        append(self, rows if self.path.endswith("log") else failing)
+
+    append, catalogue = Table.append, ToolCatalogue(spark, str(tmp_path / "tools"), str(tmp_path / "log"))
+    catalogue.merge(sightings(5))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        patch.setattr(Table, "append", write_log_only)
+        catalogue.merge(sightings(1))
+    assert spark.read.parquet(catalogue.path).collect() == sightings(5).collect()
+    catalogue.merge(sightings(9))
+    assert spark.read.parquet(catalogue.path).collect() == sightings(1).collect()
+
+
+def test_a_journal_is_compacted_and_survives_a_stop_midway(spark, tmp_path, monkeypatch):
+    def add(amount: int) -> None:
+        log.append(spark.createDataFrame([(DAYS[0], amount), (DAYS[0], 0)], SCHEMA), day)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(journal, "COMPACT_AFTER_WRITES", 3)
+    log, day = journal.Journal(spark, str(tmp_path), SCHEMA, DataFrame.distinct), [str(DAYS[0])]
+    add(1)
+    add(2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(StoragePath, "create", stop)
+        add(3)
+    assert sorted(row.amount for row in log.read(day).collect()) == [0, 1, 2, 3] and not log.retired_folders()
+    add(4)
+    assert sorted(row.amount for row in log.read_unreduced(day).collect()) == [0, 1, 2, 3, 4]
+    assert len(log.read(day).inputFiles()) == 1 and len(log.retired_folders()) == 2
+
+
 def test_a_catalogue_from_elsewhere_keeps_its_entries(spark, tmp_path):
     old, new = (spark.createDataFrame([(name, "", "", "{}", at("2026-04-01"))], CATALOGUE_SCHEMA) for name in "ab")
     old.write.parquet(str(tmp_path / "tools"))
@@ -100,15 +141,14 @@ def test_a_catalogue_from_elsewhere_keeps_its_entries(spark, tmp_path):
 
 
 @pytest.mark.parametrize("users", [0, 2, 40])
-def test_json_document_reads_back_from_one_part_or_many(spark, tmp_path, tiny_tasks, users):
+def test_json_document_is_one_file_however_many_tasks_write_it(spark, tmp_path, tiny_tasks, users):
     spend = {f'us"er]\n{number}.0': number / 2 or None for number in range(users)}
     rows = [(metric, name, value) for metric in ("names", "spend") for name, value in spend.items()]
     frame = spark.createDataFrame([*rows, ("count", "", 1e9)], "metric string, item string, value double")
     shapes = {"period": Shape.TEXT, "count": Shape.NUMBER, "names": Shape.LIST, "spend": Shape.MAP}
-    write_json_document(frame, shapes, str(tmp_path / "summary"))
-    parts = sorted((tmp_path / "summary").glob("part-*"))
-    assert (len(parts) > 1) == (users == 40)
-    document = json.loads("".join(part.read_text() for part in parts))
+    write_json_document(frame, shapes, str(tmp_path / "summary.json"))
+    assert [file.name for file in tmp_path.glob("[!.]*")] == ["summary.json"]
+    document = json.loads((tmp_path / "summary.json").read_text())
     assert document == {"period": None, "count": 10**9, "names": sorted(spend), "spend": spend}
 
 
