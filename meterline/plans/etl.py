@@ -1,7 +1,7 @@
 """Batch runs of the conversation ETL. Each returns a report of what the lake holds afterwards.
 
-`run_time` is the zone-aware time of the run. It stands in for unreadable times, dates the files that have no
-date in their path, and is stored with the watermark, which moves only after all tables are written.
+`run_time` is the zone-aware time of the run. It stands in for unreadable times, dates the new files that have
+no date in their path, and is stored with the watermark, which moves only after all tables are written.
 """
 
 from datetime import datetime
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import total
 from meterline.functions.json_text import is_json_object
+from meterline.functions.times import date_in_path
+from meterline.operators.literals import is_among
 from meterline.operators.spread import spread_over_cores
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
 from meterline.scratch import materialize
 from meterline.sinks.parquet import dates_in
 from meterline.sinks.watermark import Watermark
 from meterline.sources.call_lines import bad_lines, file_date, line_counts, line_kind
-from meterline.sources.line_sources import LineSource
+from meterline.sources.line_sources import MAX_NAMED_FILES, LineSource
 
 
 def run_etl(lines: DataFrame, output_dir: str, run_time: datetime) -> DataFrame:
@@ -28,6 +30,14 @@ def run_etl(lines: DataFrame, output_dir: str, run_time: datetime) -> DataFrame:
     return lake.report(dates).withColumn("watermark", F.lit(last_blob).cast("string"))
 
 
+def load_source(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
+    """`run_etl` over all files of a source, noting their versions so that `recover_grown_files` can tell a change."""
+    listing = materialize(lake.with_dates(source.listing(), run_time))
+    report = run_etl(source.lines(), lake.root, run_time)
+    lake.note_versions(listing)
+    return report
+
+
 def advance_watermark(lake: Lake, dates: list[str], run_time: datetime) -> str | None:
     """Move the watermark up to the greatest name among the files stored for `dates`, and return that name."""
     last_blob = lake.table("files").read(dates).agg(F.max("blob_path")).first()[0]
@@ -41,12 +51,12 @@ def catch_up(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
     Call `repair_late_files` first. Once the watermark has moved, files that were late no longer look it.
     """
     watermark = lake.watermark.read()
-    date = file_date(F.col("blob_path"), run_time)
-    new_files = materialize(source.listing().where(watermark.is_pending()).withColumn("date", date))
+    listing = materialize(lake.with_dates(source.listing(), run_time))
+    new_files = listing.where(watermark.is_pending())
     dates = dates_in(new_files)
     last_blob = new_files.agg(F.max("blob_path")).first()[0]
     if dates:
-        lake.rebuild(source.lines_where(date.cast("string").isin(dates)), run_time)
+        _rebuild_dates(source, lake, listing, dates, run_time)
         lake.watermark.advance(Watermark(last_blob, run_time))
     per_date = (
         new_files.join(lake.table("files").read(dates).select("blob_path", "records"), "blob_path", "left")
@@ -59,21 +69,61 @@ def catch_up(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
 def repair_late_files(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
     """Add the files that landed after the watermark had passed their names; report rows before and after.
 
-    Only those files are read. The watermark keeps its name and takes the time of this run.
+    Only those files are read, unless the lake already holds them. The watermark keeps its name and takes the time
+    of this run.
     """
     watermark = lake.watermark.read()
-    date = file_date(F.col("blob_path"), run_time)
-    late_files = source.listing().where(watermark.is_late()).withColumn("date", date)
+    late_files = materialize(lake.with_dates(source.listing().where(watermark.is_late()), run_time))
     dates = dates_in(late_files)
     per_date = late_files.groupBy("date").agg(F.count("*").alias("late_blobs"))
     before = materialize(lake.row_counts(per_date, dates, "_before"))
     if dates:
-        lake.extend(source.lines_of(late_files), run_time)
+        add_unread_files(source, lake, late_files, dates, run_time)
         lake.watermark.advance(Watermark(watermark.last_processed_blob, run_time))
     columns = [f"{table}_{state}" for table in ANALYTIC_TABLES for state in ("before", "after")]
     return lake.row_counts(before, dates, "_after").select("date", "late_blobs", *columns)
 
 
+def recover_grown_files(source: LineSource, lake: Lake, run_time: datetime, all_dates: bool = False) -> DataFrame:
+    """Rebuild the dates of the files whose size or time has changed since they were read, wherever the watermark is.
+
+    This recovers a file that was read before its writer had finished. Reports the `grown_blobs` and the rows before
+    and after for those dates, or for `all_dates` with a listed file. The watermark stays as it is.
+    """
+    listing = materialize(lake.with_dates(source.listing(), run_time))
+    grown = materialize(lake.changed_files(listing))
+    dates = dates_in(grown)
+    per_date = grown.groupBy("date").agg(F.count("*").alias("grown_blobs"))
+    if all_dates:
+        per_date = listing.select("date").distinct().join(per_date, "date", "left").fillna({"grown_blobs": 0})
+
+    tables, reported = (*ANALYTIC_TABLES, "quarantine"), None if all_dates else dates
+    before = materialize(lake.row_counts(per_date, reported, "_before", tables))
+    if dates:
+        _rebuild_dates(source, lake, listing, dates, run_time)
+    columns = [f"{table}_{state}" for table in tables for state in ("before", "after")]
+    return lake.row_counts(before, reported, "_after", tables).select(
+        "date", "grown_blobs", *[F.col(name).alias(name.replace("quarantine", "bad_lines")) for name in columns]
+    )
+
+
+def add_unread_files(source: LineSource, lake: Lake, files: DataFrame, dates: list[str], run_time: datetime) -> None:
+    """Fold in those of the `files` of these `dates` that the lake does not hold, and note their versions if listed."""
+    unread = materialize(files.join(lake.table("files").read(dates), "blob_path", "anti"))
+    lake.extend(source.lines_of(unread), run_time)
+    if "size_bytes" in unread.columns:
+        lake.note_versions(unread)
+
+
+def _rebuild_dates(source: LineSource, lake: Lake, listing: DataFrame, dates: list[str], run_time: datetime) -> None:
+    """The lake picks the lines of these dates exactly; the conditions here only spare it most other files."""
+    on_dates, path_date = F.col("date").cast("string").isin(dates), date_in_path(F.col("blob_path"))
+    elsewhere = [row.blob_path for row in lake.undated_files.read().where(~on_dates).take(MAX_NAMED_FILES)]
+    wanted = F.coalesce(path_date.cast("string").isin(dates), ~is_among("blob_path", elsewhere))
+    lake.rebuild(source.lines_where(wanted), run_time, dates)
+    lake.note_versions(listing.where(on_dates))
+
+
 def ingest_status(listing: DataFrame, watermark: Watermark) -> DataFrame:
     """One row: the watermark, the files still waiting, and those that it passed over."""
     pending = watermark.is_pending()

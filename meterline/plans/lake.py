@@ -4,14 +4,14 @@
     tool_definitions/                                   the undated catalogue
     quarantine/ files/                                  bad lines and per-file line counts, by date
     ingest_checkpoint/                                  the watermark
-    state/                                              journals and stream checkpoints
+    state/                                              journals, what is known of each file, stream checkpoints
 
 A session never spans dates, so a date is the unit of work. The journals hold each date's calls without their
 histories and its messages without their repeats. New files are folded into a date from those, without reading
 its older raw files again. One job at a time may write to a lake.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -24,12 +24,14 @@ from meterline.conversations.sessions import responses_table, sessions_table
 from meterline.conversations.tool_calls import tool_calls_table
 from meterline.conversations.tool_definitions import distinct_definitions
 from meterline.functions.arithmetic import totals
+from meterline.functions.times import date_in_path
 from meterline.operators.dedupe import keep_first
 from meterline.scratch import materialize, scratch_scope
-from meterline.sinks.parquet import PartitionedTable, dates_in
+from meterline.sinks.journal import Journal
+from meterline.sinks.parquet import PartitionedTable, Table
 from meterline.sinks.tool_catalogue import ToolCatalogue
 from meterline.sinks.watermark import WatermarkLog
-from meterline.sources.call_lines import bad_lines, line_counts, parse_calls, parse_lines, records
+from meterline.sources.call_lines import bad_lines, file_date, line_counts, parse_calls, parse_lines, records
 
 ANALYTIC_TABLES = ("sessions", "messages", "tool_calls", "model_responses")
 
@@ -52,16 +54,21 @@ SCHEMAS = {
     "files": """
         blob_path string, date date, lines bigint, records bigint, blank_lines bigint, bad_lines bigint,
         first_bad_line bigint""",
-    "state/lines": """
-        blob_path string, line_no bigint, date date, kind string, line_text string, session_id string,
-        request_id string, start_time timestamp, end_time timestamp, user_id string, team string,
-        agent string, model string, response_model string, input_tokens bigint, output_tokens bigint,
-        cache_read_tokens bigint, cost_usd double, latency_ms bigint, stop_reason string""",
-    "state/occurrences": """
-        date date, session_id string, start_time timestamp, blob_path string, line_no bigint, position int,
-        request_id string, message_key string, role string, content string, tool_call_id string,
-        tool_calls string""",
+    # How each file was listed before it was read.
+    "state/file_versions": "blob_path string, size_bytes bigint, landed_at timestamp, date date",
 }
+LINE_JOURNAL_SCHEMA = """
+    blob_path string, line_no bigint, date date, kind string, line_text string, session_id string,
+    request_id string, start_time timestamp, end_time timestamp, user_id string, team string,
+    agent string, model string, response_model string, input_tokens bigint, output_tokens bigint,
+    cache_read_tokens bigint, cost_usd double, latency_ms bigint, stop_reason string"""
+MESSAGE_JOURNAL_SCHEMA = """
+    date date, session_id string, start_time timestamp, blob_path string, line_no bigint, position int,
+    request_id string, message_key string, role string, content string, tool_call_id string,
+    tool_calls string"""
+
+# The dates of up to this many undated files are broadcast.
+MAX_BROADCAST_FILES = 500_000
 
 
 class Lake:
@@ -70,25 +77,42 @@ class Lake:
         self.root = root
         self.tool_definitions = ToolCatalogue(spark, f"{root}/tool_definitions", f"{root}/state/tool_changes")
         self.watermark = WatermarkLog(spark, f"{root}/ingest_checkpoint")
+        # A file without a date in its path keeps the date of the run that first read it.
+        self.undated_files = Table(spark, f"{root}/state/undated_files", "blob_path string, date date")
+        self._lines = Journal(spark, f"{root}/state/lines", LINE_JOURNAL_SCHEMA, _fullest_lines)
+        self._messages = Journal(spark, f"{root}/state/occurrences", MESSAGE_JOURNAL_SCHEMA, merge_occurrences)
 
     def table(self, name: str) -> PartitionedTable:
         """One of the dated tables in `SCHEMAS`."""
         return PartitionedTable(self.spark, f"{self.root}/{name}", SCHEMAS[name])
 
+    def with_dates(self, files: DataFrame, run_time: datetime) -> DataFrame:
+        """Add to rows with a `blob_path` the `date` that their file is or will be stored under."""
+        date = F.coalesce("date", file_date(F.col("blob_path"), run_time))
+        return self._with_given_dates(files).withColumn("date", date)
+
     @scratch_scope()
-    def rebuild(self, lines: DataFrame, run_time: datetime) -> list[str]:
-        """Replace the dates that `lines` touch by what those lines alone give. Returns these dates."""
-        (parsed, dates), turns = run_together(
-            self.spark,
-            lambda: self._parse(lines, run_time),
-            lambda: materialize(number_turns(first_occurrences(parse_calls(lines, run_time, ["messages"])))),
-        )
+    def rebuild(self, lines: DataFrame, run_time: datetime, dates: list[str] | None = None) -> list[str]:
+        """Replace `dates`, by default those that `lines` touch, by what those lines alone give. Returns the dates."""
+        if dates is None:
+            lines = self._with_given_dates(lines)
+        else:
+            lines = self.with_dates(lines, run_time).where(F.col("date").cast("string").isin(dates))
+        parsed, touched = self._parse(lines, run_time)
+        dates = touched if dates is None else dates
+        versions = self.table("state/file_versions")
+        if versions.partitions(dates):
+            versions.replace(versions.empty(), dates)
+
+        def turns() -> DataFrame:
+            self._messages.restart(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates)
+            return number_turns(self._messages.read_unreduced(dates), is_stored=True)
+
         run_together(
             self.spark,
             lambda: self._publish(parsed, turns, dates),
             lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
-            lambda: self.table("state/lines").replace(parsed, dates),
-            lambda: self.table("state/occurrences").replace(turns, dates),
+            lambda: self._lines.restart(parsed, dates),
         )
         self._sign_off(parsed, dates)
         return dates
@@ -99,36 +123,55 @@ class Lake:
 
         A line is known by its file and number, so folding it in again, as after a failure, changes nothing.
         """
-        line_journal, message_journal = self.table("state/lines"), self.table("state/occurrences")
-        (parsed, dates), _ = run_together(
-            self.spark,
-            lambda: self._parse(lines, run_time),
-            lambda: message_journal.append(first_occurrences(parse_calls(lines, run_time, ["messages"]))),
-        )
+        lines = self._with_given_dates(lines)
+        parsed, dates = self._parse(lines, run_time)
         if not dates:
             return dates
 
         def all_lines() -> DataFrame:
-            line_journal.append(parsed)
-            return materialize(keep_first(line_journal.read(dates), ["blob_path", "line_no"], ["start_time"]))
+            self._lines.append(parsed, dates)
+            return materialize(self._lines.read(dates))
 
-        known_lines, turns, _ = run_together(
+        known_lines, *_ = run_together(
             self.spark,
             all_lines,
-            lambda: materialize(number_turns(merge_occurrences(message_journal.read(dates)))),
+            lambda: self._messages.append(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates),
             lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
         )
-        self._publish(known_lines, turns, dates)
+        self._publish(known_lines, lambda: number_turns(self._messages.read(dates)), dates)
         self._sign_off(known_lines, dates)
         return dates
 
-    def row_counts(self, per_date: DataFrame, dates: Collection[str] | None = None, suffix: str = "") -> DataFrame:
-        """Add to rows with a `date` the number of stored rows on it, as a column per analytic table."""
-        names = [f"{table}{suffix}" for table in ANALYTIC_TABLES]
-        rows = [
-            self.table(table).read(dates).select("date", F.lit(1).alias(name))
-            for table, name in zip(ANALYTIC_TABLES, names)
-        ]
+    def note_versions(self, files: DataFrame) -> None:
+        """Record that these listed files, `with_dates`, are in all tables. The listing must predate the read."""
+        self.table("state/file_versions").append(files)
+
+    def changed_files(self, listing: DataFrame) -> DataFrame:
+        """The listed files that have been read or passed by the watermark, but not as they are listed now.
+
+        A file that was read without a listing counts as changed, until it has been read with one.
+        """
+        versions = self.table("state/file_versions").read()
+        version = F.struct("blob_path", "size_bytes", "landed_at").alias("version")
+        read = versions.select("blob_path").union(self.table("files").read().select("blob_path")).distinct()
+        return (
+            listing.withColumn("version", version)
+            .join(versions.select(version), "version", "anti")
+            .join(read.withColumn("was_read", F.lit(True)), "blob_path", "left")
+            .where(F.col("was_read") | ~self.watermark.read().is_pending())
+            .select(*listing.columns)
+        )
+
+    def row_counts(
+        self,
+        per_date: DataFrame,
+        dates: Collection[str] | None = None,
+        suffix: str = "",
+        tables: Sequence[str] = ANALYTIC_TABLES,
+    ) -> DataFrame:
+        """Add to rows with a `date` the number of stored rows on it, as a column per table."""
+        names = [f"{table}{suffix}" for table in tables]
+        rows = [self.table(table).read(dates).select("date", F.lit(1).alias(f"{table}{suffix}")) for table in tables]
         stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), rows)
         return per_date.join(stacked.groupBy("date").agg(*totals(*names)), "date", "left").fillna(0, names)
 
@@ -138,18 +181,41 @@ class Lake:
         counts = self.row_counts(files.groupBy("date").agg(F.count("*").alias("blobs")), dates)
         return counts.withColumn("tool_definitions", self.tool_definitions.read().agg(F.count("*")).scalar())
 
+    def _with_given_dates(self, rows: DataFrame) -> DataFrame:
+        """Add the `date` that an undated file was given earlier; it is null for all other files."""
+        if not self.undated_files.has_files():
+            return rows.withColumn("date", F.lit(None).cast("date"))
+        given = self.undated_files.read()
+        return rows.join(F.broadcast(given) if given.count() <= MAX_BROADCAST_FILES else given, "blob_path", "left")
+
     def _parse(self, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, list[str]]:
-        """Parse all but the histories. Those are read by a scan of their own, so that they are never staged."""
-        parsed = materialize(parse_lines(lines, run_time, ["tools"]).drop("identities"), self.spark)
-        return parsed, dates_in(parsed)
+        """Parse all but the histories. Those are read by a scan of their own, so that they are never staged.
 
-    def _publish(self, parsed: DataFrame, turns: DataFrame, dates: list[str]) -> None:
+        New undated files are recorded before anything is published, so a rerun on a later day finds their date.
+        """
+        parsed = materialize(parse_lines(lines, run_time, ["tools"]).drop("identities"), self.spark)
+        files = parsed.select("blob_path", "date").distinct()
+        is_undated = date_in_path(F.col("blob_path")).isNull()
+        has_undated = dict(files.groupBy(F.col("date").cast("string")).agg(F.bool_or(is_undated)).collect())
+        if any(has_undated.values()):
+            self.undated_files.append(files.where(is_undated).join(self.undated_files.read(), "blob_path", "anti"))
+        return parsed, sorted(has_undated)
+
+    def _publish(self, parsed: DataFrame, make_turns: Callable[[], DataFrame], dates: list[str]) -> None:
         calls = records(parsed)
+
+        def publish_conversations() -> None:
+            turns = materialize(make_turns())
+            run_together(
+                self.spark,
+                lambda: self.table("tool_calls").replace(tool_calls_table(turns), dates),
+                lambda: self.table("sessions").replace(sessions_table(calls, turns), dates),
+                lambda: self.table("messages").replace(messages_table(turns), dates),
+            )
+
         run_together(
             self.spark,
-            lambda: self.table("tool_calls").replace(tool_calls_table(turns), dates),
-            lambda: self.table("sessions").replace(sessions_table(calls, turns), dates),
-            lambda: self.table("messages").replace(messages_table(turns), dates),
+            publish_conversations,
             lambda: self.table("model_responses").replace(responses_table(calls), dates),
             lambda: self.table("quarantine").replace(bad_lines(parsed), dates),
         )
@@ -157,3 +223,9 @@ class Lake:
     def _sign_off(self, parsed: DataFrame, dates: list[str]) -> None:
         """`files` is written last, so a file that it lists is in every table."""
         self.table("files").replace(line_counts(parsed), dates)
+
+
+def _fullest_lines(journalled: DataFrame) -> DataFrame:
+    """Each line once. If it was first read while still being written, the record or the longer text counts."""
+    fullest_first = [F.col("kind") != "record", F.length("line_text").desc(), "start_time"]
+    return keep_first(journalled, ["blob_path", "line_no"], fullest_first)

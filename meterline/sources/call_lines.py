@@ -62,17 +62,19 @@ def parse_lines(lines: DataFrame, run_time: datetime, payloads: Collection[str]
 
     `line_text` is kept for bad lines only. The zone-aware `run_time` stands in for unreadable times, so a
     repeated run gives the same rows. `payloads` names which of `messages`, `tools` and `reply` to add; their
-    strings are still marked (see `json_text`).
+    strings are still marked (see `json_text`). Lines that already have a `date` keep it.
     """
     text = F.col("line_text")
     members = [member for name in payloads for member in PAYLOAD_MEMBERS[name]]
     parsed = json_text.parse_enclosed(json_text.mark_strings(text) if payloads else text, CALL_SCHEMA, *members)
+    given_date = (F.col("date") if "date" in lines.columns else F.lit(None).cast("date")).alias("date")
+    columns = [*_call_columns(), *[_payload_columns()[name] for name in payloads], given_date]
     return (
         spread_over_cores(lines, "blob_path", "line_no")
         .withColumn("parsed", json_text.computed_once(parsed))
         .withColumn("kind", json_text.computed_once(line_kind(text, json_text.is_whole(F.col("parsed"), text))))
         .withColumn("call", json_text.enclosed_object(F.col("parsed")))
-        .select("blob_path", "line_no", "kind", *_call_columns(), *[_payload_columns()[name] for name in payloads])
+        .select("blob_path", "line_no", "kind", *columns)
         .withColumns(_run_columns(run_time))
     )
 
@@ -146,7 +148,7 @@ def _run_columns(run_time: datetime) -> dict[str, Column]:
         return F.when(text.isNull(), F.timestamp_seconds(F.lit(0))).otherwise(logged)
 
     return {
-        "date": file_date(F.col("blob_path"), run_time),
+        "date": F.coalesce("date", file_date(F.col("blob_path"), run_time)),
         "start_time": instant("start_time"),
         "end_time": instant("end_time"),
         "agent": agent_label(F.col("agent")),

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.plans.etl import advance_watermark
+from meterline.plans.etl import add_unread_files, advance_watermark
 from meterline.plans.lake import Lake
 from meterline.scratch import materialize
 from meterline.sinks.parquet import dates_in
-from meterline.sources.call_lines import file_date
 from meterline.sources.line_sources import LineSource
 from meterline.sources.notifications import accepted_events
 from meterline.streaming.runner import for_each_batch
@@ -36,7 +35,10 @@ def follow_lines(
 def follow_files(
     files: DataFrame, source: LineSource, lake: Lake, run_time: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the lake and its watermark current from a stream that lists each new file's `blob_path`."""
+    """Keep the lake and its watermark current from a stream that lists each new file.
+
+    A file is listed once. If it grows afterwards, the scheduled `recover_grown_files` reads it again.
+    """
 
     def update(batch: DataFrame, now: datetime) -> None:
         advance_watermark(lake, _take_files(batch, source, lake, now), now)
@@ -67,11 +69,10 @@ def follow_notifications(
 
 def _take_files(named: DataFrame, source: LineSource, lake: Lake, run_time: datetime) -> list[str]:
     """Add the named files that the lake does not hold yet; return the dates of all of them."""
-    distinct = named.select("blob_path").distinct()
-    files = materialize(distinct.withColumn("date", file_date(F.col("blob_path"), run_time)), lake.spark)
+    listed = [name for name in ("blob_path", "size_bytes", "landed_at") if name in named.columns]
+    files = materialize(lake.with_dates(named.select(*listed).distinct(), run_time), lake.spark)
     dates = dates_in(files)
-    unseen = files.join(lake.table("files").read(), "blob_path", "left_anti")
-    lake.extend(source.lines_of(unseen), run_time)
+    add_unread_files(source, lake, files, dates, run_time)
     return dates
 
 
