@@ -1,12 +1,14 @@
 """Jobs over the flat spend-log export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.concurrency import run_together
 from meterline.functions.pricing import LIST_PRICES, PriceList
 from meterline.metrics.cube import usage_cube
-from meterline.privacy.pseudonyms import pseudonymise, user_map_in
-from meterline.scratch import scratch_scope
+from meterline.privacy.pseudonyms import label_map_in, pseudonymise, user_map_in
+from meterline.scratch import materialize, scratch_scope
 from meterline.sinks.parquet import PartitionedTable
 from meterline.sources.request_table import (
     LABELLED_REQUEST_SCHEMA,
@@ -14,6 +16,7 @@ from meterline.sources.request_table import (
     with_derived_columns,
     without_derived_columns,
 )
+from meterline.sources.spend_lines import rejected_lines, spend_logs_from_lines
 from meterline.sources.spend_logs import rejected_entries, requests_from_spend_logs
 
 
@@ -22,8 +25,18 @@ def load_spend_logs(logs: DataFrame, output_dir: str, prices: PriceList = LIST_P
 
     Both tables are replaced as a whole, so a rerun changes nothing. Returns the stored requests.
     """
+    return _load(logs, rejected_entries(logs), output_dir, prices)
+
+
+@scratch_scope()
+def load_spend_lines(lines: DataFrame, output_dir: str, prices: PriceList = LIST_PRICES) -> DataFrame:
+    """`load_spend_logs` for the export as JSONL lines. The quarantine names each bad line, and none stops the load."""
+    entries = materialize(spend_logs_from_lines(lines))
+    return _load(entries, rejected_lines(entries), output_dir, prices)
+
+
+def _load(logs: DataFrame, rejected: DataFrame, output_dir: str, prices: PriceList) -> DataFrame:
     spark = logs.sparkSession
-    rejected = rejected_entries(logs)
     requests = PartitionedTable(spark, f"{output_dir}/requests", REQUEST_SCHEMA)
     quarantine = PartitionedTable(spark, f"{output_dir}/quarantine", rejected.schema, by="reason")
     run_together(
@@ -46,12 +59,16 @@ def share_requests(
     """Write a request table under pseudonyms to `requests`, by date, and return it as stored.
 
     The user map, which starts from `known_users`, is extended in `restricted/user_map` first, so every label
-    in the table can be reversed.
+    in the table can be reversed. The maps of sessions and requests beside it are replaced along with the table.
     """
     spark = requests.sparkSession
     table = shared_requests_in(spark, output_dir)
-    labelled = pseudonymise(without_derived_columns(requests), user_map_in(spark, output_dir, known_users))
-    table.replace(with_derived_columns(labelled, prices))
+    labelled, maps = pseudonymise(without_derived_columns(requests), user_map_in(spark, output_dir, known_users))
+    run_together(
+        spark,
+        lambda: table.replace(with_derived_columns(labelled, prices)),
+        *[partial(label_map_in(spark, output_dir, kind).replace, labels) for kind, labels in maps.items()],
+    )
     return table.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
+from meterline.functions.arithmetic import total
 from meterline.functions.labels import is_anonymous
 from meterline.operators.numbering import number_rows
 from meterline.operators.skew import look_up
@@ -71,7 +72,7 @@ def with_labels(rows: DataFrame, maps: Mapping[Identifier, DataFrame]) -> DataFr
 class LabelMap:
     """A stored map between labels and raw identifiers; keep it where only administrators can read.
 
-    It is only ever appended to, so a run that stops early loses or changes no entry. One job at a time may
+    It is extended by appending, so a run that stops early loses or changes no entry. One job at a time may
     extend it.
     """
 
@@ -82,6 +83,10 @@ class LabelMap:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def replace(self, labels: DataFrame) -> None:
+        """For a load that numbers its identifiers afresh."""
+        labels.select(*self._table.schema.names).write.mode("overwrite").parquet(self._table.path)
+
     def adopt(self, labels: DataFrame | None) -> None:
         """Take over the entries of a map from elsewhere, if there is one, except for labels already in use."""
         if labels is not None:
@@ -95,24 +100,34 @@ class LabelMap:
         return known.withColumn("is_new", F.lit(False)).unionByName(additions.withColumn("is_new", F.lit(True)))
 
 
+def map_folder(output_dir: str, kind: Identifier) -> str:
+    """`restricted/user_map`, `restricted/session_map` or `restricted/request_map` in a job's output folder."""
+    return f"{output_dir}/restricted/{kind.label.removesuffix('_label')}_map"
+
+
+def label_map_in(spark: SparkSession, output_dir: str, kind: Identifier) -> LabelMap:
+    return LabelMap(spark, map_folder(output_dir, kind), kind)
+
+
 def user_map_in(spark: SparkSession, output_dir: str, known_users: DataFrame | None = None) -> LabelMap:
     """The user map of a job's output folder, holding at least the entries of `known_users`."""
-    users = LabelMap(spark, f"{output_dir}/restricted/user_map", USER)
+    users = label_map_in(spark, output_dir, USER)
     users.adopt(known_users)
     return users
 
 
-def pseudonymise(requests: DataFrame, users: LabelMap) -> DataFrame:
+def pseudonymise(requests: DataFrame, users: LabelMap) -> tuple[DataFrame, dict[Identifier, DataFrame]]:
     """Replace all three identifiers of a request table by labels, extending the stored user map.
 
-    User labels last from run to run. Sessions and requests are numbered afresh, from 1 and without gaps.
+    User labels last from run to run. Sessions and requests are numbered afresh, from 1 and without gaps, and
+    their maps are returned beside the table.
     """
     numbered = label_in_order(requests, REQUEST)
     user_labels, session_labels = run_together(
         requests.sparkSession, lambda: users.extend(numbered), lambda: new_labels(numbered, SESSION)
     )
     labelled = with_labels(numbered, {USER: user_labels, SESSION: session_labels})
-    return labelled.drop(USER.raw, SESSION.raw, REQUEST.raw)
+    return labelled.drop(USER.raw, SESSION.raw, REQUEST.raw), {SESSION: session_labels, REQUEST: numbered}
 
 
 def labels_as_identifiers(labelled: DataFrame) -> DataFrame:
@@ -124,7 +139,7 @@ def reveal_user_spend(labelled: DataFrame, user_map: DataFrame) -> DataFrame:
     """For an administrator: each user label of a pseudonymised table with its real alias and its totals."""
     totals = labelled.groupBy(USER.label).agg(
         F.count("*").alias("requests"),
-        F.sum("spend").alias("spend"),
+        total("spend").alias("spend"),
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
     )

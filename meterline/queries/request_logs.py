@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.metrics.filters import View
 from meterline.plans import request_load
+from meterline.plans.backfill import backfill_requests
 from meterline.plans.dashboard import publish_dashboard
 from meterline.privacy import pseudonyms
 from meterline.scratch import materialize, new_folder
@@ -43,6 +44,17 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_load.load_requests(files, new_folder(spark, "requests"), known_users)
 
 
+def backfill_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the logs, merge the exported history into the stored table, and list each request with its change."""
+    files, known_users = (read_table(spark, data_dir, name) for name in ("request_logs", "user_map"))
+    output_dir = new_folder(spark, "requests")
+    request_load.load_requests(files, output_dir, known_users)
+    labels = ("request_label", "session_label", "user_label")
+    measures = ("spend", "start_time", "date", "latency", "total_tokens", "cache_savings")
+    merged = backfill_requests(read_table(spark, data_dir, "spend_lines"), output_dir)
+    return merged.select(*labels, "team", "model", "status", *measures, "change")
+
+
 def upsert_user_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user map after adding the users that it did not know."""
     return _user_map(spark, data_dir).extend(requests_from_documents(_documents(spark, data_dir)))

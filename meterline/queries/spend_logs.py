@@ -18,6 +18,12 @@ def load_spend_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_SPEND_LOGS_SQL = f"{WITH_REQUESTS} SELECT * FROM requests"
 
 
+def load_spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored request table of the export's JSONL lines, in the same columns as that of its table."""
+    stored = spend_load.load_spend_lines(read_table(spark, data_dir, "spend_lines"), new_folder(spark, "spend"))
+    return stored.drop("model_raw", "hour", "dow", "month")
+
+
 def duplicate_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests logged more than once, and the spend that would have been counted twice."""
     return duplicate_requests(read_table(spark, data_dir, "spend_logs"))

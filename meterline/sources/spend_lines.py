@@ -1,46 +1,75 @@
 """The spend-log export in its JSONL form: one flat object per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_text
-from meterline.functions.json_members import Members
+from meterline.functions.json_members import Members, as_number
+from meterline.functions.reuse import built_once
 from meterline.functions.times import parse_instant
-from meterline.operators.numbering import number_rows
+from meterline.operators.spread import spread_over_cores
+from meterline.sources.call_lines import line_kind
+from meterline.sources.spend_logs import rejection_reason
 from meterline.sources.tables import USAGE_OBJECT
 
 ENTRY_SCHEMA = f"""
     request_id string, model string, status string, spend string, startTime string, endTime string,
     total_tokens string, prompt_tokens string, completion_tokens string, session_id string,
-    metadata struct<user_api_key_alias: string, user_api_key_team_alias: string, usage_object: {USAGE_OBJECT}>"""
+    metadata struct<
+        user_api_key_alias: string, user_api_key_team_alias: string,
+        usage_object: {USAGE_OBJECT.replace("bigint", "string")}>"""
 
 
 def spend_logs_from_lines(lines: DataFrame) -> DataFrame:
     """Turn (`blob_path`, `line_no`, `line_text`) into entries like those of the `spend_logs` table.
 
-    `log_id` follows the order of files and lines, and there is no `logged_at`. Blank lines are skipped. Any
-    other line that is no JSON object gives an entry without id, which the load then quarantines.
+    `log_id` is the pair of file and line number, which orders the entries, and there is no `logged_at`. Blank lines
+    are skipped. An entry that cannot be used has a `reason`, `malformed`, `no_id` or `no_start`, and keeps its text.
     """
-    text = F.col("line_text")
-    parsed = F.when(json_text.is_json_object(text), json_text.parse(text, ENTRY_SCHEMA))
-    entry = Members(F.col("entry"), text)
-    entries = (
-        lines.where(text.rlike(r"\S"))
-        .withColumn("entry", json_text.computed_once(parsed))
-        .select(
-            "blob_path",
-            "line_no",
-            entry.text("request_id").alias("request_id"),
-            entry["model"].alias("model_raw"),
-            entry["status"].alias("status"),
-            entry.amount("spend").alias("spend"),
-            parse_instant(entry["startTime"]).alias("start_time"),
-            parse_instant(entry["endTime"]).alias("end_time"),
-            *[entry.count(name).alias(name) for name in ("total_tokens", "prompt_tokens", "completion_tokens")],
-            entry.text("session_id").alias("session_id"),
-            entry.text("metadata.user_api_key_alias").alias("user_alias"),
-            entry.text("metadata.user_api_key_team_alias").alias("team"),
-            entry["metadata.usage_object"].alias("usage_object"),
-        )
+    text, parsed, kind = F.col("line_text"), F.col("parsed"), F.col("kind")
+    reason = F.when(kind == "bad", "malformed").otherwise(rejection_reason())
+    return (
+        spread_over_cores(lines, "blob_path", "line_no")
+        .withColumn("parsed", json_text.computed_once(json_text.parse_enclosed(text, ENTRY_SCHEMA)))
+        .withColumn("kind", json_text.computed_once(line_kind(text, json_text.is_whole(parsed, text))))
+        .where(kind != "blank")
+        .withColumn("entry", F.when(kind == "record", json_text.enclosed_object(parsed)))
+        .select(F.struct("blob_path", "line_no").alias("log_id"), *_entry_columns(), kind, text)
+        .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
+        .drop("kind")
     )
-    return number_rows(entries, "log_id", ["blob_path", "line_no"])
+
+
+def rejected_lines(entries: DataFrame) -> DataFrame:
+    """`blob_path`, `line_no`, `line_text` and `reason` of the `spend_logs_from_lines` that cannot be used."""
+    return entries.where(F.col("reason").isNotNull()).select("log_id.*", "line_text", "reason")
+
+
+@built_once
+def _entry_columns() -> list[Column]:
+    entry = Members(F.col("entry"), F.col("line_text"))
+
+    def instant(name: str) -> Column:
+        return F.when(~as_number(entry[name]).eqNullSafe(0), parse_instant(entry[name]))
+
+    def counts(parent: str, *names: str) -> list[Column]:
+        return [entry.count(f"{parent}{name}").alias(name) for name in names]
+
+    usage = "metadata.usage_object."
+    usage_object = F.struct(
+        *counts(usage, "cache_read_input_tokens", "cache_creation_input_tokens"),
+        F.struct(*counts(f"{usage}prompt_tokens_details.", "cached_tokens", "cache_creation_tokens")),
+        F.struct(*counts(f"{usage}completion_tokens_details.", "reasoning_tokens")),
+    )
+    return [
+        *[entry[name].alias(name) for name in ("request_id", "status", "session_id")],
+        entry["model"].alias("model_raw"),
+        entry.amount("spend").alias("spend"),
+        instant("startTime").alias("start_time"),
+        instant("endTime").alias("end_time"),
+        *counts("", "total_tokens", "prompt_tokens", "completion_tokens"),
+        entry["metadata.user_api_key_alias"].alias("user_alias"),
+        entry["metadata.user_api_key_team_alias"].alias("team"),
+        usage_object.cast(USAGE_OBJECT).alias("usage_object"),
+    ]

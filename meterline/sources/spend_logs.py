@@ -26,11 +26,14 @@ def usable_entries(logs: DataFrame) -> DataFrame:
     return logs.where((F.col("request_id") != "") & F.col("start_time").isNotNull())
 
 
+def rejection_reason() -> Column:
+    """`no_id` or `no_start`; null for a usable entry."""
+    return F.when(F.coalesce("request_id", F.lit("")) == "", "no_id").when(F.col("start_time").isNull(), "no_start")
+
+
 def rejected_entries(logs: DataFrame) -> DataFrame:
-    """All other entries, with the `reason`: `no_id` or `no_start`."""
-    has_no_id = F.coalesce("request_id", F.lit("")) == ""
-    reason = F.when(has_no_id, "no_id").when(F.col("start_time").isNull(), "no_start")
-    return logs.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    """The entries that are not usable, with the `reason`."""
+    return logs.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
 def entries_since(logs: DataFrame, first_day: date) -> DataFrame:

@@ -19,6 +19,8 @@ SCHEMAS = {
         start_time timestamp, end_time timestamp, total_tokens bigint, prompt_tokens bigint,
         completion_tokens bigint, session_id string, user_alias string, team string,
         usage_object {USAGE_OBJECT}, logged_at timestamp""",
+    # The same export as the lines of JSONL files.
+    "spend_lines": "blob_path string, line_no bigint, line_text string",
     # One nested JSON document per call, as stored under logs/.
     "request_logs": "blob_path string, landed_at timestamp, body string",
     # The lines of the JSONL files under raw/: one call, with its whole history, per line.

@@ -57,7 +57,7 @@ class ExpectedRequests:
         return [
             {
                 **row,
-                **_derived(row),
+                **derived_values(row),
                 "request_label": f"req_{number:05d}",
                 "session_label": sessions[row["session_id"]],
                 "user_label": users.get(row["user_alias"], "user_000"),
@@ -88,8 +88,8 @@ def _read(file: dict) -> dict:
         "request_id": pick_text(document, INNER + "id", "id"),
         "model_raw": pick_text(document, INNER + "model", "kwargs.model"),
         "status": rules.text_of(member(document, INNER + "status"), "unknown"),
-        "start_time": _time(document, INNER + "startTime", "kwargs.start_time"),
-        "end_time": _time(document, INNER + "endTime", "kwargs.end_time"),
+        "start_time": first_time(document, INNER + "startTime", "kwargs.start_time"),
+        "end_time": first_time(document, INNER + "endTime", "kwargs.end_time"),
         "session_id": pick_text(document, "kwargs.litellm_session_id", INNER + "trace_id"),
         "user_alias": pick_text(document, INNER + "metadata.user_api_key_alias", default="unknown"),
         "team": pick_text(document, INNER + "metadata.user_api_key_team_alias", default="No Team"),
@@ -106,7 +106,7 @@ def _read(file: dict) -> dict:
     return {**row, "reason": next((reason for reason, passed in checks.items() if not passed), None)}
 
 
-def _time(document: dict, *paths: str):
+def first_time(document: dict, *paths: str):
     for value in (member(document, path) for path in paths):
         if value and rules.number_of(value) != 0:
             return rules.epoch_time(rules.number_of(value)) or rules.iso_time(value)
@@ -119,7 +119,7 @@ def _meets_unreadable(document: dict, paths: tuple[str, ...]) -> bool:
     return next((number for number in numbers if number != 0), 0) is None
 
 
-def _derived(row: dict) -> dict:
+def derived_values(row: dict) -> dict:
     start, end, routed = row["start_time"], row["end_time"], row["model_raw"].lower()
     model = [label for words, label in MODEL_WORDS.items() if all(word in routed for word in words.split())][-1]
     return {

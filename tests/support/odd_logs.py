@@ -160,6 +160,7 @@ class OddLogs:
                 {"checkpoint_path": name, "last_processed_blob": blob, "processed_at": at("2026-03-28T12:00")}
                 for name, blob in (("checkpoints/watermark.json", PATHS[2]), ("checkpoints/other.json", "z"))
             ],
+            "spend_lines": self.spend_lines(rows),
         }
 
     def spend_logs(self, rows: int) -> list[dict]:
@@ -205,6 +206,15 @@ class OddLogs:
             logs += [entry] * self.mostly(1, [2, 3])
         return logs
 
+    def spend_lines(self, rows: int) -> list[dict]:
+        texts = ["{}", *NOT_OBJECTS]
+        for _ in range(rows):
+            texts += [self.as_json(self._exported_entry(rows))] * self.mostly(1, [2])
+        files = ["exports/a.jsonl", "exports/é.jsonl"]
+        return [
+            {"blob_path": self.any(files), "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)
+        ]
+
     def request_logs(self, rows: int) -> list[dict]:
         bodies = [None, "{}", *NOT_OBJECTS] + [self.as_json(self._document(rows)) for _ in range(rows)]
         patterns = ["logs/{}.JSON", "archive/logs/{}.json", "logs/{}.json.tmp", "logs/{}.json"]
@@ -267,9 +277,25 @@ class OddLogs:
         )
         return self.mostly(text, [f" \t{text} "])
 
-    def _document(self, rows: int) -> dict:
-        ids = [f"r{self.random.randrange(rows // 2)}"] * 6 + [17, "0"]
-        usage = self.nested(
+    def _exported_entry(self, rows: int) -> dict:
+        return self.members(
+            request_id=self.mostly(f"r{self.random.randrange(rows // 2)}", [*NOT_SET, 17]),
+            model=self.maybe([*MODELS, ["opus"]]),
+            status=self.any([*STATUSES, MISSING, 200, False]),
+            spend=self.maybe(AMOUNTS),
+            startTime=self.mostly(self.any(TIMES), NOT_SET),
+            endTime=self.maybe(TIMES),
+            **{name: self.maybe(NUMBERS) for name in ("total_tokens", "prompt_tokens", "completion_tokens")},
+            session_id=self.maybe(["s1", "old", "Old", 3]),
+            metadata=self.nested(
+                user_api_key_alias=self.any([*ALIASES, "gone", "earlier"]),
+                user_api_key_team_alias=self.maybe(["red"]),
+                usage_object=self._usage(),
+            ),
+        )
+
+    def _usage(self):
+        return self.nested(
             cache_read_input_tokens=self.maybe(NUMBERS),
             cache_creation_input_tokens=self.maybe(NUMBERS),
             prompt_tokens_details=self.nested(
@@ -277,6 +303,10 @@ class OddLogs:
             ),
             completion_tokens_details=self.nested(reasoning_tokens=self.maybe(NUMBERS)),
         )
+
+    def _document(self, rows: int) -> dict:
+        ids = [f"r{self.random.randrange(rows // 2)}"] * 6 + [17, "0"]
+        usage = self._usage()
         inner = self.nested(
             id=self.maybe(ids),
             trace_id=self.maybe(["s1", "s2", 3]),
@@ -287,9 +317,9 @@ class OddLogs:
             endTime=self.maybe(TIMES),
             **{name: self.maybe(NUMBERS) for name in ("total_tokens", "prompt_tokens", "completion_tokens")},
             metadata=self.nested(
-                user_api_key_alias=self.any(
-                    [*ALIASES, 12]
-                ), user_api_key_team_alias=self.maybe(["red"]), usage_object=usage
+                user_api_key_alias=self.any([*ALIASES, 12]),
+                user_api_key_team_alias=self.maybe(["red"]),
+                usage_object=usage,
             ),
         )
         kwargs = self.nested(
