@@ -3,31 +3,70 @@
     requests/                  the table, by date, without any raw id
     restricted/*_map/          labels of users, sessions and requests, which never change once given
     restricted/quarantine/     rejected files
-    restricted/state/          the journal of versions, the request counter and the checkpoints
+    restricted/state/          the journal of versions, the label counters and the checkpoints
 
 Labels are stored before any row uses them, and rows are journalled before the table shows them. Each step can
 be repeated, so the job resumes after a stop without losing, doubling or relabelling a request.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.concurrency import run_together
 from meterline.functions.pricing import LIST_PRICES, PriceList
-from meterline.functions.times import utc_date
 from meterline.plans.spend_load import shared_requests_in
-from meterline.privacy.pseudonyms import REQUEST, SESSION, USER, LabelMap, label_in_order, user_map_in, with_labels
+from meterline.privacy.pseudonyms import (
+    REQUEST,
+    SESSION,
+    USER,
+    Identifier,
+    label_in_order,
+    map_folder,
+    user_map_in,
+    with_labels,
+)
 from meterline.scratch import materialize
-from meterline.sinks.parquet import PartitionedTable, Table, dates_in
+from meterline.sinks.journal import Journal
+from meterline.sinks.parquet import PartitionedTable, dates_in
 from meterline.sources.request_logs import VERSION_COLUMNS, accepted_documents, parse_documents, rejected_documents
 from meterline.sources.request_table import with_derived_columns
 from meterline.streaming.runner import for_each_batch, writer_for
-from meterline.streaming.versions import current_versions, winning_versions
+from meterline.streaming.versions import SessionSpans, current_versions, version_journal, winning_versions
 
 REFRESH_INTERVAL = "5 minutes"
 
 
+class DatedLabels:
+    """A label map filed under a date that each identifier was seen on, so that a batch reads only a few dates."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, counter_dir: str, kind: Identifier):
+        def greatest(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("kind").agg(F.max("last_number").alias("last_number"))
+
+        self.kind = kind
+        schema = f"{kind.label} string, {kind.raw} string, date date"
+        self.table = PartitionedTable(spark, map_folder(output_dir, kind), schema)
+        self._counter = Journal(spark, counter_dir, "kind string, last_number bigint", greatest, by="kind")
+
+    def extend(self, requests: DataFrame, dates: Collection[str]) -> DataFrame:
+        """Label the identifiers that have no label under any of `dates`, and return the map of those dates.
+
+        Numbers are reserved first, so a stop can skip some but never reuse one.
+        """
+        kind = self.kind
+        seen = requests.where(kind.is_named()).groupBy(kind.raw)
+        first_seen = seen.agg(*[F.min(name).alias(name) for name in ("start_time", "date")])
+        last_number = self._counter.read([kind.label]).agg(F.max("last_number")).first()[0] or 0
+        additions = label_in_order(first_seen.join(self.table.read(dates), kind.raw, "anti"), kind, last_number)
+        reserved = additions.agg(F.lit(kind.label).alias("kind"), (F.count("*") + last_number).alias("last_number"))
+        self._counter.append(reserved, [kind.label])
+        self.table.append(additions)
+        return self.table.read(dates).drop("date")
+
+
 class LiveRequests:
     def __init__(
         self,
@@ -41,19 +80,16 @@ class LiveRequests:
         self.prices = prices
         self.table = shared_requests_in(spark, output_dir)
         self.users = user_map_in(spark, output_dir, known_users)
-        self.sessions = LabelMap(spark, f"{restricted}/session_map", SESSION)
-        # Filed under a date that the request was seen on, so a batch looks only in the dates it touches.
-        self.request_map = PartitionedTable(
-            spark, f"{restricted}/request_map", "request_label string, request_id string, date date"
-        )
         self.quarantine_dir = f"{restricted}/quarantine"
         self._state_dir = f"{restricted}/state"
-        self._counter = Table(spark, f"{self._state_dir}/request_counter", "last_number bigint")
+        self.sessions = DatedLabels(spark, output_dir, f"{self._state_dir}/session_counter", SESSION)
+        self.requests = DatedLabels(spark, output_dir, f"{self._state_dir}/request_counter", REQUEST)
+        self._spans = SessionSpans(spark, f"{self._state_dir}/session_spans")
 
     def start(self, files: DataFrame, every: str | None = REFRESH_INTERVAL) -> list[StreamingQuery]:
         """Follow a stream of (`blob_path`, `body`) with two queries: for the table and for the quarantine."""
         parsed = parse_documents(files)
-        winners = winning_versions(accepted_documents(parsed).drop("unreadable"), VERSION_COLUMNS)
+        winners = winning_versions(accepted_documents(parsed).drop("unreadable"), VERSION_COLUMNS, with_spans=True)
         rejects = writer_for(rejected_documents(parsed), f"{self._state_dir}/quarantine_checkpoint", every)
         return [
             for_each_batch(winners, self._update, f"{self._state_dir}/checkpoint", every),
@@ -62,31 +98,23 @@ class LiveRequests:
 
     def read_with_request_ids(self) -> DataFrame:
         """For an administrator: the table with each raw `request_id` recovered from the restricted map."""
-        return self.table.read().join(self.request_map.read().drop("date"), REQUEST.label, "left")
+        return self.table.read().join(self.requests.table.read().drop("date"), REQUEST.label, "left")
 
     def _update(self, batch: DataFrame) -> None:
-        winners = materialize(batch, self.spark)
+        winners = self._spans.take_from(materialize(batch, self.spark))
         dates = dates_in(winners)
         if not dates:
             return
-        requests = winners.where(F.col("date") == utc_date(F.col("start_time")))
-        maps = run_together(
+        requests = current_versions(winners)
+        session_dates = self._spans.around(dates, {*dates, *self.sessions.table.partitions()})
+        user_labels, session_labels, request_labels = run_together(
             self.spark,
             lambda: self.users.extend(requests),
-            lambda: self.sessions.extend(requests),
-            lambda: self._label_requests(requests, dates),
+            lambda: self.sessions.extend(requests, session_dates),
+            lambda: self.requests.extend(requests, dates),
         )
-        labelled = with_labels(winners, dict(zip((USER, SESSION, REQUEST), maps)))
-        journal = PartitionedTable(self.spark, f"{self._state_dir}/journal", labelled.schema)
-        journal.append(labelled)
-        current = current_versions(journal.read(dates), VERSION_COLUMNS)
-        self.table.replace(with_derived_columns(current, self.prices), dates)
-
-    def _label_requests(self, requests: DataFrame, dates: list[str]) -> DataFrame:
-        """Extend the request map. Numbers are reserved first, so a stop can skip some but never reuse one."""
-        last_number = self._counter.read().agg(F.max("last_number")).first()[0] or 0
-        unlabelled = requests.join(self.request_map.read(dates), REQUEST.raw, "left_anti")
-        additions = label_in_order(unlabelled.select(REQUEST.raw, "start_time", "date"), REQUEST, last_number)
-        self._counter.append(additions.agg((F.count("*") + last_number).alias("last_number")))
-        self.request_map.append(additions)
-        return self.request_map.read(dates)
+        # A request has one row per date, so none is a hot key.
+        labelled = with_labels(winners, {USER: user_labels, SESSION: session_labels}).join(request_labels, REQUEST.raw)
+        journal = version_journal(self.spark, f"{self._state_dir}/journal", labelled, VERSION_COLUMNS)
+        journal.append(labelled, dates)
+        self.table.replace(with_derived_columns(current_versions(journal.read(dates)), self.prices), dates)

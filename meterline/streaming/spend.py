@@ -16,10 +16,17 @@ from meterline.functions.labels import is_failure, model_label
 from meterline.functions.times import interval_start, utc_date
 from meterline.metrics.sessions import merge_fragments, session_fragments
 from meterline.scratch import materialize
+from meterline.sinks.journal import Journal
 from meterline.sinks.parquet import PartitionedTable, dates_in
 from meterline.sources.spend_logs import VERSION_COLUMNS, entries_as_requests, usable_entries
 from meterline.streaming.runner import for_each_batch
-from meterline.streaming.versions import current_versions, winning_versions
+from meterline.streaming.versions import (
+    SessionSpans,
+    current_versions,
+    latest_versions,
+    version_journal,
+    winning_versions,
+)
 
 
 class LiveTable(ABC):
@@ -36,16 +43,19 @@ class LiveTable(ABC):
         self.table = PartitionedTable(spark, f"{output_dir}/{self.name}", self.schema, small=self.small)
 
     def start(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
-        changes = self.changes(logs)
-        journal = PartitionedTable(self.spark, f"{self.state_dir}/journal", changes.schema)
-
         def update(batch: DataFrame) -> None:
-            batch = materialize(batch, self.spark)
-            if dates := dates_in(batch):
-                journal.append(batch)
-                self.refresh(journal.read(dates), dates)
+            self.apply(materialize(batch, self.spark))
+
+        return for_each_batch(self.changes(logs), update, f"{self.state_dir}/checkpoint", every)
+
+    def apply(self, batch: DataFrame) -> None:
+        if dates := dates_in(batch):
+            journal = self.journal_for(batch)
+            journal.append(batch, dates)
+            self.refresh(journal.read(dates), dates)
 
-        return for_each_batch(changes, update, f"{self.state_dir}/checkpoint", every)
+    def journal_for(self, batch: DataFrame) -> Journal:
+        return version_journal(self.spark, f"{self.state_dir}/journal", batch, VERSION_COLUMNS)
 
     @abstractmethod
     def changes(self, logs: DataFrame) -> DataFrame:
@@ -53,7 +63,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        """Bring the table in line with all journal rows of the `dates` that have changed."""
+        """Bring the table in line with the journal rows that count on the `dates` that have changed."""
 
 
 class CurrentEntries(LiveTable):
@@ -69,7 +79,7 @@ class CurrentEntries(LiveTable):
         return winning_versions(entries, VERSION_COLUMNS)
 
     def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        self.table.replace(current_versions(journalled, VERSION_COLUMNS), dates)
+        self.table.replace(current_versions(journalled), dates)
 
 
 class DailySpend(LiveTable):
@@ -83,7 +93,7 @@ class DailySpend(LiveTable):
         return _winning_requests(logs, "model", "spend", "total_tokens")
 
     def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        days = current_versions(journalled, VERSION_COLUMNS).groupBy("date", "model")
+        days = current_versions(journalled).groupBy("date", "model")
         self.table.replace(days.agg(*totals("spend", "total_tokens"), F.count("*").alias("requests")), dates)
 
 
@@ -91,7 +101,7 @@ class SessionStats(LiveTable):
     """The rows of `session_stats`, partitioned by the date on which each session starts.
 
     Sessions span dates, so their totals are also kept per date. These fragments are all that is read of the
-    dates a batch does not touch.
+    dates a batch does not touch, and only of those dates that share a session with one that it does.
     """
 
     name = "sessions"
@@ -99,11 +109,22 @@ class SessionStats(LiveTable):
         session_id string, turns bigint, spend double, total_tokens bigint, user_alias string, model string,
         start_time timestamp, end_time timestamp, duration_min double, date date"""
 
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self._spans = SessionSpans(spark, f"{self.state_dir}/spans")
+
     def changes(self, logs: DataFrame) -> DataFrame:
         return _winning_requests(logs, "session_id", "user_alias", "model", "spend", "total_tokens", "end_time")
 
+    def apply(self, batch: DataFrame) -> None:
+        super().apply(self._spans.take_from(batch))
+
+    def journal_for(self, batch: DataFrame) -> Journal:
+        """It keeps a request's last version in each session, since a session also changes when a request leaves it."""
+        return version_journal(self.spark, f"{self.state_dir}/journal", batch, VERSION_COLUMNS, "session_id")
+
     def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        changed = session_fragments(current_versions(journalled, VERSION_COLUMNS), "date")
+        changed = session_fragments(current_versions(latest_versions(journalled, VERSION_COLUMNS)), "date")
         fragments = PartitionedTable(self.spark, f"{self.state_dir}/fragments", changed.schema)
         fragments.replace(changed, dates)
 
@@ -113,16 +134,21 @@ class SessionStats(LiveTable):
 
         # A changed session starts, and used to start, on a touched date or on the first of its other dates.
         stored = set(fragments.partitions())
-        elsewhere = of_sessions_in(journalled, stored - set(dates))
+        elsewhere = of_sessions_in(journalled, self._spans.around(dates, stored) - set(dates))
         starts = {*dates, *dates_in(elsewhere.groupBy("session_id").agg(F.min("date").alias("date")))}
         candidates = fragments.read(starts)
-        sessions = merge_fragments(candidates.unionByName(of_sessions_in(candidates, stored - starts)))
+        later = of_sessions_in(candidates, self._spans.around(starts, stored) - starts)
+        sessions = merge_fragments(candidates.unionByName(later))
         dated = sessions.withColumn("date", utc_date(F.col("start_time")))
         self.table.replace(dated.where(F.col("date").cast("string").isin(*starts)), starts)
 
 
 class FailureRate(LiveTable):
-    """Attempts and failures per model in five-minute intervals. Each retry is an attempt; a copy is not."""
+    """Attempts and failures per model in five-minute intervals. Each retry is an attempt; a copy is not.
+
+    The counts are kept in the stream's state, so the journal holds running totals and not entries, and a batch
+    costs the same however many entries its dates already have.
+    """
 
     name = "failure_rate"
     schema = """
@@ -132,23 +158,28 @@ class FailureRate(LiveTable):
 
     def changes(self, logs: DataFrame) -> DataFrame:
         start = F.col("start_time")
-        return logs.where(start.isNotNull()).select(
+        attempts = logs.where(start.isNotNull()).select(
             "log_id",
             interval_start(start, self.interval_seconds).alias("window_start"),
             model_label(F.col("model_raw")).alias("model"),
             is_failure().alias("failed"),
             utc_date(start).alias("date"),
         )
+        intervals = attempts.dropDuplicates(["log_id"]).groupBy("date", "window_start", "model")
+        return intervals.agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
+
+    def journal_for(self, batch: DataFrame) -> Journal:
+        def latest_totals(rows: DataFrame) -> DataFrame:
+            counts = [F.max(name).alias(name) for name in ("attempts", "failures")]
+            return rows.groupBy("date", "window_start", "model").agg(*counts)
+
+        return Journal(self.spark, f"{self.state_dir}/journal", batch.schema, latest_totals)
 
     def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        attempts, failures = F.count("*"), F.count_if("failed")
-        intervals = journalled.distinct().groupBy("date", "window_start", "model")
-        rates = intervals.agg(
-            attempts.alias("attempts"), failures.alias("failures"), percent(failures, attempts).alias("failure_pct")
-        )
-        self.table.replace(rates, dates)
+        self.table.replace(journalled.withColumn("failure_pct", percent(F.col("failures"), F.col("attempts"))), dates)
 
 
 def _winning_requests(logs: DataFrame, *columns: str) -> DataFrame:
     requests = entries_as_requests(usable_entries(logs))
-    return winning_versions(requests.select("request_id", *VERSION_COLUMNS, *columns), VERSION_COLUMNS)
+    versions = requests.select("request_id", *VERSION_COLUMNS, *columns)
+    return winning_versions(versions, VERSION_COLUMNS, with_spans="session_id" in columns)

@@ -2,39 +2,83 @@
 
 A new version can fall on another date than the one it replaces. The stream's state therefore keeps, beside
 the winner, the dates a request was seen on. A batch then knows which dates it changes without searching the
-stored history.
+stored history. In the same way it can keep the dates of each session.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.times import utc_date
 from meterline.operators.dedupe import keep_first
+from meterline.scratch import materialize
+from meterline.sinks.journal import Journal
+from meterline.sinks.parquet import Table
 
 
-def winning_versions(entries: DataFrame, version_columns: Sequence[str]) -> DataFrame:
+def winning_versions(entries: DataFrame, version_columns: Sequence[str], with_spans: bool = False) -> DataFrame:
     """A stream of the winner of each request in a batch, once for every `date` the request was seen on.
 
-    The winner is the entry that is greatest in `version_columns`. Copies collapse before the shuffle.
+    The winner is the entry that is greatest in `version_columns`. Copies collapse before the shuffle. `with_spans`
+    adds rows for `SessionSpans.take_from`. A stream may aggregate only once, so sessions are further keys of the
+    same aggregation.
     """
     others = [name for name in entries.columns if name not in ("request_id", *version_columns)]
-    return (
-        entries.groupBy("request_id")
-        .agg(
-            F.max(F.struct(*version_columns, *others)).alias("winner"),
-            F.collect_set(utc_date(F.col("start_time"))).alias("dates"),
-        )
-        .select("request_id", "winner.*", F.explode("dates").alias("date"))
+    version, date = F.struct(*version_columns, *others).alias("version"), utc_date(F.col("start_time")).alias("date")
+    keys = [F.col("request_id"), *([F.nullif("session_id", F.lit(""))] if with_spans else [])]
+    is_request = F.col("kind") == 0
+    states = (
+        entries.select(version, date, F.posexplode(F.array(*keys)).alias("kind", "key"))
+        .dropna(subset="key")
+        .groupBy("key", "kind")
+        .agg(F.max(F.when(is_request, F.col("version"))).alias("winner"), F.collect_set("date").alias("dates"))
+        .where(is_request | (F.size("dates") > 1))
     )
+    span = F.when(~is_request, F.struct(F.array_min("dates").alias("first"), F.array_max("dates").alias("last")))
+    return states.select(
+        F.col("key").alias("request_id"),
+        "winner.*",
+        F.explode_outer(F.when(is_request, F.col("dates"))).alias("date"),
+        *([span.alias("span")] if with_spans else []),
+    )
+
+
+def latest_versions(winners: DataFrame, version_columns: Sequence[str], *within: str) -> DataFrame:
+    """Of all `winning_versions` filed under a date, the last of each request."""
+    return keep_first(winners, ["date", "request_id", *within], [F.desc(name) for name in version_columns])
+
+
+def version_journal(
+    spark: SparkSession, path: str, winners: DataFrame, version_columns: Sequence[str], *within: str
+) -> Journal:
+    """A journal for rows like these `winning_versions`, of which the `latest_versions` count."""
+    return Journal(spark, path, winners.schema, lambda rows: latest_versions(rows, version_columns, *within))
 
 
-def current_versions(journalled: DataFrame, version_columns: Sequence[str]) -> DataFrame:
-    """The requests that now start on some dates, from all the `winning_versions` ever filed under those dates.
+def current_versions(journalled: DataFrame) -> DataFrame:
+    """The requests that now start on some dates, from the `latest_versions` filed under them.
 
-    A winner filed under a date other than its own says that the request has left that date. Rows that were
-    filed twice make no difference.
+    A winner filed under a date other than its own says that the request has left that date.
     """
-    latest = keep_first(journalled, ["date", "request_id"], [F.desc(name) for name in version_columns])
-    return latest.where(F.col("date") == utc_date(F.col("start_time")))
+    return journalled.where(F.col("date") == utc_date(F.col("start_time")))
+
+
+class SessionSpans:
+    """The distinct ranges of dates that sessions have spanned. The calendar bounds their number."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = Table(spark, path, "first date, last date")
+
+    def take_from(self, batch: DataFrame) -> DataFrame:
+        """Store the spans in a batch of `winning_versions`, and return its other rows."""
+        spans = batch.select("span.*").dropna().distinct()
+        if not (new_spans := materialize(spans.join(self._table.read(), spans.columns, "anti"))).isEmpty():
+            self._table.append(new_spans)
+        return batch.where(F.col("span").isNull()).drop("span")
+
+    def around(self, dates: Collection[str], among: Collection[str]) -> set[str]:
+        """Those of `among` on which a session that was seen on one of `dates` may have been seen."""
+        spans = self._table.read().select(F.col("first").cast("string"), F.col("last").cast("string")).collect()
+        crossing = [(first, last) for first, last in spans if any(first <= date <= last for date in dates)]
+        return {date for date in among if date in dates or any(first <= date <= last for first, last in crossing)}

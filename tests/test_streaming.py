@@ -1,9 +1,11 @@
 """Streams end in the batch result whatever the batches and their order, and across failures and restarts."""
 
+import json
 import random
 import time
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -102,6 +104,44 @@ def test_a_correction_leaves_its_old_date_and_no_other_date_is_rewritten(spark,
     assert untouched and files_under(tmp_path / job.name / "date=2026-03-03") == untouched
 
 
+def damage_files(output: Path, *dates: str) -> None:
+    """Make all data files of these dates unreadable, so that a job which opens one fails."""
+    files = [file for file in output.rglob("part-*") if any(day in file.parent.name for day in dates)]
+    assert files
+    for file in files:
+        file.write_bytes(b"deliberately damaged")
+
+
+@pytest.mark.parametrize("job", [spend.DailySpend, spend.SessionStats, spend.FailureRate])
+def test_a_spend_batch_opens_nothing_of_unrelated_dates(spark, tmp_path, job):
+    def entry(log_id: int, day: int) -> dict:
+        times = dict.fromkeys(["start_time", "end_time"], at(f"2026-03-0{day}"))
+        return {"log_id": log_id, "request_id": f"r{log_id}", "session_id": f"s{day // 2}", "spend": 1.0, **times}
+
+    live = job(spark, str(tmp_path / "out"))
+    land(tmp_path, "spend_logs", [entry(day, day) for day in range(1, 6)])
+    await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
+    damage_files(tmp_path / "out/state", "2026-03-01", "2026-03-02", "2026-03-03")
+    land(tmp_path, "spend_logs", [entry(9, 5)])
+    await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
+    assert_table_is_current(live, tmp_path)
+
+
+def test_a_request_batch_finds_its_session_without_opening_unrelated_dates(spark, tmp_path):
+    def run(*days: int) -> None:
+        calls = [{"start_time": f"2026-03-0{day}", "litellm_session_id": f"s{day // 2}"} for day in days]
+        bodies = [json.dumps({"id": call["start_time"], "kwargs": call}) for call in calls]
+        land(tmp_path, "request_logs", [{"blob_path": "logs/a.json", "body": body} for body in bodies])
+        await_all(*live.start(stream_table(spark, str(tmp_path), "request_logs"), every=None))
+
+    live = LiveRequests(spark, str(tmp_path / "out"))
+    run(1, 2, 3, 4)
+    damage_files(tmp_path / "out", "2026-03-01", "2026-03-02", "2026-03-03")
+    run(5, 6)
+    labels = live.table.read(["2026-03-04", "2026-03-05", "2026-03-06"]).select("request_label", "session_label")
+    assert dict(labels.collect()) == {"req_00004": "sess_0003", "req_00005": "sess_0003", "req_00006": "sess_0004"}
+
+
 def test_live_requests_keep_their_labels(spark, tmp_path):
     def run() -> list[dict]:
         live = LiveRequests(spark, output, frame_of(spark, "user_map", tables["user_map"]))
