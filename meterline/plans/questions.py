@@ -1,131 +1,117 @@
 """The pseudonymised usage summary, and answers to plain-English questions drawn from it.
 
-A language model is shown a digest of the summary, never a request or a real identity.
+A language model is shown statistics under labels, never a request or a real identity.
 """
 
-import json
-import urllib.request
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.arithmetic import round_half_even, total
+from meterline.concurrency import run_together
+from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
 from meterline.metrics.summary import PER_USER_METRICS, SUMMARY_COLUMNS, SUMMARY_SHAPES, usage_summary
 from meterline.operators.literals import literal_rows
+from meterline.plans.paged_answers import LanguageModel, answer_from_pages
 from meterline.privacy.pseudonyms import USER, LabelMap, with_labels
 from meterline.scratch import materialize
-from meterline.sinks.json_document import Shape, write_json_document
+from meterline.sinks.json_document import write_json_document
 
-# Takes the instructions and the prompt, and returns the answer.
-LanguageModel = Callable[[str, str], str]
-Digest = dict[str, Any]
+SUMMARY_FILE = "usage_summary.json"
+NO_REQUESTS = "The view holds no requests."
 
-INSTRUCTIONS = (
-    "You help a team understand its use of language models. Rely only on the statistics you are given, "
-    "quote the figures behind each claim, and say so if they cannot settle the question. "
-    "Reply in one short paragraph."
-)
-# A prompt has a fixed budget, so it names this many top spenders and adds up all other users.
-USERS_IN_PROMPT = 200
+# The statistics that have a row per user or per day, and so may not fit one prompt.
+_DETAILS = (*PER_USER_METRICS, "spending_spikes", "cache_trend")
 
 
-def summarise(requests: DataFrame, users: LabelMap, view: View = View()) -> DataFrame:
-    """The `usage_summary` of a view. Users go by their labels, in the view as in the result."""
-    requests = materialize(requests.select("start_time", *SUMMARY_COLUMNS))
-    labelled = with_labels(requests, {USER: users.extend(requests)}).withColumn(USER.raw, F.col(USER.label))
-    return materialize(usage_summary(view.of(labelled)))
+class StockAnswer(NamedTuple):
+    """A `sentence` about the row of a `metric` with the greatest value, or with the least if `sign` is -1.
 
+    It is a printf format of that row's item, day and value, the metric's number of rows and its change per day.
+    """
 
-def write_summary(summary: DataFrame, document_dir: str) -> None:
-    """Write summary rows as one JSON document to a new folder."""
-    write_json_document(summary, SUMMARY_SHAPES, document_dir)
-
-
-def digest_of(summary: DataFrame, max_users: int = USERS_IN_PROMPT) -> Digest:
-    """The summary document at a bounded size: `other_users` totals all but the `max_users` top spenders."""
-    metric, item = F.col("metric"), F.col("item")
-    spenders = summary.where(metric == "spend_by_user").orderBy(F.desc("value"), item)
-    is_left_out = metric.isin(*PER_USER_METRICS) & ~item.isin([row["item"] for row in spenders.take(max_users)])
-    rows = sorted(summary.where(~is_left_out).select("metric", "item", "value").collect(), key=lambda row: row[:2])
-
-    digest: Digest = {}
-    for name, shape in SUMMARY_SHAPES.items():
-        values = {row["item"]: row["value"] for row in rows if row["metric"] == name}
-        forms = {Shape.NUMBER: values.get(""), Shape.TEXT: min(values, default=None), Shape.LIST: list(values)}
-        digest[name] = forms.get(shape, values)
-    others = summary.where(is_left_out).agg(
-        F.count_if(metric == "users").alias("users"),
-        round_half_even(total(F.when(metric == "spend_by_user", F.col("value"))), 6).alias("spend_usd"),
-        total(F.when(metric == "requests_by_user", F.col("value"))).alias("requests"),
-    )
-    return {**digest, "other_users": others.first().asDict()}
-
-
-def _leader(metric: str, sentence: str) -> Callable[[Digest], str]:
-    def answer(digest: Digest) -> str:
-        item = max(digest[metric], key=digest[metric].get)
-        return sentence.format(item=item, value=digest[metric][item], **digest)
-
-    return answer
-
-
-# Frequent questions, which a lookup in the digest answers even without a language model.
-STOCK_ANSWERS: dict[str, Callable[[Digest], str]] = {
-    "Which user has the highest spend?": _leader(
-        "spend_by_user", "{item} spent ${value:,.2f} of ${total_spend_usd:,.2f} from {period}."
-    ),
-    "Which model costs us most?": _leader("spend_by_model", "{item}: ${value:,.2f} of ${total_spend_usd:,.2f}."),
-    "On which date did spend peak?": _leader("daily_spend_top20", "On {item}, at ${value:,.2f}."),
-    "Which weekday has the most requests?": _leader(
-        "requests_by_dow", "{item}, with {value:,.0f} of {total_requests:,.0f} requests."
+    metric: str
+    sentence: str
+    sign: int = 1
+    without_rows: str = "The statistics do not tell."
+
+
+# Frequent questions, which the statistics answer even without a language model.
+STOCK_ANSWERS = {
+    "Which user has the highest spend?": StockAnswer("top_spender", "%1$s spent $%3$,.2f."),
+    "Which model gives the most for its price?": StockAnswer("best_value_model", "%1$s: %3$,.0f tokens per dollar."),
+    "Did anyone's spend jump?": StockAnswer(
+        "spending_spikes", "Yes, %4$,d times; most that of %1$s on %2$s, to %3$,.1f times the usual.", 1, "No."
     ),
-    "How often do requests fail?": "{failure_rate_pct}% of {total_requests:,.0f} requests failed.".format_map,
-    "What does the prompt cache save?": (
-        "It served {cache_read_tokens:,.0f} tokens and saved ${cache_savings_usd:,.2f}.".format_map
+    "How is the cache rate developing?": StockAnswer(
+        "cache_trend", "By %5$+.2f points a day over %4$,d days; it peaked at %3$.1f%% on %2$s."
     ),
+    "Which weekday has the most requests?": StockAnswer("busiest_day", "%1$s, with %3$,.0f requests."),
+    "Who works most efficiently?": StockAnswer("most_efficient", "%1$s, with a score of %3$.1f out of 100."),
+    "Who has the worst cache rate?": StockAnswer("cache_pct_by_user", "%1$s, with %3$.1f%%.", -1),
+    "Which model costs us most?": StockAnswer("spend_by_model", "%1$s: $%3$,.2f."),
+    "On which date did spend peak?": StockAnswer("daily_spend_top20", "On %1$s, at $%3$,.2f."),
+    "How often do requests fail?": StockAnswer("failure_rate_pct", "%3$.2f%% of the requests failed."),
+    "What does the prompt cache save?": StockAnswer("cache_savings_usd", "It saved $%3$,.2f."),
 }
 
 
-def ask(summary: DataFrame, questions: Sequence[str], model: LanguageModel | None = None) -> DataFrame:
-    """One row per question: the `answer`, who gave it, and the `prompt` that a model gets for it.
+def labelled_view(requests: DataFrame, users: LabelMap, view: View = View()) -> DataFrame:
+    """The stored requests of a view. Users go by their labels, in the view as in the result."""
+    requests = materialize(requests.select("start_time", "completion_tokens", *SUMMARY_COLUMNS))
+    labelled = with_labels(requests, {USER: users.extend(requests)}).withColumn(USER.raw, F.col(USER.label))
+    return materialize(view.of(labelled).drop(USER.label))
+
+
+def summarise(requests: DataFrame) -> DataFrame:
+    """The stored `usage_summary` of a `labelled_view`."""
+    return materialize(usage_summary(requests))
+
+
+def write_summary(summary: DataFrame, document_dir: str) -> None:
+    """Write summary rows as one JSON document, the new file `SUMMARY_FILE` in a folder."""
+    write_json_document(summary, SUMMARY_SHAPES, f"{document_dir}/{SUMMARY_FILE}")
+
+
+def ask(requests: DataFrame, questions: Sequence[str], model: LanguageModel | None = None) -> DataFrame:
+    """For each `question` about a `labelled_view`, its `position` among them, the `answer` and who gave it.
 
-    `answered_by` is `model` if there is one. Otherwise it is `summary` for the `STOCK_ANSWERS`, and other
-    questions stay unanswered.
+    `answered_by` is `model` if there is one; it sees the whole summary and all `example_facts`, page by page.
+    Otherwise it is `summary` for the `STOCK_ANSWERS`, and other questions stay unanswered.
     """
-    digest = digest_of(summary)
-    statistics = json.dumps(digest, separators=(",", ":"))
-    rows = []
-    for question in questions:
-        prompt = f"Usage statistics of the selected requests, as JSON:\n{statistics}\n\nQuestion: {question}"
-        answer = source = None
-        if model:
-            answer, source = model(INSTRUCTIONS, prompt), "model"
-        elif not digest["total_requests"]:
-            answer, source = "The view holds no requests.", "summary"
-        elif question in STOCK_ANSWERS:
-            answer, source = STOCK_ANSWERS[question](digest), "summary"
-        rows.append((question, answer, source, prompt))
-    return literal_rows(summary.sparkSession, rows, "question string, answer string, answered_by string, prompt string")
-
-
-@dataclass(frozen=True)
-class ChatEndpoint:
-    """A `LanguageModel` behind a chat-completions URL, such as that of the proxy whose logs are analysed."""
-
-    url: str
-    model: str
-    api_key: str | None = field(default=None, repr=False)
-    timeout_seconds: float = 60
-
-    def __call__(self, instructions: str, prompt: str) -> str:
-        messages = [{"role": "system", "content": instructions}, {"role": "user", "content": prompt}]
-        body = json.dumps({"model": self.model, "messages": messages}).encode()
-        request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
-        if self.api_key:
-            request.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+    spark = requests.sparkSession
+    summary, facts = run_together(spark, lambda: summarise(requests), lambda: materialize(example_facts(requests)))
+    statistics = facts.toDF("metric", "item", "day", "value").unionByName(summary.withColumn("day", F.lit("")))
+    asked = literal_rows(spark, list(enumerate(questions, 1)), "position int, question string")
+    if model:
+        is_detail = F.col("metric").isin(*_DETAILS)
+        overview, details = (_as_lines(statistics.where(part)) for part in (~is_detail, is_detail))
+        answers = answer_from_pages(asked, overview, details, model)
+    else:
+        answers = _stock_answers(statistics)
+    signed = answers.withColumn("answered_by", F.lit("model" if model else "summary"))
+    return asked.join(signed, "question", "left").select("position", "question", "answer", "answered_by")
+
+
+def _as_lines(statistics: DataFrame) -> DataFrame:
+    """A `line` for each item and day, with all its metrics."""
+    figures = F.array_join(F.sort_array(F.collect_list(F.concat_ws("=", "metric", "value"))), ", ")
+    return statistics.groupBy("item", "day").agg(F.trim(F.concat_ws(" ", "item", "day", figures)).alias("line"))
+
+
+def _stock_answers(statistics: DataFrame) -> DataFrame:
+    value = F.col("value")
+    is_empty = F.max(F.when(F.col("metric") == "total_requests", value)) == 0
+
+    def answer(stock: StockAnswer) -> Column:
+        counts = (F.col("metric") == stock.metric) & value.isNotNull()
+        row = F.min(F.when(counts, F.struct((value * -stock.sign).alias("order"), "item", "day", "value")))
+        trend = F.regr_slope(F.when(counts, value), F.unix_date(F.col("day").try_cast("date")))
+        parts = [row["item"], row["day"], row["value"], F.count_if(counts), F.coalesce(trend, F.lit(0.0))]
+        sentence = F.printf(F.lit(stock.sentence), *parts)
+        return F.when(is_empty, NO_REQUESTS).when(row.isNull(), stock.without_rows).otherwise(sentence)
+
+    pairs = [part for question, stock in STOCK_ANSWERS.items() for part in (F.lit(question), answer(stock))]
+    return statistics.agg(F.create_map(*pairs).alias("all")).select(F.explode("all").alias("question", "answer"))

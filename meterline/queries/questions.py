@@ -1,19 +1,25 @@
 """The usage summary of the spend logs, and questions about it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
 from meterline.plans import questions
+from meterline.plans.paged_answers import LanguageModel
 from meterline.privacy.pseudonyms import user_map_in
 from meterline.queries.inputs import WITH_LABELLED_REQUESTS, requests_in
 from meterline.queries.time_patterns import QUARTER
 from meterline.scratch import new_folder
 from meterline.sources.tables import read_table
 
+FIRST_QUARTER = View(*QUARTER)
+
 
 def usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nineteen pseudonymised metrics, written as one JSON document and returned as rows."""
-    summary = _summary(spark, data_dir, View())
+    summary = questions.summarise(_labelled_view(spark, data_dir, View()))
     questions.write_summary(summary, new_folder(spark, "summary"))
     return summary
 
@@ -48,12 +54,22 @@ UNION ALL (
     GROUP BY date ORDER BY sum(spend) DESC, date LIMIT 20)"""
 
 
-def ask_the_data(spark: SparkSession, data_dir: str, model: questions.LanguageModel | None = None) -> DataFrame:
-    """Answers to the stock questions about the first quarter of 2026, from `model` if one is given."""
-    summary = _summary(spark, data_dir, View(*QUARTER))
-    return questions.ask(summary, list(questions.STOCK_ANSWERS), model)
+def ask_the_data(
+    spark: SparkSession,
+    data_dir: str,
+    asked: Sequence[str] = tuple(questions.STOCK_ANSWERS),
+    view: View = FIRST_QUARTER,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Answers to questions about a view, by default the stock ones about the first quarter of 2026."""
+    return questions.ask(_labelled_view(spark, data_dir, view), asked, model)
+
+
+def answer_example_questions(spark: SparkSession, data_dir: str, view: View = FIRST_QUARTER) -> DataFrame:
+    """Under pseudonyms: top spender, best-value model, spikes, cache trend, busiest weekday, most efficient user."""
+    return example_facts(_labelled_view(spark, data_dir, view))
 
 
-def _summary(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+def _labelled_view(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
     users = user_map_in(spark, new_folder(spark, "users"), read_table(spark, data_dir, "user_map"))
-    return questions.summarise(requests_in(spark, data_dir), users, view)
+    return questions.labelled_view(requests_in(spark, data_dir), users, view)
