@@ -8,17 +8,21 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
 from meterline.plans import etl, questions, spend_load
+from meterline.plans.backfill import backfill_requests
 from meterline.plans.dashboard import publish_dashboard
 from meterline.plans.finetune_export import export_conversations
 from meterline.plans.lake import Lake
+from meterline.plans.paged_answers import ChatEndpoint
 from meterline.plans.request_load import load_requests
 from meterline.plans.tool_report import publish_tool_report
 from meterline.privacy.pseudonyms import LabelMap, reveal_user_spend, user_map_in
 from meterline.queries.catalogue import QUERIES
-from meterline.scratch import scratch_scope
+from meterline.scratch import materialize, scratch_scope
 from meterline.session import build_session
 from meterline.sources.folders import Container
 from meterline.sources.line_sources import FileLines, LineSource, TableLines
@@ -55,9 +59,14 @@ class Run:
             return FileLines(Container(self.spark, self.options.container))
         return TableLines(self.spark, self.options.tables)
 
+    def spend_lines(self) -> DataFrame:
+        if self.options.container:
+            return Container(self.spark, self.options.container).lines(F.lit(True), folders=[""])
+        return read_table(self.spark, self.options.tables, "spend_lines")
+
     def spend_logs(self) -> DataFrame:
         if self.options.container:
-            return spend_logs_from_lines(self.line_source().lines())
+            return materialize(spend_logs_from_lines(self.spend_lines()))
         return read_table(self.spark, self.options.tables, "spend_logs")
 
     def known_users(self) -> DataFrame | None:
@@ -74,8 +83,8 @@ class Run:
     def user_map(self) -> LabelMap:
         return user_map_in(self.spark, self.options.output, self.known_users())
 
-    def summary(self) -> DataFrame:
-        return questions.summarise(requests_from_spend_logs(self.spend_logs()), self.user_map(), self.view())
+    def labelled_view(self) -> DataFrame:
+        return questions.labelled_view(requests_from_spend_logs(self.spend_logs()), self.user_map(), self.view())
 
     def time(self) -> datetime:
         return self.options.run_time or datetime.now(UTC)
@@ -115,6 +124,16 @@ def _load_spend(run: Run) -> None:
     spend_load.publish_usage_cube(requests, run.options.output)
 
 
+def _load_export(run: Run) -> None:
+    """Load the JSONL lines of a spend-log export into the request table."""
+    spend_load.load_spend_lines(run.spend_lines(), run.options.output)
+
+
+def _backfill(run: Run) -> DataFrame:
+    """Merge the JSONL lines of a spend-log export into the table of load-requests, keeping all its labels."""
+    return backfill_requests(run.spend_lines(), run.options.output).groupBy("change").count()
+
+
 def _anonymize_spend(run: Run) -> None:
     """Write the flat spend logs' requests under pseudonyms."""
     spend_load.share_requests(requests_from_spend_logs(run.spend_logs()), run.options.output, run.known_users())
@@ -129,28 +148,34 @@ def _follow_spend(run: Run) -> None:
 
 def _summary(run: Run) -> None:
     """Write the pseudonymised usage summary of a view as JSON."""
-    questions.write_summary(run.summary(), run.options.save)
+    questions.write_summary(questions.summarise(run.labelled_view()), run.options.save)
 
 
 def _ask(run: Run) -> DataFrame:
     """Answer questions about a view, through a language model if an endpoint is given."""
     model = None
     if run.options.endpoint:
-        model = questions.ChatEndpoint(*run.options.endpoint, api_key=os.environ.get(API_KEY_VARIABLE))
+        model = ChatEndpoint(*run.options.endpoint, api_key=os.environ.get(API_KEY_VARIABLE))
     asked = run.options.question or list(questions.STOCK_ANSWERS)
-    return questions.ask(run.summary(), asked, model).drop("prompt")
+    return questions.ask(run.labelled_view(), asked, model).orderBy("position")
+
+
+def _facts(run: Run) -> None:
+    """Save a view's top spender, best-value model, spikes, cache trend, busiest weekday and most efficient user."""
+    example_facts(run.labelled_view()).write.parquet(run.options.save)
 
 
 def _etl(run: Run) -> DataFrame:
     """Build the five conversation tables from all JSONL lines."""
-    return etl.run_etl(run.line_source().lines(), run.options.output, run.time())
+    return etl.load_source(run.line_source(), run.lake(), run.time())
 
 
 def _catch_up(run: Run) -> DataFrame:
-    """The daily run: add the files that the watermark passed over, then those named after it."""
+    """The daily run: add the files that the watermark passed over or has not reached, and reread changed ones."""
     source, lake, now = run.line_source(), run.lake(), run.time()
     etl.repair_late_files(source, lake, now).show(ROWS_SHOWN)
-    return etl.catch_up(source, lake, now)
+    etl.catch_up(source, lake, now).show(ROWS_SHOWN, truncate=False)
+    return etl.recover_grown_files(source, lake, now)
 
 
 def _follow(run: Run) -> None:
@@ -204,7 +229,7 @@ def _tables_option(parser: Parser) -> None:
 def _input_options(parser: Parser, required: bool = True) -> None:
     either = parser.add_mutually_exclusive_group(required=required)
     either.add_argument("--tables", help=TABLES_HELP)
-    either.add_argument("--container", help="root of the log files, with logs/ or raw/ below it")
+    either.add_argument("--container", help="root of the log files, with logs/, raw/ or an export below it")
 
 
 def _output_option(parser: Parser) -> None:
@@ -268,10 +293,13 @@ def build_parser() -> Parser:
     command("reveal", _reveal, _output_option)
 
     command("load-spend", _load_spend, _input_options, _output_option)
+    command("load-export", _load_export, _input_options, _output_option)
+    command("backfill", _backfill, _input_options, _output_option)
     command("anonymize-spend", _anonymize_spend, _labelling_options)
     follow_spend = command("follow-spend", _follow_spend, _tables_option, _output_option, _stream_options)
     follow_spend.add_argument("--keep", nargs="+", choices=LIVE_TABLES, default=list(LIVE_TABLES))
     command("summary", _summary, _labelling_options, _view_options, _save_option)
+    command("facts", _facts, _labelling_options, _view_options, _save_option)
     ask = command("ask", _ask, _labelling_options, _view_options)
     ask.add_argument("--question", action="append", help="may be repeated (default: the stock questions)")
     ask.add_argument(

@@ -8,7 +8,7 @@ import pytest
 
 from meterline.cli import main
 from tests.support.compare import only_row
-from tests.support.tables import at, write_files
+from tests.support.tables import at, files_under, write_files
 
 
 @pytest.fixture
@@ -71,6 +71,34 @@ def test_a_stream_takes_over_from_a_batch_run_however_old_a_file_looks(run, stor
     assert (session["total_requests"], session["total_messages"]) == (2, 2)
 
 
+def test_the_daily_run_recovers_files_that_grew_after_the_stream_had_read_them(run, store, table, tmp_path):
+    write_files(tmp_path / "box", {"raw/2026-04-01/a.jsonl": json.dumps(call(10, "first"))[:20]})
+    store("raw/2026-04-01/empty.jsonl")
+    store("raw/2026-04-02/b.jsonl", call(30, "next day"))
+    run("follow", "--once")
+    untouched = files_under(tmp_path / "out/messages/date=2026-04-02")
+
+    store("raw/2026-04-01/a.jsonl", call(10, "first"), call(20, "first", "second"))
+    store("raw/2026-04-01/empty.jsonl", call(25, "third"))
+    run("catch-up")
+    assert sorted(row.content for row in table("messages").collect()) == ["first", "next day", "second", "third"]
+    assert table("model_responses").count() == 4 and table("quarantine").count() == 0
+    assert files_under(tmp_path / "out/messages/date=2026-04-02") == untouched
+
+    written = files_under(tmp_path / "out")
+    run("catch-up")
+    assert files_under(tmp_path / "out") == written
+
+
+def test_an_undated_file_keeps_the_date_of_its_first_run(run, store, table):
+    store("raw/0-import.jsonl", call(10, "imported"))
+    run("catch-up", "--run-time", "2026-04-01T12:00")
+    store("raw/2026-04-02/a.jsonl", call(20, "new"), landed_at="2026-04-02")
+    run("catch-up", "--run-time", "2026-04-02T12:00")
+    stored = sorted(table("messages").select("date", "content").collect())
+    assert stored == [(date(2026, 4, 1), "imported"), (date(2026, 4, 2), "new")]
+
+
 def test_export(run, store, tmp_path):
     store("raw/2026-04-01/100.jsonl", {**call(10, "question"), "choices": [{"message": {"content": "answer"}}]})
     run("export", "--save", str(tmp_path / "export"))
@@ -109,8 +137,7 @@ def test_flat_lines_are_loaded_summarised_and_asked_about(run, store, table, tmp
     assert table("quarantine").count() == table("usage_cube").count() == 1
 
     run("summary", "--users", "user_001", "--save", str(tmp_path / "summary"))
-    (part,) = (tmp_path / "summary").glob("part-*")
-    assert json.loads(part.read_text())["spend_by_user"] == {"user_001": 2.5}
+    assert json.loads((tmp_path / "summary/usage_summary.json").read_text())["spend_by_user"] == {"user_001": 2.5}
     run("ask")
     assert "user_001 spent $2.50" in capsys.readouterr().out
 
