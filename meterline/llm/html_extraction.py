@@ -19,6 +19,9 @@ from meterline.llm.words import chunks
 # Elements that are a part of an article rather than one.
 ARTICLE_PARTS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure table thead tbody tfoot tr".split())
 
+# An article element without the page's title and with less than this share of its text is a teaser.
+MIN_ARTICLE_SHARE = 0.25
+
 # A part of the page unlike the densest one is content only with this share of its density sum.
 MIN_SHARE_OF_DENSEST = 0.5
 
@@ -53,7 +56,7 @@ def main_text(html: str | None) -> str:
     candidates = [node for node in nodes if node.tag and node.chars and not node.is_furniture]
     if not candidates:
         return ""
-    densest = max(candidates, key=lambda node: node.density_sum)
+    densest = max(_possible_articles(nodes, candidates), key=lambda node: node.density_sum)
     threshold = min(node.density for node in densest.path_to_body())
     content = _content_roots(candidates, densest, threshold)
 
@@ -71,6 +74,10 @@ def _measure_densities(nodes: list[Node]) -> None:
         node.parent.link_chars += node.link_chars
         node.parent.tags += node.tags + bool(node.tag)
         node.parent.links += node.links
+        if node.text and not node.is_furniture:
+            node.blocks, node.prose = 1, node.chars - node.link_chars
+        node.parent.blocks += node.blocks
+        node.parent.prose += node.prose
     page_link_share = nodes[0].link_chars / max(1, nodes[0].chars)
     for node in nodes:
         if node.chars and not node.is_furniture:
@@ -87,12 +94,33 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(link_freedom, math.log(max(1, link_weight) + math.e))
 
 
+def _possible_articles(nodes: list[Node], candidates: list[Node]) -> list[Node]:
+    """The elements inside the articles that the page declares, unless those are mere teasers.
+
+    Otherwise all but the wrappers, which have no paragraph of their own and most of their text in one child. The
+    many small neighbours of a short article would else add up to more than it.
+    """
+    titled = set(next((node for node in candidates if node.tag == "h1"), nodes[0]).path_to_body())
+    declared: dict[Node, None] = {}
+    for node in candidates:
+        is_substantial = node in titled or node.prose >= MIN_ARTICLE_SHARE * nodes[0].prose
+        if node.parent in declared or (node.is_article and is_substantial):
+            declared[node] = None
+    if declared:
+        return list(declared)
+    bulks = (node for node in candidates[1:] if node.blocks > 1 and 2 * node.prose > node.parent.prose)
+    wrappers = {node.parent for node in bulks if node.tag not in ARTICLE_PARTS | {"section"}}
+    wrappers -= {node.parent for node in nodes if node.prose and node.tag in ("", "p")}
+    return [node for node in candidates if node not in wrappers]
+
+
 def _content_roots(candidates: list[Node], densest: Node, threshold: float) -> set[Node]:
     """The article that the page declares around the densest node, or else all subtrees that pass the threshold."""
     if declared := next((node for node in densest.path_to_body() if node.is_article), None):
         return {declared}
 
     main = next(node for node in densest.path_to_body() if node.tag not in ARTICLE_PARTS)
+    kind = (main.tag, main.classes) if main.classes or main.tag == "section" else None
     path = set(main.path_to_body())
     roots, dense = {main}, set(path)
     for node in candidates:
@@ -101,7 +129,7 @@ def _content_roots(candidates: list[Node], densest: Node, threshold: float) -> s
             roots.add(node)
         elif node not in path and node.parent in dense and node.density >= threshold:
             dense.add(node)
-            continues_main = is_beside and main.classes and (node.tag, node.classes) == (main.tag, main.classes)
+            continues_main = is_beside and (node.tag, node.classes) == kind
             if continues_main or node.density_sum >= MIN_SHARE_OF_DENSEST * densest.density_sum:
                 roots.add(node)
     return roots

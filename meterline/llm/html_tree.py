@@ -56,6 +56,9 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    # Runs of text, and their characters outside links, leaving out furniture.
+    blocks: int = 0
+    prose: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
