@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ class SubwordClassifier:
             logits, bias = model.value
             for texts in batches:
                 for words in map(split_words, chunks(texts)):
-                    rows = list(_softmax(_Ngrams.of(words, len(logits)).averages(logits) + bias))
+                    rows = list(_softmax(Ngrams.of(words, len(logits)).averages(logits) + bias))
                     columns = [pa.array(rows, pa.list_(pa.float64())), pa.array(np.diff(words.bounds))]
                     yield pa.StructArray.from_arrays(columns, ["probabilities", "words"])
 
@@ -96,7 +97,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     def ngram_bag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for words in map(split_words, chunks(texts)):
-                ngrams = _Ngrams.of(words, training.buckets)
+                ngrams = Ngrams.of(words, training.buckets)
                 bags = [_thinned(*ngrams.bag(span), training) for span in words.spans()]
                 yield pa.array(bags, pa.struct({"buckets": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())}))
 
@@ -154,7 +155,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-class _Ngrams(NamedTuple):
+class Ngrams(NamedTuple):
     """The buckets of the n-grams of some texts.
 
     `singles` and `pairs` have an entry per word. `subwords` has a row per n-gram length and a column per character
@@ -169,7 +170,7 @@ class _Ngrams(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, buckets: int) -> "_Ngrams":
+    def of(cls, words: Words, buckets: int) -> "Ngrams":
         def bucket(hashes: np.ndarray) -> np.ndarray:
             return ((hashes >> 32) * (buckets - _RESERVED) >> 32).astype(np.int32) + _RESERVED
 
@@ -179,9 +180,9 @@ class _Ngrams(NamedTuple):
         pairs = np.where(previous == hashes, _DOUBLED_WORD, bucket(chain_hashes(previous, hashes)))
 
         # A blank marks each end of a word.
-        marked = "".join([f" {word} " for word in words.vocabulary])
+        marked = "".join([f" {word} " for word in words.vocabulary.to_numpy(zero_copy_only=False)])
         characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        lengths = np.fromiter(map(len, words.vocabulary), np.int64) + 2
+        lengths = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64) + 2
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         room = np.repeat(bounds[1:], lengths) - np.arange(len(characters))
         runs, subwords = characters, []

@@ -1,9 +1,9 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
+import os
+import struct
 from collections.abc import Iterator
-from itertools import islice
 from pathlib import Path
-from struct import pack
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,55 +11,98 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterline.llm.words import chunks, split_words
+from meterline.llm.words import Words, chunks, split_words
 
 BYTES_PER_ID = 4
 
-# A task remembers the ids of this many words, in about 70 MB.
-REMEMBERED_WORDS = 500_000
+# A distinct word is encoded once per this much text, and this much of a vocabulary is held as Python strings.
+BLOCK_BYTES = 32 * 1024 * 1024
+VOCABULARY_BYTES = 256 * 1024
+
+_CLOSING_PUNCTUATION = r"([a-z])([,.])$"
+_PROBE = " It's one,  two.\n\n3 4\t!\r?\vFive\fsix's. camelCase Größe İ ΟΔΟΣ "
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> Column:
     """The ids of `text` and then `end_id`, as BINARY of little-endian unsigned 32-bit numbers.
 
-    No other special token is added. The file is read where this is called and sent to the executors.
+    No other special token is added. The file is read where this is called and sent to the executors. A tokenizer
+    that proves to drop white space and to split off punctuation sees each distinct word only once, which is several
+    times faster; any other gets the texts themselves.
     """
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encode = _Encoder.word_by_word if _Encoder(definition.value).is_word_based() else _Encoder.text_by_text
+    ending = _packed([end_id])
 
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = _Encoder(definition.value)
         for texts in batches:
-            for chunk in chunks(texts):
-                yield pc.binary_join_element_wise(encoder.encode(chunk), _packed([end_id]), b"")
+            for block in chunks(texts, BLOCK_BYTES):
+                for ids in encode(encoder, block):
+                    yield pc.binary_join_element_wise(ids, ending, b"")
+                pa.default_memory_pool().release_unused()
 
     return tokenize(text)
 
 
+class _Encoder:
+    """Two ways from texts to their ids, each of which yields them in consecutive parts."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._letter_forms = {ord(letter): form for letter in _LETTERS if (form := self._inside_a_word(letter))}
+        self._plain_letters = frozenset(map(chr, self._letter_forms))
+
+    def is_word_based(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, _LETTERS, *added])])
+        return list(self.word_by_word(probe)) == list(self.text_by_text(probe))
+
+    def text_by_text(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for chunk in chunks(texts):
+            yield pa.array([self._encode_text(text) for text in chunk.to_pylist()], pa.binary())
+
+    def word_by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Each chunk is spelled from its vocabulary, and all those vocabularies from one of bare words."""
+        parts = [split_words(chunk) for chunk in chunks(texts)]
+        written = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        bare = split_words(pc.replace_substring_regex(written.dictionary, _CLOSING_PUNCTUATION, r"\1 \2"))
+        encoded = [
+            pa.array(map(self._encode_word, words.to_numpy(zero_copy_only=False)), pa.binary())
+            for words in chunks(bare.vocabulary, VOCABULARY_BYTES)
+        ]
+        ids, first = _spell(bare, pa.concat_arrays(encoded)), 0
+        for part in parts:
+            yield _spell(part, ids.take(written.indices.slice(first, len(part.vocabulary))))
+            first += len(part.vocabulary)
+
+    def _encode_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        """A word of plain letters needs no splitting, so it goes straight to the tokenizer's model."""
+        if not self._plain_letters.issuperset(word):
+            return self._encode_text(word)
+        return _packed([token.id for token in self._model.tokenize(word.translate(self._letter_forms))])
+
+    def _inside_a_word(self, letter: str) -> str | None:
+        """What the model is given for this letter, unless the tokenizer splits a word there."""
+        word, normalizer, splitter = f"a{letter}a", self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word) if splitter else []
+        return pieces[0][0][1:-1] if len(pieces) == 1 else None
+
+
 def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Encoder:
-    """Encodes each distinct word only once if the tokenizer drops white space, and whole texts otherwise."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        probe = " It's one,  two\n\n3 4\t!\r?\vfive\fsix "
-        self._drops_white_space = self._each([probe]) == [b"".join(self._each(probe.split()))]
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._drops_white_space:
-            return pa.array(self._each(texts.to_pylist()), pa.binary())
-        words = split_words(texts)
-        unknown = [word for word in words.vocabulary if word not in self._known]
-        fresh = dict(zip(unknown, self._each(unknown), strict=True))
-        encoded = pa.array([fresh[word] if word in fresh else self._known[word] for word in words.vocabulary], "binary")
-        self._known.update(islice(fresh.items(), REMEMBERED_WORDS - len(self._known)))
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, encoded.take(words.ids)), b"")
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        return [_packed(result.ids) for result in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _spell(words: Words, vocabulary_ids: pa.Array) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, vocabulary_ids.take(words.ids)), b"")

@@ -16,13 +16,13 @@ CHUNK_BYTES = 2 * 1024 * 1024
 class Words(NamedTuple):
     """Text `i` consists of the `vocabulary` entries `ids[bounds[i]:bounds[i + 1]]`."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     ids: np.ndarray
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each entry of `ids`."""
-        digests = map(xxhash.xxh3_64_intdigest, map(str.encode, self.vocabulary))
+        digests = map(xxhash.xxh3_64_intdigest, self.vocabulary.cast("binary").to_numpy(zero_copy_only=False))
         return np.fromiter(digests, np.uint64, len(self.vocabulary))[self.ids]
 
     def spans(self) -> Iterator[slice]:
@@ -30,10 +30,10 @@ class Words(NamedTuple):
         return (slice(start, end) for start, end in pairwise(self.bounds.tolist()))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `CHUNK_BYTES`, with nulls made empty. No text is cut."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about that size, with nulls made empty. No text is cut."""
     texts = texts.fill_null("")
-    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
     cuts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1).tolist(), len(texts)]
     return (texts[start:end] for start, end in pairwise(cuts))
 
@@ -45,8 +45,7 @@ def split_words(texts: pa.Array) -> Words:
     is_word = pc.binary_length(parts).to_numpy() > 0
     words = parts.filter(is_word).dictionary_encode()
     words_before = np.concatenate([[0], np.cumsum(is_word)])
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(vocabulary, words.indices.to_numpy(), words_before[lists.offsets.to_numpy()])
+    return Words(words.dictionary, words.indices.to_numpy(), words_before[lists.offsets.to_numpy()])
 
 
 def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
