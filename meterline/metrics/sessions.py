@@ -23,11 +23,11 @@ def session_fragments(requests: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def merge_fragments(fragments: DataFrame) -> DataFrame:
+def merge_fragments(fragments: DataFrame, *within: str) -> DataFrame:
     """Whole sessions from their fragments. Those without an end, or ending before they start, are dropped."""
     opening, end = F.min("opening"), F.max("end_time")
     return (
-        fragments.groupBy("session_id")
+        fragments.groupBy("session_id", *within)
         .agg(
             *totals("turns", "spend", "total_tokens"),
             *[opening[name].alias(name) for name in ("user_alias", "model", "start_time")],

@@ -1,18 +1,18 @@
-"""Append-only state of a job, filed by date, that stays quick to read however many batches have added to it."""
+"""Append-only state of a job that stays quick to read however many batches have added to it."""
 
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from meterline.filesystem import StoragePath
-from meterline.sinks.parquet import PartitionedTable
+from meterline.operators.literals import is_among
+from meterline.sinks.parquet import SlicedTable
 
 # A partition is compacted once this many writes have added files to it.
 COMPACT_AFTER_WRITES = 48
 
-_FOLDER = "generation"
 _COMPLETE = "_COMPLETE"
 
 
@@ -33,70 +33,57 @@ class Journal:
         by: str = "date",
     ):
         self.spark = spark
-        self.path = path
-        self.by = by
         self._reduce = reduce
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folders = PartitionedTable(spark, path, StructType([*fields]).add(_FOLDER, StringType()), _FOLDER)
+        self._table = SlicedTable(spark, path, schema, by, then="generation")
 
     def read(self, partitions: Collection[str]) -> DataFrame:
         """The rows that count in these partitions."""
         return self._reduce(self.read_unreduced(partitions))
 
     def read_unreduced(self, partitions: Collection[str]) -> DataFrame:
-        """All their rows as stored. Right after a `restart` these are the same."""
-        return self._folders.read(list(self._current(partitions).values())).drop(_FOLDER)
+        """All their rows as stored."""
+        return self._table.read_parts([f"{name}_{self._current(name)}" for name in partitions])
 
     def append(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Add `rows`, which lie within `partitions`, and compact those that have had many writes."""
-        current = self._current(partitions)
+        current = {name: self._current(name) for name in partitions}
         self._write(rows, current)
-        if crowded := [name for name, folder in current.items() if self._writes(folder) >= COMPACT_AFTER_WRITES]:
+        if crowded := [name for name in partitions if self._writes(name, current[name]) >= COMPACT_AFTER_WRITES]:
             self.restart(self.read(crowded), crowded)
 
     def restart(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows` the whole content of `partitions`."""
-        begun = self._generations()
-        folders = {name: f"{name}.{max(begun.get(name, [0])) + 1}" for name in partitions}
-        self._write(rows, folders)
-        for folder in folders.values():
-            self._at(f"{folder}/{_COMPLETE}").create()
+        generations = {name: max(self._table.numbers(name), default=0) + 1 for name in partitions}
+        self._write(rows, generations)
+        for name, generation in generations.items():
+            self._at(name, generation, _COMPLETE).create()
 
     def retired_folders(self) -> list[str]:
         """The folders of the generations that a later one has replaced."""
-        generations = self._generations()
         return [
-            self._at(f"{name}.{number}").qualified()
-            for name, folder in self._current(generations).items()
-            for number in generations[name]
-            if number < int(folder.rpartition(".")[2])
+            self._table.part_folder(f"{name}_{generation}")
+            for name in self._table.partitions()
+            for generation in self._table.numbers(name)
+            if generation < self._current(name)
         ]
 
-    def _generations(self) -> dict[str, list[int]]:
-        generations: dict[str, list[int]] = {}
-        for folder in self._folders.partitions():
-            name, _, number = folder.rpartition(".")
-            generations.setdefault(name, []).append(int(number))
-        return generations
-
-    def _current(self, partitions: Collection[str]) -> dict[str, str]:
+    def _current(self, partition: str) -> int:
         """Generation 0 starts empty, and so needs no mark."""
-        generations = self._generations()
-
-        def newest_complete(name: str) -> str:
-            folders = (f"{name}.{number}" for number in sorted(generations.get(name, []), reverse=True) if number)
-            return next((folder for folder in folders if self._at(f"{folder}/{_COMPLETE}").exists()), f"{name}.0")
-
-        return {name: newest_complete(name) for name in partitions}
-
-    def _write(self, rows: DataFrame, folders: Mapping[str, str]) -> None:
-        if folders:
-            folder_of = F.str_to_map(F.lit(",".join(f"{name}:{folder}" for name, folder in folders.items())))
-            self._folders.append(rows.withColumn(_FOLDER, folder_of[F.col(self.by).cast("string")]))
-
-    def _writes(self, folder: str) -> int:
+        newest_first = filter(None, reversed(self._table.numbers(partition)))
+        return next((number for number in newest_first if self._at(partition, number, _COMPLETE).exists()), 0)
+
+    def _write(self, rows: DataFrame, generations: Mapping[str, int]) -> None:
+        generation = F.lit(0)
+        for number in set(generations.values()) - {0}:
+            names = [name for name in generations if generations[name] == number]
+            generation = F.when(is_among("_partition", names), number).otherwise(generation)
+        named = rows.withColumn("_partition", F.col(self._table.by).cast("string"))
+        self._table.append(named.withColumn("generation", generation))
+
+    def _writes(self, partition: str, generation: int) -> int:
         """The files of one write are named `part-<task>-<write id>`."""
-        return len({name.split("-")[2] for name in self._at(folder).children()})
+        return len({name.split("-")[2] for name in self._at(partition, generation).children()})
 
-    def _at(self, folder: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/{_FOLDER}={folder}")
+    def _at(self, partition: str, generation: int, file: str = "") -> StoragePath:
+        folder = self._table.part_folder(f"{partition}_{generation}")
+        return StoragePath(self.spark, f"{folder}/{file}")

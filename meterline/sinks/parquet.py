@@ -52,18 +52,16 @@ class PartitionedTable(Table):
 
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The stored partitions, or those of `among` that are stored."""
+        if among is not None:
+            return sorted(name for name in set(among) if StoragePath(self.spark, self._folder(name)).exists())
         prefix = f"{self.by}="
         folders = StoragePath(self.spark, self.path).children()
-        stored = {name.removeprefix(prefix) for name in folders if name.startswith(prefix)}
-        return sorted(stored if among is None else stored.intersection(among))
+        return sorted(name.removeprefix(prefix) for name in folders if name.startswith(prefix))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case the others are not even listed."""
         folders = [self._folder(partition) for partition in self.partitions(partitions)]
-        if not folders:
-            return self.empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*([self.path] if partitions is None else folders)).select(*self.schema.names)
+        return self._read_folders([self.path] if folders and partitions is None else folders)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of `partitions`, by default of the table, leaving others alone.
@@ -71,11 +69,18 @@ class PartitionedTable(Table):
         `rows` must lie within `partitions`. Spark swaps partitions only once all of them are written, so a
         job that fails leaves the table as it was.
         """
-        stored = self.partitions(partitions)
-        if not stored:
+        self._replace_folders(rows, [self._folder(partition) for partition in self.partitions(partitions)])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _replace_folders(self, rows: DataFrame, folders: list[str]) -> None:
+        if not folders:
             self.append(rows)
             return
-        folders = [self._folder(partition) for partition in stored]
         witnesses = {folder: next(StoragePath(self.spark, folder).children(), None) for folder in folders}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite passes over partitions for which it has no rows. An old file that is still there
@@ -96,6 +101,49 @@ class PartitionedTable(Table):
         return rows.hint("rebalance", self.by).write.partitionBy(self.by)
 
 
+class SlicedTable(PartitionedTable):
+    """A table whose partitions are cut into numbered subfolders, so that a small change rewrites little.
+
+    A part is named by its partition and its number, as in `2026-03-01_7`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, by: str = "date", then: str = "slice"):
+        super().__init__(spark, path, schema, by)
+        self.then = then
+
+    def numbers(self, partition: str) -> list[int]:
+        """The numbers of a partition's stored parts."""
+        folders = StoragePath(self.spark, self._folder(partition)).children()
+        return sorted(int(name.partition("=")[2]) for name in folders)
+
+    def part_folder(self, part: str) -> str:
+        partition, _, number = part.rpartition("_")
+        return f"{self._folder(partition)}/{self.then}={number}"
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return self._read_folders(self._stored_folders(parts))
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
+        """Make `rows`, which have the column that `then` names, the whole content of these parts."""
+        self._replace_folders(rows, self._stored_folders(parts))
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        stored = self.partitions(partitions)
+        self.replace_parts(rows, [f"{name}_{number}" for name in stored for number in self.numbers(name)])
+
+    def _stored_folders(self, parts: Collection[str]) -> list[str]:
+        return [folder for folder in map(self.part_folder, parts) if StoragePath(self.spark, folder).exists()]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names, self.then)
+        return rows.hint("rebalance", self.by, self.then).write.partitionBy(self.by, self.then)
+
+
+def parts_in(frame: DataFrame, column: str = "part") -> list[str]:
+    """The distinct values of a column that names folders, as text. There are no more than a table has folders."""
+    return sorted(row[0] for row in frame.select(column).distinct().select(F.col(column).cast("string")).collect())
+
+
 def dates_in(frame: DataFrame) -> list[str]:
     """The partitions that the `date` column of `frame` touches. The calendar bounds their number."""
-    return sorted(row[0] for row in frame.select("date").distinct().select(F.col("date").cast("string")).collect())
+    return parts_in(frame, "date")

@@ -1,11 +1,12 @@
 """Tables that follow a stream of spend-log entries.
 
-Each batch is appended to a journal, and the dates it touches are derived from the journal again. So the
-result does not depend on how entries are batched or ordered, nothing is too late, and a batch that is repeated
-after a failure changes nothing.
+Each batch is appended to a journal, and the parts it touches are derived from the journal again; see `versions`.
+So the result does not depend on how entries are batched or ordered, nothing is too late, and a batch that is
+repeated after a failure changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ from meterline.functions.arithmetic import percent, totals
 from meterline.functions.labels import is_failure, model_label
 from meterline.functions.times import interval_start, utc_date
 from meterline.metrics.sessions import merge_fragments, session_fragments
+from meterline.operators.dedupe import keep_first
 from meterline.scratch import materialize
 from meterline.sinks.journal import Journal
-from meterline.sinks.parquet import PartitionedTable, dates_in
+from meterline.sinks.parquet import PartitionedTable, SlicedTable, dates_in, parts_in
 from meterline.sources.spend_logs import VERSION_COLUMNS, entries_as_requests, usable_entries
 from meterline.streaming.runner import for_each_batch
 from meterline.streaming.versions import (
-    SessionSpans,
     current_versions,
+    date_and_slice,
     latest_versions,
     version_journal,
     winning_versions,
+    with_session_homes,
 )
 
 
@@ -34,36 +37,35 @@ class LiveTable(ABC):
 
     name: str
     schema: str
-    # Whether a date has a bounded number of rows.
+    # Whether a date has a bounded number of rows, and so needs no slices.
     small = False
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.state_dir = f"{output_dir}/state/{self.name}"
-        self.table = PartitionedTable(spark, f"{output_dir}/{self.name}", self.schema, small=self.small)
+        kind = partial(PartitionedTable, small=True) if self.small else SlicedTable
+        self.table = kind(spark, f"{output_dir}/{self.name}", self.schema)
 
     def start(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
         def update(batch: DataFrame) -> None:
-            self.apply(materialize(batch, self.spark))
+            if not (batch := materialize(batch, self.spark)).isEmpty():
+                self.apply(batch)
 
         return for_each_batch(self.changes(logs), update, f"{self.state_dir}/checkpoint", every)
 
-    def apply(self, batch: DataFrame) -> None:
-        if dates := dates_in(batch):
-            journal = self.journal_for(batch)
-            journal.append(batch, dates)
-            self.refresh(journal.read(dates), dates)
-
-    def journal_for(self, batch: DataFrame) -> Journal:
-        return version_journal(self.spark, f"{self.state_dir}/journal", batch, VERSION_COLUMNS)
-
     @abstractmethod
     def changes(self, logs: DataFrame) -> DataFrame:
-        """The stream of journal rows, each with the `date` it is filed under."""
+        """The stream of rows that have changed."""
 
     @abstractmethod
-    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        """Bring the table in line with the journal rows that count on the `dates` that have changed."""
+    def apply(self, batch: DataFrame) -> None:
+        """Bring the table in line with one batch of those."""
+
+    def _journalled(self, winners: DataFrame, *within: str) -> tuple[DataFrame, list[str]]:
+        """File the winners, and return the latest versions in the parts they touch, and these parts."""
+        journal = version_journal(self.spark, f"{self.state_dir}/journal", winners, VERSION_COLUMNS, *within)
+        journal.append(winners, parts := parts_in(winners))
+        return journal.read(parts), parts
 
 
 class CurrentEntries(LiveTable):
@@ -78,30 +80,35 @@ class CurrentEntries(LiveTable):
         entries = usable_entries(logs).select(*self.table.schema.names[:-1])
         return winning_versions(entries, VERSION_COLUMNS)
 
-    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        self.table.replace(current_versions(journalled), dates)
+    def apply(self, batch: DataFrame) -> None:
+        journalled, parts = self._journalled(batch)
+        self.table.replace_parts(current_versions(journalled), parts)
 
 
 class DailySpend(LiveTable):
-    """Spend, requests and tokens per date and model. A replaced entry no longer counts."""
+    """Spend, requests and tokens per date and model, from subtotals per part. A replaced entry no longer counts."""
 
     name = "daily_spend"
     schema = "date date, model string, spend double, requests bigint, total_tokens bigint"
     small = True
 
     def changes(self, logs: DataFrame) -> DataFrame:
-        return _winning_requests(logs, "model", "spend", "total_tokens")
+        return winning_versions(_requests(logs, "model", "spend", "total_tokens"), VERSION_COLUMNS)
 
-    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        days = current_versions(journalled).groupBy("date", "model")
-        self.table.replace(days.agg(*totals("spend", "total_tokens"), F.count("*").alias("requests")), dates)
+    def apply(self, batch: DataFrame) -> None:
+        (journalled, parts), dates = self._journalled(batch), dates_in(batch)
+        subtotals = SlicedTable(self.spark, f"{self.state_dir}/subtotals", self.schema)
+        by_part = current_versions(journalled).groupBy("date", "slice", "model")
+        subtotals.replace_parts(by_part.agg(*totals("spend", "total_tokens"), F.count("*").alias("requests")), parts)
+        days = subtotals.read(dates).groupBy("date", "model")
+        self.table.replace(days.agg(*totals("spend", "requests", "total_tokens")), dates)
 
 
 class SessionStats(LiveTable):
-    """The rows of `session_stats`, partitioned by the date on which each session starts.
+    """The rows of `session_stats`, each in the part in which its session was first seen.
 
-    Sessions span dates, so their totals are also kept per date. These fragments are all that is read of the
-    dates a batch does not touch, and only of those dates that share a session with one that it does.
+    A session's requests lie in many parts. Its totals in each of them, its fragments, are filed in that one home
+    part, so a change reads no other part of the session.
     """
 
     name = "sessions"
@@ -109,38 +116,31 @@ class SessionStats(LiveTable):
         session_id string, turns bigint, spend double, total_tokens bigint, user_alias string, model string,
         start_time timestamp, end_time timestamp, duration_min double, date date"""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self._spans = SessionSpans(spark, f"{self.state_dir}/spans")
-
     def changes(self, logs: DataFrame) -> DataFrame:
-        return _winning_requests(logs, "session_id", "user_alias", "model", "spend", "total_tokens", "end_time")
+        requests = _requests(logs, "session_id", "user_alias", "model", "spend", "total_tokens", "end_time")
+        return winning_versions(requests, VERSION_COLUMNS, with_sessions=True)
 
     def apply(self, batch: DataFrame) -> None:
-        super().apply(self._spans.take_from(batch))
-
-    def journal_for(self, batch: DataFrame) -> Journal:
-        """It keeps a request's last version in each session, since a session also changes when a request leaves it."""
-        return version_journal(self.spark, f"{self.state_dir}/journal", batch, VERSION_COLUMNS, "session_id")
-
-    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        changed = session_fragments(current_versions(latest_versions(journalled, VERSION_COLUMNS)), "date")
-        fragments = PartitionedTable(self.spark, f"{self.state_dir}/fragments", changed.schema)
-        fragments.replace(changed, dates)
-
-        def of_sessions_in(rows: DataFrame, partitions: set[str]) -> DataFrame:
-            """The fragments in `partitions` that belong to a session of `rows`."""
-            return fragments.read(partitions).join(rows.select("session_id").distinct(), "session_id", "left_semi")
-
-        # A changed session starts, and used to start, on a touched date or on the first of its other dates.
-        stored = set(fragments.partitions())
-        elsewhere = of_sessions_in(journalled, self._spans.around(dates, stored) - set(dates))
-        starts = {*dates, *dates_in(elsewhere.groupBy("session_id").agg(F.min("date").alias("date")))}
-        candidates = fragments.read(starts)
-        later = of_sessions_in(candidates, self._spans.around(starts, stored) - starts)
-        sessions = merge_fragments(candidates.unionByName(later))
-        dated = sessions.withColumn("date", utc_date(F.col("start_time")))
-        self.table.replace(dated.where(F.col("date").cast("string").isin(*starts)), starts)
+        changed = materialize(self._changed_fragments(with_session_homes(batch)))
+        homes = parts_in(changed, "session_home")
+        newest = partial(keep_first, key=["session_id", "part"], order_by=[F.desc("batch_time")])
+        fragments = Journal(self.spark, f"{self.state_dir}/fragments", changed.schema, newest, "session_home")
+        fragments.append(changed, homes)
+        sessions = merge_fragments(fragments.read(homes).dropna(subset="turns"), "session_home")
+        self.table.replace_parts(sessions.withColumns(date_and_slice("session_home")), homes)
+
+    def _changed_fragments(self, winners: DataFrame) -> DataFrame:
+        """The fragments that these requests have joined or left. One that is now empty has null `turns`."""
+        journalled, _ = self._journalled(winners, "session_id")
+        touched = (
+            journalled.where(F.col("session_id") != "")
+            .drop("batch_time")
+            .join(winners.select("request_id", "part", "batch_time"), ["request_id", "part"])
+            .select("session_id", "part", "session_home", "batch_time")
+            .distinct()
+        )
+        fragments = session_fragments(current_versions(latest_versions(journalled, VERSION_COLUMNS)), "part")
+        return touched.join(fragments, ["session_id", "part"], "left")
 
 
 class FailureRate(LiveTable):
@@ -168,18 +168,16 @@ class FailureRate(LiveTable):
         intervals = attempts.dropDuplicates(["log_id"]).groupBy("date", "window_start", "model")
         return intervals.agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
 
-    def journal_for(self, batch: DataFrame) -> Journal:
+    def apply(self, batch: DataFrame) -> None:
         def latest_totals(rows: DataFrame) -> DataFrame:
             counts = [F.max(name).alias(name) for name in ("attempts", "failures")]
             return rows.groupBy("date", "window_start", "model").agg(*counts)
 
-        return Journal(self.spark, f"{self.state_dir}/journal", batch.schema, latest_totals)
-
-    def refresh(self, journalled: DataFrame, dates: list[str]) -> None:
-        self.table.replace(journalled.withColumn("failure_pct", percent(F.col("failures"), F.col("attempts"))), dates)
+        journal, dates = Journal(self.spark, f"{self.state_dir}/journal", batch.schema, latest_totals), dates_in(batch)
+        journal.append(batch, dates)
+        rate = percent(F.col("failures"), F.col("attempts"))
+        self.table.replace(journal.read(dates).withColumn("failure_pct", rate), dates)
 
 
-def _winning_requests(logs: DataFrame, *columns: str) -> DataFrame:
-    requests = entries_as_requests(usable_entries(logs))
-    versions = requests.select("request_id", *VERSION_COLUMNS, *columns)
-    return winning_versions(versions, VERSION_COLUMNS, with_spans="session_id" in columns)
+def _requests(logs: DataFrame, *columns: str) -> DataFrame:
+    return entries_as_requests(usable_entries(logs)).select("request_id", *VERSION_COLUMNS, *columns)

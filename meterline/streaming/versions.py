@@ -1,51 +1,83 @@
 """The current version of each request in a stream where any request may be logged again, at any time.
 
-A new version can fall on another date than the one it replaces. The stream's state therefore keeps, beside
-the winner, the dates a request was seen on. A batch then knows which dates it changes without searching the
-stored history. In the same way it can keep the dates of each session.
+A request is stored in a part: under the date on which it starts, in the slice of wall-clock time in which it first
+arrived. New requests, however late, thus go to the newest slice, and an older part is rewritten only if one of
+its own requests gets a new winner. The stream's state keeps each request's slice and the dates it was seen on, so
+a batch knows its parts without searching the stored history.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.times import utc_date
 from meterline.operators.dedupe import keep_first
-from meterline.scratch import materialize
+from meterline.operators.skew import look_up
 from meterline.sinks.journal import Journal
-from meterline.sinks.parquet import Table
 
+SLICE_SECONDS = 900
 
-def winning_versions(entries: DataFrame, version_columns: Sequence[str], with_spans: bool = False) -> DataFrame:
-    """A stream of the winner of each request in a batch, once for every `date` the request was seen on.
 
-    The winner is the entry that is greatest in `version_columns`. Copies collapse before the shuffle. `with_spans`
-    adds rows for `SessionSpans.take_from`. A stream may aggregate only once, so sessions are further keys of the
-    same aggregation.
+def winning_versions(entries: DataFrame, version_columns: Sequence[str], with_sessions: bool = False) -> DataFrame:
+    """A stream of each request's new winner, once for every `part` the request was seen in, with `date` and `slice`.
+
+    The winner is the entry that is greatest in `version_columns`. Copies collapse before the shuffle, and neither
+    they nor losers are passed on. `home` is the first of the parts, which never changes. `with_sessions` adds rows
+    for `with_session_homes`: a stream may aggregate only once, so sessions are further keys of this aggregation.
     """
+    # In a stream, the current time is fixed per batch and checkpointed, so a repeated batch has the same.
+    now = F.unix_millis(F.current_timestamp())
     others = [name for name in entries.columns if name not in ("request_id", *version_columns)]
-    version, date = F.struct(*version_columns, *others).alias("version"), utc_date(F.col("start_time")).alias("date")
-    keys = [F.col("request_id"), *([F.nullif("session_id", F.lit(""))] if with_spans else [])]
+    keys = [F.col("request_id"), *([F.nullif("session_id", F.lit(""))] if with_sessions else [])]
     is_request = F.col("kind") == 0
     states = (
-        entries.select(version, date, F.posexplode(F.array(*keys)).alias("kind", "key"))
+        entries.select(
+            F.struct(*version_columns, (-now).alias("seniority"), *others).alias("version"),
+            utc_date(F.col("start_time")).alias("date"),
+            F.floor(now / (SLICE_SECONDS * 1_000)).alias("slice"),
+            now.alias("batch_time"),
+            F.posexplode(F.array(*keys)).alias("kind", "key"),
+        )
         .dropna(subset="key")
         .groupBy("key", "kind")
-        .agg(F.max(F.when(is_request, F.col("version"))).alias("winner"), F.collect_set("date").alias("dates"))
-        .where(is_request | (F.size("dates") > 1))
+        .agg(
+            F.max(F.when(is_request, F.col("version"))).alias("winner"),
+            F.collect_set(F.when(is_request, F.col("date"))).alias("dates"),
+            F.min(F.struct("batch_time", "slice", "date")).alias("first"),
+            F.max("batch_time").alias("batch_time"),
+        )
     )
-    span = F.when(~is_request, F.struct(F.array_min("dates").alias("first"), F.array_max("dates").alias("last")))
-    return states.select(
-        F.col("key").alias("request_id"),
-        "winner.*",
-        F.explode_outer(F.when(is_request, F.col("dates"))).alias("date"),
-        *([span.alias("span")] if with_spans else []),
+    slice_number = F.when(F.col("batch_time") > now, F.raise_error("The clock has gone back since an earlier batch."))
+    return (
+        states.where(~is_request | (F.col("winner.seniority") == -now))
+        .select(
+            F.col("key").alias("request_id"),
+            *[F.col("winner")[name].alias(name) for name in (*version_columns, *others)],
+            F.explode_outer("dates").alias("date"),
+            slice_number.otherwise(F.col("first.slice")).alias("slice"),
+            F.concat_ws("_", "first.date", "first.slice").alias("home"),
+            "batch_time",
+        )
+        .withColumn("part", F.concat_ws("_", "date", "slice"))
     )
 
 
+def with_session_homes(batch: DataFrame) -> DataFrame:
+    """The requests in a batch of `winning_versions`, each with the part in which its session was first seen."""
+    is_session = F.col("date").isNull()
+    homes = batch.where(is_session).select(F.col("request_id").alias("session_id"), F.col("home").alias("session_home"))
+    return look_up(batch.where(~is_session), homes, ["session_id"])
+
+
+def date_and_slice(part: str) -> dict[str, Column]:
+    """The columns that place a row in the part that the column `part` names."""
+    date, number = F.substring_index(part, "_", 1), F.substring_index(part, "_", -1)
+    return {"date": date.cast("date"), "slice": number.cast("bigint")}
+
+
 def latest_versions(winners: DataFrame, version_columns: Sequence[str], *within: str) -> DataFrame:
-    """Of all `winning_versions` filed under a date, the last of each request."""
+    """Of all `winning_versions` filed in a part, the last of each request."""
     return keep_first(winners, ["date", "request_id", *within], [F.desc(name) for name in version_columns])
 
 
@@ -53,32 +85,12 @@ def version_journal(
     spark: SparkSession, path: str, winners: DataFrame, version_columns: Sequence[str], *within: str
 ) -> Journal:
     """A journal for rows like these `winning_versions`, of which the `latest_versions` count."""
-    return Journal(spark, path, winners.schema, lambda rows: latest_versions(rows, version_columns, *within))
+    return Journal(spark, path, winners.schema, lambda rows: latest_versions(rows, version_columns, *within), "part")
 
 
 def current_versions(journalled: DataFrame) -> DataFrame:
-    """The requests that now start on some dates, from the `latest_versions` filed under them.
+    """The requests that now lie in some parts, from the `latest_versions` filed there.
 
     A winner filed under a date other than its own says that the request has left that date.
     """
     return journalled.where(F.col("date") == utc_date(F.col("start_time")))
-
-
-class SessionSpans:
-    """The distinct ranges of dates that sessions have spanned. The calendar bounds their number."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, "first date, last date")
-
-    def take_from(self, batch: DataFrame) -> DataFrame:
-        """Store the spans in a batch of `winning_versions`, and return its other rows."""
-        spans = batch.select("span.*").dropna().distinct()
-        if not (new_spans := materialize(spans.join(self._table.read(), spans.columns, "anti"))).isEmpty():
-            self._table.append(new_spans)
-        return batch.where(F.col("span").isNull()).drop("span")
-
-    def around(self, dates: Collection[str], among: Collection[str]) -> set[str]:
-        """Those of `among` on which a session that was seen on one of `dates` may have been seen."""
-        spans = self._table.read().select(F.col("first").cast("string"), F.col("last").cast("string")).collect()
-        crossing = [(first, last) for first, last in spans if any(first <= date <= last for date in dates)]
-        return {date for date in among if date in dates or any(first <= date <= last for first, last in crossing)}

@@ -13,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
 from meterline.queries import streams
 from meterline.queries.inputs import RUN_TIME
-from meterline.sinks.parquet import PartitionedTable
+from meterline.sinks.parquet import PartitionedTable, SlicedTable
 from meterline.sources.line_sources import TableLines
 from meterline.sources.tables import stream_table
-from meterline.streaming import spend
+from meterline.streaming import spend, versions
 from meterline.streaming.etl import follow_lines, follow_notifications
 from meterline.streaming.requests import LiveRequests
 from meterline.streaming.runner import await_all
@@ -43,15 +43,18 @@ def shuffled_batches(rows: list[dict], count: int) -> list[list[dict]]:
 @contextmanager
 def failure_when_writing(table: str):
     """The block must fail, which it does when it is about to replace dates of the named table."""
-    replace = PartitionedTable.replace
 
-    def replace_or_fail(self, *arguments):
-        if self.path.endswith(f"/{table}"):
-            raise OSError("storage went away")
-        replace(self, *arguments)
+    def or_fail(replace):
+        def replace_or_fail(self, *arguments):
+            if self.path.endswith(f"/{table}"):
+                raise OSError("storage went away")
+            replace(self, *arguments)
+
+        return replace_or_fail
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
-        patch.setattr(PartitionedTable, "replace", replace_or_fail)
+        patch.setattr(PartitionedTable, "replace", or_fail(PartitionedTable.replace))
+        patch.setattr(SlicedTable, "replace_parts", or_fail(SlicedTable.replace_parts))
         yield
 
 
@@ -70,7 +73,7 @@ def assert_lake_holds(lake: Lake, lines: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("job", SPEND_JOBS)
-def test_spend_stream_survives_disorder_and_a_failure(spark, tmp_path, job):
+def test_spend_stream_survives_disorder_and_a_failure(spark, tmp_path, a_slice_per_batch, job):
     def run() -> None:
         await_all(job(spark, output).start(stream_table(spark, str(tmp_path), "spend_logs", files_per_batch=1)))
 
@@ -104,45 +107,48 @@ def test_a_correction_leaves_its_old_date_and_no_other_date_is_rewritten(spark,
     assert untouched and files_under(tmp_path / job.name / "date=2026-03-03") == untouched
 
 
-def damage_files(output: Path, *dates: str) -> None:
-    """Make all data files of these dates unreadable, so that a job which opens one fails."""
-    files = [file for file in output.rglob("part-*") if any(day in file.parent.name for day in dates)]
+@pytest.fixture
+def a_slice_per_batch(monkeypatch):
+    monkeypatch.setattr(versions, "SLICE_SECONDS", 0.001)
+
+
+def damage(files: list[Path]) -> None:
+    """Make the files unreadable, so that a job which opens one fails."""
     assert files
     for file in files:
         file.write_bytes(b"deliberately damaged")
 
 
-@pytest.mark.parametrize("job", [spend.DailySpend, spend.SessionStats, spend.FailureRate])
-def test_a_spend_batch_opens_nothing_of_unrelated_dates(spark, tmp_path, job):
-    def entry(log_id: int, day: int) -> dict:
-        times = dict.fromkeys(["start_time", "end_time"], at(f"2026-03-0{day}"))
-        return {"log_id": log_id, "request_id": f"r{log_id}", "session_id": f"s{day // 2}", "spend": 1.0, **times}
+@pytest.mark.parametrize("job", [spend.CurrentEntries, spend.DailySpend, spend.SessionStats])
+def test_a_spend_batch_opens_no_earlier_request_even_of_its_own_date(spark, tmp_path, a_slice_per_batch, job):
+    def run(*log_ids: int) -> None:
+        values = {"session_id": "s", "spend": 1.0, **dict.fromkeys(["start_time", "end_time"], at("2026-03-01"))}
+        land(tmp_path, "spend_logs", [{"log_id": log_id, "request_id": f"r{log_id}", **values} for log_id in log_ids])
+        await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
 
     live = job(spark, str(tmp_path / "out"))
-    land(tmp_path, "spend_logs", [entry(day, day) for day in range(1, 6)])
-    await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
-    damage_files(tmp_path / "out/state", "2026-03-01", "2026-03-02", "2026-03-03")
-    land(tmp_path, "spend_logs", [entry(9, 5)])
-    await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
+    run(1, 2, 3)
+    damage(list(Path(live.state_dir, "journal").rglob("part-*")))
+    run(3, 4)
     assert_table_is_current(live, tmp_path)
 
 
-def test_a_request_batch_finds_its_session_without_opening_unrelated_dates(spark, tmp_path):
-    def run(*days: int) -> None:
-        calls = [{"start_time": f"2026-03-0{day}", "litellm_session_id": f"s{day // 2}"} for day in days]
+def test_a_request_batch_opens_no_earlier_request_but_finds_its_session(spark, tmp_path, a_slice_per_batch):
+    def run(*hours: int) -> None:
+        calls = [{"start_time": f"2026-03-01T0{hour}", "litellm_session_id": f"s{hour // 2}"} for hour in hours]
         bodies = [json.dumps({"id": call["start_time"], "kwargs": call}) for call in calls]
         land(tmp_path, "request_logs", [{"blob_path": "logs/a.json", "body": body} for body in bodies])
         await_all(*live.start(stream_table(spark, str(tmp_path), "request_logs"), every=None))
 
-    live = LiveRequests(spark, str(tmp_path / "out"))
-    run(1, 2, 3, 4)
-    damage_files(tmp_path / "out", "2026-03-01", "2026-03-02", "2026-03-03")
-    run(5, 6)
-    labels = live.table.read(["2026-03-04", "2026-03-05", "2026-03-06"]).select("request_label", "session_label")
-    assert dict(labels.collect()) == {"req_00004": "sess_0003", "req_00005": "sess_0003", "req_00006": "sess_0004"}
+    live, restricted = LiveRequests(spark, str(tmp_path / "out")), tmp_path / "out/restricted"
+    run(1, 2)
+    damage([file for folder in ("request_map", "state/journal") for file in (restricted / folder).rglob("part-*")])
+    run(3, 4)
+    labels = live.table.read().orderBy("start_time").select("request_label", "session_label").collect()
+    assert labels == [(f"req_0000{request}", f"sess_000{session}") for request, session in enumerate([1, 2, 2, 3], 1)]
 
 
-def test_live_requests_keep_their_labels(spark, tmp_path):
+def test_live_requests_keep_their_labels(spark, tmp_path, a_slice_per_batch):
     def run() -> list[dict]:
         live = LiveRequests(spark, output, frame_of(spark, "user_map", tables["user_map"]))
         await_all(*live.start(stream_table(spark, str(tmp_path), "request_logs"), every=None))
