@@ -19,7 +19,8 @@ COUNTS = {
 class ExpectedExport:
     def __init__(self, data_dir: str):
         self.data_dir = data_dir
-        self.entries = [_read(line) for line in load_rows(data_dir, "spend_lines") if line["line_text"].strip(" \t\r\n")]
+        lines = load_rows(data_dir, "spend_lines")
+        self.entries = [_read(line) for line in lines if line["line_text"].strip(" \t\r\n")]
 
     def load_spend_lines(self) -> list[dict]:
         usable = [entry for entry in self.entries if not entry["reason"]]

@@ -40,12 +40,12 @@ def test_a_backfill_that_stops_while_dates_are_swapped_can_be_repeated(spark, tm
 
     output, replace = str(tmp_path), PartitionedTable.replace
     documents = [
-        {"blob_path": f"logs/{name}.json", "body": json.dumps({"id": name, "kwargs": {"start_time": f"2026-03-0{day}"}})}
-        for name, day in (("moves", 2), ("stays", 2), ("ties", 3))
+        {"blob_path": f"logs/{name}.json", "body": json.dumps({"id": name, "kwargs": {"start_time": day}})}
+        for name, day in (("moves", "2026-03-02"), ("stays", "2026-03-02"), ("ties", "2026-03-03"))
     ]
     lines = [
-        {"blob_path": "a", "line_no": day, "line_text": json.dumps({"request_id": name, "startTime": f"2026-03-0{day}"})}
-        for name, day in (("new", 1), ("ties", 3), ("moves", 4))
+        {"blob_path": day, "line_no": 1, "line_text": json.dumps({"request_id": name, "startTime": day})}
+        for name, day in (("new", "2026-03-01"), ("ties", "2026-03-03"), ("moves", "2026-03-04"))
     ]
     export = frame_of(spark, "spend_lines", lines)
     load_requests(frame_of(spark, "request_logs", documents), output)

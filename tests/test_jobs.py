@@ -17,7 +17,7 @@ from meterline.plans.lake import Lake
 from meterline.plans.request_load import load_requests
 from meterline.plans.tool_report import publish_tool_report
 from meterline.privacy.pseudonyms import labels_as_identifiers, user_map_in
-from meterline.queries.catalogue import QUERIES, equivalent_sql
+from meterline.queries.catalogue import equivalent_sql
 from meterline.queries.inputs import RUN_TIME, requests_in
 from meterline.queries.request_logs import FORTNIGHT_OF_MAIN_MODELS
 from meterline.sinks.parquet import PartitionedTable

@@ -45,7 +45,8 @@ def test_money_is_added_in_decimal_and_never_overflows(requests, amounts, expect
 
 def test_a_model_with_exactly_two_percent_is_not_folded(requests):
     spent = requests(*[{"model": name, "spend": spend} for name, spend in (("a", 33.61), ("b", 0.7), ("c", 0.69))])
-    assert [row.model for row in overview.spend_by_model(spent).orderBy("position").collect()] == ["a", "b", "Other (<2%)"]
+    shares = overview.spend_by_model(spent).orderBy("position")
+    assert [row.model for row in shares.collect()] == ["a", "b", "Other (<2%)"]
 
 
 @pytest.mark.parametrize(("sunday", "usage_class"), [(0.2, "business-hours"), (0.200001, "automated")])
@@ -56,7 +57,12 @@ def test_a_weekend_share_of_exactly_twenty_percent_is_not_automated(requests, su
 
 
 def test_exactly_three_times_the_usual_is_no_spike(requests):
-    spends = {"at": [0.7, 0.7, 0.7, 2.1], "large": [30_000.7] * 3 + [90_002.1], "over": [0.7] * 3 + [2.11], "new": [1.0, 9.0]}
+    spends = {
+        "exactly": [0.7] * 3 + [2.1],
+        "exactly and large": [30_000.7] * 3 + [90_002.1],
+        "over": [0.7] * 3 + [2.11],
+        "too new": [1.0, 9.0],
+    }
     rows = [
         {"user_alias": user, "date": MONDAY + timedelta(days=day), "spend": spend}
         for user, daily in spends.items()
@@ -96,7 +102,7 @@ def test_the_calendar_of_a_long_view_adds_up_to_its_spend(requests):
 
 
 def test_a_latency_bin_includes_its_upper_end_and_a_turn_bin_its_lower(spark):
-    timed = spark.createDataFrame([("m", seconds) for seconds in (0.0, 2.0, 2.001, 100.0)], "model string, latency double")
+    timed = spark.createDataFrame([("m", seconds) for seconds in (0.0, 2.0, 2.001, 100.0)], ["model", "latency"])
     assert sorted(latency.latency_histogram(timed).collect()) == [("m", 0, 2, 1), ("m", 2, 2, 1), ("m", 98, 2, 1)]
     lengths = spark.createDataFrame([(1,), (2,), (3,), (27,)], "turns bigint")
     assert sorted(sessions.session_turns_histogram(lengths).collect()) == [(0, 2, 1), (2, 2, 2), (26, 2, 1)]
