@@ -52,7 +52,7 @@ def likeness(tree: Column, other: Column) -> Column:
 
     def labelled(whole: Column) -> Column:
         leaves = F.flatten(whole["sections"]["leaves"])
-        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat(leaf["digest"], leaf["chars"].cast("string"))))
+        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws("", leaf["digest"], leaf["chars"])))
 
     def weight(labels: Column) -> Column:
         chars = F.transform(labels, lambda label: F.substr(label, F.lit(_DIGEST_LENGTH + 1)).cast("bigint"))
@@ -129,7 +129,8 @@ def _without(nodes: Column, others: Column) -> Column:
         powers = F.sequence(F.floor(F.log2(F.size(digests) + 1)), F.lit(0))
         return F.get(digests, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(digest)
 
-    return _let(F.sort_array(others["digest"]), lambda known: F.filter(nodes, lambda node: ~holds(known, node["digest"])))
+    in_order = F.sort_array(others["digest"])
+    return _let(in_order, lambda digests: F.filter(nodes, lambda node: ~holds(digests, node["digest"])))
 
 
 def _parent_digest(level: str, children: Column) -> Column:

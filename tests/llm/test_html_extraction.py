@@ -18,9 +18,11 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n\n{FIRST}\n\nShort.\n\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{'I have a lot to say about this. ' * 30}</p>" * 5
+SCRAPS = [*'<>&;/ x"=!-[', "<p>", "</p>", "<td>", "<a href>", "<svg>", "<nav>", "</div>", "<![x"]
 
 PAGES = {
-    "declared": f"""<title>Tab</title><script>let p = "</p>";</script><style>p {{}}</style><header><h1>Site</h1></header>
+    "declared": f"""<title>Tab</title><script>let p = "</p>";</script><style>p {{}}</style>
+        <header><h1>Site</h1></header>
         <nav>{LINKS}</nav><article>{STORY}<div class="shareBar">Share this</div><form>Your mail <input></form>
         <aside>Also read</aside></article><section id="comments"><article>{CHATTER}</article></section>
         <footer>Imprint</footer>""",
@@ -69,7 +71,7 @@ def test_neither_depth_nor_length_is_limited():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>&;/ x\"=!-[", "<p>", "</p>", "<td>", "<a href>", "<svg>", "<nav>", "</div>", "<![x"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 

@@ -54,7 +54,9 @@ def test_clusters_equal_those_of_all_pairs(spark, monkeypatch, minhash, stars_mi
     monkeypatch.setattr(near_dedup, "smallest_reachable", counted)
     passage, long = prose(generator, 80), prose(generator, 60_000)
     texts = [
-        *[None, "", " \t\n", "one", "ONE\v", "É", "é", "a\u00a0b", "a b", "q r s t u", "q r s t u v", "k l m n", "k l m n o"],
+        *[None, "", " \t\n", "one", "ONE\v", "É", "é", "a\u00a0b", "a b"],
+        # Similarities of exactly 0.8 and of 0.75.
+        *["q r s t u", "q r s t u v", "k l m n", "k l m n o"],
         *[long, f"{long} more", long[: len(long) // 2]],
         *[f"{passage} {prose(generator, words)}" for words in range(5, 45)],
         *[text for words in (30, 50, 70) for text in drifting_copies(generator, 120, words)],

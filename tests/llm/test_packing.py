@@ -78,6 +78,7 @@ def test_the_samples_need_hardly_more_sequences_than_their_tokens_fill(spark, da
     expected = {}
     for doc in load_rows(data_dir, "documents"):
         ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
-        expected |= {(doc["doc_id"], start): zlib.crc32(ids[start : start + 2048]) for start in range(0, len(ids), 2048)}
+        for start in range(0, len(ids), 2048):
+            expected[doc["doc_id"], start] = zlib.crc32(ids[start : start + 2048])
     assert {(piece["doc_id"], piece["start"]): piece["ids_crc32"] for piece in pieces} == expected
     assert assert_gapless(pieces, 2048) <= 1.005 * math.ceil(sum(piece["length"] for piece in pieces) / 2048)

@@ -32,12 +32,13 @@ def test_each_stage_decides_about_all_that_its_predecessor_kept(spark, data_dir)
     assert len(set(mixed)) == len(mixed) and set(mixed) < set(unlike)
 
     words = dict(results[-2].groupBy("lang").agg(F.sum(F.size(F.split("text", r"\s+")))).dropna().collect())
-    assert {lang: count / sum(words.values()) for lang, count in words.items()} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.05)
+    shares = {lang: count / sum(words.values()) for lang, count in words.items()}
+    assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.05)
     assert sorted(row.doc_id for row in results[-1].where("piece = 0").collect()) == sorted(dict(mixed))
 
 
 def test_empty_tables_pass_through_all_stages(spark, data_dir, tmp_path):
-    for name in ("documents", "labels"):
-        pq.write_table(pa.Table.from_pylist([], pq.read_schema(f"{data_dir}/{name}.parquet")), tmp_path / f"{name}.parquet")
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pa.Table.from_pylist([], pq.read_schema(f"{data_dir}/{name}")), tmp_path / name)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0 and {"doc_id", "token_ids", "sequence_id", "offset"} <= set(packed.columns)

@@ -39,7 +39,8 @@ def unigrams(spark):
 @pytest.fixture(scope="module")
 def verdicts(spark, unigrams) -> dict:
     harmless = [f"http://{one}{two}.example/articles" for one, two in combinations(TOPICS, 2)]
-    unwanted = [f"http://{word}{kind}bonus.example/payout" for word in ("lucky", "best") for kind in ("casino", "poker")]
+    names = ["luckycasino", "luckypoker", "bestcasino", "bestpoker"]
+    unwanted = [f"http://{name}bonus.example/payout" for name in names]
     telling = ["http://luckybonus.example/payout", "http://riverroads.example/", f"http://{'garden' * 500}.example/"]
     urls = [*PARSED, *harmless, *unwanted, *telling]
     rows = judge_urls(frame(spark, [*enumerate(urls), (0, urls[0])], PAGES), unigrams, URL_RULES).collect()
