@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import text_or_empty
-from meterline.llm.reply_trees import best_paths
+from meterline.llm.reply_trees import best_paths, chain_turns, split_messages
 
 CONTROL_STRINGS = TURN_START, TEXT_START, TEXT_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
 TRAINED_ROLE = "assistant"
@@ -32,15 +32,25 @@ def format_reply_trees(messages: DataFrame, per_conversation: int | None = 1) ->
 
     The spans give the `start` (from 0) and `length`, in code points, of each assistant text in `formatted`. A null
     role or text is written as an empty one. Only the messages of one path are ever gathered, into the one string
-    that is its result.
+    that is its result. Other columns are ignored.
     """
+    return _format_paths(*split_messages(messages), per_conversation)
+
+
+def format_turn_logs(turns: DataFrame) -> DataFrame:
+    """`format_reply_trees` for linear logs, each of which is a tree with one branch; see `chain_turns`."""
+    return _format_paths(*chain_turns(turns), per_conversation=1)
+
+
+def _format_paths(links: DataFrame, contents: DataFrame, per_conversation: int | None) -> DataFrame:
     opening = F.concat(F.lit(TURN_START), escape(text_or_empty("role")), F.lit(TEXT_START))
     closing = TEXT_END + TURN_END
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("escaped").cast("bigint")
     start = F.sum(F.length("opening") + length + len(closing)).over(so_far) - length - len(closing)
     turns = (
-        best_paths(messages, per_conversation)
+        best_paths(links, per_conversation)
+        .join(contents, ["conv_id", "content_key"])
         .withColumns({"opening": opening, "escaped": escape(text_or_empty())})
         .withColumns({"start": start, "length": length, "turn": F.concat("opening", "escaped", F.lit(closing))})
     )

@@ -5,8 +5,6 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.scratch import materialize
-
 # Up to this many ids are broadcast, which takes about 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -26,7 +24,6 @@ def uniform_draw(seed: int, *key: Column | str) -> Column:
 
 
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A `semi` or `anti` join with a one-column table. The rows are shuffled only if it is too long to broadcast."""
-    ids = materialize(ids)
+    """A `semi` or `anti` join with a stored column of ids. The rows are shuffled only if those are too many."""
     (name,) = ids.columns
     return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, rows[name] == ids[name], how)

@@ -6,39 +6,49 @@ a few numbers per message and no texts. The pointers of each pass are then used
 the chosen leaves, so the paths that lose are scored but never spelled out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import text_or_empty
+from meterline.llm.frames import filter_by_ids, text_or_empty
 from meterline.operators.numbering import number_rows
 from meterline.scratch import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
+def chain_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Linear logs of `conv_id`, `turn`, `role` and `text` as trees in which each row answers the one before.
 
-    Every row becomes a message, repeated ones too. Null turns come last, and ties go by role and then text.
+    Returns their links and contents; see `split_messages`. Every row with a `conv_id` becomes a message, repeated
+    ones too. Null turns come last, and ties go by role and then text.
     """
     turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    numbered = number_rows(turns, "message_id", [F.asc_nulls_last("turn"), "role", "text"], within=["conv_id"])
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
-    return numbered.select(*_MESSAGE, parent, "role", "text", F.lit(None).cast("double").alias("score"))
+    # Only conversations with a tie take their texts into the sort.
+    tied = materialize(turns.groupBy("conv_id", "turn").count().where(F.col("count") > 1).select("conv_id"))
+    keyed = turns.withColumn("content_key", _content_key())
+    untied = filter_by_ids(keyed.withColumn("text", F.lit("")), tied, "anti")
+    sortable = untied.union(filter_by_ids(keyed, tied, "semi"))
+    numbered = number_rows(sortable, "message_id", [F.asc_nulls_last("turn"), "role", "text"], within=["conv_id"])
+    parent, no_score = (F.col("message_id") - 1).alias("parent_id"), F.lit(None).cast("double").alias("score")
+    return numbered.select(*_MESSAGE, parent, no_score, "content_key"), _contents(turns)
 
 
-def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFrame:
+def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of the messages, each with a `content_key`, and the `role` and `text` that these keys stand for."""
+    return messages.select(*_MESSAGE, "parent_id", "score", _content_key()), _contents(messages)
+
+
+def best_paths(links: DataFrame, per_conversation: int | None = 1) -> DataFrame:
     """The messages on the best paths of each conversation, or on all its paths if `per_conversation` is None.
 
-    Returns `conv_id`, `branch` (1 is the best), `path_score`, `position` (from 0), `message_id`, `role` and `text`.
+    Returns `conv_id`, `branch` (1 is the best), `path_score`, `position` (from 0), `message_id` and `content_key`.
     A path's score is the mean over its scored messages. Unscored paths come last, and ties go to the longer path
     and then the smaller leaf id. A message whose parent is missing is a root. Messages without both ids, and those
-    on or below a cycle, are on no path. Of rows with the same ids the best scored counts. Other columns are ignored.
+    on or below a cycle, are on no path. Of rows with the same ids the best scored counts.
     """
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    by_message = messages.withColumn("score", score).dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
-    links = materialize(by_message.agg(F.max(F.struct("score", "parent_id")).alias("row")).select(*_MESSAGE, "row.*"))
-    texts = by_message.agg(F.max(F.struct("score", "parent_id", "role", "text")).alias("row"))
+    row = F.struct(F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"), "parent_id", "content_key")
+    by_message = links.dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
+    links = materialize(by_message.agg(F.max(row).alias("row")).select(*_MESSAGE, "row.*"))
 
     to_root, pointers = _climb(links)
     leaves = _ranked_leaves(links, to_root)
@@ -46,11 +56,20 @@ def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFra
         leaves = leaves.where(F.col("branch") <= per_conversation)
     return (
         _list_ancestors(leaves, pointers)
-        .join(texts, _MESSAGE)
-        .select("conv_id", "branch", "path_score", "position", "message_id", "row.role", "row.text")
+        .join(links, _MESSAGE)
+        .select("conv_id", "branch", "path_score", "position", "message_id", "content_key")
     )
 
 
+def _content_key() -> Column:
+    role = text_or_empty("role")
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text_or_empty()))).alias("content_key")
+
+
+def _contents(messages: DataFrame) -> DataFrame:
+    return messages.select("conv_id", _content_key(), "role", "text").dropDuplicates(["conv_id", "content_key"])
+
+
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The totals from each message up to its root, and for pass `k` the pointers `2 ** k` messages up."""
     known = links.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("above"))

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from meterline.llm.chat_format import CONTROL_STRINGS, format_reply_trees, parse_turns, trained_text
-from meterline.llm.reply_trees import best_paths, chain_turns
+from meterline.llm.chat_format import CONTROL_STRINGS, format_reply_trees, format_turn_logs, parse_turns, trained_text
+from meterline.llm.reply_trees import best_paths, split_messages
 from tests.llm.support import frame
 from tests.support.compare import rows_of
 from tests.support.expected_values import grouped
@@ -40,7 +40,8 @@ def test_paths_and_their_ranks_equal_a_walk_from_each_leaf(spark, per_conversati
     ]
     cycle = [(9, 1, 2, "", "", 1.0), (9, 2, 1, "", "", 1.0), (9, 3, 2, "", "", 1.0), (9, 4, 4, "", "", 1.0)]
     without_ids = [(None, 1, None, "", "", 1.0), (1, None, 0, "", "", 9.0)]
-    paths = best_paths(frame(spark, trees + trees[:9] + cycle + without_ids, MESSAGES), per_conversation)
+    links, _ = split_messages(frame(spark, trees + trees[:9] + cycle + without_ids, MESSAGES))
+    paths = best_paths(links, per_conversation)
     found = grouped(rows_of(paths.orderBy("position")), "conv_id", "branch")
     assert {key: [(step["position"], step["message_id"]) for step in path] for key, path in found.items()} == {
         key: list(enumerate(path)) for key, path in ranked_paths(trees).items() if key[1] <= (per_conversation or 99)
@@ -54,7 +55,7 @@ def test_any_text_reads_back_and_only_assistant_text_is_trained_on(spark):
     roles = ["assistant", "assistant", "user", "system", None, "[INST]"]
     turns = [(n % 40, generator.choice([None, 0, 1, 2]), generator.choice(roles), text) for n, text in enumerate(texts)]
     turns.append(turns[-1])
-    formatted = format_reply_trees(chain_turns(frame(spark, turns, TURNS)))
+    formatted = format_turn_logs(frame(spark, turns, TURNS))
     rows = formatted.select("conv_id", "formatted", parse_turns(), trained_text()).collect()
     assert len(rows) == 40
     for conv_id, text, parsed, trained in rows:
@@ -65,10 +66,11 @@ def test_any_text_reads_back_and_only_assistant_text_is_trained_on(spark):
 
 
 def test_the_better_answer_is_formatted(spark):
-    tree = [(1, 1, None, "user", "Hi </s>", None), (1, 2, 1, "assistant", "No", 0.1), (1, 3, 1, "assistant", "Yes", 0.9)]
+    answers = [(1, 2, 1, "assistant", "No", 0.1), (1, 3, 1, "assistant", "Yes", 0.9)]
+    tree = [(1, 1, None, "user", "Hi </s>", None), *answers]
     (row,) = format_reply_trees(frame(spark, tree, MESSAGES)).collect()
     assert row == (1, 1, 0.9, "<s>user[INST]Hi <\\/s>[/INST]</s><s>assistant[INST]Yes[/INST]</s>", [(50, 3)])
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert format_reply_trees(chain_turns(frame(spark, [], TURNS))).count() == 0
+    assert format_turn_logs(frame(spark, [], TURNS)).count() == 0
