@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import map_texts
 from meterline.llm.html_tree import HEADINGS, Node, parse_page
-from meterline.llm.words import chunks
 
 # Elements that are a part of an article rather than one.
 ARTICLE_PARTS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure table thead tbody tfoot tr".split())
@@ -35,13 +35,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Every row gives one row, without a shuffle. Other columns are kept, unless they have one of those two names.
     """
 
-    @F.arrow_udf("string")
-    def page_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for chunk in chunks(batch):
-                yield pa.array([main_text(html) for html in chunk.to_pylist()], pa.string())
+    def extract(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(map(main_text, chunk.to_pylist()), pa.string()) for chunk in chunks)
 
-    extracted = pages.withColumn("text", page_text("html")).drop("html")
+    extracted = pages.withColumn("text", map_texts("html", extract, "string")).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

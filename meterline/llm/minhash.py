@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from meterline.llm.words import chain_hashes, chunks, split_words
+from meterline.llm.batches import map_texts
+from meterline.llm.words import chain_hashes, split_words
 
 
 @dataclass(frozen=True)
@@ -35,24 +35,18 @@ class MinHash:
     def sketch(self, text: Column) -> Column:
         """A struct of the set's `size`, a 128-bit `digest` of it, and its `buckets`, one per band."""
 
-        @F.arrow_udf("struct<size: bigint, digest: binary, buckets: array<bigint>>")
-        def minhash_sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for sets in self._sets_by_chunk(batches):
+        def sketch_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for sets in map(self._sets, chunks):
                 sizes = pa.array([len(shingles) for shingles in sets], pa.int64())
                 digests = pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary())
                 buckets = _lists(list(self._buckets(self.signatures(sets))))
                 yield pa.StructArray.from_arrays([sizes, digests, buckets], ["size", "digest", "buckets"])
 
-        return minhash_sketch(text)
+        return map_texts(text, sketch_chunks, "struct<size: bigint, digest: binary, buckets: array<bigint>>")
 
     def shingles(self, text: Column) -> Column:
         """The whole set, as ARRAY<BIGINT>."""
-
-        @F.arrow_udf("array<bigint>")
-        def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_lists, self._sets_by_chunk(batches))
-
-        return shingle_set(text)
+        return map_texts(text, lambda chunks: (_lists(self._sets(chunk)) for chunk in chunks), "array<bigint>")
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row per set with the least hash in each bin, where empty bins borrow from filled ones."""
@@ -65,21 +59,18 @@ class MinHash:
         filled = np.bincount(cells, minlength=len(minima)) > 0
         return _densified(minima.reshape(-1, bins), filled.reshape(-1, bins))
 
-    def _sets_by_chunk(self, batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
-        for texts in batches:
-            for chunk in chunks(texts):
-                yield list(self._sets(chunk))
-
-    def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(pc.ascii_lower(texts))
         hashes = words.hashes()
         runs = _run_hashes(hashes, self.shingle_words)
-        for span in words.spans():
+
+        def distinct_runs(span: slice) -> np.ndarray:
             if (length := span.stop - span.start) < self.shingle_words:
-                yield _run_hashes(hashes[span], max(1, length))
-            else:
-                ordered = np.sort(runs[span.start : span.stop - self.shingle_words + 1])
-                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
+                return _run_hashes(hashes[span], max(1, length))
+            ordered = np.sort(runs[span.start : span.stop - self.shingle_words + 1])
+            return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+        return [distinct_runs(span) for span in words.spans()]
 
     def _buckets(self, signatures: np.ndarray) -> np.ndarray:
         rows = signatures.reshape(-1, self.bands, self.band_rows).transpose(2, 0, 1)

@@ -15,11 +15,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import map_texts
 from meterline.llm.frames import uniform_draw
 from meterline.llm.subword_classifier import SubwordClassifier
+from meterline.llm.words import split_words
 from meterline.scratch import materialize
 
 
@@ -72,19 +74,31 @@ def plan_mixture(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture)
     without words has no tokens and does not affect the fit. Repeated rows count each time and get the same
     result. Other columns are ignored. The texts are read once and never shuffled.
     """
-    classified = materialize(_classify(docs, domains, "doc_id"))
+    classified = _classify(docs, domains)
+    descent = _fit_rates(classified, domains.classes, mixture)
+
+    @F.arrow_udf("double")
+    def sampling_rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(_matrix(posteriors)))
+
     names = F.lit([str(name) for name in domains.classes]).cast("array<string>")
-    memberships = F.arrays_zip(names.alias("domain"), F.col("probabilities").alias("posterior"))
-    return _draw(classified, _fit_rates(classified, domains.classes, mixture), mixture).select(
-        "doc_id", F.col("words").alias("n_tokens"), memberships.alias("memberships"), "rate", "copies"
+    return classified.withColumn("rate", sampling_rate("probabilities")).select(
+        "doc_id",
+        F.col("words").alias("n_tokens"),
+        F.arrays_zip(names.alias("domain"), F.col("probabilities").alias("posterior")).alias("memberships"),
+        "rate",
+        _copies(F.col("rate"), mixture),
     )
 
 
 def mix(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture) -> DataFrame:
     """Each whole row as many times as `plan_mixture` draws it. Classifying it again spares shuffling its text."""
-    descent = _fit_rates(materialize(_classify(docs, domains)), domains.classes, mixture)
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    drawn = _draw(_classify(rows, domains, "doc_id", "row"), descent, mixture)
+    descent, score = _fit_rates(_classify(docs, domains), domains.classes, mixture), domains.scorer(docs.sparkSession)
+
+    def sampling_rates(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(descent.rates(score(split_words(chunk)))) for chunk in chunks)
+
+    drawn = docs.select(F.struct("*").alias("row"), _copies(map_texts("text", sampling_rates, "double"), mixture))
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -102,9 +116,9 @@ def mixture_report(plan: DataFrame) -> DataFrame:
     )
 
 
-def _classify(docs: DataFrame, domains: SubwordClassifier, *kept: str) -> DataFrame:
+def _classify(docs: DataFrame, domains: SubwordClassifier) -> DataFrame:
     prediction = domains.predict(docs.sparkSession, F.col("text"))
-    return docs.select(*kept, prediction.alias("prediction")).select(*kept, "prediction.*")
+    return materialize(docs.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*"))
 
 
 def _fit_rates(classified: DataFrame, names: list, mixture: Mixture) -> _Descent:
@@ -138,13 +152,8 @@ def _expected_tokens(classified: DataFrame, descent: _Descent, domains: int) ->
     return np.array(by_task.agg(*sums).first())
 
 
-def _draw(classified: DataFrame, descent: _Descent, mixture: Mixture) -> DataFrame:
-    @F.arrow_udf("double")
-    def sampling_rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(_matrix(posteriors)))
-
-    rated = classified.withColumn("rate", sampling_rate("probabilities"))
-    return rated.withColumn("copies", F.floor(F.col("rate") + uniform_draw(mixture.seed, "doc_id")))
+def _copies(rate: Column, mixture: Mixture) -> Column:
+    return F.floor(rate + uniform_draw(mixture.seed, "doc_id")).alias("copies")
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:

@@ -5,7 +5,7 @@ word contributes its own vector, that of the pair it ends, and the mean of those
 text is the average over its words, and a softmax layer turns that into class probabilities.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.batches import map_texts
 from meterline.llm.frames import uniform_draw
-from meterline.llm.words import Words, chain_hashes, chunks, segment_sums, split_words
+from meterline.llm.words import Words, chain_hashes, segment_sums, split_words
 
 CHARACTER_NGRAMS = (2, 3, 4)
 
@@ -56,24 +57,25 @@ class SubwordClassifier:
     output: np.ndarray
     bias: np.ndarray
 
-    def predict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the text's `probabilities`, in the order of `classes`, and its number of `words`.
+    def scorer(self, spark: SparkSession) -> Callable[[Words], np.ndarray]:
+        """A function for tasks that gives each text a row of probabilities, in the order of `classes`.
 
         The softmax layer is linear, so it is applied to the vectors before they are averaged. What is broadcast
         has one number per bucket and class. A text without words gets the probabilities of the bias alone.
         """
-        model = spark.sparkContext.broadcast((self.vectors @ self.output, self.bias))
+        logits, bias = spark.sparkContext.broadcast(self.vectors @ self.output), self.bias
+        return lambda words: _softmax(Ngrams.of(words, len(logits.value)).averages(logits.value) + bias)
+
+    def predict(self, spark: SparkSession, text: Column) -> Column:
+        """A struct of the text's `probabilities`, as the `scorer` gives them, and its number of `words`."""
+        score = self.scorer(spark)
 
-        @F.arrow_udf("struct<probabilities: array<double>, words: bigint>")
-        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            logits, bias = model.value
-            for texts in batches:
-                for words in map(split_words, chunks(texts)):
-                    rows = list(_softmax(Ngrams.of(words, len(logits)).averages(logits) + bias))
-                    columns = [pa.array(rows, pa.list_(pa.float64())), pa.array(np.diff(words.bounds))]
-                    yield pa.StructArray.from_arrays(columns, ["probabilities", "words"])
+        def classify(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for words in map(split_words, chunks):
+                columns = [pa.array(list(score(words)), pa.list_(pa.float64())), pa.array(np.diff(words.bounds))]
+                yield pa.StructArray.from_arrays(columns, ["probabilities", "words"])
 
-        return classify(text)
+        return map_texts(text, classify, "struct<probabilities: array<double>, words: bigint>")
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordClassifier:
@@ -93,14 +95,13 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    @F.arrow_udf("struct<buckets: array<int>, weights: array<float>>")
-    def ngram_bag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for words in map(split_words, chunks(texts)):
-                ngrams = Ngrams.of(words, training.buckets)
-                bags = [_thinned(*ngrams.bag(span), training) for span in words.spans()]
-                yield pa.array(bags, pa.struct({"buckets": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())}))
+    def bag_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in map(split_words, chunks):
+            ngrams = Ngrams.of(words, training.buckets)
+            bags = [_thinned(*ngrams.bag(span), training) for span in words.spans()]
+            yield pa.array(bags, pa.struct({"buckets": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())}))
 
+    bag = map_texts("text", bag_chunks, "struct<buckets: array<int>, weights: array<float>>")
     chosen = (
         labels.select("doc_id", "label")
         .dropna()
@@ -114,7 +115,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .select("doc_id", "label", ngram_bag("text").alias("bag"))
+        .select("doc_id", "label", bag.alias("bag"))
         .select("doc_id", "label", "bag.*")
         .toArrow()
     )

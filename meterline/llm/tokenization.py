@@ -8,10 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterline.llm.words import Words, chunks, split_words
+from meterline.llm.batches import chunks, map_texts
+from meterline.llm.words import Words, split_words
 
 BYTES_PER_ID = 4
 
@@ -36,18 +36,13 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
     encode = _Encoder.word_by_word if _Encoder(definition.value).is_word_based() else _Encoder.text_by_text
     ending = _packed([end_id])
 
-    @F.arrow_udf("binary")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def tokenize(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(definition.value)
-        for texts in batches:
-            for block in chunks(texts, BLOCK_BYTES):
-                for ids in encode(encoder, block):
-                    yield pc.binary_join_element_wise(ids, ending, b"")
-                pa.default_memory_pool().release_unused()
+        return (pc.binary_join_element_wise(ids, ending, b"") for block in blocks for ids in encode(encoder, block))
 
-    return tokenize(text)
+    return map_texts(text, tokenize, "binary", BLOCK_BYTES)
 
 
 class _Encoder:

@@ -9,9 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# A task works on about this much text at a time, or on one text if that is longer.
-CHUNK_BYTES = 2 * 1024 * 1024
-
 
 class Words(NamedTuple):
     """Text `i` consists of the `vocabulary` entries `ids[bounds[i]:bounds[i + 1]]`."""
@@ -30,14 +27,6 @@ class Words(NamedTuple):
         return (slice(start, end) for start, end in pairwise(self.bounds.tolist()))
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of about that size, with nulls made empty. No text is cut."""
-    texts = texts.fill_null("")
-    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1).tolist(), len(texts)]
-    return (texts[start:end] for start, end in pairwise(cuts))
-
-
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the blank and U+0009 to U+000D."""
     lists = pc.ascii_split_whitespace(texts)

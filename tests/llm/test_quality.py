@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from meterline.llm import words
+from meterline.llm.batches import chunks
 from meterline.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from meterline.llm.queries import quality_scores
 from meterline.llm.subword_classifier import Ngrams, Training
@@ -70,7 +71,7 @@ def test_scoring_and_training_average_the_same_vectors():
 
 def test_chunks_hold_every_text_whole():
     texts = ["a b c d e f", None, "\tlonger than any chunk ", "g", "h\r\ni"]
-    parts = [words.split_words(chunk) for chunk in words.chunks(pa.array(texts), 10)]
+    parts = [words.split_words(chunk) for chunk in chunks(pa.array(texts), 10)]
     found = [[part.vocabulary[word].as_py() for word in part.ids[span]] for part in parts for span in part.spans()]
     assert len(parts) > 1 and found == [(text or "").split() for text in texts]
 
