@@ -6,12 +6,10 @@ are equal exactly when texts are. A section ends with a blank line, or with a pa
 insertion therefore changes its own section and shifts no other.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import text_or_empty
+from meterline.llm.frames import let, text_or_empty
 
 # Where a text has no blank lines, a section has this many paragraphs on average.
 SECTION_PARAGRAPHS = 8
@@ -41,7 +39,7 @@ def merkle_tree(text: Column) -> Column:
     def root(sections: Column) -> Column:
         return F.struct(_parent_digest("root", sections).alias("root"), sections.alias("sections"))
 
-    return _let(_let(F.transform(F.split(text_or_empty(text), "\n"), leaf), _sections), root)
+    return let(let(F.transform(F.split(text_or_empty(text), "\n"), leaf), _sections), root)
 
 
 def likeness(tree: Column, other: Column) -> Column:
@@ -61,7 +59,7 @@ def likeness(tree: Column, other: Column) -> Column:
     def shared(both: Column) -> Column:
         return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(both[0]) + weight(both[1]) + 2)
 
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(_let(F.array(labelled(tree), labelled(other)), shared))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(F.array(labelled(tree), labelled(other)), shared))
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     changes = F.concat(edits("removed", _without(gone, come)["number"]), edits("added", _without(come, gone)["number"]))
     agree = F.zip_with(F.flatten(old["leaves"]), F.flatten(new["leaves"]), lambda one, two: one.eqNullSafe(two))
     rearranged = edits("rearranged", F.array((F.array_position(agree, False) - 1).cast("int")))
-    return branches.select("doc_id", F.inline(_let(changes, lambda c: F.when(F.size(c) > 0, c).otherwise(rearranged))))
+    return branches.select("doc_id", F.inline(let(changes, lambda c: F.when(F.size(c) > 0, c).otherwise(rearranged))))
 
 
 def _sections(leaves: Column) -> Column:
@@ -103,7 +101,7 @@ def _sections(leaves: Column) -> Column:
     def between(ends: Column) -> Column:
         return F.transform(ends, lambda end, number: section(F.coalesce(F.get(ends, number - 1), F.lit(0)), end))
 
-    return _let(F.array_compact(F.transform(leaves, end_at)), between)
+    return let(F.array_compact(F.transform(leaves, end_at)), between)
 
 
 def _leaves_of(sections: Column) -> Column:
@@ -130,7 +128,7 @@ def _without(nodes: Column, others: Column) -> Column:
         return F.get(digests, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(digest)
 
     in_order = F.sort_array(others["digest"])
-    return _let(in_order, lambda digests: F.filter(nodes, lambda node: ~holds(digests, node["digest"])))
+    return let(in_order, lambda digests: F.filter(nodes, lambda node: ~holds(digests, node["digest"])))
 
 
 def _parent_digest(level: str, children: Column) -> Column:
@@ -139,8 +137,3 @@ def _parent_digest(level: str, children: Column) -> Column:
 
 def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once per row. Named inside a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]

@@ -1,6 +1,7 @@
 """Column expressions and join helpers that the corpus operators share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ def ascii_lower(column: Column | str) -> Column:
     return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def short_key(text: Column | str) -> Column:
+    """16 bytes that stand for a text of any length in joins."""
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once per row. Named inside a lambda, it would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def uniform_draw(seed: int, *key: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the key, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)

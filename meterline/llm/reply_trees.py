@@ -9,7 +9,7 @@ the chosen leaves, so the paths that lose are scored but never spelled out.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import filter_by_ids, text_or_empty
+from meterline.llm.frames import filter_by_ids, short_key, text_or_empty
 from meterline.operators.numbering import number_rows
 from meterline.scratch import materialize
 
@@ -63,7 +63,7 @@ def best_paths(links: DataFrame, per_conversation: int | None = 1) -> DataFrame:
 
 def _content_key() -> Column:
     role = text_or_empty("role")
-    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text_or_empty()))).alias("content_key")
+    return short_key(F.concat_ws(":", F.length(role), role, text_or_empty())).alias("content_key")
 
 
 def _contents(messages: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ import math
 from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.frames import short_key
 from meterline.operators.literals import literal_rows
 from meterline.scratch import materialize
 
@@ -43,14 +44,13 @@ def fit_unigrams(texts: DataFrame, known_words: Collection[str] = ()) -> DataFra
 
 def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     """The most probable `words` of each distinct non-empty `name`. A word listed twice counts at its best."""
-    names = names.select("name").where(F.length("name") > 0).distinct()
-    starts = names.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("name") - 1)))
-    last_end = F.least(F.length("name"), F.col("start") + LONGEST_WORD)
-    substrings = starts.withColumn("end", F.explode(F.sequence(F.col("start") + 1, last_end))).select(
-        _name_key().alias("key"),
-        "start",
-        "end",
-        F.substring("name", F.col("start") + 1, F.col("end") - F.col("start")).alias("word"),
+    # A name has many substrings, so their rows carry only its digest and the few letters from their start on.
+    names = names.select("name").where(F.length("name") > 0).distinct().withColumn("key", short_key("name"))
+    ahead = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{LONGEST_WORD}}}))."), 1)
+    substrings = (
+        names.select("key", F.posexplode(ahead).alias("start", "ahead"))
+        .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
+        .withColumns({"end": F.col("start") + F.col("letters"), "word": F.left("ahead", "letters")})
     )
     lattices = (
         substrings.join(unigrams, "word")
@@ -63,15 +63,10 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         paths = [viterbi(name, known or []) for name, known in zip(texts.to_pylist(), edges.to_pylist(), strict=True)]
         return pa.array(paths, pa.list_(pa.string()))
 
-    with_edges = names.withColumn("key", _name_key()).join(lattices, "key", "left")
+    with_edges = names.join(lattices, "key", "left")
     return with_edges.select("name", best_words("name", "edges").alias("words"))
 
 
-def _name_key() -> Column:
-    """Stands for a name in the rows of its many substrings."""
-    return F.unhex(F.md5("name"))
-
-
 def viterbi(name: str, edges: list[dict]) -> list[str]:
     """The best path over known words, given by `start`, `end` and `log_probability`, and unknown stretches.
 

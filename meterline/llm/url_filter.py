@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import ascii_lower, text_or_empty
+from meterline.llm.frames import ascii_lower, short_key, text_or_empty
 from meterline.llm.segmentation import LETTER_RUN, segment_names
 from meterline.scratch import materialize
 
@@ -89,18 +89,21 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
 def tokenize_addresses(located: DataFrame, unigrams: DataFrame) -> DataFrame:
     """Each distinct `host` and `path`, with the `host_words` and all `tokens`; those of the path begin with `/`."""
     runs = F.regexp_extract_all(F.lower("host"), F.lit(LETTER_RUN), 0)
-    names = materialize(located.select("host").distinct().select("host", F.posexplode(runs).alias("place", "name")))
+    keyed = located.withColumn("host_key", short_key("host"))
+    distinct_hosts = keyed.select("host", "host_key").distinct()
+    names = materialize(distinct_hosts.select("host_key", F.posexplode(runs).alias("place", "name")))
     in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
     hosts = (
         names.join(materialize(segment_names(names, unigrams)), "name")
-        .groupBy("host")
+        .groupBy("host_key")
         .agg(F.flatten(in_order["words"]).alias("host_words"))
     )
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(LETTER_RUN), 0)
     return (
-        located.select(*_ADDRESS)
+        keyed.select(*_ADDRESS, "host_key")
         .distinct()
-        .join(materialize(hosts), "host", "left")
+        .join(materialize(hosts), "host_key", "left")
+        .drop("host_key")
         .withColumn("host_words", F.coalesce("host_words", F.array()))
         .withColumn("tokens", F.concat("host_words", F.transform(path_words, lambda word: F.concat(F.lit("/"), word))))
     )
@@ -129,7 +132,7 @@ def fit_naive_bayes(examples: DataFrame) -> tuple[DataFrame, float]:
 
 def score_addresses(addresses: DataFrame, weights: DataFrame, prior: float) -> DataFrame:
     """The `block_probability` of each tokenized address. A token without a weight tells nothing."""
-    keyed = addresses.withColumn("key", F.unhex(F.md5(F.concat(*_ADDRESS))))
+    keyed = addresses.withColumn("key", short_key(F.concat(*_ADDRESS)))
     log_odds = F.coalesce(F.sum("weight"), F.lit(0.0)) + prior
     scores = (
         keyed.select("key", F.explode_outer("tokens").alias("token"))
