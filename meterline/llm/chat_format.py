@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import text_or_empty
+from meterline.llm.frames import let, text_or_empty
 from meterline.llm.reply_trees import best_paths, chain_turns, split_messages
 
 CONTROL_STRINGS = TURN_START, TEXT_START, TEXT_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
@@ -30,7 +30,7 @@ def unescape(text: Column | str) -> Column:
 def format_reply_trees(messages: DataFrame, per_conversation: int | None = 1) -> DataFrame:
     """One row per path that `best_paths` chooses: `conv_id`, `branch`, `path_score`, `formatted` and `loss_spans`.
 
-    The spans give the `start` (from 0) and `length`, in code points, of each assistant text in `formatted`. A null
+    The spans give the `start` (from 0) and `length`, in UTF-8 bytes, of each assistant text in `formatted`. A null
     role or text is written as an empty one. Only the messages of one path are ever gathered, into the one string
     that is its result. Other columns are ignored.
     """
@@ -46,8 +46,8 @@ def _format_paths(links: DataFrame, contents: DataFrame, per_conversation: int |
     opening = F.concat(F.lit(TURN_START), escape(text_or_empty("role")), F.lit(TEXT_START))
     closing = TEXT_END + TURN_END
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    length = F.length("escaped").cast("bigint")
-    start = F.sum(F.length("opening") + length + len(closing)).over(so_far) - length - len(closing)
+    length = F.octet_length("escaped").cast("bigint")
+    start = F.sum(F.octet_length("opening") + length + len(closing)).over(so_far) - length - len(closing)
     turns = (
         best_paths(links, per_conversation)
         .join(contents, ["conv_id", "content_key"])
@@ -71,5 +71,8 @@ def parse_turns(formatted: Column | str = "formatted") -> Column:
 
 def trained_text(formatted: Column | str = "formatted", loss_spans: Column | str = "loss_spans") -> Column:
     """All text under the loss mask, unescaped."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
+
+    def masked(data: Column) -> Column:
+        return F.transform(loss_spans, lambda span: F.substring(data, span["start"] + 1, span["length"]).cast("string"))
+
+    return unescape(F.array_join(let(F.encode(formatted, "UTF-8"), masked), ""))

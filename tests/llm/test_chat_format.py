@@ -72,5 +72,10 @@ def test_the_better_answer_is_formatted(spark):
     assert row == (1, 1, 0.9, "<s>user[INST]Hi <\\/s>[/INST]</s><s>assistant[INST]Yes[/INST]</s>", [(50, 3)])
 
 
+def test_a_very_long_thread_is_whole(spark):
+    turns = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "id || 'é' AS text")
+    assert format_turn_logs(turns).select(trained_text()).first()[0] == "".join(f"{turn}é" for turn in range(30_000))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_turn_logs(frame(spark, [], TURNS)).count() == 0
