@@ -28,6 +28,7 @@ IMPLIED_ENDS = {
 
 # How pages commonly mark what surrounds an article: by element, by ARIA role, or by a word of a class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+WRAPPER_TAGS = frozenset("article div form main section".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -37,6 +38,8 @@ FURNITURE_WORDS = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Python refuses to convert a number of so many digits.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{600,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` or `tag-cookies` describe the content they wrap.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
@@ -72,7 +75,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, beginning with the body. What lies inside furniture is furniture too."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     builder.end_run()
     _spare_wrappers(builder.nodes)
@@ -82,9 +85,9 @@ def parse_page(html: str) -> list[Node]:
 
 
 def _spare_wrappers(nodes: list[Node]) -> None:
-    """A form or division around the title and most of the text wraps the page, whatever it is called."""
+    """A form or a generic element around the title and most of the text wraps the page, whatever it is called."""
     title = next((node for node in nodes if node.tag in ("main", "h1")), nodes[0])
-    if wrappers := [node for node in title.path_to_body() if node.is_furniture and node.tag in ("form", "div")]:
+    if wrappers := [node for node in title.path_to_body() if node.is_furniture and node.tag in WRAPPER_TAGS]:
         prose: Counter[Node] = Counter()
         for node in reversed(nodes[1:]):
             prose[node.parent] += 0 if node.tag == "h1" else prose[node] + node.chars - node.link_chars

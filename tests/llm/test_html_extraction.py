@@ -35,6 +35,7 @@ PAGES = {
     "in sections": f"<div><h1>Title</h1><section><p>{FIRST}<p>Short.</section><section><p>{SECOND}</section></div>",
     "outweighed": f"<div>{THIRD}</div><div>{THIRD}</div><article>{STORY}</article><div>{CHATTER}</div>",
     "beside a teaser": f"<div>{STORY}</div><div><article><h2><a href='/'>Next</a></h2><p>Read on.</article></div>",
+    "oddly named": f'<article class="post comments-open">{STORY}</article><footer>Imprint</footer>',
     "bare": STORY,
 }
 
@@ -55,6 +56,7 @@ def test_an_article_in_several_parts_is_whole():
         (None, ""),
         (" \n", ""),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
+        pytest.param(f"a&#{'9' * 5_000};", "a\ufffd", id="endless number"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<p> a&amp;b\n\t&#233;&#x1F680; &lt;i&gt; </p><p><b>un</b>cut<br>line", "a&b é🚀 <i>\n\nuncut line"),
         ("<p>See <a href='/x'>this</a> and <a href='/y'>that</a>.<!-- note --><![odd]>", "See this and that."),
