@@ -10,15 +10,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one text if that is longer.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 768 * 1024
 
 # Spark's default of 64 MB is held several times over outside the heap, by the JVM and by Python.
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 OnChunks = Callable[[Iterator[pa.Array]], Iterable[pa.Array]]
 
 
-def map_texts(text: Column | str, function: OnChunks, result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
+def map_texts(text: Column | str, function: OnChunks, result_type: str) -> Column:
     """Apply a function that is given a task's texts in `chunks` and yields a value for each, in order.
 
     This sets the session's size of Arrow batches, unless it has chosen one.
@@ -29,7 +29,7 @@ def map_texts(text: Column | str, function: OnChunks, result_type: str, chunk_by
 
     @F.arrow_udf(result_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from function(_regrouped(batches, chunk_bytes))
+        yield from function(chunk for batch in batches for chunk in chunks(batch))
         pa.default_memory_pool().release_unused()
 
     return on_texts(text)
@@ -42,17 +42,3 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
     chunk_numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     cuts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1).tolist(), len(texts)]
     return (texts[start:end] for start, end in pairwise(cuts))
-
-
-def _regrouped(batches: Iterator[pa.Array], chunk_bytes: int) -> Iterator[pa.Array]:
-    """Cut the batches that are larger than a chunk, and join those that are smaller."""
-    waiting: list[pa.Array] = []
-    for batch in batches:
-        for part in chunks(batch, chunk_bytes):
-            waiting.append(part)
-            if sum(part.nbytes for part in waiting) >= chunk_bytes:
-                joined, waiting = pa.concat_arrays(waiting), []
-                yield joined
-    if waiting:
-        joined, waiting = pa.concat_arrays(waiting), []
-        yield joined

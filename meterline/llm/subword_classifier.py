@@ -200,7 +200,8 @@ class Ngrams(NamedTuple):
         spelled = (segment_sums(by_character, self.bounds) / self.counts[:, None]).astype(table.dtype)
         by_word = spelled.take(self.words.ids, axis=0) + table.take(self.singles, axis=0)
         by_word += table.take(self.pairs, axis=0)
-        return segment_sums(by_word, self.words.bounds) / (np.diff(self.words.bounds) + BLANK_WORDS)[:, None]
+        by_text = segment_sums(by_word.astype(np.float64), self.words.bounds)
+        return by_text / (np.diff(self.words.bounds) + BLANK_WORDS)[:, None]
 
     def bag(self, span: slice) -> tuple[np.ndarray, np.ndarray]:
         """The distinct buckets of one text, and the weights that they have in its average."""

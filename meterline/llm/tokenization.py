@@ -2,7 +2,8 @@
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,8 +16,8 @@ from meterline.llm.words import Words, split_words
 
 BYTES_PER_ID = 4
 
-# A distinct word is encoded once per this much text, and this much of a vocabulary is held as Python strings.
-BLOCK_BYTES = 32 * 1024 * 1024
+# A distinct word is encoded once per this many chunks, and this much of a vocabulary is held as Python strings.
+BLOCK_CHUNKS = 48
 VOCABULARY_BYTES = 256 * 1024
 
 _CLOSING_PUNCTUATION = r"([a-z])([,.])$"
@@ -36,17 +37,16 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
     encode = _Encoder.word_by_word if _Encoder(definition.value).is_word_based() else _Encoder.text_by_text
     ending = _packed([end_id])
 
-    def tokenize(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def tokenize(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(definition.value)
-        return (pc.binary_join_element_wise(ids, ending, b"") for block in blocks for ids in encode(encoder, block))
+        return (pc.binary_join_element_wise(ids, ending, b"") for ids in encode(_Encoder(definition.value), texts))
 
-    return map_texts(text, tokenize, "binary", BLOCK_BYTES)
+    return map_texts(text, tokenize, "binary")
 
 
 class _Encoder:
-    """Two ways from texts to their ids, each of which yields them in consecutive parts."""
+    """Two ways from chunks of texts to chunks of their ids."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -58,18 +58,23 @@ class _Encoder:
 
     def is_word_based(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([" ".join([_PROBE, _LETTERS, *added])])
+        probe = [pa.array([" ".join([_PROBE, _LETTERS, *added])])]
         return list(self.word_by_word(probe)) == list(self.text_by_text(probe))
 
-    def text_by_text(self, texts: pa.Array) -> Iterator[pa.Array]:
-        for chunk in chunks(texts):
-            yield pa.array([self._encode_text(text) for text in chunk.to_pylist()], pa.binary())
+    def text_by_text(self, texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(map(self._encode_text, chunk.to_pylist()), pa.binary()) for chunk in texts)
 
-    def word_by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
+    def word_by_word(self, texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        parts = map(split_words, texts)
+        while block := list(islice(parts, BLOCK_CHUNKS)):
+            yield from self._spell_block(block)
+            block.clear()
+
+    def _spell_block(self, parts: list[Words]) -> Iterator[pa.Array]:
         """Each chunk is spelled from its vocabulary, and all those vocabularies from one of bare words."""
-        parts = [split_words(chunk) for chunk in chunks(texts)]
         written = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
         bare = split_words(pc.replace_substring_regex(written.dictionary, _CLOSING_PUNCTUATION, r"\1 \2"))
+        pa.default_memory_pool().release_unused()
         encoded = [
             pa.array(map(self._encode_word, words.to_numpy(zero_copy_only=False)), pa.binary())
             for words in chunks(bare.vocabulary, VOCABULARY_BYTES)

@@ -48,7 +48,7 @@ def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the rows between each two `bounds`, the last of which is `len(values)`; 0 where there are none."""
-    sums = np.zeros((len(bounds) - 1, *values.shape[1:]))
+    sums = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)
     filled = np.flatnonzero(np.diff(bounds))
-    sums[filled] = np.add.reduceat(values, bounds[filled], axis=0, dtype=np.float64)
+    sums[filled] = np.add.reduceat(values, bounds[filled], axis=0)
     return sums
