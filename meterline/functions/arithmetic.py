@@ -3,26 +3,38 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions.reuse import built_once
+
 # Digits of a ratio or mean beyond this decimal place are floating-point noise.
 MONEY_DECIMALS = 12
 
-# The columns that hold dollars, and the type in which they are added up: to 18 decimals, below 1e20.
+# The columns that hold dollars.
 MONEY_COLUMNS = ("spend", "spend_haiku", "cache_savings", "cost_usd", "total_cost_usd")
-_EXACT_MONEY, _EXACT_MONEY_LIMIT = "decimal(38,18)", 1e20
+# Billionths of a dollar fit a BIGINT below this amount.
+_BILLION, _EXACT_MONEY_LIMIT = 1e9, 9e9
 
 
 def total(column: Column | str) -> Column:
     """The sum of a column, 0 where there is nothing to add. One of the `MONEY_COLUMNS` is added exactly."""
     is_money = isinstance(column, str) and column in MONEY_COLUMNS
-    return money_total(F.col(column)) if is_money else F.coalesce(F.sum(column), F.lit(0))
+    return _money_column_total(column) if is_money else F.coalesce(F.sum(column), F.lit(0))
+
+
+@built_once
+def _money_column_total(name: str) -> Column:
+    return money_total(F.col(name))
 
 
 def money_total(amount: Column) -> Column:
-    """A sum of dollars as DOUBLE, added in decimal so that equal totals tie in whatever order the rows come.
+    """A sum of dollars as DOUBLE, added to 18 decimals so that equal totals tie in whatever order the rows come.
 
-    Amounts too large for that are added as they are, instead of failing the job.
+    Each amount is split into whole billionths and billionths of those, which add up far faster than a DECIMAL
+    of that width. Totals too large for this are added as they are, instead of failing the job.
     """
-    exact = F.when(F.max(F.abs(amount)) < _EXACT_MONEY_LIMIT, F.try_sum(amount.try_cast(_EXACT_MONEY)).cast("double"))
+    coarse = F.rint(amount * _BILLION)
+    fine = F.rint((amount - coarse / _BILLION) * _BILLION**2)
+    coarse_sum, fine_sum = (F.try_sum(part.try_cast("bigint")) for part in (coarse, fine))
+    exact = F.when(F.max(F.abs(amount)) < _EXACT_MONEY_LIMIT, (coarse_sum + fine_sum / _BILLION) / _BILLION)
     return F.coalesce(exact, F.sum(amount), F.lit(0.0))
 
 
