@@ -98,14 +98,18 @@ class Lake:
             lines = self._with_given_dates(lines)
         else:
             lines = self.with_dates(lines, run_time).where(F.col("date").cast("string").isin(dates))
-        parsed, touched = self._parse(lines, run_time)
+        (parsed, touched), messages = run_together(
+            self.spark,
+            lambda: self._parse(lines, run_time),
+            lambda: self._messages.begin(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates),
+        )
         dates = touched if dates is None else dates
         versions = self.table("state/file_versions")
         if versions.partitions(dates):
             versions.replace(versions.empty(), dates)
+        self._messages.complete(messages, dates)
 
         def turns() -> DataFrame:
-            self._messages.restart(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates)
             return number_turns(self._messages.read_unreduced(dates), is_stored=True)
 
         run_together(

@@ -53,9 +53,18 @@ class Journal:
 
     def restart(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows` the whole content of `partitions`."""
-        generations = {name: max(self._table.numbers(name), default=0) + 1 for name in partitions}
-        self._write(rows, generations)
-        for name, generation in generations.items():
+        self.complete(self.begin(rows, partitions), partitions)
+
+    def begin(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
+        """Write `rows` as a new generation and return its number. Naming their partitions saves listing all."""
+        names = self._table.partitions(partitions)
+        generation = max((number for name in names for number in self._table.numbers(name)), default=0) + 1
+        self._table.append(rows.withColumn("generation", F.lit(generation)))
+        return generation
+
+    def complete(self, generation: int, partitions: Collection[str]) -> None:
+        """Let a generation that has been begun count in these partitions, even in those where it has no rows."""
+        for name in partitions:
             self._at(name, generation, _COMPLETE).create()
 
     def retired_folders(self) -> list[str]:
