@@ -28,8 +28,8 @@ def _money_column_total(name: str) -> Column:
 def money_total(amount: Column) -> Column:
     """A sum of dollars as DOUBLE, added to 18 decimals so that equal totals tie in whatever order the rows come.
 
-    Each amount is split into whole billionths and billionths of those, which add up far faster than a DECIMAL
-    of that width. Totals too large for this are added as they are, instead of failing the job.
+    Each amount is split into whole billionths and billionths of those, which spares making a wide DECIMAL
+    of every row. Totals too large for this are added as they are, instead of failing the job.
     """
     coarse = F.rint(amount * _BILLION)
     fine = F.rint((amount - coarse / _BILLION) * _BILLION**2)
