@@ -3,7 +3,8 @@
 The leaves are the SHA-256 digests of the paragraphs, which end at line feeds. A section's digest is that of its
 leaves, and the root's that of its sections, each level under a prefix of its own. Nothing is normalised, so roots
 are equal exactly when texts are. A section ends with a blank line, or with a paragraph picked by its digest; an
-insertion therefore changes its own section and shifts no other.
+insertion therefore changes its own section and shifts no other. Each leaf also lists short hashes of its clauses,
+which tell how much of a differing paragraph is still the same.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,12 @@ from meterline.llm.frames import let, text_or_empty
 # Where a text has no blank lines, a section has this many paragraphs on average.
 SECTION_PARAGRAPHS = 8
 
-_DIGEST_LENGTH = 64
+# A clause ends with the blank after a punctuation mark, or else after this many words.
+CLAUSE_WORDS = 12
+_CLAUSE = rf"(?:[^ ]*+(?<!\p{{P}}) ){{0,{CLAUSE_WORDS - 1}}}[^ ]*+ "
+
+# A clause is one BIGINT: these bits hold its length, and the others its hash.
+_LENGTH_MASK = (1 << 31) - 1
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -29,12 +35,20 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A struct of the `root` and the `sections`.
 
-    A section has a `digest`, the number of its `first` paragraph (from 0) and its `leaves`. A leaf has a `digest`
-    and the `chars` of its paragraph.
+    A section has a `digest`, the number of its `first` paragraph (from 0) and its `leaves`. A leaf has a `digest`,
+    and the `chars` and hashed `clauses` of its paragraph.
     """
 
+    def hashed(clause: Column) -> Column:
+        return F.xxhash64(clause).bitwiseAND(~_LENGTH_MASK) + F.length(clause)
+
     def leaf(paragraph: Column) -> Column:
-        return F.struct(_digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("chars"))
+        clauses = F.regexp_extract_all(F.concat(paragraph, F.lit(" ")), F.lit(_CLAUSE), 0)
+        return F.struct(
+            _digest("paragraph", paragraph).alias("digest"),
+            F.length(paragraph).alias("chars"),
+            F.transform(clauses, hashed).alias("clauses"),
+        )
 
     def root(sections: Column) -> Column:
         return F.struct(_parent_digest("root", sections).alias("root"), sections.alias("sections"))
@@ -45,21 +59,20 @@ def merkle_tree(text: Column) -> Column:
 def likeness(tree: Column, other: Column) -> Column:
     """From 0 to 1: the share of two trees that they have in common, which is 1 only for equal texts.
 
-    A distinct paragraph weighs its characters and its line feed, and the root weighs as much as one character.
+    A distinct clause weighs its characters and the blank or line feed after it, so an edited paragraph counts with
+    what is left of it. The root weighs as much as one character.
     """
 
-    def labelled(whole: Column) -> Column:
-        leaves = F.flatten(whole["sections"]["leaves"])
-        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws("", leaf["digest"], leaf["chars"])))
+    def clauses(whole: Column) -> Column:
+        return F.array_distinct(F.flatten(F.flatten(whole["sections"]["leaves"])["clauses"]))
 
-    def weight(labels: Column) -> Column:
-        chars = F.transform(labels, lambda label: F.substr(label, F.lit(_DIGEST_LENGTH + 1)).cast("bigint"))
-        return F.aggregate(chars, F.lit(0).cast("bigint"), lambda total, more: total + more + 1)
+    def weight(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0).cast("bigint"), lambda total, one: total + one.bitwiseAND(_LENGTH_MASK))
 
     def shared(both: Column) -> Column:
         return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(both[0]) + weight(both[1]) + 2)
 
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(F.array(labelled(tree), labelled(other)), shared))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(F.array(clauses(tree), clauses(other)), shared))
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:

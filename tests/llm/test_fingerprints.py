@@ -41,6 +41,14 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
     assert scores == pytest.approx([1, 1, 0, 6 / 14, 8 / 10])
 
 
+def test_an_edited_paragraph_counts_with_the_clauses_that_are_left(spark):
+    pairs = [("é🚀, bb. ccc", "é🚀, dddd. ccc"), ("a.b c", "a.b d")]
+    pairs += [(text, text[: len(text) // 2].ljust(len(text), "x")) for text in (". ".join(LINES), " ".join(LINES))]
+    both = spark.createDataFrame(pairs, "one string, two string")
+    scores = [row[0] for row in both.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("two")))).collect()]
+    assert scores == pytest.approx([16 / 28, 0, 0.5, 0.5], abs=0.001)
+
+
 def test_differing_branches_locate_the_edits(spark):
     edited = [*LINES[:10], "inserted", *LINES[10:15_000], "changed", *LINES[15_001:]]
     before = [(1, "\n".join(LINES)), (2, "same"), (3, "a\nb\nc"), (4, None), (4, None), (5, "only before")]
