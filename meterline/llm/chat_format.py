@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import let, text_or_empty
-from meterline.llm.reply_trees import best_paths, chain_turns, split_messages
+from meterline.llm.reply_trees import best_paths, chain_turns, split_messages, with_contents
 
 CONTROL_STRINGS = TURN_START, TEXT_START, TEXT_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
 TRAINED_ROLE = "assistant"
 
+_PATH = ["conv_id", "branch", "path_score"]
 _NEEDS_BACKSLASH = "|".join([r"\\", *(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROL_STRINGS)])
 _TURN = f"(?s){re.escape(TURN_START)}(.*?){re.escape(TEXT_START)}(.*?){re.escape(TEXT_END + TURN_END)}"
 
@@ -34,30 +35,43 @@ def format_reply_trees(messages: DataFrame, per_conversation: int | None = 1) ->
     role or text is written as an empty one. Only the messages of one path are ever gathered, into the one string
     that is its result. Other columns are ignored.
     """
-    return _format_paths(*split_messages(messages), per_conversation)
+    return _join_turns(format_turns(*split_messages(messages), per_conversation))
 
 
 def format_turn_logs(turns: DataFrame) -> DataFrame:
     """`format_reply_trees` for linear logs, each of which is a tree with one branch; see `chain_turns`."""
-    return _format_paths(*chain_turns(turns), per_conversation=1)
+    return _join_turns(format_turns(*chain_turns(turns)))
 
 
-def _format_paths(links: DataFrame, contents: DataFrame, per_conversation: int | None) -> DataFrame:
+def format_turns(links: DataFrame, contents: DataFrame, per_conversation: int | None = 1) -> DataFrame:
+    """The chosen paths turn by turn: `conv_id`, `branch`, `path_score`, `position`, `formatted` and `loss_span`.
+
+    A path's rows come from one task, in order, and make up its text when written one after the other. Nothing is
+    gathered, so this also serves a conversation that is too long for one string.
+    """
     opening = F.concat(F.lit(TURN_START), escape(text_or_empty("role")), F.lit(TEXT_START))
     closing = TEXT_END + TURN_END
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     length = F.octet_length("escaped").cast("bigint")
-    start = F.sum(F.octet_length("opening") + length + len(closing)).over(so_far) - length - len(closing)
-    turns = (
-        best_paths(links, per_conversation)
-        .join(contents, ["conv_id", "content_key"])
+    span = F.struct((F.col("end") - length - len(closing)).alias("start"), length.alias("length"))
+    return (
+        with_contents(best_paths(links, per_conversation), contents)
         .withColumns({"opening": opening, "escaped": escape(text_or_empty())})
-        .withColumns({"start": start, "length": length, "turn": F.concat("opening", "escaped", F.lit(closing))})
+        .withColumn("end", F.sum(F.octet_length("opening") + length + len(closing)).over(so_far))
+        .select(
+            *_PATH,
+            "position",
+            F.concat("opening", "escaped", F.lit(closing)).alias("formatted"),
+            F.when(F.col("role") == TRAINED_ROLE, span).alias("loss_span"),
+        )
     )
-    span = F.when(F.col("role") == TRAINED_ROLE, F.struct("start", "length"))
-    return turns.groupBy("conv_id", "branch", "path_score").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
-        F.sort_array(F.collect_list(span)).alias("loss_spans"),
+
+
+def _join_turns(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("position", "formatted")))
+    return turns.groupBy(*_PATH).agg(
+        F.array_join(in_order["formatted"], "").alias("formatted"),
+        F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
     )
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from meterline.llm.frames import filter_by_ids, short_key, text_or_empty
 from meterline.operators.numbering import number_rows
+from meterline.operators.skew import large_groups
 from meterline.scratch import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
+_CONTENT = ["conv_id", "content_key"]
 
 
 def chain_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,13 +63,32 @@ def best_paths(links: DataFrame, per_conversation: int | None = 1) -> DataFrame:
     )
 
 
+def with_contents(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add `role` and `text` to the rows of `best_paths`, which come back partitioned by conversation.
+
+    Texts meet their paths in a spilling sort, so they need no second shuffle to be put in order. A tree that is too
+    large for a task is first cut down to the messages on its chosen paths, by a join that spreads it over many.
+    """
+    if large := large_groups(contents, ["conv_id"]):
+        paths, is_large = materialize(paths), F.xxhash64("conv_id").isin(*large)
+        chosen = contents.where(is_large).dropDuplicates(_CONTENT).join(paths, _CONTENT, "semi")
+        contents = contents.where(~is_large).unionByName(chosen)
+    content_first = Window.partitionBy(*_CONTENT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        paths.unionByName(contents, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumns({name: F.first(name).over(content_first) for name in ("role", "text")})
+        .where(F.col("position").isNotNull())
+    )
+
+
 def _content_key() -> Column:
     role = text_or_empty("role")
     return short_key(F.concat_ws(":", F.length(role), role, text_or_empty())).alias("content_key")
 
 
 def _contents(messages: DataFrame) -> DataFrame:
-    return messages.select("conv_id", _content_key(), "role", "text").dropDuplicates(["conv_id", "content_key"])
+    return messages.select("conv_id", _content_key(), "role", "text")
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

@@ -1,11 +1,20 @@
 """Reply trees and the chat template. All messages are made up."""
 
 import random
+import re
 
 import pytest
 
-from meterline.llm.chat_format import CONTROL_STRINGS, format_reply_trees, format_turn_logs, parse_turns, trained_text
-from meterline.llm.reply_trees import best_paths, split_messages
+from meterline.llm.chat_format import (
+    CONTROL_STRINGS,
+    format_reply_trees,
+    format_turn_logs,
+    format_turns,
+    parse_turns,
+    trained_text,
+)
+from meterline.llm.reply_trees import best_paths, chain_turns, split_messages
+from meterline.operators.skew import ROWS_PER_TASK
 from tests.llm.support import frame
 from tests.support.compare import rows_of
 from tests.support.expected_values import grouped
@@ -72,9 +81,31 @@ def test_the_better_answer_is_formatted(spark):
     assert row == (1, 1, 0.9, "<s>user[INST]Hi <\\/s>[/INST]</s><s>assistant[INST]Yes[/INST]</s>", [(50, 3)])
 
 
+@pytest.mark.parametrize("task_rows", [20, 1_000])
+def test_a_bushy_tree_gives_the_same_paths_in_one_task_or_in_many(spark, setting, task_rows):
+    setting(ROWS_PER_TASK, task_rows)
+    answers = [(1, number, 0, "assistant", str(number // 2), float(number)) for number in range(1, 100)]
+    trees = [(1, 0, None, "user", None, None), *answers, (2, 0, None, "user", "49", None)]
+    formatted = format_reply_trees(frame(spark, trees, MESSAGES), per_conversation=3)
+    assert sorted(formatted.select("conv_id", "branch", parse_turns()["text"]).collect()) == [
+        (1, 1, ["", "49"]),
+        (1, 2, ["", "49"]),
+        (1, 3, ["", "48"]),
+        (2, 1, ["49"]),
+    ]
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    format_reply_trees(frame(spark, [(1, 1, None, "user", "Hi", None)], MESSAGES)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|escaped|turn|buf)#", columns)) for columns in shuffled) == 1
+
+
 def test_a_very_long_thread_is_whole(spark):
     turns = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "id || 'é' AS text")
-    assert format_turn_logs(turns).select(trained_text()).first()[0] == "".join(f"{turn}é" for turn in range(30_000))
+    whole, trained = format_turn_logs(turns).select("formatted", trained_text()).first()
+    assert trained == "".join(f"{turn}é" for turn in range(30_000))
+    assert whole == "".join(turn.formatted for turn in format_turns(*chain_turns(turns)).collect())
 
 
 def test_no_turns_give_no_conversations(spark):
