@@ -6,9 +6,9 @@
     ingest_checkpoint/                                  the watermark
     state/                                              journals, what is known of each file, stream checkpoints
 
-A session never spans dates, so a date is the unit of work. The journals hold each date's calls without their
-histories and its messages without their repeats. New files are folded into a date from those, without reading
-its older raw files again. One job at a time may write to a lake.
+A session never spans dates. The journals hold each date's calls without their histories and its messages without
+their repeats. The sessions that new lines belong to are derived again from those, without reading other sessions
+or older raw files. One job at a time may write to a lake.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -26,6 +26,7 @@ from meterline.conversations.tool_definitions import distinct_definitions
 from meterline.functions.arithmetic import totals
 from meterline.functions.times import date_in_path
 from meterline.operators.dedupe import keep_first
+from meterline.operators.key_set import KeySet
 from meterline.scratch import materialize, scratch_scope
 from meterline.sinks.journal import Journal
 from meterline.sinks.parquet import PartitionedTable, Table
@@ -125,25 +126,31 @@ class Lake:
     def extend(self, lines: DataFrame, run_time: datetime) -> list[str]:
         """Fold `lines` into the dates they touch, and return these dates.
 
-        A line is known by its file and number, so folding it in again, as after a failure, changes nothing.
+        A line is known by its file and number, so folding it in again, as after a failure, changes nothing. Only the
+        sessions and files of these lines are derived, if the last thing that happened to their date was a finished
+        call of this method. Otherwise the whole date is, which mends what a failure left half written. So is a date
+        whose journals have just been compacted, which merges the small files of its tables too.
         """
         lines = self._with_given_dates(lines)
         parsed, dates = self._parse(lines, run_time)
         if not dates:
             return dates
 
-        def all_lines() -> DataFrame:
-            self._lines.append(parsed, dates)
-            return materialize(self._lines.read(dates))
-
-        known_lines, *_ = run_together(
+        up_to_date = self._messages.published(self._lines.published(dates))
+        compacted_lines, compacted_messages, _ = run_together(
             self.spark,
-            all_lines,
+            lambda: self._lines.append(parsed, dates),
             lambda: self._messages.append(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates),
             lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
         )
-        self._publish(known_lines, lambda: number_turns(self._messages.read(dates)), dates)
-        self._sign_off(known_lines, dates)
+        if in_part := sorted(set(up_to_date).difference(compacted_lines, compacted_messages)):
+            self._revise(parsed.where(F.col("date").cast("string").isin(in_part)), in_part)
+        if in_full := sorted(set(dates).difference(in_part)):
+            known_lines = materialize(self._lines.read(in_full))
+            self._publish(known_lines, lambda: number_turns(self._messages.read(in_full)), in_full)
+            self._sign_off(known_lines, in_full)
+        self._messages.mark_published(dates)
+        self._lines.mark_published(dates)
         return dates
 
     def note_versions(self, files: DataFrame) -> None:
@@ -206,23 +213,45 @@ class Lake:
         return parsed, sorted(has_undated)
 
     def _publish(self, parsed: DataFrame, make_turns: Callable[[], DataFrame], dates: list[str]) -> None:
-        calls = records(parsed)
+        def replace(table: str, rows: DataFrame) -> None:
+            self.table(table).replace(rows, dates)
+
+        run_together(
+            self.spark,
+            lambda: self._derive_tables(records(parsed), make_turns, replace),
+            lambda: replace("quarantine", bad_lines(parsed)),
+        )
+
+    def _revise(self, new_lines: DataFrame, dates: list[str]) -> None:
+        """Bring the sessions and then the files of these journalled lines up to date."""
+        sessions, files = KeySet(records(new_lines), "session_id"), KeySet(new_lines, "blob_path")
+        of_files = self._lines.read(dates, files)
+
+        def revise_sessions() -> None:
+            self._derive_tables(
+                records(self._lines.read(dates, sessions)),
+                lambda: number_turns(self._messages.read(dates, sessions)),
+                lambda table, rows: self.table(table).revise(rows, dates, sessions),
+            )
+
+        run_together(
+            self.spark, revise_sessions, lambda: self.table("quarantine").revise(bad_lines(of_files), dates, files)
+        )
+        self.table("files").revise(line_counts(of_files), dates, files)
 
-        def publish_conversations() -> None:
+    def _derive_tables(
+        self, calls: DataFrame, make_turns: Callable[[], DataFrame], store: Callable[[str, DataFrame], None]
+    ) -> None:
+        def store_conversations() -> None:
             turns = materialize(make_turns())
             run_together(
                 self.spark,
-                lambda: self.table("tool_calls").replace(tool_calls_table(turns), dates),
-                lambda: self.table("sessions").replace(sessions_table(calls, turns), dates),
-                lambda: self.table("messages").replace(messages_table(turns), dates),
+                lambda: store("tool_calls", tool_calls_table(turns)),
+                lambda: store("sessions", sessions_table(calls, turns)),
+                lambda: store("messages", messages_table(turns)),
             )
 
-        run_together(
-            self.spark,
-            publish_conversations,
-            lambda: self.table("model_responses").replace(responses_table(calls), dates),
-            lambda: self.table("quarantine").replace(bad_lines(parsed), dates),
-        )
+        run_together(self.spark, store_conversations, lambda: store("model_responses", responses_table(calls)))
 
     def _sign_off(self, parsed: DataFrame, dates: list[str]) -> None:
         """`files` is written last, so a file that it lists is in every table."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.filesystem import StoragePath
+from meterline.operators.key_set import KeySet
 from meterline.operators.literals import is_among
 from meterline.sinks.parquet import SlicedTable
 
@@ -14,6 +15,7 @@ from meterline.sinks.parquet import SlicedTable
 COMPACT_AFTER_WRITES = 48
 
 _COMPLETE = "_COMPLETE"
+_PUBLISHED = "_PUBLISHED"
 
 
 class Journal:
@@ -36,20 +38,22 @@ class Journal:
         self._reduce = reduce
         self._table = SlicedTable(spark, path, schema, by, then="generation")
 
-    def read(self, partitions: Collection[str]) -> DataFrame:
-        """The rows that count in these partitions."""
-        return self._reduce(self.read_unreduced(partitions))
+    def read(self, partitions: Collection[str], keys: KeySet | None = None) -> DataFrame:
+        """The rows that count in these partitions, or among those of their rows that have one of the `keys`."""
+        rows = self.read_unreduced(partitions)
+        return self._reduce(keys.rows_in(rows) if keys else rows)
 
     def read_unreduced(self, partitions: Collection[str]) -> DataFrame:
         """All their rows as stored."""
         return self._table.read_parts([f"{name}_{self._current(name)}" for name in partitions])
 
-    def append(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Add `rows`, which lie within `partitions`, and compact those that have had many writes."""
+    def append(self, rows: DataFrame, partitions: Collection[str]) -> list[str]:
+        """Add `rows`, which lie within `partitions`. Compact those that have had many writes, and return them."""
         current = {name: self._current(name) for name in partitions}
         self._write(rows, current)
         if crowded := [name for name in partitions if self._writes(name, current[name]) >= COMPACT_AFTER_WRITES]:
             self.restart(self.read(crowded), crowded)
+        return crowded
 
     def restart(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows` the whole content of `partitions`."""
@@ -67,6 +71,16 @@ class Journal:
         for name in partitions:
             self._at(name, generation, _COMPLETE).create()
 
+    def mark_published(self, partitions: Collection[str]) -> None:
+        """Record that all that derives from these partitions is up to date. The next write to one ends that."""
+        for mark in map(self._published_mark, partitions):
+            if not mark.exists():
+                mark.create()
+
+    def published(self, partitions: Collection[str]) -> list[str]:
+        """Those of the partitions that have not been written to since `mark_published`."""
+        return [name for name in partitions if self._published_mark(name).exists()]
+
     def retired_folders(self) -> list[str]:
         """The folders of the generations that a later one has replaced."""
         return [
@@ -81,6 +95,10 @@ class Journal:
         newest_first = filter(None, reversed(self._table.numbers(partition)))
         return next((number for number in newest_first if self._at(partition, number, _COMPLETE).exists()), 0)
 
+    def _published_mark(self, partition: str) -> StoragePath:
+        generation = self._current(partition)
+        return self._at(partition, generation, f"{_PUBLISHED}_{self._writes(partition, generation)}")
+
     def _write(self, rows: DataFrame, generations: Mapping[str, int]) -> None:
         generation = F.lit(0)
         for number in set(generations.values()) - {0}:

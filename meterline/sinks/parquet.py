@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.filesystem import StoragePath
+from meterline.operators.key_set import KeySet
+from meterline.scratch import materialize
 
 
 class Table:
@@ -71,6 +73,26 @@ class PartitionedTable(Table):
         """
         self._replace_folders(rows, [self._folder(partition) for partition in self.partitions(partitions)])
 
+    def revise(self, rows: DataFrame, partitions: Collection[str], keys: KeySet) -> None:
+        """Make `rows` all that `partitions` hold of these keys, leaving the rows of other keys as they are.
+
+        Where every stored row is still right, the missing ones are appended and no file is touched. Only a partition
+        that has to lose or change a row is copied. Equal rows are counted, so doing this again changes nothing.
+        """
+        names, partition, missing = self.schema.names, F.col(self.by).cast("string"), F.col("_missing")
+        rows = materialize(rows.select(*names))
+        stored = keys.rows_in(self.read(partitions))
+        signed = rows.withColumn("_missing", F.lit(1)).unionByName(stored.withColumn("_missing", F.lit(-1)))
+        difference = materialize(signed.groupBy(*names).agg(F.sum(missing).alias("_missing")).where(missing != 0))
+        loses_rows = dict(difference.groupBy(partition).agg(F.min(missing) < 0).collect())
+
+        if growing := [name for name in loses_rows if not loses_rows[name]]:
+            each_copy = F.explode(F.sequence(F.lit(1), missing))
+            self.append(difference.where(partition.isin(growing)).select(*names, each_copy))
+        if outdated := [name for name in loses_rows if loses_rows[name]]:
+            content = keys.other_rows_in(self.read(outdated)).unionByName(rows.where(partition.isin(outdated)))
+            self.replace(content, outdated)
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.empty()

@@ -1,7 +1,7 @@
 """The conversation ETL, driven by lines, files or notifications as they arrive.
 
 A late line can change which call opens its session, how the messages are numbered and which result a tool
-call gets, so each batch derives the dates it touches anew; see `Lake.extend`. `run_time` stands in for
+call gets, so each batch derives the sessions it touches anew; see `Lake.extend`. `run_time` stands in for
 unreadable times and missing dates, and is by default the time at which a batch was first attempted.
 """
 
