@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from meterline.llm.frames import let, text_or_empty
 from meterline.llm.reply_trees import best_paths, chain_turns, split_messages, with_contents
+from meterline.operators.numbering import row_in_task
 
 CONTROL_STRINGS = TURN_START, TEXT_START, TEXT_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
 TRAINED_ROLE = "assistant"
 
 _PATH = ["conv_id", "branch", "path_score"]
+# Arrow cannot take a null struct unless its fields may be null.
+_SPAN_TYPE = "struct<start: bigint, length: bigint>"
 _NEEDS_BACKSLASH = "|".join([r"\\", *(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROL_STRINGS)])
 _TURN = f"(?s){re.escape(TURN_START)}(.*?){re.escape(TEXT_START)}(.*?){re.escape(TEXT_END + TURN_END)}"
 
@@ -33,7 +36,7 @@ def format_reply_trees(messages: DataFrame, per_conversation: int | None = 1) ->
 
     The spans give the `start` (from 0) and `length`, in UTF-8 bytes, of each assistant text in `formatted`. A null
     role or text is written as an empty one. Only the messages of one path are ever gathered, into the one string
-    that is its result. Other columns are ignored.
+    that is its result; `write_conversations` does without. Other columns are ignored.
     """
     return _join_turns(format_turns(*split_messages(messages), per_conversation))
 
@@ -62,11 +65,36 @@ def format_turns(links: DataFrame, contents: DataFrame, per_conversation: int |
             *_PATH,
             "position",
             F.concat("opening", "escaped", F.lit(closing)).alias("formatted"),
-            F.when(F.col("role") == TRAINED_ROLE, span).alias("loss_span"),
+            F.when(F.col("role") == TRAINED_ROLE, span).cast(_SPAN_TYPE).alias("loss_span"),
         )
     )
 
 
+def in_path_order(turns: DataFrame) -> DataFrame:
+    """Rows of `format_turns`, path by path, in a spilling sort. Straight after that function this costs nothing."""
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "branch", "position")
+
+
+def write_conversations(turns: DataFrame, folder: str) -> None:
+    """Write the result of `format_turns` to a new folder as JSONL, with one line per path, however long it is.
+
+    A line has `conv_id`, `branch`, `path_score` if there is one, and its `turns` in order, each with its `formatted`
+    text and any `loss_span`. The turns are streamed into the line, so it is never held in memory.
+    """
+    is_first = F.col("position") == 0
+    is_last = F.lead("position").over(Window.partitionBy("conv_id", "branch").orderBy("position")).isNull()
+    head = F.regexp_replace(F.to_json(F.struct(*_PATH)), r"\}\z", ',"turns":[')
+    fragment = F.concat_ws(
+        "",
+        F.when(is_first & (row_in_task() > 0), "\n"),
+        F.when(is_first, head).otherwise(","),
+        F.to_json(F.struct("formatted", "loss_span")),
+        F.when(F.col("is_last"), "]}"),
+    )
+    fragments = in_path_order(turns).withColumn("is_last", is_last).select(fragment)
+    fragments.write.option("maxRecordsPerFile", 0).text(folder, lineSep=" ")
+
+
 def _join_turns(turns: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "formatted")))
     return turns.groupBy(*_PATH).agg(

@@ -1,5 +1,6 @@
 """Reply trees and the chat template. All messages are made up."""
 
+import json
 import random
 import re
 
@@ -10,13 +11,15 @@ from meterline.llm.chat_format import (
     format_reply_trees,
     format_turn_logs,
     format_turns,
+    in_path_order,
     parse_turns,
     trained_text,
+    write_conversations,
 )
 from meterline.llm.reply_trees import best_paths, chain_turns, split_messages
 from meterline.operators.skew import ROWS_PER_TASK
 from tests.llm.support import frame
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.expected_values import grouped
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -108,5 +111,20 @@ def test_a_very_long_thread_is_whole(spark):
     assert whole == "".join(turn.formatted for turn in format_turns(*chain_turns(turns)).collect())
 
 
+def test_each_path_is_streamed_into_one_line(spark, tmp_path):
+    answers = [(n % 3, n, -1, "assistant", f'"{n}"\n🚀]}}', float(n)) for n in range(9)]
+    trees = frame(spark, [*[(conv_id, -1, None, "user", None, None) for conv_id in range(4)], *answers], MESSAGES)
+    turns = format_turns(*split_messages(trees), per_conversation=2)
+    assert plan_of(in_path_order(turns)).count("Exchange") == plan_of(turns).count("Exchange")
+
+    write_conversations(turns, str(tmp_path / "chats"))
+    lines = [json.loads(line) for file in tmp_path.glob("chats/part-*") for line in file.read_bytes().splitlines()]
+    assert {(line["conv_id"], line["branch"]): line["turns"] for line in lines} == {
+        key: [{name: turn[name] for name in ("formatted", "loss_span") if turn[name]} for turn in path]
+        for key, path in grouped(rows_of(turns.orderBy("position")), "conv_id", "branch").items()
+    }
+    assert len(lines) == 7
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_turn_logs(frame(spark, [], TURNS)).count() == 0
