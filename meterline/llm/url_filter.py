@@ -1,8 +1,9 @@
 """Judging URLs by explicit rules first, and otherwise by naive Bayes over the words of their host and path.
 
 Host names are split into words, so that `bestcasinobonus.example` is as telling as `best-casino-bonus.example`.
-The classifier learns from all addresses it is given: those whose host holds an unwanted word stand for the blocked
-class, and it generalises to the words that go with them. Counts and weights stay tables and are joined.
+The classifier learns from labelled URLs. Where there are none, it learns from all addresses it is given: those whose
+host holds an unwanted word stand for the blocked class, and it generalises to the words that go with them. Counts
+and weights stay tables and are joined.
 """
 
 import math
@@ -51,19 +52,25 @@ class Rule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, unigrams: DataFrame, rules: Sequence[Rule] = (), unwanted_words: Collection[str] = UNWANTED_WORDS
+    pages: DataFrame,
+    unigrams: DataFrame,
+    rules: Sequence[Rule] = (),
+    unwanted_words: Collection[str] = UNWANTED_WORDS,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """For every `page_id` and `url`: `host`, `path`, `rule`, `verdict`, `host_words` and `block_probability`.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is blocked if that is
     the likelier class. A null URL, or one without `://`, has an empty host and path and is judged by the classes'
     sizes. Repeated rows are reported each time but teach the model once. Other columns are ignored.
+
+    `labelled` rows of `url` and `blocked` take the place of `unwanted_words`. Null labels are left out, and an
+    address with both labels counts once for each.
     """
     located = pages.select("page_id", *host_and_path("url"))
     addresses = materialize(tokenize_addresses(located, unigrams))
-    is_unwanted = F.arrays_overlap("host_words", F.lit(sorted(unwanted_words)).cast("array<string>"))
-    weights, prior = fit_naive_bayes(addresses.withColumn("blocked", is_unwanted))
-    scores = materialize(score_addresses(addresses, weights, prior))
+    examples = _label_by_words(addresses, unwanted_words) if labelled is None else _tokenize_labels(labelled, unigrams)
+    scores = materialize(score_addresses(addresses, *fit_naive_bayes(examples)))
 
     by_model = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
     return (
@@ -143,6 +150,16 @@ def score_addresses(addresses: DataFrame, weights: DataFrame, prior: float) -> D
     return keyed.join(scores, "key").drop("key", "tokens")
 
 
+def _label_by_words(addresses: DataFrame, unwanted_words: Collection[str]) -> DataFrame:
+    unwanted = F.lit(sorted(unwanted_words)).cast("array<string>")
+    return addresses.withColumn("blocked", F.arrays_overlap("host_words", unwanted))
+
+
+def _tokenize_labels(labelled: DataFrame, unigrams: DataFrame) -> DataFrame:
+    labels = labelled.select(*host_and_path("url"), F.col("blocked").cast("boolean")).dropna().distinct()
+    return materialize(tokenize_addresses(labels, unigrams).join(labels, _ADDRESS))
+
+
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     fits = [
         F.when(

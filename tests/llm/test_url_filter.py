@@ -67,6 +67,17 @@ def test_other_hosts_are_judged_by_their_words_and_the_company_these_keep(verdic
     assert (verdicts[url].host_words, verdicts[url].verdict) == ([*words, "example"], verdict)
 
 
+def test_labelled_urls_decide_about_hosts_that_were_held_out(spark, unigrams):
+    hosts = [("".join(pair), half == 0) for half in (0, 1) for pair in combinations(TOPICS[half::2], 2)]
+    urls = [(f"http://{host}.example/{'casino' * number}", blocked) for number, (host, blocked) in enumerate(hosts)]
+    held_out = urls[::3]
+    odd = [(None, False), (held_out[0][0], None), urls[1], (urls[2][0], not urls[2][1])]
+    labelled = frame(spark, [row for row in urls if row not in held_out] + odd, "url string, blocked boolean")
+    pages = frame(spark, [(number, url) for number, (url, _) in enumerate(held_out)], PAGES)
+    judged = sorted(judge_urls(pages, unigrams, labelled=labelled).collect())
+    assert [row.verdict == "block" for row in judged] == [blocked for _, blocked in held_out]
+
+
 @given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.floats(-30, 0)))
 def test_no_segmentation_beats_the_viterbi_path(name, model):
     def score(words: list[str]) -> float:
