@@ -97,3 +97,12 @@ def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
 
     expected = {page["page_id"]: article(page["html"]) for page in load_rows(data_dir, "pages")}
     assert dict(page_texts(spark, data_dir).select("page_id", "text").collect()) == expected
+
+
+def test_density_alone_finds_all_but_the_shortest_sample_articles(data_dir):
+    def without_hints(page: str) -> str:
+        return re.sub(r' class="[^"]*"', "", re.sub(r"<(/?)(?:article|nav|footer)>", r"<\1div>", page))
+
+    articles = {page["html"]: main_text(page["html"]) for page in load_rows(data_dir, "pages")}
+    missed = [text for page, text in articles.items() if main_text(without_hints(page)) != text]
+    assert len(missed) < 0.05 * len(articles) and all(len(text) < 200 for text in missed)
