@@ -6,7 +6,7 @@ executor, lets each reader prune columns, and gives the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -49,11 +49,14 @@ def scoped_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` now and return it as a scan of a scratch table, in its own session or in `spark`."""
+def materialize(frame: DataFrame, spark: SparkSession | None = None, options: Mapping | None = None) -> DataFrame:
+    """Compute `frame` now and return it as a scan of a scratch table, in its own session or in `spark`.
+
+    `options` go to the Parquet writer.
+    """
     spark = spark or frame.sparkSession
     path = scoped_folder(spark)
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
