@@ -14,6 +14,7 @@ from meterline.llm.quality import score_quality
 from meterline.llm.segmentation import fit_unigrams
 from meterline.llm.tables import read_corpus_table
 from meterline.llm.url_filter import HOST_WORDS, UNWANTED_WORDS, judge_urls
+from meterline.llm.vector_codes import compress_vectors, with_group_error
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,15 @@ def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the rate that brings the languages to their weights in a corpus of the same size."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return plan_mixture(docs, recipe.language_classifier(docs), Mixture(recipe.LANGUAGE_WEIGHTS))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, what it loses, and what all embeddings of its label lose together."""
+    codes, codebooks = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), carry=["label"])
+    return with_group_error(codes, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )

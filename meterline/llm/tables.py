@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
     "labels": {"doc_id": "bigint", "quality": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
