@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
+from meterline.models.language import ChatEndpoint
 from meterline.plans import etl, questions, spend_load
 from meterline.plans.backfill import backfill_requests
+from meterline.plans.bill import LogSources, publish_bill
 from meterline.plans.dashboard import publish_dashboard
 from meterline.plans.finetune_export import export_conversations
 from meterline.plans.lake import Lake
-from meterline.plans.paged_answers import ChatEndpoint
-from meterline.plans.request_load import load_requests
+from meterline.plans.request_load import ContainerLoad, merge_documents
+from meterline.plans.request_store import RequestStore
+from meterline.plans.reveal import save_pseudonyms
+from meterline.plans.shared_conversations import SharedConversations
 from meterline.plans.tool_report import publish_tool_report
-from meterline.privacy.pseudonyms import LabelMap, reveal_user_spend, user_map_in
+from meterline.plans.view_questions import WHAT_IS_UNUSUAL, ask_about_each_view
+from meterline.privacy.pseudonyms import UserMap, reveal_user_spend, user_map_in
 from meterline.queries.catalogue import QUERIES
 from meterline.scratch import materialize, scratch_scope
 from meterline.session import build_session
@@ -31,7 +36,7 @@ from meterline.sources.spend_logs import requests_from_spend_logs
 from meterline.sources.tables import SCHEMAS, read_table, stream_table
 from meterline.streaming import spend
 from meterline.streaming.etl import follow_files, follow_lines, follow_notifications
-from meterline.streaming.requests import REFRESH_INTERVAL, LiveRequests
+from meterline.streaming.requests import REFRESH_INTERVAL, refresh_from_container, refresh_requests
 from meterline.streaming.runner import await_all
 
 Parser = argparse.ArgumentParser
@@ -39,7 +44,7 @@ Parser = argparse.ArgumentParser
 TABLES_HELP = "folder of input tables, each as <name>.parquet"
 API_KEY_VARIABLE = "METERLINE_API_KEY"
 ROWS_SHOWN = 50
-LIVE_TABLES = {job.name: job for job in (spend.CurrentEntries, spend.DailySpend, spend.SessionStats, spend.FailureRate)}
+LIVE_TABLES = [*spend.REQUEST_TABLES, spend.FailureRate.name]
 
 
 class Run:
@@ -49,10 +54,12 @@ class Run:
         self.spark = spark
         self.options = options
 
-    def documents(self, stream: bool = False) -> DataFrame:
-        if self.options.container:
-            return Container(self.spark, self.options.container).documents(stream)
-        return (stream_table if stream else read_table)(self.spark, self.options.tables, "request_logs")
+    def request_store(self) -> RequestStore:
+        return RequestStore(self.spark, self.options.output, self.known_users())
+
+    def model(self) -> ChatEndpoint | None:
+        endpoint = self.options.endpoint
+        return endpoint and ChatEndpoint(*endpoint, api_key=os.environ.get(API_KEY_VARIABLE))
 
     def line_source(self) -> LineSource:
         if self.options.container:
@@ -80,7 +87,7 @@ class Run:
         options = self.options
         return View(options.date_from, options.date_to, options.users, options.models, options.statuses)
 
-    def user_map(self) -> LabelMap:
+    def user_map(self) -> UserMap:
         return user_map_in(self.spark, self.options.output, self.known_users())
 
     def labelled_view(self) -> DataFrame:
@@ -92,30 +99,36 @@ class Run:
 
 def _load_requests(run: Run) -> None:
     """Load per-call JSON documents into the pseudonymised request table."""
-    load_requests(run.documents(), run.options.output, run.known_users())
+    if run.options.container:
+        ContainerLoad(Container(run.spark, run.options.container), run.request_store()).run()
+    else:
+        merge_documents(run.request_store(), [read_table(run.spark, run.options.tables, "request_logs")], "load")
 
 
 def _refresh_requests(run: Run) -> None:
     """Keep the pseudonymised request table current as documents land."""
-    live = LiveRequests(run.spark, run.options.output, run.known_users())
-    await_all(*live.start(run.documents(stream=True), run.options.every))
+    options, store = run.options, run.request_store()
+    if options.container:
+        await_all(refresh_from_container(Container(run.spark, options.container), store, options.every))
+    else:
+        await_all(refresh_requests(stream_table(run.spark, options.tables, "request_logs"), store, options.every))
 
 
 def _dashboard(run: Run) -> DataFrame:
     """Publish every dashboard panel for a view of the request table, loading it first if an input is given."""
     if run.options.tables or run.options.container:
         _load_requests(run)
-    requests = spend_load.shared_requests_in(run.spark, run.options.output).read()
-    report = publish_dashboard(requests, run.options.reports, run.view())
+    report = publish_dashboard(RequestStore(run.spark, run.options.output).table.read(), run.options.reports, run.view())
     print(report.folder)
     return report.headlines
 
 
 def _reveal(run: Run) -> DataFrame:
-    """Show the real identities of the top spenders in a pseudonymised request table."""
-    requests = spend_load.shared_requests_in(run.spark, run.options.output).read()
-    revealed = reveal_user_spend(requests, user_map_in(run.spark, run.options.output).read())
-    return revealed.orderBy("spend", ascending=False)
+    """Show the real identities of the top spenders, and save those behind every label of a request table."""
+    store = RequestStore(run.spark, run.options.output)
+    if run.options.save:
+        save_pseudonyms(store, run.options.save)
+    return reveal_user_spend(store.table.read(), store.users.read()).orderBy("spend", ascending=False)
 
 
 def _load_spend(run: Run) -> None:
@@ -130,8 +143,14 @@ def _load_export(run: Run) -> None:
 
 
 def _backfill(run: Run) -> DataFrame:
-    """Merge the JSONL lines of a spend-log export into the table of load-requests, keeping all its labels."""
-    return backfill_requests(run.spend_lines(), run.options.output).groupBy("change").count()
+    """Merge the JSONL lines of a spend-log export into the pseudonymised request table, keeping all its labels."""
+    return backfill_requests(run.spend_lines(), run.options.output, run.known_users()).groupBy("change").count()
+
+
+def _bill(run: Run) -> None:
+    """Write the bill of all four logs, each call counted once, by month, team, user label and model."""
+    sources = LogSources(*[read_table(run.spark, run.options.tables, name) for name in LogSources._fields])
+    publish_bill(sources, run.options.output, run.known_users())
 
 
 def _anonymize_spend(run: Run) -> None:
@@ -142,8 +161,12 @@ def _anonymize_spend(run: Run) -> None:
 def _follow_spend(run: Run) -> None:
     """Keep tables current as spend-log entries arrive."""
     logs = stream_table(run.spark, run.options.tables, "spend_logs")
-    jobs = [LIVE_TABLES[name](run.spark, run.options.output) for name in run.options.keep]
-    await_all(*[job.start(logs, run.options.every) for job in jobs])
+    options, queries = run.options, []
+    if of_requests := [name for name in options.keep if name in spend.REQUEST_TABLES]:
+        queries.append(spend.follow_requests(logs, options.output, of_requests, options.every))
+    if spend.FailureRate.name in options.keep:
+        queries.append(spend.FailureRate(run.spark, options.output).start(logs, options.every))
+    await_all(*queries)
 
 
 def _summary(run: Run) -> None:
@@ -151,13 +174,16 @@ def _summary(run: Run) -> None:
     questions.write_summary(questions.summarise(run.labelled_view()), run.options.save)
 
 
-def _ask(run: Run) -> DataFrame:
+def _ask(run: Run) -> DataFrame | None:
     """Answer questions about a view, through a language model if an endpoint is given."""
-    model = None
-    if run.options.endpoint:
-        model = ChatEndpoint(*run.options.endpoint, api_key=os.environ.get(API_KEY_VARIABLE))
     asked = run.options.question or list(questions.STOCK_ANSWERS)
-    return questions.ask(run.labelled_view(), asked, model).orderBy("position")
+    return _saved_or_shown(run, questions.ask(run.labelled_view(), asked, run.model()).orderBy("position"))
+
+
+def _ask_each(run: Run) -> DataFrame:
+    """Ask a language model one question about every user and every model, and save all answers and errors."""
+    answers = ask_about_each_view(run.labelled_view(), run.model(), run.options.save, run.options.question)
+    return answers.groupBy("scope", "status").count()
 
 
 def _facts(run: Run) -> None:
@@ -170,12 +196,10 @@ def _etl(run: Run) -> DataFrame:
     return etl.load_source(run.line_source(), run.lake(), run.time())
 
 
-def _catch_up(run: Run) -> DataFrame:
+def _catch_up(run: Run) -> None:
     """The daily run: add the files that the watermark passed over or has not reached, and reread changed ones."""
-    source, lake, now = run.line_source(), run.lake(), run.time()
-    etl.repair_late_files(source, lake, now).show(ROWS_SHOWN)
-    etl.catch_up(source, lake, now).show(ROWS_SHOWN, truncate=False)
-    return etl.recover_grown_files(source, lake, now)
+    for report in etl.daily_run(run.line_source(), run.lake(), run.time()):
+        report.orderBy("date").show(report.count(), truncate=False)
 
 
 def _follow(run: Run) -> None:
@@ -187,7 +211,7 @@ def _follow(run: Run) -> None:
         events = stream_table(spark, events_dir, "blob_events")
         query = follow_notifications(events, container_name, run.line_source(), *schedule)
     elif options.container:
-        query = follow_files(Container(spark, options.container).listing(stream=True), run.line_source(), *schedule)
+        query = follow_files(Container(spark, options.container), *schedule)
     else:
         query = follow_lines(stream_table(spark, options.tables, "call_lines"), *schedule)
     await_all(query)
@@ -203,6 +227,17 @@ def _tool_report(run: Run) -> None:
     print(publish_tool_report(run.lake(), run.options.reports, run.options.date_from, run.options.date_to))
 
 
+def _publish(run: Run) -> None:
+    """Publish the five stored conversation tables under pseudonyms."""
+    SharedConversations(run.spark, run.options.save).publish(run.lake(), run.known_users(), run.options.dates)
+
+
+def _history(run: Run) -> DataFrame:
+    """Show which jobs have last changed the request table, the labels or the conversation tables of a folder."""
+    changes = RequestStore(run.spark, run.options.output).log.history().union(run.lake().log.history())
+    return changes.orderBy(F.desc("committed_at"))
+
+
 def _export(run: Run) -> None:
     """Export conversations under pseudonyms as chat JSONL."""
     export_conversations(run.line_source().lines(), run.options.save, run.user_map(), run.time())
@@ -210,7 +245,10 @@ def _export(run: Run) -> None:
 
 def _query(run: Run) -> DataFrame | None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = QUERIES[run.options.name](run.spark, run.options.tables)
+    return _saved_or_shown(run, QUERIES[run.options.name](run.spark, run.options.tables))
+
+
+def _saved_or_shown(run: Run, result: DataFrame) -> DataFrame | None:
     if not run.options.save:
         return result
     result.write.parquet(run.options.save)
@@ -239,6 +277,15 @@ def _output_option(parser: Parser) -> None:
 def _labelling_options(parser: Parser, needs_input: bool = True) -> None:
     _input_options(parser, needs_input)
     _output_option(parser)
+    _user_map_option(parser)
+
+
+def _endpoint_option(parser: Parser, required: bool = False) -> None:
+    text = f"chat completions; key from ${API_KEY_VARIABLE}"
+    parser.add_argument("--endpoint", nargs=2, metavar=("URL", "MODEL"), required=required, help=text)
+
+
+def _user_map_option(parser: Parser) -> None:
     parser.add_argument("--user-map", help="Parquet table of user labels that were given elsewhere")
 
 
@@ -290,21 +337,25 @@ def build_parser() -> Parser:
     command("load-requests", _load_requests, _labelling_options)
     command("refresh-requests", _refresh_requests, _labelling_options, _stream_options)
     command("dashboard", _dashboard, partial(_labelling_options, needs_input=False), _view_options, _reports_option)
-    command("reveal", _reveal, _output_option)
+    reveal = command("reveal", _reveal, _output_option)
+    reveal.add_argument("--save", help="new folder for all labels with their raw ids; limit who can read it")
+    command("history", _history, _output_option)
 
     command("load-spend", _load_spend, _input_options, _output_option)
     command("load-export", _load_export, _input_options, _output_option)
-    command("backfill", _backfill, _input_options, _output_option)
+    command("backfill", _backfill, _labelling_options)
+    command("bill", _bill, _tables_option, _output_option, _user_map_option)
     command("anonymize-spend", _anonymize_spend, _labelling_options)
     follow_spend = command("follow-spend", _follow_spend, _tables_option, _output_option, _stream_options)
-    follow_spend.add_argument("--keep", nargs="+", choices=LIVE_TABLES, default=list(LIVE_TABLES))
+    follow_spend.add_argument("--keep", nargs="+", choices=LIVE_TABLES, default=LIVE_TABLES)
     command("summary", _summary, _labelling_options, _view_options, _save_option)
     command("facts", _facts, _labelling_options, _view_options, _save_option)
-    ask = command("ask", _ask, _labelling_options, _view_options)
+    ask = command("ask", _ask, _labelling_options, _view_options, _endpoint_option)
     ask.add_argument("--question", action="append", help="may be repeated (default: the stock questions)")
-    ask.add_argument(
-        "--endpoint", nargs=2, metavar=("URL", "MODEL"), help=f"chat completions; key from ${API_KEY_VARIABLE}"
-    )
+    ask.add_argument("--save", help="new folder for all answers as Parquet")
+    with_model = partial(_endpoint_option, required=True)
+    ask_each = command("ask-each", _ask_each, _labelling_options, _view_options, _save_option, with_model)
+    ask_each.add_argument("--question", default=WHAT_IS_UNUSUAL, help="default: %(default)s")
 
     command("etl", _etl, _lake_options)
     command("catch-up", _catch_up, _lake_options)
@@ -314,6 +365,9 @@ def build_parser() -> Parser:
     )
     command("status", _status, _input_options, _output_option)
     command("tool-report", _tool_report, _output_option, _date_options, _reports_option)
+    publish = command("publish", _publish, _output_option, _user_map_option)
+    publish.add_argument("--save", required=True, help="folder of the published tables and their restricted maps")
+    publish.add_argument("--dates", nargs="+", help="publish only these dates, as YYYY-MM-DD (default: all)")
     command("export", _export, _labelling_options, _run_time_option, _save_option)
 
     query = command("query", _query, _tables_option)

@@ -77,9 +77,9 @@ def merge_occurrences(occurrences: DataFrame) -> DataFrame:
     return keep_first(occurrences, [*SESSION_KEY, "message_key"], MESSAGE_ORDER)
 
 
-def number_turns(occurrences: DataFrame, is_stored: bool = False) -> DataFrame:
-    """Turns: `first_occurrences` rows with their `turn_index` in the session, from 0, and a `message_id`."""
-    turn = F.col("turn_index").cast("int")
+def number_turns(occurrences: DataFrame, is_stored: bool = False, first: Column | int = 0) -> DataFrame:
+    """Turns: `first_occurrences` rows with their `turn_index` in the session, from `first`, and a `message_id`."""
+    turn = (F.col("turn_index") + first).cast("int")
     identity = (F.col("session_id"), turn, F.col("role"), F.substring("content", 1, ID_CHARS))
     return number_rows(occurrences, "turn_index", MESSAGE_ORDER, SESSION_KEY, first=0, is_stored=is_stored).withColumns(
         {"turn_index": turn, "message_id": _short_hash(32, *identity)}

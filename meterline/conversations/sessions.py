@@ -33,20 +33,36 @@ def responses_table(calls: DataFrame) -> DataFrame:
     )
 
 
+def session_parts(calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per session and model: the totals, the first call and the last one, of `calls` and of such `earlier` rows."""
+    sums = ("input_tokens", "output_tokens", "cost_usd")
+    parts = calls.select(
+        *SESSION_KEY,
+        "model",
+        F.lit(1).alias("requests"),
+        *sums,
+        F.struct(*CALL_ORDER, "user_id", "team", "agent").alias("first_call"),
+        F.struct(*CALL_ORDER, "end_time").alias("last_call"),
+    )
+    if earlier is not None:
+        parts = parts.union(earlier.select(*parts.columns))
+    return parts.groupBy(*SESSION_KEY, "model").agg(
+        *totals("requests", *sums), F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call")
+    )
+
+
 def session_profiles(calls: DataFrame) -> DataFrame:
     """The sessions table without its message count, which needs the histories.
 
     User, team and agent are those of the first call, the end is that of the last call to start, and the model
     is the most used one, the first seen among equals. All are aggregates, so a session is never sorted.
     """
-    by_model = calls.groupBy(*SESSION_KEY, "model").agg(
-        F.count("*").alias("requests"),
-        *totals("input_tokens", "output_tokens", "cost_usd"),
-        F.min(F.struct(*CALL_ORDER, "user_id", "team", "agent")).alias("first_call"),
-        F.max(F.struct(*CALL_ORDER, "end_time")).alias("last_call"),
-    )
+    return _profiles(session_parts(calls))
+
+
+def _profiles(parts: DataFrame) -> DataFrame:
     first_call = F.min("first_call")
-    return by_model.groupBy(*SESSION_KEY).agg(
+    return parts.groupBy(*SESSION_KEY).agg(
         *[first_call[name].alias(name) for name in ("user_id", "team", "agent", "start_time")],
         F.min(F.struct(-F.col("requests"), "first_call", "model"))["model"].alias("model"),
         F.max("last_call")["end_time"].alias("end_time"),
@@ -57,9 +73,13 @@ def session_profiles(calls: DataFrame) -> DataFrame:
 
 def sessions_table(calls: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per session. `messages` is any frame with one row per distinct message of a session."""
-    counts = messages.groupBy(*SESSION_KEY).count()
+    return sessions_from_parts(session_parts(calls), messages.groupBy(*SESSION_KEY).count())
+
+
+def sessions_from_parts(parts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The `sessions_table` from `session_parts` and the `count` of each session's messages, if it has any."""
     return (
-        session_profiles(calls)
+        _profiles(parts)
         .join(counts, list(SESSION_KEY), "left")
         .select(
             "session_id",

@@ -1,6 +1,6 @@
 """Tool invocations, each with the result that another message of its session carried."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_text
@@ -13,6 +13,11 @@ TOOL_CALL_SCHEMA = "id string, function struct<name: string, arguments: string>"
 _CALL_KEY = [*SESSION_KEY, "tool_call_id"]
 
 
+def is_result() -> Column:
+    """Whether a turn carries the result of a tool call."""
+    return (F.col("role") == "tool") & (F.col("tool_call_id") != "")
+
+
 def invocations(turns: DataFrame) -> DataFrame:
     """The tool calls of assistant turns, without results. A call without id gets one from its message."""
     listed = F.col("tool_calls")
@@ -47,7 +52,7 @@ def tool_calls_table(turns: DataFrame) -> DataFrame:
     calls = invocations(turns)
     place = ["turn_index", "position"]
     last_calls = keep_first(calls.select(*_CALL_KEY, *place), _CALL_KEY, [F.desc(name) for name in place])
-    results = turns.where((F.col("role") == "tool") & (F.col("tool_call_id") != ""))
+    results = turns.where(is_result())
     last_results = keep_first(results, _CALL_KEY, [F.desc("turn_index")])
     outputs = last_calls.join(last_results.select(*_CALL_KEY, F.col("content").alias("tool_output")), _CALL_KEY)
     return calls.join(outputs, [*_CALL_KEY, *place], "left").select(

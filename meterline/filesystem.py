@@ -1,22 +1,41 @@
 """Paths on any storage that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
 
+_COLLECTIONS = "org.apache.commons.collections4"
+
+
+class Entry(NamedTuple):
+    """A file or subfolder as its folder's listing shows it."""
+
+    name: str
+    is_folder: bool
+    size_bytes: int
+    modified_millis: int
+
 
 class StoragePath:
     """A path resolved through the Hadoop file system that serves its scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
+        self.path = path
+        self._spark = spark
         self._jvm = context._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._filesystem = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "StoragePath":
+        return StoragePath(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
@@ -27,17 +46,46 @@ class StoragePath:
         """The absolute path with its scheme."""
         return self._filesystem.makeQualified(self._path).toString()
 
+    def lies_in(self, folder: "StoragePath") -> bool:
+        """Whether this is that folder or something below it."""
+        return f"{self.qualified()}/".startswith(f"{folder.qualified()}/")
+
     def children(self) -> Iterator[str]:
         """Names in this folder that Spark would read; none if the folder is missing."""
         statuses = self._filesystem.listStatus(self._path) if self.exists() else []
-        names = (status.getPath().getName() for status in statuses)
-        return (name for name in names if not name.startswith(("_", ".")))
+        return filter(_is_visible, (status.getPath().getName() for status in statuses))
+
+    def entries(self) -> list[Entry]:
+        """The `children` with their kinds, sizes and times, in order, from one listing and no request per file."""
+        if not self.exists():
+            return []
+        iterators = getattr(self._jvm, f"{_COLLECTIONS}.IteratorUtils")
+        statuses = iterators.toList(iterators.arrayIterator(self._filesystem.listStatus(self._path)))
+        columns = [
+            self._from_each(self._from_each(statuses, "FileStatus", "getPath"), "Path", "getName"),
+            *[self._from_each(statuses, "FileStatus", get) for get in ("isDirectory", "getLen", "getModificationTime")],
+        ]
+        join = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join
+        rows = zip(*[join(column, "/").split("/") for column in columns], strict=True)
+        return sorted(
+            Entry(name, kind == "true", int(size), int(millis))
+            for name, kind, size, millis in rows
+            if _is_visible(name)
+        )
 
     def is_empty(self) -> bool:
         return next(self.children(), None) is None
 
-    def modified_millis(self) -> int:
-        return self._filesystem.getFileStatus(self._path).getModificationTime()
+    def read(self) -> bytes:
+        with closing(self._filesystem.open(self._path)) as source:
+            return bytes(source.readAllBytes())
+
+    def write(self, content: bytes) -> None:
+        """Write this new file, which gets its name only when it is complete."""
+        unfinished = StoragePath(self._spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        with closing(self._filesystem.create(unfinished._path, False)) as target:
+            target.write(content)
+        unfinished.move_to(self)
 
     def create(self, parts: Iterable["StoragePath"] = ()) -> None:
         """Write this new file from the bytes of others, through a small buffer."""
@@ -49,10 +97,31 @@ class StoragePath:
 
     def move_to(self, target: "StoragePath") -> None:
         """Give this file or folder a name that is not in use."""
-        self._filesystem.mkdirs(target._path.getParent())
+        if not self._filesystem.exists(parent := target._path.getParent()):
+            self._filesystem.mkdirs(parent)
         if target.exists() or not self._filesystem.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.qualified()} to {target.qualified()}.")
 
+    def move_into(self, target: "StoragePath") -> None:
+        """Add what this folder holds to another. Doing it again finishes a move that was interrupted."""
+        if target.exists():
+            for name in list(self.children()):
+                (self / name).move_into(target / name)
+        elif self.exists():
+            self.move_to(target)
+
     def remove(self) -> None:
         """Delete the folder with its content. Only for scratch folders that this run made."""
         self._filesystem.delete(self._path, True)
+
+    def _from_each(self, items: JavaObject, hadoop_class: str, getter: str) -> JavaObject:
+        """Apply a getter inside the JVM. A call from Python for each file would take minutes for a day of logs."""
+        java, collections = getattr(self._jvm, "java.lang.invoke"), getattr(self._jvm, _COLLECTIONS)
+        method = getattr(self._jvm, f"org.apache.hadoop.fs.{hadoop_class}")._java_lang_class.getMethod(getter, None)
+        handle = java.MethodHandles.publicLookup().unreflect(method)
+        function = java.MethodHandleProxies.asInterfaceInstance(collections.Transformer._java_lang_class, handle)
+        return collections.CollectionUtils.collect(items, function)
+
+
+def _is_visible(name: str) -> bool:
+    return bool(name) and not name.startswith(("_", ".")) and not name.endswith("._COPYING_")

@@ -10,8 +10,9 @@ MONEY_DECIMALS = 12
 
 # The columns that hold dollars.
 MONEY_COLUMNS = ("spend", "spend_haiku", "cache_savings", "cost_usd", "total_cost_usd")
-# Billionths of a dollar fit a BIGINT below this amount.
-_BILLION, _EXACT_MONEY_LIMIT = 1e9, 9e9
+# Billionths of a dollar are carried in units of this many, which fit a BIGINT up to where a DOUBLE no longer holds
+# whole dollars.
+_BILLION, _CARRY, _EXACT_MONEY_LIMIT = 1e9, float(1 << 20), 9e15
 
 
 def total(column: Column | str) -> Column:
@@ -28,13 +29,14 @@ def _money_column_total(name: str) -> Column:
 def money_total(amount: Column) -> Column:
     """A sum of dollars as DOUBLE, added to 18 decimals so that equal totals tie in whatever order the rows come.
 
-    Each amount is split into whole billionths and billionths of those, which spares making a wide DECIMAL
-    of every row. Totals too large for this are added as they are, instead of failing the job.
+    Each amount is split into three integers: carried billionths, the other billionths, and billionths of those.
+    This spares making a wide DECIMAL of every row. Beyond the limit, amounts are added as they are.
     """
-    coarse = F.rint(amount * _BILLION)
-    fine = F.rint((amount - coarse / _BILLION) * _BILLION**2)
-    coarse_sum, fine_sum = (F.try_sum(part.try_cast("bigint")) for part in (coarse, fine))
-    exact = F.when(F.max(F.abs(amount)) < _EXACT_MONEY_LIMIT, (coarse_sum + fine_sum / _BILLION) / _BILLION)
+    billionths = F.rint(amount * _BILLION)
+    carried = F.rint(billionths / _CARRY)
+    parts = (carried, billionths - carried * _CARRY, F.rint((amount - billionths / _BILLION) * _BILLION**2))
+    high, low, fine = (F.try_sum(part.try_cast("bigint")) for part in parts)
+    exact = F.when(F.max(F.abs(amount)) < _EXACT_MONEY_LIMIT, (high * _CARRY + low + fine / _BILLION) / _BILLION)
     return F.coalesce(exact, F.sum(amount), F.lit(0.0))
 
 

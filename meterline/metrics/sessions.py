@@ -9,11 +9,11 @@ from meterline.operators.quantiles import exact_quantiles
 from meterline.scratch import materialize
 
 
-def session_fragments(requests: DataFrame, *within: str) -> DataFrame:
-    """Totals per session and `within` group, in a form that `merge_fragments` can combine."""
+def session_fragments(requests: DataFrame) -> DataFrame:
+    """Totals per session, in a form that `merge_fragments` can combine."""
     return (
         requests.where(F.col("session_id") != "")
-        .groupBy("session_id", *within)
+        .groupBy("session_id")
         .agg(
             F.count("*").alias("turns"),
             *totals("spend", "total_tokens"),
@@ -23,11 +23,11 @@ def session_fragments(requests: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def merge_fragments(fragments: DataFrame, *within: str) -> DataFrame:
+def merge_fragments(fragments: DataFrame) -> DataFrame:
     """Whole sessions from their fragments. Those without an end, or ending before they start, are dropped."""
     opening, end = F.min("opening"), F.max("end_time")
     return (
-        fragments.groupBy("session_id", *within)
+        fragments.groupBy("session_id")
         .agg(
             *totals("turns", "spend", "total_tokens"),
             *[opening[name].alias(name) for name in ("user_alias", "model", "start_time")],

@@ -49,6 +49,7 @@ SUMMARY_SHAPES = {
     "sessions": Shape.NUMBER,
     "reasoning_tokens": Shape.NUMBER,
 }
+TOP_DAYS = 20
 # The only metrics whose size grows with the data.
 PER_USER_METRICS = ("users", "spend_by_user", "requests_by_user", "cache_pct_by_user")
 
@@ -88,7 +89,7 @@ def usage_summary(requests: DataFrame) -> DataFrame:
             requests_by_user=F.count("*"),
             cache_pct_by_user=round_half_even(percent(total("cache_read"), total("prompt_tokens")), 1),
         ),
-        _metrics(top_spend_days(hours, 20), F.col("date"), daily_spend_top20=dollars),
+        _metrics(top_spend_days(hours, TOP_DAYS), F.col("date"), daily_spend_top20=dollars),
         _breakdowns(hours, dollars, spend_by_model=F.col("model"), spend_by_month=month_name(F.col("date"))),
         _breakdowns(hours, count, requests_by_dow=day_name(F.weekday("date")), requests_by_hour=F.col("hour")),
     ]

@@ -6,32 +6,28 @@ from pyspark.sql import functions as F
 from meterline.operators.literals import is_among
 from meterline.scratch import materialize
 
-# Up to this many keys, of this many bytes in all, are spelled out in a condition.
+# Up to this many keys, of at most this many bytes each, are spelled out in a condition.
 MAX_LISTED_KEYS = 10_000
-MAX_LISTED_BYTES = 1 << 20
+MAX_KEY_BYTES = 1_024
 
 
 class KeySet:
-    """The distinct values in a text column of `rows`, which is never null there or in the tables it is held against.
+    """The distinct texts or whole numbers in a column of `rows`. A null matches nothing.
 
-    Few keys become a condition, by which Parquet skips the row groups that have none of them. More are joined,
-    with the same result.
+    Few keys are `listed` in a condition, by which Parquet skips the row groups whose dictionary or Bloom filter has
+    none of them. More are joined, with the same result.
     """
 
     def __init__(self, rows: DataFrame, column: str):
         self._column = column
-        self._keys = materialize(rows.select(column).distinct())
-        count, size = self._keys.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(column)))).first()
-        is_small = count <= MAX_LISTED_KEYS and size <= MAX_LISTED_BYTES
-        self._is_listed = is_among(column, [key for (key,) in self._keys.collect()]) if is_small else None
+        keys, key = rows.select(column).dropna().distinct(), F.col(column)
+        if_short = F.when(F.octet_length(key.cast("string")) <= MAX_KEY_BYTES, key)
+        first = [value for (value,) in keys.select(if_short).take(MAX_LISTED_KEYS + 1)]
+        self.listed = first if len(first) <= MAX_LISTED_KEYS and None not in first else None
+        self._keys = materialize(keys) if self.listed is None else is_among(column, first)
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
-        return self._join(table, "semi") if self._is_listed is None else table.where(self._is_listed)
-
-    def other_rows_in(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` that have none of them."""
-        return self._join(table, "anti") if self._is_listed is None else table.where(~self._is_listed)
-
-    def _join(self, table: DataFrame, how: str) -> DataFrame:
-        return table.join(self._keys, self._column, how).select(*table.columns)
+        if self.listed is None:
+            return table.join(self._keys, self._column, "semi").select(*table.columns)
+        return table.where(self._keys)

@@ -1,12 +1,15 @@
 """Bounded lists of Python values inside a plan."""
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_PLAIN_TEXT = re.compile(r"[\w ./:@-]*", re.ASCII)
+
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Like `createDataFrame` for a few rows of texts and numbers, but without starting Python workers."""
@@ -15,7 +18,13 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(objects, f"array<struct<{schema}>>")))
 
 
-def is_among(column: str, texts: Sequence[str]) -> Column:
-    """Like `isin`, but built in one step instead of one per text. Hex literals need no escaping."""
-    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"`{column}` IN ({literals})") if texts else F.lit(False)
+def is_among(column: str, values: Sequence[str | int]) -> Column:
+    """Like `isin`, but built in one step instead of one per value."""
+    return F.expr(f"`{column}` IN ({', '.join(map(_literal, values))})") if values else F.lit(False)
+
+
+def _literal(value: str | int) -> str:
+    """Hex literals need no escaping."""
+    if isinstance(value, int):
+        return f"{value}L"
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"

@@ -1,89 +1,35 @@
-"""Merging exported history into the request table that `load_requests` has stored.
-
-    requests/                         the table, of which only the dates that change are replaced
-    restricted/*_map/                 the labels, which are extended before any row uses a new one
-    restricted/export_quarantine/     the export's unusable lines
-    restricted/state/backfill/        the new content of those dates, staged in full before the table is touched
-
-The table is derived from itself here, so a stop while its dates are swapped could lose rows. The staged copy
-prevents that: the next run first publishes whatever was staged and not marked as done.
-"""
-
-import uuid
+"""Merging exported history into the pseudonymised request table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
-from meterline.filesystem import StoragePath
 from meterline.functions.pricing import LIST_PRICES, PriceList
-from meterline.plans.spend_load import shared_requests_in
-from meterline.privacy.pseudonyms import REQUEST, SESSION, USER, label_map_in, with_labels
+from meterline.plans.request_store import RequestStore, as_exported
+from meterline.privacy.pseudonyms import REQUEST
 from meterline.scratch import materialize
-from meterline.sinks.parquet import PartitionedTable, Table, dates_in
+from meterline.sinks.quarantine import update_quarantine
 from meterline.sources.spend_lines import rejected_lines, spend_logs_from_lines
 from meterline.sources.spend_logs import requests_from_spend_logs
 
-_STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
-
-def backfill_requests(lines: DataFrame, output_dir: str, prices: PriceList = LIST_PRICES) -> DataFrame:
+def backfill_requests(
+    lines: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
+) -> DataFrame:
     """Merge the JSONL lines of a spend-log export into the stored table, and return it with each row's `change`.
 
     An exported request is `inserted` if the table lacks it, and `updated`, with all its values, if it starts later
-    than the stored one. All other rows are `kept`. No label changes, and merging the same export again changes
-    nothing. After a stop, run this again before any other job writes to the folder.
+    than the stored one. All other rows are `kept`. No label changes, merging the same export again changes nothing,
+    and later loads and refreshes keep the history. Unusable lines go to `restricted/export_quarantine`.
     """
-    spark = lines.sparkSession
-    table, staging_dir = shared_requests_in(spark, output_dir), f"{output_dir}/restricted/state/backfill"
-    for name in StoragePath(spark, staging_dir).children():
-        _publish(table, f"{staging_dir}/{name}")
-
+    store = RequestStore(lines.sparkSession, output_dir, known_users, prices)
     entries = materialize(spend_logs_from_lines(lines))
-    winners, _ = run_together(
-        spark,
-        lambda: _labelled_winners(requests_from_spend_logs(entries, prices), table, output_dir),
-        lambda: _quarantine(rejected_lines(entries), f"{output_dir}/restricted/export_quarantine"),
-    )
-    touched = winners.select(F.explode(F.array("date", "stored_date")).alias("date")).dropna().distinct()
-    if dates := dates_in(touched):
-        stage = f"{staging_dir}/{uuid.uuid4().hex}"
-        kept = table.read(dates).join(winners, REQUEST.label, "anti")
-        kept.unionByName(winners.select(*kept.columns)).write.parquet(f"{stage}/rows")
-        touched.write.parquet(f"{stage}/dates")
-        StoragePath(spark, f"{stage}/{_STAGED}").create()
-        _publish(table, stage)
-        StoragePath(spark, f"{stage}/rows").remove()
-    changes = winners.select(REQUEST.label, "change")
-    return table.read().join(changes, REQUEST.label, "left").fillna({"change": "kept"})
-
-
-def _labelled_winners(exported: DataFrame, table: PartitionedTable, output_dir: str) -> DataFrame:
-    """The exported requests that enter the table, with labels, their `change` and the `stored_date` they leave."""
-    spark = exported.sparkSession
-    users, sessions, requests = (label_map_in(spark, output_dir, kind) for kind in (USER, SESSION, REQUEST))
-    rows = table.read().select(REQUEST.label, "start_time", "date").toDF(REQUEST.label, "stored_start", "stored_date")
-    stored = rows.join(requests.read(), REQUEST.label).drop(REQUEST.label)
-    stored_start = F.col("stored_start")
-    change = F.when(stored_start.isNull(), "inserted").when(F.col("start_time") > stored_start, "updated")
-    compared = exported.join(stored, REQUEST.raw, "left").withColumn("change", change)
-    winners = materialize(compared.dropna(subset="change"))
-    user_labels, session_labels, request_labels = run_together(
-        spark, lambda: users.extend(winners), lambda: sessions.extend(winners), lambda: requests.extend(winners)
-    )
-    labelled = with_labels(winners, {USER: user_labels, SESSION: session_labels}).join(request_labels, REQUEST.raw)
-    return materialize(labelled.select(*table.schema.names, "change", "stored_date"))
-
-
-def _publish(table: PartitionedTable, stage: str) -> None:
-    spark = table.spark
-    staged, published = (StoragePath(spark, f"{stage}/{mark}") for mark in (_STAGED, _PUBLISHED))
-    if staged.exists() and not published.exists():
-        table.replace(spark.read.parquet(f"{stage}/rows"), dates_in(spark.read.parquet(f"{stage}/dates")))
-        published.create()
-
-
-def _quarantine(rejected: DataFrame, path: str) -> None:
-    """Add the lines that it does not hold yet, so that those of earlier exports stay."""
-    quarantine = Table(rejected.sparkSession, path, rejected.schema)
-    quarantine.append(rejected.join(quarantine.read(), ["blob_path", "line_no"], "anti"))
+    quarantine = f"{store.restricted_dir}/export_quarantine"
+    with store.log.change("backfill") as change:
+        winners, _ = run_together(
+            store.spark,
+            lambda: store.merge(change, as_exported(requests_from_spend_logs(entries))),
+            lambda: update_quarantine(change, quarantine, entries.select("log_id.*"), rejected_lines(entries)),
+        )
+    changes = winners.select(REQUEST.label, F.when(F.col("is_new"), "inserted").otherwise("updated").alias("change"))
+    return store.table.read().join(changes, REQUEST.label, "left").fillna({"change": "kept"})

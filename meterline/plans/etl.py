@@ -4,6 +4,7 @@
 no date in their path, and is stored with the watermark, which moves only after all tables are written.
 """
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from meterline.functions.arithmetic import total
 from meterline.functions.json_text import is_json_object
 from meterline.functions.times import date_in_path
+from meterline.operators.key_set import KeySet
 from meterline.operators.literals import is_among
 from meterline.operators.spread import spread_over_cores
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
@@ -20,22 +22,39 @@ from meterline.sinks.parquet import dates_in
 from meterline.sinks.watermark import Watermark
 from meterline.sources.call_lines import bad_lines, file_date, line_counts, line_kind
 from meterline.sources.line_sources import MAX_NAMED_FILES, LineSource
+from meterline.sources.manifest import in_groups
 
 
 def run_etl(lines: DataFrame, output_dir: str, run_time: datetime) -> DataFrame:
     """Build the five tables from JSONL lines, replacing only the dates that occur in them."""
     lake = Lake(lines.sparkSession, output_dir)
-    dates = lake.rebuild(lines, run_time)
-    last_blob = advance_watermark(lake, dates, run_time)
-    return lake.report(dates).withColumn("watermark", F.lit(last_blob).cast("string"))
+    return _report(lake, lake.rebuild(lines, run_time), run_time)
 
 
 def load_source(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
-    """`run_etl` over all files of a source, noting their versions so that `recover_grown_files` can tell a change."""
-    listing = materialize(lake.with_dates(source.listing(), run_time))
-    report = run_etl(source.lines(), lake.root, run_time)
-    lake.note_versions(listing)
-    return report
+    """`run_etl` over all files of a source, noting their versions so that the `daily_run` can tell a change."""
+    with source.listed_once(lake.manifest_dir) as files:
+        listing = materialize(lake.with_dates(files.listing(), run_time))
+        if files.reads_files:
+            _rebuild_dates(files, lake, dates := dates_in(listing), run_time)
+        else:
+            dates = lake.rebuild(files.lines(), run_time)
+            lake.note_versions(listing)
+        return _report(lake, dates, run_time)
+
+
+def daily_run(source: LineSource, lake: Lake, run_time: datetime) -> list[DataFrame]:
+    """`repair_late_files`, `catch_up` and `recover_grown_files` from a single listing; returns their reports.
+
+    Of a container, only the folders that differ from the last finished run are compared with the lake.
+    """
+    with source.listed_once(lake.manifest_dir) as files:
+        return [materialize(step(files, lake, run_time)) for step in (repair_late_files, catch_up, recover_grown_files)]
+
+
+def _report(lake: Lake, dates: list[str], run_time: datetime) -> DataFrame:
+    last_blob = advance_watermark(lake, dates, run_time)
+    return lake.report(dates).withColumn("watermark", F.lit(last_blob).cast("string"))
 
 
 def advance_watermark(lake: Lake, dates: list[str], run_time: datetime) -> str | None:
@@ -51,12 +70,11 @@ def catch_up(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
     Call `repair_late_files` first. Once the watermark has moved, files that were late no longer look it.
     """
     watermark = lake.watermark.read()
-    listing = materialize(lake.with_dates(source.listing(), run_time))
-    new_files = listing.where(watermark.is_pending())
+    new_files = materialize(lake.with_dates(source.changes().where(watermark.is_pending()), run_time))
     dates = dates_in(new_files)
     last_blob = new_files.agg(F.max("blob_path")).first()[0]
     if dates:
-        _rebuild_dates(source, lake, listing, dates, run_time)
+        _rebuild_dates(source, lake, dates, run_time)
         lake.watermark.advance(Watermark(last_blob, run_time))
     per_date = (
         new_files.join(lake.table("files").read(dates).select("blob_path", "records"), "blob_path", "left")
@@ -73,7 +91,7 @@ def repair_late_files(source: LineSource, lake: Lake, run_time: datetime) -> Dat
     of this run.
     """
     watermark = lake.watermark.read()
-    late_files = materialize(lake.with_dates(source.listing().where(watermark.is_late()), run_time))
+    late_files = materialize(lake.with_dates(source.changes().where(watermark.is_late()), run_time))
     dates = dates_in(late_files)
     per_date = late_files.groupBy("date").agg(F.count("*").alias("late_blobs"))
     before = materialize(lake.row_counts(per_date, dates, "_before"))
@@ -90,7 +108,7 @@ def recover_grown_files(source: LineSource, lake: Lake, run_time: datetime, all_
     This recovers a file that was read before its writer had finished. Reports the `grown_blobs` and the rows before
     and after for those dates, or for `all_dates` with a listed file. The watermark stays as it is.
     """
-    listing = materialize(lake.with_dates(source.listing(), run_time))
+    listing = materialize(lake.with_dates(source.listing() if all_dates else source.changes(), run_time))
     grown = materialize(lake.changed_files(listing))
     dates = dates_in(grown)
     per_date = grown.groupBy("date").agg(F.count("*").alias("grown_blobs"))
@@ -100,7 +118,7 @@ def recover_grown_files(source: LineSource, lake: Lake, run_time: datetime, all_
     tables, reported = (*ANALYTIC_TABLES, "quarantine"), None if all_dates else dates
     before = materialize(lake.row_counts(per_date, reported, "_before", tables))
     if dates:
-        _rebuild_dates(source, lake, listing, dates, run_time)
+        _rebuild_dates(source, lake, dates, run_time)
     columns = [f"{table}_{state}" for table in tables for state in ("before", "after")]
     return lake.row_counts(before, reported, "_after", tables).select(
         "date", "grown_blobs", *[F.col(name).alias(name.replace("quarantine", "bad_lines")) for name in columns]
@@ -108,20 +126,24 @@ def recover_grown_files(source: LineSource, lake: Lake, run_time: datetime, all_
 
 
 def add_unread_files(source: LineSource, lake: Lake, files: DataFrame, dates: list[str], run_time: datetime) -> None:
-    """Fold in those of the `files` of these `dates` that the lake does not hold, and note their versions if listed."""
-    unread = materialize(files.join(lake.table("files").read(dates), "blob_path", "anti"))
+    """Fold in those of the listed `files` of these `dates` that the lake does not hold, and note their versions."""
+    held = KeySet(files, "blob_path").rows_in(lake.table("files").read(dates))
+    unread = materialize(files.join(held, "blob_path", "anti"))
     lake.extend(source.lines_of(unread), run_time)
-    if "size_bytes" in unread.columns:
-        lake.note_versions(unread)
+    lake.note_versions(unread)
 
 
-def _rebuild_dates(source: LineSource, lake: Lake, listing: DataFrame, dates: list[str], run_time: datetime) -> None:
+def _rebuild_dates(source: LineSource, lake: Lake, dates: list[str], run_time: datetime) -> None:
     """The lake picks the lines of these dates exactly; the conditions here only spare it most other files."""
-    on_dates, path_date = F.col("date").cast("string").isin(dates), date_in_path(F.col("blob_path"))
-    elsewhere = [row.blob_path for row in lake.undated_files.read().where(~on_dates).take(MAX_NAMED_FILES)]
-    wanted = F.coalesce(path_date.cast("string").isin(dates), ~is_among("blob_path", elsewhere))
-    lake.rebuild(source.lines_where(wanted), run_time, dates)
-    lake.note_versions(listing.where(on_dates))
+    date, path_date = F.col("date").cast("string"), date_in_path(F.col("blob_path")).cast("string")
+    listing = materialize(lake.with_dates(source.listing(), run_time).where(date.isin(dates)))
+    files = Counter(dict(listing.groupBy(date).count().collect()) if source.reads_files else {})
+    for group in in_groups(dates, files.__getitem__):
+        undated = lake.undated_files.read().where(~date.isin(group))
+        elsewhere = [row.blob_path for row in undated.take(MAX_NAMED_FILES)]
+        wanted = F.coalesce(path_date.isin(group), ~is_among("blob_path", elsewhere))
+        lake.rebuild(source.lines_where(wanted), run_time, group)
+        lake.note_versions(listing.where(date.isin(group)))
 
 
 def ingest_status(listing: DataFrame, watermark: Watermark) -> DataFrame:

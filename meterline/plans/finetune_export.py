@@ -15,14 +15,14 @@ from meterline.functions.labels import UNKNOWN
 from meterline.operators.dedupe import keep_first
 from meterline.operators.numbering import row_in_task
 from meterline.operators.skew import look_up
-from meterline.privacy.pseudonyms import SESSION, USER, LabelMap, new_labels, with_labels
+from meterline.privacy.pseudonyms import SESSION, USER, UserMap, new_labels, with_labels
 from meterline.scratch import materialize
 from meterline.sources.call_lines import CALL_ORDER, SESSION_KEY, parse_calls
 
 _CONVERSATION = (SESSION.label, "date")
 
 
-def export_conversations(lines: DataFrame, export_dir: str, users: LabelMap, run_time: datetime) -> DataFrame:
+def export_conversations(lines: DataFrame, export_dir: str, users: UserMap, run_time: datetime) -> DataFrame:
     """Write each session with an id and messages as JSONL to a new folder; return one row per exported turn.
 
     The reply to a session's last call is in no history, so it is added as the final turn. Users who have no

@@ -4,14 +4,14 @@
     tool_definitions/                                   the undated catalogue
     quarantine/ files/                                  bad lines and per-file line counts, by date
     ingest_checkpoint/                                  the watermark
-    state/                                              journals, what is known of each file, stream checkpoints
+    state/                                              lines, turns, session totals, listings, changes, checkpoints
 
-A session never spans dates. The journals hold each date's calls without their histories and its messages without
-their repeats. The sessions that new lines belong to are derived again from those, without reading other sessions
-or older raw files. One job at a time may write to a lake.
+A session never spans dates. The files of a date are hash buckets of its sessions, and a file is what gets replaced
+when a row changes. The state holds all that new lines need to know of earlier ones, so that neither other sessions
+nor older raw files are read. Each run is one change to all dated tables together; see `sinks.changes`.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
-from meterline.conversations.messages import first_occurrences, merge_occurrences, messages_table, number_turns
-from meterline.conversations.sessions import responses_table, sessions_table
+from meterline.conversations.messages import first_occurrences, messages_table, number_turns
+from meterline.conversations.revision import Revision, Tails, arrivals, with_turn_key
+from meterline.conversations.sessions import responses_table, session_parts, sessions_from_parts, sessions_table
 from meterline.conversations.tool_calls import tool_calls_table
 from meterline.conversations.tool_definitions import distinct_definitions
 from meterline.functions.arithmetic import totals
@@ -28,11 +29,19 @@ from meterline.functions.times import date_in_path
 from meterline.operators.dedupe import keep_first
 from meterline.operators.key_set import KeySet
 from meterline.scratch import materialize, scratch_scope
-from meterline.sinks.journal import Journal
-from meterline.sinks.parquet import PartitionedTable, Table
+from meterline.sinks.changes import Change, ChangeLog
+from meterline.sinks.parquet import BucketedTable, PartitionedTable, Table, dates_in
 from meterline.sinks.tool_catalogue import ToolCatalogue
 from meterline.sinks.watermark import WatermarkLog
-from meterline.sources.call_lines import bad_lines, file_date, line_counts, parse_calls, parse_lines, records
+from meterline.sources.call_lines import (
+    SESSION_KEY,
+    bad_lines,
+    file_date,
+    line_counts,
+    parse_calls,
+    parse_lines,
+    records,
+)
 
 ANALYTIC_TABLES = ("sessions", "messages", "tool_calls", "model_responses")
 
@@ -57,16 +66,28 @@ SCHEMAS = {
         first_bad_line bigint""",
     # How each file was listed before it was read.
     "state/file_versions": "blob_path string, size_bytes bigint, landed_at timestamp, date date",
+    # Each line that has been read. Of two readings of a line, the one of greater fullness counts.
+    "state/lines": "blob_path string, line_no bigint, kind string, fullness bigint, date date",
+    "state/turns": """
+        session_id string, turn_index int, turn_key bigint, message_key string, message_id string,
+        start_time timestamp, blob_path string, line_no bigint, position int, request_id string, role string,
+        content string, tool_call_id string, tool_calls string, date date""",
+    "state/session_parts": """
+        session_id string, model string, requests bigint, input_tokens bigint, output_tokens bigint, cost_usd double,
+        first_call struct<
+            start_time: timestamp, blob_path: string, line_no: bigint, user_id: string, team: string, agent: string>,
+        last_call struct<start_time: timestamp, blob_path: string, line_no: bigint, end_time: timestamp>, date date""",
 }
-LINE_JOURNAL_SCHEMA = """
-    blob_path string, line_no bigint, date date, kind string, line_text string, session_id string,
-    request_id string, start_time timestamp, end_time timestamp, user_id string, team string,
-    agent string, model string, response_model string, input_tokens bigint, output_tokens bigint,
-    cache_read_tokens bigint, cost_usd double, latency_ms bigint, stop_reason string"""
-MESSAGE_JOURNAL_SCHEMA = """
-    date date, session_id string, start_time timestamp, blob_path string, line_no bigint, position int,
-    request_id string, message_key string, role string, content string, tool_call_id string,
-    tool_calls string"""
+# The tables that are bucketed by session, and what else they are searched by.
+_BY_SESSION = {
+    "sessions": [],
+    "messages": [],
+    "tool_calls": ["tool_call_id", "request_id"],
+    "model_responses": [],
+    "state/turns": ["turn_key", "tool_call_id", "request_id"],
+    "state/session_parts": [],
+}
+_LINE = ["blob_path", "line_no"]
 
 # The dates of up to this many undated files are broadcast.
 MAX_BROADCAST_FILES = 500_000
@@ -80,12 +101,15 @@ class Lake:
         self.watermark = WatermarkLog(spark, f"{root}/ingest_checkpoint")
         # A file without a date in its path keeps the date of the run that first read it.
         self.undated_files = Table(spark, f"{root}/state/undated_files", "blob_path string, date date")
-        self._lines = Journal(spark, f"{root}/state/lines", LINE_JOURNAL_SCHEMA, _fullest_lines)
-        self._messages = Journal(spark, f"{root}/state/occurrences", MESSAGE_JOURNAL_SCHEMA, merge_occurrences)
+        self.manifest_dir = f"{root}/state/manifest"
+        self.log = ChangeLog(spark, root)
 
-    def table(self, name: str) -> PartitionedTable:
-        """One of the dated tables in `SCHEMAS`."""
-        return PartitionedTable(self.spark, f"{self.root}/{name}", SCHEMAS[name])
+    def table(self, name: str, sizes: Mapping[str, int] | None = None) -> PartitionedTable:
+        """One of the dated tables in `SCHEMAS`. To write to it, name the `sizes` of the dates in lines."""
+        path = f"{self.root}/{name}"
+        if name in _BY_SESSION:
+            return BucketedTable(self.spark, path, SCHEMAS[name], ["session_id", *_BY_SESSION[name]], sizes or {})
+        return PartitionedTable(self.spark, path, SCHEMAS[name], searched_by=["blob_path"])
 
     def with_dates(self, files: DataFrame, run_time: datetime) -> DataFrame:
         """Add to rows with a `blob_path` the `date` that their file is or will be stored under."""
@@ -95,76 +119,56 @@ class Lake:
     @scratch_scope()
     def rebuild(self, lines: DataFrame, run_time: datetime, dates: list[str] | None = None) -> list[str]:
         """Replace `dates`, by default those that `lines` touch, by what those lines alone give. Returns the dates."""
-        if dates is None:
-            lines = self._with_given_dates(lines)
-        else:
-            lines = self.with_dates(lines, run_time).where(F.col("date").cast("string").isin(dates))
-        (parsed, touched), messages = run_together(
-            self.spark,
-            lambda: self._parse(lines, run_time),
-            lambda: self._messages.begin(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates),
-        )
-        dates = touched if dates is None else dates
-        versions = self.table("state/file_versions")
-        if versions.partitions(dates):
-            versions.replace(versions.empty(), dates)
-        self._messages.complete(messages, dates)
-
-        def turns() -> DataFrame:
-            return number_turns(self._messages.read_unreduced(dates), is_stored=True)
-
-        run_together(
-            self.spark,
-            lambda: self._publish(parsed, turns, dates),
-            lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
-            lambda: self._lines.restart(parsed, dates),
-        )
-        self._sign_off(parsed, dates)
+        with self.log.change("rebuild") as change:
+            change.claim(self.table("sessions"), "conversations")
+            if dates is None:
+                lines = self._with_given_dates(lines)
+            else:
+                lines = self.with_dates(lines, run_time).where(F.col("date").cast("string").isin(dates))
+            parsed, occurrences, sizes = self._parse(lines, run_time)
+            dates = sorted(sizes) if dates is None else dates
+            change.clear(self.table("state/file_versions"), dates)
+            run_together(
+                self.spark,
+                lambda: self._replace(change, parsed, occurrences, dict.fromkeys(dates, 0) | sizes),
+                lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
+            )
         return dates
 
     @scratch_scope()
     def extend(self, lines: DataFrame, run_time: datetime) -> list[str]:
         """Fold `lines` into the dates they touch, and return these dates.
 
-        A line is known by its file and number, so folding it in again, as after a failure, changes nothing. Only the
-        sessions and files of these lines are derived, if the last thing that happened to their date was a finished
-        call of this method. Otherwise the whole date is, which mends what a failure left half written. So is a date
-        whose journals have just been compacted, which merges the small files of its tables too.
+        A line is known by its file and number, so folding it in again, as after a failure, changes nothing. Of the
+        stored rows, only those that the new lines make wrong are derived again; see `conversations.revision`.
         """
-        lines = self._with_given_dates(lines)
-        parsed, dates = self._parse(lines, run_time)
-        if not dates:
-            return dates
-
-        up_to_date = self._messages.published(self._lines.published(dates))
-        compacted_lines, compacted_messages, _ = run_together(
-            self.spark,
-            lambda: self._lines.append(parsed, dates),
-            lambda: self._messages.append(first_occurrences(parse_calls(lines, run_time, ["messages"])), dates),
-            lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
-        )
-        if in_part := sorted(set(up_to_date).difference(compacted_lines, compacted_messages)):
-            self._revise(parsed.where(F.col("date").cast("string").isin(in_part)), in_part)
-        if in_full := sorted(set(dates).difference(in_part)):
-            known_lines = materialize(self._lines.read(in_full))
-            self._publish(known_lines, lambda: number_turns(self._messages.read(in_full)), in_full)
-            self._sign_off(known_lines, in_full)
-        self._messages.mark_published(dates)
-        self._lines.mark_published(dates)
-        return dates
+        with self.log.change("extend") as change:
+            change.claim(self.table("sessions"), "conversations")
+            parsed, occurrences, sizes = self._parse(self._with_given_dates(lines), run_time)
+            fold_in = self._revise if self.table("files").partitions(sizes) else self._replace
+            if sizes:
+                fullest = keep_first(parsed.drop("tools"), _LINE, [F.desc("fullness"), "start_time"])
+                run_together(
+                    self.spark,
+                    lambda: fold_in(change, fullest, occurrences, sizes),
+                    lambda: self.tool_definitions.merge(distinct_definitions(records(parsed))),
+                )
+        return sorted(sizes)
 
     def note_versions(self, files: DataFrame) -> None:
         """Record that these listed files, `with_dates`, are in all tables. The listing must predate the read."""
-        self.table("state/file_versions").append(files)
+        with self.log.change("note versions") as change:
+            change.append(self.table("state/file_versions"), files.dropna(subset="size_bytes"))
 
     def changed_files(self, listing: DataFrame) -> DataFrame:
-        """The listed files that have been read or passed by the watermark, but not as they are listed now.
+        """The stored, listed files `with_dates` that have been read or passed by the watermark, but not as they are.
 
         A file that was read without a listing counts as changed, until it has been read with one.
         """
-        versions = self.table("state/file_versions").read()
+        dates = dates_in(listing)
+        versions = self.table("state/file_versions").read(dates)
         version = F.struct("blob_path", "size_bytes", "landed_at").alias("version")
-        read = versions.select("blob_path").union(self.table("files").read().select("blob_path")).distinct()
+        read = versions.select("blob_path").union(self.table("files").read(dates).select("blob_path")).distinct()
         return (
             listing.withColumn("version", version)
             .join(versions.select(version), "version", "anti")
@@ -199,66 +203,97 @@ class Lake:
         given = self.undated_files.read()
         return rows.join(F.broadcast(given) if given.count() <= MAX_BROADCAST_FILES else given, "blob_path", "left")
 
-    def _parse(self, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, list[str]]:
-        """Parse all but the histories. Those are read by a scan of their own, so that they are never staged.
+    def _parse(self, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+        """The stored lines without their histories, the stored `first_occurrences`, and the lines per date.
 
-        New undated files are recorded before anything is published, so a rerun on a later day finds their date.
+        The histories are read by a scan of their own, so that they are never staged.
         """
-        parsed = materialize(parse_lines(lines, run_time, ["tools"]).drop("identities"), self.spark)
-        files = parsed.select("blob_path", "date").distinct()
-        is_undated = date_in_path(F.col("blob_path")).isNull()
-        has_undated = dict(files.groupBy(F.col("date").cast("string")).agg(F.bool_or(is_undated)).collect())
-        if any(has_undated.values()):
-            self.undated_files.append(files.where(is_undated).join(self.undated_files.read(), "blob_path", "anti"))
-        return parsed, sorted(has_undated)
-
-    def _publish(self, parsed: DataFrame, make_turns: Callable[[], DataFrame], dates: list[str]) -> None:
-        def replace(table: str, rows: DataFrame) -> None:
-            self.table(table).replace(rows, dates)
-
-        run_together(
-            self.spark,
-            lambda: self._derive_tables(records(parsed), make_turns, replace),
-            lambda: replace("quarantine", bad_lines(parsed)),
+        occurrences = with_turn_key(first_occurrences(parse_calls(lines, run_time, ["messages"])))
+        (parsed, sizes), occurrences = run_together(
+            self.spark, lambda: self._parse_calls(lines, run_time), lambda: materialize(occurrences, self.spark)
         )
-
-    def _revise(self, new_lines: DataFrame, dates: list[str]) -> None:
-        """Bring the sessions and then the files of these journalled lines up to date."""
-        sessions, files = KeySet(records(new_lines), "session_id"), KeySet(new_lines, "blob_path")
-        of_files = self._lines.read(dates, files)
-
-        def revise_sessions() -> None:
-            self._derive_tables(
-                records(self._lines.read(dates, sessions)),
-                lambda: number_turns(self._messages.read(dates, sessions)),
-                lambda table, rows: self.table(table).revise(rows, dates, sessions),
-            )
-
-        run_together(
-            self.spark, revise_sessions, lambda: self.table("quarantine").revise(bad_lines(of_files), dates, files)
-        )
-        self.table("files").revise(line_counts(of_files), dates, files)
-
-    def _derive_tables(
-        self, calls: DataFrame, make_turns: Callable[[], DataFrame], store: Callable[[str, DataFrame], None]
-    ) -> None:
-        def store_conversations() -> None:
-            turns = materialize(make_turns())
-            run_together(
-                self.spark,
-                lambda: store("tool_calls", tool_calls_table(turns)),
-                lambda: store("sessions", sessions_table(calls, turns)),
-                lambda: store("messages", messages_table(turns)),
-            )
-
-        run_together(self.spark, store_conversations, lambda: store("model_responses", responses_table(calls)))
-
-    def _sign_off(self, parsed: DataFrame, dates: list[str]) -> None:
-        """`files` is written last, so a file that it lists is in every table."""
-        self.table("files").replace(line_counts(parsed), dates)
-
-
-def _fullest_lines(journalled: DataFrame) -> DataFrame:
-    """Each line once. If it was first read while still being written, the record or the longer text counts."""
-    fullest_first = [F.col("kind") != "record", F.length("line_text").desc(), "start_time"]
-    return keep_first(journalled, ["blob_path", "line_no"], fullest_first)
+        return parsed, occurrences, sizes
+
+    def _parse_calls(self, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, dict[str, int]]:
+        """New undated files are recorded before anything is published, so a rerun on a later day finds their date."""
+        # If a line was first read while still being written, the record or the longer text counts.
+        fullness = F.when(F.col("kind") == "record", 1 << 62).otherwise(F.zeroifnull(F.length("line_text")))
+        parsed = parse_lines(lines, run_time, ["tools"]).drop("identities").withColumn("fullness", fullness)
+        parsed = materialize(parsed, self.spark)
+        files, is_undated = parsed.groupBy("blob_path", "date").count(), date_in_path(F.col("blob_path")).isNull()
+        per_date = files.groupBy(F.col("date").cast("string")).agg(F.sum("count"), F.bool_or(is_undated)).collect()
+        if any(has_undated for *_, has_undated in per_date):
+            self.undated_files.append(files.where(is_undated).join(self.undated_files.read(), "blob_path", "anti"))
+        return parsed, {date: size for date, size, _ in per_date}
+
+    def _replace(self, change: Change, parsed: DataFrame, occurrences: DataFrame, sizes: Mapping[str, int]) -> None:
+        """Derive the dates from these lines alone."""
+        calls, state = records(parsed), self.table("state/turns", sizes)
+        change.clear(state, sizes)
+        turns = change.append_now(state, number_turns(occurrences, is_stored=True))
+        tables = {
+            "tool_calls": tool_calls_table(turns),
+            "sessions": sessions_table(calls, turns),
+            "messages": messages_table(turns),
+            "model_responses": responses_table(calls),
+            "state/session_parts": session_parts(calls),
+            "files": line_counts(parsed),
+            "quarantine": bad_lines(parsed),
+            "state/lines": parsed,
+        }
+        for name, rows in tables.items():
+            change.replace(self.table(name, sizes), rows, sizes)
+
+    def _revise(self, change: Change, parsed: DataFrame, occurrences: DataFrame, sizes: Mapping[str, int]) -> None:
+        """Add the lines that the dates lack, or hold only in part."""
+        tables = {name: self.table(name, sizes) for name in SCHEMAS}
+        stored = {name: table.located(sizes) for name, table in tables.items()}
+        files = KeySet(parsed, "blob_path")
+        known, bad, counted = (files.rows_in(stored[name]) for name in ("state/lines", "quarantine", "files"))
+        compared = parsed.join(known.select(*_LINE, F.col("fullness").alias("stored_fullness")), _LINE, "left")
+        new = materialize(compared.where(F.col("fullness") > F.coalesce("stored_fullness", F.lit(-1))))
+        if new.isEmpty():
+            return
+
+        touched = new.select("blob_path").distinct()
+        staying = known.join(touched, "blob_path", "semi").join(new, _LINE, "anti")
+        whole_files = new.unionByName(staying, allowMissingColumns=True)
+        revisions = {
+            **_revise_sessions(change, tables["state/turns"], stored, records(new), occurrences),
+            "state/lines": Revision(known.join(new, _LINE, "semi"), new),
+            "quarantine": Revision(bad.join(new, _LINE, "semi"), bad_lines(new)),
+            "files": Revision(counted.join(touched, "blob_path", "semi"), line_counts(whole_files)),
+        }
+        change.append(tables["model_responses"], responses_table(records(new)))
+        for name, (outdated, rows) in revisions.items():
+            change.remove(tables[name], outdated)
+            change.append(tables[name], rows)
+
+
+def _revise_sessions(
+    change: Change, turns: PartitionedTable, stored: Mapping[str, DataFrame], calls: DataFrame, occurrences: DataFrame
+) -> dict[str, Revision]:
+    """Let the change revise the `turns` for these new calls, and return what follows for the other `stored` tables."""
+    spark, session = calls.sparkSession, list(SESSION_KEY)
+    ids = KeySet(calls, "session_id")
+    touched = calls.select(*session).distinct()
+    sessions, parts, new = run_together(
+        spark,
+        lambda: materialize(ids.rows_in(stored["sessions"]).join(touched, session, "semi")),
+        lambda: materialize(ids.rows_in(stored["state/session_parts"]).join(touched, session, "semi")),
+        lambda: materialize(arrivals(occurrences, stored["state/turns"]).join(calls, _LINE, "semi")),
+    )
+    last_starts = parts.groupBy(*session).agg(F.max("last_call.start_time").alias("last_start"))
+    tails = Tails(new, sessions.select(*session, "total_messages").join(last_starts, session), stored["state/turns"])
+    change.remove(turns, tails.old_turns)
+    new_turns = change.append_now(turns, tails.new_turns())
+
+    lengths = sessions.select(*session, "total_messages").union(new_turns.select(*session, F.col("turn_index") + 1))
+    counts = lengths.groupBy(*session).agg(F.max("total_messages").alias("count"))
+    new_parts = session_parts(calls, parts)
+    return {
+        "tool_calls": tails.tool_calls(new_turns, stored["tool_calls"]),
+        "messages": Revision(tails.rows_in(stored["messages"]), messages_table(new_turns)),
+        "sessions": Revision(sessions, sessions_from_parts(new_parts, counts)),
+        "state/session_parts": Revision(parts, new_parts),
+    }

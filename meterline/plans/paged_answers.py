@@ -4,20 +4,14 @@ The lines are cut into pages, and the model takes notes on each. The notes are p
 left, from which it answers. Every line is shown to it, and the calls are made by the executors, side by side.
 """
 
-import json
-import urllib.request
-from collections.abc import Callable
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.models.language import LanguageModel, Retries, with_replies
+from meterline.operators.literals import literal_rows
 from meterline.operators.numbering import number_rows
 from meterline.scratch import materialize
 
-# Takes the instructions and the prompt, and returns the answer.
-LanguageModel = Callable[[str, str], str]
-
 LINES_PER_PAGE = 200
 NOTES_PER_PAGE = 20
 
@@ -31,13 +25,14 @@ TO_TAKE_NOTES = _ROLE + (
 )
 
 
-def answer_from_pages(questions: DataFrame, overview: DataFrame, details: DataFrame, model: LanguageModel) -> DataFrame:
-    """The `answer` to each distinct `question`, from texts in a column `line`.
+def answer_from_pages(
+    questions: DataFrame, overview: DataFrame, details: DataFrame, model: LanguageModel, retries: Retries = Retries()
+) -> DataFrame:
+    """The `answer` to each distinct `question`, from texts in a column `line`, or else an `error`.
 
     Each prompt holds all of `overview`, which must be short, and a page of the `details`, of which there may be any
-    number. Replies are stored, so the model is asked again only if a task fails.
+    number. If a page fails for good, its question is not answered from the rest, but the other questions go on.
     """
-    reply = F.udf(lambda instructions, prompt: model(instructions, prompt), "string").asNondeterministic()
     heading = materialize(overview.agg(F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("text")))
     prompt = F.concat_ws(
         "\n", F.lit("Overview:"), heading.scalar(), F.lit("\nDetails:"), "text", F.lit("\nQuestion:"), "question"
@@ -45,14 +40,17 @@ def answer_from_pages(questions: DataFrame, overview: DataFrame, details: DataFr
     all_questions = questions.agg(F.collect_set("question")).scalar()
     padded = details.select("line").union(heading.select(F.lit("")))
     pages = _pages(padded, [], LINES_PER_PAGE).withColumn("question", F.explode(all_questions))
+    outcomes = literal_rows(questions.sparkSession, [], "question string, answer string, error string")
     while True:
         pages = materialize(pages)
         is_last = pages.where(F.col("page") > 0).isEmpty()
-        asked = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "question", "page")
-        replies = asked.select("question", reply(F.lit(TO_ANSWER if is_last else TO_TAKE_NOTES), prompt).alias("line"))
+        replies = with_replies(pages, TO_ANSWER if is_last else TO_TAKE_NOTES, prompt, model, retries)
         if is_last:
-            return materialize(replies.withColumnRenamed("line", "answer"))
-        pages = _pages(replies, ["question"], NOTES_PER_PAGE)
+            return outcomes.union(replies.select(*outcomes.columns))
+        failed = replies.dropna(subset="error").groupBy("question").agg(F.min("error").alias("error"))
+        outcomes = outcomes.unionByName(failed, allowMissingColumns=True)
+        notes = replies.join(failed, "question", "anti").select("question", F.col("answer").alias("line"))
+        pages = _pages(notes, ["question"], NOTES_PER_PAGE)
 
 
 def _pages(lines: DataFrame, within: list[str], page_lines: int) -> DataFrame:
@@ -60,22 +58,3 @@ def _pages(lines: DataFrame, within: list[str], page_lines: int) -> DataFrame:
     return numbered.groupBy(*within, F.floor(F.col("number") / page_lines).alias("page")).agg(
         F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("text")
     )
-
-
-@dataclass(frozen=True)
-class ChatEndpoint:
-    """A `LanguageModel` behind a chat-completions URL, such as that of the proxy whose logs are analysed."""
-
-    url: str
-    model: str
-    api_key: str | None = field(default=None, repr=False)
-    timeout_seconds: float = 60
-
-    def __call__(self, instructions: str, prompt: str) -> str:
-        messages = [{"role": "system", "content": instructions}, {"role": "user", "content": prompt}]
-        body = json.dumps({"model": self.model, "messages": messages}).encode()
-        request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
-        if self.api_key:
-            request.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]

@@ -13,9 +13,10 @@ from meterline.concurrency import run_together
 from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
 from meterline.metrics.summary import PER_USER_METRICS, SUMMARY_COLUMNS, SUMMARY_SHAPES, usage_summary
+from meterline.models.language import LanguageModel, Retries
 from meterline.operators.literals import literal_rows
-from meterline.plans.paged_answers import LanguageModel, answer_from_pages
-from meterline.privacy.pseudonyms import USER, LabelMap, with_labels
+from meterline.plans.paged_answers import answer_from_pages
+from meterline.privacy.pseudonyms import USER, UserMap, with_labels
 from meterline.scratch import materialize
 from meterline.sinks.json_document import write_json_document
 
@@ -58,7 +59,7 @@ STOCK_ANSWERS = {
 }
 
 
-def labelled_view(requests: DataFrame, users: LabelMap, view: View = View()) -> DataFrame:
+def labelled_view(requests: DataFrame, users: UserMap, view: View = View()) -> DataFrame:
     """The stored requests of a view. Users go by their labels, in the view as in the result."""
     requests = materialize(requests.select("start_time", "completion_tokens", *SUMMARY_COLUMNS))
     labelled = with_labels(requests, {USER: users.extend(requests)}).withColumn(USER.raw, F.col(USER.label))
@@ -75,11 +76,14 @@ def write_summary(summary: DataFrame, document_dir: str) -> None:
     write_json_document(summary, SUMMARY_SHAPES, f"{document_dir}/{SUMMARY_FILE}")
 
 
-def ask(requests: DataFrame, questions: Sequence[str], model: LanguageModel | None = None) -> DataFrame:
+def ask(
+    requests: DataFrame, questions: Sequence[str], model: LanguageModel | None = None, retries: Retries = Retries()
+) -> DataFrame:
     """For each `question` about a `labelled_view`, its `position` among them, the `answer` and who gave it.
 
     `answered_by` is `model` if there is one; it sees the whole summary and all `example_facts`, page by page.
-    Otherwise it is `summary` for the `STOCK_ANSWERS`, and other questions stay unanswered.
+    Otherwise it is `summary` for the `STOCK_ANSWERS`, and other questions stay unanswered. A question for which
+    the model keeps failing has an `error` instead.
     """
     spark = requests.sparkSession
     summary, facts = run_together(spark, lambda: summarise(requests), lambda: materialize(example_facts(requests)))
@@ -88,11 +92,11 @@ def ask(requests: DataFrame, questions: Sequence[str], model: LanguageModel | No
     if model:
         is_detail = F.col("metric").isin(*_DETAILS)
         overview, details = (_as_lines(statistics.where(part)) for part in (~is_detail, is_detail))
-        answers = answer_from_pages(asked, overview, details, model)
+        answers = answer_from_pages(asked, overview, details, model, retries)
     else:
-        answers = _stock_answers(statistics)
-    signed = answers.withColumn("answered_by", F.lit("model" if model else "summary"))
-    return asked.join(signed, "question", "left").select("position", "question", "answer", "answered_by")
+        answers = _stock_answers(statistics).withColumn("error", F.lit(None).cast("string"))
+    signed = answers.withColumn("answered_by", F.when(F.col("error").isNull(), "model" if model else "summary"))
+    return asked.join(signed, "question", "left").select("position", "question", "answer", "answered_by", "error")
 
 
 def _as_lines(statistics: DataFrame) -> DataFrame:

@@ -1,37 +1,68 @@
-"""The full load of per-call JSON documents into the pseudonymised request table."""
+"""Loading per-call JSON documents into the pseudonymised request table."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
 from meterline.functions.pricing import LIST_PRICES, PriceList
-from meterline.plans.spend_load import share_requests
-from meterline.scratch import materialize, scratch_scope
+from meterline.plans.request_store import RequestStore, as_logged
+from meterline.scratch import materialize, materialize_in_turn, scratch_scope
 from meterline.sinks.parquet import PartitionedTable
+from meterline.sinks.quarantine import update_quarantine
+from meterline.sources.folders import Container
+from meterline.sources.manifest import Manifest, in_groups
 from meterline.sources.request_logs import (
+    LOG_FOLDER,
     accepted_documents,
+    latest_documents,
     parse_documents,
     rejected_documents,
-    requests_from_documents,
 )
 
 
-@scratch_scope()
 def load_requests(
     files: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
 ) -> DataFrame:
-    """Turn all log files (`blob_path`, `body`) into the table that the dashboard reads, and return it.
+    """Merge log files (`blob_path`, `body`) into the table that the dashboard reads, and return the table.
 
-    The table goes to `requests` and holds no raw user, session or request id. What does hold them goes below
-    `restricted/`: the `user_map` and the `quarantine` of rejected files. A rerun changes nothing.
+    It holds no raw user, session or request id; see `RequestStore`. Rejected files go to `restricted/quarantine`.
+    Requests that earlier loads, backfills or refreshes have stored stay, with their labels. A rerun changes nothing.
     """
-    parsed = materialize(parse_documents(files))
-    requests, _ = run_together(
-        files.sparkSession,
-        lambda: share_requests(requests_from_documents(parsed), output_dir, known_users, prices),
-        lambda: quarantine_documents(parsed, output_dir),
-    )
-    return requests
+    store = RequestStore(files.sparkSession, output_dir, known_users, prices)
+    merge_documents(store, [files], "load")
+    return store.table.read()
+
+
+@scratch_scope()
+def merge_documents(store: RequestStore, groups: Iterable[DataFrame], job: str) -> None:
+    """Parse one or more groups of log files, one after the other, and merge them all in one change."""
+    parsed = materialize_in_turn(map(parse_documents, groups), store.spark)
+    quarantine, seen = f"{store.restricted_dir}/quarantine", parsed.select("blob_path")
+    with store.log.change(job) as change:
+        run_together(
+            store.spark,
+            lambda: store.merge(change, as_logged(latest_documents(parsed)), rereads=True),
+            lambda: update_quarantine(change, quarantine, seen, rejected_documents(parsed)),
+        )
+
+
+class ContainerLoad:
+    """Loads the documents of a container that are new or have changed since they were last loaded into a store."""
+
+    def __init__(self, container: Container, store: RequestStore):
+        self._container = container
+        self._store = store
+        self._manifest = Manifest(store.spark, container.root, LOG_FOLDER, f"{store.restricted_dir}/state/manifest")
+
+    @scratch_scope()
+    def run(self, job: str = "load") -> None:
+        manifest = self._manifest
+        if folders := manifest.unsettled(manifest.discover()):
+            listings = (materialize(manifest.new_files(group)) for group in in_groups(folders))
+            merge_documents(self._store, map(self._container.documents, listings), job)
+            manifest.settle(folders)
 
 
 def quarantine_documents(parsed: DataFrame, output_dir: str) -> DataFrame:

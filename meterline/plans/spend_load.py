@@ -1,21 +1,15 @@
 """Jobs over the flat spend-log export."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from meterline.concurrency import run_together
 from meterline.functions.pricing import LIST_PRICES, PriceList
 from meterline.metrics.cube import usage_cube
-from meterline.privacy.pseudonyms import label_map_in, pseudonymise, user_map_in
+from meterline.plans.request_store import RequestStore, as_exported
 from meterline.scratch import materialize, scratch_scope
+from meterline.sinks.changes import ForeignTable
 from meterline.sinks.parquet import PartitionedTable
-from meterline.sources.request_table import (
-    LABELLED_REQUEST_SCHEMA,
-    REQUEST_SCHEMA,
-    with_derived_columns,
-    without_derived_columns,
-)
+from meterline.sources.request_table import REQUEST_SCHEMA
 from meterline.sources.spend_lines import rejected_lines, spend_logs_from_lines
 from meterline.sources.spend_logs import rejected_entries, requests_from_spend_logs
 
@@ -37,6 +31,8 @@ def load_spend_lines(lines: DataFrame, output_dir: str, prices: PriceList = LIST
 
 def _load(logs: DataFrame, rejected: DataFrame, output_dir: str, prices: PriceList) -> DataFrame:
     spark = logs.sparkSession
+    if RequestStore(spark, output_dir).exists():
+        raise ForeignTable(f"{output_dir} holds a pseudonymised request table, which this job would replace.")
     requests = PartitionedTable(spark, f"{output_dir}/requests", REQUEST_SCHEMA)
     quarantine = PartitionedTable(spark, f"{output_dir}/quarantine", rejected.schema, by="reason")
     run_together(
@@ -47,29 +43,19 @@ def _load(logs: DataFrame, rejected: DataFrame, output_dir: str, prices: PriceLi
     return requests.read()
 
 
-def shared_requests_in(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """The pseudonymised request table of an output folder."""
-    return PartitionedTable(spark, f"{output_dir}/requests", LABELLED_REQUEST_SCHEMA)
-
-
 @scratch_scope()
 def share_requests(
     requests: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
 ) -> DataFrame:
-    """Write a request table under pseudonyms to `requests`, by date, and return it as stored.
+    """Merge the requests of a whole export into the pseudonymised table of a folder, and return that table.
 
-    The user map, which starts from `known_users`, is extended in `restricted/user_map` first, so every label
-    in the table can be reversed. The maps of sessions and requests beside it are replaced along with the table.
+    In a new folder, sessions and requests are numbered from 1 without gaps. A later run keeps these labels, and
+    takes over the export's corrections; see `RequestStore`.
     """
-    spark = requests.sparkSession
-    table = shared_requests_in(spark, output_dir)
-    labelled, maps = pseudonymise(without_derived_columns(requests), user_map_in(spark, output_dir, known_users))
-    run_together(
-        spark,
-        lambda: table.replace(with_derived_columns(labelled, prices)),
-        *[partial(label_map_in(spark, output_dir, kind).replace, labels) for kind, labels in maps.items()],
-    )
-    return table.read()
+    store = RequestStore(requests.sparkSession, output_dir, known_users, prices)
+    with store.log.change("anonymize") as change:
+        store.merge(change, as_exported(requests), rereads=True)
+    return store.table.read()
 
 
 def publish_usage_cube(requests: DataFrame, output_dir: str, name: str = "usage_cube") -> DataFrame:

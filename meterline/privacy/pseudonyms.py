@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.concurrency import run_together
 from meterline.functions.arithmetic import total
 from meterline.functions.labels import is_anonymous
 from meterline.operators.numbering import number_rows
 from meterline.operators.skew import look_up
-from meterline.sinks.parquet import Table
+from meterline.scratch import materialize
+from meterline.sinks.changes import Change, ChangeLog
+from meterline.sinks.parquet import KeyIndex, Table
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,11 @@ class Identifier:
     # Whether `unknown`, in any case, means "none" just as an empty value does.
     may_be_unknown: bool = False
 
+    @property
+    def name(self) -> str:
+        """`user`, `session` or `request`."""
+        return self.label.removesuffix("_label")
+
     def is_named(self) -> Column:
         return ~is_anonymous(F.col(self.raw)) if self.may_be_unknown else F.col(self.raw) != ""
 
@@ -40,23 +46,23 @@ class Identifier:
 
 USER = Identifier("user_alias", "user_label", "user_", 3, unnamed_label="user_000", may_be_unknown=True)
 SESSION = Identifier("session_id", "session_label", "sess_", 4, unnamed_label="")
-REQUEST = Identifier("request_id", "request_label", "req_", 5)
+REQUEST = Identifier("request_id", "request_label", "req_", 5, unnamed_label="")
+
+
+def first_seen(rows: DataFrame, kind: Identifier) -> DataFrame:
+    """Each identifier in `rows` that names something, with its earliest `start_time`."""
+    return rows.groupBy(kind.raw).agg(F.min("start_time").alias("start_time")).where(kind.is_named())
 
 
-def label_in_order(rows: DataFrame, kind: Identifier, after: int = 0) -> DataFrame:
+def label_in_order(rows: DataFrame, kind: Identifier, after: int = 0, is_stored: bool = False) -> DataFrame:
     """Label rows with distinct identifiers by `start_time`, then identifier, counting on from `after`."""
-    numbered = number_rows(rows, kind.label, ["start_time", kind.raw], first=after + 1)
+    numbered = number_rows(rows, kind.label, ["start_time", kind.raw], first=after + 1, is_stored=is_stored)
     return numbered.withColumn(kind.label, kind.label_of(F.col(kind.label)))
 
 
-def new_labels(rows: DataFrame, kind: Identifier, known: DataFrame | None = None) -> DataFrame:
-    """A map for the identifiers in `rows` that the `known` map lacks, above all its numbers."""
-    seen = rows.groupBy(kind.raw).agg(F.min("start_time").alias("start_time")).where(kind.is_named())
-    after = 0
-    if known is not None:
-        seen = seen.join(known.select(kind.raw).distinct(), kind.raw, "left_anti")
-        after = known.agg(F.max(kind.label_number())).first()[0] or 0
-    return label_in_order(seen, kind, after).select(kind.label, kind.raw)
+def new_labels(rows: DataFrame, kind: Identifier) -> DataFrame:
+    """A map that numbers the identifiers in `rows` from 1."""
+    return label_in_order(first_seen(rows, kind), kind).select(kind.label, kind.raw)
 
 
 def with_labels(rows: DataFrame, maps: Mapping[Identifier, DataFrame]) -> DataFrame:
@@ -69,67 +75,108 @@ def with_labels(rows: DataFrame, maps: Mapping[Identifier, DataFrame]) -> DataFr
     return labelled
 
 
-class LabelMap:
-    """A stored map between labels and raw identifiers; keep it where only administrators can read.
+def restricted_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    """The log of an output folder that holds labels. Every job changes its maps through this one log."""
+    return ChangeLog(spark, output_dir, "restricted/state")
 
-    It is extended by appending, so a run that stops early loses or changes no entry. One job at a time may
-    extend it.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, kind: Identifier):
-        self.kind = kind
-        self._table = Table(spark, path, f"{kind.label} string, {kind.raw} string")
+class UserMap:
+    """The labels of a folder's users, in `restricted/user_map`. No entry is ever changed or lost."""
+
+    def __init__(self, log: ChangeLog):
+        self._log = log
+        self._table = Table(log.spark, f"{log.root}/restricted/user_map", f"{USER.label} string, {USER.raw} string")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def replace(self, labels: DataFrame) -> None:
-        """For a load that numbers its identifiers afresh."""
-        labels.select(*self._table.schema.names).write.mode("overwrite").parquet(self._table.path)
-
     def adopt(self, labels: DataFrame | None) -> None:
-        """Take over the entries of a map from elsewhere, if there is one, except for labels already in use."""
-        if labels is not None:
-            self._table.append(labels.join(self.read(), self.kind.label, "left_anti"))
+        """Take over the entries of a map from elsewhere, if there is one.
+
+        It is refused if it gives a stored label to somebody else, or would change the label of a stored user.
+        """
+        if labels is None:
+            return
+        with self._log.change("adopt users") as change:
+            if self._table.has_files():
+                labels = labels.join(self.read(), [USER.label, USER.raw], "anti")
+                if labels.isEmpty():
+                    return
+                self._refuse_contradictions(labels)
+            change.append(self._table, labels)
+
+    def labels_for(self, rows: DataFrame, change: Change) -> DataFrame:
+        """The whole map, with new labels for the users in `rows` that have none. The change stores those."""
+        return self._extended(rows, change, self._last_number())
 
     def extend(self, rows: DataFrame) -> DataFrame:
-        """Store labels for the identifiers in `rows` that have none; return the whole map with `is_new`."""
-        known = self.read()
-        additions = new_labels(rows, self.kind, known)
-        self._table.append(additions)
-        return known.withColumn("is_new", F.lit(False)).unionByName(additions.withColumn("is_new", F.lit(True)))
-
-
-def map_folder(output_dir: str, kind: Identifier) -> str:
-    """`restricted/user_map`, `restricted/session_map` or `restricted/request_map` in a job's output folder."""
-    return f"{output_dir}/restricted/{kind.label.removesuffix('_label')}_map"
+        """Store labels for the users in `rows` that have none; return the whole map with `is_new`."""
+        with self._log.change("label users") as change:
+            self._extended(rows, change, last_number := self._last_number())
+        return self.read().withColumn("is_new", F.coalesce(USER.label_number() > last_number, F.lit(False)))
 
+    def _last_number(self) -> int:
+        return self.read().agg(F.max(USER.label_number())).first()[0] or 0
 
-def label_map_in(spark: SparkSession, output_dir: str, kind: Identifier) -> LabelMap:
-    return LabelMap(spark, map_folder(output_dir, kind), kind)
+    def _extended(self, rows: DataFrame, change: Change, last_number: int) -> DataFrame:
+        known = self.read()
+        strangers = materialize(first_seen(rows, USER).join(known, USER.raw, "anti"))
+        if strangers.isEmpty():
+            return known
+        additions = label_in_order(strangers, USER, last_number, is_stored=True).select(*known.columns)
+        change.append(self._table, additions)
+        return known.union(additions)
+
+    def _refuse_contradictions(self, additions: DataFrame) -> None:
+        in_use = self.read().groupBy(USER.raw).agg(F.min(USER.label).alias("in_use"))
+        taken = additions.join(self.read(), USER.label, "semi")
+        preferred = additions.join(in_use, USER.raw).where(F.col(USER.label) < F.col("in_use"))
+        if clash := taken.select(USER.label).union(preferred.select(USER.label)).first():
+            raise ValueError(f"The given user map contradicts {self._table.path}, for instance in {clash[0]}.")
+
+
+class IdMap:
+    """The labels of a folder's sessions or requests, in `restricted/session_map` or `restricted/request_map`.
+
+    These grow with the logs, so a run reads only the entries of its own ids, and the last number from the notes of
+    the previous change. No entry is ever changed or lost, and the numbers have no gaps.
+    """
 
+    def __init__(self, log: ChangeLog, kind: Identifier):
+        self.kind = kind
+        path = f"{log.root}/restricted/{kind.name}_map"
+        self._table = KeyIndex(log.spark, path, f"{kind.label} string, {kind.raw} string", kind.raw)
 
-def user_map_in(spark: SparkSession, output_dir: str, known_users: DataFrame | None = None) -> LabelMap:
+    def read(self) -> DataFrame:
+        return self._table.read().select(self.kind.label, self.kind.raw)
+
+    def labels_for(self, rows: DataFrame, change: Change) -> DataFrame:
+        """The map of the ids in `rows`, with new labels for those that have none. The change stores those."""
+        return self.label_each(materialize(first_seen(rows, self.kind)), change).drop("start_time")
+
+    def label_each(self, rows: DataFrame, change: Change) -> DataFrame:
+        """Add the label to stored rows with distinct ids, of which none is empty; see `labels_for`."""
+        kind, label = self.kind, F.col(self.kind.label)
+        change.claim(self._table, f"{kind.name} labels")
+        last_number = change.notes.get(kind.label, 0)
+        looked_up = rows.join(self._table.rows_for(rows).select(label, kind.raw), kind.raw, "left")
+        looked_up = materialize(looked_up) if last_number else looked_up
+        strangers = looked_up.where(label.isNull()).drop(kind.label)
+        if not (count := strangers.count()):
+            return looked_up
+        additions = materialize(label_in_order(strangers, kind, last_number, is_stored=True))
+        change.append(self._table, additions)
+        change.notes[kind.label] = last_number + count
+        return additions.unionByName(looked_up.where(label.isNotNull()))
+
+
+def user_map_in(spark: SparkSession, output_dir: str, known_users: DataFrame | None = None) -> UserMap:
     """The user map of a job's output folder, holding at least the entries of `known_users`."""
-    users = label_map_in(spark, output_dir, USER)
+    users = UserMap(restricted_log(spark, output_dir))
     users.adopt(known_users)
     return users
 
 
-def pseudonymise(requests: DataFrame, users: LabelMap) -> tuple[DataFrame, dict[Identifier, DataFrame]]:
-    """Replace all three identifiers of a request table by labels, extending the stored user map.
-
-    User labels last from run to run. Sessions and requests are numbered afresh, from 1 and without gaps, and
-    their maps are returned beside the table.
-    """
-    numbered = label_in_order(requests, REQUEST)
-    user_labels, session_labels = run_together(
-        requests.sparkSession, lambda: users.extend(numbered), lambda: new_labels(numbered, SESSION)
-    )
-    labelled = with_labels(numbered, {USER: user_labels, SESSION: session_labels})
-    return labelled.drop(USER.raw, SESSION.raw, REQUEST.raw), {SESSION: session_labels, REQUEST: numbered}
-
-
 def labels_as_identifiers(labelled: DataFrame) -> DataFrame:
     """A pseudonymised request table under the column names that the metrics expect."""
     return labelled.withColumnsRenamed({kind.label: kind.raw for kind in (USER, SESSION, REQUEST)})

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.conversations.tool_definitions import distinct_definitions
 from meterline.plans import etl
 from meterline.plans.lake import Lake
+from meterline.plans.shared_conversations import SharedConversations
 from meterline.queries.inputs import RUN_TIME
 from meterline.scratch import new_folder
 from meterline.sinks.watermark import Watermark
@@ -50,6 +51,14 @@ def upsert_tool_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.merge(incoming).drop("input_schema")
 
 
+def publish_conversation_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the five tables, publish them under pseudonyms, and report what the copy holds of each request."""
+    lake, shared = Lake(spark, new_folder(spark, "lake")), SharedConversations(spark, new_folder(spark, "shared"))
+    lake.rebuild(read_table(spark, data_dir, "call_lines"), RUN_TIME)
+    shared.publish(lake, read_table(spark, data_dir, "user_map"))
+    return shared.request_contents()
+
+
 def call_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good, blank and bad lines per file; the bad ones are quarantined."""
     return etl.audit_lines(TableLines(spark, data_dir), new_folder(spark, "audit"), RUN_TIME)

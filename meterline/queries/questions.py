@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
+from meterline.models.language import LanguageModel
 from meterline.plans import questions
-from meterline.plans.paged_answers import LanguageModel
 from meterline.privacy.pseudonyms import user_map_in
 from meterline.queries.inputs import WITH_LABELLED_REQUESTS, requests_in
 from meterline.queries.time_patterns import QUARTER

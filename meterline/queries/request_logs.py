@@ -1,13 +1,16 @@
 """Parsing, loading and reporting on the per-call JSON documents."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.metrics.filters import View
 from meterline.plans import request_load
 from meterline.plans.backfill import backfill_requests
 from meterline.plans.dashboard import publish_dashboard
+from meterline.plans.request_store import RequestStore
+from meterline.plans.reveal import save_pseudonyms
 from meterline.privacy import pseudonyms
 from meterline.scratch import materialize, new_folder
 from meterline.sources.request_logs import (
@@ -16,11 +19,18 @@ from meterline.sources.request_logs import (
     parse_documents,
     requests_from_documents,
 )
-from meterline.sources.tables import read_table
+from meterline.sources.tables import read_table, stream_table
+from meterline.streaming.requests import refresh_requests
+from meterline.streaming.runner import await_all
 
 FORTNIGHT_OF_MAIN_MODELS = View(
     date(2026, 3, 23), date(2026, 4, 5), models=("Claude Sonnet", "Claude Haiku", "OpenAI (GPT)")
 )
+# The first load covers the files that had landed by then.
+FIRST_LOAD = datetime(2026, 3, 20, tzinfo=UTC)
+
+_LABELS = ("request_label", "session_label", "user_label")
+_MAIN_VALUES = ("team", "model", "status", "spend", "start_time", "date", "latency", "total_tokens", "cache_savings")
 
 
 def parse_request_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +59,29 @@ def backfill_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     files, known_users = (read_table(spark, data_dir, name) for name in ("request_logs", "user_map"))
     output_dir = new_folder(spark, "requests")
     request_load.load_requests(files, output_dir, known_users)
-    labels = ("request_label", "session_label", "user_label")
-    measures = ("spend", "start_time", "date", "latency", "total_tokens", "cache_savings")
     merged = backfill_requests(read_table(spark, data_dir, "spend_lines"), output_dir)
-    return merged.select(*labels, "team", "model", "status", *measures, "change")
+    return merged.select(*_LABELS, *_MAIN_VALUES, "change")
+
+
+def maintain_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table through a load, a backfill, a refresh and a reload: each request with its labels and its source."""
+    files, known_users = (read_table(spark, data_dir, name) for name in ("request_logs", "user_map"))
+    output_dir, is_early = new_folder(spark, "requests"), F.coalesce(F.col("landed_at") < FIRST_LOAD, F.lit(False))
+    store = RequestStore(spark, output_dir, known_users)
+    request_load.load_requests(files.where(is_early), output_dir)
+    backfill_requests(read_table(spark, data_dir, "spend_lines"), output_dir)
+    earlier = materialize(store.requests.read().withColumnRenamed("request_label", "label_before_refresh"))
+    await_all(refresh_requests(stream_table(spark, data_dir, "request_logs").where(~is_early), store, every=None))
+    request_load.load_requests(files, output_dir)
+    requests = store.read_with_origins().join(earlier, "request_id", "left")
+    return requests.select("request_id", *_LABELS, "label_before_refresh", "source", *_MAIN_VALUES)
+
+
+def reveal_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For an administrator: load the logs, and save what every user, session and request label stands for."""
+    files, known_users = (read_table(spark, data_dir, name) for name in ("request_logs", "user_map"))
+    request_load.load_requests(files, output_dir := new_folder(spark, "requests"), known_users)
+    return save_pseudonyms(RequestStore(spark, output_dir), new_folder(spark, "revealed"))
 
 
 def upsert_user_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +107,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(read_table(spark, data_dir, "request_logs"))
 
 
-def _user_map(spark: SparkSession, data_dir: str) -> pseudonyms.LabelMap:
+def _user_map(spark: SparkSession, data_dir: str) -> pseudonyms.UserMap:
     return pseudonyms.user_map_in(spark, new_folder(spark, "users"), read_table(spark, data_dir, "user_map"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.plans import spend_load
+from meterline.plans.bill import LogSources, publish_bill
 from meterline.queries.inputs import WITH_LABELLED_REQUESTS, WITH_REQUESTS, requests_in
 from meterline.scratch import new_folder
 from meterline.sources.spend_logs import duplicate_requests
@@ -24,6 +25,12 @@ def load_spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("model_raw", "hour", "dow", "month")
 
 
+def consolidated_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend logs and the three other logs as one bill, by month, team, user label and model."""
+    sources = LogSources(*[read_table(spark, data_dir, name) for name in LogSources._fields])
+    return publish_bill(sources, new_folder(spark, "bill"), read_table(spark, data_dir, "user_map"))
+
+
 def duplicate_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests logged more than once, and the spend that would have been counted twice."""
     return duplicate_requests(read_table(spark, data_dir, "spend_logs"))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.conversations.sessions import session_contents
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
+from meterline.plans.request_store import RequestStore
 from meterline.queries.etl import CONTAINER
 from meterline.queries.inputs import RUN_TIME, WITH_REQUESTS
 from meterline.queries.sessions import SESSION_STATS_SQL
 from meterline.scratch import new_folder
 from meterline.sources.line_sources import TableLines
 from meterline.sources.tables import read_table, stream_table
-from meterline.streaming import spend
+from meterline.streaming import requests, spend
 from meterline.streaming.etl import follow_lines, follow_notifications
-from meterline.streaming.requests import LiveRequests
 from meterline.streaming.runner import await_all
 
 
@@ -57,10 +57,10 @@ FROM labelled_logs WHERE start_time IS NOT NULL GROUP BY window_start, model"""
 
 def refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The always-current pseudonymised request table, with raw request ids from the restricted map."""
-    live = LiveRequests(spark, new_folder(spark, "live"), read_table(spark, data_dir, "user_map"))
-    await_all(*live.start(stream_table(spark, data_dir, "request_logs"), every=None))
+    store = RequestStore(spark, new_folder(spark, "live"), read_table(spark, data_dir, "user_map"))
+    await_all(requests.refresh_requests(stream_table(spark, data_dir, "request_logs"), store, every=None))
     labels = ("request_label", "session_label", "user_label")
-    return live.read_with_request_ids().select(
+    return store.read_with_origins().select(
         "request_id", *labels, "date", "start_time", "model", "status", "spend", "total_tokens"
     )
 

@@ -6,7 +6,7 @@ executor, lets each reader prune columns, and gives the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -60,6 +60,14 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None, options: Ma
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_turn(frames: Iterable[DataFrame], spark: SparkSession) -> DataFrame:
+    """`materialize` for the union of one or more frames, of which only one is planned at a time."""
+    path = scoped_folder(spark)
+    for frame in frames:
+        frame.write.mode("append").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on exit, the tables materialized inside the block or decorated function."""

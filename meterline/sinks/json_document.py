@@ -1,4 +1,8 @@
-"""One JSON document from rows of (`metric`, `item`, `value`), however many items there are."""
+"""Rows as one JSON document, however many there are.
+
+Each item is a line of text, so no task holds a whole map. Tasks write the lines in order as parts, which are then
+streamed into the one file. It gets its name only when it is complete.
+"""
 
 import math
 import uuid
@@ -27,14 +31,8 @@ _BRACKETS = {Shape.LIST: ("[", "]"), Shape.MAP: ("{", "}")}
 
 
 def write_json_document(rows: DataFrame, shapes: Mapping[str, Shape], path: str) -> None:
-    """Write an object with a member per metric in `shapes` to the new file `path`.
-
-    Each item is a line of text, so no task holds a whole map. Tasks write the lines in order as parts, which are
-    then streamed into the one file. It gets its name only when it is complete.
-    """
+    """Write rows of (`metric`, `item`, `value`) to the new file `path`, with a member per metric in `shapes`."""
     spark = rows.sparkSession
-    if StoragePath(spark, path).exists():
-        raise FileExistsError(path)
     per_metric = rows.where(F.col("metric").isin(*shapes)).groupBy("metric").agg(F.max("item"), F.count("*")).collect()
     last_items = {metric: last_item for metric, last_item, _ in per_metric}
 
@@ -50,12 +48,29 @@ def write_json_document(rows: DataFrame, shapes: Mapping[str, Shape], path: str)
     layout = F.broadcast(literal_rows(spark, members, "section int, metric string, form string, last_item string"))
     comma = F.when(F.col("item") != F.col("last_item"), ",")
     text = F.concat_ws("", F.printf(F.col("form"), _as_json("item"), _as_json("value")), comma)
-    parts = max(1, math.ceil(sum(count for *_, count in per_metric) / rows_per_task(spark)))
+    items = rows.join(layout, "metric").select("section", "item", text)
+    _write_lines(separators, items, sum(count for *_, count in per_metric), path)
+
+
+def write_json_object(pairs: DataFrame, path: str) -> None:
+    """Write two columns, of distinct names and of their values, to the new file `path` as one object."""
+    named = pairs.toDF("item", "value")
+    last_item, count = named.agg(F.max("item"), F.count("*")).first()
+    member = F.printf(F.lit(Shape.MAP.value), _as_json("item"), _as_json("value"))
+    text = F.concat_ws("", member, F.when(F.col("item") != F.lit(last_item), ","))
+    _write_lines([(0, "", "{"), (2, "", "}")], named.select(F.lit(1), "item", text), count, path)
+
+
+def _write_lines(fixed: list[tuple], items: DataFrame, count: int, path: str) -> None:
+    """Both are rows of a section, an item and a text, which are written in the order of the first two."""
+    spark = items.sparkSession
+    if StoragePath(spark, path).exists():
+        raise FileExistsError(path)
     folder = scoped_folder(spark)
     (
-        literal_rows(spark, separators, "section int, item string, text string")
-        .union(rows.join(layout, "metric").select("section", "item", text))
-        .repartitionByRange(parts, "section", "item")
+        literal_rows(spark, fixed, "section int, item string, text string")
+        .union(items)
+        .repartitionByRange(max(1, math.ceil(count / rows_per_task(spark))), "section", "item")
         .sortWithinPartitions("section", "item")
         .select("text")
         .write.text(folder, compression="none")

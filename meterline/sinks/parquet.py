@@ -1,7 +1,10 @@
 """Plain Parquet tables that any reader can open. A table that was never written reads as empty."""
 
+import json
+import math
 import secrets
-from collections.abc import Collection
+import zlib
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,18 @@ from pyspark.sql.types import StructType
 
 from meterline.filesystem import StoragePath
 from meterline.operators.key_set import KeySet
-from meterline.scratch import materialize
+
+# Where a row is stored: its file, relative to the table, and its number there.
+PLACE = ["_file", "_row"]
+
+# Thousands of keys are held against a Bloom filter at once, so it must err very rarely. At this rate the largest
+# filter, of 1 MB, serves a row group of this many rows; a small file gets one of the smaller sizes.
+BLOOM_ERROR_RATE, BLOOM_ROWS, BLOOM_SIZES = 1e-6, 200_000, 9
+
+# A date of n times this many rows is cut into the square root of n buckets.
+BUCKET_UNIT_ROWS = 1_000
+# Part of the layout of a stored `KeyIndex`.
+INDEX_BUCKETS = 8
 
 
 class Table:
@@ -37,6 +51,18 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
+    def stage(self, rows: DataFrame, folder: str) -> None:
+        """Write `rows` in the table's layout to a new folder, from where the files can be moved in."""
+        self._writer(rows).parquet(folder)
+
+    def stage_merged(self, files: Sequence[str], folder: str) -> None:
+        """`stage` the rows of these files of the table."""
+        self.stage(self._scan(files), folder)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in names])
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).hint("rebalance").write
 
@@ -44,26 +70,48 @@ class Table:
 class PartitionedTable(Table):
     """A table with a folder per value of one column. Partitions are named by that value as text.
 
-    `small` promises that a partition's size does not grow with the data.
+    `small` promises that a partition's size does not grow with the data. The columns that the table is `searched_by`
+    get Bloom filters.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, by: str = "date", small: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        by: str = "date",
+        small: bool = False,
+        searched_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
         self.by = by
         self.small = small
+        self.searched_by = searched_by
 
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The stored partitions, or those of `among` that are stored."""
-        if among is not None:
-            return sorted(name for name in set(among) if StoragePath(self.spark, self._folder(name)).exists())
-        prefix = f"{self.by}="
-        folders = StoragePath(self.spark, self.path).children()
-        return sorted(name.removeprefix(prefix) for name in folders if name.startswith(prefix))
+        root, prefix = StoragePath(self.spark, self.path), f"{self.by}="
+        if among is not None and root.exists():
+            return sorted(name for name in set(among) if (root / f"{prefix}{name}").exists())
+        return sorted(name.removeprefix(prefix) for name in root.children() if name.startswith(prefix))
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The paths of the stored `partitions`."""
+        return [f"{self.path}/{self.by}={name}" for name in self.partitions(partitions)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case the others are not even listed."""
-        folders = [self._folder(partition) for partition in self.partitions(partitions)]
-        return self._read_folders([self.path] if folders and partitions is None else folders)
+        names = self._names_to_scan(partitions)
+        return self._scan(names).select(*self.schema.names) if names else self.empty()
+
+    def located(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """`read`, with the `PLACE` of each row."""
+        return self._located_in(self._names_to_scan(partitions))
+
+    def locate(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The `located` rows that have a `key` of the `wanted` rows, looked for only in the partitions of those."""
+        partitions = parts_in(wanted, self.by) if self.has_files() else []
+        return KeySet(wanted, key).rows_in(self.located(partitions)) if partitions else self._located_in([])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of `partitions`, by default of the table, leaving others alone.
@@ -71,36 +119,7 @@ class PartitionedTable(Table):
         `rows` must lie within `partitions`. Spark swaps partitions only once all of them are written, so a
         job that fails leaves the table as it was.
         """
-        self._replace_folders(rows, [self._folder(partition) for partition in self.partitions(partitions)])
-
-    def revise(self, rows: DataFrame, partitions: Collection[str], keys: KeySet) -> None:
-        """Make `rows` all that `partitions` hold of these keys, leaving the rows of other keys as they are.
-
-        Where every stored row is still right, the missing ones are appended and no file is touched. Only a partition
-        that has to lose or change a row is copied. Equal rows are counted, so doing this again changes nothing.
-        """
-        names, partition, missing = self.schema.names, F.col(self.by).cast("string"), F.col("_missing")
-        rows = materialize(rows.select(*names))
-        stored = keys.rows_in(self.read(partitions))
-        signed = rows.withColumn("_missing", F.lit(1)).unionByName(stored.withColumn("_missing", F.lit(-1)))
-        difference = materialize(signed.groupBy(*names).agg(F.sum(missing).alias("_missing")).where(missing != 0))
-        loses_rows = dict(difference.groupBy(partition).agg(F.min(missing) < 0).collect())
-
-        if growing := [name for name in loses_rows if not loses_rows[name]]:
-            each_copy = F.explode(F.sequence(F.lit(1), missing))
-            self.append(difference.where(partition.isin(growing)).select(*names, each_copy))
-        if outdated := [name for name in loses_rows if loses_rows[name]]:
-            content = keys.other_rows_in(self.read(outdated)).unionByName(rows.where(partition.isin(outdated)))
-            self.replace(content, outdated)
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def _replace_folders(self, rows: DataFrame, folders: list[str]) -> None:
-        if not folders:
+        if not (folders := self.folders(partitions)):
             self.append(rows)
             return
         witnesses = {folder: next(StoragePath(self.spark, folder).children(), None) for folder in folders}
@@ -111,58 +130,102 @@ class PartitionedTable(Table):
             if old_file and StoragePath(self.spark, f"{folder}/{old_file}").exists():
                 self.empty().drop(self.by).write.mode("overwrite").parquet(folder)
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.by}={partition}"
+    def stage_without(self, files: Sequence[str], places: DataFrame, folder: str) -> None:
+        """`stage` the rows of these files that are not at one of the `places`, grouped as they are."""
+        self._as_grouped(self._located_in(files).join(places, PLACE, "anti").drop(*PLACE)).parquet(folder)
+
+    def _names_to_scan(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return [""] if self.has_files() else []
+        return [f"{self.by}={name}" for name in self.partitions(partitions)]
+
+    def _located_in(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return self.empty().withColumns(dict(zip(PLACE, (F.lit(""), F.lit(0).cast("bigint")))))
+        file = F.concat(F.lit(f"{self.by}="), F.col(self.by).cast("string"), F.lit("/"), "_metadata.file_name")
+        rows = self._scan(names).select(*self.schema.names, file, "_metadata.row_index")
+        return rows.toDF(*self.schema.names, *PLACE)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.small:
             # Writing is then all waiting on storage, which rebalancing would leave to a single task.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.by).write.partitionBy(self.by)
+            return self._as_grouped(rows.repartition(self.spark.sparkContext.defaultParallelism, self.by))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.by).write.partitionBy(self.by)
-
-
-class SlicedTable(PartitionedTable):
-    """A table whose partitions are cut into numbered subfolders, so that a small change rewrites little.
-
-    A part is named by its partition and its number, as in `2026-03-01_7`.
+        return self._as_grouped(rows.hint("rebalance", self.by))
+
+    def _as_grouped(self, rows: DataFrame, *then_by: str) -> DataFrameWriter:
+        options = {}
+        for column in self.searched_by:
+            options |= {
+                f"parquet.bloom.filter.enabled#{column}": True,
+                f"parquet.bloom.filter.fpp#{column}": BLOOM_ERROR_RATE,
+                f"parquet.bloom.filter.candidates.number#{column}": BLOOM_SIZES,
+                "parquet.bloom.filter.adaptive.enabled": True,
+                "parquet.block.row.count.limit": BLOOM_ROWS,
+            }
+        return rows.write.options(**options).partitionBy(self.by, *then_by)
+
+
+class BucketedTable(PartitionedTable):
+    """A dated table whose staged files each hold one hash bucket of the first column that it is `searched_by`.
+
+    The rows of a key thus lie together, and changing them rewrites one bucket. Rows are found by searching, so each
+    write may have its own number of buckets. It follows from the `sizes` of the dates, in rows or calls.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, by: str = "date", then: str = "slice"):
-        super().__init__(spark, path, schema, by)
-        self.then = then
-
-    def numbers(self, partition: str) -> list[int]:
-        """The numbers of a partition's stored parts."""
-        folders = StoragePath(self.spark, self._folder(partition)).children()
-        return sorted(int(name.partition("=")[2]) for name in folders)
-
-    def part_folder(self, part: str) -> str:
-        partition, _, number = part.rpartition("_")
-        return f"{self._folder(partition)}/{self.then}={number}"
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, searched_by: Sequence[str], sizes: Mapping[str, int]
+    ):
+        super().__init__(spark, path, schema, searched_by=searched_by)
+        self._sizes = sizes
 
-    def read_parts(self, parts: Collection[str]) -> DataFrame:
-        return self._read_folders(self._stored_folders(parts))
+    def stage(self, rows: DataFrame, folder: str) -> None:
+        self._stage_buckets(rows, folder, self._sizes)
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
-        """Make `rows`, which have the column that `then` names, the whole content of these parts."""
-        self._replace_folders(rows, self._stored_folders(parts))
+    def stage_merged(self, files: Sequence[str], folder: str) -> None:
+        rows = self._scan(files)
+        self._stage_buckets(rows, folder, dict(rows.groupBy(F.col(self.by).cast("string")).count().collect()))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        stored = self.partitions(partitions)
-        self.replace_parts(rows, [f"{name}_{number}" for name in stored for number in self.numbers(name)])
-
-    def _stored_folders(self, parts: Collection[str]) -> list[str]:
-        return [folder for folder in map(self.part_folder, parts) if StoragePath(self.spark, folder).exists()]
+    def _stage_buckets(self, rows: DataFrame, folder: str, sizes: Mapping[str, int]) -> None:
+        counts = {date: count for date, size in sizes.items() if (count := math.isqrt(size // BUCKET_UNIT_ROWS)) > 1}
+        if not counts:
+            super().stage(rows, folder)
+            return
+        count = F.from_json(F.lit(json.dumps(counts)), "map<string, int>")[F.col(self.by).cast("string")]
+        bucket = F.pmod(F.xxhash64(self.searched_by[0]), F.coalesce(count, F.lit(1))).alias("bucket")
+        nested, flat = StoragePath(self.spark, f"{folder}-buckets"), StoragePath(self.spark, folder)
+        bucketed = rows.select(*self.schema.names, bucket).hint("rebalance", self.by, "bucket")
+        self._as_grouped(bucketed, "bucket").parquet(nested.path)
+        # The bucket goes from the path into the file's name, so that readers see no further column.
+        for date in nested.children():
+            for part in (nested / date).children():
+                for file in list((nested / f"{date}/{part}").children()):
+                    name = file.replace("part-", f"part-{part.replace('=', '')}-", 1)
+                    (nested / f"{date}/{part}/{file}").move_to(flat / f"{date}/{name}")
+
+
+class KeyIndex(PartitionedTable):
+    """A table that is read by key: in hash buckets of it, with a Bloom filter for each row group."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        super().__init__(spark, path, f"{schema}, bucket int", by="bucket", searched_by=[key])
+        self.key = key
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The `located` rows that have the key of one of the `wanted` rows."""
+        if not self.has_files():
+            return self._located_in([])
+        keys = KeySet(wanted, self.key)
+        buckets = keys.listed and {str(zlib.crc32(str(key).encode()) % INDEX_BUCKETS) for key in keys.listed}
+        return keys.rows_in(self.located(buckets))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names, self.then)
-        return rows.hint("rebalance", self.by, self.then).write.partitionBy(self.by, self.then)
+        return super()._writer(rows.withColumn(self.by, F.crc32(F.col(self.key).cast("string")) % INDEX_BUCKETS))
 
 
-def parts_in(frame: DataFrame, column: str = "part") -> list[str]:
-    """The distinct values of a column that names folders, as text. There are no more than a table has folders."""
+def parts_in(frame: DataFrame, column: str) -> list[str]:
+    """The distinct values, as text, of a column that names folders or files which Spark is going to list anyway."""
     return sorted(row[0] for row in frame.select(column).distinct().select(F.col(column).cast("string")).collect())
 
 

@@ -47,9 +47,9 @@ CALL_SCHEMA = f"""
 PAYLOAD_MEMBERS = {"messages": [f"messages array<{MESSAGE_SCHEMA}>"], "tools": ["tools array<string>"], "reply": []}
 
 
-def file_date(path: Column, run_time: datetime) -> Column:
+def file_date(path: Column, run_time: datetime | None) -> Column:
     """The date that a file belongs to: the one in its path, else that of the run."""
-    return F.coalesce(date_in_path(path), utc_date(F.lit(run_time)))
+    return F.coalesce(date_in_path(path), utc_date(F.lit(run_time).cast("timestamp")))
 
 
 def line_kind(text: Column, is_object: Column) -> Column:
@@ -57,12 +57,13 @@ def line_kind(text: Column, is_object: Column) -> Column:
     return F.when(is_object, "record").when(text.rlike(r"\A[ \t\r\n]*+\z"), "blank").otherwise("bad")
 
 
-def parse_lines(lines: DataFrame, run_time: datetime, payloads: Collection[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, run_time: datetime | None, payloads: Collection[str] = ()) -> DataFrame:
     """One row per line of (`blob_path`, `line_no`, `line_text`), with its `date`, its `kind` and its call.
 
     `line_text` is kept for bad lines only. The zone-aware `run_time` stands in for unreadable times, so a
-    repeated run gives the same rows. `payloads` names which of `messages`, `tools` and `reply` to add; their
-    strings are still marked (see `json_text`). Lines that already have a `date` keep it.
+    repeated run gives the same rows; without one, missing and unreadable times are null. `payloads` names which of
+    `messages`, `tools` and `reply` to add; their strings are still marked (see `json_text`). Lines that already have
+    a `date` keep it.
     """
     text = F.col("line_text")
     members = [member for name in payloads for member in PAYLOAD_MEMBERS[name]]
@@ -139,11 +140,13 @@ def _call_columns() -> list[Column]:
 
 
 @built_once
-def _run_columns(run_time: datetime) -> dict[str, Column]:
+def _run_columns(run_time: datetime | None) -> dict[str, Column]:
     """The second step for the columns whose chosen member is looked at several times."""
 
     def instant(name: str) -> Column:
         text = F.col(name)
+        if run_time is None:
+            return parse_instant(text)
         logged = F.coalesce(parse_instant(text), F.lit(run_time))
         return F.when(text.isNull(), F.timestamp_seconds(F.lit(0))).otherwise(logged)
 

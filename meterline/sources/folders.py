@@ -1,7 +1,7 @@
 """Log files as the proxy leaves them in a container: documents under `logs/`, JSONL under `raw/`.
 
 Rows have the layout of the matching input table, with `blob_path` relative to the container. A file that
-disappears before it is read is skipped, and streams do not see files of zero bytes.
+disappears before it is read is skipped.
 """
 
 import re
@@ -18,8 +18,9 @@ from meterline.operators.literals import is_among, literal_rows
 from meterline.operators.numbering import row_in_task
 from meterline.scratch import materialize
 from meterline.session import cloned_session
+from meterline.sources.manifest import Manifest
 from meterline.sources.request_logs import LOG_FOLDER
-from meterline.sources.tables import ANY_FILE_AGE, escape_glob
+from meterline.sources.tables import SCHEMAS, escape_glob
 
 RAW_FOLDER = "raw/"
 
@@ -42,20 +43,38 @@ class Container:
         self.root = StoragePath(spark, root).qualified().rstrip("/")
         self.whole_file_bytes = whole_file_bytes
 
-    def documents(self, stream: bool = False) -> DataFrame:
-        """`blob_path`, `landed_at` and `body` of every file under `logs/`."""
-        files = self._with_empty_files(self._files([LOG_FOLDER], stream))
-        return files.select("blob_path", "landed_at", F.col("content").cast("string").alias("body"))
+    def listing(self, top: str = RAW_FOLDER) -> DataFrame:
+        """The `Manifest.files` under a folder as they are now, without opening any."""
+        manifest = Manifest(self.spark, self.root, top)
+        return manifest.files(manifest.discover())
 
-    def listing(self, folders: Sequence[str] = (RAW_FOLDER,), stream: bool = False) -> DataFrame:
-        """`blob_path`, `size_bytes` and `landed_at` of every file under `folders`, without opening any."""
-        return self._with_empty_files(self._files(folders, stream)).drop("content")
+    def places_of(self, files: DataFrame) -> list[str]:
+        """The folders and single files, as far as they still exist, that hold these rows of a `listing`."""
+        places = sorted(place for (place,) in files.select("place").distinct().collect())
+        return [place for place in places if StoragePath(self.spark, f"{self.root}/{place}").exists()]
+
+    def documents(self, files: DataFrame | None = None) -> DataFrame:
+        """`blob_path`, `landed_at` and `body` of the files in a `listing`, by default of all under `logs/`.
+
+        Other files of their folders are opened, and returned too, only if they are no older than the oldest of these.
+        """
+        files = self.listing(LOG_FOLDER) if files is None else files
+        # Spark does not scan a file of zero bytes.
+        is_empty = F.col("size_bytes") == 0
+        documents = files.where(is_empty).select("blob_path", "landed_at", F.lit("").alias("body"))
+        if places := self.places_of(files.where(~is_empty)):
+            oldest = F.timestamp_micros(F.lit(files.agg(F.unix_micros(F.min("landed_at"))).first()[0]))
+            read = self._files(places).where(F.col("landed_at") >= oldest)
+            documents = documents.union(read.select("blob_path", "landed_at", F.col("content").cast("string")))
+        return documents
 
     def lines(self, wanted: Column, folders: Sequence[str] = (RAW_FOLDER,)) -> DataFrame:
         """`blob_path`, `line_no` and `line_text` of the files under `folders` whose `blob_path` is `wanted`.
 
-        The texts are neither shuffled nor stored, whatever the size of a file.
+        The texts are neither shuffled nor stored, whatever the size of a file. `folders` may also name files.
         """
+        if not folders:
+            return literal_rows(self.spark, [], SCHEMAS["call_lines"])
         is_archive, is_large = F.col("blob_path").rlike(_ARCHIVE_NAME), F.col("size_bytes") > self.whole_file_bytes
         files = self._files(folders).where(wanted)
         kinds = [is_archive & ~is_large, is_archive & is_large, is_large]
@@ -78,37 +97,16 @@ class Container:
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [escape_glob(f"{self.root}/{folder}") for folder in folders]
 
-    def _files(self, folders: Sequence[str], stream: bool = False) -> DataFrame:
-        reader = self.spark.readStream.options(**ANY_FILE_AGE) if stream else self.spark.read
-        reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_LISTING_OPTIONS)
-        files = reader.load(*self._paths(folders)) if stream else reader.load(self._paths(folders))
-        return files.select(
-            self._relative(F.col("path")).alias("blob_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("landed_at"),
+    def _files(self, folders: Sequence[str]) -> DataFrame:
+        """Whole files with their metadata, on which filters prune them before any is opened."""
+        reader = self.spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_LISTING_OPTIONS)
+        return reader.load(self._paths(folders)).select(
+            self._relative(_decoded("_metadata.file_path")).alias("blob_path"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
             "content",
         )
 
-    def _with_empty_files(self, files: DataFrame) -> DataFrame:
-        """Add the files of zero bytes, which Spark lists but does not scan."""
-        if files.isStreaming:
-            return files
-        # The names go from Spark's file index to the join without passing through Python.
-        jvm = self.spark._jvm
-        uris = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
-        strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        listed = DataFrame(self.spark._jsparkSession.createDataset(uris, strings).toDF(), self.spark)
-        unscanned = listed.select(self._relative(_decoded("value")).alias("blob_path")).join(files, "blob_path", "anti")
-        rows = [
-            (name, file.modified_millis())
-            for (name,) in unscanned.toLocalIterator()
-            if (file := StoragePath(self.spark, f"{self.root}/{name}")).exists()
-        ]
-        if not rows:
-            return files
-        empty = literal_rows(self.spark, rows, "blob_path string, millis bigint")
-        return files.union(empty.select("blob_path", F.lit(0), F.timestamp_millis("millis"), F.lit(b"")))
-
     def _text(
         self, folders: Sequence[str], spark: SparkSession | None = None, wholetext: bool = False, **options: bool
     ) -> DataFrame:
@@ -138,8 +136,8 @@ def _lines_of_splits(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("blob_path").orderBy("split")
     counts = lines.groupBy("blob_path", "split").count()
     offsets = counts.select("blob_path", "split", (F.sum("count").over(earlier) - F.col("count")).alias("before"))
-    # There is one offset per task of the scan, so this is smaller than the list of tasks that Spark keeps.
-    placed = lines.withColumn("row", row_in_task()).join(F.broadcast(materialize(offsets)), ["blob_path", "split"])
+    # There is one offset per task of the scan. They are stored so that Spark knows their size and broadcasts by it.
+    placed = lines.withColumn("row", row_in_task()).join(materialize(offsets), ["blob_path", "split"])
     line_no = F.col("before") + F.col("row") + 1
     return placed.select("blob_path", line_no.alias("line_no"), F.col("value").alias("line_text"))
 

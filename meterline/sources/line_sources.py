@@ -2,15 +2,18 @@
 
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.filesystem import StoragePath
-from meterline.operators.literals import is_among
+from meterline.operators.literals import is_among, literal_rows
 from meterline.scratch import materialize
 from meterline.sources.folders import RAW_FOLDER, Container
-from meterline.sources.tables import read_table
+from meterline.sources.manifest import LISTING_COLUMNS, Manifest
+from meterline.sources.tables import SCHEMAS, read_table
 
 # Up to this many wanted files are collected and named in a filter that the scan can prune by.
 MAX_NAMED_FILES = 10_000
@@ -19,6 +22,9 @@ MAX_NAMED_FILES = 10_000
 class LineSource(ABC):
     """Each method looks at the storage anew, so a long-running job sees the files that have landed since."""
 
+    # Whether Spark has to list the files whose lines are read, so that a job should not ask for all at once.
+    reads_files = False
+
     @abstractmethod
     def listing(self) -> DataFrame:
         """`blob_path`, `size_bytes` and `landed_at` of all files."""
@@ -27,22 +33,36 @@ class LineSource(ABC):
     def lines_where(self, wanted: Column) -> DataFrame:
         """`blob_path`, `line_no` and `line_text` of the files whose `blob_path` meets a condition."""
 
+    def changes(self) -> DataFrame:
+        """The `listing`, less any files that the last finished run is known to have seen as they are."""
+        return self.listing()
+
+    @contextmanager
+    def listed_once(self, manifest_dir: str) -> Iterator["LineSource"]:
+        """The source for one run. If the block ends without an error, the next run's `changes` start from here."""
+        yield self
+
+    def around(self, files: DataFrame) -> "LineSource":
+        """A source that has at least these files, as far as they exist."""
+        return self
+
     def lines(self) -> DataFrame:
         return self.lines_where(F.lit(True))
 
+    def with_versions(self, files: DataFrame) -> DataFrame:
+        """The distinct `blob_path`s of `files` with their size and time, which are null if they are not listed."""
+        return files.select("blob_path").distinct().join(self.listing(), "blob_path", "left")
+
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The lines of the files in the `blob_path` column of `files`; a missing file has none."""
-        distinct = files.select("blob_path").distinct()
+        distinct, source = files.select("blob_path").distinct(), self.around(files)
         paths = [row.blob_path for row in distinct.take(MAX_NAMED_FILES + 1)]
         if len(paths) <= MAX_NAMED_FILES:
-            return self._lines_named(paths)
+            return source.lines_where(is_among("blob_path", paths))
         # Names start with the date, so their range still prunes the scan.
         wanted = materialize(distinct)
         first, last = wanted.agg(F.min("blob_path"), F.max("blob_path")).first()
-        return self.lines_where(F.col("blob_path").between(first, last)).join(wanted, "blob_path", "left_semi")
-
-    def _lines_named(self, paths: list[str]) -> DataFrame:
-        return self.lines_where(is_among("blob_path", paths))
+        return source.lines_where(F.col("blob_path").between(first, last)).join(wanted, "blob_path", "left_semi")
 
 
 class TableLines(LineSource):
@@ -58,24 +78,60 @@ class TableLines(LineSource):
     def lines_where(self, wanted: Column) -> DataFrame:
         return read_table(self._spark, self._data_dir, "call_lines").where(wanted)
 
+    def with_versions(self, files: DataFrame) -> DataFrame:
+        """A job that is told of each file can do without `raw_blobs`."""
+        if StoragePath(self._spark, f"{self._data_dir}/raw_blobs.parquet").exists():
+            return super().with_versions(files)
+        unlisted = literal_rows(self._spark, [], SCHEMAS["raw_blobs"])
+        return unlisted.unionByName(files.select("blob_path").distinct(), allowMissingColumns=True)
+
+
+class ListedLines(LineSource):
+    """The `files` of a container that a `Manifest` has listed, of which some may be known to be `new`."""
+
+    reads_files = True
+
+    def __init__(self, container: Container, files: DataFrame, new: DataFrame | None = None):
+        self._container = container
+        self._files = files
+        self._new = files if new is None else new
+
+    def listing(self) -> DataFrame:
+        return self._files.select(*LISTING_COLUMNS)
+
+    def changes(self) -> DataFrame:
+        return self._new.select(*LISTING_COLUMNS)
+
+    def lines_where(self, wanted: Column) -> DataFrame:
+        return self._container.lines(wanted, self._container.places_of(self._files.where(wanted)))
+
 
 class FileLines(LineSource):
     """The files under `raw/` in a container."""
 
+    reads_files = True
+
     def __init__(self, container: Container):
         self._container = container
 
     def listing(self) -> DataFrame:
-        return self._container.listing()
+        return self._container.listing().select(*LISTING_COLUMNS)
 
     def lines_where(self, wanted: Column) -> DataFrame:
         return self._container.lines(wanted)
 
-    def _lines_named(self, paths: list[str]) -> DataFrame:
+    @contextmanager
+    def listed_once(self, manifest_dir: str) -> Iterator[LineSource]:
+        manifest = Manifest(self._container.spark, self._container.root, RAW_FOLDER, manifest_dir)
+        folders = manifest.discover()
+        changed = manifest.unsettled(folders)
+        yield ListedLines(self._container, manifest.files(folders), manifest.new_files(changed))
+        manifest.settle(changed)
+
+    def around(self, files: DataFrame) -> LineSource:
         """List only the folders that hold the files. Paths that lead out of `raw/` are never followed."""
-        container = self._container
-        paths = [path for path in paths if path.startswith(RAW_FOLDER) and posixpath.normpath(path) == path]
-        parents = {f"{posixpath.dirname(path)}/" for path in paths}
-        outermost = [folder for folder in parents if not any(map(folder.startswith, parents - {folder}))]
-        folders = [name for name in outermost if StoragePath(container.spark, f"{container.root}/{name}").exists()]
-        return container.lines(is_among("blob_path", paths), folders or [RAW_FOLDER])
+        parents = files.select(F.regexp_extract("blob_path", r"(?s)\A(.*)/", 1)).distinct().toLocalIterator()
+        names = (f"{parent}/" for (parent,) in parents if posixpath.normpath(parent) == parent)
+        manifest = Manifest(self._container.spark, self._container.root, RAW_FOLDER)
+        folders = manifest.look_into(name for name in names if name.startswith(RAW_FOLDER))
+        return ListedLines(self._container, manifest.files(folders))

@@ -113,10 +113,15 @@ def rejected_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("blob_path", "reason", size, "body")
 
 
+def latest_documents(parsed: DataFrame) -> DataFrame:
+    """The `PARSED_COLUMNS` of the winning file of each request."""
+    accepted = accepted_documents(parsed).select(*PARSED_COLUMNS)
+    return keep_first(accepted, ["request_id"], [F.desc(name) for name in VERSION_COLUMNS])
+
+
 def requests_from_documents(parsed: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
     """The de-duplicated request table of `parse_documents` rows."""
-    latest = keep_first(accepted_documents(parsed), ["request_id"], [F.desc(name) for name in VERSION_COLUMNS])
-    return with_derived_columns(latest.drop("blob_path", "unreadable"), prices)
+    return with_derived_columns(latest_documents(parsed).drop("blob_path"), prices)
 
 
 @built_once

@@ -4,6 +4,7 @@ A request may be logged several times: as exact copies, retries or corrections.
 start counts, and among equal starts the one that arrived last.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +50,9 @@ def latest_entries(logs: DataFrame) -> DataFrame:
     return keep_first(usable_entries(logs), ["request_id"], [F.desc(name) for name in VERSION_COLUMNS])
 
 
-def entries_as_requests(entries: DataFrame, prices: PriceList = LIST_PRICES) -> DataFrame:
-    """Turn each entry into a row of the request table plus its `log_id`, with defaults for what is missing."""
-    cleaned = entries.select("log_id", "request_id", "start_time", "end_time", *_cleaned_columns())
+def entries_as_requests(entries: DataFrame, prices: PriceList = LIST_PRICES, carry: Sequence[Column] = ()) -> DataFrame:
+    """Turn each entry into a row of the request table, with defaults for what is missing, `log_id` and `carry`."""
+    cleaned = entries.select("log_id", "request_id", "start_time", "end_time", *_cleaned_columns(), *carry)
     return with_derived_columns(cleaned, prices)
 
 

@@ -1,8 +1,8 @@
 """The conversation ETL, driven by lines, files or notifications as they arrive.
 
 A late line can change which call opens its session, how the messages are numbered and which result a tool
-call gets, so each batch derives the sessions it touches anew; see `Lake.extend`. `run_time` stands in for
-unreadable times and missing dates, and is by default the time at which a batch was first attempted.
+call gets, so each batch revises the stored rows that it makes wrong; see `Lake.extend`. `run_time` stands in for
+unreadable times and missing dates, and is by default the time of the batch.
 """
 
 from collections.abc import Callable
@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.plans.etl import add_unread_files, advance_watermark
 from meterline.plans.lake import Lake
-from meterline.scratch import materialize
+from meterline.scratch import materialize, scratch_scope
 from meterline.sinks.parquet import dates_in
-from meterline.sources.line_sources import LineSource
+from meterline.sources.folders import RAW_FOLDER, Container
+from meterline.sources.line_sources import LineSource, ListedLines
+from meterline.sources.manifest import Manifest, in_groups
 from meterline.sources.notifications import accepted_events
-from meterline.streaming.runner import for_each_batch
+from meterline.streaming.runner import for_each_batch, repeat
 
 
 def follow_lines(
@@ -33,17 +35,23 @@ def follow_lines(
 
 
 def follow_files(
-    files: DataFrame, source: LineSource, lake: Lake, run_time: datetime | None = None, every: str | None = None
+    container: Container, lake: Lake, run_time: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the lake and its watermark current from a stream that lists each new file.
+    """Keep the lake and its watermark current as files land under `raw/`, a bounded group of folders at a time.
 
-    A file is listed once. If it grows afterwards, the scheduled `recover_grown_files` reads it again.
+    A file is read once. If it grows afterwards, the `daily_run` reads it again.
     """
+    manifest = Manifest(lake.spark, container.root, RAW_FOLDER, f"{lake.root}/state/followed_files")
 
-    def update(batch: DataFrame, now: datetime) -> None:
-        advance_watermark(lake, _take_files(batch, source, lake, now), now)
+    def take_new_files() -> None:
+        now = run_time or datetime.now(UTC)
+        for folders in in_groups(manifest.unsettled(manifest.discover())):
+            with scratch_scope():
+                source = ListedLines(container, manifest.new_files(folders))
+                advance_watermark(lake, _take_files(source.listing(), source, lake, now), now)
+            manifest.settle(folders)
 
-    return _start(files, update, f"{lake.root}/state/files_checkpoint", run_time, every)
+    return repeat(lake.spark, take_new_files, every)
 
 
 def follow_notifications(
@@ -56,21 +64,23 @@ def follow_notifications(
 ) -> StreamingQuery:
     """Add each JSONL file that a stream of notifications announces in `container`, once.
 
+    A file's size and time are looked up before it is read, so the scheduled run rereads it only if it has changed.
     Notifications can get lost, so the watermark stays where it is and the scheduled catch-up still finds the
     files that were never announced.
     """
 
     def update(batch: DataFrame, now: datetime) -> None:
-        _take_files(batch, source, lake, now)
+        announced = materialize(batch.select("blob_path"), lake.spark)
+        nearby = source.around(announced)
+        _take_files(nearby.with_versions(announced), nearby, lake, now)
 
     checkpoint_dir = f"{lake.root}/state/notifications_checkpoint"
     return _start(accepted_events(events, container), update, checkpoint_dir, run_time, every)
 
 
-def _take_files(named: DataFrame, source: LineSource, lake: Lake, run_time: datetime) -> list[str]:
-    """Add the named files that the lake does not hold yet; return the dates of all of them."""
-    listed = [name for name in ("blob_path", "size_bytes", "landed_at") if name in named.columns]
-    files = materialize(lake.with_dates(named.select(*listed).distinct(), run_time), lake.spark)
+def _take_files(listing: DataFrame, source: LineSource, lake: Lake, run_time: datetime) -> list[str]:
+    """Add the listed files that the lake does not hold yet; return the dates of all of them."""
+    files = materialize(lake.with_dates(listing, run_time))
     dates = dates_in(files)
     add_unread_files(source, lake, files, dates, run_time)
     return dates

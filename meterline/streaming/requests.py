@@ -1,115 +1,29 @@
 """The pseudonymised request table, kept current as per-call log files land.
 
-    requests/                  the table, by date and slice of arrival, without any raw id
-    restricted/*_map/          labels of users, sessions and requests, which never change once given
-    restricted/quarantine/     rejected files
-    restricted/state/          the journal of versions, the label counters and the checkpoints
-
-Labels are stored before any row uses them, and rows are journalled before the table shows them. Each step can
-be repeated, so the job resumes after a stop without losing, doubling or relabelling a request.
+Each batch is a load of the new files into the `RequestStore`. So a refresh takes over whatever loads and backfills
+have stored, with its labels, no file is too late, and a batch that is repeated after a stop changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.concurrency import run_together
-from meterline.functions.pricing import LIST_PRICES, PriceList
-from meterline.privacy.pseudonyms import (
-    REQUEST,
-    SESSION,
-    USER,
-    Identifier,
-    label_in_order,
-    map_folder,
-    user_map_in,
-    with_labels,
-)
-from meterline.scratch import materialize
-from meterline.sinks.journal import Journal
-from meterline.sinks.parquet import PartitionedTable, SlicedTable, parts_in
-from meterline.sources.request_logs import VERSION_COLUMNS, accepted_documents, parse_documents, rejected_documents
-from meterline.sources.request_table import LABELLED_REQUEST_SCHEMA, with_derived_columns
-from meterline.streaming.runner import for_each_batch, writer_for
-from meterline.streaming.versions import current_versions, version_journal, winning_versions, with_session_homes
+from meterline.plans.request_load import ContainerLoad, merge_documents
+from meterline.plans.request_store import RequestStore
+from meterline.sources.folders import Container
+from meterline.streaming.runner import for_each_batch, repeat
 
 REFRESH_INTERVAL = "5 minutes"
 
 
-class HomedLabels:
-    """A label map filed by the part in which each identifier was first seen, so that a batch reads little of it."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, counter_dir: str, kind: Identifier):
-        def greatest(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("kind").agg(F.max("last_number").alias("last_number"))
-
-        self.kind = kind
-        schema = f"{kind.label} string, {kind.raw} string, home string"
-        self.table = PartitionedTable(spark, map_folder(output_dir, kind), schema, by="home")
-        self._counter = Journal(spark, counter_dir, "kind string, last_number bigint", greatest, by="kind")
-
-    def extend(self, requests: DataFrame, home: str) -> DataFrame:
-        """Label the identifiers that have none, and return the map of the parts that the column `home` names.
-
-        Numbers are reserved first, so a stop can skip some but never reuse one.
-        """
-        kind = self.kind
-        named = requests.where(kind.is_named())
-        homes = parts_in(named, home)
-        seen = named.groupBy(kind.raw, F.col(home).alias("home")).agg(F.min("start_time").alias("start_time"))
-        last_number = self._counter.read([kind.label]).agg(F.max("last_number")).first()[0] or 0
-        additions = label_in_order(seen.join(self.table.read(homes), kind.raw, "anti"), kind, last_number)
-        reserved = additions.agg(F.lit(kind.label).alias("kind"), (F.count("*") + last_number).alias("last_number"))
-        self._counter.append(reserved, [kind.label])
-        self.table.append(additions)
-        return self.table.read(homes).drop("home")
-
-
-class LiveRequests:
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        known_users: DataFrame | None = None,
-        prices: PriceList = LIST_PRICES,
-    ):
-        restricted = f"{output_dir}/restricted"
-        self.spark = spark
-        self.prices = prices
-        self.table = SlicedTable(spark, f"{output_dir}/requests", LABELLED_REQUEST_SCHEMA)
-        self.users = user_map_in(spark, output_dir, known_users)
-        self.quarantine_dir = f"{restricted}/quarantine"
-        self._state_dir = f"{restricted}/state"
-        self.sessions = HomedLabels(spark, output_dir, f"{self._state_dir}/session_counter", SESSION)
-        self.requests = HomedLabels(spark, output_dir, f"{self._state_dir}/request_counter", REQUEST)
-
-    def start(self, files: DataFrame, every: str | None = REFRESH_INTERVAL) -> list[StreamingQuery]:
-        """Follow a stream of (`blob_path`, `body`) with two queries: for the table and for the quarantine."""
-        parsed = parse_documents(files)
-        winners = winning_versions(accepted_documents(parsed).drop("unreadable"), VERSION_COLUMNS, with_sessions=True)
-        rejects = writer_for(rejected_documents(parsed), f"{self._state_dir}/quarantine_checkpoint", every)
-        return [
-            for_each_batch(winners, self._update, f"{self._state_dir}/checkpoint", every),
-            rejects.partitionBy("reason").format("parquet").start(self.quarantine_dir),
-        ]
+def refresh_requests(files: DataFrame, store: RequestStore, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
+    """Follow a stream of (`blob_path`, `body`)."""
+    checkpoint_dir = f"{store.restricted_dir}/state/checkpoint"
+    return for_each_batch(files, lambda batch: merge_documents(store, [batch], "refresh"), checkpoint_dir, every)
 
-    def read_with_request_ids(self) -> DataFrame:
-        """For an administrator: the table with each raw `request_id` recovered from the restricted map."""
-        return self.table.read().join(self.requests.table.read().drop("home"), REQUEST.label, "left")
 
-    def _update(self, batch: DataFrame) -> None:
-        winners = with_session_homes(materialize(batch, self.spark))
-        parts = parts_in(winners)
-        if not parts:
-            return
-        user_labels, session_labels, request_labels = run_together(
-            self.spark,
-            lambda: self.users.extend(winners),
-            lambda: self.sessions.extend(winners, "session_home"),
-            lambda: self.requests.extend(winners, "home"),
-        )
-        # A request has one row per date, so none is a hot key.
-        labelled = with_labels(winners, {USER: user_labels, SESSION: session_labels}).join(request_labels, REQUEST.raw)
-        journal = version_journal(self.spark, f"{self._state_dir}/journal", labelled, VERSION_COLUMNS)
-        journal.append(labelled, parts)
-        self.table.replace_parts(with_derived_columns(current_versions(journal.read(parts)), self.prices), parts)
+def refresh_from_container(
+    container: Container, store: RequestStore, every: str | None = REFRESH_INTERVAL
+) -> StreamingQuery:
+    """Follow the documents of a container, going on from the files that its last load has read."""
+    load = ContainerLoad(container, store)
+    return repeat(store.spark, lambda: load.run("refresh"), every)

@@ -1,46 +1,35 @@
 """Starting and awaiting streaming queries.
 
 Every job takes `every`: an interval such as `"5 minutes"` to run continuously, or None to work through all
-that has landed and stop. Either way it resumes from its checkpoint.
+that has landed and stop. Either way it goes on from where it was. No query has state of its own: what a batch
+needs to know of earlier ones, it looks up in tables.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from meterline.scratch import scratch_scope
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# No row is ever too late here, so state only grows: keep it on disk and checkpoint only what changed.
-# A session's own choices take precedence.
-STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_starting = Lock()
-
-
-def writer_for(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
+from meterline.scratch import new_folder, scratch_scope
 
 
 def for_each_batch(
     stream: DataFrame, update: Callable[[DataFrame], None], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call `update` with the new or changed rows of each batch. After a failure it gets that batch again."""
+    """Call `update` with the rows of each batch. After a failure it gets that batch again."""
 
     def run(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
             update(batch)
 
-    with _state_settings(stream.sparkSession):
-        return writer_for(stream, checkpoint_dir, every).outputMode("update").foreachBatch(run).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger).foreachBatch(run).start()
+
+
+def repeat(spark: SparkSession, job: Callable[[], None], every: str | None) -> StreamingQuery:
+    """Run a job that finds its new input by itself, at each trigger of a stream that only keeps the time."""
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(clock, lambda _tick: job(), new_folder(spark, "clock"), every)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -51,17 +40,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session is put back right after."""
-    with _starting:
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)

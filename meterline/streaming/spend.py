@@ -1,35 +1,45 @@
 """Tables that follow a stream of spend-log entries.
 
-Each batch is appended to a journal, and the parts it touches are derived from the journal again; see `versions`.
-So the result does not depend on how entries are batched or ordered, nothing is too late, and a batch that is
-repeated after a failure changes nothing.
+One de-duplication serves all tables of requests. It holds each batch against the stored index of winning entries,
+and passes on signed deltas: +1 with the values of a new winner, -1 with those of the entry it replaces. The index
+and the tables change together or not at all. So the result does not depend on how entries are batched or ordered,
+nothing is too late, and a batch that is repeated after a failure has no deltas.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterline.concurrency import run_together
 from meterline.functions.arithmetic import percent, totals
 from meterline.functions.labels import is_failure, model_label
 from meterline.functions.times import interval_start, utc_date
-from meterline.metrics.sessions import merge_fragments, session_fragments
-from meterline.operators.dedupe import keep_first
+from meterline.metrics.sessions import merge_fragments
 from meterline.scratch import materialize
-from meterline.sinks.journal import Journal
-from meterline.sinks.parquet import PartitionedTable, SlicedTable, dates_in, parts_in
-from meterline.sources.spend_logs import VERSION_COLUMNS, entries_as_requests, usable_entries
+from meterline.sinks.changes import Change, ChangeLog
+from meterline.sinks.parquet import KeyIndex, PartitionedTable, Table, dates_in
+from meterline.sinks.versions import VersionIndex
+from meterline.sources.spend_logs import VERSION_COLUMNS, entries_as_requests, latest_entries
 from meterline.streaming.runner import for_each_batch
-from meterline.streaming.versions import (
-    current_versions,
-    date_and_slice,
-    latest_versions,
-    version_journal,
-    winning_versions,
-    with_session_homes,
-)
+
+_WINNER_SCHEMA = """
+    request_id string, version struct<start_time: timestamp, log_id: bigint>, end_time timestamp,
+    session_id string, user_alias string, model string, spend double, total_tokens bigint,
+    logged struct<model_raw: string, status: string, spend: double>"""
+
+# Sums from which a request can be taken out again without leaving a trace of rounding. Amounts that are too
+# large to be true, and to be added up as decimals, have a sum of their own.
+_BALANCE_SCHEMA = "requests bigint, total_tokens bigint, dollars decimal(38,18), huge_dollars double"
+_BALANCE = ("requests", "total_tokens", "dollars", "huge_dollars")
+_HUGE_DOLLARS = 1e9
+
+_BOUNDS_SCHEMA = """
+    session_id string, opening struct<start_time: timestamp, request_id: string, user_alias: string, model: string>,
+    end_time timestamp"""
 
 
 class LiveTable(ABC):
@@ -37,147 +47,194 @@ class LiveTable(ABC):
 
     name: str
     schema: str
-    # Whether a date has a bounded number of rows, and so needs no slices.
-    small = False
+    # The column by which single rows are replaced. Without one, a date has a bounded number of rows.
+    key: str | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
+        self.output_dir = output_dir
         self.state_dir = f"{output_dir}/state/{self.name}"
-        kind = partial(PartitionedTable, small=True) if self.small else SlicedTable
-        self.table = kind(spark, f"{output_dir}/{self.name}", self.schema)
+        keys = [self.key] if self.key else []
+        self.table = PartitionedTable(spark, f"{output_dir}/{self.name}", self.schema, small=not keys, searched_by=keys)
 
+    @abstractmethod
     def start(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
-        def update(batch: DataFrame) -> None:
-            if not (batch := materialize(batch, self.spark)).isEmpty():
-                self.apply(batch)
+        """Keep the table current from a stream of entries."""
 
-        return for_each_batch(self.changes(logs), update, f"{self.state_dir}/checkpoint", every)
 
-    @abstractmethod
-    def changes(self, logs: DataFrame) -> DataFrame:
-        """The stream of rows that have changed."""
+class RequestTable(LiveTable):
+    """A table of the winning entries."""
 
-    @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the table in line with one batch of those."""
+    def start(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
+        return follow_requests(logs, self.output_dir, [self.name], every)
 
-    def _journalled(self, winners: DataFrame, *within: str) -> tuple[DataFrame, list[str]]:
-        """File the winners, and return the latest versions in the parts they touch, and these parts."""
-        journal = version_journal(self.spark, f"{self.state_dir}/journal", winners, VERSION_COLUMNS, *within)
-        journal.append(winners, parts := parts_in(winners))
-        return journal.read(parts), parts
+    @abstractmethod
+    def apply(self, change: Change, deltas: DataFrame) -> None:
+        """Add the winners whose `sign` is +1, and take out those whose sign is -1."""
 
 
-class CurrentEntries(LiveTable):
+class CurrentEntries(RequestTable):
     """The winning entry of each request, with its values as logged."""
 
     name = "entries"
     schema = """
         request_id string, log_id bigint, start_time timestamp, end_time timestamp, model_raw string,
         status string, spend double, date date"""
+    key = "request_id"
 
-    def changes(self, logs: DataFrame) -> DataFrame:
-        entries = usable_entries(logs).select(*self.table.schema.names[:-1])
-        return winning_versions(entries, VERSION_COLUMNS)
+    def apply(self, change: Change, deltas: DataFrame) -> None:
+        entries = deltas.select("request_id", "version.*", "end_time", "logged.*", "date", "sign")
+        change.remove(self.table, self.table.locate(entries.where(F.col("sign") < 0), self.key))
+        change.append(self.table, entries.where(F.col("sign") > 0))
 
-    def apply(self, batch: DataFrame) -> None:
-        journalled, parts = self._journalled(batch)
-        self.table.replace_parts(current_versions(journalled), parts)
 
-
-class DailySpend(LiveTable):
-    """Spend, requests and tokens per date and model, from subtotals per part. A replaced entry no longer counts."""
+class DailySpend(RequestTable):
+    """Spend, requests and tokens per date and model. A batch reads these sums and its deltas, but no request."""
 
     name = "daily_spend"
     schema = "date date, model string, spend double, requests bigint, total_tokens bigint"
-    small = True
-
-    def changes(self, logs: DataFrame) -> DataFrame:
-        return winning_versions(_requests(logs, "model", "spend", "total_tokens"), VERSION_COLUMNS)
 
-    def apply(self, batch: DataFrame) -> None:
-        (journalled, parts), dates = self._journalled(batch), dates_in(batch)
-        subtotals = SlicedTable(self.spark, f"{self.state_dir}/subtotals", self.schema)
-        by_part = current_versions(journalled).groupBy("date", "slice", "model")
-        subtotals.replace_parts(by_part.agg(*totals("spend", "total_tokens"), F.count("*").alias("requests")), parts)
-        days = subtotals.read(dates).groupBy("date", "model")
-        self.table.replace(days.agg(*totals("spend", "requests", "total_tokens")), dates)
+    def apply(self, change: Change, deltas: DataFrame) -> None:
+        stored = Table(self.spark, f"{self.state_dir}/balances", f"date date, model string, {_BALANCE_SCHEMA}")
+        signed = stored.read().unionByName(deltas.select("date", "model", *_signed_balance()))
+        balances = materialize(signed.groupBy("date", "model").agg(*totals(*_BALANCE)).where(F.col("requests") > 0))
+        change.clear(stored)
+        change.append(stored, balances)
+        dates = dates_in(deltas)
+        touched = balances.where(F.col("date").cast("string").isin(dates))
+        change.replace(self.table, touched.withColumn("spend", _balance_spend()), dates)
 
 
-class SessionStats(LiveTable):
-    """The rows of `session_stats`, each in the part in which its session was first seen.
+class SessionStats(RequestTable):
+    """The rows of `session_stats`, each under the date on which its session starts.
 
-    A session's requests lie in many parts. Its totals in each of them, its fragments, are filed in that one home
-    part, so a change reads no other part of the session.
+    Sums take deltas, but the opening request and the last end cannot be taken out. Only a session that loses one
+    of these without getting a better one has its requests read again, from a list that is kept by session.
     """
 
     name = "sessions"
     schema = """
         session_id string, turns bigint, spend double, total_tokens bigint, user_alias string, model string,
         start_time timestamp, end_time timestamp, duration_min double, date date"""
-
-    def changes(self, logs: DataFrame) -> DataFrame:
-        requests = _requests(logs, "session_id", "user_alias", "model", "spend", "total_tokens", "end_time")
-        return winning_versions(requests, VERSION_COLUMNS, with_sessions=True)
-
-    def apply(self, batch: DataFrame) -> None:
-        changed = materialize(self._changed_fragments(with_session_homes(batch)))
-        homes = parts_in(changed, "session_home")
-        newest = partial(keep_first, key=["session_id", "part"], order_by=[F.desc("batch_time")])
-        fragments = Journal(self.spark, f"{self.state_dir}/fragments", changed.schema, newest, "session_home")
-        fragments.append(changed, homes)
-        sessions = merge_fragments(fragments.read(homes).dropna(subset="turns"), "session_home")
-        self.table.replace_parts(sessions.withColumns(date_and_slice("session_home")), homes)
-
-    def _changed_fragments(self, winners: DataFrame) -> DataFrame:
-        """The fragments that these requests have joined or left. One that is now empty has null `turns`."""
-        journalled, _ = self._journalled(winners, "session_id")
-        touched = (
-            journalled.where(F.col("session_id") != "")
-            .drop("batch_time")
-            .join(winners.select("request_id", "part", "batch_time"), ["request_id", "part"])
-            .select("session_id", "part", "session_home", "batch_time")
-            .distinct()
-        )
-        fragments = session_fragments(current_versions(latest_versions(journalled, VERSION_COLUMNS)), "part")
-        return touched.join(fragments, ["session_id", "part"], "left")
+    key = "session_id"
+
+    def apply(self, change: Change, deltas: DataFrame) -> None:
+        balances = KeyIndex(self.spark, f"{self.state_dir}/balances", f"{_BOUNDS_SCHEMA}, {_BALANCE_SCHEMA}", self.key)
+        members = KeyIndex(self.spark, f"{self.state_dir}/members", f"{_BOUNDS_SCHEMA}, requests bigint", self.key)
+        opening = F.struct("version.start_time", "request_id", "user_alias", "model").alias("opening")
+        signed = deltas.where(F.col(self.key) != "").select(self.key, opening, "end_time", *_signed_balance())
+        stored = materialize(balances.rows_for(signed))
+        current = self._current_balances(stored.select(*signed.columns), signed, members)
+
+        change.append(members, signed)
+        change.remove(balances, stored)
+        change.append(balances, current)
+        dated = stored.withColumn("date", utc_date(F.col("opening.start_time")))
+        change.remove(self.table, self.table.locate(dated, self.key))
+        sessions = merge_fragments(current.withColumns({"turns": F.col("requests"), "spend": _balance_spend()}))
+        change.append(self.table, sessions.withColumn("date", utc_date(F.col("start_time"))))
+
+    def _current_balances(self, stored: DataFrame, signed: DataFrame, members: KeyIndex) -> DataFrame:
+        def bounds(among: Column) -> tuple[Column, Column]:
+            return F.min(F.when(among, F.col("opening"))), F.max(F.when(among, F.col("end_time")))
+
+        counts = F.col("requests") > 0
+        (opening, end), (lost_opening, lost_end) = bounds(counts), bounds(~counts)
+        own_bounds = [opening.alias("opening"), end.alias("end_time")]
+        is_stale = F.coalesce((lost_opening <= opening) | (lost_end >= end), F.lit(False)).alias("is_stale")
+        by_session = stored.union(signed).groupBy(self.key).agg(*own_bounds, *totals(*_BALANCE), is_stale)
+        summed = materialize(by_session.where(counts))
+        if (stale := summed.where("is_stale").drop("opening", "end_time")).isEmpty():
+            return summed
+
+        member = [self.key, "opening", "end_time"]
+        listed = members.rows_for(stale).unionByName(signed.join(stale, self.key, "semi"), allowMissingColumns=True)
+        renewed = listed.groupBy(*member).agg(*totals("requests")).groupBy(self.key).agg(*own_bounds)
+        return summed.where(~F.col("is_stale")).unionByName(materialize(stale.join(renewed, self.key)))
 
 
 class FailureRate(LiveTable):
     """Attempts and failures per model in five-minute intervals. Each retry is an attempt; a copy is not.
 
-    The counts are kept in the stream's state, so the journal holds running totals and not entries, and a batch
-    costs the same however many entries its dates already have.
+    A batch adds to the stored counts the entries whose `log_id` is not yet in the index of counted ones.
     """
 
     name = "failure_rate"
     schema = """
         window_start timestamp, model string, attempts bigint, failures bigint, failure_pct double, date date"""
-    small = True
     interval_seconds = 300
 
-    def changes(self, logs: DataFrame) -> DataFrame:
+    def start(self, logs: DataFrame, every: str | None = None) -> StreamingQuery:
         start = F.col("start_time")
         attempts = logs.where(start.isNotNull()).select(
             "log_id",
             interval_start(start, self.interval_seconds).alias("window_start"),
             model_label(F.col("model_raw")).alias("model"),
-            is_failure().alias("failed"),
+            F.lit(1).alias("attempts"),
+            is_failure().cast("int").alias("failures"),
             utc_date(start).alias("date"),
         )
-        intervals = attempts.dropDuplicates(["log_id"]).groupBy("date", "window_start", "model")
-        return intervals.agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
+        return for_each_batch(attempts, self._count, f"{self.state_dir}/checkpoint", every)
+
+    def _count(self, batch: DataFrame) -> None:
+        counted = KeyIndex(self.spark, f"{self.state_dir}/counted", "log_id bigint", "log_id")
+        attempts = materialize(batch.distinct(), self.spark)
+        with ChangeLog(self.spark, self.output_dir, f"state/{self.name}").change("count attempts") as change:
+            change.claim(self.table, self.name)
+            new = materialize(attempts.join(counted.rows_for(attempts), "log_id", "anti"))
+            if dates := dates_in(new):
+                rows = self.table.read(dates).unionByName(new, allowMissingColumns=True)
+                sums = rows.groupBy("date", "window_start", "model").agg(*totals("attempts", "failures"))
+                rate = percent(F.col("failures"), F.col("attempts"))
+                change.replace(self.table, sums.withColumn("failure_pct", rate), dates)
+                change.append(counted, new)
 
-    def apply(self, batch: DataFrame) -> None:
-        def latest_totals(rows: DataFrame) -> DataFrame:
-            counts = [F.max(name).alias(name) for name in ("attempts", "failures")]
-            return rows.groupBy("date", "window_start", "model").agg(*counts)
 
-        journal, dates = Journal(self.spark, f"{self.state_dir}/journal", batch.schema, latest_totals), dates_in(batch)
-        journal.append(batch, dates)
-        rate = percent(F.col("failures"), F.col("attempts"))
-        self.table.replace(journal.read(dates).withColumn("failure_pct", rate), dates)
+REQUEST_TABLES = {kind.name: kind for kind in (CurrentEntries, DailySpend, SessionStats)}
 
 
-def _requests(logs: DataFrame, *columns: str) -> DataFrame:
-    return entries_as_requests(usable_entries(logs)).select("request_id", *VERSION_COLUMNS, *columns)
+def follow_requests(
+    logs: DataFrame, output_dir: str, names: Collection[str] = tuple(REQUEST_TABLES), every: str | None = None
+) -> StreamingQuery:
+    """Keep the named `REQUEST_TABLES` current from a stream of entries, and those that the folder already has.
+
+    A table that is new to the folder starts from all winners so far, with the next batch.
+    """
+    spark, state = logs.sparkSession, "state/requests"
+    log = ChangeLog(spark, output_dir, state)
+    index = VersionIndex(spark, f"{output_dir}/{state}/versions", _WINNER_SCHEMA)
+    carry = [F.struct(*VERSION_COLUMNS).alias("version"), F.struct("model_raw", "status", "spend").alias("logged")]
+
+    def update(batch: DataFrame) -> None:
+        candidates = materialize(entries_as_requests(latest_entries(batch), carry=carry).select(*index.columns), spark)
+        with log.change("follow requests") as change:
+            winners = index.admit(change, candidates)
+            replaced = winners.dropna(subset="replaced").select("replaced.*")
+            deltas = _deltas(winners.select(*index.columns), +1).union(_deltas(replaced, -1))
+            kept = [name for name in REQUEST_TABLES if log.keeps(name)]
+            work = {name: deltas.union(_deltas(index.read(), +1)) for name in names if name not in kept}
+            if kept and not winners.isEmpty():
+                work |= dict.fromkeys(kept, deltas)
+            tables = [REQUEST_TABLES[name](spark, output_dir) for name in work]
+            for live in tables:
+                change.claim(live.table, live.name)
+            run_together(spark, *[partial(live.apply, change, work[live.name]) for live in tables])
+
+    return for_each_batch(logs, update, f"{output_dir}/{state}/checkpoint", every)
+
+
+def _deltas(winners: DataFrame, sign: int) -> DataFrame:
+    return winners.withColumns({"sign": F.lit(sign).cast("bigint"), "date": utc_date(F.col("version.start_time"))})
+
+
+def _signed_balance() -> list[Column]:
+    sign = F.col("sign")
+    spend = sign * F.col("spend")
+    is_huge = F.abs(spend) >= _HUGE_DOLLARS
+    dollars = F.when(~is_huge, spend).cast("decimal(38,18)")
+    values = [sign, sign * F.col("total_tokens"), dollars, F.when(is_huge, spend)]
+    return [value.alias(name) for name, value in zip(_BALANCE, values, strict=True)]
+
+
+def _balance_spend() -> Column:
+    return F.col("dollars").cast("double") + F.col("huge_dollars")

@@ -252,6 +252,36 @@ class ExpectedConversations:
             rows.append(session | figures)
         return rows
 
+    def published_tables(self) -> dict[str, list[dict]]:
+        names = ("sessions", "messages", "tool_calls", "model_responses")
+        tables = {name: getattr(self, f"etl_{name}")() for name in names}
+        users = rules.user_labels(rules.extended_user_map(self.stored_users, tables["sessions"], "user_id"))
+
+        def labels(column: str, form: str) -> dict[str, str]:
+            named = [raw for raw in rules.in_order_of_appearance(self.calls, column) if raw != "unknown"]
+            return {"unknown": ""} | {raw: form % number for number, raw in enumerate(named, 1)}
+
+        def labelled(row: dict) -> dict:
+            own = {"session_label": sessions[row["session_id"]], "request_label": requests[row["request_id"]]}
+            return row | own | {"user_label": users.get(row["user_id"], "user_000")}
+
+        sessions, requests = labels("session_id", "sess_%04d"), labels("request_id", "req_%05d")
+        return {name: list(map(labelled, rows)) for name, rows in tables.items()}
+
+    def publish_conversation_tables(self) -> list[dict]:
+        tables = self.published_tables()
+        sessions = grouped(tables.pop("sessions"), *SESSION)
+        by_request = {name: grouped(rows, *SESSION, "request_label") for name, rows in tables.items()}
+        return [
+            {
+                **sessions[key[:2]][0],
+                **{name: len(rows.get(key, [])) for name, rows in by_request.items()},
+                "request_label": key[2],
+                "cost_usd": float(_sum(responses, "exact_cost")),
+            }
+            for key, responses in by_request["model_responses"].items()
+        ]
+
     def rows_per_date(self) -> dict[date, dict]:
         return {
             day: {

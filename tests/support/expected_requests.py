@@ -1,5 +1,7 @@
 """Brute-force results for the per-call JSON documents, by query name."""
 
+from collections import Counter
+
 from tests.support import expected_values as rules
 from tests.support.expected_values import member, pick_number, pick_text
 from tests.support.tables import load_rows
@@ -65,6 +67,14 @@ class ExpectedRequests:
             for number, row in enumerate(self.kept, 1)
         ]
 
+    def reveal_pseudonyms(self) -> list[dict]:
+        requests = self.load_requests()
+        uses = Counter(row[f"{kind}_label"] for row in requests for kind in ("user", "session", "request"))
+        entries = {("user", row["user_label"], row["user_alias"]) for row in self.upsert_user_map()}
+        for kind in ("session", "request"):
+            entries |= {(kind, row[f"{kind}_label"], row[f"{kind}_id"]) for row in requests if row[f"{kind}_id"]}
+        return [{"kind": kind, "label": name, "raw_value": raw, "requests": uses[name]} for kind, name, raw in entries]
+
     def reveal_user_spend(self) -> list[dict]:
         return [
             {

@@ -7,11 +7,11 @@ import pytest
 from meterline.plans.backfill import backfill_requests
 from meterline.plans.request_load import load_requests
 from meterline.plans.spend_load import load_spend_lines
-from meterline.sinks.parquet import PartitionedTable
 from meterline.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.expected_export import ExpectedExport
 from tests.support.expected_values import project
+from tests.support.storage import failure_when_writing
 from tests.support.tables import files_under, frame_of
 
 
@@ -30,15 +30,11 @@ def test_bad_lines_are_quarantined_once_however_often_they_are_loaded(spark, odd
     assert stored.count() == len(expected.load_spend_lines())
 
 
-def test_a_backfill_that_stops_while_dates_are_swapped_can_be_repeated(spark, tmp_path, monkeypatch):
-    def lose_the_dates(self, _rows, dates):
-        replace(self, self.empty(), dates)
-        raise OSError("storage went away")
-
+def test_a_backfill_that_stops_while_files_are_swapped_can_be_repeated(spark, tmp_path):
     def merge() -> dict[str, tuple]:
         return {row.request_label: (row.date.day, row.change) for row in backfill_requests(export, output).collect()}
 
-    output, replace = str(tmp_path), PartitionedTable.replace
+    output = str(tmp_path)
     documents = [
         {"blob_path": f"logs/{name}.json", "body": json.dumps({"id": name, "kwargs": {"start_time": day}})}
         for name, day in (("moves", "2026-03-02"), ("stays", "2026-03-02"), ("ties", "2026-03-03"))
@@ -50,8 +46,7 @@ def test_a_backfill_that_stops_while_dates_are_swapped_can_be_repeated(spark, tm
     export = frame_of(spark, "spend_lines", lines)
     load_requests(frame_of(spark, "request_logs", documents), output)
     untouched = files_under(tmp_path / "requests/date=2026-03-03")
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
-        patch.setattr(PartitionedTable, "replace", lose_the_dates)
+    with failure_when_writing("requests"):
         merge()
 
     days = {"req_00001": 4, "req_00002": 2, "req_00003": 3, "req_00004": 1}

@@ -114,8 +114,11 @@ def test_documents_are_loaded_and_can_be_revealed(run, store, table, tmp_path, c
     run(*command)
     assert table("requests").select("user_label", "date").collect() == [("user_001", date(2026, 4, 2))]
     assert only_row(table("restricted/quarantine"))["reason"] == "path"
-    main(["reveal", "--output", str(tmp_path / "out")])
+    main(["reveal", "--output", str(tmp_path / "out"), "--save", str(tmp_path / "revealed")])
     assert "|user_001  |bob " in capsys.readouterr().out
+    assert json.loads((tmp_path / "revealed/user_map.json").read_text()) == {"user_001": "bob"}
+    main(["history", "--output", str(tmp_path / "out")])
+    assert f"|{command[0].removesuffix('-requests')}|" in capsys.readouterr().out
 
 
 def test_a_dashboard_can_be_published_from_the_refreshed_table(spark, run, store, tmp_path):

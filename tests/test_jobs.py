@@ -20,12 +20,12 @@ from meterline.privacy.pseudonyms import labels_as_identifiers, user_map_in
 from meterline.queries.catalogue import equivalent_sql
 from meterline.queries.inputs import RUN_TIME, requests_in
 from meterline.queries.request_logs import FORTNIGHT_OF_MAIN_MODELS
-from meterline.sinks.parquet import PartitionedTable
 from meterline.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected_conversations import ExpectedConversations, date_of
 from tests.support.expected_requests import ExpectedRequests
 from tests.support.expected_values import grouped, project
+from tests.support.storage import failure_when_writing
 from tests.support.tables import files_under, frame_of, load_rows, write_requests
 
 
@@ -109,14 +109,11 @@ def test_dashboard_writes_every_tab_without_raw_ids(spark, small_data_dir, tmp_p
     assert published & raw <= {"", "unknown"}
 
 
-def test_etl_replaces_only_the_dates_in_its_input_and_moves_the_watermark_last(spark, tmp_path, monkeypatch):
+def test_etl_replaces_only_the_dates_in_its_input_and_moves_the_watermark_last(spark, tmp_path):
     def run(*lines: tuple[str, dict]):
         rows = [{"blob_path": path, "line_no": 1, "line_text": json.dumps(call)} for path, call in lines]
         return run_etl(frame_of(spark, "call_lines", rows), str(tmp_path), RUN_TIME)
 
-    def fail(*_):
-        raise OSError("storage went away")
-
     lake = Lake(spark, str(tmp_path))
     with_tool = {"messages": [{"role": "assistant", "tool_calls": [{"id": "c"}]}], "tools": [{"name": "t"}]}
     run(("raw/2026-04-01/a", with_tool), ("raw/2026-04-02/a", with_tool))
@@ -125,8 +122,7 @@ def test_etl_replaces_only_the_dates_in_its_input_and_moves_the_watermark_last(s
     assert [row.date for row in lake.table("tool_calls").read().collect()] == [date(2026, 4, 2)]
     assert files_under(tmp_path / "tool_calls/date=2026-04-02") == untouched
 
-    monkeypatch.setattr(PartitionedTable, "replace", fail)
-    with pytest.raises(OSError, match="storage went away"):
+    with failure_when_writing("sessions"):
         run(("raw/2026-04-03/a", {}))
     assert lake.watermark.read().last_processed_blob == "raw/2026-04-02/a"
 

@@ -1,4 +1,4 @@
-"""Folding new lines into a lake costs what their own sessions cost, and ends in the batch result."""
+"""Folding new lines into a lake costs what they change, and ends in the batch result."""
 
 import json
 from pathlib import Path
@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from meterline.conversations import revision
 from meterline.operators import key_set
-from meterline.plans.lake import Lake
+from meterline.plans.lake import ANALYTIC_TABLES, Lake
 from meterline.queries.inputs import RUN_TIME
-from meterline.sinks import journal
-from meterline.sinks.parquet import PartitionedTable
+from meterline.sinks import changes, parquet
 from tests.support.odd_logs import OddLogs
+from tests.support.storage import counted_rows, failure_when_writing, unreadable_rows
 from tests.support.tables import frame_of
 from tests.test_streaming import assert_lake_holds, shuffled_batches
 
@@ -30,7 +31,21 @@ def call_lines(file: str, sessions: list[str], calls: range) -> list[dict]:
         head = {"id": f"{session}-{number}", "session_id": session, "startTime": f"2026-03-01T10:{number:02}:00"}
         return json.dumps({**head, "messages": history, "tools": [{"name": "search"}]})
 
-    texts = [call(session, number) for session in sessions for number in calls]
+    return as_file(file, [call(session, number) for session in sessions for number in calls])
+
+
+def calls_without_session(seconds: list[int]) -> list[dict]:
+    """Made-up calls, each of which uses a tool and brings the result for the call two seconds before it."""
+
+    def call(second: int) -> str:
+        result = {"role": "tool", "tool_call_id": f"use-{second - 2}", "content": f"result {second}"}
+        use = {"role": "assistant", "tool_calls": [{"id": f"use-{second}"}]}
+        return json.dumps({"id": f"r{second}", "startTime": 1_772_359_200 + second, "messages": [result, use]})
+
+    return as_file(f"from-{seconds[0]:06}", list(map(call, seconds)))
+
+
+def as_file(file: str, texts: list[str]) -> list[dict]:
     path = f"raw/2026-03-01/{file}.jsonl"
     return [{"blob_path": path, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
 
@@ -44,71 +59,92 @@ def data_files(lake: Lake, *tables: str) -> set[Path]:
     return {file for table in tables for file in Path(lake.root, table, DAY).rglob("part-*")}
 
 
-def without_rows(file: Path) -> bytes:
-    """The file with its rows deliberately corrupted, and only its dictionaries and statistics left to read."""
-    data, group = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
-    for chunk in map(group.column, range(group.num_columns)):
-        end = (chunk.dictionary_page_offset or chunk.data_page_offset) + chunk.total_compressed_size
-        data[chunk.data_page_offset : end] = b"\xff" * (end - chunk.data_page_offset)
-    return bytes(data)
-
-
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path))
 
 
-@pytest.fixture
-def no_checksums(spark):
-    local = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
-    local.setVerifyChecksum(False)
-    yield
-    local.setVerifyChecksum(True)
-
-
-def test_a_batch_neither_reads_nor_rewrites_the_calls_and_messages_of_other_sessions(lake, no_checksums):
+def test_a_batch_neither_reads_nor_rewrites_the_calls_and_messages_of_other_sessions(lake):
     others = call_lines("1", ["a", "z"], range(30))
     ongoing = [f"m{number}" for number in range(12)]
     begun, continued = call_lines("2", ongoing, range(2)), call_lines("3", [*ongoing, "new"], range(2, 4))
     extend(lake, others)
-    files = data_files(lake, "messages", "model_responses", "state/lines", "state/occurrences")
-    intact = {file: file.read_bytes() for file in files}
-    for file in files:
-        file.write_bytes(without_rows(file))
-
-    extend(lake, begun, continued)
-    assert len(files) == 4 and all(file.exists() for file in files)
-    for file in files:
-        file.write_bytes(intact[file])
+    with unreadable_rows(lake.spark, data_files(lake, *ANALYTIC_TABLES, "state/lines", "state/turns")):
+        extend(lake, begun, continued)
     assert_lake_holds(lake, others + begun + continued)
 
 
+def test_changing_one_session_rewrites_only_its_bucket(lake, monkeypatch):
+    monkeypatch.setattr(parquet, "BUCKET_UNIT_ROWS", 5)
+    history, late = call_lines("2", [f"s{n}" for n in range(40)], range(5, 7)), call_lines("1", ["s7"], range(1))
+    lake.rebuild(frame_of(lake.spark, "call_lines", history), RUN_TIME)
+    tables = {table: data_files(lake, table) for table in ("sessions", "messages", "tool_calls")}
+    sessions = {file: pq.read_table(file)["session_id"].to_pylist() for files in tables.values() for file in files}
+    extend(lake, late)
+    for table, files in tables.items():
+        (replaced,) = files - data_files(lake, table)
+        assert len(files) == 4 and "s7" in sessions[replaced]
+    assert_lake_holds(lake, history + late)
+
+
+def test_disorder_among_calls_without_a_session_costs_the_same_after_ten_times_the_history(spark, tmp_path):
+    def cost_after(calls: int) -> tuple[int, int]:
+        lake, now = Lake(spark, str(tmp_path / str(calls))), 2 * calls
+        history = calls_without_session(list(range(0, now, 2))) + call_lines("0", ["named"], range(2))
+        recent = calls_without_session(list(range(now + 100, now + 200, 2)))
+        batch = calls_without_session([now + 181, now + 191, *range(now + 200, now + 300, 2)])
+        extend(lake, history, recent)
+        with counted_rows(spark, tmp_path / f"events-{calls}") as rows:
+            extend(lake, batch)
+        assert_lake_holds(lake, history + recent + batch)
+        return rows["read"], rows["written"]
+
+    early, late = cost_after(500), cost_after(5_000)
+    assert late == pytest.approx(early, rel=0.05) and 0 < late[1] < 5_000
+
+
+def test_a_tool_result_goes_to_the_last_call_of_its_id_wherever_the_cut_falls(lake):
+    def call(second: int, *messages: dict) -> str:
+        return json.dumps({"id": f"r{second}", "startTime": second, "messages": messages, "tools": [{}]})
+
+    def uses(*ids: str) -> dict:
+        calls = [{"id": name, "function": {"name": number}} for number, name in enumerate(ids)]
+        return {"role": "assistant", "tool_calls": calls}
+
+    def result(name: str, content: str) -> dict:
+        return {"role": "tool", "tool_call_id": name, "content": content}
+
+    head = [call(1, uses("twice", "again", "twice", "stays"), result("stays", "s")), call(2, result("again", "old"))]
+    first = as_file("a", [*head, call(9, uses(""), {"content": "sent late first"}), call(5)[:9]])
+    second = as_file("b", [call(4, result("twice", "late"), uses("again"), {"content": "sent late first"})])
+    whole_line = {**first[-1], "line_text": call(5)}
+    extend(lake, first, [*second, whole_line])
+    assert_lake_holds(lake, [*first[:-1], whole_line, *second])
+    assert lake.table("files").read().groupBy().sum("lines", "bad_lines").first() == (5, 0)
+
+
 def test_disorder_and_repeats_end_alike_when_there_are_too_many_sessions_to_list(lake, monkeypatch):
     monkeypatch.setattr(key_set, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(revision, "SEPARATE_SCANS", 1)
     lines = OddLogs(seed=6).call_lines(120)
     first, second = shuffled_batches(lines, 2)
-    extend(lake, first, second + first[:20])
+    extend(lake, first, second + first[:20] + second[:5])
     assert_lake_holds(lake, lines)
     assert lake.table("files").read().groupBy().sum("lines").first()[0] == len(lines)
 
 
-def test_a_date_that_a_failure_left_empty_gets_all_its_sessions_back(lake, monkeypatch):
-    def lose_rows(table: PartitionedTable, rows, partitions) -> None:
-        replace(table, table.empty(), partitions)
-        raise OSError("stopped between taking the old files away and putting the new ones in")
-
-    replace = PartitionedTable.replace
+def test_a_date_that_a_failure_left_empty_gets_all_its_sessions_back(lake):
     early, late = call_lines("2", ["a", "b"], range(5, 7)), call_lines("1", ["a"], range(2))
     extend(lake, early)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PartitionedTable, "replace", lose_rows)
+    with failure_when_writing("sessions"):
         extend(lake, late)
+    assert lake.table("sessions").read().isEmpty()
     extend(lake, late)
     assert_lake_holds(lake, early + late)
 
 
-def test_appended_files_are_merged_when_the_journals_are(lake, monkeypatch):
-    monkeypatch.setattr(journal, "COMPACT_AFTER_WRITES", 3)
+def test_small_files_are_merged(lake, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_SMALL_FILES", 3)
     batches = [call_lines(name, ["a"], range(2)) for name in "123"]
     extend(lake, *batches[:2])
     assert len(data_files(lake, "model_responses")) == 2 and lake.table("model_responses").read().count() == 4

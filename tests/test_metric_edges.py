@@ -37,7 +37,8 @@ def test_equal_large_totals_tie_whatever_the_order_of_their_amounts(spark, parti
 
 
 @pytest.mark.parametrize(
-    ("amounts", "expected"), [([0.1, 0.2], 0.3), ([9e19, 9e19], 1.8e20), ([1e300, 1.0], 1e300), ([None], 0.0)]
+    ("amounts", "expected"),
+    [([0.1, 0.2], 0.3), ([5e12, 0.1, -5e12], 0.1), ([9e19, 9e19], 1.8e20), ([1e300, 1.0], 1e300), ([None], 0.0)],
 )
 def test_money_is_added_in_decimal_and_never_overflows(requests, amounts, expected):
     assert requests(*[{"spend": amount} for amount in amounts]).agg(total("spend")).first()[0] == expected

@@ -43,6 +43,7 @@ def conversations_of_files(data_dir: str, is_wanted) -> ExpectedConversations:
         "upsert_user_map",
         "load_requests",
         "reveal_user_spend",
+        "reveal_pseudonyms",
     ],
 )
 def test_document_query(result, any_data_dir, name):
@@ -70,6 +71,7 @@ def test_document_query(result, any_data_dir, name):
         "tool_transitions",
         "agent_usage",
         "etl_stream",
+        "publish_conversation_tables",
     ],
 )
 def test_conversation_query(result, any_data_dir, name):

@@ -9,11 +9,16 @@ import pytest
 
 from meterline.metrics.filters import View
 from meterline.metrics.summary import SUMMARY_SHAPES
+from meterline.models.language import ChatEndpoint, Retries
 from meterline.plans import paged_answers, questions
+from meterline.plans.view_questions import ask_about_each_view
+from meterline.privacy.pseudonyms import user_map_in
 from meterline.queries.catalogue import QUERIES, equivalent_sql
-from meterline.queries.inputs import WITH_LABELLED_REQUESTS
+from meterline.queries.inputs import WITH_LABELLED_REQUESTS, requests_in
 from meterline.sinks.json_document import Shape
+from meterline.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.expected_views import assert_views_are_summarised
 from tests.support.tables import write_requests
 
 
@@ -69,7 +74,41 @@ def test_a_model_sees_every_user_although_no_page_holds_them_all(spark, data_dir
     users = run_sql(f"{WITH_LABELLED_REQUESTS} SELECT DISTINCT user_label FROM labelled ORDER BY 1", data_dir)[0]
     everyone = " ".join(users.to_pylist())
     assert len(users) > 100
-    assert answers.collect() == [(1, "Who?", f"Who? {everyone}", "model"), (2, "Why?", f"Why? {everyone}", "model")]
+    expected = [(1, "Who?", f"Who? {everyone}", "model", None), (2, "Why?", f"Why? {everyone}", "model", None)]
+    assert answers.collect() == expected
+
+
+def test_a_page_that_keeps_failing_costs_only_its_own_question(spark, monkeypatch):
+    def unsteady(_instructions: str, prompt: str) -> str:
+        tried.append(prompt)
+        if tried.count(prompt) < 3 or (prompt.endswith("Doomed?") and "line 3" in prompt):
+            raise TimeoutError("no reply")
+        return "Fine."
+
+    tried = []
+    monkeypatch.setattr(paged_answers, "LINES_PER_PAGE", 3)
+    asked = spark.sql("VALUES ('Lucky?'), ('Doomed?') AS asked(question)")
+    lines = spark.range(5).selectExpr("concat('line ', id) AS line")
+    answers = paged_answers.answer_from_pages(asked, lines.limit(1), lines, unsteady, Retries(3, pause_seconds=0))
+    assert sorted(answers.collect()) == [("Doomed?", None, "TimeoutError: no reply"), ("Lucky?", "Fine.", None)]
+
+
+def test_each_view_is_asked_about_from_its_own_summary(spark, odd_data_dir, tmp_path):
+    def echo(instructions: str, prompt: str) -> str:
+        return "" if "the user user_000:" in prompt else f"{instructions}\n{prompt}"
+
+    users = user_map_in(spark, str(tmp_path), read_table(spark, odd_data_dir, "user_map"))
+    requests = questions.labelled_view(requests_in(spark, odd_data_dir), users)
+    rows = rows_of(ask_about_each_view(requests, echo, str(tmp_path / "answers"), retries=Retries(2, 0)))
+    assert_views_are_summarised(rows, odd_data_dir, tmp_path)
+    for row in rows:
+        if row["subject"] == "user_000":
+            assert (row["status"], row["answer"], row["error"]) == ("failed", None, "The reply was empty.")
+        else:
+            assert (row["status"], row["error"]) == ("answered", None) and "@" not in row["answer"]
+            assert row["answer"].endswith(f"{row['summary']}\n\nWhat is unusual about this {row['scope']}?")
+    with pytest.raises(FileExistsError):
+        ask_about_each_view(requests, echo, str(tmp_path / "answers"))
 
 
 def test_summary_document_holds_all_metrics_and_no_alias(spark, small_data_dir, tmp_path):
@@ -93,7 +132,7 @@ def test_a_chat_endpoint_sends_the_prompt_and_hides_its_key(monkeypatch):
     sent = []
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     # The address, the key and the reply are made up.
-    model = paged_answers.ChatEndpoint("https://proxy.example/v1/chat/completions", "small", api_key="not-a-key")
+    model = ChatEndpoint("https://proxy.example/v1/chat/completions", "small", api_key="not-a-key")
     assert model("Be brief.", "Why?") == "Because."
     assert [message["content"] for message in json.loads(sent[0].data)["messages"]] == ["Be brief.", "Why?"]
     assert sent[0].get_header("Authorization") == "Bearer not-a-key" and "not-a-key" not in repr(model)

@@ -5,14 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
 from meterline.conversations.tool_definitions import CATALOGUE_SCHEMA
-from meterline.filesystem import StoragePath
 from meterline.scratch import materialize, scratch_scope, shared_folder
-from meterline.sinks import journal
 from meterline.sinks.json_document import Shape, write_json_document
 from meterline.sinks.parquet import PartitionedTable, Table
 from meterline.sinks.tool_catalogue import ToolCatalogue
@@ -113,26 +110,6 @@ def test_a_stop_while_the_catalogue_is_rewritten_leaves_the_published_one(spark,
     assert spark.read.parquet(catalogue.path).collect() == sightings(1).collect()
 
 
-def test_a_journal_is_compacted_and_survives_a_stop_midway(spark, tmp_path, monkeypatch):
-    def add(amount: int) -> None:
-        log.append(spark.createDataFrame([(DAYS[0], amount), (DAYS[0], 0)], SCHEMA), day)
-
-    def stop(*_):
-        raise OSError("stopped")
-
-    monkeypatch.setattr(journal, "COMPACT_AFTER_WRITES", 3)
-    log, day = journal.Journal(spark, str(tmp_path), SCHEMA, DataFrame.distinct), [str(DAYS[0])]
-    add(1)
-    add(2)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(StoragePath, "create", stop)
-        add(3)
-    assert sorted(row.amount for row in log.read(day).collect()) == [0, 1, 2, 3] and not log.retired_folders()
-    add(4)
-    assert sorted(row.amount for row in log.read_unreduced(day).collect()) == [0, 1, 2, 3, 4]
-    assert len(log.read(day).inputFiles()) == 1 and len(log.retired_folders()) == 2
-
-
 def test_a_catalogue_from_elsewhere_keeps_its_entries(spark, tmp_path):
     old, new = (spark.createDataFrame([(name, "", "", "{}", at("2026-04-01"))], CATALOGUE_SCHEMA) for name in "ab")
     old.write.parquet(str(tmp_path / "tools"))

@@ -3,28 +3,26 @@
 import json
 import random
 import time
-from contextlib import contextmanager
 from datetime import UTC, datetime
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
+from meterline.plans.request_store import RequestStore
 from meterline.queries import streams
 from meterline.queries.inputs import RUN_TIME
-from meterline.sinks.parquet import PartitionedTable, SlicedTable
 from meterline.sources.line_sources import TableLines
 from meterline.sources.tables import stream_table
-from meterline.streaming import spend, versions
+from meterline.streaming import spend
 from meterline.streaming.etl import follow_lines, follow_notifications
-from meterline.streaming.requests import LiveRequests
+from meterline.streaming.requests import refresh_requests
 from meterline.streaming.runner import await_all
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected_conversations import ExpectedConversations
 from tests.support.expected_requests import ExpectedRequests
 from tests.support.expected_values import json_object, project
 from tests.support.odd_logs import PATHS, OddLogs
+from tests.support.storage import data_files, failure_when_writing, unreadable_rows
 from tests.support.tables import at, files_under, frame_of, land
 
 SPEND_JOBS = {
@@ -40,24 +38,6 @@ def shuffled_batches(rows: list[dict], count: int) -> list[list[dict]]:
     return [shuffled[index::count] for index in range(count)]
 
 
-@contextmanager
-def failure_when_writing(table: str):
-    """The block must fail, which it does when it is about to replace dates of the named table."""
-
-    def or_fail(replace):
-        def replace_or_fail(self, *arguments):
-            if self.path.endswith(f"/{table}"):
-                raise OSError("storage went away")
-            replace(self, *arguments)
-
-        return replace_or_fail
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
-        patch.setattr(PartitionedTable, "replace", or_fail(PartitionedTable.replace))
-        patch.setattr(SlicedTable, "replace_parts", or_fail(SlicedTable.replace_parts))
-        yield
-
-
 def assert_table_is_current(live: spend.LiveTable, data_dir) -> None:
     expected = run_sql(SPEND_JOBS[type(live)], str(data_dir))
     assert_same_rows(live.table.read().select(expected.column_names), expected)
@@ -72,87 +52,83 @@ def assert_lake_holds(lake: Lake, lines: list[dict]) -> None:
     assert_same_rows(lake.table("quarantine").read().drop("date"), bad)
 
 
-@pytest.mark.parametrize("job", SPEND_JOBS)
-def test_spend_stream_survives_disorder_and_a_failure(spark, tmp_path, a_slice_per_batch, job):
-    def run() -> None:
-        await_all(job(spark, output).start(stream_table(spark, str(tmp_path), "spend_logs", files_per_batch=1)))
+def follow_spend(spark, folder, jobs=tuple(SPEND_JOBS)) -> list[spend.LiveTable]:
+    """Work through what has landed in the folder, in queries that keep no state of their own."""
+    logs, output = stream_table(spark, str(folder), "spend_logs", files_per_batch=1), str(folder / "out")
+    queries = [spend.follow_requests(logs, output, [job.name for job in jobs if job is not spend.FailureRate])]
+    if spend.FailureRate in jobs:
+        queries.append(spend.FailureRate(spark, output).start(logs))
+    await_all(*queries)
+    assert not any(batch.stateOperators for query in queries for batch in query.recentProgress)
+    return [job(spark, output) for job in jobs]
+
+
+def entry(log_id: int, request_id: str, session_id: str, day: int, amount: float = 1.0) -> dict:
+    times = dict.fromkeys(["start_time", "end_time"], at(f"2026-03-0{day}"))
+    return {"log_id": log_id, "request_id": request_id, "session_id": session_id, "spend": amount, **times}
+
 
-    output = str(tmp_path / "out")
+def test_spend_streams_survive_disorder_and_failures(spark, tmp_path):
     first, second, third = shuffled_batches(OddLogs(seed=2).spend_logs(400), 3)
     land(tmp_path, "spend_logs", first)
-    run()
+    _, daily, _, failures = follow_spend(spark, tmp_path)
     land(tmp_path, "spend_logs", second)
-    with failure_when_writing(job.name):
-        run()
+    for live in (daily, failures):
+        with failure_when_writing(f"out/{live.name}"):
+            await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
     land(tmp_path, "spend_logs", third + first[:20])
-    run()
-    assert_table_is_current(job(spark, output), tmp_path)
-
+    for live in follow_spend(spark, tmp_path):
+        assert_table_is_current(live, tmp_path)
 
-@pytest.mark.parametrize("job", SPEND_JOBS)
-def test_a_correction_leaves_its_old_date_and_no_other_date_is_rewritten(spark, tmp_path, job):
-    def entry(log_id: int, request_id: str, session_id: str, day: int) -> dict:
-        times = dict.fromkeys(["start_time", "end_time"], at(f"2026-03-0{day}"))
-        return {"log_id": log_id, "request_id": request_id, "session_id": session_id, "spend": 1.0, **times}
 
-    live = job(spark, str(tmp_path))
+def test_a_correction_leaves_its_old_date_and_no_other_date_is_rewritten(spark, tmp_path):
     entries = [("moves", "long", 1), ("b", "long", 2), ("c", "long", 3), ("d", "other", 2), ("e", "other", 3)]
     land(tmp_path, "spend_logs", [entry(log_id, *values) for log_id, values in enumerate([*entries, ("f", "last", 3)])])
-    await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
-    untouched = files_under(tmp_path / job.name / "date=2026-03-03")
+    follow_spend(spark, tmp_path)
+    untouched = {job.name: files_under(tmp_path / "out" / job.name / "date=2026-03-03") for job in SPEND_JOBS}
 
     land(tmp_path, "spend_logs", [entry(9, "moves", "new", 4)])
-    await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
-    assert_table_is_current(live, tmp_path)
-    assert untouched and files_under(tmp_path / job.name / "date=2026-03-03") == untouched
-
-
-@pytest.fixture
-def a_slice_per_batch(monkeypatch):
-    monkeypatch.setattr(versions, "SLICE_SECONDS", 0.001)
-
-
-def damage(files: list[Path]) -> None:
-    """Make the files unreadable, so that a job which opens one fails."""
-    assert files
-    for file in files:
-        file.write_bytes(b"deliberately damaged")
+    for live in follow_spend(spark, tmp_path):
+        assert_table_is_current(live, tmp_path)
+        assert files_under(tmp_path / "out" / live.name / "date=2026-03-03") == untouched[live.name] != set()
 
 
-@pytest.mark.parametrize("job", [spend.CurrentEntries, spend.DailySpend, spend.SessionStats])
-def test_a_spend_batch_opens_no_earlier_request_even_of_its_own_date(spark, tmp_path, a_slice_per_batch, job):
-    def run(*log_ids: int) -> None:
-        values = {"session_id": "s", "spend": 1.0, **dict.fromkeys(["start_time", "end_time"], at("2026-03-01"))}
-        land(tmp_path, "spend_logs", [{"log_id": log_id, "request_id": f"r{log_id}", **values} for log_id in log_ids])
-        await_all(live.start(stream_table(spark, str(tmp_path), "spend_logs")))
+def test_a_correction_reads_no_other_request_and_leaves_no_trace_in_the_sums(spark, tmp_path):
+    land(tmp_path, "spend_logs", [entry(number, f"r{number}", "s", 1 + number % 3, 0.1) for number in range(300)])
+    follow_spend(spark, tmp_path, [spend.CurrentEntries])
+    others = data_files(tmp_path / "out", "entries", "state/requests/versions")
+    land(tmp_path, "spend_logs", [entry(300, "r15x", "s", 2, 1e300), entry(301, "r16x", "s", 2, 123_456_789.123)])
+    follow_spend(spark, tmp_path, [spend.DailySpend, spend.SessionStats])
 
-    live = job(spark, str(tmp_path / "out"))
-    run(1, 2, 3)
-    damage(list(Path(live.state_dir, "journal").rglob("part-*")))
-    run(3, 4)
-    assert_table_is_current(live, tmp_path)
+    land(tmp_path, "spend_logs", [entry(302, "r15x", "s", 2, 0.0), entry(303, "r16x", "s", 2, 0.0)])
+    with unreadable_rows(spark, others | data_files(tmp_path / "out", "state/sessions/members")):
+        (daily,) = follow_spend(spark, tmp_path, [spend.DailySpend])
+    assert [row.spend for row in daily.table.read().collect()] == [10.0] * 3
+    for job in spend.REQUEST_TABLES.values():
+        assert_table_is_current(job(spark, str(tmp_path / "out")), tmp_path)
 
 
-def test_a_request_batch_opens_no_earlier_request_but_finds_its_session(spark, tmp_path, a_slice_per_batch):
+def test_a_request_batch_reads_no_earlier_request_but_finds_its_session(spark, tmp_path):
     def run(*hours: int) -> None:
         calls = [{"start_time": f"2026-03-01T0{hour}", "litellm_session_id": f"s{hour // 2}"} for hour in hours]
         bodies = [json.dumps({"id": call["start_time"], "kwargs": call}) for call in calls]
         land(tmp_path, "request_logs", [{"blob_path": "logs/a.json", "body": body} for body in bodies])
-        await_all(*live.start(stream_table(spark, str(tmp_path), "request_logs"), every=None))
+        await_all(refresh_requests(stream_table(spark, str(tmp_path), "request_logs"), store, every=None))
 
-    live, restricted = LiveRequests(spark, str(tmp_path / "out")), tmp_path / "out/restricted"
+    store = RequestStore(spark, str(tmp_path / "out"))
     run(1, 2)
-    damage([file for folder in ("request_map", "state/journal") for file in (restricted / folder).rglob("part-*")])
-    run(3, 4)
-    labels = live.table.read().orderBy("start_time").select("request_label", "session_label").collect()
+    earlier = data_files(tmp_path / "out", "requests", "restricted/request_map", "restricted/state/versions")
+    with unreadable_rows(spark, earlier):
+        run(3, 4)
+    labels = store.table.read().orderBy("start_time").select("request_label", "session_label").collect()
     assert labels == [(f"req_0000{request}", f"sess_000{session}") for request, session in enumerate([1, 2, 2, 3], 1)]
 
 
-def test_live_requests_keep_their_labels(spark, tmp_path, a_slice_per_batch):
+def test_live_requests_keep_their_labels(spark, tmp_path):
     def run() -> list[dict]:
-        live = LiveRequests(spark, output, frame_of(spark, "user_map", tables["user_map"]))
-        await_all(*live.start(stream_table(spark, str(tmp_path), "request_logs"), every=None))
-        return rows_of(live.read_with_request_ids())
+        store = RequestStore(spark, output, frame_of(spark, "user_map", tables["user_map"]))
+        await_all(refresh_requests(stream_table(spark, str(tmp_path), "request_logs"), store, every=None))
+        return rows_of(store.read_with_origins().drop("source"))
 
     def stored_maps() -> set[tuple]:
         maps = [spark.read.parquet(f"{output}/restricted/{name}_map") for name in ("user", "session", "request")]
