@@ -118,7 +118,8 @@ def _dashboard(run: Run) -> DataFrame:
     """Publish every dashboard panel for a view of the request table, loading it first if an input is given."""
     if run.options.tables or run.options.container:
         _load_requests(run)
-    report = publish_dashboard(RequestStore(run.spark, run.options.output).table.read(), run.options.reports, run.view())
+    requests = RequestStore(run.spark, run.options.output).table.read()
+    report = publish_dashboard(requests, run.options.reports, run.view())
     print(report.folder)
     return report.headlines
 
