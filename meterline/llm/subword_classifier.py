@@ -5,6 +5,7 @@ word contributes its own vector, that of the pair it ends, and the mean of those
 text is the average over its words, and a softmax layer turns that into class probabilities.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import map_texts
 from meterline.llm.frames import uniform_draw
 from meterline.llm.words import Words, chain_hashes, segment_sums, split_words
+from meterline.scratch import materialize, scratch_scope
 
 CHARACTER_NGRAMS = (2, 3, 4)
 
@@ -28,20 +30,25 @@ BLANK_WORDS = 4
 # itself, so that stuttering is recognised in words that were never seen.
 _NOTHING, _DOUBLED_WORD, _RESERVED = 0, 1, 2
 
+# Training holds examples with about this many n-grams in all, of 8 bytes each, at a time. A larger sample is read
+# in such blocks, this many times over.
+BLOCK_NGRAMS, BLOCK_PASSES = 4_000_000, 2
+
+# The number of an example's class, its distinct buckets and their weights.
+_Example = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and of the sample it is fitted on.
 
-    The sample is at most `max_examples` labelled documents, chosen by a hash of their id. One with more than
-    `max_ngrams` distinct n-grams enters as an unbiased draw of that many from its whole text. So the sample takes
-    at most 8 * `max_examples` * `max_ngrams` bytes. Scoring always uses every n-gram of every text.
+    The sample is at most `max_examples` labelled documents, chosen by a hash of their id. Training and scoring
+    alike use every n-gram of a text.
     """
 
     buckets: int = 1 << 18
     dimensions: int = 16
     max_examples: int = 10_000
-    max_ngrams: int = 1024
     steps: int = 40_000
     vector_rate: float = 1.0
     output_rate: float = 0.02
@@ -84,68 +91,88 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null labels and labels without a document are left out, and repeated rows count once. Without any example the
     model has no classes. The result does not depend on how the input is partitioned.
     """
-    examples = _sample(docs, labels, training)
-    classes = sorted(set(examples["label"].to_pylist()))
-    rows = zip(*(examples[name] for name in ("doc_id", "label", "buckets", "weights")), strict=True)
-    bags = [
-        (classes.index(label.as_py()), buckets.values.to_numpy(), weights.values.to_numpy())
-        for _, label, buckets, weights in sorted(rows, key=lambda row: (row[0].as_py(), row[1].as_py()))
-    ]
-    return SubwordClassifier(classes, *_descend(bags, len(classes), training))
+    with scratch_scope():
+        # Small row groups let each block be read without the others.
+        sample = materialize(_sample(docs, labels, training), options={"parquet.block.size": 1 << 21})
+        contents = sorted(sample.select("rank", "label", "ngrams").collect())
+        classes = sorted({row.label for row in contents})
+        examples = _shuffled(sample, [row.ngrams for row in contents], classes, training) if classes[1:] else iter(())
+        return SubwordClassifier(classes, *_descend(examples, len(classes), training))
+
 
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """Each example's `rank` in the draw, from 0, its `label`, and its `ngrams` as `buckets` and `weights` in bytes."""
+
+    def packed(buckets: np.ndarray, weights: np.ndarray) -> tuple[int, bytes, bytes]:
+        return len(buckets), buckets.astype("<i4").tobytes(), weights.astype("<f4").tobytes()
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     def bag_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in map(split_words, chunks):
             ngrams = Ngrams.of(words, training.buckets)
-            bags = [_thinned(*ngrams.bag(span), training) for span in words.spans()]
-            yield pa.array(bags, pa.struct({"buckets": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())}))
+            bags = [packed(*ngrams.bag(span)) for span in words.spans()]
+            yield pa.array(bags, pa.struct({"ngrams": pa.int64(), "buckets": pa.binary(), "weights": pa.binary()}))
 
-    bag = map_texts("text", bag_chunks, "struct<buckets: array<int>, weights: array<float>>")
+    bag = map_texts("text", bag_chunks, "struct<ngrams: bigint, buckets: binary, weights: binary>")
+    draw = [uniform_draw(training.seed, "doc_id"), "doc_id", "label"]
     chosen = (
         labels.select("doc_id", "label")
         .dropna()
         .distinct()
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(uniform_draw(training.seed, "doc_id"), "doc_id", "label")
+        .orderBy(*draw)
         .limit(training.max_examples)
+        .withColumn("rank", F.row_number().over(Window.orderBy(*draw)) - 1)
     )
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
+        .groupBy("rank", "label")
         .agg(F.max("text").alias("text"))
-        .select("doc_id", "label", bag.alias("bag"))
-        .select("doc_id", "label", "bag.*")
-        .toArrow()
+        .sortWithinPartitions("rank")
+        .select("rank", "label", bag.alias("bag"))
+        .select("rank", "label", "bag.*")
     )
 
 
-def _thinned(buckets: np.ndarray, weights: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    if len(buckets) > training.max_ngrams:
-        random = np.random.default_rng([training.seed, int(buckets.sum())])
-        draws = random.multinomial(training.max_ngrams, weights / weights.sum())
-        buckets, weights = buckets[draws > 0], draws[draws > 0] * (weights.sum() / training.max_ngrams)
-    return buckets.astype(np.int32), weights.astype(np.float32)
+def _shuffled(sample: DataFrame, sizes: list[int], classes: list, training: Training) -> Iterator[_Example]:
+    """An example for each step. A block gets its share of the steps, which go to its examples evenly."""
+    random = np.random.default_rng([training.seed, len(sizes)])
+    blocks = np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_NGRAMS)) + 1)
+    passes = BLOCK_PASSES if blocks[1:] else 1
+
+    def steps_in(ranks: np.ndarray) -> Iterator[_Example]:
+        block = sample.where(F.col("rank").between(int(ranks[0]), int(ranks[-1]))).toArrow()
+        rows = zip(block["label"].to_pylist(), block["buckets"], block["weights"], strict=True)
+        examples = [
+            (classes.index(label), np.frombuffer(buckets.as_buffer(), "<i4"), np.frombuffer(weights.as_buffer(), "<f4"))
+            for label, buckets, weights in rows
+        ]
+        steps = math.ceil(training.steps * len(ranks) / len(sizes) / passes)
+        by_rank = np.argsort(block["rank"].to_numpy())
+        return (examples[row] for row in by_rank[random.permutation(steps) % len(ranks)])
+
+    for ranks in passes * blocks:
+        yield from steps_in(ranks)
 
 
 def _descend(
-    bags: list[tuple[int, np.ndarray, np.ndarray]], classes: int, training: Training
+    examples: Iterator[_Example], classes: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, one example a step, with rates that fall to zero."""
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, classes)).astype(np.float32)
     bias = np.zeros(classes, np.float32)
-    order = random.permutation(training.steps) % len(bags) if classes > 1 else []
-    for step, example in enumerate(order):
-        label, buckets, weights = bags[example]
-        touched = vectors[buckets]
+    # NumPy stores scattered rows much faster when it takes each for one value.
+    rows = vectors.view(f"V{vectors[0].nbytes}")
+    for step, (label, buckets, weights) in zip(range(training.steps), examples):
+        touched = vectors.take(buckets, axis=0)
         average = weights @ touched
         error = _softmax(average @ output + bias)
         error[label] -= 1
         error *= 1 - step / training.steps
-        vectors[buckets] = touched - np.outer(weights, training.vector_rate * (output @ error))
+        touched -= np.dot(weights[:, None], training.vector_rate * (output @ error)[None])
+        rows.put(buckets, touched.view(rows.dtype))
         output -= training.output_rate * np.outer(average, error)
         bias -= training.output_rate * error
     return vectors, output, bias

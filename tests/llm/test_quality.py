@@ -1,11 +1,13 @@
 import random
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from meterline.llm import words
+from meterline.llm import subword_classifier, words
 from meterline.llm.batches import chunks
 from meterline.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from meterline.llm.queries import quality_scores
@@ -48,6 +50,37 @@ def test_the_model_does_not_depend_on_partitions_or_repeated_rows(docs, labels,
     assert np.array_equal(again.vectors, model.vectors)
 
 
+def test_training_in_blocks_reaches_every_ngram_of_a_long_text(spark, docs, labels, monkeypatch):
+    monkeypatch.setattr(subword_classifier, "BLOCK_NGRAMS", 60_000)
+    long, training = prose(random.Random(0), 5_000, "qrstuvwxyz"), Training(steps=TRAINING.steps)
+    with_long = docs.union(frame(spark, [(-1, long)])), labels.union(frame(spark, [(-1, 1)], LABELS))
+    model = fit_quality_model(*with_long, training)
+    buckets, _ = Ngrams.of(words.split_words(pa.array([long])), training.buckets).bag(slice(None))
+    assert len(buckets) > 10_000 and model.vectors[buckets].any(axis=1).all()
+    assert [row.doc_id for row in drop_low_quality(docs, model).collect()] == list(range(0, 400, 2))
+    assert score_quality(frame(spark, []), model).count() == 0
+
+
+def test_scores_equal_those_from_spelling_out_each_ngram(spark, model):
+    def vector(*hashes: int) -> np.ndarray:
+        chained = int(reduce(words.chain_hashes, np.array(hashes, np.uint64)[:, None])[0])
+        return model.vectors[2 + ((chained >> 32) * (TRAINING.buckets - 2) >> 32)]
+
+    def score(text: str) -> float:
+        total, previous = 0, 1
+        for word in text.split():
+            own, marked = xxhash.xxh3_64_intdigest(word.encode()), f" {word} "
+            runs = [marked[at : at + length] for length in (2, 3, 4) for at in range(len(marked) - length + 1)]
+            total += vector(own) + np.mean([vector(*map(ord, run)) for run in runs], axis=0)
+            total, previous = total + (model.vectors[1] if own == previous else vector(previous, own)), own
+        odds = np.exp(total / (len(text.split()) + subword_classifier.BLANK_WORDS) @ model.output + model.bias)
+        return odds[1] / odds.sum()
+
+    texts = [*map(made_up_text, range(1_000, 1_006)), "é🚀 a a"]
+    scores = [row.score for row in score_quality(frame(spark, list(enumerate(texts))), model).collect()]
+    assert scores == pytest.approx(list(map(score, texts)), rel=1e-3)
+
+
 def test_odd_texts_are_scored_whole(spark, model):
     junk_at_the_end = " ".join([made_up_text(0)] * 1_000 + [made_up_text(3)] * 9_000)
     texts = [None, "", " \n", "🚀", "x" * 100_000, junk_at_the_end]
