@@ -10,40 +10,46 @@ storing rates, so a step is one scan of a narrow table, without a lineage that g
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.batches import map_texts
 from meterline.llm.frames import uniform_draw
 from meterline.llm.subword_classifier import SubwordClassifier
-from meterline.llm.words import split_words
 from meterline.scratch import materialize
 
+# Without a given size, a smaller one is tried if a domain misses its target by more than this share of all tokens.
+WEIGHT_SLACK = 0.005
+
 
 @dataclass(frozen=True)
 class Mixture:
     """What to aim for: `weights` by domain, and in all `size` times the tokens of the corpus. Tokens are words.
 
+    Without a `size`, it is the largest at which no domain has to be repeated, so a corpus that already has its
+    weights stays whole. A domain of which the corpus has nothing does not count for this.
+
     A known domain without a weight has weight 0. Weights of domains that the classifier does not know are shared
     out among the rest; if none is left, the corpus keeps its proportions. No rate exceeds `max_rate`, so 1 forbids
     repeats. Targets that cannot be met are approached as closely as the rates allow. The descent ends when a step
-    moves no total by more than `tolerance` of all tokens, or after `max_steps`.
+    moves no total by more than `tolerance` of all tokens, or with a warning after `max_steps`.
     """
 
     weights: Mapping[str, float]
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.size, self.max_rate, *self.weights.values()) < 0:
+        if min(self.size or 0, self.max_rate, *self.weights.values()) < 0:
             raise ValueError("Weights, size and rates cannot be negative.")
 
 
@@ -54,6 +60,8 @@ class _Descent:
     first_rate: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
+    converged: bool = True
+    residual: float = 0.0
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         rates = before = np.full(len(posteriors), self.first_rate, np.float64)
@@ -73,32 +81,28 @@ def plan_mixture(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture)
     `copies` is the rate rounded up or down by a hash of `doc_id`, so that its expectation is the rate. A text
     without words has no tokens and does not affect the fit. Repeated rows count each time and get the same
     result. Other columns are ignored. The texts are read once and never shuffled.
+
+    All rows also tell whether the descent `converged`, and its `residual`: the greatest distance of a domain's
+    expected tokens from its target, as a share of all targets.
     """
     classified = _classify(docs, domains)
     descent = _fit_rates(classified, domains.classes, mixture)
-
-    @F.arrow_udf("double")
-    def sampling_rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(_matrix(posteriors)))
-
     names = F.lit([str(name) for name in domains.classes]).cast("array<string>")
-    return classified.withColumn("rate", sampling_rate("probabilities")).select(
+    return classified.withColumn("rate", _rate(descent)).select(
         "doc_id",
         F.col("words").alias("n_tokens"),
         F.arrays_zip(names.alias("domain"), F.col("probabilities").alias("posterior")).alias("memberships"),
         "rate",
         _copies(F.col("rate"), mixture),
+        F.lit(descent.converged).alias("converged"),
+        F.lit(descent.residual).alias("residual"),
     )
 
 
 def mix(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture) -> DataFrame:
-    """Each whole row as many times as `plan_mixture` draws it. Classifying it again spares shuffling its text."""
-    descent, score = _fit_rates(_classify(docs, domains), domains.classes, mixture), domains.scorer(docs.sparkSession)
-
-    def sampling_rates(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(descent.rates(score(split_words(chunk)))) for chunk in chunks)
-
-    drawn = docs.select(F.struct("*").alias("row"), _copies(map_texts("text", sampling_rates, "double"), mixture))
+    """Each whole row as many times as `plan_mixture` draws it. It is stored with its posteriors, and never shuffled."""
+    classified = _classify(docs, domains, F.struct("*").alias("row"))
+    drawn = classified.select("row", _copies(_rate(_fit_rates(classified, domains.classes, mixture)), mixture))
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -116,27 +120,60 @@ def mixture_report(plan: DataFrame) -> DataFrame:
     )
 
 
-def _classify(docs: DataFrame, domains: SubwordClassifier) -> DataFrame:
-    prediction = domains.predict(docs.sparkSession, F.col("text"))
-    return materialize(docs.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*"))
+def _classify(docs: DataFrame, domains: SubwordClassifier, *carried: Column) -> DataFrame:
+    classified = docs.select(domains.predict(docs.sparkSession, F.col("text")).alias("prediction"), "doc_id", *carried)
+    return materialize(classified.select("prediction.*", *classified.columns[1:]))
 
 
 def _fit_rates(classified: DataFrame, names: list, mixture: Mixture) -> _Descent:
-    descent = _Descent(min(mixture.size, mixture.max_rate), mixture.max_rate)
     weights = np.array([mixture.weights.get(name, 0.0) for name in names])
     if not weights.any():
-        return descent
+        return _Descent(min(1.0 if mixture.size is None else mixture.size, mixture.max_rate), mixture.max_rate)
     available = _expected_tokens(classified, _Descent(1, 1), len(names))
-    targets = weights / weights.sum() * available.sum() * mixture.size
+    shares = weights / weights.sum() * available.sum()
+    descend = partial(_descend, classified, mixture, available, shares)
+    if mixture.size is not None:
+        return descend(mixture.size)[0]
+
+    def size_within(tokens: np.ndarray) -> float:
+        limiting = (shares > 0) & (available >= 1)
+        return (tokens[limiting] / shares[limiting]).min(initial=1)
+
+    # Some tokens of the scarcest domain may lie in documents that mostly belong to another, and so be out of reach.
+    descent, totals = descend(size_within(available))
+    while descent.residual > WEIGHT_SLACK:
+        smaller, totals = descend(size_within(totals))
+        if smaller.residual > descent.residual / 2 or not totals.any():
+            break
+        descent = smaller
+    return descent
+
+
+def _descend(
+    classified: DataFrame, mixture: Mixture, available: np.ndarray, shares: np.ndarray, size: float
+) -> tuple[_Descent, np.ndarray]:
+    """The descent towards `size` times the `shares` of tokens, and the tokens that it leads to expect."""
+    descent, targets = _Descent(min(size, mixture.max_rate), mixture.max_rate), shares * size
     totals = before = available * descent.first_rate
     for number in range(mixture.max_steps):
         # Posteriors add up to 1, so with residuals scaled like this the longest safe step is exactly 1.
         step = (targets - _ahead(totals, before, number)) / np.maximum(available, 1)
         descent = replace(descent, steps=(*descent.steps, step))
-        totals, before = _expected_tokens(classified, descent, len(names)), totals
+        totals, before = _expected_tokens(classified, descent, len(shares)), totals
         if np.abs(totals - before).max() <= mixture.tolerance * targets.sum():
             break
-    return descent
+    else:
+        warnings.warn(f"The sampling rates were still changing after {mixture.max_steps} steps.", stacklevel=3)
+        descent = replace(descent, converged=False)
+    return replace(descent, residual=float(np.abs(totals - targets).max() / max(targets.sum(), 1))), totals
+
+
+def _rate(descent: _Descent) -> Column:
+    @F.arrow_udf("double")
+    def sampling_rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(_matrix(posteriors)))
+
+    return sampling_rate("probabilities")
 
 
 def _expected_tokens(classified: DataFrame, descent: _Descent, domains: int) -> np.ndarray:

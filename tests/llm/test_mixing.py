@@ -36,6 +36,7 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(docs, d
     targets = np.array([0.5, 0.25, 0.25]) * 2 * sum(row.n_tokens for row in rows)
     assert [row.expected_tokens for row in report] == pytest.approx(targets, rel=2e-3)
     assert [row.drawn_tokens for row in report] == pytest.approx(targets, rel=0.05)
+    assert rows[0].converged and rows[0].residual < 1e-3
     assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows)
     assert sum(0.2 < row.memberships[0].posterior < 0.8 for row in rows) > 30
 
@@ -54,6 +55,24 @@ def test_targets_out_of_reach_give_the_least_squares_within_the_bounds(docs, dom
     assert (rates.min(), rates.max()) == (0, 1)
 
 
+def test_without_a_size_no_more_is_dropped_than_the_weights_demand(spark, domains):
+    generator, names = random.Random(2), 30 * ["code", "news", "news", "web"]
+    texts = ["", prose(generator, 100_000, LETTERS["web"]), *[prose(generator, 500, LETTERS[name]) for name in names]]
+    docs = frame(spark, list(enumerate(texts)))
+    plan = plan_mixture(docs, domains, Mixture(WEIGHTS, size=None, max_rate=1))
+    report = mixture_report(plan).orderBy("domain").collect()
+    assert [row.expected_tokens for row in report] == pytest.approx([15_000, 7_500, 7_500], rel=0.03)
+
+    as_it_is = Mixture({row.domain: row.available_tokens for row in report}, size=None, max_rate=1)
+    assert mix(docs, domains, as_it_is).count() == docs.count()
+
+
+def test_a_descent_that_is_cut_short_says_so(docs, domains):
+    with pytest.warns(UserWarning, match="still changing"):
+        short = plan_mixture(docs, domains, Mixture(WEIGHTS, max_steps=1)).first()
+    assert not short.converged and short.residual > 0.01
+
+
 def test_without_a_known_target_or_without_documents_nothing_is_reweighted(spark, docs, domains):
     assert plan_mixture(docs, domains, Mixture({"absent": 1})).select("rate", "copies").distinct().collect() == [(1, 1)]
     assert plan_mixture(frame(spark, []), domains, Mixture(WEIGHTS)).count() == 0
