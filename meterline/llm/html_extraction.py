@@ -3,7 +3,7 @@
 After Sun, Song and Liao, "DOM based content extraction via text density" (SIGIR 2011). Every node gets a density:
 its characters per tag, lowered by the share of links. The article is the node whose children's densities have
 the greatest sum. The least density on the path from it to the body is the threshold that further parts of the
-page must reach. What the markup itself declares to be furniture is set aside first.
+page must reach. Markup enters as weights on the densities: it can tip the choice, but rules no visible node out.
 """
 
 import math
@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import map_texts
-from meterline.llm.html_tree import HEADINGS, Node, parse_page
+from meterline.llm.html_tree import DECLARED_FURNITURE, HEADINGS, Node, parse_page
 
 # Elements that are a part of an article rather than one.
 ARTICLE_PARTS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure table thead tbody tfoot tr".split())
 
-# An article element without the page's title and with less than this share of its text is a teaser.
-MIN_ARTICLE_SHARE = 0.25
-
-# A part of the page unlike the densest one is content only with this share of its density sum.
-MIN_SHARE_OF_DENSEST = 0.5
+# The factors on the densities inside a declared article, and inside the element that the page's title opens.
+DECLARED_ARTICLE, BESIDE_TITLE = 4.0, 4.0
 
 # A sparse element of the article is a menu if it has several links, which hold this share of its characters.
 MENU_LINK_SHARE = 0.7
@@ -48,39 +45,53 @@ def main_text(html: str | None) -> str:
     The result is empty for a null or empty page and for one that has only furniture. Broken markup is read as far
     as it makes sense, at any length or depth. Of equally dense nodes the first counts.
     """
-    nodes = parse_page(html or "")
-    _measure_densities(nodes)
-    candidates = [node for node in nodes if node.tag and node.chars and not node.is_furniture]
-    if not candidates:
+    nodes = measured_page(html or "")
+    densest = densest_node(nodes)
+    if not densest or _is_mere_furniture(densest):
         return ""
-    densest = max(_possible_articles(nodes, candidates), key=lambda node: node.density_sum)
-    threshold = min(node.density for node in densest.path_to_body())
-    content = _content_roots(candidates, densest, threshold)
-
-    shown: set[Node] = set()
+    path = set(densest.path_to_body())
+    threshold = min(node.density for node in path)
+    shown = _content_roots(nodes, densest, threshold)
     for node in nodes:
-        if node in content or (node.parent in shown and not node.is_furniture and not _is_menu(node, threshold)):
+        if node.parent in shown and (node in path or (node.factor == 1 and not _is_menu(node, threshold))):
             shown.add(node)
     return "\n\n".join(node.text for node in nodes if node.text and node in shown)
 
 
-def _measure_densities(nodes: list[Node]) -> None:
-    """Nodes come in page order, so going backwards meets every child before its parent."""
+def measured_page(html: str) -> list[Node]:
+    """The nodes of a page with their counts, `weight`, `density`, and the weighted `density_sum` of their children."""
+    nodes = parse_page(html)
+    _weigh(nodes)
+    # Nodes come in page order, so going backwards meets every child before its parent.
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
         node.parent.link_chars += node.link_chars
         node.parent.tags += node.tags + bool(node.tag)
         node.parent.links += node.links
-        if node.text and not node.is_furniture:
-            node.blocks, node.prose = 1, node.chars - node.link_chars
+        if node.text and node.weight:
+            node.blocks, node.prose = 1, (node.chars - node.link_chars) * node.weight
         node.parent.blocks += node.blocks
         node.parent.prose += node.prose
     page_link_share = nodes[0].link_chars / max(1, nodes[0].chars)
     for node in nodes:
-        if node.chars and not node.is_furniture:
+        if node.chars:
             node.density = composite_density(node, page_link_share)
             if node.parent:
-                node.parent.density_sum += node.density
+                node.parent.density_sum += node.density * node.weight
+    return nodes
+
+
+def densest_node(nodes: list[Node]) -> Node | None:
+    """The element of a `measured_page` with the greatest density sum; None if there is no visible text.
+
+    Wrappers, which have no paragraph of their own and most of their text in one child, do not compete. The many small
+    neighbours of a short article would else add up to more than it.
+    """
+    bulks = (node for node in nodes[1:] if (node.blocks > 1 or node.is_article) and 2 * node.prose > node.parent.prose)
+    wrappers = {node.parent for node in bulks if node.tag not in ARTICLE_PARTS | {"section"}}
+    wrappers -= {node.parent for node in nodes if node.prose and node.factor == 1 and node.tag in ("", "p")}
+    competing = (node for node in nodes if node.tag and node.blocks and node not in wrappers)
+    return max(competing, key=lambda node: node.density_sum, default=None)
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -88,48 +99,60 @@ def composite_density(node: Node, page_link_share: float) -> float:
     tags = max(1, node.tags)
     link_freedom = node.chars / max(1, node.link_chars) * tags / max(1, node.links)
     link_weight = node.chars / max(1, node.chars - node.link_chars) * node.link_chars + page_link_share * node.chars
-    return node.chars / tags * math.log(link_freedom, math.log(max(1, link_weight) + math.e))
+    return node.chars / tags * math.log(1 + link_freedom, math.log(max(1, link_weight) + math.e))
+
+
+def _weigh(nodes: list[Node]) -> None:
+    """The title is the first `h1` among those that look least like furniture."""
+    declared: set[Node] = set()
+    for node in nodes[1:]:
+        node.weight = node.parent.weight * node.factor
+        if node.is_article or node.parent in declared:
+            node.weight *= 1 if node.parent in declared else DECLARED_ARTICLE
+            declared.add(node)
+    if title := max((node for node in nodes if node.tag == "h1"), key=lambda node: node.weight, default=None):
+        titled = {next(node for node in title.parent.path_to_body() if node.tag not in ("header", "hgroup"))}
+        for node in nodes:
+            if node in titled or node.parent in titled:
+                node.weight *= BESIDE_TITLE
+                titled.add(node)
 
 
-def _possible_articles(nodes: list[Node], candidates: list[Node]) -> list[Node]:
-    """The elements inside the articles that the page declares, unless those are mere teasers.
+def _is_mere_furniture(densest: Node) -> bool:
+    """Whether the best that a page has is its navigation, its footer or a single notice."""
+    path = list(densest.path_to_body())
+    marks = (node.factor == DECLARED_FURNITURE or (node.factor < 1 and node.blocks == 1) for node in path)
+    return any(marks) and not any(node.is_article or node.tag == "main" for node in path)
 
-    Otherwise all but the wrappers, which have no paragraph of their own and most of their text in one child. The
-    many small neighbours of a short article would else add up to more than it.
+
+def _content_roots(nodes: list[Node], densest: Node, threshold: float) -> set[Node]:
+    """The whole that the densest node is a part of, what goes with it, and the further parts that pass the threshold.
+
+    A single block elsewhere, such as a slogan, has to be as dense as that whole.
     """
-    titled = set(next((node for node in candidates if node.tag == "h1"), nodes[0]).path_to_body())
-    declared: dict[Node, None] = {}
-    for node in candidates:
-        is_substantial = node in titled or node.prose >= MIN_ARTICLE_SHARE * nodes[0].prose
-        if node.parent in declared or (node.is_article and is_substantial):
-            declared[node] = None
-    if declared:
-        return list(declared)
-    bulks = (node for node in candidates[1:] if node.blocks > 1 and 2 * node.prose > node.parent.prose)
-    wrappers = {node.parent for node in bulks if node.tag not in ARTICLE_PARTS | {"section"}}
-    wrappers -= {node.parent for node in nodes if node.prose and node.tag in ("", "p")}
-    return [node for node in candidates if node not in wrappers]
-
-
-def _content_roots(candidates: list[Node], densest: Node, threshold: float) -> set[Node]:
-    """The article that the page declares around the densest node, or else all subtrees that pass the threshold."""
-    if declared := next((node for node in densest.path_to_body() if node.is_article), None):
-        return {declared}
-
-    main = next(node for node in densest.path_to_body() if node.tag not in ARTICLE_PARTS)
-    kind = (main.tag, main.classes) if main.classes or main.tag == "section" else None
-    path = set(main.path_to_body())
-    roots, dense = {main}, set(path)
-    for node in candidates:
-        is_beside = node.parent is main.parent
-        if is_beside and node.tag == "h1":
-            roots.add(node)
-        elif node not in path and node.parent in dense and node.density >= threshold:
-            dense.add(node)
-            continues_main = is_beside and (node.tag, node.classes) == kind
-            if continues_main or node.density_sum >= MIN_SHARE_OF_DENSEST * densest.density_sum:
-                roots.add(node)
-    return roots
+    path = list(densest.path_to_body())
+    articles = [node for node in path if node.is_article]
+    main = articles[-1] if articles else next(node for node in path if node.tag not in ARTICLE_PARTS)
+    # A title with a byline is favoured by its markup, but the story must be somewhere else.
+    unit = main.weight if main.blocks > 2 or not main.parent else main.parent.weight
+    kind = (main.tag, main.classes) if main.classes else None
+
+    def is_content(node: Node) -> bool:
+        if node.parent is main.parent and _goes_with(node, main):
+            return node.density >= threshold or node.tag == "h1" or 2 * node.link_chars < node.chars
+        if node.parent is main.parent and (node.tag, node.classes) == kind:
+            return node.density >= threshold
+        return node.density * node.weight >= (threshold * unit if node.blocks > 1 else main.density * main.weight)
+
+    above = set(main.path_to_body()) - {main}
+    others = (node for node in nodes if node.tag and node.parent in above and node not in above and node.factor == 1)
+    return {main, *filter(is_content, others)}
+
+
+def _goes_with(neighbour: Node, main: Node) -> bool:
+    """Whether an element beside the main one is its title, a further article, or more of what it is a section of."""
+    is_part = neighbour.tag == "section" or neighbour.tag in ARTICLE_PARTS
+    return neighbour.tag == "h1" or neighbour.is_article or (main.tag == "section" and is_part)
 
 
 def _is_menu(node: Node, threshold: float) -> bool:

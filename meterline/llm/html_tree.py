@@ -27,8 +27,7 @@ IMPLIED_ENDS = {
 }
 
 # How pages commonly mark what surrounds an article: by element, by ARIA role, or by a word of a class or id.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-WRAPPER_TAGS = frozenset("article div form main section".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -37,6 +36,16 @@ FURNITURE_WORDS = frozenset(
     cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that name an article's container, and further ones that tell which part of a piece of furniture is meant.
+CONTENT_WORDS = frozenset("article body content entry main post story".split())
+PART_WORDS = CONTENT_WORDS | frozenset(
+    """area articles bar block bottom box buttons container form header inner item items left links list page panel
+    posts primary reader right secondary section site slot stories thread top unit user wrap wrapper""".split()
+)
+
+# What the markup says of an element is a factor on the densities in it. The standard defines some elements and roles
+# as beside the point. A form or a name may just as well wrap the whole page, and so weighs less against it.
+DECLARED_FURNITURE, LIKELY_FURNITURE = 1 / 1024, 1 / 32
 
 # Python refuses to convert a number of so many digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{600,};?")
@@ -53,15 +62,17 @@ class Node:
     parent: "Node | None"
     classes: str = ""
     text: str = ""
-    is_furniture: bool = False
+    # The element's own factor, which is 0 if it is hidden, and the product of all factors down to it.
+    factor: float = 1.0
+    weight: float = 1.0
     is_article: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
-    # Runs of text, and their characters outside links, leaving out furniture.
+    # Runs of text, and their weighted characters outside links.
     blocks: int = 0
-    prose: int = 0
+    prose: float = 0.0
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -73,28 +84,14 @@ class Node:
 
 
 def parse_page(html: str) -> list[Node]:
-    """The nodes in page order, beginning with the body. What lies inside furniture is furniture too."""
+    """The nodes in page order, beginning with the body."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     builder.end_run()
-    _spare_wrappers(builder.nodes)
-    for node in builder.nodes[1:]:
-        node.is_furniture |= node.parent.is_furniture
     return builder.nodes
 
 
-def _spare_wrappers(nodes: list[Node]) -> None:
-    """A form or a generic element around the title and most of the text wraps the page, whatever it is called."""
-    title = next((node for node in nodes if node.tag in ("main", "h1")), nodes[0])
-    if wrappers := [node for node in title.path_to_body() if node.is_furniture and node.tag in WRAPPER_TAGS]:
-        prose: Counter[Node] = Counter()
-        for node in reversed(nodes[1:]):
-            prose[node.parent] += 0 if node.tag == "h1" else prose[node] + node.chars - node.link_chars
-        for wrapper in wrappers:
-            wrapper.is_furniture = 2 * prose[wrapper] <= prose[nodes[0]]
-
-
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -166,7 +163,7 @@ class _TreeBuilder(HTMLParser):
                 self._end_block()
         node = Node(tag, self._open[-1], attributes.get("class") or "")
         node.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        node.is_furniture = _is_furniture(tag, attributes, self._open_tags["article"] + self._open_tags["main"] > 0)
+        node.factor = _factor(tag, attributes, self._open_tags["article"] + self._open_tags["main"] > 0)
         self.nodes.append(node)
         self._open.append(node)
         self._open_tags[tag] += 1
@@ -182,12 +179,26 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    """A header is furniture unless it is an article's own. The id of a heading only repeats its text."""
-    words = {tag}
-    if attributes:
-        if _is_hidden(attributes) or attributes.get("role") in FURNITURE_ROLES:
-            return True
-        names = [attributes.get("class"), None if tag in HEADINGS else attributes.get("id")]
-        words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(filter(None, names))))))
-    return tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and not in_article)
+def _factor(tag: str, attributes: dict[str, str | None], in_article: bool) -> float:
+    """A header is furniture unless it is an article's own."""
+    if attributes and _is_hidden(attributes):
+        return 0.0
+    if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
+        return DECLARED_FURNITURE
+    words = {tag, *(_telling_words(tag, attributes) if attributes else ())}
+    is_likely = tag == "form" or not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and not in_article)
+    return LIKELY_FURNITURE if is_likely else 1.0
+
+
+def _telling_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words of those classes and ids that say what kind of element this is; none if one calls it content.
+
+    The id of a heading only repeats its text, and a name like `related-work` on a section is its topic.
+    """
+    written = " ".join(filter(None, [attributes.get("class"), None if tag in HEADINGS else attributes.get("id")]))
+    names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in _DESCRIPTIVE_NAME.sub("", written).split()]
+    if any(len(words) > 1 and words <= CONTENT_WORDS for words in names):
+        return set()
+    if tag in ("article", "main", "section"):
+        names = [words for words in names if words - FURNITURE_WORDS <= PART_WORDS]
+    return set().union(*names)

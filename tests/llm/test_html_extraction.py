@@ -1,20 +1,23 @@
 """The main text of made-up pages."""
 
 import html
+import math
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterline.llm.html_extraction import composite_density, extract_main_text, main_text
+from meterline.llm import html_extraction
+from meterline.llm.html_extraction import composite_density, densest_node, extract_main_text, main_text, measured_page
 from meterline.llm.html_tree import Node
 from meterline.llm.queries import page_texts
 from tests.llm.support import frame
 from tests.support.tables import load_rows
 
 FIRST, SECOND, THIRD = (" ".join([f"Sentence {n} of the story goes on."] * 8) for n in ("one", "two", "three"))
-STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
+PARAGRAPHS, SITE = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>", "<header><h1>Site</h1></header>"
+STORY, SUBTITLED = (f"<{tag}>Title</{tag}>{PARAGRAPHS}" for tag in ("h1", "h2"))
 STORY_TEXT = f"Title\n\n{FIRST}\n\nShort.\n\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = f"<p>{'I have a lot to say about this. ' * 30}</p>" * 5
@@ -37,6 +40,13 @@ PAGES = {
     "beside a teaser": f"<div>{STORY}</div><div><article><h2><a href='/'>Next</a></h2><p>Read on.</article></div>",
     "oddly named": f'<article class="post comments-open">{STORY}</article><footer>Imprint</footer>',
     "bare": STORY,
+    "in a misnamed wrapper": f'{SITE}<div class="content-sidebar-wrap"><main><article>{SUBTITLED}</article></main>',
+    "misnamed below the site's name": f'{SITE}<article class="post comments-open">{SUBTITLED}</article>',
+    "all in a form": f"<form>{LINKS}<div>{SUBTITLED}</div><div class='comments'>{CHATTER}</div></form>",
+    "in a misnamed body": f"<article><h1>Title</h1><div class='entry-content social'>{PARAGRAPHS}</div></article>",
+    "sections named by topic": f"""<article><h1>Title</h1><section id="market-share"><p>{FIRST}<p>Short.</section>
+        <section id="related-work"><p>{SECOND}</section><section id="related-posts"><p>{THIRD}</section></article>""",
+    "story after the title": f"<nav>{LINKS}</nav><article><h1>Title</h1></article><div>{PARAGRAPHS}</div>",
 }
 
 
@@ -50,6 +60,57 @@ def test_an_article_in_several_parts_is_whole():
     assert main_text(LINKS + parts) == f"{FIRST}\n\n{SECOND}\n\n{THIRD}"
 
 
+@pytest.mark.parametrize("repeats", [1, 30])
+def test_two_articles_both_stay_whichever_is_denser(repeats):
+    second = f"<article><h2>More</h2>{f'<p>{THIRD}' * repeats}</article>"
+    page = f"<nav>{LINKS}</nav><main><article>{STORY}</article>{second}</main>"
+    assert main_text(page) == "\n\n".join([STORY_TEXT, "More", *[THIRD] * repeats])
+
+
+def test_a_long_byline_does_not_displace_the_story_after_it():
+    page = f"<article><h1>Title</h1><p>{FIRST}</article><div><p>{SECOND}<p>{THIRD}</div>"
+    assert main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}\n\n{THIRD}"
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.recursive(st.tuples(st.integers(1, 300), st.integers(0, 40)), lambda trees: st.lists(trees, min_size=1)))
+def test_the_densest_node_is_that_of_a_plain_recursion(tree):
+    """A tree is a paragraph of so many plain and linked characters, or a division with a list of trees."""
+
+    def markup(node) -> str:
+        if isinstance(node, list):
+            return f"<div>{''.join(map(markup, node))}</div>"
+        return f"<p>{'x' * node[0]}" + f"<a href>{'y' * node[1]}</a>" * bool(node[1]) + "</p>"
+
+    def counts(node) -> list[int]:
+        if isinstance(node, tuple):
+            return [sum(node), node[1], bool(node[1]), bool(node[1])]
+        return [sum(column) for column in zip([0, 0, len(node), 0], *map(counts, node))]
+
+    def density(node) -> float:
+        chars, linked, tags, links = counts(node)
+        base = chars / (chars - linked) * linked + counts(tree)[1] / counts(tree)[0] * chars
+        freedom = chars / (linked or 1) * (tags or 1) / (links or 1)
+        return chars / (tags or 1) * math.log(1 + freedom) / math.log(math.log(max(1, base) + math.e))
+
+    def paragraphs(node) -> list[int]:
+        return [node[0]] if isinstance(node, tuple) else [plain for child in node for plain in paragraphs(child)]
+
+    def greatest_sum(node) -> float:
+        if isinstance(node, tuple):
+            return density(node)
+        has_bulk = any(own[1:] and 2 * sum(own) > sum(paragraphs(node)) for own in map(paragraphs, node))
+        is_wrapper = has_bulk and all(isinstance(child, list) for child in node)
+        return max(0 if is_wrapper else sum(map(density, node)), *map(greatest_sum, node))
+
+    assert densest_node(measured_page(markup(tree))).density_sum == pytest.approx(greatest_sum([tree]))
+
+
+def test_the_first_of_equally_dense_nodes_counts():
+    nodes = measured_page(2 * f"<form><p>{FIRST}<p>{FIRST}<p>{FIRST}<p>{FIRST}</form>")
+    assert densest_node(nodes) is nodes[1]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -106,3 +167,10 @@ def test_density_alone_finds_all_but_the_shortest_sample_articles(data_dir):
     articles = {page["html"]: main_text(page["html"]) for page in load_rows(data_dir, "pages")}
     missed = [text for page, text in articles.items() if main_text(without_hints(page)) != text]
     assert len(missed) < 0.05 * len(articles) and all(len(text) < 200 for text in missed)
+
+
+@pytest.mark.parametrize("sign", [0, -1])
+def test_the_markup_of_the_samples_does_not_do_without_density(data_dir, monkeypatch, sign):
+    articles = {page["html"]: main_text(page["html"]) for page in load_rows(data_dir, "pages")}
+    monkeypatch.setattr(html_extraction, "composite_density", lambda *given: sign * composite_density(*given))
+    assert not any(main_text(page) == text for page, text in articles.items())
