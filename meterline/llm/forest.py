@@ -1,7 +1,6 @@
 """A random forest that is grown by Spark and applied as one SQL expression."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -9,8 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
-_LEAF = re.compile(r"Predict: (\d)")
+from meterline.scratch import scoped_folder
 
 
 @dataclass(frozen=True)
@@ -30,13 +28,15 @@ def grow_forest(examples: DataFrame, features: Sequence[str], trees: int, depth:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
     model = learner.fit(vectors.select("features", F.col("label").cast("double")))
-    return Forest(tuple(_case(iter(tree.toDebugString.splitlines()[1:]), features) for tree in model.trees))
-
-
-def _case(lines: Iterator[str], features: Sequence[str]) -> str:
-    """Read one subtree from a tree's description, which lists a split, its lower branch and then its upper one."""
-    line = next(line for line in lines if "Else" not in line)
-    if split := _SPLIT.search(line):
-        lower, upper = _case(lines, features), _case(lines, features)
-        return f"IF(`{features[int(split[1])]}` <= {split[2]}D, {lower}, {upper})"
-    return _LEAF.search(line)[1]
+    model.save(folder := scoped_folder(examples.sparkSession))
+    saved = examples.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    nodes = {(node.treeID, node.id): node for node in saved}
+
+    def case(tree: int, number: int) -> str:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return str(int(node.prediction))
+        feature, (bound,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+        return f"IF(`{feature}` <= {bound!r}D, {case(tree, node.leftChild)}, {case(tree, node.rightChild)})"
+
+    return Forest(tuple(case(tree, 0) for tree in range(trees)))

@@ -3,9 +3,13 @@
 A generous pattern proposes candidates: private keys, long tokens, assigned values and passwords in URLs. Most of
 those are digests, identifiers and placeholders. A random forest, trained on findings that people have labelled,
 removes them by their length, their character transitions, how much of them a dictionary covers, the path of
-their file and the words next to them.
+their file and the words next to them. What such a word says about a candidate is learned from the same findings.
 """
 
+import json
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +22,24 @@ CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]++|-(?!-))*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         # The password of scheme://user:password@host.
         r"(?<=:)(?=[^\s/@:]{4,}+@)(?<=://[\w.%-]{0,64}:)[^\s/@:]++",
-        # A quoted value after = or :.
-        r"(?<=[\"'])(?<=[=:] {0,2}.)[^\s\"']{6,}+(?=[\"'])",
+        # A quoted value after = or :, or a phrase there whose words are too short to be tokens themselves.
+        r"(?<=[\"'])(?<=[=:] {0,2}.)(?:[^\s\"']{6,}+|(?:[^\s\"']{1,15}+ ++)++[^\s\"']{1,15}+)(?=[\"'])",
         # A token of at least 16 characters that has a digit, a change to upper case or a long run of it.
         r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{20}))[\w+/.-]*[\w+/-](?:=++(?![\w\"']))?",
-        # An unquoted value after = or : that is not a plain word.
-        r"(?<=[=:] ?)(?=[A-Za-z]*+[\d!#$%&*+@^_])[^\s\"'=:,;]{6,}+",
+        # An unquoted value after = or :. After a colon, a plain word must end its line, or it is part of a sentence.
+        r"(?<=[=:] ?)(?:(?<== ?)|(?=[A-Za-z-]*+(?:[\d!#$%&*+@^_]|[ \t\r]*+(?:\n|\z))))[^\s\"'=:,;]{6,}+",
     ]
 )
 
 # The forest sees this many characters on either side of a candidate.
 CONTEXT_CHARS = 48
+# No candidate is shorter than four characters, so no more than this many others lie within them.
+_CONTEXT_CANDIDATES = CONTEXT_CHARS // 4
+
+# For each place beside a candidate, odds are learned for this many of its commonest words that occur this often.
+MAX_NEIGHBOUR_WORDS, MIN_NEIGHBOUR_USES = 300, 10
+# In training, this share of an example's words count as unknown. The forest thus also learns what to do without them.
+WORD_DROPOUT = 0.5
 
 # Words that placeholders and identifiers are commonly made of.
 DICTIONARY = """access account admin and api app auth bar base build cache change class client code config data
@@ -43,7 +54,7 @@ PATH_CUES = {
     "in_settings_file": r"\.env|config|settings|secret|credential|\.(?:ini|pem|properties|toml|ya?ml)$",
     "in_generated_file": r"lock|\.sum$|\.min\.|vendor/|node_modules/",
 }
-CREDENTIAL_WORD = r"api.?key|auth|bearer|credential|key|passw(?:or)?d|pwd|secret|token"
+CREDENTIAL_WORD = r"api.?key|auth|bearer|credential|key|pass(?:w(?:or)?d|phrase|\b)|pwd|secret|token"
 HARMLESS_WORD = r"checksum|commit|digest|etag|hash|\bid\b|_id|integrity|md5|public|revision|sha\d*\b|uuid|version"
 
 # The formats that their issuers publish, by the kind of finding that they are.
@@ -57,15 +68,22 @@ KNOWN_FORMATS = {
 _FINDING = ["candidate", "path", "before", "after"]
 
 
-def scan_secrets(docs: DataFrame, forest: Forest, min_votes: float = 0.5) -> DataFrame:
-    """The candidates that at least `min_votes` of the trees take for secrets.
+class SecretModel(NamedTuple):
+    """The `forest`, and by place and word the log-odds of a secret that its features are made of."""
+
+    forest: Forest
+    word_odds: dict[str, dict[str, float]]
+
+
+def scan_secrets(docs: DataFrame, model: SecretModel, min_votes: float = 0.5) -> DataFrame:
+    """The candidates that at least `min_votes` of the trees take for secrets, so a tied vote reports one.
 
     Returns `doc_id`, `start` (from 0) and `length` in code points, `kind`, `votes` and `secret_sha256`, but not the
     secret. Documents without any have no row; see `find_candidates` for the rest.
     """
     kind = F.coalesce(*[F.when(F.col("candidate").rlike(form), name) for name, form in KNOWN_FORMATS.items()])
     return (
-        rate_findings(find_candidates(docs), forest)
+        rate_findings(find_candidates(docs), model)
         .where(F.col("votes") >= min_votes)
         .select(
             "doc_id",
@@ -92,15 +110,22 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("candidates"),
         F.split(text, CANDIDATE).alias("gaps"),
     )
+    # A context runs on over further candidates, such as the name that a value is assigned to.
+    size, gaps = F.lit(CONTEXT_CHARS), F.col("gaps")
+    ends = F.transform("candidates", lambda candidate, number: F.right(F.concat(gaps[number], candidate), size))
+    starts = F.transform("candidates", lambda candidate, number: F.left(F.concat(candidate, gaps[number + 1]), size))
+    found = found.withColumns({"ends": ends, "starts": starts})
 
     def in_context(candidate: Column, number: Column) -> Column:
-        gap = F.col("gaps")[number]
+        gap, earlier = gaps[number], F.least(number, F.lit(_CONTEXT_CANDIDATES))
+        before = F.array_join(F.slice("ends", number - earlier + 1, earlier), "")
+        after = F.array_join(F.slice("starts", number + 2, F.lit(_CONTEXT_CANDIDATES)), "")
         return F.struct(
             number.alias("number"),
             candidate.alias("candidate"),
             F.length(gap).alias("gap"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.col("gaps")[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(F.concat(before, gap), size).alias("before"),
+            F.left(F.concat(gaps[number + 1], after), size).alias("after"),
         )
 
     document = ["doc_id", "path", "version"]
@@ -109,7 +134,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return candidates.select("doc_id", (end - F.length("candidate")).alias("start"), *_FINDING)
 
 
-def fit_secret_forest(labelled: DataFrame, trees: int = 25, depth: int = 8, max_examples: int = 50_000) -> Forest:
+def fit_secret_forest(labelled: DataFrame, trees: int = 25, depth: int = 8, max_examples: int = 50_000) -> SecretModel:
     """Learn `is_secret` from findings with a `candidate`, a `path` and the text `before` and `after`.
 
     The forest is fitted on at most `max_examples` distinct findings, chosen by a hash. Null labels are left out.
@@ -123,21 +148,55 @@ def fit_secret_forest(labelled: DataFrame, trees: int = 25, depth: int = 8, max_
         .limit(max_examples)
     )
     if examples.isEmpty():
-        return Forest(("1",))
-    features = _features()
-    return grow_forest(materialize(examples.withColumns(features)), list(features), trees, depth)
+        return SecretModel(Forest(("1",)), {})
+    features = _features(word_odds := _word_odds(examples), WORD_DROPOUT)
+    forest = grow_forest(materialize(examples.withColumns(features)), list(features), trees, depth)
+    return SecretModel(forest, word_odds)
 
 
-def rate_findings(findings: DataFrame, forest: Forest) -> DataFrame:
+def rate_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
     """Add the forest's `votes`. The features are stored first, or every split would compute its own again."""
-    features = [feature.alias(name) for name, feature in _features().items()]
+    features = [feature.alias(name) for name, feature in _features(model.word_odds).items()]
     measured = materialize(findings.drop("votes").select(F.struct("*").alias("row"), *features))
-    return measured.select("row.*", forest.votes().alias("votes"))
+    return measured.select("row.*", model.forest.votes().alias("votes"))
+
+
+def _neighbours() -> dict[str, Column]:
+    """The lower-cased words of the name that a candidate follows, the last of these, and all words in its context."""
+
+    def words(text: Column) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 0), F.lower)
+
+    name = words(F.regexp_extract(text_or_empty("before"), r"([\w.-]+)\W{0,6}\z", 1))
+    return {"name": name, "last": F.slice(name, -1, 1), "context": words(F.concat_ws(" ", "before", "after"))}
+
+
+def _word_odds(examples: DataFrame) -> dict[str, dict[str, float]]:
+    def commonest(words: Column) -> dict[str, float]:
+        uses = examples.select(F.explode(F.array_distinct(words)).alias("word"), "label").groupBy("word")
+        counts = uses.agg(F.count("*").alias("uses"), F.count_if("label")).where(F.col("uses") >= MIN_NEIGHBOUR_USES)
+        rows = counts.orderBy(F.desc("uses"), "word").take(MAX_NEIGHBOUR_WORDS)
+        return {word: math.log((secrets + 1) / (uses - secrets + 1)) - prior for word, uses, secrets in rows}
+
+    prior = examples.agg(F.log((F.count_if("label") + 1) / (F.count_if(~F.col("label")) + 1))).first()[0]
+    return {place: commonest(words) for place, words in _neighbours().items()}
+
+
+def _neighbour_features(word_odds: dict[str, dict[str, float]], dropout: float) -> dict[str, Column]:
+    """The most and the least suspicious word in each place. A word without odds says nothing."""
+    features = {}
+    for place, words in _neighbours().items():
+        known = F.from_json(F.lit(json.dumps(word_odds.get(place, {}))), "map<string, double>")
+        kept = F.filter(words, lambda word: uniform_draw(0, "candidate", word) >= dropout)
+        odds = F.transform(kept, lambda word: F.try_element_at(known, word))
+        features[f"greatest_{place}_odds"] = F.zeroifnull(F.array_max(odds))
+        features[f"least_{place}_odds"] = F.zeroifnull(F.array_min(odds))
+    return features
 
 
-def _features() -> dict[str, Column]:
+def _features(word_odds: dict[str, dict[str, float]], dropout: float = 0.0) -> dict[str, Column]:
     candidate, path, before, after = map(text_or_empty, _FINDING)
-    length = F.greatest(F.length(candidate), F.lit(1))
+    length, name = F.greatest(F.length(candidate), F.lit(1)), F.array_join(_neighbours()["name"], " ")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / length
@@ -152,6 +211,7 @@ def _features() -> dict[str, Column]:
         "digits": share(r"\d"),
         "capitals": share("[A-Z]"),
         "separators": share("[-_./]"),
+        "blanks": share(" "),
         "letter_digit_transitions": share(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         "case_transitions": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "symbol_transitions": share("[A-Za-z0-9](?=[^A-Za-z0-9])"),
@@ -159,10 +219,12 @@ def _features() -> dict[str, Column]:
         "dictionary_coverage": 1 - F.length(F.regexp_replace(candidate, in_dictionary, "")) / length,
         "has_known_format": candidate.rlike("|".join(KNOWN_FORMATS.values())).cast("int"),
         "is_template": has(candidate, r"^[$<{%].*[}>)%]$"),
-        **{name: has(path, pattern) for name, pattern in PATH_CUES.items()},
-        "named_as_credential": has(before, rf"(?:{CREDENTIAL_WORD})\W{{0,6}}\z|://\S*:\z"),
-        "named_as_harmless": has(before, rf"(?:{HARMLESS_WORD})\w*\W{{0,6}}\z"),
+        **{cue: has(path, pattern) for cue, pattern in PATH_CUES.items()},
+        **_neighbour_features(word_odds, dropout),
+        "named_as_credential": F.greatest(has(name, CREDENTIAL_WORD), has(before, r"://\S*:\z")),
+        "named_as_harmless": has(name, HARMLESS_WORD),
         "is_assigned": has(before, r"[=:]\W{0,3}\z"),
+        "is_assigned_to": has(after, r"\A[\"']? ?[=:]"),
         "near_credential_word": has(F.concat_ws(" ", before, after), CREDENTIAL_WORD),
         "near_harmless_word": has(F.concat_ws(" ", before, after), HARMLESS_WORD),
     }
