@@ -13,10 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from meterline.llm.batches import map_texts
 from meterline.llm.words import chain_hashes, split_words
 
+# The size of a parity bitmap, in 64-bit words.
+BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -77,6 +81,28 @@ class MinHash:
         return reduce(chain_hashes, rows, np.arange(self.bands, dtype=np.uint64))
 
 
+def parity_bitmap(shingles: Column | str) -> Column:
+    """A few words in which each shingle of a set flips one bit; see `least_difference`."""
+
+    @F.arrow_udf("array<bigint>")
+    def bitmaps(sets: pa.Array) -> pa.Array:
+        bits = sets.flatten().to_numpy() % (64 * BITMAP_WORDS)
+        words = np.zeros((len(sets), BITMAP_WORDS), np.int64)
+        rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+        np.bitwise_xor.at(words.reshape(-1), rows * BITMAP_WORDS + bits // 64, 1 << bits % 64)
+        return _lists(list(words))
+
+    return bitmaps(shingles)
+
+
+def least_difference(bitmap: Column, other: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has, since common ones flip the same bits.
+
+    After Sandes, Teodoro and Melo, "Bitmap filter" (Information Systems, 2020).
+    """
+    return sum(F.bit_count(bitmap[word].bitwiseXOR(other[word])) for word in range(BITMAP_WORDS))
+
+
 def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of `width` neighbours."""
     runs = max(0, len(hashes) - width + 1)

@@ -5,7 +5,8 @@
    most one candidate per band, however large its buckets are. Candidates are confirmed on the full sets.
 3. A star misses two members that resemble each other but not its centre. That can only have happened to
    clusters which share a bucket and were not joined, and those are settled exactly by prefix and position
-   filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+   filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008). What
+   passes those is screened by a small bitmap inside the join, so that only pairs near the threshold come out of it.
 
 So no link is false, and a link is lost only if its two documents share no bucket at all; see `MinHash`.
 """
@@ -17,25 +18,31 @@ from pyspark.sql import functions as F
 
 from meterline.llm.clusters import smallest_reachable
 from meterline.llm.frames import filter_by_ids
-from meterline.llm.minhash import MinHash
+from meterline.llm.minhash import MinHash, least_difference, parity_bitmap
 from meterline.scratch import materialize
 
 THRESHOLD = 0.8
 
 
-def mark_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = THRESHOLD) -> DataFrame:
+def mark_near_copies(
+    docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = THRESHOLD, stars_only: bool = False
+) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` (the smallest id it is linked to) and `kept`.
 
     Documents are linked from a Jaccard similarity of exactly `threshold` on, and links are transitive. A text
     without words, or a row without an id, is linked with nothing and kept. An id stands for one document: repeated
     rows are reported each time. Other columns are ignored.
+
+    Screening takes a time that grows with the square of a family of texts which all lie just below the threshold of
+    each other, as pages from one template do. `stars_only` leaves it out, and with it the links that the stars miss.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(docs.select("doc_id", minhash.sketch(F.col("text")).alias("set")).select("doc_id", "set.*"))
     equal_sets = sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull()).groupBy("digest")
     representatives = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
 
-    components = _components(docs, representatives, minhash, Fraction(threshold).limit_denominator(10_000))
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    components = _components(docs, representatives, minhash, ratio, stars_only)
     by_digest = representatives.join(components, "doc_id", "left").select(
         "digest", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -48,9 +55,11 @@ def mark_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), threshold: f
     )
 
 
-def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = THRESHOLD, stars_only: bool = False
+) -> DataFrame:
     """The whole rows that `mark_near_copies` keeps: one per cluster, even if its row is repeated."""
-    verdicts = mark_near_copies(docs, minhash, threshold).where(F.col("doc_id").isNotNull())
+    verdicts = mark_near_copies(docs, minhash, threshold, stars_only).where(F.col("doc_id").isNotNull())
     by_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
     untouched = filter_by_ids(docs, affected.select("doc_id"), "anti")
@@ -60,7 +69,9 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), threshold: f
     return untouched.union(filter_by_ids(docs, repeated_ids, "semi").dropDuplicates(["doc_id"]))
 
 
-def _components(docs: DataFrame, representatives: DataFrame, minhash: MinHash, threshold: Fraction) -> DataFrame:
+def _components(
+    docs: DataFrame, representatives: DataFrame, minhash: MinHash, threshold: Fraction, stars_only: bool
+) -> DataFrame:
     """The `component_id` of each representative that has a link.
 
     Aggregates are stored before they are joined back, because adaptive execution splits a hot bucket, centre or
@@ -76,11 +87,13 @@ def _components(docs: DataFrame, representatives: DataFrame, minhash: MinHash, t
     stars = materialize(_compare(_star_edges(members), sets, threshold))
     components = smallest_reachable(stars.where("linked"))
 
-    unsettled = materialize(_unsettled_documents(stars, components))
-    if unsettled.isEmpty():
+    if stars_only or (unsettled := materialize(_unsettled_documents(stars, components))).isEmpty():
         return components
     prefixes = materialize(_rare_prefixes(sets.join(unsettled, "doc_id"), threshold))
-    missed = materialize(_compare(_pairs_across_components(prefixes), sets, threshold).where("linked").drop("linked"))
+    contested = filter_by_ids(sets, materialize(prefixes.select("doc_id").distinct()), "semi")
+    bitmaps = materialize(contested.select("doc_id", parity_bitmap("shingles").alias("bitmap")))
+    pairs = materialize(_pairs_across_components(prefixes, bitmaps, threshold))
+    missed = materialize(_compare(pairs, sets, threshold).where("linked").drop("linked"))
     if missed.isEmpty():
         return components
     return smallest_reachable(missed.unionByName(components.withColumnRenamed("component_id", "other_id")))
@@ -160,24 +173,33 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
+def _pairs_across_components(prefixes: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a document and one of another component that is no larger, where each is within the other's reach.
 
-    Documents are first held against a summary of each component, so the members of one are never paired.
+    Documents are first held against a summary of each component, so the members of one are never paired. Each pair
+    comes once, and only if its bitmaps leave room for a link.
     """
+    prefixes = materialize(prefixes.join(bitmaps, "doc_id").select(*prefixes.columns, "bitmap"))
     smaller = prefixes.where(F.col("reach") >= F.col("size")).toDF(
-        "key", "other_id", "other_component", "other_size", "other_reach"
+        "key", "other_id", "other_component", "other_size", "other_reach", "other_bitmap"
     )
+    # A component with a single document under a key is summed up by that document.
+    alone = [F.when(F.count("*") == 1, F.first(name)).alias(name) for name in ("other_id", "other_bitmap")]
     summaries = smaller.groupBy("key", "other_component").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach"), *alone
     )
-    within_reach = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
+    size, other_size, (part, whole) = F.col("size").cast("bigint"), F.col("other_size"), threshold.as_integer_ratio()
+    within_reach = (other_size <= F.least("size", "reach")) & (size <= F.col("other_reach"))
+    in_order = (other_size < size) | (F.col("other_id") < F.col("doc_id"))
+    difference = least_difference(F.col("bitmap"), F.col("other_bitmap"))
+    may_link = in_order & (difference * (whole + part) <= (size + other_size) * (whole - part))
     return (
-        prefixes.join(summaries, "key")
-        .where((F.col("component_id") != F.col("other_component")) & within_reach)
-        .drop("other_size", "other_reach")
+        prefixes.join(materialize(summaries), "key")
+        .where(F.col("component_id") != F.col("other_component"))
+        .where(within_reach & (F.col("other_id").isNull() | may_link))
+        .select(*prefixes.columns, "other_component")
         .join(smaller, ["key", "other_component"])
-        .where(within_reach)
+        .where(within_reach & may_link)
         .select("doc_id", "other_id")
         .distinct()
     )

@@ -67,6 +67,27 @@ def test_clusters_equal_those_of_all_pairs(spark, monkeypatch, minhash, stars_mi
     assert len(solved) == 1 + stars_miss_links
 
 
+def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return compare(pairs, *others)
+
+    generator, compare, compared = random.Random(0), near_dedup._compare, []
+    monkeypatch.setattr(near_dedup, "_compare", counted)
+    pages = [" ".join(f"w{n}-{generator.randrange(4) * (n % 8 == 1)}" for n in range(300)) for _ in range(800)]
+    docs, expected = frame(spark, list(enumerate(pages))), by_all_pairs(list(enumerate(pages)), 2)
+    assert sorted(mark_near_copies(docs, MinHash(2)).collect()) == expected
+    stars, screened = compared
+    assert stars <= MinHash().bands * len(pages) and screened < len(pages)
+
+    by_stars = mark_near_copies(docs, MinHash(2), stars_only=True).where("NOT kept").collect()
+    assert len(compared) == 3 and all(expected[row.doc_id][2] == expected[row.component_id][2] for row in by_stars)
+
+
+def test_no_documents_give_no_clusters(spark):
+    assert mark_near_copies(frame(spark, [])).count() == 0
+
+
 def test_the_samples_equal_all_pairs(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in load_rows(data_dir, "documents")]
     assert sorted(near_copies(spark, data_dir).collect()) == by_all_pairs(rows, 2)
