@@ -1,12 +1,13 @@
-"""Merkle trees over the paragraphs and sections of documents, with built-in functions only.
+"""Merkle trees over the sections, paragraphs and clauses of documents, with built-in functions only.
 
-The leaves are the SHA-256 digests of the paragraphs, which end at line feeds. A section's digest is that of its
-leaves, and the root's that of its sections, each level under a prefix of its own. Nothing is normalised, so roots
-are equal exactly when texts are. A section ends with a blank line, or with a paragraph picked by its digest; an
-insertion therefore changes its own section and shifts no other. Each leaf also lists short hashes of its clauses,
-which tell how much of a differing paragraph is still the same.
+The leaves are the SHA-256 digests of the clauses. The digest of a paragraph, which ends at a line feed, is that of
+its clauses, a section's that of its paragraphs, and the root's that of its sections, each level under a prefix of
+its own. Nothing is normalised, so roots are equal exactly when texts are. A section ends with a blank line, or with a
+paragraph picked by its digest; an insertion therefore changes its own section and shifts no other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +16,10 @@ from meterline.llm.frames import let, text_or_empty
 # Where a text has no blank lines, a section has this many paragraphs on average.
 SECTION_PARAGRAPHS = 8
 
-# A clause ends with the blank after a punctuation mark, or else after this many words.
-CLAUSE_WORDS = 12
-_CLAUSE = rf"(?:[^ ]*+(?<!\p{{P}}) ){{0,{CLAUSE_WORDS - 1}}}[^ ]*+ "
-
-# A clause is one BIGINT: these bits hold its length, and the others its hash.
-_LENGTH_MASK = (1 << 31) - 1
+# A clause ends with the blank after a punctuation mark, or with one of the marks that Chinese and Japanese write
+# without a blank. If there is none within this many characters, it ends at the last blank, or else after them.
+CLAUSE_CHARS = 80
+_CLAUSE = rf"(?s).{{0,{CLAUSE_CHARS}}}?(?:\p{{P}} |[、。！，：；？])|.{{1,{CLAUSE_CHARS}}} |.{{1,{CLAUSE_CHARS}}}"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -35,44 +34,63 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A struct of the `root` and the `sections`.
 
-    A section has a `digest`, the number of its `first` paragraph (from 0) and its `leaves`. A leaf has a `digest`,
-    and the `chars` and hashed `clauses` of its paragraph.
+    Every node has a `digest` and its `chars`, which for a paragraph include its end. A section has the number of its
+    `first` paragraph (from 0) and its `paragraphs`, and a paragraph has `clauses`.
     """
 
-    def hashed(clause: Column) -> Column:
-        return F.xxhash64(clause).bitwiseAND(~_LENGTH_MASK) + F.length(clause)
+    def clause(content: Column) -> Column:
+        return F.struct(_digest("clause", content).alias("digest"), F.length(content).alias("chars"))
 
-    def leaf(paragraph: Column) -> Column:
-        clauses = F.regexp_extract_all(F.concat(paragraph, F.lit(" ")), F.lit(_CLAUSE), 0)
-        return F.struct(
-            _digest("paragraph", paragraph).alias("digest"),
-            F.length(paragraph).alias("chars"),
-            F.transform(clauses, hashed).alias("clauses"),
-        )
+    def paragraph(content: Column) -> Column:
+        def above(clauses: Column) -> Column:
+            digest, chars = _parent_digest("paragraph", clauses), F.length(content) + 1
+            return F.struct(digest.alias("digest"), chars.alias("chars"), clauses.alias("clauses"))
+
+        return let(F.transform(F.regexp_extract_all(F.concat(content, F.lit(" ")), F.lit(_CLAUSE), 0), clause), above)
 
     def root(sections: Column) -> Column:
         return F.struct(_parent_digest("root", sections).alias("root"), sections.alias("sections"))
 
-    return let(let(F.transform(F.split(text_or_empty(text), "\n"), leaf), _sections), root)
+    return let(let(F.transform(F.split(text_or_empty(text), "\n"), paragraph), _sections), root)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees that they have in common, which is 1 only for equal texts.
+    """From 0 to 1: the share of their characters that two trees have in common, which is 1 only for equal texts.
 
-    A distinct clause weighs its characters and the blank or line feed after it, so an edited paragraph counts with
-    what is left of it. The root weighs as much as one character.
+    Sections and paragraphs that both have count whole, and are not descended into. Of the other paragraphs, those
+    clauses count that such a paragraph of the other tree has too. The root weighs as much as one character.
     """
 
-    def clauses(whole: Column) -> Column:
-        return F.array_distinct(F.flatten(F.flatten(whole["sections"]["leaves"])["clauses"]))
+    def lost_chars(paragraphs: Column) -> Column:
+        clauses = F.transform(paragraphs, lambda side: F.flatten(side["clauses"]))
+        return let(clauses, lambda both: _chars_without(both[0], both[1]) + _chars_without(both[1], both[0]))
+
+    sections, others = tree["sections"], other["sections"]
+    own = [_without(sections, others), _without(others, sections)]
+    branches = F.array(*[F.flatten(side["paragraphs"]) for side in own])
+    differing = let(branches, lambda both: F.array(_without(both[0], both[1]), _without(both[1], both[0])))
+    chars = _sum(F.concat(sections["chars"], others["chars"]))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise((chars - let(differing, lost_chars)) / (chars + 2))
+
+
+def first_difference(tree: Column, other: Column) -> Column:
+    """The code points before the first clause in which two trees differ; null for equal ones.
+
+    It is found by following the first differing branch from the root down.
+    """
 
-    def weight(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0).cast("bigint"), lambda total, one: total + one.bitwiseAND(_LENGTH_MASK))
+    def chars_before(nodes: Column, others: Column, below: Sequence[str]) -> Column:
+        def up_to(place: Column) -> Column:
+            passed = _sum(F.slice(nodes["chars"], 1, place))
+            if not below:
+                return passed
+            children = [F.get(side, place)[below[0]] for side in (nodes, others)]
+            return passed + F.coalesce(chars_before(*children, below[1:]), F.lit(0))
 
-    def shared(both: Column) -> Column:
-        return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(both[0]) + weight(both[1]) + 2)
+        return let(_first_mismatch(nodes, others), up_to)
 
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(F.array(clauses(tree), clauses(other)), shared))
+    offset = chars_before(tree["sections"], other["sections"], ["paragraphs", "clauses"])
+    return F.when(tree["root"] != other["root"], offset)
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -90,43 +108,52 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         .where(F.col("old.root") != F.col("new.root"))
     )
     old, new = F.col("old.sections"), F.col("new.sections")
-    branches = pairs.withColumns({"gone": _leaves_of(_without(old, new)), "come": _leaves_of(_without(new, old))})
+    branches = pairs.withColumns({"gone": _numbered(_without(old, new)), "come": _numbered(_without(new, old))})
 
     def edits(change: str, paragraphs: Column) -> Column:
         return F.transform(paragraphs, lambda at: F.struct(F.lit(change).alias("change"), at.alias("paragraph")))
 
     gone, come = F.col("gone"), F.col("come")
     changes = F.concat(edits("removed", _without(gone, come)["number"]), edits("added", _without(come, gone)["number"]))
-    agree = F.zip_with(F.flatten(old["leaves"]), F.flatten(new["leaves"]), lambda one, two: one.eqNullSafe(two))
-    rearranged = edits("rearranged", F.array((F.array_position(agree, False) - 1).cast("int")))
+    rearranged = edits("rearranged", F.array(_first_mismatch(*[F.flatten(side["paragraphs"]) for side in (old, new)])))
     return branches.select("doc_id", F.inline(let(changes, lambda c: F.when(F.size(c) > 0, c).otherwise(rearranged))))
 
 
-def _sections(leaves: Column) -> Column:
-    def end_at(leaf: Column, number: Column) -> Column:
-        is_picked = F.crc32(leaf["digest"]) % SECTION_PARAGRAPHS == 0
-        return F.when((leaf["chars"] == 0) | is_picked | (number == F.size(leaves) - 1), number + 1)
+def _sections(paragraphs: Column) -> Column:
+    def end_at(paragraph: Column, number: Column) -> Column:
+        is_picked = F.crc32(paragraph["digest"]) % SECTION_PARAGRAPHS == 0
+        return F.when((paragraph["chars"] == 1) | is_picked | (number == F.size(paragraphs) - 1), number + 1)
 
     def section(first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
-        return F.struct(_parent_digest("section", own).alias("digest"), first.alias("first"), own.alias("leaves"))
+        own = F.slice(paragraphs, first + 1, end - first)
+        digest, chars = _parent_digest("section", own), _sum(own["chars"])
+        return F.struct(digest.alias("digest"), chars.alias("chars"), first.alias("first"), own.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         return F.transform(ends, lambda end, number: section(F.coalesce(F.get(ends, number - 1), F.lit(0)), end))
 
-    return let(F.array_compact(F.transform(leaves, end_at)), between)
+    return let(F.array_compact(F.transform(paragraphs, end_at)), between)
 
 
-def _leaves_of(sections: Column) -> Column:
-    """The `digest` and paragraph `number` of all leaves of these sections."""
+def _numbered(sections: Column) -> Column:
+    """The `digest` and `number` of all paragraphs of these sections."""
 
-    def numbered(section: Column) -> Column:
+    def in_section(section: Column) -> Column:
         return F.transform(
-            section["leaves"],
-            lambda leaf, place: F.struct(leaf["digest"].alias("digest"), (section["first"] + place).alias("number")),
+            section["paragraphs"],
+            lambda node, place: F.struct(node["digest"].alias("digest"), (section["first"] + place).alias("number")),
         )
 
-    return F.flatten(F.transform(sections, numbered))
+    return F.flatten(F.transform(sections, in_section))
+
+
+def _first_mismatch(nodes: Column, others: Column) -> Column:
+    agree = F.zip_with(nodes["digest"], others["digest"], lambda one, two: one.eqNullSafe(two))
+    return (F.array_position(agree, False) - 1).cast("int")
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
 def _without(nodes: Column, others: Column) -> Column:
@@ -144,6 +171,18 @@ def _without(nodes: Column, others: Column) -> Column:
     return let(in_order, lambda digests: F.filter(nodes, lambda node: ~holds(digests, node["digest"])))
 
 
+def _chars_without(nodes: Column, others: Column) -> Column:
+    """The characters of the nodes `_without` the others. Unless one is repeated, Spark can find them by hashing."""
+
+    def as_texts(some: Column) -> Column:
+        return F.transform(some, lambda node: F.concat_ws(":", node["chars"], node["digest"]))
+
+    missing = F.array_except(as_texts(nodes), as_texts(others))
+    hashed = F.transform(missing, lambda text: F.substring_index(text, ":", 1).cast("int"))
+    are_distinct = F.size(F.array_distinct(nodes["digest"])) == F.size(nodes)
+    return _sum(F.when(are_distinct, hashed).otherwise(_without(nodes, others)["chars"]))
+
+
 def _parent_digest(level: str, children: Column) -> Column:
     return _digest(level, F.array_join(children["digest"], ""))
 

@@ -1,24 +1,53 @@
 import hashlib
 import random
+import unicodedata
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm.fingerprints import SECTION_PARAGRAPHS, fingerprint_documents, likeness, locate_edits, merkle_tree
+from meterline.llm.fingerprints import (
+    CLAUSE_CHARS,
+    SECTION_PARAGRAPHS,
+    fingerprint_documents,
+    first_difference,
+    likeness,
+    locate_edits,
+    merkle_tree,
+)
 from tests.llm.support import assert_runs_no_python, frame, prose
 from tests.support.compare import plan_of
 
 LINES = [f"{number} {prose(random.Random(number), 5)}" for number in range(20_000)]
 
 
+def clauses_of(paragraph: str) -> list[str]:
+    def ends_at(place: int) -> int:
+        is_mark = unicodedata.category(rest[place]).startswith("P") and rest[place + 1] == " "
+        return place + 2 if is_mark else (place + 1) * (rest[place] in "、。！，：；？")
+
+    clauses, rest = [], f"{paragraph} "
+    while rest:
+        marks = map(ends_at, range(min(CLAUSE_CHARS + 1, len(rest))))
+        end = next(filter(None, marks), 0) or rest.rfind(" ", 1, CLAUSE_CHARS + 1) + 1 or CLAUSE_CHARS
+        clauses.append(rest[:end])
+        rest = rest[end:]
+    return clauses
+
+
+def compared(spark, pairs: list[tuple]) -> list:
+    trees = spark.createDataFrame(pairs, "one string, two string").select(*map(merkle_tree, ("one", "two")))
+    one, two = (F.col(name) for name in ("one", "two"))
+    return trees.toDF("one", "two").select(likeness(one, two), first_difference(one, two)).collect()
+
+
 def root_of(text: str) -> str:
     def digest(level: str, content: str) -> str:
         return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
     sections = [""]
     for paragraph in text.split("\n"):
-        leaf = digest("paragraph", paragraph)
+        leaf = digest("paragraph", "".join(digest("clause", clause) for clause in clauses_of(paragraph)))
         sections[-1] += leaf
         if not paragraph or zlib.crc32(leaf.encode()) % SECTION_PARAGRAPHS == 0:
             sections.append("")
@@ -38,7 +67,7 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
     pairs = [("a\nbb", "a\nbb"), (None, ""), ("a\nbb", "c"), ("a\nbb", "bb\nccc"), ("a\nb", "b\na\na")]
     both = spark.createDataFrame(pairs, "one string, two string")
     scores = [row[0] for row in both.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("two")))).collect()]
-    assert scores == pytest.approx([1, 1, 0, 6 / 14, 8 / 10])
+    assert scores == pytest.approx([1, 1, 0, 6 / 14, 10 / 12])
 
 
 def test_an_edited_paragraph_counts_with_the_clauses_that_are_left(spark):
@@ -49,6 +78,29 @@ def test_an_edited_paragraph_counts_with_the_clauses_that_are_left(spark):
     assert scores == pytest.approx([16 / 28, 0, 0.5, 0.5], abs=0.001)
 
 
+@pytest.mark.parametrize("period", [20, 20_000])
+def test_one_changed_character_in_a_text_without_blanks_costs_little_and_is_found(spark, period):
+    text = "".join(chr(0x4E00 + number * 7 % period) for number in range(5_000))
+    (score, place), same = compared(spark, [(text, f"{text[:3_210]}x{text[3_211:]}"), (text, text)])
+    assert score > 0.98 and 3_210 - CLAUSE_CHARS < place <= 3_210 and same == (1, None)
+
+
+def test_descending_the_trees_gives_what_comparing_all_clauses_does(spark):
+    def flat(text: str) -> list[str]:
+        return [clause for paragraph in text.split("\n") for clause in clauses_of(paragraph)]
+
+    generator, pairs, expected = random.Random(0), [], []
+    for _ in range(40):
+        text = "".join(line + generator.choice([" ", ". ", "。", "\n"]) for line in LINES[:150]) + "end"
+        cut = generator.randrange(len(text) - 200)
+        pairs.append((text, f"{text[:cut]}EDIT{text[cut + generator.randrange(200) :]}"))
+        one, two = map(flat, pairs[-1])
+        equal = next(place for place, (left, right) in enumerate(zip(one, two)) if left != right)
+        shared = 2 * len("".join(set(one) & set(two))) / (len("".join(one + two)) + 2)
+        expected.append((pytest.approx(shared), len("".join(one[:equal]))))
+    assert list(map(tuple, compared(spark, pairs))) == expected
+
+
 def test_differing_branches_locate_the_edits(spark):
     edited = [*LINES[:10], "inserted", *LINES[10:15_000], "changed", *LINES[15_001:]]
     before = [(1, "\n".join(LINES)), (2, "same"), (3, "a\nb\nc"), (4, None), (4, None), (5, "only before")]
