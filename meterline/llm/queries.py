@@ -11,9 +11,7 @@ from meterline.llm.mixing import Mixture, plan_mixture
 from meterline.llm.near_dedup import mark_near_copies
 from meterline.llm.packing import cut_pieces, place_pieces
 from meterline.llm.quality import score_quality
-from meterline.llm.segmentation import fit_unigrams
 from meterline.llm.tables import read_corpus_table
-from meterline.llm.url_filter import HOST_WORDS, UNWANTED_WORDS, judge_urls
 from meterline.llm.vector_codes import compress_vectors, with_group_error
 
 
@@ -52,13 +50,6 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_near_copies(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, by its URL. Host names are split into the words that the pages themselves use."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    return judge_urls(pages, fit_unigrams(prose, UNWANTED_WORDS | HOST_WORDS), recipe.URL_RULES)
-
-
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the rate that brings the languages to their weights in a corpus of the same size."""
     docs = read_corpus_table(spark, data_dir, "documents")

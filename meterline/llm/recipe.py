@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.quality import fit_quality_model
+from meterline.llm.segmentation import fit_unigrams, ranked_words
 from meterline.llm.subword_classifier import SubwordClassifier, fit_classifier
 from meterline.llm.tables import read_corpus_table
-from meterline.llm.url_filter import ALLOW, BLOCK, Rule
+from meterline.llm.url_filter import ALLOW, BLOCK, Rule, host_and_path
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -28,6 +29,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def host_unigrams(pages: DataFrame) -> DataFrame:
+    """The words that host names are split into: those of all paths, and those that the tokenizer knows."""
+    return fit_unigrams(pages.select(host_and_path("url")[1].alias("text")), ranked_words(tokenizer_file()))
+
+
 def is_held_out() -> Column:
     """True for the third of the documents whose quality label is kept back to measure the model."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

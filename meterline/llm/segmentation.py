@@ -4,22 +4,20 @@ The model is a table and stays one: the substrings of each name are joined with
 occur in a name reach the task that picks among them. So the vocabulary has no size limit.
 """
 
+import json
 import math
-from collections.abc import Collection
+from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import short_key
-from meterline.operators.literals import literal_rows
 from meterline.scratch import materialize
 
 LETTER_RUN = r"\p{L}+"
 
-# A word that is known beforehand is at least this probable, however rare it is in the corpus.
-KNOWN_WORD_PROBABILITY = 1e-4
-
 # The log-probability of a word that the model lacks: a fixed part, and one for each letter.
 UNKNOWN_WORD = math.log(1e-5)
 UNKNOWN_LETTER = math.log(1 / 26)
@@ -28,17 +26,29 @@ UNKNOWN_LETTER = math.log(1 / 26)
 LONGEST_WORD = 63
 
 
-def fit_unigrams(texts: DataFrame, known_words: Collection[str] = ()) -> DataFrame:
-    """The `log_probability` of each lower-cased `word` in the column `text`, and of the `known_words`."""
+def ranked_words(tokenizer_file: str) -> list[str]:
+    """The runs of letters that end a word in a BPE vocabulary which marks word ends, commonest first."""
+    model = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["model"]
+    end, ids = model["end_of_word_suffix"], model["vocab"]
+    words = (token.removesuffix(end) for token in sorted(ids, key=ids.get) if token.endswith(end))
+    return [word for word in words if word.isalpha() and len(word) > 1]
+
+
+def fit_unigrams(texts: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
+    """The stored `log_probability` of each lower-cased `word` in the column `text`, and of the `known_words`.
+
+    Those come commonest first, and get their probabilities by Zipf's law.
+    """
     written = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LETTER_RUN), 0)).alias("word"))
     counts = materialize(written.groupBy(F.lower("word").alias("word")).count())
     total = counts.agg(F.sum("count")).first()[0] or 1
-    known = [(word, KNOWN_WORD_PROBABILITY) for word in sorted(known_words)]
-    return (
-        counts.select("word", F.col("count") / total)
-        .union(literal_rows(texts.sparkSession, known, "word string, probability double"))
-        .toDF("word", "probability")
-        .select("word", F.log("probability").alias("log_probability"))
+    listed = F.posexplode(F.regexp_extract_all(F.lit(" ".join(known_words)), F.lit(r"\S+"), 0)).alias("rank", "word")
+    known = texts.sparkSession.range(1, numPartitions=1).select(listed)
+    harmonic = 1 + math.log(max(1, len(known_words)))
+    return materialize(
+        counts.select("word", F.log(F.col("count") / total).alias("log_probability")).union(
+            known.select("word", -F.log((F.col("rank") + 1) * harmonic))
+        )
     )
 
 

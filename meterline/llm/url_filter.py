@@ -1,13 +1,11 @@
 """Judging URLs by explicit rules first, and otherwise by naive Bayes over the words of their host and path.
 
 Host names are split into words, so that `bestcasinobonus.example` is as telling as `best-casino-bonus.example`.
-The classifier learns from labelled URLs. Where there are none, it learns from all addresses it is given: those whose
-host holds an unwanted word stand for the blocked class, and it generalises to the words that go with them. Counts
-and weights stay tables and are joined.
+The classifier learns from labelled URLs, and knows no word beforehand. Counts and weights stay tables and are joined.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,23 +17,6 @@ from meterline.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in the names of gambling, adult, drug, advertising and spam sites.
-UNWANTED_WORDS = frozenset(
-    """bets betting blackjack casino casinos gambling jackpot lottery poker roulette slots
-    adult erotic escort escorts nude porn porno xxx
-    cialis pills steroids viagra
-    ads adserver adtrack clickbait popunder
-    keygen malware payday phishing scam spam warez""".split()
-)
-
-# Words that host names of any kind are often made of, and harmless ones that contain an unwanted word.
-HOST_WORDS = frozenset(
-    """app best big blog bonus book books buy cash cheap city click club com daily deals edu example farm fast forum
-    free game games gov health home hot info live loans lucky mail media money music my net news now online org play
-    real review school shop site sport sports store tech the top track travel video videos web wiki win world www
-    adulthood beads downloads heads leads loads pads reads roads scampi spills threads uploads""".split()
-)
-
 # Each token counts as seen this often more, shared between the classes in proportion to their size.
 SMOOTHING = 1.0
 
@@ -51,25 +32,20 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def judge_urls(
-    pages: DataFrame,
-    unigrams: DataFrame,
-    rules: Sequence[Rule] = (),
-    unwanted_words: Collection[str] = UNWANTED_WORDS,
-    labelled: DataFrame | None = None,
-) -> DataFrame:
+def judge_urls(pages: DataFrame, labelled: DataFrame, unigrams: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """For every `page_id` and `url`: `host`, `path`, `rule`, `verdict`, `host_words` and `block_probability`.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is blocked if that is
     the likelier class. A null URL, or one without `://`, has an empty host and path and is judged by the classes'
-    sizes. Repeated rows are reported each time but teach the model once. Other columns are ignored.
+    sizes. Repeated rows are reported each time. Other columns are ignored.
 
-    `labelled` rows of `url` and `blocked` take the place of `unwanted_words`. Null labels are left out, and an
-    address with both labels counts once for each.
+    The model learns from the `labelled` rows of `url` and `blocked`. Null labels are left out, and an address counts
+    once for each label it has.
     """
     located = pages.select("page_id", *host_and_path("url"))
-    addresses = materialize(tokenize_addresses(located, unigrams))
-    examples = _label_by_words(addresses, unwanted_words) if labelled is None else _tokenize_labels(labelled, unigrams)
+    labels = labelled.select(*host_and_path("url"), F.col("blocked").cast("boolean")).dropna().distinct()
+    addresses = materialize(tokenize_addresses(located.select(*_ADDRESS).union(labels.select(*_ADDRESS)), unigrams))
+    examples = materialize(addresses.join(labels, _ADDRESS))
     scores = materialize(score_addresses(addresses, *fit_naive_bayes(examples)))
 
     by_model = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
@@ -150,16 +126,6 @@ def score_addresses(addresses: DataFrame, weights: DataFrame, prior: float) -> D
     return keyed.join(scores, "key").drop("key", "tokens")
 
 
-def _label_by_words(addresses: DataFrame, unwanted_words: Collection[str]) -> DataFrame:
-    unwanted = F.lit(sorted(unwanted_words)).cast("array<string>")
-    return addresses.withColumn("blocked", F.arrays_overlap("host_words", unwanted))
-
-
-def _tokenize_labels(labelled: DataFrame, unigrams: DataFrame) -> DataFrame:
-    labels = labelled.select(*host_and_path("url"), F.col("blocked").cast("boolean")).dropna().distinct()
-    return materialize(tokenize_addresses(labels, unigrams).join(labels, _ADDRESS))
-
-
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     fits = [
         F.when(

@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from meterline.llm.recipe import URL_RULES
+from meterline.llm.recipe import URL_RULES, host_unigrams
 from meterline.llm.segmentation import UNKNOWN_LETTER, UNKNOWN_WORD, fit_unigrams, viterbi
-from meterline.llm.url_filter import HOST_WORDS, UNWANTED_WORDS, fit_naive_bayes, judge_urls
+from meterline.llm.url_filter import Rule, fit_naive_bayes, judge_urls
 from tests.llm.support import frame
 
-PAGES = "page_id bigint, url string"
+PAGES, LABELS = "page_id bigint, url string", "url string, blocked boolean"
 TOPICS = "garden kitchen river history music travel science school weather chess".split()
 PARSED = {
     "https://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -26,6 +26,7 @@ PARSED = {
     "http://garden.net:80/": ("garden.net:80", "/", None, "allow"),
     "://É.garden#/": ("É.garden", "", None, "allow"),
     "example.net/en/": ("", "", None, "allow"),
+    "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
 }
 
@@ -33,7 +34,7 @@ PARSED = {
 @pytest.fixture(scope="module")
 def unigrams(spark):
     texts = frame(spark, [(1, " ".join(TOPICS * 3).title()), (2, None), (3, "a sin in no")])
-    return fit_unigrams(texts, UNWANTED_WORDS | HOST_WORDS)
+    return fit_unigrams(texts, "best example roads net lucky bonus ads casino poker".split())
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def verdicts(spark, unigrams) -> dict:
     unwanted = [f"http://{name}bonus.example/payout" for name in names]
     telling = ["http://luckybonus.example/payout", "http://riverroads.example/", f"http://{'garden' * 500}.example/"]
     urls = [*PARSED, *harmless, *unwanted, *telling]
-    rows = judge_urls(frame(spark, [*enumerate(urls), (0, urls[0])], PAGES), unigrams, URL_RULES).collect()
+    labelled = frame(spark, [(url, url in unwanted) for url in harmless + unwanted], LABELS)
+    rows = judge_urls(frame(spark, [*enumerate(urls), (0, urls[0])], PAGES), labelled, unigrams, URL_RULES).collect()
     assert len(rows) == len(urls) + 1
     return {urls[row.page_id]: row for row in rows}
 
@@ -72,12 +74,34 @@ def test_labelled_urls_decide_about_hosts_that_were_held_out(spark, unigrams):
     urls = [(f"http://{host}.example/{'casino' * number}", blocked) for number, (host, blocked) in enumerate(hosts)]
     held_out = urls[::3]
     odd = [(None, False), (held_out[0][0], None), urls[1], (urls[2][0], not urls[2][1])]
-    labelled = frame(spark, [row for row in urls if row not in held_out] + odd, "url string, blocked boolean")
+    labelled = frame(spark, [row for row in urls if row not in held_out] + odd, LABELS)
     pages = frame(spark, [(number, url) for number, (url, _) in enumerate(held_out)], PAGES)
-    judged = sorted(judge_urls(pages, unigrams, labelled=labelled).collect())
+    judged = sorted(judge_urls(pages, labelled, unigrams).collect())
     assert [row.verdict == "block" for row in judged] == [blocked for _, blocked in held_out]
 
 
+def test_probabilities_equal_those_of_counting_and_no_word_is_cut_out_of_a_longer_one(spark):
+    def probability(words: list[str]) -> float:
+        floor, odds = 1 / (len(bad) + len(good) + 1), (2 + 1) / (3 + 1)
+        for word in words:
+            odds *= (bad.count(word) / len(bad) + floor) / (good.count(word) / len(good) + floor)
+        return odds / (1 + odds)
+
+    hosts = {"cheap ads": True, "cheap casino ads": True, "garden": False, "cheap garden": False, "river": False}
+    bad, good = (" ".join(host for host in hosts if hosts[host] == blocked).split() for blocked in (True, False))
+    names = ["nomads", "salads", "specialist", "socialism", "river casino ads", "cheap cheap garden"]
+    urls = [f"http://{name.replace(' ', '')}/{'1/' * 50_000}" for name in names] + ["http://a.b/cd"]
+    pages = frame(spark, list(enumerate(urls)), PAGES)
+    labelled = frame(spark, [(f"http://{host.replace(' ', '')}", hosts[host]) for host in hosts], LABELS)
+    equally_long = [Rule("block", "b", "/cd"), Rule("allow", "a.b")]
+    *judged, ruled = sorted(judge_urls(pages, labelled, host_unigrams(pages), equally_long).collect())
+    assert not {"ads", "cialis"} & {word for row in judged[:4] for word in row.host_words}
+    assert [" ".join(row.host_words) for row in judged[4:]] == names[4:]
+    assert [row.block_probability for row in judged] == pytest.approx([probability(row.host_words) for row in judged])
+    assert (ruled.rule, ruled.verdict) == ("b/cd", "block")
+    assert [row.verdict for row in judged[:5]] == ["allow"] * 4 + ["block"]
+
+
 @given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.floats(-30, 0)))
 def test_no_segmentation_beats_the_viterbi_path(name, model):
     def score(words: list[str]) -> float:
@@ -99,4 +123,4 @@ def test_token_weights_are_smoothed_log_ratios(spark):
 
 
 def test_no_pages_give_no_verdicts(spark):
-    assert judge_urls(frame(spark, [], PAGES), fit_unigrams(frame(spark, []))).count() == 0
+    assert judge_urls(frame(spark, [], PAGES), frame(spark, [], LABELS), fit_unigrams(frame(spark, []))).count() == 0
