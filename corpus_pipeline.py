@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, de-duplicate, mix and pack.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works on all that
-its predecessor kept. All but the last return the columns they were given. A null text counts as empty, repeated
-rows go with the exact copies, and no rows give no rows.
+its predecessor kept. All but the last return the columns they were given, whatever their names. A null text counts
+as empty, and a text of any length is judged whole. Repeated rows go with the exact copies, ties are settled by
+`doc_id`, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from meterline.llm.quality import drop_low_quality
 from meterline.llm.tables import read_corpus_table
 from meterline.scratch import materialize
 
-# Repeating documents would undo the de-duplication, so the weights are reached by thinning the larger languages.
-MIXTURE = Mixture(recipe.LANGUAGE_WEIGHTS, size=0.7, max_rate=1)
+# Repeating documents would undo the de-duplication, so the weights are reached by thinning the larger languages,
+# and no further than that takes.
+MIXTURE = Mixture(recipe.LANGUAGE_WEIGHTS, size=None, max_rate=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
