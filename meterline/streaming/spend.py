@@ -210,11 +210,12 @@ def follow_requests(
         with log.change("follow requests") as change:
             winners = index.admit(change, candidates)
             replaced = winners.dropna(subset="replaced").select("replaced.*")
-            deltas = _deltas(winners.select(*index.columns), +1).union(_deltas(replaced, -1))
+            added = _deltas(winners.select(*index.columns), +1)
             kept = [name for name in REQUEST_TABLES if log.keeps(name)]
-            work = {name: deltas.union(_deltas(index.read(), +1)) for name in names if name not in kept}
-            if kept and not winners.isEmpty():
-                work |= dict.fromkeys(kept, deltas)
+            work = dict.fromkeys(kept, added.union(_deltas(replaced, -1))) if kept and not winners.isEmpty() else {}
+            if new := set(names).difference(kept):
+                staying = index.read().join(winners, "request_id", "anti")
+                work |= dict.fromkeys(new, added.union(_deltas(staying, +1)))
             tables = [REQUEST_TABLES[name](spark, output_dir) for name in work]
             for live in tables:
                 change.claim(live.table, live.name)

@@ -108,6 +108,14 @@ def test_a_correction_reads_no_other_request_and_leaves_no_trace_in_the_sums(spa
         assert_table_is_current(job(spark, str(tmp_path / "out")), tmp_path)
 
 
+def test_a_table_that_is_added_later_starts_from_the_current_winners(spark, tmp_path):
+    land(tmp_path, "spend_logs", [entry(1, "corrected", "s", 1), entry(2, "stays", "s", 2)])
+    follow_spend(spark, tmp_path, [spend.DailySpend])
+    land(tmp_path, "spend_logs", [entry(3, "corrected", "s", 3)])
+    for live in follow_spend(spark, tmp_path, spend.REQUEST_TABLES.values()):
+        assert_table_is_current(live, tmp_path)
+
+
 def test_a_request_batch_reads_no_earlier_request_but_finds_its_session(spark, tmp_path):
     def run(*hours: int) -> None:
         calls = [{"start_time": f"2026-03-01T0{hour}", "litellm_session_id": f"s{hour // 2}"} for hour in hours]
