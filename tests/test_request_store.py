@@ -17,7 +17,6 @@ from meterline.streaming.requests import refresh_requests
 from meterline.streaming.runner import await_all
 from tests.support.compare import assert_same_rows, only_row, rows_of
 from tests.support.expected_export import ExpectedExport
-from tests.support.expected_requests import ExpectedRequests
 from tests.support.expected_values import project, user_labels
 from tests.support.odd_logs import OddLogs
 from tests.support.storage import failure_when_writing

@@ -5,8 +5,6 @@ import random
 import time
 from datetime import UTC, datetime
 
-import pytest
-
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
 from meterline.plans.request_store import RequestStore
 from meterline.queries import streams
