@@ -5,8 +5,10 @@ file. A task holds one whole file as it is stored, which Spark limits to 2 GB, b
 """
 
 import base64
+import copy
 import gzip
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -25,6 +27,8 @@ from meterline.llm.batches import CHUNK_BYTES
 RECORDS_PER_FILE = 10_000
 GZIP_LEVEL = 4
 READ_BYTES = 16 * 1024
+# A longer block is held only once a record has been seen to end where its header says.
+MAX_UNCHECKED_BYTES = 4 * 1024 * 1024
 
 # What is known of every record. A block that is an HTTP response is its `http_head` followed by its `payload`; any
 # other is all payload. Digests are SHA-1 in base 32. `offset` counts inflated bytes.
@@ -44,6 +48,41 @@ class Header(NamedTuple):
     fields: dict
 
 
+class _Chunks(Iterator[bytes]):
+    """The inflated bytes of a file from a stored `position` on.
+
+    They end early at a gzip member that is damaged or cut off, whose position then stays in `unfinished`.
+    """
+
+    def __init__(self, content: bytes, position: int = 0):
+        self.unfinished: int | None = None
+        self._content, self._position, self._member = content, position, None
+
+    def __next__(self) -> bytes:
+        if not (stored := self._content[self._position : self._position + READ_BYTES]):
+            raise StopIteration
+        if not self._content.startswith(_GZIP_START):
+            self._position += len(stored)
+            return stored
+        if self._member is None:
+            self._member, self.unfinished = zlib.decompressobj(_GZIP_WINDOW), self._position
+        try:
+            chunk = self._member.decompress(stored)
+        except zlib.error:
+            self._member, self._position = None, len(self._content)
+            raise StopIteration from None
+        self._position += len(stored) - len(self._member.unused_data)
+        if self._member.eof:
+            self._member = self.unfinished = None
+        return chunk
+
+    def fork(self) -> "_Chunks":
+        """The same chunks from here on, which can be read without moving these."""
+        twin = copy.copy(self)
+        twin._member = self._member and self._member.copy()
+        return twin
+
+
 class Cursor:
     """A place in the inflated bytes of a file, with as much look-ahead as is asked for.
 
@@ -52,15 +91,30 @@ class Cursor:
 
     def __init__(self, content: bytes):
         self.offset = 0
-        self._content, self._ahead, self._damage = content, bytearray(), None
-        slices = (content[start : start + READ_BYTES] for start in range(0, len(content), READ_BYTES))
-        self._chunks = self._inflate(0) if content.startswith(_GZIP_START) else slices
+        self._content, self._ahead, self._chunks = content, bytearray(), _Chunks(content)
+        # The offset at which the bytes end, once a `glance` has come to it.
+        self._end = math.inf
 
     def peek(self, start: int, size: int) -> bytes:
         while len(self._ahead) < start + size and self._read():
             continue
         return bytes(self._ahead[start : start + size])
 
+    def glance(self, start: int, size: int) -> bytes:
+        """`peek`, but if `start` is far ahead, the bytes before it pass without being held."""
+        if start <= len(self._ahead) + MAX_UNCHECKED_BYTES:
+            return self.peek(start, size)
+        if self.offset + start >= self._end:
+            return b""
+        found, passed = b"", len(self._ahead)
+        for chunk in self._chunks.fork():
+            found += chunk[max(0, start - passed) : start + size - passed]
+            passed += len(chunk)
+            if len(found) == size:
+                return found
+        self._end = self.offset + passed
+        return found
+
     def through(self, mark: bytes) -> bytes:
         """The bytes up to and including the next `mark`, or all that are left."""
         searched = 0
@@ -76,10 +130,10 @@ class Cursor:
 
     def resume(self) -> bool:
         """Go on after the damage that ended the bytes; False if it was the end of the file."""
-        if self._damage is None:
+        if (damage := self._chunks.unfinished) is None:
             return False
-        start, self._damage = self._content.find(_GZIP_START, self._damage + 1), None
-        self._chunks = self._inflate(start if start >= 0 else len(self._content))
+        start = self._content.find(_GZIP_START, damage + 1)
+        self._chunks, self._end = _Chunks(self._content, start if start >= 0 else len(self._content)), math.inf
         return True
 
     def _read(self) -> bool:
@@ -87,19 +141,6 @@ class Cursor:
         self._ahead += chunk or b""
         return chunk is not None
 
-    def _inflate(self, position: int) -> Iterator[bytes]:
-        while position < len(self._content):
-            member, self._damage = zlib.decompressobj(_GZIP_WINDOW), position
-            while not member.eof:
-                if not (stored := self._content[position : position + READ_BYTES]):
-                    return
-                try:
-                    yield member.decompress(stored)
-                except zlib.error:
-                    return
-                position += len(stored) - len(member.unused_data)
-            self._damage = None
-
 
 HeaderReader = Callable[[Cursor], Header | None]
 
@@ -178,13 +219,15 @@ def _records(cursor: Cursor, read_header: HeaderReader) -> Iterator[tuple[dict,
             continue
         problem = "no_header" if first else "bad_gzip"
         if first and (header := read_header(cursor)):
-            block, end = cursor.peek(header.size, header.block_size), header.size + header.block_size
-            if len(block) < header.block_size:
+            end = header.size + header.block_size
+            around_end = cursor.glance(end - 2, 3)
+            holds_separator = header.block_size >= 2 and around_end.startswith(b"\n\n")
+            if len(around_end) < 2:
                 problem = "cut_off"
-            elif cursor.peek(end, 1) not in (b"", b"\r", b"\n") and not block.endswith(b"\n\n"):
+            elif around_end[2:] not in (b"", b"\r", b"\n") and not holds_separator:
                 problem = "wrong_length"
             else:
-                yield {"offset": cursor.offset, **header.fields}, block
+                yield {"offset": cursor.offset, **header.fields}, cursor.peek(header.size, header.block_size)
                 cursor.skip(end)
                 is_lost = False
                 continue

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -12,9 +13,12 @@ from email.parser import BytesHeaderParser
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterline.llm import arc_to_warc
+from meterline.llm import arc, arc_to_warc
+from meterline.llm import archive_files as reading
 from meterline.llm.arc import read_arc
 from meterline.llm.arc_to_warc import convert_arc
 from meterline.llm.archive_files import archive_files
@@ -190,3 +194,36 @@ def test_an_altered_warc_record_is_noticed(files_of):
 def test_no_files_give_no_records(spark, files_of, tmp_path):
     assert convert_arc(files_of(), str(tmp_path / "warc")).count() == 0
     assert read_warc(archive_files(spark, str(tmp_path / "warc"))).count() == 0
+
+
+def split(content: bytes) -> Iterator[tuple[dict, bytes | None]]:
+    return reading._records(reading.Cursor(content), arc._HeaderLines())
+
+
+@pytest.mark.parametrize(("length", "problem"), [(90_000_000, "wrong_length"), (10**15, "cut_off")])
+def test_a_length_that_is_far_too_great_does_not_fill_the_memory(length, problem):
+    wrong = b"http://wrong.example/ 192.0.2.7 19961104142103 text/html %d\nshort\n" % length
+    content = gzip.compress(description(1) + wrong) + 100 * gzip.compress(record("http://a.example/", b"x" * 10**6))
+    tracemalloc.start()
+    problems = [fields.get("problem") for fields, _ in split(content)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert problems == [None, problem, *[None] * 100] and peak < 10**7
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.randoms(use_true_random=True), st.sampled_from([bytes, gzip.compress]), st.integers(1, 60))
+def test_looking_ahead_without_holding_finds_the_same_records_amid_any_damage(generator, stored, read_bytes):
+    def some_record() -> bytes:
+        block = bytes(generator.choices(b"ab\n", k=generator.choice([0, 1, 2, 50, 400])))
+        length = generator.choice([len(block), len(block), generator.randrange(3_000)])
+        return b"http://a.example/ 192.0.2.7 19961104142103 text/html %d\n%b\n" % (length, block)
+
+    content = bytearray(b"".join(stored(some_record()) for _ in range(10)))
+    content[generator.randrange(len(content))] ^= generator.choice([0, 0xFF])
+    content = bytes(content[: len(content) - generator.choice([0, 1, 2, 30])])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(reading, "READ_BYTES", read_bytes)
+        holding = list(split(content))
+        patch.setattr(reading, "MAX_UNCHECKED_BYTES", 0)
+        assert list(split(content)) == holding
