@@ -13,6 +13,8 @@ import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from meterline.scratch import materialize
 
 MAX_ENTRIES = 256
 
+_ENTRY_SCHEMA = "part int, entry int, components array<bigint>, scale double"
+
 # A stored block is one large row, and a reader holds a whole row group.
 _FEW_ROWS_PER_GROUP = {"parquet.block.row.count.limit": 8}
 
@@ -58,6 +62,26 @@ class Codebooks:
     entries: np.ndarray
     scale: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that `save` has written."""
+        rows = sorted(spark.read.schema(_ENTRY_SCHEMA).parquet(path).collect())
+        entries = [[row.components for row in part if row.components] for _, part in groupby(rows, itemgetter("part"))]
+        width = max(len(row.components) for row in rows) or 1
+        return cls(np.array(entries, np.int64).reshape(len(entries), len(entries[0]), width), rows[0].scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with a row per entry, without which stored codes cannot be decoded.
+
+        A codebook without entries is one row without components.
+        """
+        rows = [
+            (part, index, components, float(self.scale))
+            for part, codebook in enumerate(self.entries.tolist())
+            for index, components in enumerate(codebook or [[]])
+        ]
+        spark.createDataFrame(rows, _ENTRY_SCHEMA).coalesce(1).write.parquet(path)
+
     def sha256(self) -> str:
         """A digest of all components, as decimals with commas, that tells which codebooks a code belongs to."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
@@ -88,19 +112,30 @@ def compress_vectors(
     ids order last and equal ones by their vector. No rows give no codes and empty codebooks. Other columns are
     ignored. Components so large that an error might not fit a BIGINT are refused.
     """
-    usable = vectors.select(
-        F.struct("vec_id", *carry).alias("member"), F.col("embedding").cast("array<double>")
-    ).where(_is_finite(F.col("embedding")))
+    usable = _usable(vectors, carry)
     width = _part_width(usable, coding)
     seeds = usable.orderBy(F.col("member.vec_id").asc_nulls_last(), "embedding").limit(coding.entries)
     entries = _integer_parts(seeds.select("embedding").toArrow()["embedding"], width, coding).astype(np.int64)
 
-    forest = _plant_forest(usable, width, coding)
+    forest = materialize(_plant_forest(usable, width, coding), options=_FEW_ROWS_PER_GROUP)
     for _ in range(coding.rounds):
         entries = _move_to_means(forest, entries)
     return materialize(_encode(forest, entries)), Codebooks(entries, coding.scale)
 
 
+def encode_vectors(vectors: DataFrame, codebooks: Codebooks, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of `compress_vectors` under codebooks that were fitted earlier, so that the codes of both can be mixed.
+
+    Odd rows are treated as there. A vector that is longer than those of the codebooks is refused, as is any vector if
+    they are empty.
+    """
+    parts, entries, width = codebooks.entries.shape
+    usable, coding = _usable(vectors, carry), Coding(parts, scale=codebooks.scale)
+    if _part_width(usable, coding, padded_to=parts * width) > width or not (entries or usable.isEmpty()):
+        raise ValueError("The codebooks were not fitted to vectors of this length.")
+    return materialize(_encode(_plant_forest(usable, width, coding), codebooks.entries))
+
+
 def with_group_error(codes: DataFrame, group: str) -> DataFrame:
     """Add `<group>_error`, the sum of `error` over the rows that are equal in that column, nulls together."""
     keyed = codes.withColumn("_group_key", F.struct(group))
@@ -108,16 +143,21 @@ def with_group_error(codes: DataFrame, group: str) -> DataFrame:
     return look_up(keyed, sums, ["_group_key"]).drop("_group_key")
 
 
+def _usable(vectors: DataFrame, carry: Sequence[str]) -> DataFrame:
+    members = vectors.select(F.struct("vec_id", *carry).alias("member"), F.col("embedding").cast("array<double>"))
+    return members.where(_is_finite(F.col("embedding")))
+
+
 def _is_finite(vector: Column) -> Column:
     """Searching an array that holds a null gives null, and NaN is greater than any number."""
     in_range = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
     return ~F.array_contains(vector, math.inf) & ((F.size(vector) == 0) | in_range)
 
 
-def _part_width(usable: DataFrame, coding: Coding) -> int:
+def _part_width(usable: DataFrame, coding: Coding, padded_to: int = 0) -> int:
     magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     longest, greatest = usable.agg(F.max(F.size("embedding")), F.max(magnitude)).first()
-    if longest and 2 * (greatest * coding.scale + 1) >= math.sqrt(2**63 / longest):
+    if longest and 2 * (greatest * coding.scale + 1) >= math.sqrt(2**63 / max(longest, padded_to)):
         raise ValueError(f"A component of {greatest} is too large for a scale of {coding.scale}.")
     return math.ceil((longest or 1) / coding.parts)
 
@@ -132,7 +172,7 @@ def _integer_parts(vectors: pa.ChunkedArray, width: int, coding: Coding) -> np.n
 
 
 def _plant_forest(usable: DataFrame, width: int, coding: Coding) -> DataFrame:
-    """A stored row per block of vectors: its `members`, and its `trees`, one per part."""
+    """A row per block of vectors: its `members`, and its `trees`, one per part."""
     block_rows = max(1, coding.block_components // (coding.parts * width))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +184,7 @@ def _plant_forest(usable: DataFrame, width: int, coding: Coding) -> DataFrame:
 
     members = ArrayType(usable.schema["member"].dataType.toNullable())
     schema = StructType().add("members", members).add("trees", ArrayType(BinaryType()))
-    return materialize(usable.mapInArrow(plant, schema), options=_FEW_ROWS_PER_GROUP)
+    return usable.mapInArrow(plant, schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

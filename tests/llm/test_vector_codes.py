@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from meterline.llm.anchors import BallTree
 from meterline.llm.queries import embedding_codes
-from meterline.llm.vector_codes import Coding, compress_vectors, with_group_error
+from meterline.llm.vector_codes import Codebooks, Coding, compress_vectors, encode_vectors, with_group_error
 from tests.llm.support import frame
 from tests.support.compare import assert_same_rows
 from tests.support.tables import load_rows
@@ -94,6 +95,36 @@ def test_decoding_is_off_by_exactly_the_error(spark):
     assert spark.sql("SELECT binary(NULL) AS code").select(codebooks.decode(spark, "code")).first() == (None,)
 
 
+def test_later_vectors_get_the_nearest_entries_of_saved_codebooks(spark, tmp_path):
+    vectors = np.random.default_rng(3).integers(-9, 9, (90, 6)).astype(float)
+    rows = [(number, vector.tolist(), number % 2) for number, vector in enumerate(vectors)]
+    coding = Coding(parts=3, entries=7, rounds=1, scale=1)
+    codes, fitted = compress_vectors(frame(spark, rows[:40], SCHEMA), coding, ["label"])
+    fitted.save(spark, str(tmp_path / "codebooks"))
+    codebooks = Codebooks.load(spark, str(tmp_path / "codebooks"))
+    assert (codebooks.entries.tolist(), codebooks.scale) == (fitted.entries.tolist(), 1)
+
+    usable = [*rows, rows[0], (None, [2.0], None), (100, [], 1)]
+    later = encode_vectors(frame(spark, [*usable, (101, None, 1), (102, [math.nan], 1)], SCHEMA), codebooks, ["label"])
+    padded = np.array([vector + [0] * (6 - len(vector)) for _, vector, _ in usable])
+    distances = np.stack(list(map(all_distances, np.hsplit(padded, 3), codebooks.entries)), axis=1)
+    expected = [
+        (vec_id, label, bytes(own.argmin(axis=1).tolist()), int(own.min(axis=1).sum()))
+        for (vec_id, _, label), own in zip(usable, distances)
+    ]
+    assert Counter(map(tuple, later.collect())) == Counter(expected) >= Counter(map(tuple, codes.collect()))
+    with pytest.raises(ValueError, match="this length"):
+        encode_vectors(frame(spark, [(1, [0.0] * 7, 1)], SCHEMA), codebooks)
+
+
+def test_empty_codebooks_can_be_saved_but_encode_no_vector(spark, tmp_path):
+    Codebooks(np.zeros((4, 0, 1), np.int64), 8).save(spark, str(tmp_path / "codebooks"))
+    codebooks = Codebooks.load(spark, str(tmp_path / "codebooks"))
+    assert codebooks.entries.shape == (4, 0, 1) and encode_vectors(frame(spark, [], SCHEMA), codebooks).count() == 0
+    with pytest.raises(ValueError, match="this length"):
+        encode_vectors(frame(spark, [(1, [0.0], 1)], SCHEMA), codebooks)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)]])
 def test_no_usable_vectors_give_no_codes(spark, rows):
     codes, codebooks = compress_vectors(frame(spark, rows, SCHEMA), Coding(rounds=1))
