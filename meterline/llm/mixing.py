@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.frames import uniform_draw
 from meterline.llm.subword_classifier import SubwordClassifier
+from meterline.llm.tokenization import token_count
 from meterline.scratch import materialize
 
 # Without a given size, a smaller one is tried if a domain misses its target by more than this share of all tokens.
@@ -30,7 +31,10 @@ WEIGHT_SLACK = 0.005
 
 @dataclass(frozen=True)
 class Mixture:
-    """What to aim for: `weights` by domain, and in all `size` times the tokens of the corpus. Tokens are words.
+    """What to aim for: `weights` by domain, and in all `size` times the tokens of the corpus.
+
+    Tokens are words. With a `tokenizer_file` they are the ids that packing will give, of which an empty text has one.
+    That costs about as much again as classifying, and matters where the domains differ in their ids per word.
 
     Without a `size`, it is the largest at which no domain has to be repeated, so a corpus that already has its
     weights stays whole. A domain of which the corpus has nothing does not count for this.
@@ -47,6 +51,7 @@ class Mixture:
     tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 1
+    tokenizer_file: str | None = None
 
     def __post_init__(self) -> None:
         if min(self.size or 0, self.max_rate, *self.weights.values()) < 0:
@@ -79,18 +84,18 @@ def plan_mixture(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture)
     """For every row: `doc_id`, `n_tokens`, `memberships` (domain and posterior), `rate` and the `copies` drawn.
 
     `copies` is the rate rounded up or down by a hash of `doc_id`, so that its expectation is the rate. A text
-    without words has no tokens and does not affect the fit. Repeated rows count each time and get the same
-    result. Other columns are ignored. The texts are read once and never shuffled.
+    without tokens does not affect the fit. Repeated rows count each time and get the same result.
+    Other columns are ignored. The texts are read once and never shuffled.
 
     All rows also tell whether the descent `converged`, and its `residual`: the greatest distance of a domain's
     expected tokens from its target, as a share of all targets.
     """
-    classified = _classify(docs, domains)
+    classified = _classify(docs, domains, mixture)
     descent = _fit_rates(classified, domains.classes, mixture)
     names = F.lit([str(name) for name in domains.classes]).cast("array<string>")
     return classified.withColumn("rate", _rate(descent)).select(
         "doc_id",
-        F.col("words").alias("n_tokens"),
+        "n_tokens",
         F.arrays_zip(names.alias("domain"), F.col("probabilities").alias("posterior")).alias("memberships"),
         "rate",
         _copies(F.col("rate"), mixture),
@@ -101,7 +106,7 @@ def plan_mixture(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture)
 
 def mix(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture) -> DataFrame:
     """Each whole row as many times as `plan_mixture` draws it. It is stored with its posteriors, and never shuffled."""
-    classified = _classify(docs, domains, F.struct("*").alias("row"))
+    classified = _classify(docs, domains, mixture, F.struct("*").alias("row"))
     drawn = classified.select("row", _copies(_rate(_fit_rates(classified, domains.classes, mixture)), mixture))
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
@@ -120,9 +125,14 @@ def mixture_report(plan: DataFrame) -> DataFrame:
     )
 
 
-def _classify(docs: DataFrame, domains: SubwordClassifier, *carried: Column) -> DataFrame:
-    classified = docs.select(domains.predict(docs.sparkSession, F.col("text")).alias("prediction"), "doc_id", *carried)
-    return materialize(classified.select("prediction.*", *classified.columns[1:]))
+def _classify(docs: DataFrame, domains: SubwordClassifier, mixture: Mixture, *carried: Column) -> DataFrame:
+    spark, text = docs.sparkSession, F.col("text")
+    columns = [domains.predict(spark, text).alias("prediction"), "doc_id", *carried]
+    if mixture.tokenizer_file:
+        classified = docs.select(*columns, token_count(spark, text, mixture.tokenizer_file).alias("n_tokens"))
+    else:
+        classified = docs.select(*columns).withColumn("n_tokens", F.col("prediction.words"))
+    return materialize(classified.select("prediction.probabilities", *classified.columns[1:]))
 
 
 def _fit_rates(classified: DataFrame, names: list, mixture: Mixture) -> _Descent:
@@ -181,10 +191,10 @@ def _expected_tokens(classified: DataFrame, descent: _Descent, domains: int) ->
         totals = np.zeros(domains)
         for batch in batches:
             posteriors = _matrix(batch["probabilities"])
-            totals += (descent.rates(posteriors) * batch["words"].to_numpy()) @ posteriors
+            totals += (descent.rates(posteriors) * batch["n_tokens"].to_numpy()) @ posteriors
         yield pa.record_batch({"totals": [totals]})
 
-    by_task = classified.select("probabilities", "words").mapInArrow(add_up, "totals array<double>")
+    by_task = classified.select("probabilities", "n_tokens").mapInArrow(add_up, "totals array<double>")
     sums = [F.coalesce(F.sum(F.col("totals")[domain]), F.lit(0.0)) for domain in range(domains)]
     return np.array(by_task.agg(*sums).first())
 

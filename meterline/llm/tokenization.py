@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterline.llm.batches import chunks, map_texts
@@ -45,6 +46,11 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
     return map_texts(text, tokenize, "binary")
 
 
+def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """How many `token_ids` a text has, the one that ends it included."""
+    return (F.octet_length(token_ids(spark, text, tokenizer_file, end_id=0)) / BYTES_PER_ID).cast("bigint")
+
+
 class _Encoder:
     """Two ways from chunks of texts to chunks of their ids."""
 

@@ -3,10 +3,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from meterline.llm import recipe
 from meterline.llm.mixing import Mixture, mix, mixture_report, plan_mixture
+from meterline.llm.queries import language_mixture
 from meterline.llm.subword_classifier import Training, fit_classifier
 from tests.llm.support import assert_columns_kept, frame, prose
+from tests.support.tables import load_rows
 
 LETTERS = {"code": "abcde", "news": "fghij", "web": "klmno"}
 WEIGHTS = {"code": 2, "news": 1, "web": 1, "absent": 5}
@@ -67,6 +71,26 @@ def test_without_a_size_no_more_is_dropped_than_the_weights_demand(spark, domain
     assert mix(docs, domains, as_it_is).count() == docs.count()
 
 
+def test_with_a_tokenizer_the_weights_hold_for_the_ids_that_will_be_packed(docs, domains):
+    tokenizer = Tokenizer.from_file(recipe.tokenizer_file())
+    texts = docs.select("doc_id", "text").collect()
+    ids = [(doc_id, len(tokenizer.encode(text or "", add_special_tokens=False)) + 1) for doc_id, text in texts]
+    plan = plan_mixture(docs, domains, Mixture(WEIGHTS, tokenizer_file=recipe.tokenizer_file()))
+    assert Counter(map(tuple, plan.select("doc_id", "n_tokens").collect())) == Counter(ids)
+    expected = [row.expected_tokens for row in mixture_report(plan).orderBy("domain").collect()]
+    assert expected == pytest.approx(np.array([0.5, 0.25, 0.25]) * sum(count for _, count in ids), rel=2e-3)
+
+
+def test_the_rates_of_the_samples_give_the_language_weights_when_added_up_by_hand(spark, data_dir):
+    words = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in load_rows(data_dir, "documents")}
+    rows, totals = language_mixture(spark, data_dir).collect(), Counter()
+    assert {row.doc_id: row.n_tokens for row in rows} == words
+    for row in rows:
+        totals.update({domain: row.rate * words[row.doc_id] * posterior for domain, posterior in row.memberships})
+    shares = {language: totals[language] / sum(words.values()) for language in recipe.LANGUAGE_WEIGHTS}
+    assert shares == pytest.approx(recipe.LANGUAGE_WEIGHTS, abs=2e-3)
+
+
 def test_a_descent_that_is_cut_short_says_so(docs, domains):
     with pytest.warns(UserWarning, match="still changing"):
         short = plan_mixture(docs, domains, Mixture(WEIGHTS, max_steps=1)).first()
