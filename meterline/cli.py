@@ -4,22 +4,29 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.filesystem import StoragePath
+from meterline.functions.arithmetic import totals
+from meterline.functions.pricing import PriceList
 from meterline.metrics.examples import example_facts
 from meterline.metrics.filters import View
 from meterline.models.language import ChatEndpoint
 from meterline.plans import etl, questions, spend_load
-from meterline.plans.backfill import backfill_requests
+from meterline.plans.backfill import backfill_from_container, backfill_requests
 from meterline.plans.bill import LogSources, publish_bill
 from meterline.plans.dashboard import publish_dashboard
 from meterline.plans.finetune_export import export_conversations
 from meterline.plans.lake import Lake
+from meterline.plans.reprice import reprice_requests
+from meterline.plans.request_history import changes_by_date
 from meterline.plans.request_load import ContainerLoad, merge_documents
+from meterline.plans.request_repair import find_damage, repair_requests
 from meterline.plans.request_store import RequestStore
 from meterline.plans.reveal import save_pseudonyms
 from meterline.plans.shared_conversations import SharedConversations
@@ -44,6 +51,7 @@ Parser = argparse.ArgumentParser
 TABLES_HELP = "folder of input tables, each as <name>.parquet"
 API_KEY_VARIABLE = "METERLINE_API_KEY"
 ROWS_SHOWN = 50
+PRICES = [price.name for price in fields(PriceList)]
 LIVE_TABLES = [*spend.REQUEST_TABLES, spend.FailureRate.name]
 
 
@@ -68,7 +76,7 @@ class Run:
 
     def spend_lines(self) -> DataFrame:
         if self.options.container:
-            return Container(self.spark, self.options.container).lines(F.lit(True), folders=[""])
+            return Container(self.spark, self.options.container).lines_below("")
         return read_table(self.spark, self.options.tables, "spend_lines")
 
     def spend_logs(self) -> DataFrame:
@@ -145,7 +153,57 @@ def _load_export(run: Run) -> None:
 
 def _backfill(run: Run) -> DataFrame:
     """Merge the JSONL lines of a spend-log export into the pseudonymised request table, keeping all its labels."""
-    return backfill_requests(run.spend_lines(), run.options.output, run.known_users()).groupBy("change").count()
+    if run.options.container:
+        merged = backfill_from_container(Container(run.spark, run.options.container), run.request_store())
+    else:
+        merged = backfill_requests(run.spend_lines(), run.options.output, run.known_users())
+    return merged.groupBy("change").count()
+
+
+def _changes(run: Run) -> DataFrame | None:
+    """Show the requests that each load, backfill and refresh has added to, corrected on or taken from each date."""
+    changes = changes_by_date(RequestStore(run.spark, run.options.output), run.options.after)
+    return _saved_or_shown(run, changes.orderBy(F.desc("change_number"), "date"))
+
+
+def _verify(run: Run) -> None:
+    """Check a request table against its labels and versions, and fail if they disagree."""
+    findings = find_damage(_existing_store(run))
+    _saved_or_shown(run, findings)
+    _fail_on(findings)
+
+
+def _repair(run: Run) -> None:
+    """Write the lost, doubled and stale rows of a request table anew from the logs, and fail if any is left."""
+    spark, options = run.spark, run.options
+    logs = Container(spark, options.container) if options.container else None
+    export = Container(spark, options.export) if options.export else None
+    if options.tables:
+        logs = read_table(spark, options.tables, "request_logs")
+        if not export and StoragePath(spark, f"{options.tables}/spend_lines.parquet").exists():
+            export = run.spend_lines()
+    _fail_on(repair_requests(_existing_store(run), logs, export).where(~F.col("repaired")))
+
+
+def _reprice(run: Run) -> DataFrame:
+    """Change list prices for the whole history of a request table, and for all that is merged later."""
+    store = _existing_store(run)
+    given = {name: price for name in PRICES if (price := getattr(run.options, name)) is not None}
+    report = reprice_requests(store, replace(store.price_list(), **given))
+    return report.groupBy("model").agg(*totals(*report.columns[2:])).orderBy("model")
+
+
+def _existing_store(run: Run) -> RequestStore:
+    store = RequestStore(run.spark, run.options.output)
+    if not store.exists():
+        raise SystemExit(f"{run.options.output} holds no request table.")
+    return store
+
+
+def _fail_on(findings: DataFrame) -> None:
+    if counts := findings.groupBy("kind", "problem").agg(F.count("*"), F.min("label")).collect():
+        lines = (f"{kind} labels {problem}: {count}, such as {label}" for kind, problem, count, label in sorted(counts))
+        raise SystemExit("\n".join(lines))
 
 
 def _bill(run: Run) -> None:
@@ -341,6 +399,15 @@ def build_parser() -> Parser:
     reveal = command("reveal", _reveal, _output_option)
     reveal.add_argument("--save", help="new folder for all labels with their raw ids; limit who can read it")
     command("history", _history, _output_option)
+    changes = command("changes", _changes, _output_option)
+    changes.add_argument("--after", type=int, default=0, metavar="NUMBER", help="only changes after this one")
+    changes.add_argument("--save", help="new folder for all rows as Parquet")
+    command("verify", _verify, _output_option).add_argument("--save", help="new folder for all findings as Parquet")
+    repair = command("repair", _repair, partial(_input_options, required=False), _output_option)
+    repair.add_argument("--export", help="root of the JSONL files that were backfilled")
+    reprice = command("reprice", _reprice, _output_option)
+    for name in PRICES:
+        reprice.add_argument(f"--{name.replace('_', '-')}", type=float, metavar="USD", help="per million tokens")
 
     command("load-spend", _load_spend, _input_options, _output_option)
     command("load-export", _load_export, _input_options, _output_option)

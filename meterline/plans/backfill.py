@@ -1,20 +1,25 @@
 """Merging exported history into the pseudonymised request table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
-from meterline.functions.pricing import LIST_PRICES, PriceList
+from meterline.functions.pricing import PriceList
 from meterline.plans.request_store import RequestStore, as_exported
 from meterline.privacy.pseudonyms import REQUEST
-from meterline.scratch import materialize
+from meterline.scratch import materialize, materialize_in_turn
 from meterline.sinks.quarantine import update_quarantine
+from meterline.sources.folders import Container
+from meterline.sources.line_sources import ListedLines
+from meterline.sources.manifest import Manifest, in_groups
 from meterline.sources.spend_lines import rejected_lines, spend_logs_from_lines
 from meterline.sources.spend_logs import requests_from_spend_logs
 
 
 def backfill_requests(
-    lines: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
+    lines: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList | None = None
 ) -> DataFrame:
     """Merge the JSONL lines of a spend-log export into the stored table, and return it with each row's `change`.
 
@@ -22,8 +27,24 @@ def backfill_requests(
     than the stored one. All other rows are `kept`. No label changes, merging the same export again changes nothing,
     and later loads and refreshes keep the history. Unusable lines go to `restricted/export_quarantine`.
     """
-    store = RequestStore(lines.sparkSession, output_dir, known_users, prices)
-    entries = materialize(spend_logs_from_lines(lines))
+    return _merge_lines(RequestStore(lines.sparkSession, output_dir, known_users, prices), [lines])
+
+
+def backfill_from_container(container: Container, store: RequestStore) -> DataFrame:
+    """`backfill_requests` for the files of an export that are new or have changed since the last backfill from it.
+
+    The export is listed folder by folder and read in bounded groups, all of which are merged in one change.
+    """
+    manifest = Manifest(store.spark, container.root, "", f"{store.restricted_dir}/state/export_manifest")
+    folders = manifest.unsettled(manifest.discover())
+    listings = (materialize(manifest.new_files(group)) for group in list(in_groups(folders)) or [[]])
+    merged = _merge_lines(store, (ListedLines(container, files).lines_of(files) for files in listings))
+    manifest.settle(folders)
+    return merged
+
+
+def _merge_lines(store: RequestStore, groups: Iterable[DataFrame]) -> DataFrame:
+    entries = materialize_in_turn(map(spend_logs_from_lines, groups), store.spark)
     quarantine = f"{store.restricted_dir}/export_quarantine"
     with store.log.change("backfill") as change:
         winners, _ = run_together(

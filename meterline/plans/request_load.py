@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
-from meterline.functions.pricing import LIST_PRICES, PriceList
+from meterline.functions.pricing import PriceList
 from meterline.plans.request_store import RequestStore, as_logged
 from meterline.scratch import materialize, materialize_in_turn, scratch_scope
 from meterline.sinks.parquet import PartitionedTable
@@ -23,7 +23,7 @@ from meterline.sources.request_logs import (
 
 
 def load_requests(
-    files: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
+    files: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList | None = None
 ) -> DataFrame:
     """Merge log files (`blob_path`, `body`) into the table that the dashboard reads, and return the table.
 

@@ -10,12 +10,15 @@ All these jobs do the same thing, `merge`, so they can follow each other in any
 merge is one change to the table, the maps and the versions together; see `sinks.changes`.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.concurrency import run_together
-from meterline.functions.pricing import LIST_PRICES, PriceList
+from meterline.functions.pricing import PriceList
 from meterline.functions.times import utc_date
+from meterline.operators.key_set import KeySet
 from meterline.privacy.pseudonyms import REQUEST, SESSION, USER, IdMap, restricted_log, user_map_in, with_labels
 from meterline.sinks.changes import Change
 from meterline.sinks.parquet import PartitionedTable
@@ -28,7 +31,7 @@ EXPORT, LOGS = "export", "logs"
 _VERSION_SCHEMA = """
     request_id string, version struct<start_time: timestamp, source: string, end_time: timestamp, blob_path: string>,
     values_hash bigint"""
-_TABLE = "pseudonymised requests"
+_TABLE, _PRICES = "pseudonymised requests", "prices"
 
 
 def as_logged(documents: DataFrame) -> DataFrame:
@@ -48,14 +51,17 @@ def _candidates(requests: DataFrame, source: str, end_time: Column, blob_path: C
 
 
 class RequestStore:
-    """The table and its labels. User labels start from `known_users`, and new rows are priced with `prices`."""
+    """The table and its labels. User labels start from `known_users`.
+
+    New rows are priced with `prices`, by default with the folder's own `price_list`.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str,
         known_users: DataFrame | None = None,
-        prices: PriceList = LIST_PRICES,
+        prices: PriceList | None = None,
     ):
         self.spark = spark
         self.prices = prices
@@ -65,12 +71,21 @@ class RequestStore:
         self.table = PartitionedTable(spark, path, LABELLED_REQUEST_SCHEMA, searched_by=[REQUEST.label])
         self.users = user_map_in(spark, output_dir, known_users)
         self.sessions, self.requests = IdMap(self.log, SESSION), IdMap(self.log, REQUEST)
-        self._versions = VersionIndex(spark, f"{self.restricted_dir}/state/versions", _VERSION_SCHEMA)
+        self.versions = VersionIndex(spark, f"{self.restricted_dir}/state/versions", _VERSION_SCHEMA)
 
     def exists(self) -> bool:
         """Whether anything has been merged into this folder."""
         return self.log.keeps(_TABLE)
 
+    def price_list(self) -> PriceList:
+        """The prices that the folder was last set to, or else the list prices."""
+        return PriceList(**self.log.notes().get(_PRICES, {}))
+
+    def set_prices(self, change: Change, prices: PriceList) -> None:
+        """Make these the `price_list` from this change on."""
+        change.claim(self.table, _TABLE)
+        change.set(_PRICES, asdict(prices))
+
     def merge(self, change: Change, candidates: DataFrame, rereads: bool = False) -> DataFrame:
         """Let the candidates that beat the stored version of their request take its place, with all their values.
 
@@ -79,20 +94,30 @@ class RequestStore:
         `rereads`, see `VersionIndex.admit`.
         """
         change.claim(self.table, _TABLE)
-        winners = self._versions.admit(change, candidates, rereads)
-        users, sessions, labelled = run_together(
-            self.spark,
-            lambda: self.users.labels_for(winners, change),
-            lambda: self.sessions.labels_for(winners, change),
-            lambda: self.requests.label_each(winners.drop("version", "values_hash", "blob_path"), change),
-        )
-        rows = with_labels(labelled, {USER: users, SESSION: sessions})
-        change.append(self.table, with_derived_columns(rows, self.prices))
+        labelled = self._append(change, self.versions.admit(change, candidates, rereads))
         left = labelled.select(REQUEST.label, utc_date(F.col("replaced.version.start_time")).alias("date"))
         change.remove(self.table, self.table.locate(left.dropna(), REQUEST.label))
         return left.select(REQUEST.label, F.col("date").isNull().alias("is_new"))
 
+    def restore(self, change: Change, winners: DataFrame) -> DataFrame:
+        """Write stored candidates that have won before in place of all rows with their labels, and return those."""
+        labelled = self._append(change, winners)
+        change.remove(self.table, KeySet(labelled, REQUEST.label).rows_in(self.table.located()))
+        return labelled.select(REQUEST.label)
+
     def read_with_origins(self) -> DataFrame:
         """For an administrator: the table with each raw `request_id` from the map, and the `source` of its row."""
-        sources = self._versions.read().select(REQUEST.raw, "version.source")
+        sources = self.versions.read().select(REQUEST.raw, "version.source")
         return self.table.read().join(self.requests.read(), REQUEST.label, "left").join(sources, REQUEST.raw, "left")
+
+    def _append(self, change: Change, winners: DataFrame) -> DataFrame:
+        """Add the rows of stored winners under their labels, and return the winners with their `request_label`."""
+        users, sessions, labelled = run_together(
+            self.spark,
+            lambda: self.users.labels_for(winners, change),
+            lambda: self.sessions.labels_for(winners, change),
+            lambda: self.requests.label_each(winners.drop("version", "values_hash", "blob_path"), change),
+        )
+        rows = with_labels(labelled, {USER: users, SESSION: sessions})
+        change.append(self.table, with_derived_columns(rows, self.prices or self.price_list()))
+        return labelled

@@ -45,7 +45,7 @@ def _load(logs: DataFrame, rejected: DataFrame, output_dir: str, prices: PriceLi
 
 @scratch_scope()
 def share_requests(
-    requests: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList = LIST_PRICES
+    requests: DataFrame, output_dir: str, known_users: DataFrame | None = None, prices: PriceList | None = None
 ) -> DataFrame:
     """Merge the requests of a whole export into the pseudonymised table of a folder, and return that table.
 

@@ -150,6 +150,11 @@ class IdMap:
     def read(self) -> DataFrame:
         return self._table.read().select(self.kind.label, self.kind.raw)
 
+    def given(self, change: Change) -> DataFrame:
+        """All labels given so far, as the counter tells them."""
+        numbers = self._table.spark.range(1, change.notes.get(self.kind.label, 0) + 1)
+        return numbers.select(self.kind.label_of(F.col("id")).alias(self.kind.label))
+
     def labels_for(self, rows: DataFrame, change: Change) -> DataFrame:
         """The map of the ids in `rows`, with new labels for those that have none. The change stores those."""
         return self.label_each(materialize(first_seen(rows, self.kind)), change).drop("start_time")

@@ -5,10 +5,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.pricing import PriceList
 from meterline.metrics.filters import View
-from meterline.plans import request_load
+from meterline.plans import reprice, request_load
 from meterline.plans.backfill import backfill_requests
 from meterline.plans.dashboard import publish_dashboard
+from meterline.plans.request_history import changes_by_date
 from meterline.plans.request_store import RequestStore
 from meterline.plans.reveal import save_pseudonyms
 from meterline.privacy import pseudonyms
@@ -28,6 +30,8 @@ FORTNIGHT_OF_MAIN_MODELS = View(
 )
 # The first load covers the files that had landed by then.
 FIRST_LOAD = datetime(2026, 3, 20, tzinfo=UTC)
+# The list prices after Haiku has become a quarter dearer.
+DEARER_HAIKU = PriceList(haiku_input=1.00, haiku_cached_input=0.10, haiku_output=5.00)
 
 _LABELS = ("request_label", "session_label", "user_label")
 _MAIN_VALUES = ("team", "model", "status", "spend", "start_time", "date", "latency", "total_tokens", "cache_savings")
@@ -77,6 +81,22 @@ def maintain_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("request_id", *_LABELS, "label_before_refresh", "source", *_MAIN_VALUES)
 
 
+def request_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a first load, a backfill and a later load each do to every date of the request table."""
+    files, store = read_table(spark, data_dir, "request_logs"), RequestStore(spark, new_folder(spark, "requests"))
+    is_early = F.coalesce(F.col("landed_at") < FIRST_LOAD, F.lit(False))
+    request_load.merge_documents(store, [files.where(is_early)], "load")
+    backfill_requests(read_table(spark, data_dir, "spend_lines"), store.log.root)
+    request_load.merge_documents(store, [files.where(~is_early)], "load")
+    return changes_by_date(store)
+
+
+def reprice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the logs, apply new list prices to the stored table, and compare its totals per date and model."""
+    request_load.load_requests(read_table(spark, data_dir, "request_logs"), output_dir := new_folder(spark, "requests"))
+    return reprice.reprice_requests(RequestStore(spark, output_dir), DEARER_HAIKU)
+
+
 def reveal_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an administrator: load the logs, and save what every user, session and request label stands for."""
     files, known_users = (read_table(spark, data_dir, name) for name in ("request_logs", "user_map"))

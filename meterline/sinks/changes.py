@@ -53,8 +53,14 @@ class Change:
         self.writes: list[Callable[[], None]] = []
         self.staged: dict[str, Table] = {}
         self.retired: list[str] = []
+        self.has_new_setting = False
         self._staging = staging
 
+    def set(self, name: str, value: dict) -> None:
+        """Make a note that has to pass on even if no file comes or goes."""
+        self.has_new_setting |= self.notes.get(name) != value
+        self.notes[name] = value
+
     def claim(self, table: Table, name: str) -> None:
         """Refuse a table that has rows which no earlier change has accounted for under this name."""
         if f"keeps {name}" not in self.notes and table.has_files():
@@ -141,7 +147,11 @@ class ChangeLog:
 
     def keeps(self, name: str) -> bool:
         """Whether a change has claimed a table under this name."""
-        return f"keeps {name}" in self._last_record()["notes"]
+        return f"keeps {name}" in self.notes()
+
+    def notes(self) -> dict:
+        """The notes of the last change."""
+        return self._last_record()["notes"]
 
     def history(self) -> DataFrame:
         """The `number`, `job` and time of each change."""
@@ -149,9 +159,9 @@ class ChangeLog:
         return self.spark.read.json(records.path, records.schema) if records.has_files() else records.empty()
 
     def _commit(self, job: str, change: Change) -> None:
-        """A change that adds and retires no file is not recorded."""
+        """A change that adds and retires no file, and sets nothing new, is not recorded."""
         filled = [folder for folder in change.staged if not StoragePath(self.spark, folder).is_empty()]
-        if filled or change.retired:
+        if filled or change.retired or change.has_new_setting:
             record = {
                 "number": change.number,
                 "job": job,

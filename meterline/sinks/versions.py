@@ -4,7 +4,7 @@ The index is a table, not the state of a stream. A run reads from it only the ro
 requests, and keeps nothing in memory for the next, so a correction is found however late it comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.dedupe import keep_first
@@ -26,6 +26,11 @@ class VersionIndex:
     def read(self) -> DataFrame:
         return self._current(self._table.read())
 
+    def succession(self) -> DataFrame:
+        """Every `version` that has ever won, with its `change_number` and the version that it `replaced`, if any."""
+        replaced = F.lag("version").over(Window.partitionBy("request_id").orderBy("change_number"))
+        return self._table.read().select("request_id", "change_number", "version", replaced.alias("replaced"))
+
     def admit(self, change: Change, candidates: DataFrame, rereads: bool = False) -> DataFrame:
         """The stored winners among `candidates`, one per request, each with the row it has `replaced`, if any.
 

@@ -5,7 +5,7 @@ disappears before it is read is skipped.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import islice
 
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from meterline.filesystem import StoragePath
 from meterline.operators.literals import is_among, literal_rows
 from meterline.operators.numbering import row_in_task
-from meterline.scratch import materialize
+from meterline.scratch import materialize, materialize_in_turn
 from meterline.session import cloned_session
-from meterline.sources.manifest import Manifest
+from meterline.sources.manifest import Manifest, in_groups
 from meterline.sources.request_logs import LOG_FOLDER
 from meterline.sources.tables import SCHEMAS, escape_glob
 
@@ -48,6 +48,11 @@ class Container:
         manifest = Manifest(self.spark, self.root, top)
         return manifest.files(manifest.discover())
 
+    def listings(self, top: str) -> list[DataFrame]:
+        """The `listing` in one or more parts, each with few enough files for one of Spark's readers."""
+        manifest = Manifest(self.spark, self.root, top)
+        return [manifest.files(group) for group in list(in_groups(manifest.discover())) or [[]]]
+
     def places_of(self, files: DataFrame) -> list[str]:
         """The folders and single files, as far as they still exist, that hold these rows of a `listing`."""
         places = sorted(place for (place,) in files.select("place").distinct().collect())
@@ -94,6 +99,19 @@ class Container:
             parts.append(_lines_of_splits(splits))
         return reduce(DataFrame.union, parts)
 
+    def line_groups(self, top: str) -> Iterator[DataFrame]:
+        """The `lines` of all files under a folder, for one of its `listings` after the other."""
+        return map(self._listed_lines, self.listings(top))
+
+    def lines_below(self, top: str) -> DataFrame:
+        """The `lines` of all files under a folder. More than one reader should list go through a scratch table."""
+        if len(listings := self.listings(top)) == 1:
+            return self.lines(F.lit(True), [top])
+        return materialize_in_turn(map(self._listed_lines, listings), self.spark)
+
+    def _listed_lines(self, files: DataFrame) -> DataFrame:
+        return self.lines(F.lit(True), self.places_of(files))
+
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [escape_glob(f"{self.root}/{folder}") for folder in folders]
 

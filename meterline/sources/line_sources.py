@@ -120,6 +120,9 @@ class FileLines(LineSource):
     def lines_where(self, wanted: Column) -> DataFrame:
         return self._container.lines(wanted)
 
+    def lines(self) -> DataFrame:
+        return self._container.lines_below(RAW_FOLDER)
+
     @contextmanager
     def listed_once(self, manifest_dir: str) -> Iterator[LineSource]:
         manifest = Manifest(self._container.spark, self._container.root, RAW_FOLDER, manifest_dir)

@@ -121,6 +121,25 @@ def test_documents_are_loaded_and_can_be_revealed(run, store, table, tmp_path, c
     assert f"|{command[0].removesuffix('-requests')}|" in capsys.readouterr().out
 
 
+def test_a_request_table_is_verified_repaired_and_repriced(run, store, table, tmp_path, capsys):
+    output = ["--output", str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="holds no request table"):
+        main(["verify", *output])
+    call = {"id": "a", "kwargs": {"start_time": "2026-04-01", "standard_logging_object": {"prompt_tokens": 10**6}}}
+    store("logs/a.json", call)
+    run("load-requests")
+    (file,) = (tmp_path / "out/requests").rglob("part-*")
+    file.with_name("part-copy.parquet").write_bytes(file.read_bytes())
+    with pytest.raises(SystemExit, match="request labels doubled: 1, such as req_00001"):
+        main(["verify", *output])
+    run("repair")
+
+    main(["reprice", *output, "--haiku-input", "2"])
+    assert only_row(table("requests"))["spend_haiku"] == 2.0
+    main(["changes", *output])
+    assert "|load|2026-04-01|1 " in capsys.readouterr().out
+
+
 def test_a_dashboard_can_be_published_from_the_refreshed_table(spark, run, store, tmp_path):
     store("logs/a.json", document("a", "ann", "2026-04-01T10:00:00"))
     store("logs/b.json", document("b", "bob", "2026-04-02T10:00:00"))

@@ -7,6 +7,7 @@ import pytest
 
 from meterline.filesystem import StoragePath
 from meterline.plans import etl
+from meterline.plans.backfill import backfill_from_container, backfill_requests
 from meterline.plans.lake import Lake
 from meterline.plans.request_load import ContainerLoad, load_requests
 from meterline.plans.request_store import RequestStore
@@ -97,6 +98,38 @@ def test_a_container_is_loaded_in_groups_with_the_same_result(spark, tmp_path, o
     assert opened == {("logs/1/",)} and store.table.read().count() == 3
 
 
+def test_an_export_is_backfilled_in_groups_and_only_its_changed_files_again(spark, tmp_path, opened, monkeypatch):
+    def line(name: str, day: int) -> str:
+        return json.dumps({"request_id": name, "startTime": f"2026-03-0{day}", "session_id": name})
+
+    def backfill() -> dict[str, str]:
+        opened.clear()
+        return dict(backfill_from_container(container, store).select("request_label", "change").collect())
+
+    monkeypatch.setattr(manifests, "MAX_FILES_AT_ONCE", 2)
+    texts = {"2025/a": line("a", 3), "2025/cut": line("b", 4)[:9], "2026/c": line("c", 1), "2026/d": line("a", 2)}
+    container, store = Container(spark, write_files(tmp_path / "box", texts)), RequestStore(spark, f"{tmp_path}/out")
+    assert backfill() == {"req_00001": "inserted", "req_00002": "inserted"} and opened == {("2025/",), ("2026/",)}
+    lines = [{"blob_path": path, "line_no": 1, "line_text": text} for path, text in texts.items()]
+    at_once = backfill_requests(frame_of(spark, "spend_lines", lines), str(tmp_path / "plain"))
+    assert_same_rows(store.table.read(), at_once.drop("change"))
+    assert set(backfill().values()) == {"kept"} and not opened
+
+    write_files(tmp_path / "box", {"2025/cut": f"{line('b', 4)}\n{line('c', 5)}"})
+    assert backfill() == {"req_00001": "updated", "req_00002": "kept", "req_00003": "inserted"}
+    assert opened == {("2025/",)} and not files_under(tmp_path / "out/restricted/export_quarantine")
+
+
+def test_all_lines_of_a_large_container_are_read_without_listing_it_at_once(spark, tmp_path, opened, monkeypatch):
+    texts = {"raw/1/a": "x\ny", "raw/1/b": "", "raw/2/c": "long line\n" * 9, "raw/2/deep/d": "z", "raw/e": "\n\nw"}
+    source = FileLines(Container(spark, write_files(tmp_path / "box", texts), whole_file_bytes=50))
+    at_once = sorted(source.lines().collect())
+    opened.clear()
+    monkeypatch.setattr(manifests, "MAX_FILES_AT_ONCE", 2)
+    assert sorted(source.lines().collect()) == at_once and len(at_once) == 15
+    assert opened == {("raw/e",), ("raw/1/",), ("raw/2/c", "raw/2/deep/")}
+
+
 def test_the_daily_run_lists_once_and_leaves_announced_files_alone_unless_they_grew(spark, tmp_path, listed, opened):
     paths = [f"raw/2026-04-0{day}/a.jsonl" for day in (1, 2)]
     source = FileLines(Container(spark, write_files(tmp_path / "box", dict.fromkeys(paths, "{}\n"))))
