@@ -80,15 +80,19 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
     """The `Trie` of stored `ordered_turns`. No conversations give no nodes, not even a root.
 
     An id that only `conversations` has in its column `conv_id` is a conversation without turns, and ends at the root.
+    Turns whose depths have gaps, as after a filter, are refused.
     """
     depths = turns.select(*NODE)
     if conversations is not None:
         depths = depths.union(conversations.select("conv_id", F.lit(0)).dropna())
     lengths = materialize(depths.groupBy("conv_id").agg(F.max("depth").alias("length")))
+    longest, in_all = lengths.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
+    if in_all != turns.count():
+        raise ValueError("The depths of each conversation must count from 1 without gaps.")
     roots = lengths.withColumns({"depth": F.lit(0), "symbol": F.lit(b""), "tokens": F.lit(0)})
     steps = materialize(look_up(turns.select(*NODE, "symbol", "tokens"), lengths, ["conv_id"]).unionByName(roots))
 
-    height = 1 << (lengths.agg(F.max("length")).first()[0] or 0).bit_length()
+    height = 1 << longest.bit_length()
     uncut = steps.withColumns(dict.fromkeys(_NAME, F.lit(0).cast("bigint")))
     forest = _build(uncut.limit(0), uncut, height)
     ends = forest.paths.where(F.col("depth") == F.col("length")).select("conv_id", "owner", "depth")
