@@ -27,7 +27,11 @@ _PAYLOAD = ["payload_digest", "payload_bytes", "payload_crc32"]
 
 
 def convert_arc(
-    files: DataFrame, output_dir: str, min_revisit_bytes: int | None = 0, preference: Column | None = None
+    files: DataFrame,
+    output_dir: str,
+    min_revisit_bytes: int | None = 0,
+    preference: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Write the records of these `archive_files` as `.warc.gz` files into the new folder `output_dir`.
 
@@ -38,12 +42,15 @@ def convert_arc(
     and the others `revisit` it; None keeps them all. That one is the greatest in `preference`, an expression over the
     columns of `read_arc`, and by default the earliest capture. Nulls lose, and ties go by id.
 
+    A large crawl can be converted in instalments, each into a folder of its own. Pass what the former ones returned as
+    `earlier`, and a payload that they hold is not stored again: all its captures revisit their response.
+
     Returns the `read_arc` rows without payloads, each with its `record_id`, `record_type` and `refers_to`. These are
     null where a `problem` says what could not be read. No files give a folder without records.
     """
     files = files.select("file", "content")
     index = materialize(_identified(read_arc(files, with_payloads=False)).drop("payload"))
-    revisits = materialize(_revisits(index, min_revisit_bytes, preference))
+    revisits = materialize(_revisits(index, min_revisit_bytes, preference, earlier))
     in_full = (_full_records(_identified(read_arc(group))) for group in _with_skipped(files, revisits))
     write_archives(chain(in_full, [_revisit_records(revisits)]), output_dir, warc.WARC_SUFFIX)
 
@@ -52,6 +59,48 @@ def convert_arc(
     return index.join(links, ["file", "number"], "left").withColumn("record_type", record_type)
 
 
+def verify_conversion(arc_files: DataFrame, warc_files: DataFrame) -> DataFrame:
+    """The `file`, `offset`, `url` and `finding` of all that would be lost if the ARC files were given up.
+
+    A record is `missing` from the WARC files, `doubled` in them, `altered` in its header line, HTTP head or payload, or
+    a revisit that is `dangling` because its response is missing or damaged. A stretch of an ARC file that could not be
+    converted is `unreadable`. Further WARC records are no finding, so all instalments may be given for the files of
+    one. The ARC files must lie where they were converted from. Each file is read once, and no payload is shuffled.
+    """
+    written = warc.read_warc(warc_files.select("file", "content"), with_payloads=False).dropna(subset="record_id")
+    head, payload = _head_digest(warc.header_field("ARC-Header-Line")), F.struct(*_PAYLOAD)
+    is_sound = F.col("problem").isNull()
+    copies = materialize(
+        written.groupBy("record_id").agg(
+            F.count("*").alias("copies"),
+            F.max("refers_to").alias("refers_to"),
+            F.max(F.when(is_sound, head)).alias("written_head"),
+            F.max(F.when(is_sound & F.col("refers_to").isNull(), payload)).alias("written_payload"),
+        )
+    )
+    in_full, revisits = (copies.where(F.col("refers_to").isNull() == is_full) for is_full in (True, False))
+    originals = in_full.select(F.col("record_id").alias("refers_to"), "written_payload")
+    resolved = in_full.unionByName(look_up(revisits.drop("written_payload"), originals, ["refers_to"]))
+
+    records = _identified(read_arc(arc_files.select("file", "content"), with_payloads=False))
+    contents = [_head_digest(F.col("header_line")).alias("head"), payload.alias("payload")]
+    expected = records.select("file", "offset", "url", "problem", _id_at("offset").alias("record_id"), *contents)
+    is_same = F.col("head").eqNullSafe(F.col("written_head")) & F.col("payload").eqNullSafe(F.col("written_payload"))
+    finding = (
+        F.when(~is_sound, "unreadable")
+        .when(F.col("copies").isNull(), "missing")
+        .when(F.col("copies") > 1, "doubled")
+        .when(F.col("refers_to").isNotNull() & F.col("written_payload").isNull(), "dangling")
+        .when(~is_same, "altered")
+    )
+    compared = expected.join(resolved, "record_id", "left")
+    return compared.select("file", "offset", "url", finding.alias("finding")).dropna(subset="finding")
+
+
+def _head_digest(header_line: Column) -> Column:
+    return F.sha1(F.concat(header_line.cast("binary"), F.lit(b"\n"), "http_head"))
+
+
 def _identified(records: DataFrame) -> DataFrame:
     url = F.col("url")
     record_type = (
@@ -62,13 +111,21 @@ def _identified(records: DataFrame) -> DataFrame:
     return records.withColumns({"record_id": F.when(url.isNotNull(), _id_at("offset")), "record_type": record_type})
 
 
-def _revisits(index: DataFrame, min_bytes: int | None, preference: Column | None) -> DataFrame:
+def _revisits(
+    index: DataFrame, min_bytes: int | None, preference: Column | None, earlier: DataFrame | None
+) -> DataFrame:
     """The repeats, each with its `original`. Copies are combined before the shuffle, and salted in the look-up."""
-    responses = index.where(_is_http() & (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes))
+    is_response = _is_http() & (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
     rank = -F.unix_seconds("captured_at") if preference is None else preference
-    best = F.max(F.struct(rank.alias("rank"), "record_id", "url", "captured_at")).alias("original")
-    originals = responses.groupBy(*_PAYLOAD).agg(best, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    copies = look_up(responses, materialize(originals.drop("copies")), _PAYLOAD, "inner")
+
+    def offers(records: DataFrame, is_written: bool) -> DataFrame:
+        offer = F.struct(F.lit(is_written).alias("is_written"), rank.alias("rank"), "record_id", "url", "captured_at")
+        return records.where(is_response).select(*_PAYLOAD, offer.alias("original"))
+
+    offered = offers(index, False) if earlier is None else offers(index, False).union(offers(earlier, True))
+    best = F.max("original").alias("original")
+    originals = offered.groupBy(*_PAYLOAD).agg(best, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    copies = look_up(index.where(is_response), materialize(originals.drop("copies")), _PAYLOAD, "inner")
     return copies.where(F.col("record_id") != F.col("original.record_id"))
 
 

@@ -60,16 +60,16 @@ def read_warc(files: DataFrame, with_payloads: bool = True) -> DataFrame:
     A record whose block does not have the SHA-1 that it declares gets the problem `wrong_digest`. The payload columns
     describe what is stored, which for a revisit is nothing; see `with_originals`.
     """
-    declared = F.upper(F.regexp_extract(_field("WARC-Block-Digest"), "(?i)^sha1:([A-Z2-7]{32})$", 1))
+    declared = F.upper(F.regexp_extract(header_field("WARC-Block-Digest"), "(?i)^sha1:([A-Z2-7]{32})$", 1))
     is_altered = (declared != "") & (declared != F.col("block_digest"))
     return split_records(files, lambda: _read_header, "header string", with_payloads).withColumns(
         {
-            "record_type": _field("WARC-Type"),
-            "record_id": _field("WARC-Record-ID"),
-            "url": _field("WARC-Target-URI"),
-            "captured_at": from_iso_8601(_field("WARC-Date")),
-            "content_type": _field("Content-Type"),
-            "refers_to": _field("WARC-Refers-To"),
+            "record_type": header_field("WARC-Type"),
+            "record_id": header_field("WARC-Record-ID"),
+            "url": header_field("WARC-Target-URI"),
+            "captured_at": from_iso_8601(header_field("WARC-Date")),
+            "content_type": header_field("Content-Type"),
+            "refers_to": header_field("WARC-Refers-To"),
             "problem": F.coalesce("problem", F.when(is_altered, "wrong_digest")),
         }
     )
@@ -83,7 +83,8 @@ def with_originals(records: DataFrame) -> DataFrame:
     return in_full.unionByName(look_up(records.where(is_revisit), originals, ["refers_to"]))
 
 
-def _field(name: str) -> Column:
+def header_field(name: str) -> Column:
+    """A named field of the `header` of `read_warc` rows; null if it is absent or empty."""
     return F.nullif(F.trim(F.regexp_extract("header", rf"(?i)\n{name}:([^\r]*)", 1)), F.lit(""))
 
 

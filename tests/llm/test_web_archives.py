@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterline.llm import arc, arc_to_warc
 from meterline.llm import archive_files as reading
 from meterline.llm.arc import read_arc
-from meterline.llm.arc_to_warc import convert_arc
+from meterline.llm.arc_to_warc import convert_arc, verify_conversion
 from meterline.llm.archive_files import archive_files
 from meterline.llm.warc import read_warc, with_originals
 from meterline.scratch import materialize
@@ -185,6 +185,48 @@ def test_of_identical_records_exactly_one_stays_even_without_a_preference(files_
     assert len({header["WARC-Record-ID"] for header, _ in records_in(tmp_path / "warc")}) == 4
 
 
+def test_a_later_instalment_revisits_the_payloads_of_an_earlier_one(spark, files_of, tmp_path):
+    def crawl(year: int, *pages: str) -> bytes:
+        return b"".join(record(f"http://{year}/{page}", HEAD + page.encode(), date=f"{year}0101") for page in pages)
+
+    files = files_of(first=crawl(2001, "same", "same", "old"), second=crawl(1999, "same", "new", "new"))
+    first, second = (files.where(F.col("file").endswith(name)) for name in ("first", "second"))
+    convert_arc(second, str(tmp_path / "warc/2"), earlier=convert_arc(first, str(tmp_path / "warc/1")))
+    headers = [header for header, _ in records_in(tmp_path / "warc/2")]
+    assert sorted((header["WARC-Target-URI"], header.get("WARC-Refers-To-Target-URI", "")) for header in headers) == [
+        ("http://1999/new", ""),
+        ("http://1999/new", "http://1999/new"),
+        ("http://1999/same", "http://2001/same"),
+    ]
+    assert verify_conversion(second, archive_files(spark, str(tmp_path / "warc"))).collect() == []
+    alone = verify_conversion(second, archive_files(spark, str(tmp_path / "warc/2")))
+    assert alone.select("url", "finding").collect() == [("http://1999/same", "dangling")]
+
+
+def test_verifying_names_each_record_that_the_warc_files_do_not_hold(spark, files_of, tmp_path, tiny_tasks):
+    pages = {"lost": b"shared", "twice": b"1", "payload": b"2222", "line": b"3", "sound": b"", "empty": b""}
+    records = [record(f"http://{name}/", HEAD + payload) for name, payload in pages.items()]
+    repeats = 9 * record("http://repeat/", HEAD + b"shared", date="20050101")
+    files = files_of(crawl=description(1) + b"".join(records) + repeats + b"garbage")
+    convert_arc(files, str(tmp_path / "warc"))
+
+    def damaged(text: bytes) -> bytes:
+        copies = 0 if b"Line: http://lost/" in text else 2 if b"Line: http://twice/" in text else 1
+        return copies * text.replace(b"\n2222", b"\n2223").replace(b"Line: http://line/", b"Line: http://other/")
+
+    whole = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").glob("[!._]*"))
+    content = b"".join(damaged(b"WARC/1.1" + rest) for rest in whole.split(b"WARC/1.1")[1:])
+    findings = verify_conversion(files, spark.createDataFrame([("damaged", content)], "file string, content binary"))
+    assert findings.orderBy("offset").select("url", "finding").collect() == [
+        ("http://lost/", "missing"),
+        ("http://twice/", "doubled"),
+        ("http://payload/", "altered"),
+        ("http://line/", "altered"),
+        *9 * [("http://repeat/", "dangling")],
+        (None, "unreadable"),
+    ]
+
+
 def test_an_altered_warc_record_is_noticed(files_of):
     intact = f"WARC/1.0\r\nwarc-block-digest: {sha1(b'abc')}\r\ncontent-length: 3\r\n\r\nabc\r\n\r\n".encode()
     records = read_warc(files_of(crawl=intact + intact.replace(b"abc", b"abd") + b"WARC/1.0\r\n\r\n" + intact))
@@ -192,7 +234,8 @@ def test_an_altered_warc_record_is_noticed(files_of):
 
 
 def test_no_files_give_no_records(spark, files_of, tmp_path):
-    assert convert_arc(files_of(), str(tmp_path / "warc")).count() == 0
+    files = files_of()
+    assert convert_arc(files, str(tmp_path / "warc")).count() == verify_conversion(files, files).count() == 0
     assert read_warc(archive_files(spark, str(tmp_path / "warc"))).count() == 0
 
 
