@@ -5,9 +5,10 @@ no date in their path, and is stored with the watermark, which moves only after
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.arithmetic import total
@@ -36,7 +37,7 @@ def load_source(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame
     with source.listed_once(lake.manifest_dir) as files:
         listing = materialize(lake.with_dates(files.listing(), run_time))
         if files.reads_files:
-            _rebuild_dates(files, lake, dates := dates_in(listing), run_time)
+            rebuild_dates(files, lake, dates := dates_in(listing), run_time)
         else:
             dates = lake.rebuild(files.lines(), run_time)
             lake.note_versions(listing)
@@ -74,7 +75,7 @@ def catch_up(source: LineSource, lake: Lake, run_time: datetime) -> DataFrame:
     dates = dates_in(new_files)
     last_blob = new_files.agg(F.max("blob_path")).first()[0]
     if dates:
-        _rebuild_dates(source, lake, dates, run_time)
+        rebuild_dates(source, lake, dates, run_time)
         lake.watermark.advance(Watermark(last_blob, run_time))
     per_date = (
         new_files.join(lake.table("files").read(dates).select("blob_path", "records"), "blob_path", "left")
@@ -103,10 +104,11 @@ def repair_late_files(source: LineSource, lake: Lake, run_time: datetime) -> Dat
 
 
 def recover_grown_files(source: LineSource, lake: Lake, run_time: datetime, all_dates: bool = False) -> DataFrame:
-    """Rebuild the dates of the files whose size or time has changed since they were read, wherever the watermark is.
+    """Read the files again whose size or time has changed since they were read, wherever the watermark is.
 
-    This recovers a file that was read before its writer had finished. Reports the `grown_blobs` and the rows before
-    and after for those dates, or for `all_dates` with a listed file. The watermark stays as it is.
+    This recovers a file that was read before its writer had finished: its further lines are folded in, and no other
+    file is read. Only if a line was altered or taken out is the date rebuilt. Reports the `grown_blobs` and the rows
+    before and after for those dates, or for `all_dates` with a listed file. The watermark stays as it is.
     """
     listing = materialize(lake.with_dates(source.listing() if all_dates else source.changes(), run_time))
     grown = materialize(lake.changed_files(listing))
@@ -117,8 +119,8 @@ def recover_grown_files(source: LineSource, lake: Lake, run_time: datetime, all_
 
     tables, reported = (*ANALYTIC_TABLES, "quarantine"), None if all_dates else dates
     before = materialize(lake.row_counts(per_date, reported, "_before", tables))
-    if dates:
-        _rebuild_dates(source, lake, dates, run_time)
+    for group in _date_groups(source, grown, dates):
+        _reread(source, lake, grown.where(_is_on(group)), group, run_time)
     columns = [f"{table}_{state}" for table in tables for state in ("before", "after")]
     return lake.row_counts(before, reported, "_after", tables).select(
         "date", "grown_blobs", *[F.col(name).alias(name.replace("quarantine", "bad_lines")) for name in columns]
@@ -133,17 +135,36 @@ def add_unread_files(source: LineSource, lake: Lake, files: DataFrame, dates: li
     lake.note_versions(unread)
 
 
-def _rebuild_dates(source: LineSource, lake: Lake, dates: list[str], run_time: datetime) -> None:
-    """The lake picks the lines of these dates exactly; the conditions here only spare it most other files."""
-    date, path_date = F.col("date").cast("string"), date_in_path(F.col("blob_path")).cast("string")
-    listing = materialize(lake.with_dates(source.listing(), run_time).where(date.isin(dates)))
-    files = Counter(dict(listing.groupBy(date).count().collect()) if source.reads_files else {})
-    for group in in_groups(dates, files.__getitem__):
-        undated = lake.undated_files.read().where(~date.isin(group))
+def rebuild_dates(source: LineSource, lake: Lake, dates: list[str], run_time: datetime) -> None:
+    """Derive these dates anew from all their files, and note the versions of those."""
+    path_date = date_in_path(F.col("blob_path")).cast("string")
+    listing = materialize(lake.with_dates(source.listing(), run_time).where(_is_on(dates)))
+    for group in _date_groups(source, listing, dates):
+        # The lake picks the lines of these dates exactly; the conditions here only spare it most other files.
+        undated = lake.undated_files.read().where(~_is_on(group))
         elsewhere = [row.blob_path for row in undated.take(MAX_NAMED_FILES)]
         wanted = F.coalesce(path_date.isin(group), ~is_among("blob_path", elsewhere))
         lake.rebuild(source.lines_where(wanted), run_time, group)
-        lake.note_versions(listing.where(date.isin(group)))
+        lake.note_versions(listing.where(_is_on(group)))
+
+
+def _reread(source: LineSource, lake: Lake, files: DataFrame, dates: list[str], run_time: datetime) -> None:
+    if rewritten := lake.rewritten_dates(files, source.lines_of(files)):
+        rebuild_dates(source, lake, rewritten, run_time)
+    if len(rewritten) < len(dates):
+        appended = files.where(~_is_on(rewritten))
+        lake.extend(source.lines_of(appended), run_time)
+        lake.note_versions(appended)
+
+
+def _date_groups(source: LineSource, files: DataFrame, dates: list[str]) -> Iterable[list[str]]:
+    """The `dates` in groups that have no more of the `files` than Spark should list at once."""
+    counts = files.groupBy(F.col("date").cast("string")).count().collect() if dates and source.reads_files else []
+    return filter(None, in_groups(dates, Counter(dict(counts)).__getitem__))
+
+
+def _is_on(dates: list[str]) -> Column:
+    return F.col("date").cast("string").isin(dates)
 
 
 def ingest_status(listing: DataFrame, watermark: Watermark) -> DataFrame:

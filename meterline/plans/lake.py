@@ -37,6 +37,7 @@ from meterline.sources.call_lines import (
     SESSION_KEY,
     bad_lines,
     file_date,
+    is_blank,
     line_counts,
     parse_calls,
     parse_lines,
@@ -67,7 +68,7 @@ SCHEMAS = {
     # How each file was listed before it was read.
     "state/file_versions": "blob_path string, size_bytes bigint, landed_at timestamp, date date",
     # Each line that has been read. Of two readings of a line, the one of greater fullness counts.
-    "state/lines": "blob_path string, line_no bigint, kind string, fullness bigint, date date",
+    "state/lines": "blob_path string, line_no bigint, kind string, fullness bigint, line_hash bigint, date date",
     "state/turns": """
         session_id string, turn_index int, turn_key bigint, message_key string, message_id string,
         start_time timestamp, blob_path string, line_no bigint, position int, request_id string, role string,
@@ -177,6 +178,19 @@ class Lake:
             .select(*listing.columns)
         )
 
+    def rewritten_dates(self, files: DataFrame, lines: DataFrame) -> list[str]:
+        """The dates on which one of the stored `files`, whose `lines` are now these, has done more than grow.
+
+        `extend` can add lines and complete a cut-off one, but cannot take back a line that is gone or has changed.
+        Only hashes and lengths are compared, so no text is parsed or shuffled.
+        """
+        text = F.col("line_text")
+        filled = F.when(is_blank(text), 0).otherwise(F.length(text))
+        now = lines.select(*_LINE, F.xxhash64(text).alias("hash_now"), filled.alias("length_now"))
+        read = KeySet(files, "blob_path").rows_in(self.table("state/lines").read(dates_in(files)))
+        stands = (F.col("line_hash") == F.col("hash_now")) | (F.col("length_now") > F.col("fullness"))
+        return dates_in(read.join(now, _LINE, "left").where(~stands.eqNullSafe(True)))
+
     def row_counts(
         self,
         per_date: DataFrame,

@@ -52,13 +52,17 @@ def file_date(path: Column, run_time: datetime | None) -> Column:
     return F.coalesce(date_in_path(path), utc_date(F.lit(run_time).cast("timestamp")))
 
 
+def is_blank(text: Column) -> Column:
+    return text.rlike(r"\A[ \t\r\n]*+\z")
+
+
 def line_kind(text: Column, is_object: Column) -> Column:
     """`record` for exactly one JSON object, `blank` for white space, `bad` for anything else."""
-    return F.when(is_object, "record").when(text.rlike(r"\A[ \t\r\n]*+\z"), "blank").otherwise("bad")
+    return F.when(is_object, "record").when(is_blank(text), "blank").otherwise("bad")
 
 
 def parse_lines(lines: DataFrame, run_time: datetime | None, payloads: Collection[str] = ()) -> DataFrame:
-    """One row per line of (`blob_path`, `line_no`, `line_text`), with its `date`, its `kind` and its call.
+    """One row per line of (`blob_path`, `line_no`, `line_text`), with its `date`, `kind`, `line_hash` and call.
 
     `line_text` is kept for bad lines only. The zone-aware `run_time` stands in for unreadable times, so a
     repeated run gives the same rows; without one, missing and unreadable times are null. `payloads` names which of
@@ -75,14 +79,14 @@ def parse_lines(lines: DataFrame, run_time: datetime | None, payloads: Collectio
         .withColumn("parsed", json_text.computed_once(parsed))
         .withColumn("kind", json_text.computed_once(line_kind(text, json_text.is_whole(F.col("parsed"), text))))
         .withColumn("call", json_text.enclosed_object(F.col("parsed")))
-        .select("blob_path", "line_no", "kind", *columns)
+        .select("blob_path", "line_no", "kind", F.xxhash64(text).alias("line_hash"), *columns)
         .withColumns(_run_columns(run_time))
     )
 
 
 def records(parsed: DataFrame) -> DataFrame:
     """The rows of `parse_lines` that are calls."""
-    return parsed.where(F.col("kind") == "record").drop("kind", "line_text")
+    return parsed.where(F.col("kind") == "record").drop("kind", "line_hash", "line_text")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
