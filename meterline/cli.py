@@ -23,6 +23,7 @@ from meterline.plans.bill import LogSources, publish_bill
 from meterline.plans.dashboard import publish_dashboard
 from meterline.plans.finetune_export import export_conversations
 from meterline.plans.lake import Lake
+from meterline.plans.lake_repair import reconcile, repair_tables
 from meterline.plans.reprice import reprice_requests
 from meterline.plans.request_history import changes_by_date
 from meterline.plans.request_load import ContainerLoad, merge_documents
@@ -281,6 +282,29 @@ def _status(run: Run) -> DataFrame:
     return etl.ingest_status(run.line_source().listing(), run.lake().watermark.read())
 
 
+def _verify_tables(run: Run) -> None:
+    """Check the conversation tables against each other, and fail if they disagree."""
+    _fail_on_dates(reconcile(_existing_lake(run), run.options.dates).dropna(subset="problem"))
+
+
+def _repair_tables(run: Run) -> None:
+    """Rebuild the dates on which the conversation tables disagree, and fail if the raw files of one are gone."""
+    problems = repair_tables(run.line_source(), _existing_lake(run), run.time(), run.options.dates)
+    _fail_on_dates(problems.where(~F.col("repaired")))
+
+
+def _existing_lake(run: Run) -> Lake:
+    if not run.lake().log.keeps("conversations"):
+        raise SystemExit(f"{run.options.output} holds no conversation tables.")
+    return run.lake()
+
+
+def _fail_on_dates(problems: DataFrame) -> None:
+    text = "{date} {table_name} {problem}: {stored_rows} rows, {expected_rows} expected"
+    if lines := sorted(text.format(**row.asDict()) for row in problems.collect()):
+        raise SystemExit("\n".join(lines))
+
+
 def _tool_report(run: Run) -> None:
     """Publish the use of tools, MCP servers, skills and agents from the stored conversation tables."""
     print(publish_tool_report(run.lake(), run.options.reports, run.options.date_from, run.options.date_to))
@@ -432,6 +456,11 @@ def build_parser() -> Parser:
         "--notifications", nargs=2, metavar=("DIR", "NAME"), help="folder of blob_events.parquet, and container name"
     )
     command("status", _status, _input_options, _output_option)
+    for upkeep in (
+        command("verify-tables", _verify_tables, _output_option),
+        command("repair-tables", _repair_tables, _lake_options),
+    ):
+        upkeep.add_argument("--dates", nargs="+", help="check only these dates, as YYYY-MM-DD (default: all)")
     command("tool-report", _tool_report, _output_option, _date_options, _reports_option)
     publish = command("publish", _publish, _output_option, _user_map_option)
     publish.add_argument("--save", required=True, help="folder of the published tables and their restricted maps")

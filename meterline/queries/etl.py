@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.conversations.tool_definitions import distinct_definitions
 from meterline.plans import etl
 from meterline.plans.lake import Lake
+from meterline.plans.lake_repair import reconcile
 from meterline.plans.shared_conversations import SharedConversations
 from meterline.queries.inputs import RUN_TIME
 from meterline.scratch import new_folder
@@ -59,6 +60,15 @@ def publish_conversation_tables(spark: SparkSession, data_dir: str) -> DataFrame
     return shared.request_contents()
 
 
+def reconcile_conversation_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables up to the stored watermark, fold in the newer files, and check that all tables agree."""
+    source, is_new = TableLines(spark, data_dir), _stored_watermark(spark, data_dir).is_pending()
+    lake = Lake(spark, new_folder(spark, "lake"))
+    lake.rebuild(source.lines_where(~is_new), RUN_TIME)
+    lake.extend(source.lines_where(is_new), RUN_TIME)
+    return reconcile(lake)
+
+
 def call_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good, blank and bad lines per file; the bad ones are quarantined."""
     return etl.audit_lines(TableLines(spark, data_dir), new_folder(spark, "audit"), RUN_TIME)

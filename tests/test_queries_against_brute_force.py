@@ -124,6 +124,15 @@ def test_batch_report(result, any_data_dir):
     check(result, expected)
 
 
+@pytest.mark.parametrize("name", ["reconcile_conversation_tables"])
+def test_tables_built_in_two_steps_reconcile(result, any_data_dir):
+    rows, counts = rows_of(result), conversations_in(any_data_dir).rows_per_date()
+    assert [row for row in rows if row["problem"]] == []
+    assert {(row["date"], row["table_name"]): row["stored_rows"] for row in rows if row["table_name"] in TABLES} == {
+        (day, table): counts[day][table] for day in counts for table in TABLES if counts[day][table]
+    }
+
+
 @pytest.mark.parametrize("name", ["etl_on_notifications"])
 def test_notifications_report(result, any_data_dir):
     urls = [(event["payload"] or {}).get("url") or "" for event in load_rows(any_data_dir, "blob_events")]
