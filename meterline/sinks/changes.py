@@ -55,6 +55,7 @@ class Change:
         self.retired: list[str] = []
         self.has_new_setting = False
         self._staging = staging
+        self._thinned: dict[str, PartitionedTable] = {}
 
     def set(self, name: str, value: dict) -> None:
         """Make a note that has to pass on even if no file comes or goes."""
@@ -86,6 +87,7 @@ class Change:
             if files := parts_in(places, PLACE[0]):
                 table.stage_without(files, places, self._folder_for(table))
                 self.retired.extend(f"{table.path}/{file}" for file in files)
+                self._thinned[table.path] = table
 
         self.writes.append(write_the_rest)
 
@@ -99,9 +101,8 @@ class Change:
 
         def write() -> None:
             table.stage(rows, folder := self._folder_for(table))
-            # A reader without the schema cannot open a table that is left with no file at all.
             if StoragePath(table.spark, folder).is_empty() and (emptied := table.partitions(partitions)):
-                table.empty().drop(table.by).write.parquet(f"{folder}/{table.by}={emptied[0]}")
+                self._stage_empty_file(table, emptied[0])
 
         self.clear(table, partitions)
         self.writes.append(write)
@@ -110,6 +111,20 @@ class Change:
         self.writes.append(lambda: table.stage_merged(files, self._folder_for(table)))
         self.retired.extend(f"{table.path}/{file}" for file in files)
 
+    def write(self, spark: SparkSession) -> None:
+        """Stage all new files."""
+        run_together(spark, *self.writes)
+        retired = frozenset(self.retired)
+        for path, table in self._thinned.items():
+            if all(StoragePath(spark, folder).is_empty() for folder, own in self.staged.items() if own.path == path):
+                files = (f"{part}/{name}" for part in table.folders() for name in StoragePath(spark, part).children())
+                if all(file in retired for file in files):
+                    self._stage_empty_file(table, table.partitions()[0])
+
+    def _stage_empty_file(self, table: PartitionedTable, partition: str) -> None:
+        """A reader without the schema cannot open a table that is left with no file at all."""
+        table.empty().drop(table.by).write.parquet(f"{self._folder_for(table)}/{table.by}={partition}")
+
     def _folder_for(self, table: Table) -> str:
         folder = f"{self._staging.path}/{uuid.uuid4().hex}"
         self.staged[folder] = table
@@ -134,7 +149,7 @@ class ChangeLog:
         change = Change(staging, last["number"] + 1, last["notes"])
         try:
             yield change
-            run_together(self.spark, *change.writes)
+            change.write(self.spark)
             if self._record(change.number).exists():
                 raise ConcurrentChange(f"Another job has changed {self.root} in the meantime. Run this one again.")
         except Exception:

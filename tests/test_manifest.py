@@ -117,7 +117,7 @@ def test_an_export_is_backfilled_in_groups_and_only_its_changed_files_again(spar
 
     write_files(tmp_path / "box", {"2025/cut": f"{line('b', 4)}\n{line('c', 5)}"})
     assert backfill() == {"req_00001": "updated", "req_00002": "kept", "req_00003": "inserted"}
-    assert opened == {("2025/",)} and not files_under(tmp_path / "out/restricted/export_quarantine")
+    assert opened == {("2025/",)} and spark.read.parquet(f"{tmp_path}/out/restricted/export_quarantine").isEmpty()
 
 
 def test_all_lines_of_a_large_container_are_read_without_listing_it_at_once(spark, tmp_path, opened, monkeypatch):
