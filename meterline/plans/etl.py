@@ -18,7 +18,7 @@ from meterline.operators.key_set import KeySet
 from meterline.operators.literals import is_among
 from meterline.operators.spread import spread_over_cores
 from meterline.plans.lake import ANALYTIC_TABLES, Lake
-from meterline.scratch import materialize
+from meterline.scratch import materialize, scratch_scope
 from meterline.sinks.parquet import dates_in
 from meterline.sinks.watermark import Watermark
 from meterline.sources.call_lines import bad_lines, file_date, line_counts, line_kind
@@ -148,12 +148,17 @@ def rebuild_dates(source: LineSource, lake: Lake, dates: list[str], run_time: da
         lake.note_versions(listing.where(_is_on(group)))
 
 
+@scratch_scope()
 def _reread(source: LineSource, lake: Lake, files: DataFrame, dates: list[str], run_time: datetime) -> None:
-    if rewritten := lake.rewritten_dates(files, source.lines_of(files)):
+    lines = source.lines_of(files)
+    if not source.reads_files:
+        # Picking scattered files from a table decodes nearly all of it, and their lines are needed three times.
+        lines = materialize(lines)
+    if rewritten := lake.rewritten_dates(files, lines):
         rebuild_dates(source, lake, rewritten, run_time)
     if len(rewritten) < len(dates):
         appended = files.where(~_is_on(rewritten))
-        lake.extend(source.lines_of(appended), run_time)
+        lake.extend(source.lines_of(appended) if rewritten else lines, run_time)
         lake.note_versions(appended)
 
 

@@ -182,13 +182,15 @@ class Lake:
         """The dates on which one of the stored `files`, whose `lines` are now these, has done more than grow.
 
         `extend` can add lines and complete a cut-off one, but cannot take back a line that is gone or has changed.
-        Only hashes and lengths are compared, so no text is parsed or shuffled.
+        A line that was blank gave no rows, so it may have become any other, such as a longer blank one. Only hashes
+        and lengths are compared, so no text is parsed or shuffled.
         """
         text = F.col("line_text")
         filled = F.when(is_blank(text), 0).otherwise(F.length(text))
         now = lines.select(*_LINE, F.xxhash64(text).alias("hash_now"), filled.alias("length_now"))
         read = KeySet(files, "blob_path").rows_in(self.table("state/lines").read(dates_in(files)))
         stands = (F.col("line_hash") == F.col("hash_now")) | (F.col("length_now") > F.col("fullness"))
+        stands |= (F.col("kind") == "blank") & F.col("length_now").isNotNull()
         return dates_in(read.join(now, _LINE, "left").where(~stands.eqNullSafe(True)))
 
     def row_counts(

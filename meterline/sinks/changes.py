@@ -24,7 +24,7 @@ from meterline.concurrency import run_together
 from meterline.filesystem import StoragePath
 from meterline.operators.spread import estimated_bytes
 from meterline.scratch import materialize
-from meterline.sinks.parquet import PLACE, PartitionedTable, Table, parts_in
+from meterline.sinks.parquet import PLACE, PartitionedTable, Table, parts_in, place_masks
 
 # The files of a folder that are below this size are merged once there are this many of them.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -83,9 +83,9 @@ class Change:
             # The planner gives no size at all to a frame that it knows to be empty.
             if estimated_bytes(located) == 0:
                 return
-            places = materialize(located.select(*PLACE))
-            if files := parts_in(places, PLACE[0]):
-                table.stage_without(files, places, self._folder_for(table))
+            masks = materialize(place_masks(located))
+            if files := parts_in(masks, PLACE[0]):
+                table.stage_without(files, masks, self._folder_for(table))
                 self.retired.extend(f"{table.path}/{file}" for file in files)
                 self._thinned[table.path] = table
 

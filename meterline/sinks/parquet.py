@@ -15,6 +15,8 @@ from meterline.operators.key_set import KeySet
 
 # Where a row is stored: its file, relative to the table, and its number there.
 PLACE = ["_file", "_row"]
+# In `place_masks`: the run of 64 rows of its file that a row is in, and its bit in the mask of that run.
+_RUN, _BIT = "_row DIV 64", "shiftleft(1L, int(_row % 64))"
 
 # Thousands of keys are held against a Bloom filter at once, so it must err very rarely. At this rate the largest
 # filter, of 1 MB, serves a row group of this many rows; a small file gets one of the smaller sizes.
@@ -130,9 +132,11 @@ class PartitionedTable(Table):
             if old_file and StoragePath(self.spark, f"{folder}/{old_file}").exists():
                 self.empty().drop(self.by).write.mode("overwrite").parquet(folder)
 
-    def stage_without(self, files: Sequence[str], places: DataFrame, folder: str) -> None:
-        """`stage` the rows of these files that are not at one of the `places`, grouped as they are."""
-        self._as_grouped(self._located_in(files).join(places, PLACE, "anti").drop(*PLACE)).parquet(folder)
+    def stage_without(self, files: Sequence[str], masks: DataFrame, folder: str) -> None:
+        """`stage` the rows of these files that are in none of the `place_masks`, grouped as they are."""
+        rows = self._located_in(files).withColumn("_run", F.expr(_RUN)).join(masks, ["_file", "_run"], "left")
+        staying = rows.where(F.zeroifnull("_mask").bitwiseAND(F.expr(_BIT)) == 0)
+        self._as_grouped(staying.select(*self.schema.names)).parquet(folder)
 
     def _names_to_scan(self, partitions: Collection[str] | None) -> list[str]:
         if partitions is None:
@@ -224,6 +228,15 @@ class KeyIndex(PartitionedTable):
         return super()._writer(rows.withColumn(self.by, F.crc32(F.col(self.key).cast("string")) % INDEX_BUCKETS))
 
 
+def place_masks(located: DataFrame) -> DataFrame:
+    """The places of `located` rows, as a bit mask for each run of 64 rows of a file.
+
+    A row per place would repeat the file's name millions of times. That looks small in Parquet, but swells to
+    gigabytes when it is broadcast; and if it is not, the rows that stay are shuffled out of their buckets.
+    """
+    return located.groupBy("_file", F.expr(_RUN).alias("_run")).agg(F.bit_or(F.expr(_BIT)).alias("_mask"))
+
+
 def parts_in(frame: DataFrame, column: str) -> list[str]:
     """The distinct values, as text, of a column that names folders or files which Spark is going to list anyway."""
     return sorted(row[0] for row in frame.select(column).distinct().select(F.col(column).cast("string")).collect())

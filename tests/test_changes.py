@@ -54,6 +54,18 @@ def test_a_stopped_change_is_finished_once_by_the_next(log, dated, plain, rows,
     assert sorted(log.history().dropna().select("number", "job").collect()) == [(1, "add"), (2, "add"), (3, "move")]
 
 
+def test_removing_many_rows_writes_little_more_than_those_that_stay(spark, log, dated, rows, tmp_path):
+    for start in (0, 5_000):
+        with log.change("add") as change:
+            change.append(dated, rows(start, start + 5_000))
+    with counted_rows(spark, tmp_path / "events") as counts, log.change("thin") as change:
+        leaving = dated.located().where("id % 7 > 0 AND id >= 200")
+        change.remove(dated, leaving.union(leaving))
+    staying = [number for number in range(10_000) if number % 7 == 0 or number < 200]
+    assert ids_in(dated) == staying
+    assert counts["written"] < len(staying) + 200
+
+
 def test_a_failed_write_changes_no_table(log, dated, plain, rows, tmp_path):
     with pytest.raises(PySparkException, match="lost"), log.change("add") as change:
         change.append(dated, rows(0, 3))

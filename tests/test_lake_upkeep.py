@@ -12,10 +12,10 @@ from meterline.plans.lake import SCHEMAS, Lake
 from meterline.plans.lake_repair import reconcile
 from meterline.queries.inputs import RUN_TIME
 from meterline.sources.folders import Container
-from meterline.sources.line_sources import FileLines
+from meterline.sources.line_sources import FileLines, TableLines
 from tests.support.expected_values import grouped
 from tests.support.storage import data_files
-from tests.support.tables import frame_of, write_files
+from tests.support.tables import frame_of, write_files, write_tables
 from tests.test_lake import as_file, call_lines
 from tests.test_streaming import assert_lake_holds
 
@@ -54,6 +54,19 @@ def test_a_grown_file_is_folded_in_and_only_a_rewritten_one_rebuilds_its_date(sp
     assert etl.recover_grown_files(source, lake, RUN_TIME).isEmpty() and jobs(lake) == ["rebuild", "rebuild", "extend"]
 
 
+def test_a_file_that_was_cut_within_a_blank_line_is_folded_in(spark, lake, tmp_path):
+    others = call_lines("1", ["a", "b"], range(3))
+    first, *rest = (line["line_text"] for line in call_lines("2", ["b"], range(3, 6)))
+    begun, whole = as_file("2", [first, " "]), as_file("2", [first, "  ", *rest])
+    lake.rebuild(frame_of(spark, "call_lines", others + begun), RUN_TIME)
+
+    listed = [{"blob_path": whole[0]["blob_path"], "size_bytes": 1, "landed_at": RUN_TIME}]
+    source = TableLines(spark, write_tables(tmp_path, call_lines=others + whole, raw_blobs=listed))
+    etl.recover_grown_files(source, lake, RUN_TIME)
+    assert jobs(lake) == ["rebuild", "extend"]
+    assert_lake_holds(lake, others + whole)
+
+
 def test_which_changes_are_more_than_growth(spark, lake):
     grown = [
         (["{}"], ["{}"]),
@@ -61,6 +74,8 @@ def test_which_changes_are_more_than_growth(spark, lake):
         (['{"id"'], ['{"id": 1}']),
         (["{"], ['{"']),
         ([" "], ["{}"]),
+        ([" "], ["  ", "{}"]),
+        ([""], ["\t"]),
     ]
     rewritten = [
         (["{}", "{}"], ["{}"]),
@@ -69,6 +84,8 @@ def test_which_changes_are_more_than_growth(spark, lake):
         (['{"id": 1}'], ['{"id": 2}']),
         (["bad"], ["no"]),
         (["bad"], [" " * 9]),
+        (["{}"], ["   "]),
+        (["{}", " "], ["{}"]),
     ]
 
     def a_file_per_day(files: tuple[list[str], ...]):
